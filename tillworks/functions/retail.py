@@ -36,9 +36,9 @@ def order_day() -> Column:
     return F.to_date("order_date")
 
 
-def line_gross() -> Column:
+def line_gross(qty: str = "qty") -> Column:
     """An order line's value before discounts and tax."""
-    return money(F.col("unit_price") * F.col("qty"))
+    return money(F.col("unit_price") * F.col(qty))
 
 
 def at_cost(qty: Column | str) -> Column:

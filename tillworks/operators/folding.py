@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillworks.operators.joins import greatest_per_key
-from tillworks.operators.sequencing import highest, total_before
+from tillworks.operators.sequencing import highest, totals_before
 from tillworks.session import materialize, shared_folder
 
 CHUNK_ROWS = 500_000
@@ -76,7 +76,7 @@ class Fold:
         folder = f"{shared_folder(spark)}/fold-{uuid.uuid4().hex}"
 
         sizes = steps.groupBy(self.group, "request_id").count()
-        placed = total_before(sizes, [self.group], ["request_id"], F.col("count"), "position")
+        placed = totals_before(sizes, [self.group], ["request_id"], position=F.col("count"))
         chunks = materialize(
             placed.selectExpr("request_id", f"position div {chunk_rows} AS chunk")
         )

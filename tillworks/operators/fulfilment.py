@@ -14,7 +14,7 @@ from tillworks.functions.money import or_zero, total
 from tillworks.functions.retail import STOCK_KEY, at_cost, has_status
 from tillworks.functions.verdicts import first_reason, is_accepted, is_true, outcome
 from tillworks.operators.joins import matching
-from tillworks.operators.loyalty import points_earned
+from tillworks.operators.loyalty import earnings, points_earned
 from tillworks.operators.stock import (
     apply_movements,
     change_allocations,
@@ -158,6 +158,11 @@ def shipment_documents(shipped: DataFrame, parcels: DataFrame) -> tuple[DataFram
     return headers, parcels.selectExpr("request_id AS shipment_id", "order_line_id", "units AS qty")
 
 
+def shipping_movements(parcels: DataFrame) -> DataFrame:
+    """The movements that take the shipped `units` of order lines out of stock."""
+    return movements_from(parcels, "SHIP", "units", "ORDER", "order_id")
+
+
 def ship_orders(
     requests: DataFrame,
     orders: DataFrame,
@@ -191,7 +196,7 @@ def ship_orders(
         "Order not in a shippable status",
         *("lines_shipped", "units_shipped", "cost_shipped", "points_earned"),
     )
-    movements = movements_from(parcels, "SHIP", "units", "ORDER", "order_id")
+    movements = shipping_movements(parcels)
     still_allocated = F.expr("greatest(qty_allocated + net_qty, 0)")
     return Shipping(
         outcomes,
@@ -200,7 +205,7 @@ def ship_orders(
         parcels.withColumn("qty_shipped", F.col("qty")),
         movements,
         apply_movements(stock, movements).withColumn("qty_allocated", still_allocated),
-        shipped.selectExpr("customer_id", "order_id", "'EARN' AS txn_type", "points_earned AS points"),
+        earnings(shipped, settings),
     )
 
 

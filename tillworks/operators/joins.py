@@ -29,6 +29,11 @@ def missing_from(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFra
     return rows.dropDuplicates(keys).join(target.select(keys), keys, "left_anti")
 
 
+def overlay(rows: DataFrame, newer: DataFrame, keys: str | list[str]) -> DataFrame:
+    """The newer rows, and those of `rows` whose key is not among them."""
+    return union_all(rows.join(newer.select(keys), keys, "left_anti"), newer)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column | str) -> DataFrame:
     """The highest-ranking row of each key, found by an aggregate that combines map-side."""
     others = [name for name in rows.columns if name not in keys]

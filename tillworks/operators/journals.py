@@ -48,7 +48,7 @@ def judge_entries(requests: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"), *(total(side).alias(side) for side in SIDES))
     )
     entries = requests.selectExpr(
-        *("request_id", "requested_utc", "request_id AS journal_id"),
+        *("request_id", "requested_utc", "request_id AS journal_id", "bigint(NULL) AS reverses"),
         *("entry_date", "source", "note AS description", "'POSTED' AS status"),
     )
     reason = first_reason(
@@ -68,9 +68,9 @@ def entry_lines(entries: DataFrame, requests: DataFrame) -> DataFrame:
 def judge_reversals(requests: DataFrame, journals: DataFrame) -> DataFrame:
     """The mirror entry that each request asks for, with `reverses` naming the original.
 
-    Only an entry's first reversal is accepted.
+    Only an entry's first reversal is accepted, and a reversal cannot itself be reversed.
     """
-    originals = journals.selectExpr(
+    originals = journals.where(F.isnull("reverses")).selectExpr(
         "journal_id AS reverses", "entry_date", "description AS original", "status AS was"
     )
     asked = requests.selectExpr("request_id", "requested_utc", "target_request_id AS reverses")
@@ -104,7 +104,7 @@ def reversal_lines(reversals: DataFrame, lines: DataFrame) -> DataFrame:
         *("journal_id AS reverses", "line_no", "account_code"),
         *("credit_amount AS debit_amount", "debit_amount AS credit_amount"),
     )
-    accepted = reversals.where(is_accepted())
+    accepted = reversals.where(is_accepted()).drop(*SIDES)
     return mirrored.join(accepted, "reverses").select(*LINE_COLUMNS, "description")
 
 

@@ -31,6 +31,12 @@ def points_earned(settings: Settings) -> Column:
     return F.floor(_rewarded_amount() * settings.points_rate).cast("bigint")
 
 
+def earnings(orders: DataFrame, settings: Settings) -> DataFrame:
+    """A posting of the points that each order earns, even if they are 0."""
+    points = points_earned(settings).alias("points")
+    return orders.select("customer_id", "order_id", F.lit("EARN").alias("txn_type"), points)
+
+
 def _net_factor() -> Column:
     grand = F.col("grand_total")
     return F.coalesce(divide(grand - F.col("tax_total"), grand, 6), F.lit(1)).cast(FACTOR)

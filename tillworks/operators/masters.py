@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.sequencing import highest, number_rows, total_before
+from tillworks.operators.sequencing import highest, number_rows, totals_before
 
 # Ids that the analytical masters make up start above this, clear of the operational ones.
 DERIVED_ID_FLOOR = 100_000
@@ -27,7 +27,7 @@ def unseen_members(stored: DataFrame, feed: DataFrame, key: str, id_column: str)
         .join(stored.select(key), key, "left_anti")
     )
     first_id = last_derived_id(stored, id_column) + 1
-    placed = total_before(firsts, [], [key], F.col("n"), "earlier")
+    placed = totals_before(firsts, [], [key], earlier=F.col("n"))
     return placed.select(key, (F.col("earlier") + first_id).alias(id_column), "first.*")
 
 

@@ -12,9 +12,9 @@ from tillworks.functions.verdicts import first_reason, is_accepted, outcome
 from tillworks.operators.addresses import with_ship_address
 from tillworks.operators.documents import doc_number, number_accepted
 from tillworks.operators.fx import RateBook
-from tillworks.operators.joins import greatest_per_key, join_summary, matching, union_all
+from tillworks.operators.joins import greatest_per_key, join_summary, matching, overlay, union_all
 from tillworks.operators.pricing import resolve_prices
-from tillworks.operators.sequencing import highest, number_rows, total_before
+from tillworks.operators.sequencing import highest, number_rows, totals_before
 from tillworks.operators.totals import recalc_totals
 from tillworks.session import in_parallel, materialize
 from tillworks.settings import DEFAULTS, Settings
@@ -160,7 +160,7 @@ def target_lines(additions: DataFrame, lines: DataFrame, last_line_id: int) -> D
 def with_additions(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """The lines once every target line has gained its quantity."""
     grown = targets.withColumn("qty", F.col("qty") + F.col("added")).drop("added")
-    return lines.join(targets, "order_line_id", "left_anti").unionByName(grown)
+    return overlay(lines, grown, "order_line_id")
 
 
 def add_order_lines(
@@ -185,7 +185,7 @@ def add_order_lines(
     targets, in_turn = in_parallel(
         spark,
         lambda: materialize(target_lines(additions, stored, last_line_id)),
-        lambda: total_before(steps, _ORDER_PRODUCT, ["request_id"], F.col("gain"), "gained"),
+        lambda: totals_before(steps, _ORDER_PRODUCT, ["request_id"], gained=F.col("gain")),
     )
     accepted = in_turn.join(targets, _ORDER_PRODUCT).selectExpr(
         *("request_id", "reject_reason", "order_id", "line_no"),

@@ -12,7 +12,7 @@ from tillworks.functions.retail import has_status, is_reportable, order_day
 from tillworks.functions.verdicts import first_reason, is_accepted, is_missing, outcome
 from tillworks.operators.fx import RateBook
 from tillworks.operators.joins import join_summary, union_all
-from tillworks.operators.sequencing import number_rows, total_before
+from tillworks.operators.sequencing import number_rows, totals_before
 from tillworks.session import in_parallel, materialize
 
 # An order within this amount of its total counts as settled.
@@ -73,7 +73,7 @@ def capture_payments(
     accepted = judged.where(is_accepted())
 
     def with_running_balance() -> DataFrame:
-        summed = total_before(accepted, ["order_id"], ["request_id"], F.col("order_amount"), "prior")
+        summed = totals_before(accepted, ["order_id"], ["request_id"], prior=F.col("order_amount"))
         paid = money(F.expr("paid_amount + prior + order_amount"))
         return materialize(summed.withColumn("paid_after", paid))
 

@@ -9,7 +9,7 @@ from tillworks.functions.money import money, or_zero
 from tillworks.functions.retail import line_gross, order_day
 from tillworks.functions.verdicts import first_reason, is_accepted, outcome
 from tillworks.operators.joins import join_summary, matching
-from tillworks.operators.sequencing import total_before
+from tillworks.operators.sequencing import totals_before
 from tillworks.operators.totals import recalc_totals
 from tillworks.session import materialize
 
@@ -38,6 +38,11 @@ def refusal_reason() -> Column:
     )
 
 
+def claim_reject_reason() -> Column:
+    """Why a request to apply a code is refused, leaving aside the requests before it; or null."""
+    return F.when(F.isnull("subtotal"), "Order not found").otherwise(refusal_reason())
+
+
 def discount_on(base: Column) -> Column:
     """The promotion's discount, with a percentage taken of `base`, capped at the subtotal."""
     kind = F.col("promo_type")
@@ -57,7 +62,7 @@ def redeem_in_sequence(claims: DataFrame, order: str) -> DataFrame:
     """
     base = F.expr("IF(category_id IS NULL, subtotal, category_gross)")
     offers = claims.withColumn("discount_applied", discount_on(base))
-    ranked = total_before(offers, ["promotion_id"], [order], is_accepted().cast("int"), "earlier")
+    ranked = totals_before(offers, ["promotion_id"], [order], earlier=is_accepted().cast("int"))
     count = F.col("times_redeemed") + F.col("earlier") + 1
     over_cap = F.when(count > F.col("max_redemptions"), _USED_UP)
     return ranked.withColumns(
@@ -65,6 +70,14 @@ def redeem_in_sequence(claims: DataFrame, order: str) -> DataFrame:
     ).drop("earlier")
 
 
+def redemptions_of(claims: DataFrame) -> DataFrame:
+    """A redemption for each accepted request."""
+    return claims.where(is_accepted()).selectExpr(
+        *("request_id", "promotion_id", "order_id"),
+        *("discount_applied", "requested_utc AS redeemed_utc"),
+    )
+
+
 def advance_counters(promotions: DataFrame, redemptions: DataFrame) -> DataFrame:
     """The promotions that were redeemed, with their new counts."""
     counts = redemptions.groupBy("promotion_id").count()
@@ -89,7 +102,10 @@ def redeem_promotions(
     products: DataFrame,
     promotions: DataFrame,
 ) -> Redemption:
-    """Apply codes to stored orders in request order; an order keeps its last accepted code."""
+    """Apply codes to orders in request order; an order keeps its last accepted code.
+
+    Every code is judged and valued on the subtotal as stored, and orders are re-totalled at the end.
+    """
     headers = orders.select("order_id", order_day().alias("order_date"), "subtotal")
     claims = requests.select(
         "request_id", "requested_utc", "order_id", F.trim("promo_code").alias("promo_code")
@@ -101,23 +117,24 @@ def redeem_promotions(
         .groupBy("order_id", "category_id")
         .agg(F.sum(line_gross()).alias("category_gross"))
     )
-    reason = F.when(F.isnull("subtotal"), "Order not found").otherwise(refusal_reason())
     claims = join_summary(claims, by_category, ["order_id", "category_id"])
-    claims = claims.join(headers, "order_id", "left").withColumn("reject_reason", reason)
+    claims = claims.join(headers, "order_id", "left")
+    claims = claims.withColumn("reject_reason", claim_reject_reason())
     shown = outcome("order_id", "promotion_id", "discount_applied", "times_redeemed")
     judged = materialize(redeem_in_sequence(claims, "request_id").select(*shown, "requested_utc"))
 
-    redemptions = judged.where(is_accepted()).selectExpr(
-        "request_id", "promotion_id", "order_id", "discount_applied", "requested_utc AS redeemed_utc"
-    )
+    redemptions = redemptions_of(judged)
     last_codes = redemptions.groupBy("order_id").agg(
-        F.max_by("promotion_id", "request_id").alias("promotion_id"),
-        F.max_by("discount_applied", "request_id").alias("discount_total"),
-        F.max_by("redeemed_utc", "request_id").alias("modified_utc"),
+        F.max_by(F.struct("*"), "request_id").alias("code")
+    )
+    discounted = orders.join(last_codes, "order_id").withColumns(
+        {
+            "promotion_id": F.col("code.promotion_id"),
+            "discount_total": F.col("code.discount_applied"),
+            "discount_apportioned": F.lit(None).cast("boolean"),
+            "modified_utc": F.col("code.redeemed_utc"),
+        }
     )
-    discounted = orders.drop(
-        "promotion_id", "discount_total", "modified_utc", "discount_apportioned"
-    ).join(last_codes.withColumn("discount_apportioned", F.lit(False)), "order_id")
     totals = recalc_totals(discounted, matching(lines, redemptions, "order_id"))
     return Redemption(
         judged.drop("requested_utc"),

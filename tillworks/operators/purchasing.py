@@ -110,7 +110,8 @@ def create_purchase_orders(
     )
     orders = drafts.where(is_accepted())
     lines = items.where(F.isnotnull("product_id")).join(
-        orders.select("request_id", "purchase_order_id", "warehouse_id"), "request_id"
+        orders.select("request_id", "requested_utc", "purchase_order_id", "warehouse_id"),
+        "request_id",
     )
     return _purchases(drafts.select(shown), orders, lines, stock)
 

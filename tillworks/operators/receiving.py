@@ -10,7 +10,7 @@ from tillworks.functions.retail import at_cost, has_status
 from tillworks.functions.verdicts import first_reason, is_accepted, is_missing, outcome
 from tillworks.operators.joins import join_summary, matching, union_all
 from tillworks.operators.line_specs import spec_items
-from tillworks.operators.sequencing import total_before
+from tillworks.operators.sequencing import totals_before
 from tillworks.operators.stock import apply_movements, movements_from
 from tillworks.session import materialize
 
@@ -89,7 +89,7 @@ def receive_purchase_orders(
         )
     )
     per_line = deliveries.groupBy(_LINE).agg(F.sum("units").alias("units"))
-    movements = movements_from(deliveries, "RECEIPT", "units", "PO", _PO)
+    movements = receipt_movements(deliveries)
     still_on_order = F.expr("greatest(qty_on_order - net_qty, 0)")
     return Receipts(
         outcomes,
@@ -106,6 +106,11 @@ def receive_purchase_orders(
     )
 
 
+def receipt_movements(deliveries: DataFrame) -> DataFrame:
+    """The movements that bring deliveries into stock, at the cost of their lines."""
+    return movements_from(deliveries, "RECEIPT", "units", "PO", _PO)
+
+
 def at_last_cost(products: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The delivered products, each costed as its last delivery was."""
     last = F.max_by("unit_cost", F.struct("request_id", "line_no")).alias("unit_cost")
@@ -140,7 +145,7 @@ def _closings(valid: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFram
     request for everything outstanding (`swept_by`) comes first.
     """
     fills = (
-        total_before(listed, _LINE, ["request_id"], F.col("units"), "earlier")
+        totals_before(listed, _LINE, ["request_id"], earlier=F.col("units"))
         .where("earlier < outstanding AND earlier + units >= outstanding")
         .select(_PO, F.col("request_id").alias("filled_by"))
     )

@@ -1,0 +1,43 @@
+"""Product costs as they stood at each request of a queue."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.operators.chains import follow_links
+from tillworks.operators.joins import union_all
+from tillworks.operators.sequencing import value_before
+from tillworks.operators.stock import with_costs
+from tillworks.session import materialize
+
+_TURN = ["request_id", "line_no"]
+
+
+def _line() -> Column:
+    return F.struct("purchase_order_id", F.col("line_no").cast("int").alias("line_no"))
+
+
+def inherited_costs(new_lines: DataFrame, all_lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The cost of each new purchase line that gave none and follows a delivery of its product.
+
+    It is that of the delivered line, which may have inherited its own cost in the same way.
+    """
+    events = union_all(
+        deliveries.select("product_id", *_TURN, _line().alias("delivered")),
+        new_lines.where("has_default_cost").select("product_id", *_TURN, _line().alias("node")),
+    )
+    links = value_before(events, ["product_id"], _TURN, "delivered", "next").select("node", "next")
+    origins = all_lines.select(_line().alias("end"), F.col("unit_cost").alias("inherited"))
+    return materialize(follow_links(links.dropna()).join(origins, "end").select("node.*", "inherited"))
+
+
+def recosted(rows: DataFrame, inherited: DataFrame) -> DataFrame:
+    """Rows of purchase lines with their inherited costs filled in."""
+    joined = rows.join(inherited, ["purchase_order_id", "line_no"], "left")
+    return joined.withColumn("unit_cost", F.coalesce("inherited", "unit_cost")).drop("inherited")
+
+
+def at_cost_of_the_time(movements: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
+    """Movements costed as their product's last earlier delivery was, else as the product is."""
+    events = union_all(movements, deliveries.selectExpr("product_id", *_TURN, "unit_cost AS paid"))
+    dated = value_before(events, ["product_id"], _TURN, "paid", "unit_cost")
+    return with_costs(dated.where(F.isnull("paid")).drop("paid", "line_no"), products)

@@ -11,16 +11,20 @@ from tillworks.functions.verdicts import first_reason, is_accepted, is_true, out
 from tillworks.operators.documents import doc_number, final_counters, number_accepted
 from tillworks.operators.folding import CHUNK_ROWS, draw_in_sequence
 from tillworks.operators.fulfilment import SHIPPED_STATUSES
-from tillworks.operators.joins import join_summary
+from tillworks.operators.joins import join_summary, union_all
 from tillworks.operators.line_specs import spec_items
 from tillworks.operators.loyalty import points_clawed_back
 from tillworks.operators.stock import movements_from
 from tillworks.session import materialize
 from tillworks.settings import DEFAULTS, Settings
 
-NOT_SHIPPED = "Only shipped/completed orders can be returned"
+# What a return needs to know about its order.
+ORDER_TERMS = ["status", "customer_id", "warehouse_id", "currency_code", "grand_total", "tax_total"]
 
-_TOO_MANY = "Return qty exceeds shipped quantity"
+_LINE = ["order_id", "order_line_id"]
+
+# Stands for a sum of quantities that is too large to hold, and so more than any line has.
+_COUNTLESS = 2**63 - 1
 
 
 class Returns(NamedTuple):
@@ -47,114 +51,139 @@ def process_returns(
     settings: Settings = DEFAULTS,
     chunk_rows: int = CHUNK_ROWS,
 ) -> Returns:
-    """Accept each return, in request order, only if every line still has that much to give back.
-
-    A line refunds its total, tax included, in proportion to the quantity; the header discount is
-    not taken back. The refund is store credit in the order's currency.
-    """
-    items = materialize(_items(requests, lines))
-    judged = materialize(_judge_alone(requests, orders, items))
-    refused = _refused_in_sequence(judged, items, chunk_rows)
-    refund = F.col("refund_amount")
-    judged = judged.join(refused, "request_id", "left").withColumns(
-        {
-            "reject_reason": F.coalesce("reject_reason", "refusal"),
-            "units_restocked": F.expr("IF(restock, units_returned, 0)"),
-            "points": F.when(refund > 0, points_clawed_back(refund, settings)).otherwise(0),
-        }
-    )
-    numbered = number_accepted(judged, "counter", last_counter)
-    accepted = numbered.where(is_accepted())
-    taken = items.join(
-        accepted.select("request_id", "requested_utc", "warehouse_id", "restock"), "request_id"
-    )
-    per_line = taken.groupBy("order_line_id").agg(F.sum("units").alias("units"))
-    return Returns(
-        numbered.select(
-            outcome("order_id", "units_returned", "units_restocked", "refund_amount", "points")
-        ),
-        accepted.withColumn("rma_number", doc_number("RMA", "requested_utc")).selectExpr(
-            *("request_id AS return_id", "rma_number", "order_id", "note AS reason"),
-            *("'REFUNDED' AS status", "refund_amount", "requested_utc AS created_utc"),
-        ),
-        taken.selectExpr(
-            "request_id AS return_id", "order_line_id", "units AS qty", "refund_amount", "restock"
-        ),
-        lines.join(per_line, "order_line_id").withColumn(
-            "qty_returned", F.expr("qty_returned + units")
-        ),
-        movements_from(taken.where("restock"), "RETURN", "units", "RETURN", "order_id"),
-        accepted.selectExpr(
-            *("request_id", "requested_utc", "order_id", "'STORECREDIT' AS payment_method"),
-            *("-refund_amount AS amount", "currency_code", "'REFUNDED' AS status"),
-            *("customer_id", "'REDEEM' AS txn_type", "points"),
-        ),
-        final_counters(numbered, "RMA"),
+    """Accept each return, in request order, only if every line still has that much to give back."""
+    items = materialize(returned_items(requests, lines))
+    asked = requests.select("request_id", "requested_utc", "order_id", "restock", "note").join(
+        orders.select("order_id", *ORDER_TERMS), "order_id", "left"
     )
+    judged = judge_returns(asked, items, chunk_rows=chunk_rows)
+    return book_returns(judged, items, lines, last_counter, settings)
 
 
-def _items(requests: DataFrame, lines: DataFrame) -> DataFrame:
+def returned_items(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """The `units` that each request returns of a line, and the line's returnable `balance`."""
-    key = ["order_id", "order_line_id"]
     asked = (
         spec_items(requests, "RETURN", "order_id")
         .withColumnRenamed("ref_id", "order_line_id")
-        .groupBy("request_id", *key)
-        .agg(F.try_sum("qty").alias("units"), F.every(is_true(F.col("qty") > 0)).alias("positive"))
+        .groupBy("request_id", *_LINE)
+        .agg(
+            F.coalesce(F.try_sum("qty"), F.lit(_COUNTLESS)).alias("units"),
+            F.every(is_true(F.col("qty") > 0)).alias("is_positive"),
+        )
     )
-    balance = F.col("qty_shipped") - F.col("qty_returned")
-    fits = F.col("positive") & is_true(F.col("units") <= balance)
-    refund = or_zero(divide(F.col("line_total") * F.col("units"), F.col("qty")))
-    return asked.join(lines, key, "left").select(
-        *("request_id", *key, "product_id", "units"),
-        balance.alias("balance"),
-        (F.col("positive") & balance.isNotNull()).alias("is_valid"),
-        fits.alias("fits"),
-        money(F.when(fits, refund)).alias("refund_amount"),
+    return asked.join(lines, _LINE, "left").selectExpr(
+        *("request_id", *_LINE, "units", "product_id", "qty", "line_total"),
+        "qty_shipped - qty_returned AS balance",
+        "is_positive AND qty IS NOT NULL AS is_valid",
     )
 
 
-def _judge_alone(requests: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each request's verdict if it were the only one."""
-    sums = items.groupBy("request_id").agg(
-        F.every("is_valid").alias("is_valid"),
-        F.every("fits").alias("fits"),
-        F.try_sum("units").alias("units_returned"),
-        total("refund_amount").alias("refund_amount"),
-    )
-    headers = orders.select(
-        *("order_id", "status", "customer_id", "warehouse_id"),
-        *("currency_code", "grand_total", "tax_total"),
-    )
+def judge_returns(
+    requests: DataFrame,
+    items: DataFrame,
+    shipments: DataFrame | None = None,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Add a `reject_reason` to requests that carry their `ORDER_TERMS`, and settle `restock`.
+
+    `shipments` are `units` that other requests of the same queue make returnable on a line.
+    """
+    specs = items.groupBy("request_id").agg(F.every("is_valid").alias("is_valid"))
     reason = first_reason(
         (F.isnull("status"), "Order not found"),
-        (~has_status(*SHIPPED_STATUSES), NOT_SHIPPED),
+        (~has_status(*SHIPPED_STATUSES), "Only shipped/completed orders can be returned"),
         (~is_true("is_valid"), "Bad line spec"),
-        (~F.col("fits"), _TOO_MANY),
     )
     restock = F.expr("restock IS NOT FALSE AND warehouse_id IS NOT NULL")
-    return (
-        requests.select("request_id", "requested_utc", "order_id", "restock", "note")
-        .join(sums, "request_id", "left")
-        .join(headers, "order_id", "left")
+    checked = materialize(
+        requests.join(specs, "request_id", "left")
         .withColumns({"reject_reason": reason, "restock": restock})
+        .drop("is_valid")
+    )
+    well_formed = items.join(checked.where(is_accepted()), "request_id", "left_semi")
+    refused = _overdrawing(well_formed, shipments, chunk_rows).withColumn(
+        "refusal", F.lit("Return qty exceeds shipped quantity")
     )
+    judged = checked.join(refused, "request_id", "left")
+    return judged.withColumn("reject_reason", F.coalesce("reject_reason", "refusal")).drop("refusal")
 
 
-def _refused_in_sequence(judged: DataFrame, items: DataFrame, chunk_rows: int) -> DataFrame:
-    """The requests that would pass alone but not after the earlier ones.
+def _overdrawing(items: DataFrame, shipments: DataFrame | None, chunk_rows: int) -> DataFrame:
+    """The requests that ask for more than the earlier ones have left of some line.
 
     Only lines that are asked for more than they have in all need to be taken in turn.
     """
-    asked = items.join(judged.where(is_accepted()), "request_id", "left_semi")
     contested = (
-        asked.groupBy("order_line_id", "balance")
-        .agg(F.sum("units").alias("units"))
-        .where("units > balance")
-    )
-    steps = join_summary(asked, contested, "order_line_id", "left_semi").selectExpr(
-        "request_id", "order_id", "order_line_id", "balance", "-units AS change"
+        items.groupBy("order_line_id", "balance")
+        .agg(F.try_sum("units").alias("asked"))
+        .where("asked IS NULL OR asked > balance")
+        .drop("asked")
     )
+    changes = items.selectExpr("request_id", *_LINE, "-units AS change")
+    if shipments is not None:
+        changes = union_all(changes, shipments.selectExpr("request_id", *_LINE, "units AS change"))
+    steps = join_summary(changes, contested, "order_line_id", "inner")
     tried = draw_in_sequence(steps, "order_id", "order_line_id", chunk_rows)
-    refused = tried.where("NOT granted").select("request_id").distinct()
-    return refused.withColumn("refusal", F.lit(_TOO_MANY))
+    return tried.where("NOT granted").select("request_id").distinct()
+
+
+def _taken_back(judged: DataFrame, items: DataFrame) -> DataFrame:
+    accepted = judged.where(is_accepted())
+    return items.join(
+        accepted.select("request_id", "requested_utc", "warehouse_id", "restock"), "request_id"
+    )
+
+
+def restocking(judged: DataFrame, items: DataFrame) -> DataFrame:
+    """The movements that put the goods of accepted returns back on the shelf."""
+    restocked = _taken_back(judged, items).where("restock")
+    return movements_from(restocked, "RETURN", "units", "RETURN", "order_id")
+
+
+def book_returns(
+    judged: DataFrame, items: DataFrame, lines: DataFrame, last_counter: int, settings: Settings
+) -> Returns:
+    """Number the accepted returns and work out what they give back.
+
+    A line refunds its total, tax included, in proportion to the quantity; the header discount is
+    not taken back. The refund is store credit in the order's currency.
+    """
+    share = divide(F.col("line_total") * F.col("units"), F.col("qty"))
+    line_refund = money(or_zero(share))
+    judged = materialize(judged)
+    taken = _taken_back(judged, items)
+    sums = taken.groupBy("request_id").agg(
+        F.sum("units").alias("units_returned"), total(line_refund).alias("refund_amount")
+    )
+    refund = F.col("refund_amount")
+    numbered = number_accepted(judged.join(sums, "request_id", "left"), "counter", last_counter)
+    numbered = numbered.withColumns(
+        {
+            "units_restocked": F.expr("IF(restock, units_returned, 0)"),
+            "points": F.when(refund > 0, points_clawed_back(refund, settings)).otherwise(0),
+            "rma_number": doc_number("RMA", "requested_utc"),
+        }
+    )
+    accepted = numbered.where(is_accepted())
+    per_line = taken.groupBy("order_line_id").agg(F.sum("units").alias("units"))
+    shown = outcome("order_id", "units_returned", "units_restocked", "refund_amount", "points")
+    return Returns(
+        outcomes=numbered.select(shown),
+        returns=accepted.selectExpr(
+            *("request_id AS return_id", "rma_number", "order_id", "note AS reason"),
+            *("'REFUNDED' AS status", "refund_amount", "requested_utc AS created_utc"),
+        ),
+        return_lines=taken.withColumn("refund_amount", line_refund).selectExpr(
+            "request_id AS return_id", "order_line_id", "units AS qty", "refund_amount", "restock"
+        ),
+        lines=lines.join(per_line, "order_line_id")
+        .withColumn("qty_returned", F.expr("qty_returned + units"))
+        .drop("units"),
+        movements=restocking(judged, items),
+        refunds=accepted.selectExpr(
+            *("request_id", "requested_utc", "order_id", "'STORECREDIT' AS payment_method"),
+            *("-refund_amount AS amount", "currency_code", "'REFUNDED' AS status"),
+            *("customer_id", "'REDEEM' AS txn_type", "points"),
+        ),
+        counters=final_counters(numbered, "RMA"),
+    )

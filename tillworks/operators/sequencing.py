@@ -50,61 +50,59 @@ def number_rows(rows: DataFrame, order: SortOrder, name: str, after: int = 0) ->
     return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE)
 
 
-def total_before(
-    rows: DataFrame, by: Sequence[str], order: SortOrder, amount: Column, name: str
+def totals_before(
+    rows: DataFrame, by: Sequence[str], order: SortOrder, **amounts: Column
 ) -> DataFrame:
-    """Add the sum of `amount` over the earlier rows of the same group; 0 on its first row."""
-    return _scan(
-        rows.withColumn(name, amount),
-        by,
-        order,
-        name,
-        F.sum,
-        lambda own, carried: or_zero(own) + or_zero(carried),
-    )
+    """Add the sum of each amount over the earlier rows of the same group; 0 on its first row."""
+
+    def add(own: str, carried: str) -> Column:
+        return or_zero(own) + or_zero(carried)
+
+    return _scan(rows, by, order, amounts, F.sum, add)
 
 
 def value_before(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add the `value` of the previous row of the same group; null on its first row."""
-    stamped = rows.withColumn(name, F.struct(*order, value.alias("value")))
-    latest = _scan(stamped, by, order, name, F.max, F.coalesce)
+    """Add the last non-null `value` among the earlier rows of the same group, if there is one."""
+    stamped = F.when(F.isnotnull(value), F.struct(*order, F.col(value).alias("value")))
+    latest = _scan(rows, by, order, {name: stamped}, F.max, F.coalesce)
     return latest.withColumn(name, F.col(f"{name}.value"))
 
 
 def number_within(rows: DataFrame, by: Sequence[str], order: SortOrder, name: str) -> DataFrame:
     """Add a column that counts each group's rows from 1 in the given order."""
-    return total_before(rows, by, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
+    return totals_before(rows, by, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
 
 def _scan(
     rows: DataFrame,
     by: Sequence[str],
     order: SortOrder,
-    name: str,
+    values: dict[str, Column],
     aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
+    combine: Callable[[str, str], Column],
 ) -> DataFrame:
-    """Replace a column by its aggregate over the earlier rows of the group."""
-    sliced = materialize(_sliced(rows, [*by, *order]))
+    """Add each value's aggregate over the earlier rows of the group."""
+    sliced = materialize(_sliced(rows.withColumns(values), [*by, *order]))
     earlier = (Window.unboundedPreceding, -1)
     within_slice = Window.partitionBy(_SLICE, *by).orderBy(*order).rowsBetween(*earlier)
     across_slices = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(*earlier)
     place = F.struct(_SLICE, *by).alias("_place")
+    carries = {name: f"_carried_{name}" for name in values}
 
     # Only a slice's first group can have begun in an earlier slice, so at most one row per slice
     # is broadcast.
     carried = (
         sliced.groupBy(_SLICE, *by)
-        .agg(aggregate(name).alias(name))
-        .select(place, aggregate(name).over(across_slices).alias("_carried"))
-        .where(F.isnotnull("_carried"))
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .select(place, *(aggregate(n).over(across_slices).alias(carries[n]) for n in values))
+        .dropna(how="all", subset=list(carries.values()))
     )
     return (
-        sliced.withColumn(name, aggregate(name).over(within_slice))
+        sliced.withColumns({name: aggregate(name).over(within_slice) for name in values})
         .select("*", place)
         .join(F.broadcast(carried), "_place", "left")
-        .withColumn(name, combine(F.col(name), F.col("_carried")))
-        .drop(_SLICE, "_place", "_carried")
+        .withColumns({name: combine(name, carries[name]) for name in values})
+        .drop(_SLICE, "_place", *carries.values())
     )

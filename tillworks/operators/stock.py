@@ -11,12 +11,14 @@ from tillworks.functions.retail import STOCK_KEY, at_cost, has_status, qty_avail
 from tillworks.functions.verdicts import first_reason, is_accepted, is_missing, outcome
 from tillworks.operators.folding import CHUNK_ROWS, draw_in_sequence
 from tillworks.operators.joins import join_summary, union_all
-from tillworks.operators.sequencing import total_before, value_before
+from tillworks.operators.sequencing import totals_before, value_before
 from tillworks.session import materialize
 from tillworks.settings import DEFAULTS, Settings
 
 QUANTITIES = ["qty_on_hand", "qty_allocated", "qty_on_order"]
 
+NOT_COVERED = "Insufficient available stock at source"
+
 
 def stock_rows_for(pairs: DataFrame, stock: DataFrame) -> DataFrame:
     """Join each distinct warehouse and product to its stock row, or to a new, empty one.
@@ -96,7 +98,7 @@ def share_out(
     every row at once.
     """
     wanted = F.greatest("qty", F.lit(0))
-    queued = total_before(demand, STOCK_KEY, order, wanted, "ahead")
+    queued = totals_before(demand, STOCK_KEY, order, ahead=wanted)
     supplied = queued.join(stock.select(*STOCK_KEY, supply.alias("supply")), STOCK_KEY, "left")
     on_offer = F.greatest(or_zero("supply") - F.col("ahead"), F.lit(0))
     served = F.least(wanted, on_offer)
@@ -182,7 +184,7 @@ def transfer_stock(
     )
     legs = draw_in_sequence(steps, "product_id", "warehouse_id", chunk_rows)
     tried = legs.groupBy("request_id").agg(
-        F.when(~F.every("granted"), "Insufficient available stock at source").alias("reject_reason"),
+        F.when(~F.every("granted"), NOT_COVERED).alias("reject_reason"),
         F.min_by("balance", "change").alias("source_available"),
         F.max_by("balance", "change").alias("destination_available"),
     )
@@ -195,6 +197,16 @@ def transfer_stock(
     return StockChange(outcomes, with_costs(movements, products), apply_movements(stock, movements))
 
 
+def count_reject_reason() -> Column:
+    """Why a count request is malformed, or null."""
+    return F.when(is_missing(*STOCK_KEY, "qty"), "Missing argument")
+
+
+def is_large_variance(settings: Settings) -> Column:
+    """Whether a count's `adjustment` is large enough for someone to look into."""
+    return F.abs("adjustment") > settings.count_alert_threshold
+
+
 def apply_stock_counts(
     requests: DataFrame, stock: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
 ) -> StockChange:
@@ -204,17 +216,17 @@ def apply_stock_counts(
         "requested_utc",
         *STOCK_KEY,
         F.col("qty").alias("counted_qty"),
-        F.when(is_missing(*STOCK_KEY, "qty"), "Missing argument").alias("reject_reason"),
+        count_reject_reason().alias("reject_reason"),
     )
     in_turn = value_before(
-        checked.where(is_accepted()), STOCK_KEY, ["request_id"], F.col("counted_qty"), "previous"
+        checked.where(is_accepted()), STOCK_KEY, ["request_id"], "counted_qty", "previous"
     )
     counts = materialize(
         in_turn.join(stock.select(*STOCK_KEY, "qty_on_hand"), STOCK_KEY, "left")
         .withColumn("system_qty", F.coalesce("previous", "qty_on_hand", F.lit(0)))
         .withColumn("adjustment", F.col("counted_qty") - F.col("system_qty"))
     )
-    is_alert = F.abs("adjustment") > settings.count_alert_threshold
+    is_alert = is_large_variance(settings)
     shown = outcome(*STOCK_KEY, "system_qty", "counted_qty", "adjustment", is_alert=is_alert)
     latest = counts.groupBy(STOCK_KEY).agg(
         F.max_by("counted_qty", "request_id").alias("counted_qty"),

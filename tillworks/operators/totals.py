@@ -37,9 +37,9 @@ def totals_changed() -> Column:
     return F.struct(HEADER_TOTALS) != F.col("was")
 
 
-def line_amounts() -> dict[str, Column]:
+def line_amounts(qty: str = "qty") -> dict[str, Column]:
     """A line's tax and total, from its price, quantity, discount and tax rate."""
-    net = line_gross() - F.col("line_discount")
+    net = line_gross(qty) - F.col("line_discount")
     tax = net * F.col("tax_rate")
     return {"line_tax": money(tax), "line_total": money(net + tax)}
 
@@ -55,31 +55,36 @@ def order_gross(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(money(F.sum(line_gross())).alias("order_gross"))
 
 
+def line_sums() -> list[Column]:
+    """Aggregates over an order's lines: the columns that `header_totals` is computed from."""
+    return [
+        F.sum(line_gross()).alias("lines_gross"),
+        F.sum("line_discount").alias("lines_discount"),
+        F.sum(line_amounts()["line_tax"]).alias("lines_tax"),
+    ]
+
+
+def header_totals(is_apportioned: Column) -> dict[str, Column]:
+    """An order's totals, from its `line_sums`, header discount and shipping."""
+    gross, tax = or_zero("lines_gross"), or_zero("lines_tax")
+    net = gross - or_zero("lines_discount")
+    goods = F.when(is_apportioned, net).otherwise(net - F.col("discount_total"))
+    return {
+        "subtotal": money(F.when(is_apportioned, net).otherwise(gross)),
+        "tax_total": money(tax),
+        "grand_total": money(goods + tax + F.col("shipping_total")),
+    }
+
+
 def _totalled(orders: DataFrame, lines: DataFrame, is_apportioned: Column) -> Totals:
     amounts = line_amounts()
-    is_stale = F.struct(*(amount.alias(name) for name, amount in amounts.items())) != F.struct(
-        *amounts
-    )
-    lines = lines.withColumns({**amounts, "is_stale": is_stale})
-    sums = lines.groupBy("order_id").agg(
-        F.sum(line_gross()).alias("_gross"),
-        F.sum("line_discount").alias("_discounts"),
-        F.sum("line_tax").alias("_tax"),
-        F.count_if("is_stale").alias("lines_changed"),
-    )
-    gross, tax = or_zero("_gross"), or_zero("_tax")
-    net = gross - or_zero("_discounts")
-    goods = F.when(is_apportioned, net).otherwise(net - F.col("discount_total"))
-    orders = orders.join(sums, "order_id", "left").withColumns(
-        {
-            "subtotal": money(F.when(is_apportioned, net).otherwise(gross)),
-            "tax_total": money(tax),
-            "grand_total": money(goods + tax + F.col("shipping_total")),
-            "lines_changed": or_zero("lines_changed"),
-            "was": F.struct(HEADER_TOTALS),
-        }
+    is_stale = F.array(*amounts.values()) != F.array(*amounts)
+    sums = lines.groupBy("order_id").agg(*line_sums(), F.count_if(is_stale).alias("lines_changed"))
+    changes = {"lines_changed": or_zero("lines_changed"), "was": F.struct(HEADER_TOTALS)}
+    totalled = orders.join(sums, "order_id", "left").withColumns(
+        header_totals(is_apportioned) | changes
     )
-    return Totals(orders.drop("_gross", "_discounts", "_tax"), lines.drop("is_stale"))
+    return Totals(totalled.select(*orders.columns, *changes), lines.withColumns(amounts))
 
 
 def recalc_totals(orders: DataFrame, lines: DataFrame) -> Totals:

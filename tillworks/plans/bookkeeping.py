@@ -34,6 +34,12 @@ TABLE_KEYS = {
     "stock_levels": ("warehouse_id", "product_id"),
 }
 
+ACTIONS = (
+    *("CREATE_ORDER", "ADD_LINE", "APPLY_PROMO", "CONFIRM", "PAY", "SHIP", "CANCEL", "RETURN"),
+    *("TRANSFER", "COUNT", "CREATE_PO", "RECEIVE_PO", "POST_JOURNAL", "REVERSE_JOURNAL"),
+)
+
+# Stands in for the action where requests of all kinds were settled together.
 REPLAY = "REPLAY"
 
 
@@ -96,12 +102,18 @@ def _outcome_log(action: str) -> str:
     return f"{action.lower()}_outcomes"
 
 
-def pending_requests(warehouse: Warehouse, action: str) -> DataFrame:
-    """The requests for an action that have been neither accepted nor rejected."""
-    requests = requests_for(warehouse.read("work_requests"), action)
-    for log in map(_outcome_log, (action, REPLAY)):
-        requests = _without(warehouse, requests, log, "request_id")
-    return requests
+def _outcome_logs(warehouse: Warehouse, action: str | None) -> list[DataFrame]:
+    names = map(_outcome_log, (*([action] if action else ACTIONS), REPLAY))
+    logs = (warehouse.read(name) for name in names if warehouse.has(name))
+    return [log.select("request_id", "reject_reason") for log in logs]
+
+
+def pending_requests(warehouse: Warehouse, action: str | None = None) -> DataFrame:
+    """The requests, for one action or for all, that have been neither accepted nor rejected."""
+    requests = warehouse.read("work_requests")
+    if logs := _outcome_logs(warehouse, action):
+        requests = requests.join(union_all(*logs), "request_id", "left_anti")
+    return requests_for(requests, action) if action else requests
 
 
 def settle_requests(
@@ -112,13 +124,12 @@ def settle_requests(
     return warehouse.commit({log: append(outcomes), **changes})[log]
 
 
-def rejected_requests(warehouse: Warehouse, action: str) -> DataFrame:
-    """The rejected requests for an action, in full, with their reasons."""
-    requests = requests_for(warehouse.read("work_requests"), action)
-    logs = [warehouse.read(log) for log in map(_outcome_log, (action, REPLAY)) if warehouse.has(log)]
-    nothing = requests.limit(0).selectExpr("request_id", "'' AS reject_reason")
-    rejects = union_all(nothing, *(log.select(nothing.columns) for log in logs))
-    return requests.join(rejects.where(~is_accepted()), "request_id")
+def rejected_requests(warehouse: Warehouse) -> DataFrame:
+    """The requests that have been rejected so far, in full, with their reasons."""
+    requests = warehouse.read("work_requests")
+    nothing = requests.limit(0).selectExpr("request_id", "string(NULL) AS reject_reason")
+    outcomes = union_all(nothing, *_outcome_logs(warehouse, None))
+    return requests.join(outcomes.where(~is_accepted()), "request_id")
 
 
 def counters(warehouse: Warehouse) -> dict[str, int]:

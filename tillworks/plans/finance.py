@@ -42,7 +42,7 @@ def post_journals(warehouse: Warehouse) -> DataFrame:
 
 
 def reverse_journals(warehouse: Warehouse) -> DataFrame:
-    """Back out the entry of each REVERSE_JOURNAL request with a mirror entry."""
+    """Back out the entry of each REVERSE_JOURNAL request with a mirror entry, and list its lines."""
     posted, lines = warehouse.read_all("journals", "journal_lines")
     reversals = journals.number_entries(
         journals.judge_reversals(pending_requests(warehouse, "REVERSE_JOURNAL"), posted),
@@ -53,8 +53,9 @@ def reverse_journals(warehouse: Warehouse) -> DataFrame:
         journals=union_all(reversals.where(is_accepted()), journals.reversed_by(posted, reversals)),
         doc_counters=final_counters(reversals, "JNL"),
     )
-    outcomes = journals.reversal_outcomes(reversals, mirrored)
-    return settle_requests(warehouse, "REVERSE_JOURNAL", outcomes, changes)
+    outcomes = reversals.select("request_id", "reject_reason", "journal_no")
+    settle_requests(warehouse, "REVERSE_JOURNAL", outcomes, changes)
+    return journals.reversal_outcomes(reversals, mirrored)
 
 
 def sales_journal(warehouse: Warehouse, dates: Dates = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that maintain loyalty accounts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillworks.functions.retail import has_status
 from tillworks.operators import loyalty
@@ -30,16 +29,9 @@ def post_loyalty(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFra
     Returns the accounts posted to.
     """
     orders, payments, ledger = warehouse.read_all("order_headers", "payments", "loyalty_transactions")
-    earned = (
-        orders.where(has_status(*SHIPPED_STATUSES))
-        .join(ledger.where("txn_type = 'EARN'"), "order_id", "left_anti")
-        .select(
-            "customer_id",
-            "order_id",
-            F.lit("EARN").alias("txn_type"),
-            loyalty.points_earned(settings).alias("points"),
-        )
-    )
+    shipped = orders.where(has_status(*SHIPPED_STATUSES))
+    unposted = shipped.join(ledger.where("txn_type = 'EARN'"), "order_id", "left_anti")
+    earned = loyalty.earnings(unposted, settings)
     refunds = payments.join(ledger, "payment_id", "left_anti")
     postings = union_all(earned, loyalty.loyalty_clawbacks(refunds, orders, settings))
     posting = loyalty.post_points(

@@ -1,4 +1,4 @@
-"""The composed jobs. Each returns control totals read back from what it wrote."""
+"""The composed jobs. Those that write many tables return control totals read back from them."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
 from tillworks.operators.joins import union_all
-from tillworks.plans import marts, nightly, reports
+from tillworks.plans import marts, nightly, replay, reports
 from tillworks.queries import BUSINESS_DATE
 from tillworks.sources.warehouse import Warehouse
 
@@ -26,6 +26,11 @@ def build_marts(spark: SparkSession, folder: str, day: date = BUSINESS_DATE) ->
     return marts.mart_totals(warehouse)
 
 
+def replay_work_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every request when the whole mixed queue is applied in sequence."""
+    return replay.replay_work_requests(Warehouse.scratch(spark, folder))
+
+
 def refresh_reports(spark: SparkSession, folder: str, day: date = BUSINESS_DATE) -> DataFrame:
     """Rebuild daily sales, the stock snapshot and customer lifetime values."""
     warehouse = Warehouse.scratch(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.text import parse_date
 from tillworks.operators.joins import join_summary
-from tillworks.operators.sequencing import total_before
+from tillworks.operators.sequencing import totals_before
 from tillworks.session import materialize
 from tillworks.sources.schemas import all_text
 
@@ -88,7 +88,7 @@ def land_feed(
     )
     if landed_files is not None:
         blocks = blocks.join(landed_files.select("source_file").distinct(), "source_file", "anti")
-    placed = total_before(blocks, [], ["file_date", *block], F.col("size"), "earlier")
+    placed = totals_before(blocks, [], ["file_date", *block], earlier=F.col("size"))
     row_id = F.expr("position - first_position + earlier") + (last_row_id + 1)
     return join_summary(rows, placed, block, "inner").select(
         row_id.alias("row_id"), "file_date", "source_file", *columns

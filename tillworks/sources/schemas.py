@@ -145,6 +145,9 @@ WORKING_TABLES = {
     "overflow_addresses": f"customer_id bigint, {ADDRESS}",
     "loyalty_transactions": """
         customer_id bigint, order_id bigint, payment_id bigint, txn_type string, points bigint""",
+    "redemptions": """
+        promotion_id bigint, order_id bigint, request_id bigint, discount_applied decimal(18,4),
+        redeemed_utc timestamp_ntz""",
     "stock_ledger": INPUT_TABLES["stock_movements"] + ", request_id bigint",
     "purchase_orders": """
         purchase_order_id bigint, po_number string, supplier_id bigint, warehouse_id bigint,
@@ -155,7 +158,7 @@ WORKING_TABLES = {
         qty_received bigint, unit_cost decimal(18,4)""",
     "journals": """
         journal_id bigint, journal_no string, entry_date date, source string, description string,
-        status string""",
+        status string, reverses bigint""",
     "journal_lines": """
         journal_id bigint, line_no int, entry_date date, source string, account_code string,
         debit_amount decimal(18,4), credit_amount decimal(18,4)""",
