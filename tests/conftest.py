@@ -16,7 +16,9 @@ def spark():
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory):
     """Folders of input tables by name."""
-    given = {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
+    given = {
+        name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")
+    }
     return given | {
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),

@@ -317,13 +317,17 @@ class _Maker(random.Random):
         return row if self.random() < 0.97 else row | {feed: None}
 
     def spec(self, item):
-        items = [self.mostly(item(), " ", "x", "1", f"{item()}:9") for _ in range(self.one(1, 1, 2, 3))]
+        items = [
+            self.mostly(item(), " ", "x", "1", f"{item()}:9") for _ in range(self.one(1, 1, 2, 3))
+        ]
         return self.mostly(",".join(items), None, "", " , ")
 
     def request(self, request_id, earlier):
         order_id = self.mostly(self.one(*self.order_ids, *range(BIG + 1, BIG + 9)), None, 404, 2)
         lines = self.lines_of.get(order_id, [0])
-        target = lambda action: self.mostly(self.choice(earlier[action][-12:]), None, request_id + 3)
+        target = lambda action: self.mostly(
+            self.choice(earlier[action][-12:]), None, request_id + 3
+        )
         amount = self.amount()
         arguments = {
             "CREATE_ORDER": {"customer_id": self.mostly(self.choice(self.customer_ids), None)},
@@ -355,11 +359,17 @@ class _Maker(random.Random):
             "POST_JOURNAL": {
                 "entry_date": self.mostly(self.choice(DAYS), None),
                 "source": self.mostly("MANUAL", "SALES", None),
-                "line_spec": self.spec(lambda: f"1200:{amount}:,{self.mostly(4000, 77)}::{amount}4"),
+                "line_spec": self.spec(
+                    lambda: f"1200:{amount}:,{self.mostly(4000, 77)}::{amount}4"
+                ),
+            },
+            "REVERSE_JOURNAL": {
+                "target_request_id": target(self.mostly("POST_JOURNAL", "REVERSE_JOURNAL"))
             },
-            "REVERSE_JOURNAL": {"target_request_id": target(self.mostly("POST_JOURNAL", "REVERSE_JOURNAL"))},
         }
-        action = self.one(*arguments, *["ADD_LINE", "PAY", "RETURN", "APPLY_PROMO"] * 2, "SHIP", "CONFIRM")
+        action = self.one(
+            *arguments, *["ADD_LINE", "PAY", "RETURN", "APPLY_PROMO"] * 2, "SHIP", "CONFIRM"
+        )
         earlier.setdefault(action, []).append(request_id)
         return {
             "request_id": request_id,

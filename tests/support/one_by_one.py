@@ -99,7 +99,9 @@ class Retailer:
             except Refused as refusal:
                 outcome["reject_reason"] = str(refusal)
             outcomes.append(outcome)
-        self.tables["doc_counters"] = [{"prefix": p, "counter": n} for p, n in self.counters.items()]
+        self.tables["doc_counters"] = [
+            {"prefix": p, "counter": n} for p, n in self.counters.items()
+        ]
         return outcomes
 
     def find(self, table, *key):
@@ -226,10 +228,14 @@ class Retailer:
             customer_id=request["customer_id"],
             order_date=request["requested_utc"],
             status="NEW",
-            currency_code=first(request["currency_code"], CURRENCY.get(customer["country_code"]), "USD"),
+            currency_code=first(
+                request["currency_code"], CURRENCY.get(customer["country_code"]), "USD"
+            ),
             promotion_id=None,
             warehouse_id=1,
-            **dict.fromkeys(["ship_address_id", "bill_address_id"], min(addresses, default=[0, None])[1]),
+            **dict.fromkeys(
+                ["ship_address_id", "bill_address_id"], min(addresses, default=[0, None])[1]
+            ),
             **dict.fromkeys(["subtotal", "discount_total", "tax_total", "shipping_total"], 0),
             **dict.fromkeys(["grand_total", "paid_amount"], 0),
         )
@@ -240,7 +246,9 @@ class Retailer:
         order, lines = self.order()
         customer = self.find("customers", order["customer_id"])
         refuse_if(customer is None, "Order not found")
-        refuse_if(order["status"] not in ("NEW", "CONFIRMED"), "Order not editable in current status")
+        refuse_if(
+            order["status"] not in ("NEW", "CONFIRMED"), "Order not editable in current status"
+        )
         product = self.find("products", request["product_id"]) or {}
         refuse_if(product.get("status") != "ACTIVE", "Product not found or discontinued")
         day, currency = order["order_date"].date(), order["currency_code"]
@@ -329,7 +337,9 @@ class Retailer:
         refuse_if(value is None or method is None, "Missing amount or method")
         currency = first(request["currency_code"], order["currency_code"])
         self.pay(order, method, value, currency, "CAPTURED")
-        value = self.convert(value, currency, order["currency_code"], request["requested_utc"].date())
+        value = self.convert(
+            value, currency, order["currency_code"], request["requested_utc"].date()
+        )
         order["paid_amount"] += value
         if order["status"] == "CONFIRMED" and order["paid_amount"] >= order["grand_total"]:
             order["status"] = "PAID"
@@ -403,7 +413,9 @@ class Retailer:
             if restock:
                 self.move(order["warehouse_id"], line["product_id"], "RETURN", units)
         number = self.number("RMA")
-        self.insert("returns", **document, rma_number=number, refund_amount=refund, status="REFUNDED")
+        self.insert(
+            "returns", **document, rma_number=number, refund_amount=refund, status="REFUNDED"
+        )
         self.pay(order, "STORECREDIT", -refund, order["currency_code"], "REFUNDED")
         grand = Fraction(order["grand_total"])
         factor = rounded(1 - Fraction(order["tax_total"]) / grand, 6) if grand else 1
@@ -424,7 +436,9 @@ class Retailer:
         refuse_if(None in arguments, "Missing argument")
         refuse_if(qty <= 0, "Qty must be positive")
         refuse_if(source == destination, "Source and destination are the same")
-        refuse_if(self.available(source, product_id) < qty, "Insufficient available stock at source")
+        refuse_if(
+            self.available(source, product_id) < qty, "Insufficient available stock at source"
+        )
         self.move(source, product_id, "TRANSFER_OUT", -qty)
         self.move(destination, product_id, "TRANSFER_IN", qty)
         return {
@@ -446,7 +460,9 @@ class Retailer:
 
     def do_create_po(self, request):
         def of_supplier(column):
-            rows = [p for p in self.tables["products"] if p["supplier_id"] == request["supplier_id"]]
+            rows = [
+                p for p in self.tables["products"] if p["supplier_id"] == request["supplier_id"]
+            ]
             return max((row[column] for row in rows if row[column] is not None), default=None)
 
         known = request["supplier_id"] is not None and of_supplier("supplier_active")
@@ -492,7 +508,9 @@ class Retailer:
         order, lines = self.target("PO", "PO not found")
         refuse_if(order["status"] == "RECEIVED", "PO already closed")
         by_number = {line["line_no"]: line for line in lines}
-        arrived = [(by_number.get(integer(n)), integer(q)) for n, q, _ in items(request["line_spec"])]
+        arrived = [
+            (by_number.get(integer(n)), integer(q)) for n, q, _ in items(request["line_spec"])
+        ]
         refuse_if(any(None in item for item in arrived), "Bad line spec")
         if request["line_spec"] is None:
             arrived = [(line, line["qty_ordered"] - line["qty_received"]) for line in lines]
@@ -507,7 +525,9 @@ class Retailer:
                 sums.update(units_received=units, value_received=units * cost)
         short = any(line["qty_received"] < line["qty_ordered"] for line in lines)
         order["status"] = "PARTIAL" if short else "RECEIVED"
-        return {"target_request_id": order["purchase_order_id"], "status_after": order["status"], **sums}
+        return {
+            "target_request_id": order["purchase_order_id"], "status_after": order["status"], **sums
+        }
 
     def book(self, entry_date, source, description, lines):
         document = {"journal_id": self.request["request_id"], "entry_date": entry_date}

@@ -93,7 +93,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, shown.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], what: str = "rows") -> None:
+def assert_same_rows(
+    actual: Iterable[tuple], expected: Iterable[tuple], what: str = "rows"
+) -> None:
     """Compare two bags of rows, showing a few of the differences."""
     found, wanted = Counter(map(tuple, actual)), Counter(map(tuple, expected))
     extra, missing = (sorted(bag, key=str)[:4] for bag in (found - wanted, wanted - found))

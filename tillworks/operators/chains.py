@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero
-from tillworks.session import materialize
+from tillworks.session import stage
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     finishes some node of every unfinished chain that has an end; once a pass finishes none, only
     cycles are left.
     """
-    walks = materialize(
+    walks = stage(
         links.selectExpr("node", "next AS end", "1L AS hops", "next IS NULL AS has_end")
     )
     walking, was_walking = walks.where("NOT has_end").count(), None
@@ -34,6 +34,6 @@ def follow_links(links: DataFrame) -> DataFrame:
                 (arrived | F.col("onward.has_end")).alias("has_end"),
             )
         )
-        walks = materialize(walks.where("has_end").unionByName(advanced).hint("rebalance"))
+        walks = stage(walks.where("has_end").unionByName(advanced).hint("rebalance"))
         walking, was_walking = walks.where("NOT has_end").count(), walking
     return walks

@@ -76,7 +76,9 @@ def judge_merges(merges: DataFrame, customers: DataFrame) -> DataFrame:
     judged = (
         join_summary(merges, sources, "source_id")
         .transform(join_summary, sources.toDF("target_id", "onward_targets"), "target_id")
-        .join(customers.selectExpr("customer_id AS source_id", "status AS was"), "source_id", "left")
+        .join(
+            customers.selectExpr("customer_id AS source_id", "status AS was"), "source_id", "left"
+        )
         .join(customers.selectExpr("customer_id AS target_id", "status"), "target_id", "left")
     )
     reason = first_reason(

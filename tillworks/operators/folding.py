@@ -7,7 +7,6 @@ successive passes, each starting from the balances that the previous chunk left.
 """
 
 import sys
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
@@ -21,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillworks.operators.joins import greatest_per_key
 from tillworks.operators.sequencing import highest, totals_before
-from tillworks.session import materialize, shared_folder
+from tillworks.session import materialize, scratch_path, stage
 
 CHUNK_ROWS = 500_000
 
@@ -73,31 +72,26 @@ class Fold:
 
     def _fold_in_chunks(self, steps: DataFrame, chunk_rows: int) -> DataFrame:
         spark, key = steps.sparkSession, [self.group, self.account]
-        folder = f"{shared_folder(spark)}/fold-{uuid.uuid4().hex}"
+        folder = scratch_path(spark, "fold")
 
         sizes = steps.groupBy(self.group, "request_id").count()
         placed = totals_before(sizes, [self.group], ["request_id"], position=F.col("count"))
-        chunks = materialize(
-            placed.selectExpr("request_id", f"position div {chunk_rows} AS chunk")
-        )
-        steps.join(chunks, "request_id").hint("rebalance", "chunk").write.parquet(
-            f"{folder}/steps", partitionBy="chunk"
-        )
+        chunks = stage(placed.withColumn("chunk", F.expr(f"position div {chunk_rows}")))
+        chunked = steps.join(chunks.select("request_id", "chunk"), "request_id")
+        chunked.hint("rebalance", "chunk").write.parquet(f"{folder}/steps", partitionBy="chunk")
         chunked = spark.read.parquet(f"{folder}/steps")
+        long_groups = stage(chunks.where("chunk > 0").select(self.group).distinct())
 
         closing = ["request_id", *key, F.struct(*self.balances).alias("carried")]
-        carried = steps.limit(0).select(closing)
         opening = {name: F.coalesce(f"carried.{name}", name) for name in self.balances}
+        carried = steps.limit(0).select(closing)
         for chunk in range(highest(chunks, "chunk") + 1):
             waiting = chunked.where(F.col("chunk") == chunk)
             opened = waiting.join(carried.drop("request_id"), key, "left").withColumns(opening)
             self._fold(opened.select(steps.columns)).write.parquet(f"{folder}/folded/{chunk}")
             folded = spark.read.parquet(f"{folder}/folded/{chunk}").select(closing)
-            latest = greatest_per_key(carried.unionByName(folded), key, "request_id")
-            going_on = chunked.where(F.col("chunk") > chunk).select(self.group).distinct()
-            if chunk == 0:
-                latest = latest.join(going_on, self.group, "left_semi")
-            carried = materialize(latest)
+            unfinished = carried.unionByName(folded.join(long_groups, self.group, "left_semi"))
+            carried = stage(greatest_per_key(unfinished, key, "request_id"))
         return spark.read.parquet(f"{folder}/folded", recursiveFileLookup=True)
 
 

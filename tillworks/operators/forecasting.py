@@ -98,7 +98,9 @@ def _demand_history(
 ) -> DataFrame:
     """Each stock row's demand in and before recent periods; period 0 ends on `last_day`."""
     period = F.floor(F.datediff(F.lit(last_day), order_day()) / PERIOD_DAYS)
-    first_day = last_day - timedelta((max(TRAINING_PERIODS) + max(LOOKBACK_PERIODS) + 1) * PERIOD_DAYS)
+    first_day = last_day - timedelta(
+        (max(TRAINING_PERIODS) + max(LOOKBACK_PERIODS) + 1) * PERIOD_DAYS
+    )
     sales = orders.where(is_reportable() & order_day().between(first_day, last_day)).select(
         "order_id", "warehouse_id", period.alias("period")
     )

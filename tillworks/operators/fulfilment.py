@@ -152,8 +152,8 @@ class Shipping(NamedTuple):
 def shipment_documents(shipped: DataFrame, parcels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Shipment headers and lines; a shipment's id is that of the request that made it."""
     headers = shipped.selectExpr(
-        *("request_id AS shipment_id", "order_id", "warehouse_id", "carrier", "tracking_no"),
-        *("'SHIPPED' AS status", "requested_utc AS shipped_utc"),
+        "request_id AS shipment_id", "order_id", "warehouse_id", "carrier", "tracking_no",
+        "'SHIPPED' AS status", "requested_utc AS shipped_utc",
     )
     return headers, parcels.selectExpr("request_id AS shipment_id", "order_line_id", "units AS qty")
 
@@ -184,7 +184,9 @@ def ship_orders(
     parcels = unshipped.join(
         shipped.select("order_id", "request_id", "requested_utc", "warehouse_id"), "order_id"
     )
-    parcels = materialize(with_costs(parcels.selectExpr("*", "qty - qty_shipped AS units"), products))
+    parcels = materialize(
+        with_costs(parcels.selectExpr("*", "qty - qty_shipped AS units"), products)
+    )
     packed = parcels.groupBy("order_id").agg(
         F.count("*").alias("lines_shipped"),
         F.sum("units").alias("units_shipped"),
@@ -194,7 +196,7 @@ def ship_orders(
         requests,
         firsts.join(packed, "order_id", "left"),
         "Order not in a shippable status",
-        *("lines_shipped", "units_shipped", "cost_shipped", "points_earned"),
+        "lines_shipped", "units_shipped", "cost_shipped", "points_earned",
     )
     movements = shipping_movements(parcels)
     still_allocated = F.expr("greatest(qty_allocated + net_qty, 0)")

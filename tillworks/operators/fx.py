@@ -110,9 +110,9 @@ class RateBook:
         amount without a rate passes through unchanged.
         """
         wanted = F.named_struct(
-            *(F.lit("source"), source),
-            *(F.lit("target"), F.lit(BASE_CURRENCY) if target is None else target),
-            *(F.lit("day"), day),
+            F.lit("source"), source,
+            F.lit("target"), F.lit(BASE_CURRENCY) if target is None else target,
+            F.lit("day"), day,
         )
         in_force = F.expr(
             f"""_wanted.source = _from AND _wanted.target = _to AND _from <> _to

@@ -31,7 +31,7 @@ def submitted_lines(requests: DataFrame) -> DataFrame:
     return spec_items(requests, "POST_JOURNAL", "entry_date", "source").select(
         F.col("request_id").alias("journal_id"),
         F.col("item_no").alias("line_no"),
-        *("entry_date", "source", "account_code"),
+        "entry_date", "source", "account_code",
         *(or_zero(side).alias(side) for side in SIDES),
     )
 
@@ -48,8 +48,8 @@ def judge_entries(requests: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"), *(total(side).alias(side) for side in SIDES))
     )
     entries = requests.selectExpr(
-        *("request_id", "requested_utc", "request_id AS journal_id", "bigint(NULL) AS reverses"),
-        *("entry_date", "source", "note AS description", "'POSTED' AS status"),
+        "request_id", "requested_utc", "request_id AS journal_id", "bigint(NULL) AS reverses",
+        "entry_date", "source", "note AS description", "'POSTED' AS status",
     )
     reason = first_reason(
         (is_missing("entry_date", "source"), "Missing date or source"),
@@ -91,8 +91,8 @@ def judge_reversals(requests: DataFrame, journals: DataFrame) -> DataFrame:
         join_summary(asked, firsts, "reverses")
         .withColumn("reject_reason", reason)
         .selectExpr(
-            *("request_id", "requested_utc", "reject_reason", "reverses"),
-            *("request_id AS journal_id", "entry_date", "'MANUAL' AS source", "'POSTED' AS status"),
+            "request_id", "requested_utc", "reject_reason", "reverses",
+            "request_id AS journal_id", "entry_date", "'MANUAL' AS source", "'POSTED' AS status",
             "concat('REVERSAL of ', reverses, ': ', coalesce(original, '')) AS description",
         )
     )
@@ -101,8 +101,8 @@ def judge_reversals(requests: DataFrame, journals: DataFrame) -> DataFrame:
 def reversal_lines(reversals: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of the accepted reversals: the original's, with the sides swapped."""
     mirrored = lines.selectExpr(
-        *("journal_id AS reverses", "line_no", "account_code"),
-        *("credit_amount AS debit_amount", "debit_amount AS credit_amount"),
+        "journal_id AS reverses", "line_no", "account_code",
+        "credit_amount AS debit_amount", "debit_amount AS credit_amount",
     )
     accepted = reversals.where(is_accepted()).drop(*SIDES)
     return mirrored.join(accepted, "reverses").select(*LINE_COLUMNS, "description")
@@ -119,8 +119,8 @@ def reversal_outcomes(reversals: DataFrame, mirror_lines: DataFrame) -> DataFram
     return union_all(
         reversals.where(~is_accepted()).selectExpr("request_id", "0 AS line_no", "reject_reason"),
         mirror_lines.selectExpr(
-            *("journal_id AS request_id", "line_no", "entry_date", "source", "description"),
-            *("account_code", *SIDES),
+            "journal_id AS request_id", "line_no", "entry_date", "source", "description",
+            "account_code", *SIDES,
         ),
     )
 

@@ -102,7 +102,7 @@ def quote_additions(
         .join(goods, "product_id", "left")
     )
     return resolve_prices(wanted, RateBook(rates), "override_price").select(
-        *("request_id", "requested_utc", *_ORDER_PRODUCT, "qty", "status", "unit_price"),
+        "request_id", "requested_utc", *_ORDER_PRODUCT, "qty", "status", "unit_price",
         F.isnotnull("sku").alias("is_sold"),
         tax_rate(F.col("country_code"), F.col("category_id")).alias("tax_rate"),
     )
@@ -188,8 +188,8 @@ def add_order_lines(
         lambda: totals_before(steps, _ORDER_PRODUCT, ["request_id"], gained=F.col("gain")),
     )
     accepted = in_turn.join(targets, _ORDER_PRODUCT).selectExpr(
-        *("request_id", "reject_reason", "order_id", "line_no"),
-        *("qty + gained + gain AS line_qty", "unit_price", "tax_rate"),
+        "request_id", "reject_reason", "order_id", "line_no",
+        "qty + gained + gain AS line_qty", "unit_price", "tax_rate",
     )
     touched = additions.groupBy("order_id").agg(
         F.max_by("requested_utc", "request_id").alias("modified_utc")

@@ -24,7 +24,6 @@ from tillworks.operators.promotions import (
     with_promotion,
 )
 from tillworks.operators.sequencing import number_rows
-from tillworks.session import materialize
 from tillworks.settings import DEFAULTS, Settings
 
 ORDER_REF = "external_order_ref"
@@ -84,7 +83,7 @@ def accepted_orders(validated: DataFrame, default_date: date) -> DataFrame:
 def quote_lines(validated: DataFrame, rates: DataFrame) -> DataFrame:
     """Validated lines with a price and tax rate, each by its own customer, date and currency.
 
-    The result is checkpointed, because headers, lines and promotions are all derived from it.
+    Headers, lines and promotions are all derived from these, so checkpoint them before going on.
     """
     country = F.col("country_code")
     quoted = resolve_prices(validated, RateBook(rates, ANALYSIS_PLACES)).withColumns(
@@ -93,7 +92,7 @@ def quote_lines(validated: DataFrame, rates: DataFrame) -> DataFrame:
             "tax_rate": tax_rate(country, F.col("category_id")),
         }
     )
-    return materialize(quoted.drop("sku", "country_code", "loaded_utc"))
+    return quoted.drop("customer_no", "sku", "country_code", "loaded_utc")
 
 
 def price_order_lines(quoted: DataFrame) -> DataFrame:

@@ -66,8 +66,8 @@ def import_orders(
     validated = materialize(
         validate_order_lines(feed, customers, products).select(
             "row_id",
-            *(ORDER_REF, "customer_no", "order_date", "currency_code", "promo_code"),
-            *("product_id", "qty", "unit_price", "reject_reason"),
+            ORDER_REF, "customer_no", "order_date", "currency_code", "promo_code",
+            "product_id", "qty", "unit_price", "reject_reason",
         )
     )
     headers = _headers(validated, customers, promotions, business_date)
@@ -76,26 +76,24 @@ def import_orders(
     orders = candidates.where("NOT is_unpriced")
 
     warehouse = F.lit(settings.default_warehouse_id).cast("bigint")
-    demand = priced.join(orders.select(ORDER_REF, "order_id"), ORDER_REF).select(
-        warehouse.alias("warehouse_id"),
-        *("order_id", "first_row_id", "product_id", "qty"),
-        *("unit_price", "line_discount", "tax_rate", "line_tax", "line_total"),
-    )
-    lines, codes = in_parallel(
+    wanted = priced.drop(*_HEADER[1:]).join(orders.select(ORDER_REF, "order_id"), ORDER_REF)
+    demand = wanted.select(warehouse.alias("warehouse_id"), "product_id", "order_id", "qty")
+    lines, reserved, codes = in_parallel(
         feed.sparkSession,
-        lambda: _reserved_lines(demand, stock, last_line_id, auto_confirm),
+        lambda: number_rows(
+            wanted.drop(ORDER_REF), ["order_id", "first_row_id"], "order_line_id", last_line_id
+        ),
+        lambda: _reservations(demand.where(F.lit(auto_confirm)), stock),
         lambda: _redeemed_codes(orders, promotions),
     )
     redemptions = codes.where(is_accepted()).select(
         "promotion_id", "order_id", "discount_applied", moment(business_date).alias("redeemed_utc")
     )
-    per_order = lines.groupBy("order_id").agg(
-        F.min("order_line_id").alias("first_line_id"), F.sum("served").alias("qty_allocated")
-    )
+    allocated = reserved.groupBy("order_id").agg(F.sum("served").alias("served"))
     discount = money(or_zero("discount_applied"))
     new_orders = (
         orders.join(redemptions, "order_id", "left")
-        .join(per_order, "order_id")
+        .join(allocated, "order_id", "left")
         .withColumns(
             {
                 "order_no": doc_number("ORD", "order_date", "order_id"),
@@ -105,22 +103,20 @@ def import_orders(
                 "shipping_total": money(0),
                 "grand_total": money(F.col("subtotal") - discount + F.col("tax_total")),
                 "paid_amount": money(0),
+                "qty_allocated": or_zero("served"),
                 "created_utc": moment(business_date),
                 "modified_utc": moment(business_date),
             }
         )
     )
-    new_lines = join_summary(lines, per_order, "order_id", "inner").selectExpr(
-        "*", "order_line_id - first_line_id + 1 AS line_no", "0 AS qty_shipped", "0 AS qty_returned"
-    )
     return OrderImport(
         _explain_rejects(validated, candidates),
         new_orders,
-        new_lines,
+        _with_line_numbers(lines),
         redemptions,
         codes.where(~is_accepted()).select("order_id", "promo_code", "reject_reason"),
         advance_counters(promotions, redemptions),
-        change_allocations(stock, lines, "served"),
+        change_allocations(stock, reserved, "served"),
     )
 
 
@@ -161,7 +157,7 @@ def _priced_lines(
     lines = join_summary(merged, headers, ORDER_REF, "inner").join(goods, "product_id")
     priced = resolve_prices(lines, RateBook(rates), "agreed_price").select(
         *_HEADER,
-        *("product_id", "first_row_id", "qty"),
+        "product_id", "first_row_id", "qty",
         F.isnull("unit_price").alias("is_unpriced"),
         F.coalesce("first_price", "unit_price").alias("unit_price"),
         money(0).alias("line_discount"),
@@ -181,14 +177,16 @@ def _totals(priced: DataFrame) -> DataFrame:
     )
 
 
-def _reserved_lines(
-    demand: DataFrame, stock: DataFrame, last_line_id: int, auto_confirm: bool
-) -> DataFrame:
-    if auto_confirm:
-        served = reserve(demand, stock, ["order_id"])
-    else:
-        served = demand.withColumn("served", F.lit(0))
-    return number_rows(served, ["order_id", "first_row_id"], "order_line_id", last_line_id)
+def _reservations(demand: DataFrame, stock: DataFrame) -> DataFrame:
+    return materialize(reserve(demand, stock, ["order_id"]).where("served > 0"))
+
+
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """An order's line ids are consecutive, so its line numbers follow from its first id."""
+    firsts = lines.groupBy("order_id").agg(F.min("order_line_id").alias("first_line_id"))
+    return join_summary(lines, firsts, "order_id", "inner").selectExpr(
+        "*", "order_line_id - first_line_id + 1 AS line_no", "0 AS qty_shipped", "0 AS qty_returned"
+    )
 
 
 def _redeemed_codes(orders: DataFrame, promotions: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def quote_payments(requests: DataFrame, orders: DataFrame, rates: DataFrame) ->
         "order_id", "status", "currency_code AS order_currency", "grand_total", "paid_amount"
     )
     tendered = requests.select(
-        *("request_id", "requested_utc", "order_id"),
-        *("payment_method", "amount", "currency_code", "auth_code"),
+        "request_id", "requested_utc", "order_id",
+        "payment_method", "amount", "currency_code", "auth_code",
     )
     tendered = tendered.join(headers, "order_id", "left").withColumn(
         "currency_code", F.coalesce("currency_code", "order_currency")
@@ -52,7 +52,9 @@ def payment_reject_reason() -> Column:
 def book_payments(payments: DataFrame, last_payment_id: int) -> DataFrame:
     """Give the payments that requests made their ids, in request order, and their times."""
     numbered = number_rows(payments, ["request_id"], "payment_id", last_payment_id)
-    return numbered.withColumns(dict.fromkeys(("processed_utc", "loaded_utc"), F.col("requested_utc")))
+    return numbered.withColumns(
+        dict.fromkeys(("processed_utc", "loaded_utc"), F.col("requested_utc"))
+    )
 
 
 class Capture(NamedTuple):
@@ -108,7 +110,9 @@ def capture_payments(
 def convert_payment_currency(payments: DataFrame, orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Each payment in its order's currency and in USD, with a flag where no rate was known."""
     book = RateBook(rates)
-    billed = payments.join(orders.selectExpr("order_id", "currency_code AS order_currency"), "order_id")
+    billed = payments.join(
+        orders.selectExpr("order_id", "currency_code AS order_currency"), "order_id"
+    )
     rated = _in_order_currency(billed, book, "processed_utc")
     return book.attach(rated, F.to_date("processed_utc"), name="usd").select(
         "payment_id",

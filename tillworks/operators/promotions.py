@@ -73,8 +73,8 @@ def redeem_in_sequence(claims: DataFrame, order: str) -> DataFrame:
 def redemptions_of(claims: DataFrame) -> DataFrame:
     """A redemption for each accepted request."""
     return claims.where(is_accepted()).selectExpr(
-        *("request_id", "promotion_id", "order_id"),
-        *("discount_applied", "requested_utc AS redeemed_utc"),
+        "request_id", "promotion_id", "order_id",
+        "discount_applied", "requested_utc AS redeemed_utc",
     )
 
 

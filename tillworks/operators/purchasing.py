@@ -105,8 +105,8 @@ def create_purchase_orders(
     ).withColumns({"reject_reason": reason, "purchase_order_id": F.col("request_id")})
     drafts = _drafted(number_accepted(judged, "counter", last_counter), F.to_date("requested_utc"))
     shown = outcome(
-        *("po_number", "supplier_id", "warehouse_id", "expected_date", "currency_code"),
-        *("line_count", "total_qty", "total_cost"),
+        "po_number", "supplier_id", "warehouse_id", "expected_date", "currency_code",
+        "line_count", "total_qty", "total_cost",
     )
     orders = drafts.where(is_accepted())
     lines = items.where(F.isnotnull("product_id")).join(

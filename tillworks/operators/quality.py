@@ -31,7 +31,9 @@ def required(table: str, record_id: str, columns: Sequence[str]) -> DataTest:
 
     def failures(read: Reader) -> DataFrame:
         incomplete = read(table).where(is_missing(*columns))
-        rows = incomplete.selectExpr(f"explode(array({broken})) AS rule", f"{record_id} AS record_id")
+        rows = incomplete.selectExpr(
+            f"explode(array({broken})) AS rule", f"{record_id} AS record_id"
+        )
         return rows.where(F.isnotnull("rule"))
 
     return DataTest("check_required_values", list(rules.values()), failures)

@@ -78,7 +78,9 @@ def receive_purchase_orders(
     outcomes = (
         judged.join(closings, _PO, "left")
         .join(per_request, "request_id", "left")
-        .withColumn("reject_reason", F.expr(f"IF(request_id > closed_by, '{_CLOSED}', reject_reason)"))
+        .withColumn(
+            "reject_reason", F.expr(f"IF(request_id > closed_by, '{_CLOSED}', reject_reason)")
+        )
         .select(
             outcome(
                 target_request_id=F.col(_PO),
@@ -131,7 +133,7 @@ def _judge_alone(requests: DataFrame, purchase_orders: DataFrame, items: DataFra
         requests.join(malformed, "request_id", "left")
         .join(purchase_orders.select(_PO, "status", "warehouse_id"), _PO, "left")
         .select(
-            *("request_id", "requested_utc", _PO, "warehouse_id"),
+            "request_id", "requested_utc", _PO, "warehouse_id",
             F.isnull("line_spec").alias("takes_all"),
             reason.alias("reject_reason"),
         )

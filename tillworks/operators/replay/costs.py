@@ -27,7 +27,9 @@ def inherited_costs(new_lines: DataFrame, all_lines: DataFrame, deliveries: Data
     )
     links = value_before(events, ["product_id"], _TURN, "delivered", "next").select("node", "next")
     origins = all_lines.select(_line().alias("end"), F.col("unit_cost").alias("inherited"))
-    return materialize(follow_links(links.dropna()).join(origins, "end").select("node.*", "inherited"))
+    return materialize(
+        follow_links(links.dropna()).join(origins, "end").select("node.*", "inherited")
+    )
 
 
 def recosted(rows: DataFrame, inherited: DataFrame) -> DataFrame:
@@ -36,7 +38,9 @@ def recosted(rows: DataFrame, inherited: DataFrame) -> DataFrame:
     return joined.withColumn("unit_cost", F.coalesce("inherited", "unit_cost")).drop("inherited")
 
 
-def at_cost_of_the_time(movements: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
+def at_cost_of_the_time(
+    movements: DataFrame, deliveries: DataFrame, products: DataFrame
+) -> DataFrame:
     """Movements costed as their product's last earlier delivery was, else as the product is."""
     events = union_all(movements, deliveries.selectExpr("product_id", *_TURN, "unit_cost AS paid"))
     dated = value_before(events, ["product_id"], _TURN, "paid", "unit_cost")

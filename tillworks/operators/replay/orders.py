@@ -16,7 +16,7 @@ from tillworks.operators import fulfilment, order_entry, payments, promotions, t
 from tillworks.operators.joins import join_summary, matching, union_all
 from tillworks.operators.line_specs import requests_for
 from tillworks.operators.sequencing import highest, totals_before, value_before
-from tillworks.session import in_parallel, materialize
+from tillworks.session import in_parallel, stage
 
 ORDER_ACTIONS = ("ADD_LINE", "APPLY_PROMO", "CONFIRM", "PAY", "SHIP", "CANCEL", "RETURN")
 
@@ -78,20 +78,20 @@ class OrderQueue:
         self.requests, self._offers = requests, offers
         self.orders, self.lines, self._additions, self.payments, last_line_id = in_parallel(
             spark,
-            lambda: materialize(matching(orders, requests, "order_id")),
-            lambda: materialize(matching(lines, requests, "order_id")),
-            lambda: materialize(
+            lambda: stage(matching(orders, requests, "order_id")),
+            lambda: stage(matching(lines, requests, "order_id")),
+            lambda: stage(
                 order_entry.quote_additions(
                     requests_for(requests, "ADD_LINE"), orders, customers, products, rates
                 )
             ),
-            lambda: materialize(payments.quote_payments(requests_for(requests, "PAY"), orders, rates)),
+            lambda: stage(payments.quote_payments(requests_for(requests, "PAY"), orders, rates)),
             lambda: highest(lines, "order_line_id"),
         )
         possible = self._additions.where(order_entry.addition_reject_reason().isNull())
-        self._targets = materialize(order_entry.target_lines(possible, self.lines, last_line_id))
-        self._contents = materialize(self._stored_and_added(possible, products))
-        self.facts = materialize(self._order_facts())
+        self._targets = stage(order_entry.target_lines(possible, self.lines, last_line_id))
+        self._contents = stage(self._stored_and_added(possible, products))
+        self.facts = stage(self._order_facts())
 
     def _stored_and_added(self, possible: DataFrame, products: DataFrame) -> DataFrame:
         """The `gain` in quantity, gross and tax of each stored line (no request) and addition."""
@@ -103,12 +103,14 @@ class OrderQueue:
             .selectExpr("*", "qty + gained AS qty_before", "qty + gained + gain AS qty_after")
         )
         stored = self.lines.selectExpr("*", "qty AS gain", "qty AS qty_after")
-        before, after = (totals.line_amounts(qty)["line_tax"] for qty in ("qty_before", "qty_after"))
+        before, after = (
+            totals.line_amounts(qty)["line_tax"] for qty in ("qty_before", "qty_after")
+        )
         return (
             union_all(stored, added)
             .join(products.select("product_id", "category_id"), "product_id", "left")
             .select(
-                *("request_id", *line, "order_line_id", "category_id", "gain"),
+                "request_id", *line, "order_line_id", "category_id", "gain",
                 line_gross("gain").alias("gross"),
                 (after - or_zero(before)).alias("tax"),
                 F.expr("qty_after > qty_shipped AS leaves_unshipped"),
@@ -161,18 +163,18 @@ class OrderQueue:
         )
         events, bases = in_parallel(
             guess.sparkSession,
-            lambda: materialize(self._running_amounts(contents, guess)),
+            lambda: stage(self._running_amounts(contents, guess)),
             lambda: _category_bases(claims, contents),
         )
-        claims = materialize(_redeemed(claims.join(bases, "request_id", "left"), events))
+        claims = stage(_redeemed(claims.join(bases, "request_id", "left"), events))
         codes = claims.where(is_accepted()).select("request_id", "discount_applied")
         events = value_before(
             events.join(codes, "request_id", "left"), ["order_id"], _TURN, "discount_applied", "code"
         )
-        events = materialize(
+        events = stage(
             _with_totals(events.withColumn("discount_total", F.coalesce("code", "discount_total")))
         )
-        return History(events, claims, materialize(self._milestones(events, short)))
+        return History(events, claims, stage(self._milestones(events, short)))
 
     def _running_amounts(self, contents: DataFrame, guess: DataFrame) -> DataFrame:
         """Each request with its order's line sums and paid amount just before it."""
@@ -213,7 +215,9 @@ class OrderQueue:
             .join(shortfalls, "confirmed_at", "left")
             .withColumn("is_held", is_true(F.col("is_short") & ~F.col("may_backorder")))
             .withColumn("paid_at", F.when(~F.col("is_held"), F.col("covered_at")))
-            .withColumn("frozen_at", F.expr("least(IF(is_held, confirmed_at, paid_at), first_cancel)"))
+            .withColumn(
+                "frozen_at", F.expr("least(IF(is_held, confirmed_at, paid_at), first_cancel)")
+            )
         )
         cancels = fulfilment.cancel_reject_reason().isNull()
         attempts = requests_for(self.requests, "SHIP").select("request_id", "order_id")
@@ -231,7 +235,7 @@ class OrderQueue:
             .agg(F.min("request_id").alias("shipped_at"))
         )
         return paid.join(shipments, "order_id", "left").select(
-            *("order_id", "is_held", "paid_at", "shipped_at", "frozen_at", "first_redemption"),
+            "order_id", "is_held", "paid_at", "shipped_at", "frozen_at", "first_redemption",
             F.when(cancels & F.isnull("shipped_at"), F.col("first_cancel")).alias("cancelled_at"),
         )
 
@@ -245,7 +249,9 @@ class OrderQueue:
             .agg(F.sum("gain").alias("added"))
         )
         stored = self.lines.join(limits, "order_id", "left_semi")
-        return order_entry.with_additions(stored, self._targets.drop("added").join(gains, "order_line_id"))
+        return order_entry.with_additions(
+            stored, self._targets.drop("added").join(gains, "order_line_id")
+        )
 
     def at(self, orders: DataFrame, milestone: str) -> DataFrame:
         """The orders that reach a milestone, each with the request that takes it there."""
@@ -294,7 +300,9 @@ def _has_lines() -> Column:
 
 
 def _has_unshipped() -> Column:
-    return is_true("has_unshipped") | is_true(F.expr("first_unshipped < least(request_id, frozen_at)"))
+    return is_true("has_unshipped") | is_true(
+        F.expr("first_unshipped < least(request_id, frozen_at)")
+    )
 
 
 def _with_totals(events: DataFrame) -> DataFrame:
@@ -318,5 +326,7 @@ def _redeemed(claims: DataFrame, events: DataFrame) -> DataFrame:
     orders = _with_totals(events).select(
         "request_id", "requested_utc", order_day().alias("order_date"), "subtotal"
     )
-    judged = claims.join(orders, "request_id").withColumn("reject_reason", promotions.claim_reject_reason())
+    judged = claims.join(orders, "request_id").withColumn(
+        "reject_reason", promotions.claim_reject_reason()
+    )
     return promotions.redeem_in_sequence(judged, "request_id")

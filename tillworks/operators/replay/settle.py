@@ -16,7 +16,7 @@ from tillworks.operators.joins import union_all
 from tillworks.operators.line_specs import requests_for
 from tillworks.operators.replay.orders import History, OrderQueue
 from tillworks.operators.replay.stock import fold_stock, short_confirmations, stock_events
-from tillworks.session import in_parallel, materialize
+from tillworks.session import in_parallel, stage
 
 log = logging.getLogger(__name__)
 
@@ -46,17 +46,19 @@ def settle(
     `other_events` are the stock events of the requests that concern no order.
     """
     confirmed = queue.at(queue.facts, "confirmed_at")
-    reservations = _whole_orders(confirmed, queue.lines_before(confirmed, "confirmed_at"), "CONFIRM")
-    certain = materialize(union_all(other_events, reservations))
+    reservations = _whole_orders(
+        confirmed, queue.lines_before(confirmed, "confirmed_at"), "CONFIRM"
+    )
+    certain = stage(union_all(other_events, reservations))
 
-    short = short_confirmations(fold_stock(stock, certain, chunk_rows=chunk_rows))
+    short = stage(short_confirmations(fold_stock(stock, certain, chunk_rows=chunk_rows)))
     history = queue.history(queue.first_guess(), short)
     for passes in count(1):
         settled = _consequences(queue, history, stock, certain, chunk_rows)
-        history = queue.history(history.milestones, short_confirmations(settled.steps))
+        history = queue.history(history.milestones, stage(short_confirmations(settled.steps)))
         if history.milestones.exceptAll(settled.history.milestones).isEmpty():
             log.info("Orders and stock agree after %d passes", passes)
-            return settled._replace(history=history, verdicts=materialize(queue.verdicts(history)))
+            return settled._replace(history=history, verdicts=stage(queue.verdicts(history)))
 
 
 def _whole_orders(orders: DataFrame, lines: DataFrame, action: str) -> DataFrame:
@@ -70,8 +72,8 @@ def _consequences(
     """What the orders, if they went as `history` has it, would do to returns and stock."""
     verdicts, lines = in_parallel(
         stock.sparkSession,
-        lambda: materialize(queue.verdicts(history)),
-        lambda: materialize(queue.lines_before(history.milestones, "frozen_at")),
+        lambda: stage(queue.verdicts(history)),
+        lambda: stage(queue.lines_before(history.milestones, "frozen_at")),
     )
     accepted = verdicts.where(is_accepted()).select(
         "request_id", "requested_utc", "action", "order_id", "status", "warehouse_id"
@@ -84,7 +86,7 @@ def _consequences(
     releasing = requests_for(accepted, "CANCEL").where(F.col("status").isin(*RESERVING_STATUSES))
 
     asked = requests_for(queue.requests, "RETURN")
-    items = materialize(returns.returned_items(asked, lines))
+    items = stage(returns.returned_items(asked, lines))
     asked = asked.select("request_id", "restock", "note").join(accepted, "request_id")
     judged = returns.judge_returns(asked, items, parcels, chunk_rows)
     restocked = returns.restocking(judged, items).withColumnRenamed("created_utc", "requested_utc")
@@ -120,7 +122,7 @@ def closing_orders(queue: OrderQueue, settled: Settled) -> totals.Totals:
     codes = settled.history.claims.where(is_accepted()).select(
         "request_id", F.struct("request_id", "promotion_id", "discount_applied").alias("claim")
     )
-    changes = materialize(
+    changes = stage(
         accepted.join(codes, "request_id", "left")
         .groupBy("order_id")
         .agg(

@@ -66,8 +66,8 @@ def short_confirmations(steps: DataFrame) -> DataFrame:
 def counts(steps: DataFrame) -> DataFrame:
     """Each count with the quantity it found in the system and the adjustment it made."""
     return steps.where("action = 'COUNT'").selectExpr(
-        *("request_id", *STOCK_KEY, "qty - effect AS system_qty"),
-        *("qty AS counted_qty", "effect AS adjustment"),
+        "request_id", *STOCK_KEY, "qty - effect AS system_qty",
+        "qty AS counted_qty", "effect AS adjustment",
     )
 
 
@@ -76,7 +76,9 @@ def manual_movements(steps: DataFrame) -> DataFrame:
     direction = F.expr("IF(qty < 0, 'TRANSFER_OUT', 'TRANSFER_IN')")
     return union_all(
         movements_from(steps.where("action = 'TRANSFER' AND granted"), direction, "qty", "MANUAL"),
-        movements_from(steps.where("action = 'COUNT' AND effect <> 0"), "ADJUST", "effect", "MANUAL"),
+        movements_from(
+            steps.where("action = 'COUNT' AND effect <> 0"), "ADJUST", "effect", "MANUAL"
+        ),
     )
 
 

@@ -72,7 +72,7 @@ def returned_items(requests: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     return asked.join(lines, _LINE, "left").selectExpr(
-        *("request_id", *_LINE, "units", "product_id", "qty", "line_total"),
+        "request_id", *_LINE, "units", "product_id", "qty", "line_total",
         "qty_shipped - qty_returned AS balance",
         "is_positive AND qty IS NOT NULL AS is_valid",
     )
@@ -170,8 +170,8 @@ def book_returns(
     return Returns(
         outcomes=numbered.select(shown),
         returns=accepted.selectExpr(
-            *("request_id AS return_id", "rma_number", "order_id", "note AS reason"),
-            *("'REFUNDED' AS status", "refund_amount", "requested_utc AS created_utc"),
+            "request_id AS return_id", "rma_number", "order_id", "note AS reason",
+            "'REFUNDED' AS status", "refund_amount", "requested_utc AS created_utc",
         ),
         return_lines=taken.withColumn("refund_amount", line_refund).selectExpr(
             "request_id AS return_id", "order_line_id", "units AS qty", "refund_amount", "restock"
@@ -181,9 +181,9 @@ def book_returns(
         .drop("units"),
         movements=restocking(judged, items),
         refunds=accepted.selectExpr(
-            *("request_id", "requested_utc", "order_id", "'STORECREDIT' AS payment_method"),
-            *("-refund_amount AS amount", "currency_code", "'REFUNDED' AS status"),
-            *("customer_id", "'REDEEM' AS txn_type", "points"),
+            "request_id", "requested_utc", "order_id", "'STORECREDIT' AS payment_method",
+            "-refund_amount AS amount", "currency_code", "'REFUNDED' AS status",
+            "customer_id", "'REDEEM' AS txn_type", "points",
         ),
         counters=final_counters(numbered, "RMA"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero
-from tillworks.session import materialize
+from tillworks.session import materialize, partition_count
 
 SortOrder = Sequence[Column | str]
 
@@ -24,8 +24,8 @@ _SLICE = "_slice"
 
 def highest(rows: DataFrame, column: str) -> int:
     """The greatest value of an id column, or 0 without any."""
-    value = rows.agg(F.max(column)).collect()[0][0]
-    return 0 if value is None else value
+    top = rows.select(F.col(column).alias("id")).orderBy(F.desc("id")).first()
+    return (top and top["id"]) or 0
 
 
 def _sliced(rows: DataFrame, order: SortOrder) -> DataFrame:
@@ -40,8 +40,10 @@ def number_rows(rows: DataFrame, order: SortOrder, name: str, after: int = 0) ->
     collected.
     """
     sliced = materialize(_sliced(rows, order).withColumn(name, F.monotonically_increasing_id()))
-    sizes = sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()
+    if partition_count(sliced) <= 1:
+        return sliced.withColumn(name, F.col(name) + (after + 1)).drop(_SLICE)
 
+    sizes = sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()
     shifts = [0] * (max((size[_SLICE] for size in sizes), default=0) + 1)
     for index, first_id, count in sorted(sizes):
         shifts[index] = after + 1 - first_id
@@ -55,7 +57,7 @@ def totals_before(
 ) -> DataFrame:
     """Add the sum of each amount over the earlier rows of the same group; 0 on its first row."""
 
-    def add(own: str, carried: str) -> Column:
+    def add(own: str, carried: Column) -> Column:
         return or_zero(own) + or_zero(carried)
 
     return _scan(rows, by, order, amounts, F.sum, add)
@@ -81,12 +83,16 @@ def _scan(
     order: SortOrder,
     values: dict[str, Column],
     aggregate: Callable[[str], Column],
-    combine: Callable[[str, str], Column],
+    combine: Callable[[str, Column], Column],
 ) -> DataFrame:
     """Add each value's aggregate over the earlier rows of the group."""
     sliced = materialize(_sliced(rows.withColumns(values), [*by, *order]))
     earlier = (Window.unboundedPreceding, -1)
     within_slice = Window.partitionBy(_SLICE, *by).orderBy(*order).rowsBetween(*earlier)
+    scanned = sliced.withColumns({name: aggregate(name).over(within_slice) for name in values})
+    if partition_count(sliced) <= 1:
+        return scanned.withColumns({n: combine(n, F.lit(None)) for n in values}).drop(_SLICE)
+
     across_slices = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(*earlier)
     place = F.struct(_SLICE, *by).alias("_place")
     carries = {name: f"_carried_{name}" for name in values}
@@ -100,9 +106,8 @@ def _scan(
         .dropna(how="all", subset=list(carries.values()))
     )
     return (
-        sliced.withColumns({name: aggregate(name).over(within_slice) for name in values})
-        .select("*", place)
+        scanned.select("*", place)
         .join(F.broadcast(carried), "_place", "left")
-        .withColumns({name: combine(name, carries[name]) for name in values})
+        .withColumns({name: combine(name, F.col(carries[name])) for name in values})
         .drop(_SLICE, "_place", *carries.values())
     )

@@ -35,7 +35,7 @@ def _last_landed(raw: DataFrame, key: str) -> DataFrame:
 def clean_shop_orders(raw: DataFrame) -> DataFrame:
     """One typed row per order; an unreadable discount is 0."""
     return _last_landed(raw, "order_id").select(
-        *("order_id", "customer_id", "shop_id"),
+        "order_id", "customer_id", "shop_id",
         parse_time("ordered_at").alias("ordered_at"),
         folded("status").alias("order_status"),
         folded("channel").alias("order_channel"),
@@ -75,8 +75,8 @@ def current_memberships(raw: DataFrame) -> DataFrame:
     start = parse_date("valid_from")
     rank = F.struct(
         F.coalesce(parse_date("valid_to"), F.expr("DATE'2999-12-31'")),
-        *(start.isNull(), start),
-        *(F.isnull("membership_id"), "membership_id"),
+        start.isNull(), start,
+        F.isnull("membership_id"), "membership_id",
         "row_id",
     )
     current = greatest_per_key(raw.drop("loaded_utc"), ["customer_id"], rank)
@@ -132,14 +132,14 @@ def order_profitability(
         (F.col("order_status").isin("cancelled", "canceled"), "cancelled"),
     )
     return fact.select(
-        *("order_id", "customer_id", "customer_name", "customer_email", "home_region"),
-        *("favored_discipline", "guild_id", "guild_tier"),
-        *("shop_id", "shop_name", "shop_city", "shop_region"),
-        *("ordered_at", F.to_date("ordered_at").alias("ordered_date")),
-        *("order_status", "order_channel", "item_quantity", "line_count", "distinct_potions"),
-        *("gross_revenue_copper", "gross_revenue_gold", "discount_copper", "discount_gold"),
+        "order_id", "customer_id", "customer_name", "customer_email", "home_region",
+        "favored_discipline", "guild_id", "guild_tier",
+        "shop_id", "shop_name", "shop_city", "shop_region",
+        "ordered_at", F.to_date("ordered_at").alias("ordered_date"),
+        "order_status", "order_channel", "item_quantity", "line_count", "distinct_potions",
+        "gross_revenue_copper", "gross_revenue_gold", "discount_copper", "discount_gold",
         *_in_both_units("net_revenue", F.expr("gross_revenue_copper - discount_copper")),
-        *("paid_amount_copper", "paid_amount_gold", "latest_paid_at", "payment_attempt_count"),
+        "paid_amount_copper", "paid_amount_gold", "latest_paid_at", "payment_attempt_count",
         payment_state.otherwise("unpaid").alias("payment_state"),
         is_true(F.expr("home_region = shop_region")).alias("is_home_region_order"),
         moment(loaded_at).alias("loaded_at"),

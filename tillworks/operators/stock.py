@@ -10,7 +10,7 @@ from tillworks.functions.money import or_zero, total
 from tillworks.functions.retail import STOCK_KEY, at_cost, has_status, qty_available, signed_qty
 from tillworks.functions.verdicts import first_reason, is_accepted, is_missing, outcome
 from tillworks.operators.folding import CHUNK_ROWS, draw_in_sequence
-from tillworks.operators.joins import join_summary, union_all
+from tillworks.operators.joins import join_summary, missing_from, union_all
 from tillworks.operators.sequencing import totals_before, value_before
 from tillworks.session import materialize
 from tillworks.settings import DEFAULTS, Settings
@@ -138,8 +138,8 @@ def missing_stock_rows(
 ) -> DataFrame:
     """An empty stock row for each known product that a warehouse has sold but does not list."""
     placed = orders.where(F.isnotnull("warehouse_id")).select("order_id", "warehouse_id")
-    sold = lines.join(placed, "order_id").select(STOCK_KEY).distinct()
-    return stock_rows_for(sold.join(products, "product_id", "left_semi"), stock).where("is_new")
+    unlisted = missing_from(stock, lines.join(placed, "order_id").select(STOCK_KEY), STOCK_KEY)
+    return stock_rows_for(unlisted.join(products, "product_id", "left_semi"), stock)
 
 
 class StockChange(NamedTuple):

@@ -14,6 +14,7 @@ from tillworks.functions.verdicts import is_accepted
 from tillworks.operators.feeds import staged_feed
 from tillworks.operators.joins import union_all
 from tillworks.operators.line_specs import requests_for
+from tillworks.session import spread
 from tillworks.sources.warehouse import Change, Warehouse, append, replace, upsert
 
 Changes = dict[str, Change]
@@ -35,8 +36,8 @@ TABLE_KEYS = {
 }
 
 ACTIONS = (
-    *("CREATE_ORDER", "ADD_LINE", "APPLY_PROMO", "CONFIRM", "PAY", "SHIP", "CANCEL", "RETURN"),
-    *("TRANSFER", "COUNT", "CREATE_PO", "RECEIVE_PO", "POST_JOURNAL", "REVERSE_JOURNAL"),
+    "CREATE_ORDER", "ADD_LINE", "APPLY_PROMO", "CONFIRM", "PAY", "SHIP", "CANCEL", "RETURN",
+    "TRANSFER", "COUNT", "CREATE_PO", "RECEIVE_PO", "POST_JOURNAL", "REVERSE_JOURNAL",
 )
 
 # Stands in for the action where requests of all kinds were settled together.
@@ -70,7 +71,7 @@ def _without(warehouse: Warehouse, rows: DataFrame, log: str, key: str) -> DataF
 def feed_rows(warehouse: Warehouse, feed: str) -> DataFrame:
     """All raw rows of a feed: those of the input tables and those landed from files since."""
     if feed == "order":
-        rows = warehouse.read("order_feed")
+        rows = spread(warehouse.read("order_feed"), "row_id")
     else:
         rows = staged_feed(warehouse.read("staged_rows"), feed)
     if warehouse.has(f"landed_{feed}"):

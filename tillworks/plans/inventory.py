@@ -131,6 +131,6 @@ def run_reorder(
     if not what_if:
         warehouse.commit(_purchase_changes(result) | replacements(rejected_reorders=rejects))
     return result.orders.select(
-        *("warehouse_id", "supplier_id", "po_number", "status", "expected_date"),
-        *("currency_code", "line_count", "total_qty", "total_cost"),
+        "warehouse_id", "supplier_id", "po_number", "status", "expected_date",
+        "currency_code", "line_count", "total_qty", "total_cost",
     )

@@ -60,7 +60,9 @@ def load_entity_files(
     """
     files = _read_files(warehouse, folder, ENTITY_FILES, layout)
     with warehouse.transaction():
-        staged = warehouse.commit(replacements(**{f"staged_{n}": rows for n, rows in files.items()}))
+        staged = warehouse.commit(
+            replacements(**{f"staged_{n}": rows for n, rows in files.items()})
+        )
 
         def entities(*names: str) -> list[DataFrame]:
             return [staged[f"staged_{name}"] for name in names]
@@ -74,7 +76,9 @@ def load_entity_files(
                 customers=customers.withColumn("created_utc", moment(utc_now())),
                 overflow_addresses=overflow,
                 products=assembly.assemble_products(
-                    *entities("products", "categories", "suppliers", "price_lists", "price_list_items")
+                    *entities(
+                        "products", "categories", "suppliers", "price_lists", "price_list_items"
+                    )
                 ),
                 stock_levels=assembly.assemble_stock(*entities("stock_levels", "warehouses")),
                 promotions=staged["staged_promotions"].withColumn("times_redeemed", F.lit(0)),

@@ -28,7 +28,9 @@ def post_loyalty(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFra
 
     Returns the accounts posted to.
     """
-    orders, payments, ledger = warehouse.read_all("order_headers", "payments", "loyalty_transactions")
+    orders, payments, ledger = warehouse.read_all(
+        "order_headers", "payments", "loyalty_transactions"
+    )
     shipped = orders.where(has_status(*SHIPPED_STATUSES))
     unposted = shipped.join(ledger.where("txn_type = 'EARN'"), "order_id", "left_anti")
     earned = loyalty.earnings(unposted, settings)
@@ -39,8 +41,8 @@ def post_loyalty(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFra
     )
     warehouse.commit(points_changes(posting))
     return posting.customers.select(
-        *("customer_id", "newly_enrolled", "txn_count"),
-        *("loyalty.points_balance", "loyalty.lifetime_points", "loyalty.tier"),
+        "customer_id", "newly_enrolled", "txn_count",
+        "loyalty.points_balance", "loyalty.lifetime_points", "loyalty.tier",
     )
 
 
@@ -49,6 +51,6 @@ def enroll_and_retier_loyalty(warehouse: Warehouse) -> DataFrame:
     corrected = loyalty.enroll_and_retier(warehouse.read("customers"))
     warehouse.commit(upserts(customers=corrected))
     return corrected.selectExpr(
-        *("customer_id", "loyalty.loyalty_account_id", "change", "loyalty.lifetime_points"),
-        *("old_tier", "loyalty.tier AS new_tier"),
+        "customer_id", "loyalty.loyalty_account_id", "change", "loyalty.lifetime_points",
+        "old_tier", "loyalty.tier AS new_tier",
     )

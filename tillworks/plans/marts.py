@@ -18,7 +18,7 @@ from tillworks.operators.products import product_master
 from tillworks.operators.quality import accepts, refers_to, required, unique
 from tillworks.plans.bookkeeping import control_totals, feed_rows, replacements
 from tillworks.plans.data_tests import ORDER_STATUSES, Findings, run_data_tests
-from tillworks.session import in_parallel
+from tillworks.session import in_parallel, materialize
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.warehouse import Warehouse
 
@@ -114,7 +114,9 @@ def build_marts(
                 stock, products, business_date, settings
             ),
             low_stock_report=stock_reports.low_stock_report(stock, products, settings),
-            reorder_recommendations=stock_reports.reorder_recommendations(stock, products, settings),
+            reorder_recommendations=stock_reports.reorder_recommendations(
+                stock, products, settings
+            ),
         )
         _store(warehouse, journal_balance=journal_balance(journal))
     return run_data_tests(warehouse, MART_TESTS, "mart_test_failures")
@@ -154,11 +156,13 @@ def _build_facts(
 ) -> list[DataFrame]:
     feed = feeds.clean_order_feed(feed_rows(warehouse, "order"))
     validated = order_facts.validate_order_lines(feed, customers, products)
-    quoted = order_facts.quote_lines(validated, rates)
+    quoted = materialize(order_facts.quote_lines(validated, rates))
     accepted = order_facts.number_orders(order_facts.accepted_orders(quoted, business_date))
     orders, lines, _ = _store(
         warehouse,
-        orders_fact=order_facts.orders_fact(quoted, accepted, warehouse.read("promotions"), settings),
+        orders_fact=order_facts.orders_fact(
+            quoted, accepted, warehouse.read("promotions"), settings
+        ),
         order_lines_fact=order_facts.order_lines_fact(quoted, accepted),
         rejected_lines=quoted.select("row_id", order_facts.ORDER_REF, "reject_reason").dropna(
             subset="reject_reason"

@@ -83,7 +83,9 @@ def audit_customer_load_parity(warehouse: Warehouse) -> DataFrame:
 
 def _apply_merges(warehouse: Warehouse, merges: DataFrame) -> DataFrame:
     """Commit valid merges all together, and return their sources and targets."""
-    people, overflow, orders = warehouse.read_all("customers", "overflow_addresses", "order_headers")
+    people, overflow, orders = warehouse.read_all(
+        "customers", "overflow_addresses", "order_headers"
+    )
     merger = duplicates.merge_customers(people, overflow, merges)
     changes = upserts(
         customers=merger.customers, order_headers=duplicates.reassigned(orders, merges, "inner")

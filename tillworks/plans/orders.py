@@ -72,9 +72,9 @@ def import_orders(
         | mark_processed("order", result.feed_lines.where(is_accepted()))
     )
     return result.orders.select(
-        *("external_order_ref", "order_id", "customer_id", "order_date", "status"),
-        *("currency_code", "promotion_id", "line_count"),
-        *("subtotal", "discount_total", "tax_total", "grand_total", "qty_allocated"),
+        "external_order_ref", "order_id", "customer_id", "order_date", "status",
+        "currency_code", "promotion_id", "line_count",
+        "subtotal", "discount_total", "tax_total", "grand_total", "qty_allocated",
     )
 
 
@@ -211,7 +211,9 @@ def reprocess_orders(
     warehouse: Warehouse, changeover: date = totals.METHOD_CHANGEOVER
 ) -> DataFrame:
     """Re-total every order by the method of its day, and return those that changed."""
-    result = totals.reprocess_orders(*warehouse.read_all("order_headers", "order_lines"), changeover)
+    result = totals.reprocess_orders(
+        *warehouse.read_all("order_headers", "order_lines"), changeover
+    )
     change = money(F.col("grand_total") - F.col("was.grand_total"))
     return (
         _store_totals(warehouse, result)

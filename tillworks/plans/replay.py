@@ -39,7 +39,7 @@ from tillworks.plans.bookkeeping import (
     upserts,
 )
 from tillworks.plans.loyalty import points_changes
-from tillworks.session import in_parallel, materialize
+from tillworks.session import in_parallel, stage
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.schemas import conform
 from tillworks.sources.warehouse import Warehouse
@@ -63,7 +63,7 @@ def replay_work_requests(
     `reject_reason`, or else the order it acted on, that order's status afterwards, and the number
     of any document it raised.
     """
-    requests = materialize(pending_requests(warehouse))
+    requests = stage(pending_requests(warehouse))
     levels = warehouse.read("stock_levels")
     (opened, queue), ledger, (buying, ordered, deliveries) = in_parallel(
         warehouse.spark,
@@ -75,7 +75,7 @@ def replay_work_requests(
     settled = settle.settle(queue, levels, _stock_events(manual, ordered, deliveries), chunk_rows)
 
     closing = settle.closing_orders(queue, settled)
-    lines = materialize(closing.lines)
+    lines = stage(closing.lines)
     taken_back = returns.book_returns(
         *settle.returns_as_priced_then(settled),
         overlay(settled.lines, lines, "order_line_id"),
@@ -135,7 +135,7 @@ def _open_orders(
         .withColumn("order_id", F.expr("IF(request_id < opened_by, NULL, order_id)"))
     )
     return opened, OrderQueue(
-        materialize(on_orders),
+        stage(on_orders),
         stored.unionByName(conform(opened.orders, stored.schema)),
         *warehouse.read_all("order_lines", "customers", "products", "promotions", "fx_rates"),
     )
@@ -144,11 +144,13 @@ def _open_orders(
 def _keep_books(warehouse: Warehouse, requests: DataFrame) -> _Documents:
     stored, stored_lines = warehouse.read_all("journals", "journal_lines")
     submitted = requests_for(requests, "POST_JOURNAL")
-    entries = materialize(journals.judge_entries(submitted))
+    entries = stage(journals.judge_entries(submitted))
     reversals = journals.judge_reversals(
         requests_for(requests, "REVERSE_JOURNAL"), union_all(stored, entries.where(is_accepted()))
     )
-    numbered = journals.number_entries(union_all(entries, reversals), last_counter(warehouse, "JNL"))
+    numbered = journals.number_entries(
+        union_all(entries, reversals), last_counter(warehouse, "JNL")
+    )
     posted = numbered.where(is_accepted())
     lines = journals.entry_lines(entries, submitted)
     mirrored = journals.reversal_lines(numbered, union_all(stored_lines, lines))
@@ -174,7 +176,7 @@ def _buy(warehouse: Warehouse, requests: DataFrame) -> tuple[_Documents, DataFra
         requests_for(requests, "RECEIVE_PO"), union_all(stored, new), all_lines, products, levels
     )
     inherited = costs.inherited_costs(raised.lines, all_lines, received.deliveries)
-    deliveries = materialize(costs.recosted(received.deliveries, inherited))
+    deliveries = stage(costs.recosted(received.deliveries, inherited))
     line_key = ["purchase_order_id", "line_no"]
     new_totals = (
         costs.recosted(new_lines, inherited)
@@ -185,7 +187,9 @@ def _buy(warehouse: Warehouse, requests: DataFrame) -> tuple[_Documents, DataFra
         purchase_orders=overlay(new, received.orders, "purchase_order_id")
         .join(new_totals, "purchase_order_id", "left")
         .withColumn("total_cost", F.coalesce("new_total", "total_cost")),
-        purchase_order_lines=costs.recosted(overlay(new_lines, received.lines, line_key), inherited),
+        purchase_order_lines=costs.recosted(
+            overlay(new_lines, received.lines, line_key), inherited
+        ),
         products=receiving.at_last_cost(products, deliveries),
     )
     outcomes = union_all(
@@ -197,7 +201,9 @@ def _buy(warehouse: Warehouse, requests: DataFrame) -> tuple[_Documents, DataFra
 
 def _manual_stock_requests(requests: DataFrame) -> DataFrame:
     return union_all(
-        requests_for(requests, "TRANSFER").withColumn("reject_reason", stock.transfer_reject_reason()),
+        requests_for(requests, "TRANSFER").withColumn(
+            "reject_reason", stock.transfer_reject_reason()
+        ),
         requests_for(requests, "COUNT").withColumn("reject_reason", stock.count_reject_reason()),
     )
 
@@ -230,7 +236,9 @@ def _order_outcomes(
     return union_all(
         opened.outcomes.selectExpr(*shown, "'NEW' AS order_status", "order_no AS doc_number"),
         settled.verdicts.where("action <> 'RETURN'").select(*shown, "order_status"),
-        settled.returns.selectExpr(*shown, "status AS order_status").join(numbers, "request_id", "left"),
+        settled.returns.selectExpr(*shown, "status AS order_status").join(
+            numbers, "request_id", "left"
+        ),
     )
 
 
@@ -256,7 +264,9 @@ def _money_changes(
         .withColumn("status", F.lit("REFUNDED"))
     )
     postings = union_all(
-        loyalty.earnings(requests_for(accepted, "SHIP"), settings), booked.where("txn_type = 'REDEEM'")
+        loyalty.earnings(requests_for(accepted, "SHIP"), settings), booked.where(
+            "txn_type = 'REDEEM'"
+        )
     )
     redemptions = promotions.redemptions_of(settled.history.claims)
     return (

@@ -67,7 +67,9 @@ def build_inventory_snapshot(
 def build_customer_ltv(warehouse: Warehouse, business_date: date) -> DataFrame:
     """Rebuild the customer lifetime value report."""
     orders, rates = warehouse.read_all("order_headers", "fx_rates")
-    return publish(warehouse, "customer_ltv", sales_reports.customer_ltv(orders, rates, business_date))
+    return publish(
+        warehouse, "customer_ltv", sales_reports.customer_ltv(orders, rates, business_date)
+    )
 
 
 def refresh_reports(

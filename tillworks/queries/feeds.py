@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import config, feeds, line_specs
 from tillworks.plans import loading
+from tillworks.session import spread
 from tillworks.sources.tables import read_table
 from tillworks.sources.warehouse import Warehouse
 
@@ -15,7 +16,8 @@ def raw_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 def clean_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every order feed line, trimmed and typed, and numbered in an order that is repeatable."""
-    return feeds.sequence_feed(feeds.clean_order_feed(read_table(spark, folder, "order_feed")))
+    raw = spread(read_table(spark, folder, "order_feed"), "row_id")
+    return feeds.sequence_feed(feeds.clean_order_feed(raw))
 
 
 def clean_customer_feed(spark: SparkSession, folder: str) -> DataFrame:

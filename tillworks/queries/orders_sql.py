@@ -19,7 +19,9 @@ from tillworks.queries.sql_terms import (
 
 _LAST_ORDER_ID = "(SELECT ifnull(max(order_id), 0) FROM order_headers)"
 
-_PERCENT_OFF = money(times("IF(p.category_id IS NULL, subtotal, in_category)", "discount_pct * 0.01"))
+_PERCENT_OFF = money(
+    times("IF(p.category_id IS NULL, subtotal, in_category)", "discount_pct * 0.01")
+)
 
 _DISCOUNT = f"""
 least(subtotal, ifnull(CASE promo_type WHEN 'PCT' THEN {_PERCENT_OFF}

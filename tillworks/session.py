@@ -1,6 +1,7 @@
 """Session set-up, checkpointing and concurrent Spark actions."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -62,6 +63,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the planner can see.
+
+    Loops need this. A checkpoint keeps the size estimate of the joins behind it, and estimates that
+    are multiplied again in every pass soon take longer to compute than the data.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def partition_count(rows: DataFrame) -> int:
+    """The number of tasks that read a table or a checkpoint."""
+    return rows.rdd.getNumPartitions()
+
+
+def spread(table: DataFrame, unique_key: str) -> DataFrame:
+    """Share out a table that is stored in too few pieces to keep the cores busy parsing it."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.hint("rebalance", unique_key) if 2 * partition_count(table) < cores else table
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(actions) < 2:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import Dates, month_start, on_dates
-from tillworks.session import in_parallel, prepare, shared_folder
+from tillworks.session import in_parallel, prepare, scratch_path
 from tillworks.sources.files import Folder
 from tillworks.sources.schemas import DECLARED_TABLES, INPUT_TABLES, conform
 from tillworks.sources.tables import table_path
@@ -89,7 +89,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, source: str | None = None) -> "Warehouse":
         """A new warehouse in the session's shared folder, for trial and one-off runs."""
-        return cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}", source)
+        return cls(spark, scratch_path(spark, "warehouse"), source)
 
     def has(self, name: str) -> bool:
         """Whether the table was given or has been written."""

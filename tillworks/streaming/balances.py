@@ -32,7 +32,9 @@ def stream_settlements(
         sums = takings.drop(*SETTLEMENT_KEY).columns
         restated = _with_stored(takings, warehouse.read("live_settlements"), SETTLEMENT_KEY)
         restated = restated.withColumns({n: F.col(n) + or_zero(f"was.{n}") for n in sums})
-        warehouse.commit({"live_settlements": upsert(with_fees(restated, settings), *SETTLEMENT_KEY)})
+        warehouse.commit(
+            {"live_settlements": upsert(with_fees(restated, settings), *SETTLEMENT_KEY)}
+        )
 
     ingest_new_files(warehouse, "settlements", feed, INPUT_TABLES["payments"], merge)
     return warehouse.read("live_settlements")
@@ -60,7 +62,9 @@ def stream_stock_balances(
                     "qty_on_hand": F.coalesce("was.qty_on_hand", "qty_on_hand") + F.col("net_qty"),
                 }
             )
-            .withColumns({"qty_available": qty_available(), "below_reorder": needs_reorder(settings)})
+            .withColumns(
+                {"qty_available": qty_available(), "below_reorder": needs_reorder(settings)}
+            )
         )
         warehouse.commit({"stock_balances": upsert(posted, *STOCK_KEY)})
 
