@@ -26,7 +26,7 @@ def on_dates(column: str, dates: Dates) -> Column:
 
 
 def day_literal(value: date) -> Column:
-    """A date as a literal; unlike `lit`, this takes the whole range from `date.min` to `date.max`."""
+    """A date as a literal; unlike `lit`, this also takes `date.min` and `date.max`."""
     return F.expr(f"DATE'{value.isoformat()}'")
 
 

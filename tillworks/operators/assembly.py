@@ -2,25 +2,27 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.operators.addresses import list_addresses
 from tillworks.operators.joins import greatest_per_key
+from tillworks.sources.schemas import ADDRESS, LOYALTY, PRICE
+
+
+def _names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
 
 
 def assemble_customers(
     customers: DataFrame, addresses: DataFrame, accounts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Customers with their addresses and loyalty account, and the addresses that overflow."""
-    lists, overflow = list_addresses(
-        addresses.select(
-            "customer_id", "address_id", "address_type", "line1", "city", "country_code", "is_default"
-        )
-    )
-    account = F.struct("loyalty_account_id", "tier", "points_balance", "lifetime_points")
+    lists, overflow = list_addresses(addresses.select("customer_id", *_names(ADDRESS)))
     loyalty = greatest_per_key(accounts, ["customer_id"], "loyalty_account_id").select(
-        "customer_id", account.alias("loyalty")
+        "customer_id", F.struct(_names(LOYALTY)).alias("loyalty")
     )
-    return customers.join(lists, "customer_id", "left").join(loyalty, "customer_id", "left"), overflow
+    whole = customers.join(lists, "customer_id", "left").join(loyalty, "customer_id", "left")
+    return whole, overflow
 
 
 def assemble_products(
@@ -31,15 +33,12 @@ def assemble_products(
     price_list_items: DataFrame,
 ) -> DataFrame:
     """Products with their category, supplier and one entry, the cheapest, per price list."""
-    entry = F.struct(
-        "price_list_id", "currency_code", "effective_from", "effective_to", "is_active", "unit_price"
-    )
     prices = (
         price_list_items.groupBy("product_id", "price_list_id")
         .agg(F.min("unit_price").alias("unit_price"))
         .join(price_lists, "price_list_id")
         .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("prices"))
+        .agg(F.sort_array(F.collect_list(F.struct(_names(PRICE)))).alias("prices"))
     )
     return (
         products.join(categories, "category_id", "left")

@@ -96,7 +96,7 @@ def returns_journal(
     products: DataFrame,
     rates: DataFrame,
 ) -> DataFrame:
-    """Each day's refunds, split into revenue and tax by their order's blend, and goods restocked."""
+    """Each day's refunds, split into revenue and tax as their orders are, and goods restocked."""
     refunds = payments.where(is_return_refund()).select(
         "order_id", F.to_date("processed_utc").alias("entry_date"), "amount"
     )
@@ -172,13 +172,17 @@ def close_summary(
     journal_lines: DataFrame, settlements: DataFrame, reconciliations: DataFrame
 ) -> DataFrame:
     """The key figures of each closed date, from its daily entries and its settlements."""
+
+    def on_account(account: str, amount: str, name: str) -> str:
+        return f"IF(account_code = '{account}', {amount}, 0) AS {name}"
+
     figures = union_all(
         journal_lines.where("journal_id < 0").selectExpr(
             "entry_date AS business_date",
-            f"IF(account_code = '{RECEIVABLES}', debit_amount, 0) AS sales_receivable",
-            f"IF(account_code = '{RECEIVABLES}', credit_amount, 0) AS refunds",
-            f"IF(account_code = '{COST_OF_GOODS}', debit_amount - credit_amount, 0) AS cost_of_goods",
-            f"IF(account_code = '{SUSPENSE}', credit_amount - debit_amount, 0) AS suspense",
+            on_account(RECEIVABLES, "debit_amount", "sales_receivable"),
+            on_account(RECEIVABLES, "credit_amount", "refunds"),
+            on_account(COST_OF_GOODS, "debit_amount - credit_amount", "cost_of_goods"),
+            on_account(SUSPENSE, "credit_amount - debit_amount", "suspense"),
             "debit_amount AS total_debit",
             "credit_amount AS total_credit",
         ),

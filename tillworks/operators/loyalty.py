@@ -124,7 +124,7 @@ def post_points(customers: DataFrame, postings: DataFrame) -> PointsPosting:
 
 
 def enroll_and_retier(customers: DataFrame) -> DataFrame:
-    """The customers who needed an account or a new tier, corrected, with `change` and `old_tier`."""
+    """The customers given an account or a new tier, with their `change` and `old_tier`."""
     due = tier_for(or_zero("loyalty.lifetime_points"))
     needs_change = F.when(F.isnull("loyalty"), has_status("ACTIVE")).otherwise(
         ~F.col("loyalty.tier").eqNullSafe(due)

@@ -104,7 +104,7 @@ def redeem_promotions(
 ) -> Redemption:
     """Apply codes to orders in request order; an order keeps its last accepted code.
 
-    Every code is judged and valued on the subtotal as stored, and orders are re-totalled at the end.
+    Every code is judged and valued on the stored subtotal, and orders are re-totalled at the end.
     """
     headers = orders.select("order_id", order_day().alias("order_date"), "subtotal")
     claims = requests.select(

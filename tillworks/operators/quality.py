@@ -55,7 +55,7 @@ def unique(table: str, *key: str) -> DataTest:
 
 
 def refers_to(table: str, column: str, parent: str, key: str | None = None) -> DataTest:
-    """Every non-null value must be a `key` of the parent, by default its column of the same name."""
+    """Every non-null value must be in the parent's `key`, by default the same-named column."""
     rule = f"{table}.{column}"
 
     def failures(read: Reader) -> DataFrame:

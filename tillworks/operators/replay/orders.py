@@ -168,9 +168,8 @@ class OrderQueue:
         )
         claims = stage(_redeemed(claims.join(bases, "request_id", "left"), events))
         codes = claims.where(is_accepted()).select("request_id", "discount_applied")
-        events = value_before(
-            events.join(codes, "request_id", "left"), ["order_id"], _TURN, "discount_applied", "code"
-        )
+        events = events.join(codes, "request_id", "left")
+        events = value_before(events, ["order_id"], _TURN, "discount_applied", "code")
         events = stage(
             _with_totals(events.withColumn("discount_total", F.coalesce("code", "discount_total")))
         )

@@ -1,6 +1,6 @@
 """Everything that a queue of requests does to stock, taken in turn for each product."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.retail import STOCK_KEY
@@ -9,11 +9,10 @@ from tillworks.operators.joins import union_all
 from tillworks.operators.stock import QUANTITIES, movements_from, stock_rows_for
 
 
-def stock_events(rows: DataFrame, action: str, qty: Column | str) -> DataFrame:
+def stock_events(rows: DataFrame, action: str, qty: str) -> DataFrame:
     """Rows of requests as what their action asks of a warehouse and product."""
-    quantity = F.col(qty) if isinstance(qty, str) else qty
-    return rows.select(
-        "request_id", "requested_utc", *STOCK_KEY, F.lit(action).alias("action"), quantity.alias("qty")
+    return rows.selectExpr(
+        "request_id", "requested_utc", *STOCK_KEY, f"'{action}' AS action", f"{qty} AS qty"
     )
 
 
@@ -72,7 +71,7 @@ def counts(steps: DataFrame) -> DataFrame:
 
 
 def manual_movements(steps: DataFrame) -> DataFrame:
-    """The movements of the transfers that were granted and of the counts that found a difference."""
+    """The movements of granted transfers, and of counts that found a difference."""
     direction = F.expr("IF(qty < 0, 'TRANSFER_OUT', 'TRANSFER_IN')")
     return union_all(
         movements_from(steps.where("action = 'TRANSFER' AND granted"), direction, "qty", "MANUAL"),
@@ -95,4 +94,5 @@ def closing_stock(stock: DataFrame, steps: DataFrame) -> DataFrame:
     )
     closing = {name: F.col(f"closing.{name}") for name in QUANTITIES}
     counted = {"last_counted_utc": F.coalesce("counted_utc", "last_counted_utc")}
-    return stock_rows_for(last, stock).where("needs_row OR NOT is_new").withColumns(closing | counted)
+    rows = stock_rows_for(last, stock).where("needs_row OR NOT is_new")
+    return rows.withColumns(closing | counted)

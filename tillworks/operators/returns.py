@@ -104,8 +104,11 @@ def judge_returns(
     refused = _overdrawing(well_formed, shipments, chunk_rows).withColumn(
         "refusal", F.lit("Return qty exceeds shipped quantity")
     )
-    judged = checked.join(refused, "request_id", "left")
-    return judged.withColumn("reject_reason", F.coalesce("reject_reason", "refusal")).drop("refusal")
+    return (
+        checked.join(refused, "request_id", "left")
+        .withColumn("reject_reason", F.coalesce("reject_reason", "refusal"))
+        .drop("refusal")
+    )
 
 
 def _overdrawing(items: DataFrame, shipments: DataFrame | None, chunk_rows: int) -> DataFrame:

@@ -112,7 +112,7 @@ def run_data_tests(
 
 
 def check_journal_balance(warehouse: Warehouse) -> DataFrame:
-    """Balance the submitted entries; rows that fail are logged and kept in `unbalanced_journals`."""
+    """Balance the submitted entries; failures are logged and kept in `unbalanced_journals`."""
     balance = materialize(_submitted_balance(warehouse.read))
     failures = publish(warehouse, "unbalanced_journals", quality.unbalanced(balance)).count()
     if failures:

@@ -42,7 +42,7 @@ def post_journals(warehouse: Warehouse) -> DataFrame:
 
 
 def reverse_journals(warehouse: Warehouse) -> DataFrame:
-    """Back out the entry of each REVERSE_JOURNAL request with a mirror entry, and list its lines."""
+    """Back out the entry of each REVERSE_JOURNAL request, and return the mirror lines."""
     posted, lines = warehouse.read_all("journals", "journal_lines")
     reversals = journals.number_entries(
         journals.judge_reversals(pending_requests(warehouse, "REVERSE_JOURNAL"), posted),

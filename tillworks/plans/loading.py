@@ -152,4 +152,5 @@ def assign_doc_numbers(
     start = {**counters(warehouse), **(starting_counters or {})}
     numbers = materialize(documents.assign_doc_numbers(requests, start))
     final = documents.final_counters(numbers, F.col("prefix"))
-    return warehouse.commit(appends(doc_numbers=numbers) | upserts(doc_counters=final))["doc_numbers"]
+    warehouse.commit(appends(doc_numbers=numbers) | upserts(doc_counters=final))
+    return numbers

@@ -40,7 +40,7 @@ def load_fx_rates(warehouse: Warehouse) -> DataFrame:
 
 
 def load_customers(warehouse: Warehouse) -> DataFrame:
-    """Merge waiting customer rows into the master; return all customers with their `load_action`."""
+    """Merge waiting feed rows into the customers; return all of them with their `load_action`."""
     raw = pending_feed(warehouse, "customer")
     latest = customers.latest_details(customers.fed_details(feeds.clean_customer_feed(raw)))
     changed = customers.upsert_customers(warehouse.read("customers"), latest)

@@ -63,7 +63,9 @@ journal AS MATERIALIZED {_on_orders(finance_sql.SALES_JOURNAL_LINES)}
 {_MART_TOTALS}
 """
 
-_DAILY_ENTRIES = f"({finance_sql.SALES_JOURNAL_FROM_ACTIVITY}) UNION ALL ({finance_sql.RETURNS_JOURNAL})"
+_DAILY_ENTRIES = f"""
+({finance_sql.SALES_JOURNAL_FROM_ACTIVITY}) UNION ALL ({finance_sql.RETURNS_JOURNAL})
+"""
 
 _BATCH_TOTALS = control_totals(
     "output_name",

@@ -44,7 +44,8 @@ accepted AS (
            ifnull(max(order_date), {AS_OF}) AS order_date, max(currency_code) AS currency_code,
            max(COLUMNS('^(promo_code|source_system)$')), count(*) AS line_count
     FROM good GROUP BY external_order_ref),
-numbered AS (SELECT *, 100000 + rank() OVER (ORDER BY external_order_ref) AS order_id FROM accepted),
+numbered AS (
+    SELECT *, 100000 + rank() OVER (ORDER BY external_order_ref) AS order_id FROM accepted),
 offers AS (
     SELECT *, {listed_price("g.product_id", "g.currency_code", "g.order_date")} AS listed,
            {convert("list_price", "'USD'", "g.currency_code", "g.order_date", 10)} AS converted

@@ -135,8 +135,8 @@ applied AS (
            ifnull(tax_rate, first(rate) OVER turn) AS tax_rate,
            first(request_id) OVER turn AS opener
     FROM judged j
-    LEFT JOIN (SELECT DISTINCT ON (order_id, product_id) * FROM order_lines ORDER BY order_line_id) s
-        USING (order_id, product_id)
+    LEFT JOIN (SELECT DISTINCT ON (order_id, product_id) * FROM order_lines
+               ORDER BY order_line_id) s USING (order_id, product_id)
     WHERE reject_reason IS NULL
     WINDOW turn AS (PARTITION BY order_id, product_id ORDER BY request_id))
 SELECT request_id, reject_reason, a.order_id,

@@ -16,7 +16,7 @@ def clean(text: str) -> str:
 
 def _parsed(text: str, shape: str, data_type: str) -> str:
     value = clean(text)
-    return f"CASE WHEN regexp_full_match({value}, '{shape}') THEN try_cast({value} AS {data_type}) END"
+    return f"IF(regexp_full_match({value}, '{shape}'), try_cast({value} AS {data_type}), NULL)"
 
 
 def number(text: str, data_type: str = "DECIMAL(18,4)") -> str:

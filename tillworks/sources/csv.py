@@ -51,7 +51,7 @@ def read_text(
 def read_typed(
     spark: SparkSession, path: str, schema: str, layout: CsvFormat = CsvFormat()
 ) -> DataFrame:
-    """Files under the schema's names and types. A value that does not fit is null; its row stays."""
+    """Files under the schema's names and types. A value that does not fit becomes null."""
     fields = StructType.fromDDL(schema)
     return read_text(spark, path, fields.names, layout).selectExpr(
         *(f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
