@@ -36,15 +36,15 @@ def total(amount: Column | str) -> Column:
 
 
 def divide(dividend: Column, divisor: Column, places: int = 4) -> Column:
-    """The exact quotient rounded to `places`, or null for a zero divisor.
+    """The exact quotient rounded to at most ten `places`, or null for a zero divisor.
 
-    Rounding x half away from zero equals trunc(2x) - trunc(x), and whole-number division truncates
-    exactly whatever the precision of its operands.
+    Spark rounds a quotient of two 38-digit operands to exactly six places. The divisor is shifted
+    so that those are the places wanted, which makes that rounding the only one.
     """
-    unit = Decimal(1).scaleb(-places)
-    halves = F.call_function("div", dividend, divisor * (unit / 2))
-    wholes = F.call_function("div", dividend, divisor * unit)
-    return F.when(divisor != 0, (halves - wholes) * unit)
+    shift = Decimal(10) ** (6 - places)
+    wide = dividend.cast("decimal(38,8)"), (divisor * shift).cast("decimal(38,12)")
+    quotient = F.try_divide(*wide).cast("decimal(28,6)") * shift
+    return quotient.cast(f"decimal({20 + places},{places})")
 
 
 def times_rate(amount: Column, rate: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import FACTOR, MONEY
-from tillworks.functions.text import cleaned, parse_decimal, parse_integer
+from tillworks.functions.text import cleaned, parse_decimal, parse_rounded
 
 # Column name: (setting key, type, default).
 PARAMETERS = {
@@ -24,7 +24,7 @@ PARAMETERS = {
 def _typed(text: str, data_type: str) -> Column:
     if data_type == "string":
         return cleaned(text)
-    return (parse_integer if data_type == "int" else parse_decimal)(text, data_type)
+    return (parse_rounded if data_type == "int" else parse_decimal)(text, data_type)
 
 
 def config_values(params: DataFrame) -> DataFrame:

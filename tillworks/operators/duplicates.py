@@ -16,14 +16,17 @@ from tillworks.operators.loyalty import credit_accounts
 from tillworks.session import materialize
 
 
-def find_duplicates(customers: DataFrame) -> DataFrame:
+def find_duplicates(customers: DataFrame, require_phone: bool = False) -> DataFrame:
     """Pair each active customer with the oldest one that shares its email, or surname and phone.
 
     A group of n customers gives n - 1 pairs, so even a placeholder email that a large part of all
-    customers share costs one row per customer. Each source has at most two targets.
+    customers share costs one row per customer. Each source has at most two targets. Namesakes who
+    both lack a phone count as duplicates unless `require_phone` is set.
     """
     email, surname = folded("email"), folded("last_name")
     phone = F.coalesce("phone", F.lit(""))
+    if require_phone:
+        surname = F.when(phone != "", surname)
 
     def identity(by_email: bool, first: Column, second: Column) -> Column:
         return F.struct(F.lit(by_email).alias("by_email"), first.alias("a"), second.alias("b"))

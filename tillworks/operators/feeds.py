@@ -19,20 +19,34 @@ from tillworks.functions.text import (
 )
 from tillworks.operators.sequencing import number_rows
 
+# The raw columns that make up each feed's content order.
+CONTENT_ORDER = {
+    "order": ("external_order_ref", "sku", "qty", "unit_price_text"),
+    "customer": ("customer_no", "email"),
+    "product": ("sku", "product_name"),
+    "fx": ("from_currency", "to_currency", "rate_date"),
+}
+
 
 def staged_feed(staged_rows: DataFrame, feed: str) -> DataFrame:
     """The raw rows of one feed, with its text fields as columns."""
     return staged_rows.where(F.col("feed") == feed).select("row_id", "loaded_utc", f"{feed}.*")
 
 
+def sequence_feed(raw: DataFrame, feed: str) -> DataFrame:
+    """The raw rows with `line_seq`, which counts them from 1 in content order."""
+    order = [*map(F.asc_nulls_last, CONTENT_ORDER[feed]), "row_id"]
+    return number_rows(raw, order, "line_seq")
+
+
 def _cleaned(*names: str) -> list[Column]:
     return [cleaned(name).alias(name) for name in names]
 
 
-def _content_order(*names: str) -> Column:
-    """Sorts by the raw text of the columns, nulls last, and then by landing order."""
-    fields = "".join(f"{name} IS NULL AS no_{name}, {name}, " for name in names)
-    return F.expr(f"struct({fields}row_id)").alias("content_order")
+def _typed(raw: DataFrame, feed: str, *values: Column) -> DataFrame:
+    kept = [name for name in ("row_id", "line_seq", "loaded_utc") if name in raw.columns]
+    nulls_last = "".join(f"{name} IS NULL AS no_{name}, {name}, " for name in CONTENT_ORDER[feed])
+    return raw.select(*kept, *values, F.expr(f"struct({nulls_last}row_id) AS content_order"))
 
 
 def clean_order_feed(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -43,8 +57,9 @@ def clean_order_feed(raw: DataFrame, strict: bool = False) -> DataFrame:
     settled by the customer's country.
     """
     currency = cleaned("currency_code")
-    return raw.select(
-        "row_id",
+    return _typed(
+        raw,
+        "order",
         *_cleaned("external_order_ref", "customer_no"),
         parse_date("order_date_text").alias("order_date"),
         *_cleaned("sku"),
@@ -53,48 +68,32 @@ def clean_order_feed(raw: DataFrame, strict: bool = False) -> DataFrame:
         *_cleaned("promo_code"),
         (currency if strict else F.coalesce(currency, F.lit(BASE_CURRENCY))).alias("currency_code"),
         *_cleaned("source_system"),
-        "loaded_utc",
-        _content_order("external_order_ref", "sku", "qty", "unit_price_text"),
     )
 
 
 def clean_customer_feed(raw: DataFrame) -> DataFrame:
     """Customer rows with cleaned text; the country is still free text."""
-    return raw.select(
-        "row_id",
-        *_cleaned("customer_no", "first_name", "last_name", "email", "phone", "country"),
-        "loaded_utc",
-        _content_order("customer_no", "email"),
-    )
+    text = _cleaned("customer_no", "first_name", "last_name", "email", "phone", "country")
+    return _typed(raw, "customer", *text)
 
 
 def clean_product_feed(raw: DataFrame) -> DataFrame:
     """Product rows with cleaned text and parsed cost and price."""
-    return raw.select(
-        "row_id",
+    return _typed(
+        raw,
+        "product",
         *_cleaned("sku", "product_name", "category_name", "supplier_name"),
         parse_decimal("unit_cost", MONEY).alias("unit_cost"),
         parse_decimal("list_price", MONEY).alias("list_price"),
-        "loaded_utc",
-        _content_order("sku", "product_name"),
     )
 
 
 def clean_fx_feed(raw: DataFrame) -> DataFrame:
     """Exchange rate rows with a parsed date and an eight-place rate."""
-    return raw.select(
-        "row_id",
+    return _typed(
+        raw,
+        "fx",
         *_cleaned("from_currency", "to_currency"),
         parse_date("rate_date").alias("rate_date"),
         parse_decimal("rate", RATE).alias("rate"),
-        "loaded_utc",
-        _content_order("from_currency", "to_currency", "rate_date"),
     )
-
-
-def sequence_feed(feed: DataFrame) -> DataFrame:
-    """A cleaned feed with `line_seq` counting its rows from 1 in content order."""
-    order = [f"content_order.{name}" for name in feed.schema["content_order"].dataType.names]
-    values = feed.drop("row_id", "loaded_utc", "content_order").columns
-    numbered = number_rows(feed.drop("loaded_utc"), order, "line_seq")
-    return numbered.select("row_id", "line_seq", *values)

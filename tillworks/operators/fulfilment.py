@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import or_zero, total
 from tillworks.functions.retail import STOCK_KEY, at_cost, has_status
 from tillworks.functions.verdicts import first_reason, is_accepted, is_true, outcome
-from tillworks.operators.joins import matching
+from tillworks.operators.joins import join_summary, matching
 from tillworks.operators.loyalty import earnings, points_earned
 from tillworks.operators.stock import (
     apply_movements,
@@ -85,7 +85,7 @@ def _outcomes(requests: DataFrame, firsts: DataFrame, repeated: str, *columns: s
         (F.isnotnull("first_reason"), F.col("first_reason")),
         (F.expr("request_id <> first_request"), repeated),
     )
-    judged = requests.select("request_id", "order_id").join(verdicts, "order_id", "left")
+    judged = join_summary(requests.select("request_id", "order_id"), verdicts, "order_id")
     return judged.withColumn("reject_reason", reason).select(outcome("order_id", *columns))
 
 

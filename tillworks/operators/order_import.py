@@ -10,10 +10,10 @@ from tillworks.functions.dates import moment
 from tillworks.functions.geography import home_currency, tax_rate
 from tillworks.functions.money import money, or_zero, total
 from tillworks.functions.retail import has_status, line_gross
-from tillworks.functions.verdicts import first_reason, is_accepted
+from tillworks.functions.verdicts import is_accepted
 from tillworks.operators.documents import doc_number
 from tillworks.operators.fx import RateBook
-from tillworks.operators.joins import join_summary
+from tillworks.operators.joins import join_summary, union_all
 from tillworks.operators.order_facts import ORDER_REF, accepted_orders, validate_order_lines
 from tillworks.operators.pricing import resolve_prices
 from tillworks.operators.promotions import (
@@ -25,7 +25,7 @@ from tillworks.operators.promotions import (
 from tillworks.operators.sequencing import number_rows
 from tillworks.operators.stock import change_allocations, reserve
 from tillworks.operators.totals import line_amounts
-from tillworks.session import in_parallel, materialize
+from tillworks.session import in_parallel, materialize, stage
 from tillworks.settings import DEFAULTS, Settings
 
 _HEADER = [ORDER_REF, "customer_id", "order_date", "currency_code", "promo_code"]
@@ -78,13 +78,14 @@ def import_orders(
     warehouse = F.lit(settings.default_warehouse_id).cast("bigint")
     wanted = priced.drop(*_HEADER[1:]).join(orders.select(ORDER_REF, "order_id"), ORDER_REF)
     demand = wanted.select(warehouse.alias("warehouse_id"), "product_id", "order_id", "qty")
-    lines, reserved, codes = in_parallel(
+    lines, reserved, codes, feed_lines = in_parallel(
         feed.sparkSession,
         lambda: number_rows(
             wanted.drop(ORDER_REF), ["order_id", "first_row_id"], "order_line_id", last_line_id
         ),
         lambda: _reservations(demand.where(F.lit(auto_confirm)), stock),
         lambda: _redeemed_codes(orders, promotions),
+        lambda: _explain_rejects(validated, candidates),
     )
     redemptions = codes.where(is_accepted()).select(
         "promotion_id", "order_id", "discount_applied", moment(business_date).alias("redeemed_utc")
@@ -110,7 +111,7 @@ def import_orders(
         )
     )
     return OrderImport(
-        _explain_rejects(validated, candidates),
+        feed_lines,
         new_orders,
         _with_line_numbers(lines),
         redemptions,
@@ -198,11 +199,14 @@ def _redeemed_codes(orders: DataFrame, promotions: DataFrame) -> DataFrame:
 
 
 def _explain_rejects(validated: DataFrame, candidates: DataFrame) -> DataFrame:
-    reason = first_reason(
-        (~is_accepted(), F.col("reject_reason")),
-        (F.isnull(ORDER_REF), "missing order reference"),
-        (F.isnull("is_unpriced"), "another line of the order was rejected"),
-        (F.col("is_unpriced"), "a line of the order has no price"),
+    """Each line's own reject reason, or else the reason why its order was not imported."""
+    faulty = validated.where(~is_accepted()).select(ORDER_REF).distinct()
+    spoiled = union_all(
+        faulty.withColumn("order_fault", F.lit("another line of the order was rejected")),
+        candidates.where("is_unpriced").select(
+            ORDER_REF, F.lit("a line of the order has no price").alias("order_fault")
+        ),
     )
-    judged = validated.join(candidates.select(ORDER_REF, "is_unpriced"), ORDER_REF, "left")
-    return judged.select("row_id", ORDER_REF, reason.alias("reject_reason"))
+    no_order = F.when(F.isnull(ORDER_REF), "missing order reference")
+    reason = F.coalesce("reject_reason", no_order, "order_fault").alias("reject_reason")
+    return validated.join(stage(spoiled), ORDER_REF, "left").select("row_id", ORDER_REF, reason)

@@ -28,9 +28,11 @@ def resolve_prices(lines: DataFrame, book: RateBook, agreed: str = "unit_price")
     The price is the `agreed` one (FEED), else the listed one for `currency_code` and `order_date`
     (LISTED), else the product's `list_price` converted from USD (CONVERTED), else null (NONE).
     """
-    listed = listed_price(F.col("prices"), F.col("currency_code"), F.col("order_date"))
-    quoted = lines.withColumn("listed", F.when(F.isnull(agreed), listed)).drop("prices")
-    quoted = book.attach(quoted, "order_date", F.lit(BASE_CURRENCY), "currency_code")
+    # Most lines have an agreed price, and need not carry the bulky price lists any further.
+    quoted = lines.withColumn("prices", F.when(F.isnull(agreed), F.col("prices")))
+    quoted = book.attach(quoted, "order_date", F.lit(BASE_CURRENCY), "currency_code").withColumn(
+        "listed", listed_price(F.col("prices"), F.col("currency_code"), F.col("order_date"))
+    )
     source = first_reason(
         (F.isnotnull(agreed), "FEED"),
         (F.isnotnull("listed"), "LISTED"),
@@ -43,4 +45,4 @@ def resolve_prices(lines: DataFrame, book: RateBook, agreed: str = "unit_price")
             "price_source": source.otherwise("NONE"),
         }
     )
-    return priced.drop("listed", "list_price", "fx")
+    return priced.drop("prices", "listed", "list_price", "fx")

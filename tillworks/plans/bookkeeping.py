@@ -21,14 +21,14 @@ Changes = dict[str, Change]
 
 TABLE_KEYS = {
     "calendar": ("calendar_date",),
-    "customers": ("customer_no",),
+    "customers": ("customer_id",),
     "doc_counters": ("prefix",),
     "fx_rates": ("from_currency", "to_currency", "rate_date"),
     "journals": ("journal_id",),
     "order_headers": ("order_id",),
     "order_lines": ("order_line_id",),
     "payments": ("payment_id",),
-    "products": ("sku",),
+    "products": ("product_id",),
     "promotions": ("promotion_id",),
     "purchase_order_lines": ("purchase_order_id", "line_no"),
     "purchase_orders": ("purchase_order_id",),

@@ -35,7 +35,11 @@ def post_stock_movements(warehouse: Warehouse) -> DataFrame:
 
 
 def allocate_stock(warehouse: Warehouse) -> DataFrame:
-    """Reserve stock for the lines of all new orders, each line once, and return what they got."""
+    """Reserve stock for the lines of all new orders, each line once, and return what they got.
+
+    This is for businesses that allocate ahead of confirmation. `confirm_orders` makes reservations
+    of its own, so an order should go through only one of the two.
+    """
     orders, lines, levels = warehouse.read_all("order_headers", "order_lines", "stock_levels")
     if warehouse.has("allocations"):
         lines = lines.join(warehouse.read("allocations"), "order_line_id", "left_anti")

@@ -45,7 +45,7 @@ def load_customers(warehouse: Warehouse) -> DataFrame:
     latest = customers.latest_details(customers.fed_details(feeds.clean_customer_feed(raw)))
     changed = customers.upsert_customers(warehouse.read("customers"), latest)
     warehouse.commit(upserts(customers=changed) | mark_processed("customer", raw))
-    return with_load_action(warehouse.read("customers"), changed, ["customer_no"])
+    return with_load_action(warehouse.read("customers"), changed, ["customer_id"])
 
 
 def load_products(warehouse: Warehouse) -> DataFrame:
@@ -65,7 +65,7 @@ def load_products(warehouse: Warehouse) -> DataFrame:
         | replacements(rejected_products=load.rejects)
         | mark_processed("product", feed.join(load.products, "sku", "left_semi"))
     )
-    return with_load_action(warehouse.read("products"), load.products, ["sku"])
+    return with_load_action(warehouse.read("products"), load.products, ["product_id"])
 
 
 def audit_customer_load_parity(warehouse: Warehouse) -> DataFrame:
@@ -96,12 +96,14 @@ def _apply_merges(warehouse: Warehouse, merges: DataFrame) -> DataFrame:
     return warehouse.commit(changes)["customers"]
 
 
-def fix_duplicate_customers(warehouse: Warehouse, what_if: bool = False) -> DataFrame:
+def fix_duplicate_customers(
+    warehouse: Warehouse, what_if: bool = False, require_phone: bool = False
+) -> DataFrame:
     """Merge duplicate customers, and return what each source and target holds afterwards.
 
     With `what_if`, change nothing and return the (source_id, target_id) pairs that would merge.
     """
-    pairs = duplicates.find_duplicates(warehouse.read("customers"))
+    pairs = duplicates.find_duplicates(warehouse.read("customers"), require_phone)
     merges = materialize(duplicates.resolve_merges(pairs))
     if what_if:
         return merges

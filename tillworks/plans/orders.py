@@ -44,15 +44,18 @@ def import_orders(
     warehouse: Warehouse,
     business_date: date,
     auto_confirm: bool = True,
+    feed_dates: bool = True,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Import waiting feed lines as orders, and return the new orders.
 
     Lines that are not imported stay unprocessed, to be retried, and are listed with their reasons
-    in `rejected_lines`. Promo codes that were refused are logged in `refused_codes`.
+    in `rejected_lines`. Promo codes that were refused are logged in `refused_codes`. Without
+    `feed_dates`, every order is dated, priced and promoted as of the business date.
     """
+    feed = clean_order_feed(pending_feed(warehouse, "order"), strict=True)
     result = order_import.import_orders(
-        clean_order_feed(pending_feed(warehouse, "order"), strict=True),
+        feed if feed_dates else feed.withColumn("order_date", F.lit(business_date)),
         *warehouse.read_all("customers", "products", "fx_rates", "promotions", "stock_levels"),
         business_date=business_date,
         last_order_id=highest(warehouse.read("order_headers"), "order_id"),

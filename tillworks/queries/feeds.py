@@ -1,10 +1,11 @@
 """Cleaned feeds, settings, the calendar and document numbers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import config, feeds, line_specs
 from tillworks.plans import loading
-from tillworks.session import spread
 from tillworks.sources.tables import read_table
 from tillworks.sources.warehouse import Warehouse
 
@@ -14,25 +15,28 @@ def raw_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return feeds.staged_feed(read_table(spark, folder, "staged_rows"), feed)
 
 
+def _sequenced(raw: DataFrame, feed: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return clean(feeds.sequence_feed(raw.drop("loaded_utc"), feed)).drop("content_order")
+
+
 def clean_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every order feed line, trimmed and typed, and numbered in an order that is repeatable."""
-    raw = spread(read_table(spark, folder, "order_feed"), "row_id")
-    return feeds.sequence_feed(feeds.clean_order_feed(raw))
+    return _sequenced(read_table(spark, folder, "order_feed"), "order", feeds.clean_order_feed)
 
 
 def clean_customer_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer feed row, trimmed, and numbered by customer number and email."""
-    return feeds.sequence_feed(feeds.clean_customer_feed(raw_feed(spark, folder, "customer")))
+    return _sequenced(raw_feed(spark, folder, "customer"), "customer", feeds.clean_customer_feed)
 
 
 def clean_product_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every product feed row, trimmed and typed, and numbered by sku and name."""
-    return feeds.sequence_feed(feeds.clean_product_feed(raw_feed(spark, folder, "product")))
+    return _sequenced(raw_feed(spark, folder, "product"), "product", feeds.clean_product_feed)
 
 
 def clean_fx_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every rate feed row, trimmed and typed, and numbered by currency pair and date."""
-    return feeds.sequence_feed(feeds.clean_fx_feed(raw_feed(spark, folder, "fx")))
+    return _sequenced(raw_feed(spark, folder, "fx"), "fx", feeds.clean_fx_feed)
 
 
 def explode_line_specs(spark: SparkSession, folder: str) -> DataFrame:

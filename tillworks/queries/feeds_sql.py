@@ -65,9 +65,9 @@ CONFIG_VALUES = f"""
 SELECT coalesce({clean(_setting("default.warehouse.code"))}, 'WH01') AS default_warehouse_code,
        coalesce({number(_setting("loyalty.points.per.currency.unit"), "DECIMAL(18,6)")}, 1)
            AS points_rate,
-       coalesce({integer(_setting("reorder.default.point"), "INT")}, 10) AS default_reorder_point,
-       coalesce({integer(_setting("reorder.default.qty"), "INT")}, 50) AS default_reorder_qty,
-       coalesce({integer(_setting("stockcount.variance.alert"), "INT")}, 25)
+       coalesce({number(_setting("reorder.default.point"), "INT")}, 10) AS default_reorder_point,
+       coalesce({number(_setting("reorder.default.qty"), "INT")}, 50) AS default_reorder_qty,
+       coalesce({number(_setting("stockcount.variance.alert"), "INT")}, 25)
            AS count_alert_threshold,
        coalesce({number(_setting("recon.tolerance"))}, 0.01) AS recon_tolerance,
        {_fee("CARD")}, {_fee("PAYPAL")}, {_fee("GIFTCARD")}, {_fee("STORECREDIT")}

@@ -9,10 +9,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results rely on these: money that overflows must fail, and a hot join key must be split even
-# when that costs one more shuffle.
+# The jobs rely on Spark's default decimal rules, under which money that overflows is an error, and
+# need a hot join key to be split even when that costs one more shuffle.
 RUNTIME_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.decimalOperations.allowPrecisionLoss": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,6 +1,7 @@
 """Small text files on whichever file system Spark itself uses."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -14,10 +15,10 @@ class Folder:
         self._root = path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names that match a glob; none if the folder does not exist."""
-        found = self._fs.globStatus(self._path(self._root, pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob, greatest first; none if the folder does not exist."""
+        in_name_order = self._fs.globStatus(self._path(self._root, pattern)) or []
+        return (status.getPath().getName() for status in reversed(in_name_order))
 
     def read(self, name: str) -> str:
         """The content of a file."""

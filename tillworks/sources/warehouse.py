@@ -80,9 +80,8 @@ class Warehouse:
         self.root = root
         self._manifests = Folder(spark, f"{root}/_manifests")
         self._in_transaction = False
-        published = self._manifests.names("*.json")
-        if published:
-            self._state = json.loads(self._manifests.read(published[-1]))
+        if latest := next(self._manifests.names("*.json"), None):
+            self._state = json.loads(self._manifests.read(latest))
         else:
             self._state = {"version": 0, "marks": {}, "tables": _input_tables(source)}
 
