@@ -17,23 +17,33 @@ def follow_links(links: DataFrame) -> DataFrame:
     finishes some node of every unfinished chain that has an end; once a pass finishes none, only
     cycles are left.
     """
-    walks = stage(
+    walks, walking = _staged(
         links.selectExpr("node", "next AS end", "1L AS hops", "next IS NULL AS has_end")
     )
-    walking, was_walking = walks.where("NOT has_end").count(), None
+    was_walking = None
     while walking not in (0, was_walking):
-        onward = walks.selectExpr("node AS end", "struct(end, hops, has_end) AS onward")
-        arrived = F.isnull("onward")
-        advanced = (
-            walks.where("NOT has_end")
-            .join(onward, "end", "left")
-            .select(
-                "node",
-                F.when(arrived, F.col("end")).otherwise(F.col("onward.end")).alias("end"),
-                (F.col("hops") + or_zero("onward.hops")).alias("hops"),
-                (arrived | F.col("onward.has_end")).alias("has_end"),
-            )
-        )
-        walks = stage(walks.where("has_end").unionByName(advanced).hint("rebalance"))
-        walking, was_walking = walks.where("NOT has_end").count(), walking
+        was_walking = walking
+        walks, walking = _staged(walks.where("has_end").unionByName(_doubled(walks)))
     return walks
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    """Extend each unfinished walk by the walk of the node that it has reached."""
+    onward = walks.selectExpr("node AS end", "struct(end, hops, has_end) AS onward")
+    arrived = F.isnull("onward")
+    return (
+        walks.where("NOT has_end")
+        .join(onward, "end", "left")
+        .select(
+            "node",
+            F.when(arrived, F.col("end")).otherwise(F.col("onward.end")).alias("end"),
+            (F.col("hops") + or_zero("onward.hops")).alias("hops"),
+            (arrived | F.col("onward.has_end")).alias("has_end"),
+        )
+    )
+
+
+def _staged(walks: DataFrame) -> tuple[DataFrame, int]:
+    """The walks, written out, and how many of them are unfinished."""
+    walks = stage(walks.hint("rebalance"))
+    return walks, walks.where("NOT has_end").count()
