@@ -24,6 +24,7 @@ from tillworks.operators.promotions import (
     with_promotion,
 )
 from tillworks.operators.sequencing import number_rows
+from tillworks.session import materialize
 from tillworks.settings import DEFAULTS, Settings
 
 ORDER_REF = "external_order_ref"
@@ -122,12 +123,13 @@ def _merged_lines(quoted: DataFrame) -> DataFrame:
     """One line per order and product, at the price and tax rate of the first in content order."""
     merged = (
         quoted.where(is_accepted())
-        .groupBy(ORDER_REF, "product_id")
+        .groupBy(ORDER_REF, "product_id", "category_id")
         .agg(
             F.sum("qty").alias("qty"),
+            F.sum(line_gross()).alias("quoted_gross"),
             F.min(F.struct("content_order", "unit_price", "tax_rate")).alias("first"),
         )
-        .select(ORDER_REF, "product_id", "qty", "first.*")
+        .select("*", "first.*")
     )
     return merged.withColumn("line_tax", money(line_gross() * F.col("tax_rate")))
 
@@ -152,75 +154,83 @@ def order_lines_fact(quoted: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def order_promotions(
-    quoted: DataFrame, orders: DataFrame, promotions: DataFrame, category_fallback: bool = True
+def _discounted(
+    orders: DataFrame,
+    lines: DataFrame,
+    promotions: DataFrame,
+    category_fallback: bool,
+    *line_sums: Column,
 ) -> DataFrame:
-    """For each accepted order with a code: whether it is valid, and the discount it gives.
-
-    This is a valuation, not a redemption, so no cap is used up. With `category_fallback`, a
-    percentage for a category that the order has nothing in applies to the whole order.
-    """
-    claims = orders.where(F.isnotnull("promo_code")).select(ORDER_REF, "order_date", "promo_code")
-    claims = with_promotion(claims, promotions)
-    by_category = quoted.groupBy(ORDER_REF, F.col("category_id").alias("line_category")).agg(
-        F.sum(line_gross()).alias("gross")
+    """The orders with the outcome of their code, going by the `quoted_gross` of their lines."""
+    claims = with_promotion(orders, promotions)
+    promoted = claims.where(F.isnotnull("category_id")).selectExpr(
+        ORDER_REF, "category_id AS promoted"
     )
-    valued = (
-        claims.join(by_category, ORDER_REF)
-        .groupBy(claims.columns)
+    values = (
+        join_summary(lines, promoted, ORDER_REF)
+        .groupBy(ORDER_REF)
         .agg(
-            money(F.sum("gross")).alias("subtotal"),
-            F.expr("sum(IF(line_category = category_id, gross, 0))").alias("category_gross"),
+            money(F.sum("quoted_gross")).alias("subtotal"),
+            F.expr("sum(IF(category_id = promoted, quoted_gross, 0)) AS category_gross"),
+            *line_sums,
         )
     )
     whole_order = F.isnull("category_id")
     if category_fallback:
         whole_order |= or_zero("category_gross") == 0
     base = F.when(whole_order, F.col("subtotal")).otherwise(F.col("category_gross"))
-    discounts = (
-        F.isnull("invalid_reason")
-        & F.col("promo_type").isin(*DISCOUNTING_TYPES)
-        & F.isnotnull("subtotal")
+    reason = F.when(F.isnotnull("promo_code"), refusal_reason())
+    takes_off = F.col("promo_type").isin(*DISCOUNTING_TYPES) & F.isnotnull("subtotal")
+    discount = F.when(F.isnull("invalid_reason") & takes_off, discount_on(base)).otherwise(0)
+    return (
+        claims.join(values, ORDER_REF)
+        .withColumn("invalid_reason", reason)
+        .withColumn("discount_total", money(discount))
     )
-    return valued.withColumn("invalid_reason", refusal_reason()).select(
-        ORDER_REF,
-        "promotion_id",
-        "invalid_reason",
-        "subtotal",
-        money(F.when(discounts, discount_on(base)).otherwise(0)).alias("discount_total"),
+
+
+def order_promotions(
+    quoted: DataFrame, orders: DataFrame, promotions: DataFrame, category_fallback: bool = True
+) -> DataFrame:
+    """For each accepted order with a code: whether it is valid, and the discount it gives.
+
+    This is a valuation, not a redemption, so no cap is used up. With `category_fallback`, a
+    percentage for a category that the order has nothing in applies to the whole order.
+    """
+    coded = materialize(
+        orders.where(F.isnotnull("promo_code")).select(ORDER_REF, "order_date", "promo_code")
+    )
+    lines = quoted.groupBy(ORDER_REF, "category_id").agg(F.sum(line_gross()).alias("quoted_gross"))
+    return _discounted(coded, lines, promotions, category_fallback).select(
+        ORDER_REF, "promotion_id", "invalid_reason", "subtotal", "discount_total"
     )
 
 
 def orders_fact(
-    quoted: DataFrame, orders: DataFrame, promotions: DataFrame, settings: Settings = DEFAULTS
+    quoted: DataFrame,
+    orders: DataFrame,
+    promotions: DataFrame,
+    settings: Settings = DEFAULTS,
+    category_fallback: bool = True,
 ) -> DataFrame:
     """The numbered orders as confirmed headers, with totals and the outcome of their code."""
-    sums = (
-        _merged_lines(quoted)
-        .groupBy(ORDER_REF)
-        .agg(total(line_gross()).alias("subtotal"), total("line_tax").alias("tax_total"))
-    )
-    discounts = order_promotions(quoted, orders, promotions).drop("subtotal")
-    discount = money(or_zero("discount_total"))
-    return (
-        orders.join(sums, ORDER_REF)
-        .join(discounts, ORDER_REF, "left")
-        .select(
-            "order_id",
-            F.format_string("ORD-%08d", "order_id").alias("order_no"),
-            ORDER_REF,
-            "customer_id",
-            "order_date",
-            F.lit("CONFIRMED").alias("status"),
-            "currency_code",
-            "promotion_id",
-            "subtotal",
-            discount.alias("discount_total"),
-            "tax_total",
-            money(0).alias("shipping_total"),
-            money(F.col("subtotal") - discount + F.col("tax_total")).alias("grand_total"),
-            F.lit(settings.default_warehouse_id).cast("bigint").alias("warehouse_id"),
-            "source_system",
-            F.col("invalid_reason").alias("promo_reject_reason"),
-        )
+    billed = total(line_gross()).alias("billed"), total("line_tax").alias("tax_total")
+    valued = _discounted(orders, _merged_lines(quoted), promotions, category_fallback, *billed)
+    return valued.select(
+        "order_id",
+        F.format_string("ORD-%08d", "order_id").alias("order_no"),
+        ORDER_REF,
+        "customer_id",
+        "order_date",
+        F.lit("CONFIRMED").alias("status"),
+        "currency_code",
+        "promotion_id",
+        F.col("billed").alias("subtotal"),
+        "discount_total",
+        "tax_total",
+        money(0).alias("shipping_total"),
+        money(F.expr("billed - discount_total + tax_total")).alias("grand_total"),
+        F.lit(settings.default_warehouse_id).cast("bigint").alias("warehouse_id"),
+        "source_system",
+        F.col("invalid_reason").alias("promo_reject_reason"),
     )

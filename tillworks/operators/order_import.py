@@ -74,27 +74,27 @@ def import_orders(
     priced = materialize(_priced_lines(validated, headers, products, rates))
     candidates = number_rows(_totals(priced), ["is_unpriced", ORDER_REF], "order_id", last_order_id)
     orders = candidates.where("NOT is_unpriced")
+    unpriced = stage(candidates.where("is_unpriced").select(ORDER_REF))
+    wanted = priced.join(unpriced, ORDER_REF, "left_anti")
 
     warehouse = F.lit(settings.default_warehouse_id).cast("bigint")
-    wanted = priced.drop(*_HEADER[1:]).join(orders.select(ORDER_REF, "order_id"), ORDER_REF)
-    demand = wanted.select(warehouse.alias("warehouse_id"), "product_id", "order_id", "qty")
+    demand = wanted.select(warehouse.alias("warehouse_id"), "product_id", ORDER_REF, "qty")
     lines, reserved, codes, feed_lines = in_parallel(
         feed.sparkSession,
-        lambda: number_rows(
-            wanted.drop(ORDER_REF), ["order_id", "first_row_id"], "order_line_id", last_line_id
-        ),
+        lambda: _order_lines(wanted, orders, last_line_id),
         lambda: _reservations(demand.where(F.lit(auto_confirm)), stock),
         lambda: _redeemed_codes(orders, promotions),
-        lambda: _explain_rejects(validated, candidates),
+        lambda: _explain_rejects(validated, unpriced),
     )
-    redemptions = codes.where(is_accepted()).select(
+    granted = codes.where(is_accepted())
+    redemptions = granted.select(
         "promotion_id", "order_id", "discount_applied", moment(business_date).alias("redeemed_utc")
     )
-    allocated = reserved.groupBy("order_id").agg(F.sum("served").alias("served"))
+    allocated = reserved.groupBy(ORDER_REF).agg(F.sum("served").alias("served"))
     discount = money(or_zero("discount_applied"))
     new_orders = (
-        orders.join(redemptions, "order_id", "left")
-        .join(allocated, "order_id", "left")
+        orders.join(granted.drop("order_id", "promo_code"), ORDER_REF, "left")
+        .join(allocated, ORDER_REF, "left")
         .withColumns(
             {
                 "order_no": doc_number("ORD", "order_date", "order_id"),
@@ -113,7 +113,7 @@ def import_orders(
     return OrderImport(
         feed_lines,
         new_orders,
-        _with_line_numbers(lines),
+        lines,
         redemptions,
         codes.where(~is_accepted()).select("order_id", "promo_code", "reject_reason"),
         advance_counters(promotions, redemptions),
@@ -156,56 +156,64 @@ def _priced_lines(
     )
     goods = products.select("product_id", "category_id", "list_price", "prices")
     lines = join_summary(merged, headers, ORDER_REF, "inner").join(goods, "product_id")
-    priced = resolve_prices(lines, RateBook(rates), "agreed_price").select(
+    return resolve_prices(lines, RateBook(rates), "agreed_price").select(
         *_HEADER,
         "product_id", "first_row_id", "qty",
         F.isnull("unit_price").alias("is_unpriced"),
         F.coalesce("first_price", "unit_price").alias("unit_price"),
-        money(0).alias("line_discount"),
         tax_rate(F.col("country_code"), F.col("category_id")).alias("tax_rate"),
         (F.col("category_id") == F.col("promoted_category")).alias("is_promoted"),
     )
-    return priced.withColumns(line_amounts())
 
 
 def _totals(priced: DataFrame) -> DataFrame:
     return priced.groupBy(_HEADER).agg(
         F.count("*").alias("line_count"),
         total(line_gross()).alias("subtotal"),
-        total("line_tax").alias("tax_total"),
+        total(money(line_gross() * F.col("tax_rate"))).alias("tax_total"),
         total(F.when(F.col("is_promoted"), line_gross())).alias("category_gross"),
         F.bool_or("is_unpriced").alias("is_unpriced"),
     )
 
 
-def _reservations(demand: DataFrame, stock: DataFrame) -> DataFrame:
-    return materialize(reserve(demand, stock, ["order_id"]).where("served > 0"))
-
-
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
+def _order_lines(wanted: DataFrame, orders: DataFrame, last_line_id: int) -> DataFrame:
     """An order's line ids are consecutive, so its line numbers follow from its first id."""
-    firsts = lines.groupBy("order_id").agg(F.min("order_line_id").alias("first_line_id"))
-    return join_summary(lines, firsts, "order_id", "inner").selectExpr(
-        "*", "order_line_id - first_line_id + 1 AS line_no", "0 AS qty_shipped", "0 AS qty_returned"
+    lines = number_rows(
+        wanted.select(ORDER_REF, "first_row_id", "product_id", "qty", "unit_price", "tax_rate"),
+        [ORDER_REF, "first_row_id"],
+        "order_line_id",
+        last_line_id,
+    )
+    firsts = (
+        lines.groupBy(ORDER_REF)
+        .agg(F.min("order_line_id").alias("first_line_id"))
+        .join(orders.select(ORDER_REF, "order_id"), ORDER_REF)
+    )
+    return (
+        join_summary(lines, firsts, ORDER_REF, "inner")
+        .withColumn("line_no", F.expr("order_line_id - first_line_id + 1"))
+        .withColumns(dict.fromkeys(("line_discount", "qty_shipped", "qty_returned"), F.lit(0)))
+        .withColumns(line_amounts())
     )
 
 
+def _reservations(demand: DataFrame, stock: DataFrame) -> DataFrame:
+    return materialize(reserve(demand, stock, [ORDER_REF]).where("served > 0"))
+
+
 def _redeemed_codes(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     claims = with_promotion(orders.where(F.isnotnull("promo_code")), promotions)
     judged = redeem_in_sequence(claims.withColumn("reject_reason", refusal_reason()), "order_id")
-    return materialize(
-        judged.select("order_id", "promo_code", "promotion_id", "discount_applied", "reject_reason")
-    )
+    verdict = ["promotion_id", "discount_applied", "reject_reason"]
+    return materialize(judged.select(ORDER_REF, "order_id", "promo_code", *verdict))
 
 
-def _explain_rejects(validated: DataFrame, candidates: DataFrame) -> DataFrame:
+def _explain_rejects(validated: DataFrame, unpriced: DataFrame) -> DataFrame:
     """Each line's own reject reason, or else the reason why its order was not imported."""
     faulty = validated.where(~is_accepted()).select(ORDER_REF).distinct()
     spoiled = union_all(
         faulty.withColumn("order_fault", F.lit("another line of the order was rejected")),
-        candidates.where("is_unpriced").select(
-            ORDER_REF, F.lit("a line of the order has no price").alias("order_fault")
-        ),
+        unpriced.withColumn("order_fault", F.lit("a line of the order has no price")),
     )
     no_order = F.when(F.isnull(ORDER_REF), "missing order reference")
     reason = F.coalesce("reject_reason", no_order, "order_fault").alias("reject_reason")

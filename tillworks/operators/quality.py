@@ -14,6 +14,8 @@ from tillworks.operators.joins import union_all
 # Gives the table of a name.
 Reader = Callable[[str], DataFrame]
 
+_ROW_COUNT = "count AS row_count"
+
 
 @dataclass(frozen=True)
 class DataTest:
@@ -45,10 +47,8 @@ def unique(table: str, *key: str) -> DataTest:
 
     def failures(read: Reader) -> DataFrame:
         counts = read(table).where(~is_missing(*key)).groupBy(*key).count()
-        return counts.where("count > 1").select(
-            F.lit(rule).alias("rule"),
-            F.concat_ws("|", *key).alias("key_value"),
-            F.col("count").alias("row_count"),
+        return counts.where("count > 1").selectExpr(
+            f"'{rule}' AS rule", f"concat_ws('|', {', '.join(key)}) AS key_value", _ROW_COUNT
         )
 
     return DataTest("check_unique_keys", [rule], failures)
@@ -60,11 +60,9 @@ def refers_to(table: str, column: str, parent: str, key: str | None = None) -> D
 
     def failures(read: Reader) -> DataFrame:
         used = read(table).where(F.isnotnull(column)).groupBy(column).count()
-        known = read(parent).select(F.col(key or column).alias(column))
-        return used.join(known, column, "left_anti").select(
-            F.lit(rule).alias("rule"),
-            F.col(column).alias("missing_id"),
-            F.col("count").alias("row_count"),
+        known = read(parent).selectExpr(f"{key or column} AS {column}")
+        return used.join(known, column, "left_anti").selectExpr(
+            f"'{rule}' AS rule", f"{column} AS missing_id", _ROW_COUNT
         )
 
     return DataTest("check_relationships", [rule], failures)
@@ -75,14 +73,9 @@ def accepts(table: str, record_id: str, column: str, values: Iterable[str]) -> D
     rule = f"{table}.{column}"
 
     def failures(read: Reader) -> DataFrame:
-        return (
-            read(table)
-            .where(~F.col(column).isin(*values))
-            .select(
-                F.lit(rule).alias("rule"),
-                F.col(record_id).alias("record_id"),
-                F.col(column).alias("found_value"),
-            )
+        strays = read(table).where(~F.col(column).isin(*values))
+        return strays.selectExpr(
+            f"'{rule}' AS rule", f"{record_id} AS record_id", f"{column} AS found_value"
         )
 
     return DataTest("check_accepted_values", [rule], failures)
@@ -134,9 +127,10 @@ def offending_rows(tests: Iterable[DataTest], read: Reader) -> DataFrame:
     """The failures of tests of any kind: `check_name`, `rule` and the `offender` as JSON."""
 
     def described(test: DataTest) -> DataFrame:
-        failures = test.failures(read)
-        offender = F.to_json(F.struct(failures.drop("rule").columns)).alias("offender")
-        return failures.select(F.lit(test.check_name).alias("check_name"), "rule", offender)
+        offender = "to_json(struct(* EXCEPT (rule))) AS offender"
+        return test.failures(read).selectExpr(
+            f"'{test.check_name}' AS check_name", "rule", offender
+        )
 
     return union_all(*map(described, tests))
 

@@ -5,10 +5,12 @@ Taking the queue one request at a time would not scale, and is not needed:
 - An order only moves forward, so its history comes down to a few milestones: the requests that
   confirm, pay, ship or cancel it. Running totals per order find them (`orders`).
 - Stock is contested only within a product, so products are folded side by side (`stock`).
-- A product's cost is that of its latest delivery, which decides no request (`costs`).
+- A product's cost is that of its latest delivery, which decides no request (`purchases`).
+- Journal entries depend on nothing else (`ledger`).
 
 Orders and stock depend on each other: a shortfall puts an order on hold, and an order on hold does
 not ship. Orders also compete for capped promotions. The two sides are therefore recomputed in turn
-until nothing changes. A request depends only on earlier ones, so each pass settles a longer prefix
-of the queue, and the fixed point is exactly the result of applying the requests one by one.
+until nothing changes (`settle`). A request depends only on earlier ones, so each pass settles a
+longer prefix of the queue, and the fixed point is exactly the result of applying the requests one
+by one. The new rows are then read off it (`effects`).
 """

@@ -35,6 +35,15 @@ def _asks(action: str) -> Column:
     return F.col("action") == action
 
 
+def requests_on_orders(requests: DataFrame, opened: DataFrame) -> DataFrame:
+    """The requests that act on an order. One that comes before its order is `opened` names none."""
+    return (
+        requests.where(F.col("action").isin(*ORDER_ACTIONS))
+        .join(opened.selectExpr("order_id", "request_id AS opened_by"), "order_id", "left")
+        .withColumn("order_id", F.expr("IF(request_id < opened_by, NULL, order_id)"))
+    )
+
+
 def status_after(request: Column) -> Column:
     """An order's status once all requests up to this id have been applied."""
     return first_reason(
@@ -252,10 +261,12 @@ class OrderQueue:
             stored, self._targets.drop("added").join(gains, "order_line_id")
         )
 
-    def at(self, orders: DataFrame, milestone: str) -> DataFrame:
-        """The orders that reach a milestone, each with the request that takes it there."""
-        request = self.requests.select("request_id", "requested_utc", "carrier", "tracking_no")
-        return orders.withColumn("request_id", F.col(milestone)).join(request, "request_id")
+    def confirmations(self) -> DataFrame:
+        """The requests that confirm an order, which is certain whether or not stock is short."""
+        confirmed = self.facts.selectExpr(
+            "order_id", "warehouse_id", "confirmed_at", "confirmed_at AS request_id"
+        )
+        return confirmed.join(self.requests.select("request_id", "requested_utc"), "request_id")
 
     def verdicts(self, history: History) -> DataFrame:
         """The events with the `status` they met, the `order_status` they left and their verdict.

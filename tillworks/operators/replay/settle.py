@@ -1,4 +1,4 @@
-"""Bringing orders and stock into agreement, and reading the new tables off the result."""
+"""Bringing orders and stock into agreement."""
 
 import logging
 from itertools import count
@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import or_zero
 from tillworks.functions.verdicts import is_accepted
-from tillworks.operators import returns, totals
+from tillworks.operators import returns
 from tillworks.operators.folding import CHUNK_ROWS
 from tillworks.operators.fulfilment import RESERVING_STATUSES
 from tillworks.operators.joins import union_all
@@ -37,6 +36,10 @@ class Settled(NamedTuple):
     items: DataFrame
     steps: DataFrame
 
+    def accepted(self, action: str) -> DataFrame:
+        """The accepted requests for an action, each with its order as it stood just before."""
+        return requests_for(self.verdicts, action).where(is_accepted())
+
 
 def settle(
     queue: OrderQueue, stock: DataFrame, other_events: DataFrame, chunk_rows: int = CHUNK_ROWS
@@ -45,7 +48,7 @@ def settle(
 
     `other_events` are the stock events of the requests that concern no order.
     """
-    confirmed = queue.at(queue.facts, "confirmed_at")
+    confirmed = queue.confirmations()
     reservations = _whole_orders(
         confirmed, queue.lines_before(confirmed, "confirmed_at"), "CONFIRM"
     )
@@ -99,57 +102,3 @@ def _consequences(
         chunk_rows=chunk_rows,
     )
     return Settled(history, verdicts, lines, parcels, judged, items, steps)
-
-
-def returns_as_priced_then(settled: Settled) -> tuple[DataFrame, DataFrame]:
-    """The judged returns and their items, with the order and line totals of their time."""
-    terms = settled.verdicts.select("request_id", "is_retotalled", *returns.ORDER_TERMS)
-    judged = settled.returns.drop(*returns.ORDER_TERMS).join(terms, "request_id")
-    restated = settled.lines.select(
-        "order_line_id", totals.line_amounts()["line_total"].alias("restated")
-    )
-    items = (
-        settled.items.join(terms.select("request_id", "is_retotalled"), "request_id")
-        .join(restated, "order_line_id")
-        .withColumn("line_total", F.expr("IF(is_retotalled, restated, line_total)"))
-    )
-    return judged, items
-
-
-def closing_orders(queue: OrderQueue, settled: Settled) -> totals.Totals:
-    """The orders that accepted requests changed, and their lines before any returns."""
-    accepted = settled.verdicts.where(is_accepted() & (F.col("action") != "RETURN"))
-    codes = settled.history.claims.where(is_accepted()).select(
-        "request_id", F.struct("request_id", "promotion_id", "discount_applied").alias("claim")
-    )
-    changes = stage(
-        accepted.join(codes, "request_id", "left")
-        .groupBy("order_id")
-        .agg(
-            F.max_by("order_status", "request_id").alias("new_status"),
-            F.max_by("requested_utc", "request_id").alias("last_changed_utc"),
-            F.sum("order_amount").alias("received"),
-            F.max("claim").alias("claim"),
-            F.expr("bool_or(action IN ('ADD_LINE', 'APPLY_PROMO')) AS is_retotalled"),
-            F.expr("bool_or(action = 'SHIP') AS is_shipped"),
-            F.expr("bool_or(action = 'CANCEL') AS is_cancelled"),
-        )
-    )
-    paid = F.col("paid_amount") + or_zero("received")
-    orders = queue.orders.join(changes, "order_id").withColumns(
-        {
-            "status": F.col("new_status"),
-            "modified_utc": F.col("last_changed_utc"),
-            "paid_amount": F.when(F.col("is_cancelled"), 0).otherwise(paid),
-            "promotion_id": F.coalesce("claim.promotion_id", "promotion_id"),
-            "discount_total": F.coalesce("claim.discount_applied", "discount_total"),
-            "discount_apportioned": F.when(F.isnull("claim"), F.col("discount_apportioned")),
-        }
-    )
-    shipped = F.expr("IF(is_shipped, greatest(qty, qty_shipped), qty_shipped)")
-    lines = settled.lines.join(changes, "order_id").withColumn("qty_shipped", shipped)
-    restated = totals.recalc_totals(orders.where("is_retotalled"), lines.where("is_retotalled"))
-    return totals.Totals(
-        union_all(restated.orders, orders.where("NOT is_retotalled")).select(queue.orders.columns),
-        union_all(restated.lines, lines.where("NOT is_retotalled")).select(queue.lines.columns),
-    )

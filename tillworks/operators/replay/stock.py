@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.retail import STOCK_KEY
+from tillworks.functions.verdicts import is_accepted
 from tillworks.operators.folding import CHUNK_ROWS, Fold
 from tillworks.operators.joins import union_all
-from tillworks.operators.stock import QUANTITIES, movements_from, stock_rows_for
+from tillworks.operators.line_specs import requests_for
+from tillworks.operators.stock import (
+    NOT_COVERED,
+    QUANTITIES,
+    count_reject_reason,
+    movements_from,
+    stock_rows_for,
+    transfer_legs,
+    transfer_reject_reason,
+)
 
 
 def stock_events(rows: DataFrame, action: str, qty: str) -> DataFrame:
@@ -16,6 +26,23 @@ def stock_events(rows: DataFrame, action: str, qty: str) -> DataFrame:
     )
 
 
+def _manual_requests(requests: DataFrame) -> DataFrame:
+    """Transfers and counts, with the `reject_reason` of those that are malformed."""
+    return union_all(
+        requests_for(requests, "TRANSFER").withColumn("reject_reason", transfer_reject_reason()),
+        requests_for(requests, "COUNT").withColumn("reject_reason", count_reject_reason()),
+    )
+
+
+def manual_events(requests: DataFrame) -> DataFrame:
+    """The stock events of the well-formed transfers and counts."""
+    well_formed = _manual_requests(requests).where(is_accepted())
+    return union_all(
+        stock_events(transfer_legs(requests_for(well_formed, "TRANSFER")), "TRANSFER", "change"),
+        stock_events(requests_for(well_formed, "COUNT"), "COUNT", "qty"),
+    )
+
+
 def _take_effect(steps: list[dict]) -> bool:
     """Apply one request. A step's `effect` is what it reserved, or what a count corrected."""
     for step in sorted(steps, key=lambda step: step["qty"]):
@@ -62,6 +89,15 @@ def short_confirmations(steps: DataFrame) -> DataFrame:
     return steps.where("action = 'CONFIRM' AND effect < qty").select("request_id").distinct()
 
 
+def manual_outcomes(requests: DataFrame, steps: DataFrame) -> DataFrame:
+    """The verdict on each transfer and count."""
+    refused = steps.where("NOT granted AND qty < 0").select(
+        "request_id", F.lit(NOT_COVERED).alias("refusal")
+    )
+    judged = _manual_requests(requests).join(refused, "request_id", "left")
+    return judged.selectExpr("request_id", "coalesce(reject_reason, refusal) AS reject_reason")
+
+
 def counts(steps: DataFrame) -> DataFrame:
     """Each count with the quantity it found in the system and the adjustment it made."""
     return steps.where("action = 'COUNT'").selectExpr(

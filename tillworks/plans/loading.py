@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import moment, utc_now
 from tillworks.operators import assembly, calendar, documents
 from tillworks.operators.config import config_values
-from tillworks.operators.joins import union_all
+from tillworks.operators.joins import missing_from, union_all
 from tillworks.operators.sequencing import highest
-from tillworks.plans.bookkeeping import appends, counters, feed_rows, replacements, upserts
+from tillworks.plans.bookkeeping import (
+    TABLE_KEYS,
+    appends,
+    counters,
+    feed_rows,
+    replacements,
+    upserts,
+)
 from tillworks.session import in_parallel, materialize
 from tillworks.settings import Settings
 from tillworks.sources.csv import CsvFormat, land_feed, read_typed
 from tillworks.sources.files import Folder
 from tillworks.sources.master_files import ENTITY_FILES, TABLE_EXPORTS
-from tillworks.sources.schemas import ORDER_FEED_FIELDS, STAGED_FEED_FIELDS
+from tillworks.sources.schemas import INPUT_TABLES, ORDER_FEED_FIELDS, STAGED_FEED_FIELDS
 from tillworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -115,6 +122,17 @@ def land_raw_feeds(
     return _report_counts(warehouse, warehouse.commit(changes))
 
 
+def append_new_rows(warehouse: Warehouse, table: str, path: str) -> int:
+    """Add Parquet rows, such as new requests, to an input table, and return how many were new.
+
+    A row whose key is already stored is skipped, so the same files can be offered again.
+    """
+    offered = warehouse.spark.read.schema(INPUT_TABLES[table]).parquet(path)
+    key = list(TABLE_KEYS.get(table, offered.columns[:1]))
+    new = missing_from(warehouse.read(table), offered, key)
+    return _report_counts(warehouse, warehouse.commit(appends(**{table: new})))[table]
+
+
 def read_settings(warehouse: Warehouse) -> Settings:
     """The settings that the warehouse's own key and value rows give."""
     params = feed_rows(warehouse, "setting")

@@ -1,37 +1,26 @@
 """The job that applies the whole mixed queue of requests; see `tillworks.operators.replay`."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import money
-from tillworks.functions.retail import has_status
-from tillworks.functions.verdicts import is_accepted, outcome
-from tillworks.operators import (
-    fulfilment,
-    journals,
-    loyalty,
-    order_entry,
-    payments,
-    promotions,
-    purchasing,
-    receiving,
-    returns,
-    stock,
-)
-from tillworks.operators.documents import final_counters
+from tillworks.functions.verdicts import outcome
 from tillworks.operators.folding import CHUNK_ROWS
 from tillworks.operators.joins import overlay, union_all
 from tillworks.operators.line_specs import requests_for
-from tillworks.operators.replay import costs, settle
-from tillworks.operators.replay import stock as stock_replay
-from tillworks.operators.replay.orders import ORDER_ACTIONS, OrderQueue
+from tillworks.operators.loyalty import post_points
+from tillworks.operators.order_entry import NewOrders, create_orders
+from tillworks.operators.promotions import advance_counters, redemptions_of
+from tillworks.operators.receiving import at_last_cost
+from tillworks.operators.replay import effects, stock
+from tillworks.operators.replay.ledger import replay_journals
+from tillworks.operators.replay.orders import OrderQueue, requests_on_orders
+from tillworks.operators.replay.purchases import replay_purchases
+from tillworks.operators.replay.settle import settle
 from tillworks.operators.sequencing import highest
+from tillworks.operators.stock import is_large_variance
 from tillworks.plans.bookkeeping import (
     ACTIONS,
     REPLAY,
-    Changes,
     appends,
     last_counter,
     pending_requests,
@@ -45,14 +34,6 @@ from tillworks.sources.schemas import conform
 from tillworks.sources.warehouse import Warehouse
 
 
-class _Documents(NamedTuple):
-    """A part of the queue that is decided without regard to orders or stock."""
-
-    outcomes: DataFrame
-    counters: DataFrame
-    changes: Changes
-
-
 def replay_work_requests(
     warehouse: Warehouse, settings: Settings = DEFAULTS, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
@@ -64,237 +45,73 @@ def replay_work_requests(
     of any document it raised.
     """
     requests = stage(pending_requests(warehouse))
-    levels = warehouse.read("stock_levels")
-    (opened, queue), ledger, (buying, ordered, deliveries) = in_parallel(
+    levels, products, payments = warehouse.read_all("stock_levels", "products", "payments")
+    journals = warehouse.read_all("journals", "journal_lines")
+    purchases = warehouse.read_all("purchase_orders", "purchase_order_lines")
+    (opened, queue), ledger, buying = in_parallel(
         warehouse.spark,
         lambda: _open_orders(warehouse, requests, settings),
-        lambda: _keep_books(warehouse, requests),
-        lambda: _buy(warehouse, requests),
+        lambda: replay_journals(requests, *journals, last_counter(warehouse, "JNL")),
+        lambda: replay_purchases(
+            requests, *purchases, products, levels, last_counter(warehouse, "PO")
+        ),
     )
-    manual = _manual_stock_requests(requests)
-    settled = settle.settle(queue, levels, _stock_events(manual, ordered, deliveries), chunk_rows)
+    other_events = union_all(stock.manual_events(requests), buying.stock_events)
+    settled = settle(queue, levels, other_events, chunk_rows)
 
-    closing = settle.closing_orders(queue, settled)
-    lines = stage(closing.lines)
-    taken_back = returns.book_returns(
-        *settle.returns_as_priced_then(settled),
-        overlay(settled.lines, lines, "order_line_id"),
-        last_counter(warehouse, "RMA"),
-        settings,
-    )
-    money_changes, stock_changes = in_parallel(
-        warehouse.spark,
-        lambda: _money_changes(warehouse, queue, settled, taken_back.refunds, settings),
-        lambda: _stock_changes(warehouse, settled, taken_back.movements, deliveries, settings),
-    )
-    shipped = requests_for(settled.verdicts.where(is_accepted()), "SHIP")
-    shipments, shipment_lines = fulfilment.shipment_documents(
-        shipped.join(requests.select("request_id", "carrier", "tracking_no"), "request_id"),
-        settled.parcels,
-    )
-    order_changes = upserts(
-        order_headers=overlay(opened.orders, closing.orders, "order_id"),
-        order_lines=overlay(lines, taken_back.lines, "order_line_id"),
-        doc_counters=union_all(ledger.counters, buying.counters, taken_back.counters),
-    ) | appends(
-        shipments=shipments,
-        shipment_lines=shipment_lines,
-        returns=taken_back.returns,
-        return_lines=taken_back.return_lines,
-    )
+    last_ids = highest(payments, "payment_id"), last_counter(warehouse, "RMA")
+    sales = effects.order_effects(queue, settled, payments, *last_ids, settings)
+    redemptions = redemptions_of(settled.history.claims)
+    movements = effects.stock_ledger(settled, sales.returns.movements, buying.deliveries, products)
+    changes = upserts(
+        order_headers=overlay(opened.orders, sales.orders, "order_id"),
+        order_lines=sales.lines,
+        payments=sales.payments,
+        promotions=advance_counters(warehouse.read("promotions"), redemptions),
+        stock_levels=stock.closing_stock(levels, settled.steps),
+        purchase_orders=buying.orders,
+        purchase_order_lines=buying.lines,
+        products=at_last_cost(products, buying.deliveries),
+        journals=ledger.journals,
+        doc_counters=union_all(ledger.counters, buying.counters, sales.returns.counters),
+    )
+    changes |= appends(
+        redemptions=redemptions,
+        shipments=sales.shipments,
+        shipment_lines=sales.shipment_lines,
+        returns=sales.returns.returns,
+        return_lines=sales.returns.return_lines,
+        stock_ledger=movements,
+        stock_count_alerts=stock.counts(settled.steps).where(is_large_variance(settings)),
+        journal_lines=ledger.lines,
+    )
+    changes |= points_changes(post_points(warehouse.read("customers"), sales.points))
+
+    unknown = requests.where(~F.col("action").isin(*ACTIONS))
     decided = union_all(
-        _order_outcomes(opened, settled, taken_back),
-        _manual_stock_outcomes(manual, settled.steps),
-        ledger.outcomes,
+        opened.outcomes.selectExpr("*", "'NEW' AS order_status", "order_no AS doc_number"),
+        sales.outcomes,
+        stock.manual_outcomes(requests, settled.steps),
         buying.outcomes,
-        requests.where(~F.col("action").isin(*ACTIONS)).selectExpr(
-            "request_id", "'Unknown action' AS reject_reason"
-        ),
-    )
-    outcomes = requests.select("request_id", "action").join(
-        decided.select(outcome("order_id", "order_status", "doc_number")), "request_id"
-    )
-    changes = order_changes | money_changes | stock_changes | ledger.changes | buying.changes
+        ledger.outcomes,
+        unknown.selectExpr("request_id", "'Unknown action' AS reject_reason"),
+    ).select(outcome("order_id", "order_status", "doc_number"))
+    outcomes = requests.select("request_id", "action").join(decided, "request_id")
     return settle_requests(warehouse, REPLAY, outcomes, changes)
 
 
 def _open_orders(
     warehouse: Warehouse, requests: DataFrame, settings: Settings
-) -> tuple[order_entry.NewOrders, OrderQueue]:
-    """Open the new orders. A request that comes before its order is opened names no order."""
+) -> tuple[NewOrders, OrderQueue]:
     stored = warehouse.read("order_headers")
-    opened = order_entry.create_orders(
+    opened = create_orders(
         requests_for(requests, "CREATE_ORDER"),
         *warehouse.read_all("customers", "overflow_addresses"),
         highest(stored, "order_id"),
         settings,
     )
-    on_orders = (
-        requests.where(F.col("action").isin(*ORDER_ACTIONS))
-        .join(opened.orders.selectExpr("order_id", "request_id AS opened_by"), "order_id", "left")
-        .withColumn("order_id", F.expr("IF(request_id < opened_by, NULL, order_id)"))
-    )
     return opened, OrderQueue(
-        stage(on_orders),
+        stage(requests_on_orders(requests, opened.orders)),
         stored.unionByName(conform(opened.orders, stored.schema)),
         *warehouse.read_all("order_lines", "customers", "products", "promotions", "fx_rates"),
     )
-
-
-def _keep_books(warehouse: Warehouse, requests: DataFrame) -> _Documents:
-    stored, stored_lines = warehouse.read_all("journals", "journal_lines")
-    submitted = requests_for(requests, "POST_JOURNAL")
-    entries = stage(journals.judge_entries(submitted))
-    reversals = journals.judge_reversals(
-        requests_for(requests, "REVERSE_JOURNAL"), union_all(stored, entries.where(is_accepted()))
-    )
-    numbered = journals.number_entries(
-        union_all(entries, reversals), last_counter(warehouse, "JNL")
-    )
-    posted = numbered.where(is_accepted())
-    lines = journals.entry_lines(entries, submitted)
-    mirrored = journals.reversal_lines(numbered, union_all(stored_lines, lines))
-    backed_out = journals.reversed_by(union_all(stored, posted), numbered)
-    return _Documents(
-        numbered.selectExpr("request_id", "reject_reason", "journal_no AS doc_number"),
-        final_counters(numbered, "JNL"),
-        upserts(journals=overlay(posted, backed_out, "journal_id"))
-        | appends(journal_lines=union_all(lines, mirrored)),
-    )
-
-
-def _buy(warehouse: Warehouse, requests: DataFrame) -> tuple[_Documents, DataFrame, DataFrame]:
-    """Raise and receive purchase orders; also returns the lines ordered and the deliveries."""
-    products, levels = warehouse.read_all("products", "stock_levels")
-    raised = purchasing.create_purchase_orders(
-        requests_for(requests, "CREATE_PO"), products, levels, last_counter(warehouse, "PO")
-    )
-    stored, stored_lines = warehouse.read_all("purchase_orders", "purchase_order_lines")
-    new, new_lines = raised.orders.select(stored.columns), raised.lines.select(stored_lines.columns)
-    all_lines = union_all(stored_lines, new_lines)
-    received = receiving.receive_purchase_orders(
-        requests_for(requests, "RECEIVE_PO"), union_all(stored, new), all_lines, products, levels
-    )
-    inherited = costs.inherited_costs(raised.lines, all_lines, received.deliveries)
-    deliveries = stage(costs.recosted(received.deliveries, inherited))
-    line_key = ["purchase_order_id", "line_no"]
-    new_totals = (
-        costs.recosted(new_lines, inherited)
-        .groupBy("purchase_order_id")
-        .agg(money(F.expr("sum(unit_cost * qty_ordered)")).alias("new_total"))
-    )
-    changes = upserts(
-        purchase_orders=overlay(new, received.orders, "purchase_order_id")
-        .join(new_totals, "purchase_order_id", "left")
-        .withColumn("total_cost", F.coalesce("new_total", "total_cost")),
-        purchase_order_lines=costs.recosted(
-            overlay(new_lines, received.lines, line_key), inherited
-        ),
-        products=receiving.at_last_cost(products, deliveries),
-    )
-    outcomes = union_all(
-        raised.outcomes.selectExpr("request_id", "reject_reason", "po_number AS doc_number"),
-        received.outcomes.select(outcome()),
-    )
-    return _Documents(outcomes, raised.counters, changes), raised.lines, deliveries
-
-
-def _manual_stock_requests(requests: DataFrame) -> DataFrame:
-    return union_all(
-        requests_for(requests, "TRANSFER").withColumn(
-            "reject_reason", stock.transfer_reject_reason()
-        ),
-        requests_for(requests, "COUNT").withColumn("reject_reason", stock.count_reject_reason()),
-    )
-
-
-def _stock_events(manual: DataFrame, ordered: DataFrame, deliveries: DataFrame) -> DataFrame:
-    well_formed = manual.where(is_accepted())
-    legs = stock.transfer_legs(requests_for(well_formed, "TRANSFER"))
-    return union_all(
-        stock_replay.stock_events(legs, "TRANSFER", "change"),
-        stock_replay.stock_events(requests_for(well_formed, "COUNT"), "COUNT", "qty"),
-        stock_replay.stock_events(ordered, "CREATE_PO", "qty_ordered"),
-        stock_replay.stock_events(deliveries, "RECEIVE_PO", "units"),
-    )
-
-
-def _manual_stock_outcomes(manual: DataFrame, steps: DataFrame) -> DataFrame:
-    refused = steps.where("NOT granted AND qty < 0").select(
-        "request_id", F.lit(stock.NOT_COVERED).alias("refusal")
-    )
-    return manual.join(refused, "request_id", "left").select(
-        "request_id", F.coalesce("reject_reason", "refusal").alias("reject_reason")
-    )
-
-
-def _order_outcomes(
-    opened: order_entry.NewOrders, settled: settle.Settled, taken_back: returns.Returns
-) -> DataFrame:
-    shown = ["request_id", "reject_reason", "order_id"]
-    numbers = taken_back.returns.selectExpr("return_id AS request_id", "rma_number AS doc_number")
-    return union_all(
-        opened.outcomes.selectExpr(*shown, "'NEW' AS order_status", "order_no AS doc_number"),
-        settled.verdicts.where("action <> 'RETURN'").select(*shown, "order_status"),
-        settled.returns.selectExpr(*shown, "status AS order_status").join(
-            numbers, "request_id", "left"
-        ),
-    )
-
-
-def _money_changes(
-    warehouse: Warehouse,
-    queue: OrderQueue,
-    settled: settle.Settled,
-    refunds: DataFrame,
-    settings: Settings,
-) -> Changes:
-    """Payments, redemptions and loyalty points."""
-    stored = warehouse.read("payments")
-    accepted = settled.verdicts.where(is_accepted())
-    captured = queue.payments.join(accepted, "request_id", "left_semi")
-    booked = payments.book_payments(
-        union_all(captured.withColumn("status", F.lit("CAPTURED")), refunds),
-        highest(stored, "payment_id"),
-    )
-    given_back = (
-        union_all(stored, booked)
-        .where(has_status("CAPTURED"))
-        .join(requests_for(accepted, "CANCEL").where("paid_amount > 0"), "order_id", "left_semi")
-        .withColumn("status", F.lit("REFUNDED"))
-    )
-    postings = union_all(
-        loyalty.earnings(requests_for(accepted, "SHIP"), settings), booked.where(
-            "txn_type = 'REDEEM'"
-        )
-    )
-    redemptions = promotions.redemptions_of(settled.history.claims)
-    return (
-        upserts(
-            payments=overlay(booked, given_back, "payment_id"),
-            promotions=promotions.advance_counters(warehouse.read("promotions"), redemptions),
-        )
-        | appends(redemptions=redemptions)
-        | points_changes(loyalty.post_points(warehouse.read("customers"), postings))
-    )
-
-
-def _stock_changes(
-    warehouse: Warehouse,
-    settled: settle.Settled,
-    restocked: DataFrame,
-    deliveries: DataFrame,
-    settings: Settings,
-) -> Changes:
-    uncosted = union_all(
-        fulfilment.shipping_movements(settled.parcels),
-        restocked,
-        stock_replay.manual_movements(settled.steps),
-    )
-    ledger = union_all(
-        costs.at_cost_of_the_time(uncosted, deliveries, warehouse.read("products")),
-        receiving.receipt_movements(deliveries),
-    )
-    alerts = stock_replay.counts(settled.steps).where(stock.is_large_variance(settings))
-    levels = stock_replay.closing_stock(warehouse.read("stock_levels"), settled.steps)
-    return appends(stock_ledger=ledger, stock_count_alerts=alerts) | upserts(stock_levels=levels)

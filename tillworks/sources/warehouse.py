@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -80,6 +80,8 @@ class Warehouse:
         self.root = root
         self._manifests = Folder(spark, f"{root}/_manifests")
         self._in_transaction = False
+        # Written folders never change, so each needs to be listed only once.
+        self._scan = lru_cache(maxsize=256)(partial(_scan, spark))
         if latest := next(self._manifests.names("*.json"), None):
             self._state = json.loads(self._manifests.read(latest))
         else:
@@ -168,8 +170,8 @@ class Warehouse:
 
     def _read_part(self, part: dict, schema: str, dates: Dates = None) -> DataFrame:
         if not part["date_column"]:
-            return self.spark.read.schema(schema).parquet(*part["paths"])
-        rows = self.spark.read.schema(f"{schema}, {_MONTH} date").parquet(*part["paths"])
+            return self._scan(schema, *part["paths"])
+        rows = self._scan(f"{schema}, {_MONTH} date", *part["paths"])
         if dates is not None:
             months = {day.replace(day=1) for day in dates}
             rows = rows.where(on_dates(_MONTH, months) & on_dates(part["date_column"], dates))
@@ -182,6 +184,10 @@ class Warehouse:
             self._state["tables"][name]["parts"] = [self._write(name, whole)[1]]
 
 
+def _scan(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def _part(
     path: str,
     keys: tuple[str, ...] = (),
