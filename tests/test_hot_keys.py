@@ -58,7 +58,7 @@ def test_a_running_total_over_one_key_is_shared_out(spark):
         tasks = summed.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("total = id")))
         sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == 20_000
-    assert max(sizes) < 20_000 / 3
+    assert max(sizes) < 20_000 / 8
 
 
 def test_joining_a_summary_back_splits_the_hot_key(spark):

@@ -89,8 +89,11 @@ def _scan(
     sliced = materialize(_sliced(rows.withColumns(values), [*by, *order]))
     earlier = (Window.unboundedPreceding, -1)
     within_slice = Window.partitionBy(_SLICE, *by).orderBy(*order).rowsBetween(*earlier)
-    scanned = sliced.withColumns({name: aggregate(name).over(within_slice) for name in values})
-    if partition_count(sliced) <= 1:
+    slices = max(partition_count(sliced), 1)
+    scanned = sliced.repartitionById(slices, _SLICE).withColumns(
+        {name: aggregate(name).over(within_slice) for name in values}
+    )
+    if slices == 1:
         return scanned.withColumns({n: combine(n, F.lit(None)) for n in values}).drop(_SLICE)
 
     across_slices = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(*earlier)
