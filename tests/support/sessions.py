@@ -9,13 +9,23 @@ from pyspark.sql import SparkSession
 
 from tillworks import build_session
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 def start_session() -> SparkSession:
-    """A session that splits even a handful of rows over partitions, as a cluster splits many."""
+    """A session that splits even a handful of rows over partitions, as a cluster splits many.
+
+    Compiling costs more than it saves on so few rows, so most of it is turned off. The time zone is
+    far from UTC to show that no result depends on it.
+    """
     spark = build_session(
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -77,6 +77,9 @@ def test_a_chain_of_duplicates_merges_in_twos_and_what_if_changes_nothing(wareho
     assert tuples(pairs) == [(n + 1, n) for n in range(1, 21, 2)]
     assert not (tmp_path / "out").exists()
 
+    cautious = duplicates.find_duplicates(warehouse.read("customers"), require_phone=True)
+    assert tuples(cautious) == [(n + 1, n, True, False) for n in range(1, 21, 2)]
+
 
 def test_addresses_too_many_for_one_row_overflow_and_are_still_found(spark, warehouse_of):
     def customer(number, kind):

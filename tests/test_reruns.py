@@ -6,9 +6,9 @@ from decimal import Decimal
 import pytest
 
 from tests.support.sessions import run_ahead
-from tests.support.tables import assert_same_rows, run_sql, staged, tuples
+from tests.support.tables import assert_same_rows, run_sql, staged, tuples, write_rows
 from tillworks import Warehouse
-from tillworks.plans import finance, inventory, loyalty, masters, nightly, orders, reports
+from tillworks.plans import finance, inventory, loading, loyalty, masters, nightly, orders, reports
 from tillworks.plans.bookkeeping import appends, pending_feed
 from tillworks.queries.batches_sql import NIGHTLY_BATCH
 
@@ -174,3 +174,32 @@ def test_a_refresh_rebuilds_the_days_of_changed_orders_and_keeps_old_snapshots(w
         reports.refresh_reports(warehouse, DAY)
     assert tuples(warehouse.read("daily_sales"), "summary_date") == [(date(2021, 3, 1),)]
     assert tuples(warehouse.read("inventory_snapshot"), "snapshot_date") == [(earlier,), (DAY,)]
+
+
+def test_an_import_can_leave_orders_new_and_date_them_today(warehouse_of):
+    line = {"customer_no": "C", "sku": "S", "qty": "2", "order_date_text": "2020-01-01"}
+    warehouse = warehouse_of(
+        customers=[{"customer_no": "C"}],
+        products=[{"sku": "S"}],
+        stock_levels=[{"product_id": 1, "qty_on_hand": 5}],
+        order_feed=[
+            line | {"external_order_ref": "A", "unit_price_text": "10"},
+            line | {"external_order_ref": "B"},
+            line,
+        ],
+    )
+    imported = orders.import_orders(warehouse, DAY, auto_confirm=False, feed_dates=False)
+    assert tuples(imported, "order_date", "status", "qty_allocated") == [(DAY, "NEW", 0)]
+    assert tuples(warehouse.read("rejected_lines"), "row_id", "reject_reason") == [
+        (2, "a line of the order has no price"),
+        (3, "missing order reference"),
+    ]
+
+
+def test_only_requests_that_are_new_are_added_and_applied(warehouse_of, tmp_path):
+    counts = [{"action": "COUNT", "warehouse_id": 1, "product_id": 1, "qty": n} for n in (7, 9)]
+    warehouse = warehouse_of(work_requests=counts[:1])
+    inventory.apply_stock_counts(warehouse)
+    write_rows(tmp_path / "new.parquet", "work_requests", counts)
+    assert loading.append_new_rows(warehouse, "work_requests", str(tmp_path / "new.parquet")) == 1
+    assert tuples(inventory.apply_stock_counts(warehouse), "request_id", "adjustment") == [(2, 2)]

@@ -211,6 +211,7 @@ class OrderQueue:
         )
 
     def _milestones(self, events: DataFrame, short: DataFrame) -> DataFrame:
+        """Each milestone is the first request that passes its checks, given the earlier ones."""
         is_confirmed = has_status("CONFIRMED") | _after("confirmed_at")
         covers = F.col("paid_amount") + F.col("order_amount") >= F.col("grand_total")
         firsts = events.groupBy("order_id").agg(
@@ -306,13 +307,13 @@ class OrderQueue:
 
 
 def _has_lines() -> Column:
+    """Whether the order had a line by this request; only stored lines give a discount sum."""
     return F.isnotnull("lines_discount") | _after("first_addition")
 
 
 def _has_unshipped() -> Column:
-    return is_true("has_unshipped") | is_true(
-        F.expr("first_unshipped < least(request_id, frozen_at)")
-    )
+    """Whether the order had anything to ship by this request, stored or added."""
+    return is_true(F.expr("has_unshipped OR first_unshipped < least(request_id, frozen_at)"))
 
 
 def _with_totals(events: DataFrame) -> DataFrame:
@@ -336,7 +337,6 @@ def _redeemed(claims: DataFrame, events: DataFrame) -> DataFrame:
     orders = _with_totals(events).select(
         "request_id", "requested_utc", order_day().alias("order_date"), "subtotal"
     )
-    judged = claims.join(orders, "request_id").withColumn(
-        "reject_reason", promotions.claim_reject_reason()
-    )
+    reason = promotions.claim_reject_reason()
+    judged = claims.join(orders, "request_id").withColumn("reject_reason", reason)
     return promotions.redeem_in_sequence(judged, "request_id")

@@ -16,9 +16,10 @@ from datetime import date
 from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.dates import Dates, month_start, on_dates
+from tillworks.functions.dates import Dates, on_dates
 from tillworks.session import in_parallel, prepare, scratch_path
 from tillworks.sources.files import Folder
 from tillworks.sources.schemas import DECLARED_TABLES, INPUT_TABLES, conform
@@ -29,7 +30,9 @@ from tillworks.sources.tables import table_path
 MAX_UPSERTS = 6
 MAX_PARTS = 64
 
-_MONTH = "partition_month"
+# Tables that are written by date hold a few rows per day, so a folder per day would fill them with
+# tiny files. They get a folder per year, sorted by date, and the manifest tracks the single dates.
+_YEAR = "partition_year"
 
 
 @dataclass(frozen=True)
@@ -160,9 +163,9 @@ class Warehouse:
         rows = conform(change.rows, schema) if schema else change.rows
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         if change.date_column:
-            by_month = rows.withColumn(_MONTH, month_start(change.date_column))
-            in_order = by_month.sortWithinPartitions(_MONTH, change.date_column)
-            in_order.write.partitionBy(_MONTH).parquet(path)
+            dated = rows.withColumn(_YEAR, F.year(change.date_column))
+            by_date = dated.sortWithinPartitions(_YEAR, change.date_column)
+            by_date.write.partitionBy(_YEAR).parquet(path)
         else:
             rows.write.parquet(path)
         part = _part(path, change.keys, change.date_column, change.dates)
@@ -171,11 +174,11 @@ class Warehouse:
     def _read_part(self, part: dict, schema: str, dates: Dates = None) -> DataFrame:
         if not part["date_column"]:
             return self._scan(schema, *part["paths"])
-        rows = self._scan(f"{schema}, {_MONTH} date", *part["paths"])
+        rows = self._scan(f"{schema}, {_YEAR} int", *part["paths"])
         if dates is not None:
-            months = {day.replace(day=1) for day in dates}
-            rows = rows.where(on_dates(_MONTH, months) & on_dates(part["date_column"], dates))
-        return rows.drop(_MONTH)
+            in_years = F.col(_YEAR).isin({day.year for day in dates})
+            rows = rows.where(in_years & on_dates(part["date_column"], dates))
+        return rows.drop(_YEAR)
 
     def _compact_if_fragmented(self, name: str) -> None:
         parts = self._parts(name)
