@@ -21,6 +21,7 @@ COSTS = ["41.40", "52.56", "79.34", "346.99", "144.04", "292.46", "162.26", "160
 
 MASTERS = {
     "config_params": ["default.warehouse.code,EAST,text,"],
+    "gl_accounts": ["1,1200,Owed to us,ASSET,1", "2,6100,Rent,EXPENSE,1"],
     "warehouses": ["1,WEST,West,US,0", "2,EAST,East,US,1"],
     "fx_rates": ["USD,EUR,2026-06-01,0.92", "USD,GBP,2026-06-01,0.79"],
     "customers": [
@@ -98,6 +99,7 @@ def test_entity_files_become_the_master_tables(built):
     ]
     stock = warehouse.read("stock_levels")
     assert tuples(stock, "warehouse_id", "warehouse_active") == [(1, False), (2, True)]
+    assert loading.read_settings(warehouse).accounts == ("1200", "6100")
 
 
 def test_marts_have_the_expected_rows_and_pass_their_tests(built):

@@ -32,9 +32,9 @@ def test_a_fed_rate_replaces_a_higher_stored_one(warehouse_of):
             staged("fx", **pair, rate_date="2025-01-02", rate=None),
         ],
     )
-    merged = fx.upsert_rates(
-        warehouse.read("fx_rates"), feeds.clean_fx_feed(feed_rows(warehouse, "fx"))
-    )
+    stored, feed = warehouse.read("fx_rates"), feeds.clean_fx_feed(feed_rows(warehouse, "fx"))
+    assert tuples(fx.upsert_rates(stored, feed, feed_wins=False), "rate") == [(Decimal("1.2"),)]
+    merged = fx.upsert_rates(stored, feed)
     assert tuples(fx.with_inverses(merged), "from_currency", "rate_priority", "rate") == [
         ("EUR", 0, Decimal("1.1")),
         ("USD", 1, Decimal("0.9090909091")),

@@ -8,19 +8,18 @@ from tillworks.functions.retail import at_cost, has_status, is_return_refund, or
 from tillworks.operators.documents import doc_number
 from tillworks.operators.fx import ANALYSIS_PLACES, RateBook
 from tillworks.operators.joins import union_all
-from tillworks.operators.journals import (
+from tillworks.operators.journals import SIDES, journal_balance
+from tillworks.operators.sequencing import number_rows
+from tillworks.operators.stock import with_costs
+from tillworks.settings import (
     ACCOUNTS,
     COST_OF_GOODS,
     INVENTORY,
     RECEIVABLES,
     REVENUE,
-    SIDES,
     SUSPENSE,
     TAX_PAYABLE,
-    journal_balance,
 )
-from tillworks.operators.sequencing import number_rows
-from tillworks.operators.stock import with_costs
 
 PAID_STATUSES = ("PAID", "SHIPPED", "COMPLETED")
 

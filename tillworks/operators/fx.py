@@ -30,13 +30,13 @@ def fed_rates(feed: DataFrame) -> DataFrame:
     return usable_rates(feed).groupBy(RATE_KEY).agg(F.max("rate").alias("rate"))
 
 
-def upsert_rates(rates: DataFrame, feed: DataFrame) -> DataFrame:
-    """The stored rates with the cleaned feed applied; the feed wins."""
+def upsert_rates(rates: DataFrame, feed: DataFrame, feed_wins: bool = True) -> DataFrame:
+    """The stored rates with a cleaned feed applied; unless `feed_wins`, a higher one stays."""
     offered = union_all(
         rates.withColumn("is_fed", F.lit(False)),
         usable_rates(feed).select(*RATE_KEY, "rate", F.lit(True).alias("is_fed")),
     )
-    fed = F.max(F.when(F.col("is_fed"), F.col("rate")))
+    fed = F.max(F.when(F.col("is_fed") & F.lit(feed_wins), F.col("rate")))
     return offered.groupBy(RATE_KEY).agg(F.coalesce(fed, F.max("rate")).alias("rate"))
 
 

@@ -12,15 +12,7 @@ from tillworks.functions.verdicts import first_reason, is_accepted, is_missing
 from tillworks.operators.documents import doc_number, number_accepted
 from tillworks.operators.joins import join_summary, union_all
 from tillworks.operators.line_specs import spec_items
-
-# The chart of accounts.
-RECEIVABLES = "1200"
-INVENTORY = "1300"
-TAX_PAYABLE = "2200"
-REVENUE = "4000"
-COST_OF_GOODS = "5000"
-SUSPENSE = "9999"
-ACCOUNTS = (RECEIVABLES, INVENTORY, TAX_PAYABLE, REVENUE, COST_OF_GOODS, SUSPENSE)
+from tillworks.settings import DEFAULTS, Settings
 
 SIDES = ("debit_amount", "credit_amount")
 LINE_COLUMNS = ["journal_id", "line_no", "entry_date", "source", "account_code", *SIDES]
@@ -36,14 +28,14 @@ def submitted_lines(requests: DataFrame) -> DataFrame:
     )
 
 
-def _postable_lines(requests: DataFrame) -> DataFrame:
-    return submitted_lines(requests).where(F.col("account_code").isin(*ACCOUNTS))
+def _postable_lines(requests: DataFrame, settings: Settings) -> DataFrame:
+    return submitted_lines(requests).where(F.col("account_code").isin(*settings.accounts))
 
 
-def judge_entries(requests: DataFrame) -> DataFrame:
+def judge_entries(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each submitted entry with its totals and `reject_reason`; unknown accounts do not count."""
     sums = (
-        _postable_lines(requests)
+        _postable_lines(requests, settings)
         .groupBy("journal_id")
         .agg(F.count("*").alias("line_count"), *(total(side).alias(side) for side in SIDES))
     )
@@ -60,9 +52,12 @@ def judge_entries(requests: DataFrame) -> DataFrame:
     )
 
 
-def entry_lines(entries: DataFrame, requests: DataFrame) -> DataFrame:
+def entry_lines(
+    entries: DataFrame, requests: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The lines of the accepted entries."""
-    return _postable_lines(requests).join(entries.where(~is_accepted()), "journal_id", "left_anti")
+    refused = entries.where(~is_accepted())
+    return _postable_lines(requests, settings).join(refused, "journal_id", "left_anti")
 
 
 def judge_reversals(requests: DataFrame, journals: DataFrame) -> DataFrame:
@@ -151,6 +146,7 @@ def trial_balance(lines: DataFrame) -> DataFrame:
     months = lines.groupBy(month_start("entry_date").alias("month_start"), "account_code").agg(
         *(total(side).alias(side) for side in SIDES)
     )
+    # One row per calendar month, however busy the account is.
     to_date = Window.partitionBy("account_code").orderBy("month_start")
     balance = F.sum(F.col("debit_amount") - F.col("credit_amount")).over(to_date)
     return months.select(

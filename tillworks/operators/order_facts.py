@@ -135,7 +135,11 @@ def _merged_lines(quoted: DataFrame) -> DataFrame:
 
 
 def order_lines_fact(quoted: DataFrame, orders: DataFrame) -> DataFrame:
-    """The merged lines of the numbered orders. Fails rather than give two lines the same id."""
+    """The merged lines of the numbered orders.
+
+    An order with more than `MAX_FACT_LINES` products fails the job rather than repeat an id. Feed
+    lines are merged first, so that limit also bounds the window that numbers an order's lines.
+    """
     position = F.row_number().over(Window.partitionBy("order_id").orderBy("content_order"))
     too_long = F.concat(F.lit(f"More than {MAX_FACT_LINES} products on order "), ORDER_REF)
     line_no = F.when(position <= MAX_FACT_LINES, position).otherwise(F.raise_error(too_long))

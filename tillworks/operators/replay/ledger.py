@@ -10,6 +10,7 @@ from tillworks.operators.documents import final_counters
 from tillworks.operators.joins import overlay, union_all
 from tillworks.operators.line_specs import requests_for
 from tillworks.session import stage
+from tillworks.settings import Settings
 
 
 class Postings(NamedTuple):
@@ -22,17 +23,21 @@ class Postings(NamedTuple):
 
 
 def replay_journals(
-    requests: DataFrame, stored: DataFrame, stored_lines: DataFrame, last_counter: int
+    requests: DataFrame,
+    stored: DataFrame,
+    stored_lines: DataFrame,
+    last_counter: int,
+    settings: Settings,
 ) -> Postings:
     """Post and reverse entries, numbering both kinds in one sequence."""
     submitted = requests_for(requests, "POST_JOURNAL")
-    entries = stage(journals.judge_entries(submitted))
+    entries = stage(journals.judge_entries(submitted, settings))
     reversals = journals.judge_reversals(
         requests_for(requests, "REVERSE_JOURNAL"), union_all(stored, entries.where(is_accepted()))
     )
     numbered = journals.number_entries(union_all(entries, reversals), last_counter)
     posted = numbered.where(is_accepted())
-    lines = journals.entry_lines(entries, submitted)
+    lines = journals.entry_lines(entries, submitted, settings)
     return Postings(
         numbered.selectExpr("request_id", "reject_reason", "journal_no AS doc_number"),
         overlay(posted, journals.reversed_by(union_all(stored, posted), numbered), "journal_id"),

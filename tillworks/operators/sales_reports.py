@@ -86,6 +86,7 @@ def product_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
 
 
 def _top(revenue: DataFrame, key: str, name: str, count: int) -> DataFrame:
+    """Only the `count` best rows reach the window that ranks them."""
     order = [F.desc("net_revenue"), key]
     rank = F.row_number().over(Window.orderBy(order)).alias("revenue_rank")
     best = revenue.orderBy(order).limit(count)
@@ -178,6 +179,7 @@ def distinct_buyers(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
             F.hll_sketch_agg("customer_id", _BUYER_SKETCH_BITS).alias("sketch"),
         )
     )
+    # One row per calendar month, however much the category sells.
     month_number = F.year("month_start") * 12 + F.month("month_start")
     year_to_month = Window.partitionBy("category_id").orderBy(month_number).rangeBetween(-11, 0)
     return months.select(

@@ -100,8 +100,8 @@ def _scan(
     place = F.struct(_SLICE, *by).alias("_place")
     carries = {name: f"_carried_{name}" for name in values}
 
-    # Only a slice's first group can have begun in an earlier slice, so at most one row per slice
-    # is broadcast.
+    # A group has one row per slice here. Only a slice's first group can have begun in an earlier
+    # slice, so at most one row per slice is left to be broadcast.
     carried = (
         sliced.groupBy(_SLICE, *by)
         .agg(*(aggregate(name).alias(name) for name in values))

@@ -79,7 +79,8 @@ def current_memberships(raw: DataFrame) -> DataFrame:
         F.isnull("membership_id"), "membership_id",
         "row_id",
     )
-    current = greatest_per_key(raw.drop("loaded_utc"), ["customer_id"], rank)
+    members = raw.where(F.isnotnull("customer_id")).drop("loaded_utc")
+    current = greatest_per_key(members, ["customer_id"], rank)
     return current.select("customer_id", "guild_id", folded("tier").alias("guild_tier"))
 
 

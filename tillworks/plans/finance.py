@@ -26,15 +26,15 @@ class UnbalancedJournalError(ValueError):
     """A generated journal entry does not balance, so nothing was posted."""
 
 
-def post_journals(warehouse: Warehouse) -> DataFrame:
+def post_journals(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Number and post the entry of each POST_JOURNAL request that balances."""
     requests = pending_requests(warehouse, "POST_JOURNAL")
     entries = journals.number_entries(
-        journals.judge_entries(requests), last_counter(warehouse, "JNL")
+        journals.judge_entries(requests, settings), last_counter(warehouse, "JNL")
     )
-    changes = appends(
-        journals=entries.where(is_accepted()), journal_lines=journals.entry_lines(entries, requests)
-    ) | upserts(doc_counters=final_counters(entries, "JNL"))
+    lines = journals.entry_lines(entries, requests, settings)
+    changes = appends(journals=entries.where(is_accepted()), journal_lines=lines)
+    changes |= upserts(doc_counters=final_counters(entries, "JNL"))
     outcomes = entries.select(
         "request_id", "reject_reason", "journal_no", "line_count", *journals.SIDES
     )

@@ -134,7 +134,7 @@ def append_new_rows(warehouse: Warehouse, table: str, path: str) -> int:
 
 
 def read_settings(warehouse: Warehouse) -> Settings:
-    """The settings that the warehouse's own key and value rows give."""
+    """The settings that the warehouse's own key and value rows and chart of accounts give."""
     params = feed_rows(warehouse, "setting")
     if warehouse.has("staged_config_params"):
         params = union_all(params, warehouse.read("staged_config_params"))
@@ -144,6 +144,9 @@ def read_settings(warehouse: Warehouse) -> Settings:
     if warehouse.has("warehouses"):
         site = warehouse.read("warehouses").where(F.col("warehouse_code") == code).first()
         values["default_warehouse_id"] = site["warehouse_id"] if site else None
+    if warehouse.has("staged_gl_accounts"):
+        chart = warehouse.read("staged_gl_accounts").select("account_code").distinct()
+        values["accounts"] = tuple(sorted(code for (code,) in chart.dropna().collect()))
     by_method = {name.removeprefix("fee_").upper(): fee for name, fee in fees.items()}
     return Settings(settlement_fees=by_method, **values)
 

@@ -12,14 +12,14 @@ from tillworks.operators import feeds, order_facts, quality, sales_reports, stoc
 from tillworks.operators.customers import customer_master
 from tillworks.operators.daily_journals import sales_journal_lines
 from tillworks.operators.fx import upsert_rates
-from tillworks.operators.journals import ACCOUNTS, journal_balance
+from tillworks.operators.journals import journal_balance
 from tillworks.operators.loyalty import loyalty_accruals
 from tillworks.operators.products import product_master
 from tillworks.operators.quality import accepts, refers_to, required, unique
 from tillworks.plans.bookkeeping import control_totals, feed_rows, replacements
 from tillworks.plans.data_tests import ORDER_STATUSES, Findings, run_data_tests
 from tillworks.session import in_parallel, materialize
-from tillworks.settings import DEFAULTS, Settings
+from tillworks.settings import ACCOUNTS, DEFAULTS, Settings
 from tillworks.sources.warehouse import Warehouse
 
 # Each mart, and the column whose sum serves as its control total.

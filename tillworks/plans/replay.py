@@ -51,7 +51,7 @@ def replay_work_requests(
     (opened, queue), ledger, buying = in_parallel(
         warehouse.spark,
         lambda: _open_orders(warehouse, requests, settings),
-        lambda: replay_journals(requests, *journals, last_counter(warehouse, "JNL")),
+        lambda: replay_journals(requests, *journals, last_counter(warehouse, "JNL"), settings),
         lambda: replay_purchases(
             requests, *purchases, products, levels, last_counter(warehouse, "PO")
         ),

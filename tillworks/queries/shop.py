@@ -9,6 +9,21 @@ from tillworks.queries.feeds import raw_feed
 from tillworks.sources.warehouse import Warehouse
 
 
+def clean_shops(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop dimension: each shop's latest row, with its region and opening date."""
+    return shop.clean_shops(raw_feed(spark, folder, "shop"))
+
+
+def clean_shop_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop customer dimension: each customer's latest row, tidied and typed."""
+    return shop.clean_shop_customers(raw_feed(spark, folder, "shop_customer"))
+
+
+def current_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    """The one guild membership that each shop customer is reported under."""
+    return shop.current_memberships(raw_feed(spark, folder, "shop_membership"))
+
+
 def order_profitability(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shop order: revenue, payments, customer, guild membership and shop."""
     return load_order_profitability(Warehouse.scratch(spark, folder))

@@ -21,19 +21,39 @@ def _title(text: str) -> str:
 
 
 def _last_landed(name: str, key: str) -> str:
-    return f"(SELECT DISTINCT ON ({key}) * FROM {feed(name)} ORDER BY row_id DESC)"
+    return f"""(SELECT DISTINCT ON ({key}) * FROM {feed(name)}
+        WHERE {key} IS NOT NULL ORDER BY row_id DESC)"""
 
 
-_HOME = f"IF({_lower('c.home_region')} = 'nr', 'Northern Reaches', {_title('c.home_region')})"
+CLEAN_SHOPS = f"""
+SELECT shop_id, shop_name, city AS shop_city, {_title("region")} AS shop_region,
+       {day("raw.opened_at")} AS opened_at
+FROM {_last_landed("shop", "shop_id")} raw
+"""
+
+CLEAN_SHOP_CUSTOMERS = f"""
+SELECT customer_id, full_name AS customer_name, {_lower("email")} AS customer_email,
+       IF({_lower("raw.home_region")} = 'nr', 'Northern Reaches', {_title("raw.home_region")})
+           AS home_region,
+       {_title("raw.favored_discipline")} AS favored_discipline,
+       {day("raw.signed_up_at")} AS signed_up_at, {number("raw.birth_year", "INT")} AS birth_year
+FROM {_last_landed("shop_customer", "customer_id")} raw
+"""
+
+CURRENT_MEMBERSHIPS = f"""
+SELECT DISTINCT ON (customer_id) customer_id, guild_id, {_lower("tier")} AS guild_tier
+FROM {feed("shop_membership")} WHERE customer_id IS NOT NULL
+ORDER BY ifnull({day("valid_to")}, DATE '2999-12-31') DESC, {day("valid_from")} DESC NULLS FIRST,
+         membership_id DESC NULLS FIRST, row_id DESC
+"""
 
 # The order fact without `loaded_at`, which differs from run to run.
 SHOP_ORDERS = f"""
-SELECT order_id, customer_id, full_name AS customer_name, {_lower("email")} AS customer_email,
-       {_HOME} AS home_region, {_title("c.favored_discipline")} AS favored_discipline, guild_id,
-       {_lower("tier")} AS guild_tier, shop_id, shop_name, city AS shop_city,
-       {_title("region")} AS shop_region, {time("o.ordered_at")} AS ordered_at,
-       ({time("o.ordered_at")})::DATE AS ordered_date, {_lower("status")} AS order_status,
-       {_lower("channel")} AS order_channel, item_quantity, line_count, distinct_potions,
+SELECT order_id, customer_id, customer_name, customer_email, home_region, favored_discipline,
+       guild_id, guild_tier, shop_id, shop_name, shop_city, shop_region,
+       {time("o.ordered_at")} AS ordered_at, ({time("o.ordered_at")})::DATE AS ordered_date,
+       {_lower("status")} AS order_status, {_lower("channel")} AS order_channel,
+       item_quantity, line_count, distinct_potions,
        gross AS gross_revenue_copper, {_gold("gross")} AS gross_revenue_gold,
        discount AS discount_copper, {_gold("discount")} AS discount_gold,
        gross - discount AS net_revenue_copper, {_gold("gross - discount")} AS net_revenue_gold,
@@ -41,16 +61,12 @@ SELECT order_id, customer_id, full_name AS customer_name, {_lower("email")} AS c
        attempts AS payment_attempt_count,
        IF(successes > 0, 'paid', IF(order_status SIMILAR TO 'cancell?ed', 'cancelled', 'unpaid'))
            AS payment_state,
-       ({_HOME} = {_title("region")}) IS TRUE AS is_home_region_order
+       (home_region = shop_region) IS TRUE AS is_home_region_order
 FROM (SELECT *, {_whole("discount_copper")} AS discount
-      FROM {_last_landed("shop_order", "order_id")} WHERE order_id IS NOT NULL) o
-LEFT JOIN {_last_landed("shop_customer", "customer_id")} c USING (customer_id)
-LEFT JOIN {_last_landed("shop", "shop_id")} USING (shop_id)
-LEFT JOIN (
-    SELECT DISTINCT ON (customer_id) * FROM {feed("shop_membership")}
-    ORDER BY ifnull({day("valid_to")}, DATE '2999-12-31') DESC,
-             {day("valid_from")} DESC NULLS FIRST, membership_id DESC NULLS FIRST, row_id DESC)
-    USING (customer_id)
+      FROM {_last_landed("shop_order", "order_id")}) o
+LEFT JOIN ({CLEAN_SHOP_CUSTOMERS}) USING (customer_id)
+LEFT JOIN ({CURRENT_MEMBERSHIPS}) USING (customer_id)
+LEFT JOIN ({CLEAN_SHOPS}) USING (shop_id)
 LEFT JOIN (
     SELECT order_id, sum({_whole("quantity")})::BIGINT AS item_quantity, count(*) AS line_count,
            count(DISTINCT potion_sku) AS distinct_potions,

@@ -4,6 +4,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
 
+# The accounts that the daily journal entries post to.
+RECEIVABLES = "1200"
+INVENTORY = "1300"
+TAX_PAYABLE = "2200"
+REVENUE = "4000"
+COST_OF_GOODS = "5000"
+SUSPENSE = "9999"
+ACCOUNTS = (RECEIVABLES, INVENTORY, TAX_PAYABLE, REVENUE, COST_OF_GOODS, SUSPENSE)
+
 
 def _processor_fees() -> dict[str, Decimal]:
     return {"CARD": Decimal("0.029"), "PAYPAL": Decimal("0.034")}
@@ -11,7 +20,10 @@ def _processor_fees() -> dict[str, Decimal]:
 
 @dataclass(frozen=True)
 class Settings:
-    """Defaults, thresholds and fees. A payment method without a fee is settled free of charge."""
+    """Defaults, thresholds, fees, and the accounts that submitted journal entries may use.
+
+    A payment method without a fee is settled free of charge.
+    """
 
     default_warehouse_id: int | None = 1
     points_rate: Decimal = Decimal(1)
@@ -20,6 +32,7 @@ class Settings:
     count_alert_threshold: int = 25
     recon_tolerance: Decimal = Decimal("0.01")
     settlement_fees: Mapping[str, Decimal] = field(default_factory=_processor_fees)
+    accounts: tuple[str, ...] = ACCOUNTS
 
 
 DEFAULTS = Settings()
