@@ -11,6 +11,7 @@ from tests.support.tables import tuples
 from tillworks.operators.chains import follow_links
 from tillworks.operators.folding import draw_in_sequence
 from tillworks.operators.joins import join_summary
+from tillworks.operators.replay.stock import fold_stock
 from tillworks.operators.sequencing import highest, number_rows, totals_before, value_before
 
 
@@ -105,3 +106,18 @@ def test_draws_are_granted_as_a_loop_grants_them(spark, chunk_rows):
     )
     drawn = draw_in_sequence(table, "item", "site", chunk_rows)
     assert tuples(drawn, "request_id", "site", "granted", "balance") == expected
+
+
+def test_all_stock_quantities_carry_over_from_chunk_to_chunk(spark):
+    actions = ["CONFIRM", "CREATE_PO", "SHIP", "RECEIVE_PO", "CANCEL", "RETURN", "COUNT"]
+    events = spark.range(70).select(
+        F.col("id").alias("request_id"),
+        F.expr("TIMESTAMP_NTZ'2021-06-30' AS requested_utc"),
+        F.get(F.lit(actions), F.expr("int(id % 7)")).alias("action"),
+        *map(F.expr, ["id % 3 AS warehouse_id", "1L AS product_id", "id % 11 AS qty"]),
+    )
+    stock = spark.sql(
+        """VALUES (1L, 1L, 20L, 5L, 2L)
+           AS stock(warehouse_id, product_id, qty_on_hand, qty_allocated, qty_on_order)"""
+    )
+    assert tuples(fold_stock(stock, events, chunk_rows=25)) == tuples(fold_stock(stock, events))

@@ -22,6 +22,7 @@ from tillworks.operators.joins import greatest_per_key
 from tillworks.operators.sequencing import highest, totals_before
 from tillworks.session import materialize, scratch_path, stage
 
+# About as many steps of one group as a task folds in a few seconds.
 CHUNK_ROWS = 500_000
 
 _BATCH_ROWS = 10_000
@@ -64,8 +65,7 @@ class Fold:
         schema = to_arrow_schema(in_turn.schema)
 
         def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            for folded in batched(_take_in_turn(rows, *arguments), _BATCH_ROWS):
+            for folded in batched(_take_in_turn(_rows(batches), *arguments), _BATCH_ROWS):
                 yield pa.RecordBatch.from_pylist(list(folded), schema)
 
         return in_turn.mapInArrow(fold_partition, in_turn.schema)
@@ -95,6 +95,17 @@ class Fold:
         return spark.read.parquet(f"{folder}/folded", recursiveFileLookup=True)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as dicts. Going through NumPy is many times faster, but cannot keep nulls."""
+    for batch in batches:
+        columns = (
+            column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
+            for column in batch.columns
+        )
+        names = batch.schema.names
+        yield from (dict(zip(names, values)) for values in zip(*columns))
+
+
 def _take_in_turn(
     rows: Iterator[dict], group: str, account: str, balances: Sequence[str], rule: Rule
 ) -> Iterator[dict]:

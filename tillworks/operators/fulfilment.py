@@ -226,7 +226,7 @@ def cancellable(orders: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def cancel_orders(
-    requests: DataFrame, orders: DataFrame, lines: DataFrame, stock: DataFrame, payments: DataFrame
+    requests: DataFrame, orders: DataFrame, lines: DataFrame, payments: DataFrame, stock: DataFrame
 ) -> Cancellation:
     """Cancel unshipped orders, releasing their stock and refunding what was captured.
 

@@ -14,7 +14,7 @@ from tillworks.operators.documents import doc_number, number_accepted
 from tillworks.operators.fx import RateBook
 from tillworks.operators.joins import greatest_per_key, join_summary, matching, overlay, union_all
 from tillworks.operators.pricing import resolve_prices
-from tillworks.operators.sequencing import highest, number_rows, totals_before
+from tillworks.operators.sequencing import number_rows, totals_before
 from tillworks.operators.totals import recalc_totals
 from tillworks.session import in_parallel, materialize
 from tillworks.settings import DEFAULTS, Settings
@@ -170,15 +170,18 @@ def add_order_lines(
     customers: DataFrame,
     products: DataFrame,
     rates: DataFrame,
+    last_line_id: int,
 ) -> AddedLines:
-    """Add products to open orders. One that is already there gains quantity at its old price."""
+    """Add products to open orders. One that is already there gains quantity at its old price.
+
+    `lines` is checkpointed, so it should hold only the lines of the orders that the requests name.
+    """
     spark = requests.sparkSession
     quoted = quote_additions(requests, orders, customers, products, rates)
-    judged, stored, last_line_id = in_parallel(
+    judged, stored = in_parallel(
         spark,
         lambda: materialize(quoted.withColumn("reject_reason", addition_reject_reason())),
-        lambda: materialize(matching(lines, requests, "order_id")),
-        lambda: highest(lines, "order_line_id"),
+        lambda: materialize(lines),
     )
     additions = judged.where(is_accepted())
     steps = additions.selectExpr("request_id", "reject_reason", *_ORDER_PRODUCT, "qty AS gain")

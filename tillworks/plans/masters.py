@@ -17,7 +17,7 @@ from tillworks.plans.bookkeeping import (
     replacements,
     upserts,
 )
-from tillworks.session import materialize
+from tillworks.session import materialize, stage
 from tillworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -104,7 +104,7 @@ def fix_duplicate_customers(
     With `what_if`, change nothing and return the (source_id, target_id) pairs that would merge.
     """
     pairs = duplicates.find_duplicates(warehouse.read("customers"), require_phone)
-    merges = materialize(duplicates.resolve_merges(pairs))
+    merges = stage(duplicates.resolve_merges(pairs))
     if what_if:
         return merges
     merged = _apply_merges(warehouse, merges)
@@ -115,6 +115,6 @@ def fix_duplicate_customers(
 
 def merge_customers(warehouse: Warehouse, merges: DataFrame) -> DataFrame:
     """Apply hand-picked (source_id, target_id) merges, and return each with its reject reason."""
-    judged = materialize(duplicates.judge_merges(merges, warehouse.read("customers")))
+    judged = stage(duplicates.judge_merges(merges, warehouse.read("customers")))
     _apply_merges(warehouse, judged.where(is_accepted()))
     return judged

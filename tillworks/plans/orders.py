@@ -35,11 +35,23 @@ from tillworks.plans.bookkeeping import (
     upserts,
 )
 from tillworks.plans.loyalty import points_changes
-from tillworks.session import materialize
+from tillworks.session import materialize, stage
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.warehouse import Warehouse
 
 
+def _waiting(warehouse: Warehouse, action: str, *tables: str) -> list[DataFrame]:
+    """The waiting requests for an action, then each table's rows for the orders that they name.
+
+    A run usually concerns a small part of all orders. Once their ids are staged, Spark can see
+    that, and picks their rows out of the tables without shuffling the rest.
+    """
+    requests = pending_requests(warehouse, action)
+    named = stage(requests.select("order_id").distinct())
+    narrowed = (rows.join(named, "order_id", "left_semi") for rows in warehouse.read_all(*tables))
+    return [requests, *narrowed]
+
+
 def import_orders(
     warehouse: Warehouse,
     business_date: date,
@@ -96,8 +108,9 @@ def create_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFr
 def add_order_lines(warehouse: Warehouse) -> DataFrame:
     """Price, tax and add the line of each ADD_LINE request, and re-total the orders."""
     result = order_entry.add_order_lines(
-        pending_requests(warehouse, "ADD_LINE"),
-        *warehouse.read_all("order_headers", "order_lines", "customers", "products", "fx_rates"),
+        *_waiting(warehouse, "ADD_LINE", "order_headers", "order_lines"),
+        *warehouse.read_all("customers", "products", "fx_rates"),
+        highest(warehouse.read("order_lines"), "order_line_id"),
     )
     changes = upserts(order_headers=result.orders, order_lines=result.lines)
     return settle_requests(warehouse, "ADD_LINE", result.outcomes, changes)
@@ -106,8 +119,8 @@ def add_order_lines(warehouse: Warehouse) -> DataFrame:
 def redeem_promotions(warehouse: Warehouse) -> DataFrame:
     """Redeem the code of each APPLY_PROMO request, within its cap, and re-total the orders."""
     result = promotions.redeem_promotions(
-        pending_requests(warehouse, "APPLY_PROMO"),
-        *warehouse.read_all("order_headers", "order_lines", "products", "promotions"),
+        *_waiting(warehouse, "APPLY_PROMO", "order_headers", "order_lines"),
+        *warehouse.read_all("products", "promotions"),
     )
     changes = appends(redemptions=result.redemptions) | upserts(
         promotions=result.promotions, order_headers=result.orders, order_lines=result.lines
@@ -118,8 +131,8 @@ def redeem_promotions(warehouse: Warehouse) -> DataFrame:
 def confirm_orders(warehouse: Warehouse) -> DataFrame:
     """Reserve stock for the order of each CONFIRM request, and confirm or hold it."""
     result = fulfilment.confirm_orders(
-        pending_requests(warehouse, "CONFIRM"),
-        *warehouse.read_all("order_headers", "order_lines", "stock_levels"),
+        *_waiting(warehouse, "CONFIRM", "order_headers", "order_lines"),
+        warehouse.read("stock_levels"),
     )
     changes = upserts(order_headers=result.orders, stock_levels=result.stock)
     return settle_requests(warehouse, "CONFIRM", result.outcomes, changes)
@@ -128,8 +141,8 @@ def confirm_orders(warehouse: Warehouse) -> DataFrame:
 def capture_payments(warehouse: Warehouse) -> DataFrame:
     """Book the payment of each PAY request, and mark the orders that are now paid."""
     result = payments.capture_payments(
-        pending_requests(warehouse, "PAY"),
-        *warehouse.read_all("order_headers", "fx_rates"),
+        *_waiting(warehouse, "PAY", "order_headers"),
+        warehouse.read("fx_rates"),
         highest(warehouse.read("payments"), "payment_id"),
     )
     changes = appends(payments=result.payments) | upserts(order_headers=result.orders)
@@ -139,8 +152,8 @@ def capture_payments(warehouse: Warehouse) -> DataFrame:
 def ship_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Ship the order of each SHIP request, moving the stock and awarding loyalty points."""
     result = fulfilment.ship_orders(
-        pending_requests(warehouse, "SHIP"),
-        *warehouse.read_all("order_headers", "order_lines", "products", "stock_levels"),
+        *_waiting(warehouse, "SHIP", "order_headers", "order_lines"),
+        *warehouse.read_all("products", "stock_levels"),
         settings,
     )
     changes = (
@@ -158,8 +171,8 @@ def ship_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFram
 def cancel_orders(warehouse: Warehouse) -> DataFrame:
     """Cancel the order of each CANCEL request, releasing stock and refunding payments."""
     result = fulfilment.cancel_orders(
-        pending_requests(warehouse, "CANCEL"),
-        *warehouse.read_all("order_headers", "order_lines", "stock_levels", "payments"),
+        *_waiting(warehouse, "CANCEL", "order_headers", "order_lines", "payments"),
+        warehouse.read("stock_levels"),
     )
     changes = upserts(
         order_headers=result.orders, stock_levels=result.stock, payments=result.payments
@@ -170,8 +183,7 @@ def cancel_orders(warehouse: Warehouse) -> DataFrame:
 def process_returns(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Take back the goods of each RETURN request: refund, restock and claw back points."""
     result = returns.process_returns(
-        pending_requests(warehouse, "RETURN"),
-        *warehouse.read_all("order_headers", "order_lines"),
+        *_waiting(warehouse, "RETURN", "order_headers", "order_lines"),
         last_counter(warehouse, "RMA"),
         settings,
     )

@@ -75,8 +75,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size the planner can see.
 
-    Loops need this. A checkpoint keeps the size estimate of the joins behind it, and estimates that
-    are multiplied again in every pass soon take longer to compute than the data.
+    A checkpoint keeps the inflated size estimate of the joins behind it. That stops a small result
+    from being broadcast to a large table, and in a loop the estimates are multiplied again in every
+    pass until they take longer to compute than the data.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
