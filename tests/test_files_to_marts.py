@@ -173,8 +173,9 @@ def test_awkward_text_lands_unchanged_and_each_file_once(spark, tmp_path):
     drop("z_2021-01-01.csv", rows[:2])
     drop("a_2021-01-02.csv", rows[2:3])
     assert loading.land_raw_feeds(warehouse, str(tmp_path), layout) == {"landed_fx": 3}
-    drop("a_2021-01-03.csv", rows[3:])
+    drop("a 2021-01-03.csv", rows[3:])
     assert loading.land_raw_feeds(warehouse, str(tmp_path), layout) == {"landed_fx": 1}
+    assert loading.land_raw_feeds(warehouse, str(tmp_path), layout) == {"landed_fx": 0}
 
     landed = pending_feed(warehouse, "fx").drop("loaded_utc")
     assert tuples(landed) == [(number, *row) for number, row in enumerate(rows, 1)]

@@ -1 +1,5 @@
-"""Business logic from DataFrames to DataFrames. Operators never read or write a table."""
+"""Business logic from DataFrames to DataFrames.
+
+Operators never touch a warehouse. One that changes tables returns only the rows that it adds or
+changes. Those that number rows or reuse a result run when called, and checkpoint what they need.
+"""

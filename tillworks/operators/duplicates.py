@@ -76,13 +76,12 @@ def judge_merges(merges: DataFrame, customers: DataFrame) -> DataFrame:
     """Add a `reject_reason` to hand-picked (source_id, target_id) merges that cannot be applied."""
     merges = merges.select("source_id", "target_id").distinct()
     sources = merges.groupBy("source_id").agg(F.count("*").alias("targets"))
+    statuses = customers.select("customer_id", "status")
     judged = (
-        join_summary(merges, sources, "source_id")
+        merges.transform(join_summary, sources, "source_id")
         .transform(join_summary, sources.toDF("target_id", "onward_targets"), "target_id")
-        .join(
-            customers.selectExpr("customer_id AS source_id", "status AS was"), "source_id", "left"
-        )
-        .join(customers.selectExpr("customer_id AS target_id", "status"), "target_id", "left")
+        .join(statuses.toDF("source_id", "was"), "source_id", "left")
+        .join(statuses.toDF("target_id", "status"), "target_id", "left")
     )
     reason = first_reason(
         (F.expr("source_id = target_id"), "Cannot merge a customer into itself"),

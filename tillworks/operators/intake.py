@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_literal
 from tillworks.functions.money import or_zero
-from tillworks.functions.verdicts import first_reason, is_true
+from tillworks.functions.verdicts import is_true
 from tillworks.operators.joins import join_summary, union_all
 from tillworks.operators.order_facts import ORDER_REF, line_reject_reason
 
@@ -72,8 +72,8 @@ def schedule_releases(
     own_fault = line_reject_reason(
         is_true(F.col("customer_no_from") < horizon), is_true(F.col("sku_from") < horizon)
     )
-    held_up = first_reason((F.isnull(ORDER_REF), "missing order reference"))
-    reason = F.coalesce(own_fault, held_up.otherwise("waiting for the rest of its order"))
+    no_order = F.when(F.isnull(ORDER_REF), "missing order reference")
+    reason = F.coalesce(own_fault, no_order, F.lit("waiting for the rest of its order"))
     return join_summary(judged, releases, [ORDER_REF, "waiting_since"]).select(
         *waiting.columns,
         "released_on",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import or_zero, total
 from tillworks.functions.retail import at_cost, has_status
 from tillworks.functions.verdicts import first_reason, is_accepted, is_missing, outcome
-from tillworks.operators.joins import join_summary, matching, union_all
+from tillworks.operators.joins import join_summary, union_all
 from tillworks.operators.line_specs import spec_items
 from tillworks.operators.sequencing import totals_before
 from tillworks.operators.stock import apply_movements, movements_from
@@ -49,7 +49,7 @@ def receive_purchase_orders(
     requests = requests.selectExpr(
         "request_id", "requested_utc", f"target_request_id AS {_PO}", "line_spec"
     )
-    lines = matching(purchase_lines, requests, _PO).selectExpr(
+    lines = purchase_lines.selectExpr(
         *_LINE, "product_id", "unit_cost", "qty_ordered - qty_received AS outstanding"
     )
     items = materialize(
@@ -75,12 +75,11 @@ def receive_purchase_orders(
     per_request = deliveries.groupBy("request_id").agg(
         F.sum("units").alias("units"), total(at_cost("units")).alias("value")
     )
+    reason = F.when(F.expr("request_id > closed_by"), _CLOSED).otherwise(F.col("reject_reason"))
     outcomes = (
         judged.join(closings, _PO, "left")
         .join(per_request, "request_id", "left")
-        .withColumn(
-            "reject_reason", F.expr(f"IF(request_id > closed_by, '{_CLOSED}', reject_reason)")
-        )
+        .withColumn("reject_reason", reason)
         .select(
             outcome(
                 target_request_id=F.col(_PO),

@@ -15,6 +15,7 @@ from tillworks.operators.joins import missing_from, union_all
 from tillworks.operators.sequencing import highest
 from tillworks.plans.bookkeeping import (
     TABLE_KEYS,
+    Changes,
     appends,
     counters,
     feed_rows,
@@ -23,11 +24,11 @@ from tillworks.plans.bookkeeping import (
 )
 from tillworks.session import in_parallel, materialize
 from tillworks.settings import Settings
-from tillworks.sources.csv import CsvFormat, land_feed, read_typed
+from tillworks.sources.csv import CsvFormat, files_not_landed, land_feed, read_typed
 from tillworks.sources.files import Folder
 from tillworks.sources.master_files import ENTITY_FILES, TABLE_EXPORTS
 from tillworks.sources.schemas import INPUT_TABLES, ORDER_FEED_FIELDS, STAGED_FEED_FIELDS
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Warehouse, replace
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,10 @@ def _read_files(
 def load_master_files(
     warehouse: Warehouse, folder: str, layout: CsvFormat = CsvFormat()
 ) -> dict[str, int]:
-    """Replace the five master tables from their exports, `<table>.csv`; return the row counts."""
+    """Replace the five master tables from their exports, `<table>.csv`; return the row counts.
+
+    Exports hold no addresses, loyalty accounts or price lists; `load_entity_files` loads those too.
+    """
     tables = _read_files(warehouse, folder, TABLE_EXPORTS, layout)
     return _report_counts(warehouse, warehouse.commit(replacements(**tables)))
 
@@ -67,34 +71,30 @@ def load_entity_files(
     """
     files = _read_files(warehouse, folder, ENTITY_FILES, layout)
     with warehouse.transaction():
-        staged = warehouse.commit(
-            replacements(**{f"staged_{n}": rows for n, rows in files.items()})
-        )
-
-        def entities(*names: str) -> list[DataFrame]:
-            return [staged[f"staged_{name}"] for name in names]
-
-        customers, overflow = assembly.assemble_customers(
-            *entities("customers", "addresses", "loyalty_accounts")
-        )
-        unchanged = ("fx_rates", "warehouses", "categories", "suppliers")
-        warehouse.commit(
-            replacements(
-                customers=customers.withColumn("created_utc", moment(utc_now())),
-                overflow_addresses=overflow,
-                products=assembly.assemble_products(
-                    *entities(
-                        "products", "categories", "suppliers", "price_lists", "price_list_items"
-                    )
-                ),
-                stock_levels=assembly.assemble_stock(*entities("stock_levels", "warehouses")),
-                promotions=staged["staged_promotions"].withColumn("times_redeemed", F.lit(0)),
-                **dict(zip(unchanged, entities(*unchanged))),
-            )
-        )
+        staged = warehouse.commit({f"staged_{name}": replace(rows) for name, rows in files.items()})
+        warehouse.commit(_master_tables({name: staged[f"staged_{name}"] for name in files}))
     return _report_counts(warehouse, staged)
 
 
+def _master_tables(entities: Mapping[str, DataFrame]) -> Changes:
+    def of(*names: str) -> list[DataFrame]:
+        return [entities[name] for name in names]
+
+    customers, overflow = assembly.assemble_customers(
+        *of("customers", "addresses", "loyalty_accounts")
+    )
+    return replacements(
+        customers=customers.withColumn("created_utc", moment(utc_now())),
+        overflow_addresses=overflow,
+        products=assembly.assemble_products(
+            *of("products", "categories", "suppliers", "price_lists", "price_list_items")
+        ),
+        stock_levels=assembly.assemble_stock(*of("stock_levels", "warehouses")),
+        promotions=entities["promotions"].withColumn("times_redeemed", F.lit(0)),
+        **{name: entities[name] for name in ("fx_rates", "warehouses", "categories", "suppliers")},
+    )
+
+
 def land_raw_feeds(
     warehouse: Warehouse, folder: str, layout: CsvFormat = CsvFormat()
 ) -> dict[str, int]:
@@ -104,15 +104,11 @@ def land_raw_feeds(
     """
 
     def land(feed: str) -> DataFrame:
-        table = f"landed_{feed}"
-        rows = land_feed(
-            warehouse.spark,
-            f"{folder}/{feed}",
-            FEED_FIELDS[feed],
-            highest(feed_rows(warehouse, feed), "row_id"),
-            layout,
-            warehouse.read(table) if warehouse.has(table) else None,
-        )
+        table, files = f"landed_{feed}", f"{folder}/{feed}"
+        if warehouse.has(table):
+            files = files_not_landed(warehouse.spark, files, warehouse.read(table))
+        last_row_id = highest(feed_rows(warehouse, feed), "row_id")
+        rows = land_feed(warehouse.spark, files, FEED_FIELDS[feed], last_row_id, layout)
         arrival = F.coalesce(F.col("file_date").cast("timestamp_ntz"), moment(utc_now()))
         return rows.withColumns({"loaded_utc": arrival, "is_processed": F.lit(False)})
 

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillworks.functions.verdicts import is_accepted
 from tillworks.operators import feeds, order_facts, quality, sales_reports, stock_reports
 from tillworks.operators.customers import customer_master
 from tillworks.operators.daily_journals import sales_journal_lines
@@ -158,14 +159,12 @@ def _build_facts(
     validated = order_facts.validate_order_lines(feed, customers, products)
     quoted = materialize(order_facts.quote_lines(validated, rates))
     accepted = order_facts.number_orders(order_facts.accepted_orders(quoted, business_date))
+    promotions = warehouse.read("promotions")
+    verdicts = quoted.select("row_id", order_facts.ORDER_REF, "reject_reason")
     orders, lines, _ = _store(
         warehouse,
-        orders_fact=order_facts.orders_fact(
-            quoted, accepted, warehouse.read("promotions"), settings
-        ),
+        orders_fact=order_facts.orders_fact(quoted, accepted, promotions, settings),
         order_lines_fact=order_facts.order_lines_fact(quoted, accepted),
-        rejected_lines=quoted.select("row_id", order_facts.ORDER_REF, "reject_reason").dropna(
-            subset="reject_reason"
-        ),
+        rejected_lines=verdicts.where(~is_accepted()),
     )
     return [orders, lines]

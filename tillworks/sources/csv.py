@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.text import parse_date
-from tillworks.operators.joins import join_summary
 from tillworks.operators.sequencing import totals_before
-from tillworks.session import materialize
+from tillworks.session import materialize, stage
 from tillworks.sources.schemas import all_text
 
 _LAST_DATE_IN_PATH = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -34,7 +33,10 @@ class CsvFormat:
 
 
 def read_text(
-    spark: SparkSession, path: str, columns: Sequence[str], layout: CsvFormat = CsvFormat()
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Sequence[str],
+    layout: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """All files under a path, with every column as text."""
     return spark.read.csv(
@@ -58,19 +60,26 @@ def read_typed(
     )
 
 
+def files_not_landed(spark: SparkSession, path: str, landed: DataFrame) -> list[str]:
+    """The files under a path that no landed row came from. No file is opened to find out."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listed = files.selectExpr("path", "_metadata.file_path AS source_file")
+    new = listed.join(landed.select("source_file").distinct(), "source_file", "left_anti")
+    return [file.path for file in new.collect()]
+
+
 def land_feed(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: Sequence[str],
     last_row_id: int = 0,
     layout: CsvFormat = CsvFormat(),
-    landed_files: DataFrame | None = None,
 ) -> DataFrame:
     """A feed's files as text, with `source_file`, `file_date` and a `row_id` in arrival order.
 
     A file's date is the last yyyy-MM-dd in its path. Rows are numbered by that date, then by file
-    and position. Those of `landed_files` are skipped. A task reads each block of a file in order,
-    so only the blocks' row counts are sorted, not the rows.
+    and position. A task reads each block of a file in order, so only the blocks' row counts are
+    sorted, not the rows.
     """
     block = ["source_file", "block_start"]
     rows = materialize(
@@ -86,10 +95,8 @@ def land_feed(
         .agg(F.min("position").alias("first_position"), F.count("*").alias("size"))
         .withColumn("file_date", parse_date(F.regexp_extract("source_file", _LAST_DATE_IN_PATH, 1)))
     )
-    if landed_files is not None:
-        blocks = blocks.join(landed_files.select("source_file").distinct(), "source_file", "anti")
-    placed = totals_before(blocks, [], ["file_date", *block], earlier=F.col("size"))
+    placed = stage(totals_before(blocks, [], ["file_date", *block], earlier=F.col("size")))
     row_id = F.expr("position - first_position + earlier") + (last_row_id + 1)
-    return join_summary(rows, placed, block, "inner").select(
+    return rows.join(placed, block).select(
         row_id.alias("row_id"), "file_date", "source_file", *columns
     )
