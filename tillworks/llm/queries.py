@@ -1,9 +1,17 @@
 """Each operator as one call on a folder of corpus tables, with its production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import fertility, packing, sentence_pieces
+from tillworks.llm import (
+    fertility,
+    packing,
+    secret_scan,
+    sentence_pieces,
+    simhash,
+    toxicity,
+    weak_labels,
+)
 from tillworks.llm.tables import read_corpus_table
 
 
@@ -30,3 +38,46 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         *("base_failed", "kept"),
     ]
     return judged.select(*first, *judged.drop(*first).columns)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's score from a classifier that learns from heuristics alone."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return weak_labels.score_quality(docs, weak_labels.fit_quality_scorer(docs))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint, in hexadecimal, and its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def severity_model(spark: SparkSession, folder: str) -> toxicity.SeverityModel:
+    """The model of the folder's toxic flags, graded as mild, moderate and severe."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    return toxicity.fit_severity_model(docs, labels, split_flagged_into=3)
+
+
+def toxicity_severities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected severity, from 0 to 3, and whether it is toxic."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return toxicity.score_toxicity(docs, severity_model(spark, folder))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the base rules'."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    return secret_scan.scan_secrets(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -3,6 +3,7 @@
 A word is a run of anything but ASCII white space.
 """
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ from xxhash import xxh64_intdigest
 from tillworks.llm.ragged import Ragged
 
 WHITE_SPACE = b" \t\n\v\f\r"
+PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 # Characters that are common in markup and spam and rare in prose.
 SYMBOLS = b"#*$%&|<>"
 
