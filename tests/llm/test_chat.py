@@ -8,7 +8,9 @@ from tests.llm.samples import frame, prose, scrambled
 from tillworks.llm.chat import prefix_target_examples, read_turns, trained_text
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = ["<turn>", "</turn>", "</turn>\n", "\n", "&", "lt;", "amp;", "#10;", "<", "turn>", "😀", "\\"]
+HOSTILE = [
+    "<turn>", "</turn>", "</turn>\n", "\n", "&", "lt;", "amp;", "#10;", "<", "turn>", "😀", "\\"
+]
 
 
 def read_back(spark, rows, **options):

@@ -51,42 +51,16 @@ def prefix_target_examples(
         F.sort_array(F.collect_list(turn)).alias("turns")
     )
 
-    def rendered(turn: Column) -> Column:
-        return F.struct(
-            (turn["role"] == trained_role).alias("trained"),
-            F.concat(F.lit(TURN_START), _escape_role(turn["role"]), F.lit("\n")).alias("header"),
-            escape(turn["text"]).alias("body"),
-        )
-
-    def target(turn: Column, at: Column) -> Column:
-        body_end = F.col("ends")[at] - len(TURN_END)
-        trained = F.when(turn["trained"], F.length(turn["body"])).otherwise(0)
-        closes = F.lit(keep_unanswered) & (at + 1 == F.size("ends"))
-        return F.when(
-            turn["trained"] | closes,
-            F.struct(
-                (at + 1).cast("long").alias("n_turns"),
-                (body_end - trained).alias("loss_start"),
-                body_end.alias("loss_end"),
-            ),
-        )
-
-    written = F.transform("turns", lambda t: F.concat(t["header"], t["body"], F.lit(TURN_END)))
-    transcripts = (
-        conversations.withColumn("turns", F.transform("turns", rendered))
-        .withColumn("written", written)
-        .withColumn("ends", running_sums(F.transform("written", lambda w: F.length(w).cast("long"))))
-        .select(
-            "id",
-            F.array_join("written", "").alias("transcript"),
-            F.array_compact(F.transform("turns", target)).alias("targets"),
-        )
+    is_long = F.size("turns") > 2 * EXAMPLES_PER_BLOCK
+    short, long = (
+        _transcripts(conversations.where(which), trained_role, keep_unanswered)
+        for which in (~is_long, is_long)
     )
-    prefix = F.substring("transcript", F.lit(1), F.col("loss_end") + len(TURN_END))
+    prefix = F.substring("transcript", F.lit(1), F.col("loss_end") + len(TURN_END)).alias("text")
     return (
-        _in_blocks(transcripts)
+        short.unionByName(_in_blocks(long))
         .select("id", "transcript", F.inline("targets"))
-        .select(F.col("id").alias(id_col), "n_turns", prefix.alias("text"), "loss_start", "loss_end")
+        .select(F.col("id").alias(id_col), "n_turns", prefix, "loss_start", "loss_end")
     )
 
 
@@ -120,11 +94,52 @@ def _escape_role(role: Column) -> Column:
     return F.replace(escape(role), F.lit("\n"), F.lit("&#10;"))
 
 
+def _transcripts(conversations: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
+    """Each conversation's whole `transcript`, and the `targets` at which its examples end."""
+
+    def rendered(turn: Column) -> Column:
+        return F.struct(
+            (turn["role"] == trained_role).alias("trained"),
+            F.concat(F.lit(TURN_START), _escape_role(turn["role"]), F.lit("\n")).alias("header"),
+            escape(turn["text"]).alias("body"),
+        )
+
+    def target(turn: Column, at: Column) -> Column:
+        body_end = F.col("ends")[at] - len(TURN_END)
+        trained = F.when(turn["trained"], F.length(turn["body"])).otherwise(0)
+        closes = F.lit(keep_unanswered) & (at + 1 == F.size("ends"))
+        return F.when(
+            turn["trained"] | closes,
+            F.struct(
+                (at + 1).cast("long").alias("n_turns"),
+                (body_end - trained).alias("loss_start"),
+                body_end.alias("loss_end"),
+            ),
+        )
+
+    written = F.transform("turns", lambda t: F.concat(t["header"], t["body"], F.lit(TURN_END)))
+    return (
+        conversations.withColumn("turns", F.transform("turns", rendered))
+        .withColumn("written", written)
+        .withColumn(
+            "ends", running_sums(F.transform("written", lambda w: F.length(w).cast("long")))
+        )
+        .select(
+            "id",
+            F.array_join("written", "").alias("transcript"),
+            F.array_compact(F.transform("turns", target)).alias("targets"),
+        )
+    )
+
+
 def _in_blocks(transcripts: DataFrame) -> DataFrame:
-    """Deal out each transcript's targets, because its examples grow with the square of its turns."""
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(EXAMPLES_PER_BLOCK))
+    """Deal out each transcript's targets, as its examples grow with the square of its turns."""
+    firsts = F.sequence(
+        F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(EXAMPLES_PER_BLOCK)
+    )
     return (
         transcripts.select("*", F.explode_outer(firsts).alias("first"))
         .withColumn("targets", F.slice("targets", F.col("first"), EXAMPLES_PER_BLOCK))
         .repartition("id", "first")
+        .drop("first")
     )
