@@ -45,7 +45,9 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark, width):
 def test_the_sketch_grows_with_the_difference_and_not_with_the_text(spark):
     long = paragraphs(range(3000))
     rows = [(1, long, paragraphs(range(5, 3005))), (2, long, paragraphs(range(500, 3500)))]
-    widths = dict(compare_versions(frame(spark, rows, VERSIONS)).select("doc_id", "width").collect())
+    widths = dict(
+        compare_versions(frame(spark, rows, VERSIONS)).select("doc_id", "width").collect()
+    )
     assert widths[1] == WIDTH and 1000 / SECTIONS < widths[2] < 3000
 
 
@@ -54,7 +56,9 @@ def test_stored_fingerprints_are_bounded_and_can_be_subtracted(spark):
     prints = dict(fingerprint_documents(frame(spark, list(enumerate(texts)))).collect())
     assert prints[0].count("|") == SECTIONS * WIDTH and prints[3] == prints[4]
 
-    pairs = [(1, prints[0], prints[1]), (2, prints[0], prints[2]), (3, prints[3], "7"), (4, None, "7")]
+    pairs = [
+        (1, prints[0], prints[1]), (2, prints[0], prints[2]), (3, prints[3], "7"), (4, None, "7")
+    ]
     difference = fingerprint_difference(F.col("old_text"), F.col("new_text"))
     found = dict(frame(spark, pairs, VERSIONS).select("doc_id", difference).collect())
     assert found == {1: (*by_sets(1, *texts[:2])[1:3], WIDTH), 2: None, 3: None, 4: None}

@@ -155,12 +155,12 @@ def _summed(entries: Column) -> Column:
             return F.when(~F.shiftright(key, 32).eqNullSafe(following), at + 1)
 
         def total(start: Column, end: Column) -> Column:
-            first, rest = entry(keys[start]), F.slice(keys, start + 2, end - start - 1)
-            whole = F.aggregate(rest, first, lambda so_far, key: add(so_far, entry(key)))
-            return F.when(end == start + 1, first).otherwise(whole)
+            rest = F.sequence(start + 1, end - 1)
+            whole = F.aggregate(rest, entry(start), lambda so_far, at: add(so_far, entry(at)))
+            return F.when(end == start + 1, entry(start)).otherwise(whole)
 
-        def entry(key: Column) -> Column:
-            return entries[key.bitwiseAND(0xFFFFFFFF).cast("int")]
+        def entry(at: Column) -> Column:
+            return entries[keys[at].bitwiseAND(0xFFFFFFFF).cast("int")]
 
         return let(
             F.array_compact(F.transform(keys, ends_run)),
@@ -202,7 +202,9 @@ def _peeled(
 
     def peel(now: Column, cells: Column) -> Column:
         def alone(count: int) -> Column:
-            lone = F.filter(cells, lambda c: (c["count"] == count) & (c["check"] == _check(c["digest"])))
+            lone = F.filter(
+                cells, lambda c: (c["count"] == count) & (c["check"] == _check(c["digest"]))
+            )
             return F.array_distinct(lone["digest"])
 
         def take_out(removed: Column, added: Column) -> Column:
@@ -227,7 +229,9 @@ def _peeled(
 def _changes(outcome: Column) -> Column:
     """What a finished attempt has found."""
     sides = (F.sort_array(outcome[side]).alias(side) for side in ("removed", "added"))
-    return F.when(F.size(outcome["entries"]) == 0, F.struct(*sides, outcome["width"].alias("width")))
+    return F.when(
+        F.size(outcome["entries"]) == 0, F.struct(*sides, outcome["width"].alias("width"))
+    )
 
 
 def _written(cells: Column, width: int) -> Column:
