@@ -34,7 +34,9 @@ def least_reachable(nodes, links) -> dict:
 
 def components_by_all_pairs(keys: dict, distance: int) -> dict:
     pairs = combinations(keys, 2)
-    return least_reachable(keys, (p for p in pairs if (keys[p[0]] ^ keys[p[1]]).bit_count() <= distance))
+    return least_reachable(
+        keys, (p for p in pairs if (keys[p[0]] ^ keys[p[1]]).bit_count() <= distance)
+    )
 
 
 def flipped(rng, key: int, bits, count: int) -> int:
@@ -80,7 +82,7 @@ def test_odd_rows_and_near_copies(spark):
 
     kept = drop_near_duplicates(docs.select(sorted(docs.columns, reverse=True)))
     assert kept.columns == sorted(docs.columns, reverse=True)
-    expected = [(n, text) for n, text in rows if names.get(n) == n]
+    expected = {(n, text) for n, text in rows if names.get(n) == n}
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(expected)
 
 
@@ -90,5 +92,9 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_given_documents(spark, folders, corpus):
     keys = {doc.doc_id: simhash(doc.text) for doc in corpus().collect()}
-    expected = [(n, f"{keys[n]:016x}", name) for n, name in components_by_all_pairs(keys, 4).items()]
-    assert sorted(queries.simhash_components(spark, folders["sf0.001"]).collect()) == sorted(expected)
+    expected = [
+        (n, f"{keys[n]:016x}", name) for n, name in components_by_all_pairs(keys, 4).items()
+    ]
+    assert sorted(
+        queries.simhash_components(spark, folders["sf0.001"]).collect()
+    ) == sorted(expected)

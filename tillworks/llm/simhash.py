@@ -36,8 +36,8 @@ def near_duplicate_groups(
     the least id, an integer, that links lead to. Copies are folded into one key before the search.
     `node_size` bounds a task's share of the search and does not change the result.
 
-    Null and wordless texts have the fingerprint 0 and link like any other. A long text counts whole.
-    Every row gives one row; a null id never names a component that has another id.
+    Null and wordless texts have the fingerprint 0 and link like any other. A long text counts
+    whole. Every row gives one row; a null id never names a component that has another id.
     """
     fingerprint = text_function(
         lambda texts: {"bits": fingerprints(texts, shingle_words).view(np.int64)}, "bits long"
@@ -66,26 +66,32 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The unchanged rows whose id names a component of `near_duplicate_groups`.
 
-    Documents are told apart by their id alone: rows that repeat a kept id all stay, and so do rows
-    without an id.
+    Documents are told apart by their id. Of rows that repeat a kept id and text, one stays. Rows
+    without an id all stay.
     """
     groups = near_duplicate_groups(
         docs, shingle_words, max_distance, id_col=id_col, text_col=text_col
     ).toDF("id", "fingerprint", "component_id")
-    others = (
+    is_copy = F.bool_and(F.col("id") != F.col("component_id"))
+    surplus = stage(
         groups.groupBy("id")
-        .agg(F.bool_and(F.col("id") != F.col("component_id")).alias("is_copy"))
-        .where("is_copy")
-        .select(F.col("id").alias(id_col))
+        .agg(is_copy.alias("is_copy"), F.count("id").alias("rows"))
+        .where("is_copy OR rows > 1")
+        .withColumnRenamed("id", id_col)
     )
-    return docs.join(stage(others), id_col, "left_anti").select(docs["*"])
+    kept = docs.join(surplus, id_col, "left_anti").select(docs["*"])
+    repeated = surplus.where("NOT is_copy")
+    if repeated.isEmpty():
+        return kept
+    repeats = docs.join(repeated, id_col, "left_semi").select(docs["*"])
+    return kept.union(repeats.dropDuplicates([id_col, text_col]))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """For each text, the bits that are set in the XXH64 hash of more than half of its shingles.
 
-    A to Z are lower-cased. A shingle is consecutive words joined by spaces, and repeats count. A text
-    with too few words is one shingle.
+    A to Z are lower-cased. A shingle is consecutive words joined by spaces, and repeats count. A
+    text with too few words is one shingle.
     """
     words = split_words(pc.ascii_lower(texts))
     spaced = pc.binary_join_element_wise(words.distinct.cast(pa.string()), "", " ")
