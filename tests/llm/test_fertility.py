@@ -18,14 +18,14 @@ WITH_LANGUAGE = "doc_id long, text string, lang string"
 COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 # Made-up prose.
-ENGLISH = """The harbour was quiet when we arrived, and most boats had already gone out for the night.
-A woman at the ticket office told us that the last ferry would leave in twenty minutes, so we bought
-bread and cheese from a stall and walked along the pier. Gulls followed us all the way, hoping for
-crumbs, while lights came on across the bay."""
-RUSSIAN = """Вечером мы вышли к реке и долго смотрели, как рыбаки собирают сети. Старик рассказал нам,
-что раньше здесь стояла мельница, а по субботам шумел большой рынок. Теперь остались только каменные
-ступени да несколько яблонь на склоне. Мы купили хлеба, сели на тёплую траву и слушали его истории,
-пока над водой не поднялся туман и в окнах не зажёгся свет."""
+ENGLISH = """The harbour was quiet when we arrived, and most boats had already gone out for the
+night. A woman at the ticket office told us that the last ferry would leave in twenty minutes, so
+we bought bread and cheese from a stall and walked along the pier. Gulls followed us all the way,
+hoping for crumbs, while lights came on across the bay."""
+RUSSIAN = """Вечером мы вышли к реке и долго смотрели, как рыбаки собирают сети. Старик рассказал
+нам, что раньше здесь стояла мельница, а по субботам шумел большой рынок. Теперь остались только
+каменные ступени да несколько яблонь на склоне. Мы купили хлеба, сели на тёплую траву и слушали
+его истории, пока над водой не поднялся туман и в окнах не зажёгся свет."""
 
 
 def counted(text):
@@ -51,7 +51,9 @@ def test_measures_are_those_of_the_vocabulary_with_fewest_tokens(spark):
     pieces = SentencePieceProcessor(model_proto=read_vocabulary(None, SENTENCEPIECE_FILE))
     byte_bpe = Tokenizer.from_buffer(read_vocabulary(None, BYTE_BPE_FILE))
     texts = [ENGLISH, RUSSIAN, None]
-    *judged, empty = sorted(judge_quality(frame(spark, [*enumerate(texts)]), lang_col=None).collect())
+    *judged, empty = sorted(
+        judge_quality(frame(spark, [*enumerate(texts)]), lang_col=None).collect()
+    )
     for row, text in zip(judged, texts):
         ids = min(pieces.encode(text), byte_bpe.encode(text).ids, key=len)
         equal = sum(math.comb(times, 2) for times in Counter(ids).values())
@@ -94,5 +96,7 @@ def test_no_documents_give_no_rows(spark):
 def test_bands_keep_the_good_documents_and_catch_most_junk(spark, folders, corpus):
     judged = queries.quality_verdicts(spark, folders["sf0.01"]).where("NOT base_failed")
     labelled = judged.join(corpus("labels", "sf0.01"), "doc_id")
-    kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(
+        labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect()
+    )
     assert kept[1] > 0.99 and kept[0] < 0.2

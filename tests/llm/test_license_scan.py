@@ -12,7 +12,7 @@ from tillworks.llm.license_templates import ALL_RIGHTS_RESERVED, PASSAGES, Templ
 FILES = "doc_id long, path string, text string"
 
 # A made-up file with a standard header.
-GPL_SOURCE = """/* Copyright Nobody. 
+GPL_SOURCE = """/* Copyright Nobody.
  * All rights reserved.
  *
  * This program is free software; you can redistribute it and/or
@@ -32,7 +32,9 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark):
         "./a//b/c/deep.c": (None, "MIT", "inherited", "a/LICENSE"),
         "a/b/main.c": (GPL_SOURCE, "GPL-2.0", "header", "a/b/main.c"),
         "a/b/long.txt": (apache, "Apache-2.0", "header", "a/b/long.txt"),
-        "a/v/COPYING.md": ("Released under the ISC License.", "ISC", "license file", "a/v/COPYING.md"),
+        "a/v/COPYING.md": (
+            "Released under the ISC License.", "ISC", "license file", "a/v/COPYING.md"
+        ),
         "a/v/licence": ("Released under the MIT License.", "MIT", "license file", "a/v/licence"),
         "a/v/w/y.c": ("", "ISC", "inherited", "a/v/COPYING.md"),
         "a/odd/LICENSE": ("Ask me first.", UNRECOGNISED, "license file", "a/odd/LICENSE"),

@@ -32,13 +32,17 @@ def test_each_stage_acts_on_the_decisions_of_its_operator(spark, folders, corpus
     scored = toxicity.score_toxicity(docs, severity_model(spark, folder))
     assert ids(civil) == ids(scored.where("NOT toxic"))
     assert ids(good) == ids(fertility.judge_quality(civil).where("kept"))
-    assert ids(distinct) == {row.component_id for row in simhash.near_duplicate_groups(good).collect()}
+    assert ids(distinct) == {
+        row.component_id for row in simhash.near_duplicate_groups(good).collect()
+    }
     with_secrets = ids(secret_scan.scan_secrets(distinct).where("size(spans) > 0"))
     assert with_secrets and ids(redacted.exceptAll(distinct)) == with_secrets
     assert secret_scan.scan_secrets(redacted).where("size(spans) > 0").isEmpty()
     assert redacted.where("n_chars != length(text)").isEmpty()
 
-    tokens, tokenizer = defaultdict(list), Tokenizer.from_buffer(read_vocabulary(None, BYTE_BPE_FILE))
+    tokens, tokenizer = defaultdict(list), Tokenizer.from_buffer(
+        read_vocabulary(None, BYTE_BPE_FILE)
+    )
     for piece in pieces.orderBy("start").collect():
         tokens[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
     texts = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in tokens.items()}

@@ -56,7 +56,9 @@ def test_trigrams_of_a_pattern(pattern, trigrams):
 
 
 def test_the_index_prunes_but_never_loses_a_match(spark):
-    patterns = ["abc", "ab?ca", "a(bc|cb)+a", "[ab]{3}c", "(?i)AB[bc]a*c", "(?:aab|c{3,})b", "^cab$"]
+    patterns = [
+        "abc", "ab?ca", "a(bc|cb)+a", "[ab]{3}c", "(?i)AB[bc]a*c", "(?:aab|c{3,})b", "^cab$"
+    ]
     texts = scrambled(400, "abcA", 12)
     postings = trigram_postings(frame(spark, list(enumerate(texts))))
     met = dict(matching_ids(postings, {p: trigram_query(p) for p in patterns}).collect())

@@ -1,7 +1,8 @@
 """Preparing text for language model training: filter, deduplicate, scan, format and pack.
 
 The operators take DataFrames and the names of the columns to work on. They return the id column and
-their own results, or else the input's columns and no others, so no input column can clash with them.
+their own results, or else the input's columns and no others, so no input column can clash with
+them.
 """
 
 import sys

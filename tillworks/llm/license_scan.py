@@ -44,7 +44,7 @@ def scan_licenses(
     """
     if not templates or not 0 < min_similarity <= 1:
         raise ValueError("There must be a template, and min_similarity must be above 0 and up to 1")
-    rows = files.select(id_col, path_col, F.coalesce(text_col, F.lit(""))).toDF("id", "path", "text")
+    rows = files.select(id_col, path_col, text_col).toDF("id", "path", "text").fillna({"text": ""})
     rarity, unseen = _inverse_frequencies(rows)
     vectors = stage(_template_vectors(rows, templates, rarity, unseen))
     located = stage(_with_passages(rows, _anchor_terms(vectors, min_similarity)))
@@ -112,7 +112,9 @@ def _template_vectors(
     counts = (
         rows.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(listed).alias("template", "entry"))
-        .select("template", F.col("entry")[0].alias("license"), F.explode(_terms(F.col("entry")[1])))
+        .select(
+            "template", F.col("entry")[0].alias("license"), F.explode(_terms(F.col("entry")[1]))
+        )
         .groupBy("template", "license", F.col("col").alias("term"))
         .count()
     )
@@ -153,7 +155,9 @@ def _with_passages(rows: DataFrame, anchors: list[str]) -> DataFrame:
     return rows.select(
         F.monotonically_increasing_id().alias("row"),
         *("id", "path"),
-        F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/").alias("directory"),
+        F.array_join(
+            F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/"
+        ).alias("directory"),
         is_license_file.alias("is_license_file"),
         F.when(anchored(text), F.array_distinct(F.filter(every, anchored))).alias("passages"),
     )
@@ -178,7 +182,9 @@ def _best_matches(
         .groupBy("key")
         .agg(
             F.sqrt(F.sum(weight * weight)).alias("length"),
-            F.collect_list(F.when(F.col("shared"), F.struct("term", weight.alias("weight")))).alias("of"),
+            F.collect_list(
+                F.when(F.col("shared"), F.struct("term", weight.alias("weight")))
+            ).alias("of"),
         )
     )
     cosine = F.round(F.sum(F.col("share") * F.col("weight") / F.col("length")), 9)

@@ -34,9 +34,9 @@ NOTICES = [
     "This work is licensed under {name}.",
 ]
 
-GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms
-of the GNU {kind} Public License as published by the Free Software Foundation, either version
-{version} of the License, or (at your option) any later version."""
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {kind} Public License as published by the Free Software Foundation, either
+version {version} of the License, or (at your option) any later version."""
 
 # Standard headers, and the title or grant that opens a licence's own text.
 PASSAGES = {
@@ -73,10 +73,10 @@ PASSAGES = {
     ],
     "MIT": [
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions:"""
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions:"""
     ],
     "MPL-2.0": [
         "Mozilla Public License Version 2.0",
@@ -89,7 +89,12 @@ PASSAGES = {
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 DEFAULT_TEMPLATES = (
-    *(Template(spdx, n.format(name=name)) for spdx in NAMES for name in NAMES[spdx] for n in NOTICES),
+    *(
+        Template(spdx, n.format(name=name))
+        for spdx in NAMES
+        for name in NAMES[spdx]
+        for n in NOTICES
+    ),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     *(Template(spdx, text) for spdx in PASSAGES for text in PASSAGES[spdx]),
     Template(ALL_RIGHTS_RESERVED, "All rights reserved."),

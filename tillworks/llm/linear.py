@@ -1,4 +1,4 @@
-"""What the linear text models share: sparse features, a bounded training sample and an optimiser."""
+"""What the linear text models share: sparse features, a bounded sample and an optimiser."""
 
 from collections import deque
 from collections.abc import Callable
@@ -54,7 +54,9 @@ class Weights:
     def score(self, spark: SparkSession, featurize: Featurizer, text: str | Column) -> Column:
         """The weighted sum of each text's features."""
         dense = per_worker(spark, lambda: np.bincount(self.features, self.values, self.width))
-        return text_function(lambda t: {"sum": featurize(t).dot(dense())}, "sum double")(text)["sum"]
+        return text_function(
+            lambda t: {"sum": featurize(t).dot(dense())}, "sum double"
+        )(text)["sum"]
 
 
 def training_sample(
@@ -62,8 +64,8 @@ def training_sample(
 ) -> DataFrame:
     """Up to `bound` of the `eligible` rows, each with the `text` of the document of its `id`.
 
-    They are chosen by a hash of the id, and so are the same under any partitioning. Of documents that
-    share an id, the greatest text is taken.
+    They are chosen by a hash of the id, and so are the same under any partitioning. Of documents
+    that share an id, the greatest text is taken.
     """
     if (total := eligible.count()) > bound:
         draw = F.pmod(F.xxhash64("id"), F.lit(total))

@@ -102,12 +102,11 @@ def pack_documents(
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with the `token_ids` found at its place."""
-    own = F.substring(
-        "token_ids", F.col("offset") * TOKEN.itemsize + 1, F.col("length") * TOKEN.itemsize
+    first, size = (F.col(name) * TOKEN.itemsize for name in ("offset", "length"))
+    pieces = sequences.select(
+        F.inline("pieces"), "sequence_id", F.col("cost").alias("sequence_cost"), "token_ids"
     )
-    return sequences.select(
-        "sequence_id", F.col("cost").alias("sequence_cost"), "token_ids", F.inline("pieces")
-    ).withColumn("token_ids", own)
+    return pieces.withColumn("token_ids", F.substring("token_ids", first + 1, size))
 
 
 def balance(lengths: list[int], capacity: int, cost: AttentionCost) -> list[Placement]:

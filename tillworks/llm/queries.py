@@ -16,7 +16,7 @@ from tillworks.llm.tables import read_corpus_table
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in 1024-token sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in 1024-token sequences, with its ids' checksum."""
     sequences = packing.pack_documents(read_corpus_table(spark, folder, "documents"))
     return packing.pieces_of(sequences).select(
         *("doc_id", "start", "length"),
@@ -31,7 +31,7 @@ def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's word counts and tokenizer fertility, and whether the quality rules keep it."""
+    """Each document's word counts and tokenizer fertility, and whether the rules keep it."""
     judged = fertility.judge_quality(read_corpus_table(spark, folder, "documents"))
     first = [
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),

@@ -1,7 +1,7 @@
 """Finding and redacting credentials in texts, with DataFrame functions only.
 
-A trigram index narrows each rule to the texts that can match it, and only those are verified. A rule
-without a mandatory trigram is tried on every text.
+A trigram index narrows each rule to the texts that can match it, and only those are verified. A
+rule without a mandatory trigram is tried on every text.
 """
 
 from collections.abc import Sequence
@@ -42,7 +42,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         value_group=2,
         min_length=6,
     ),
@@ -101,7 +102,10 @@ def redact_secrets(
     """
     redacted = _redacted(F.col("row")[text_col], F.col("spans"), mark)
     return _scanned(docs, rules, None, id_col, text_col).select(
-        *((redacted if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns)
+        *(
+            (redacted if name == text_col else F.col("row")[name]).alias(name)
+            for name in docs.columns
+        )
     )
 
 
@@ -147,12 +151,15 @@ def _matches(text: Column, place: int, rule: SecretRule) -> Column:
         return F.when(value >= rule.min_length, found)
 
     def located(matches: Column) -> Column:
-        steps = F.transform(matches, lambda m: F.length(m["gap"]).cast("long") + F.length(m["whole"]))
+        steps = F.transform(
+            matches, lambda m: F.length(m["gap"]).cast("long") + F.length(m["whole"])
+        )
         return F.array_compact(F.zip_with(matches, running_sums(steps), span)).cast(_SPANS)
 
     def spans(wholes: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(wholes))
-        values = F.regexp_extract_all(text, pattern, rule.value_group) if rule.value_group else wholes
+        group = rule.value_group
+        values = F.regexp_extract_all(text, pattern, group) if group else wholes
         matches = F.arrays_zip(gaps, wholes, values).cast(
             "array<struct<gap: string, whole: string, value: string>>"
         )

@@ -176,7 +176,9 @@ def _split(flagged: np.ndarray, wording: np.ndarray, grades: int) -> np.ndarray:
     return np.where(flagged, 1 + np.searchsorted(cuts, wording), 0)
 
 
-def _verdict(docs: DataFrame, model: SeverityModel, max_probability: float, text_col: str) -> Column:
+def _verdict(
+    docs: DataFrame, model: SeverityModel, max_probability: float, text_col: str
+) -> Column:
     score = model.weights.score(docs.sparkSession, word_features, text_col)
     exceeds = [logistic(score - threshold) for threshold in model.thresholds]
     return F.struct(

@@ -3,12 +3,13 @@
 Two nodes are walked down together. The bits in which their prefixes differ add up, and the pair is
 pruned, with all that lies under it, once they exceed the budget.
 
-Near the root a whole budget prunes almost nothing. So the key is cut into enough parts that any close
-pair differs in at most one bit of some part, and there is a trie for each part, which has that part
-at the top and allows it one error.
+Near the root a whole budget prunes almost nothing. So the key is cut into enough parts that any
+close pair differs in at most one bit of some part, and there is a trie for each part, which has
+that part at the top and allows it one error.
 
 The upper levels are walked by Spark joins, until both nodes of a pair are small enough for a task.
-A crowded corner of the key space is thus split deeper, and no task is given more than two such nodes.
+A crowded corner of the key space is thus split deeper, and no task is given more than two such
+nodes.
 """
 
 from collections.abc import Iterator
@@ -57,8 +58,8 @@ def hamming_links(keys: DataFrame, max_distance: int, node_size: int = NODE_SIZE
     """Links (`left`, `right`) between the `id`s of rows with distinct `key`s, both longs.
 
     Two ids are connected by links exactly when a chain of keys, each within `max_distance` bits of
-    the next, leads from one to the other. Each task reports only a spanning forest of what it finds,
-    so a dense cluster does not give all of its pairs.
+    the next, leads from one to the other. Each task reports only a spanning forest of what it
+    finds, so a dense cluster does not give all of its pairs.
     """
     if not 0 <= max_distance <= BITS or node_size < 1:
         raise ValueError(f"max_distance must be from 0 to {BITS}, and node_size positive")
@@ -72,13 +73,16 @@ def hamming_links(keys: DataFrame, max_distance: int, node_size: int = NODE_SIZE
     work = reduce(DataFrame.union, _small_node_pairs(_rotations(keys, budget), budget, node_size))
     # The rows are few but slow, so their number of partitions must not go by their size.
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return work.repartition(tasks, "trie", "left", "right").mapInArrow(walk, "left long, right long")
+    dealt = work.repartition(tasks, "trie", "left", "right")
+    return dealt.mapInArrow(walk, "left long, right long")
 
 
 def _rotations(keys: DataFrame, budget: Budget) -> DataFrame:
     """Each key once for each `trie`, rotated so that the trie's part comes first."""
     turns = (trie * budget.head_bits for trie in range(budget.tries))
-    rotated = (F.shiftleft("key", n).bitwiseOR(F.shiftrightunsigned("key", BITS - n)) for n in turns)
+    rotated = (
+        F.shiftleft("key", n).bitwiseOR(F.shiftrightunsigned("key", BITS - n)) for n in turns
+    )
     return keys.select("id", F.posexplode(F.array(*rotated)).alias("trie", "key"))
 
 
@@ -129,7 +133,8 @@ def _child_pairs(parents: DataFrame, nodes: DataFrame, depth: int, budget: Budge
         .where((F.col("left") != F.col("right")) | (left <= right))
         .where(budget.allows_column(left.bitwiseXOR(right)))
         .selectExpr(
-            "trie", "left_child AS left", "right_child AS right", "left_small AND right_small AS small"
+            *("trie", "left_child AS left", "right_child AS right"),
+            "left_small AND right_small AS small",
         )
     )
 
@@ -149,8 +154,8 @@ def _forest_of_pair(left: pa.Array, right: pa.Array | None, budget: Budget) -> p
 class _Trie:
     """A path-compressed binary trie over sorted distinct keys, as arrays indexed by node.
 
-    Node i < n is the leaf of key i. Node n + i is where keys i and i + 1 part. The keys under a node
-    run from `first` to `last`, and `mask` covers the prefix that they share.
+    Node i < n is the leaf of key i. Node n + i is where keys i and i + 1 part. The keys under a
+    node run from `first` to `last`, and `mask` covers the prefix that they share.
     """
 
     def __init__(self, keys: np.ndarray):

@@ -1,11 +1,10 @@
 """Boolean trigram queries for regular expressions, and an inverted index to run them on.
 
-A text can match `api_?key` only if it has "api" and "key" and either "pik" and "ike" or "pi_", "i_k"
-and "_ke". Such a condition is derived from the pattern (after Cox, 2012), so that the pattern itself
-need only be tried on the texts that meet it. Trigrams are ASCII and ignore case.
+A text can match `api_?key` only if it has "api" and "key" and either "pik" and "ike" or "pi_",
+"i_k" and "_ke". Such a condition is derived from the pattern (after Cox, 2012), so that the pattern
+itself need only be tried on the texts that meet it. Trigrams are ASCII and ignore case.
 """
 
-import re
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -32,7 +31,9 @@ class Query:
 
     def holds(self, has: Callable[[str], Column]) -> Column:
         """The query as a condition, given one for each trigram."""
-        parts = sorted(self.parts, key=lambda p: sorted(p.trigrams()) if isinstance(p, Query) else [p])
+        parts = sorted(
+            self.parts, key=lambda p: sorted(p.trigrams()) if isinstance(p, Query) else [p]
+        )
         tests = (p.holds(has) if isinstance(p, Query) else has(p) for p in parts)
         return reduce(lambda a, b: a & b if self.needs_all else a | b, tests, F.lit(self.needs_all))
 

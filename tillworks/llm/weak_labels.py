@@ -127,7 +127,9 @@ def fit_label_model(patterns: np.ndarray, times: np.ndarray, steps: int = 1000)
     good = (cast[:, :, GOOD].sum(axis=1) + 0.5) / ((patterns != ABSTAIN).sum(axis=1) + 1)
     for _ in range(steps):
         seen = np.einsum("tp,plv->tlv", times * np.array([1 - good, good]), cast) + 1
-        model = LabelModel((times @ good + 1) / (times.sum() + 2), seen / seen.sum(2, keepdims=True))
+        model = LabelModel(
+            (times @ good + 1) / (times.sum() + 2), seen / seen.sum(2, keepdims=True)
+        )
         before, added = model.evidence()
         previous, good = good, sigmoid(before + np.einsum("plv,lv->p", cast, added))
         if np.allclose(good, previous, rtol=0, atol=1e-9):

@@ -18,7 +18,9 @@ PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 # Characters that are common in markup and spam and rare in prose.
 SYMBOLS = b"#*$%&|<>"
 
-COUNT_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+COUNT_FIELDS = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+)
 
 
 class Words(NamedTuple):
