@@ -34,8 +34,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack into sequences of 1024 tokens; a row for each piece, with its place and its token ids."""
-    return packing.pieces_of(packing.pack_documents(docs))
+    """Pack into sequences of 1024 tokens; a row per piece, with its place, ids and checksum."""
+    pieces = packing.pieces_of(packing.pack_documents(docs))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
