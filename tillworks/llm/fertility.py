@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.ragged import Ragged
-from tillworks.llm.sentence_pieces import PieceCodec
+from tillworks.llm.sentence_pieces import LibraryPieceCodec
 from tillworks.llm.tasks import per_worker, text_function
 from tillworks.llm.vocabularies import (
-    BYTE_BPE_FILE,
+    BYTE_RANKS_FILE,
     SENTENCEPIECE_FILE,
-    ByteBpeEncoder,
+    RankedBytesEncoder,
     read_vocabulary,
 )
 from tillworks.llm.words import COUNT_FIELDS, basic_counts, split_words
@@ -82,7 +82,7 @@ class QualityRules:
     language_bands: Mapping[str, Band] | None = None
     script_bands: Mapping[str, Band] | None = None
     sentencepiece_path: str | None = None
-    byte_bpe_path: str | None = None
+    byte_ranks_path: str | None = None
 
 
 def judge_quality(
@@ -123,11 +123,8 @@ def drop_low_quality(
 
 def _verdict(docs: DataFrame, rules: QualityRules, text_col: str, lang_col: str | None) -> Column:
     pieces = read_vocabulary(rules.sentencepiece_path, SENTENCEPIECE_FILE)
-    byte_bpe = read_vocabulary(rules.byte_bpe_path, BYTE_BPE_FILE)
-    meter = per_worker(
-        docs.sparkSession,
-        lambda: _Meter({"sentencepiece": PieceCodec(pieces), "byte_bpe": ByteBpeEncoder(byte_bpe)}),
-    )
+    byte_bpe = read_vocabulary(rules.byte_ranks_path, BYTE_RANKS_FILE)
+    meter = per_worker(docs.sparkSession, lambda: _Meter(pieces, byte_bpe))
     seen = text_function(lambda texts: meter().measure(texts), _FIELDS)(text_col)
 
     scripts = SCRIPT_BANDS | dict(rules.script_bands or {})
@@ -163,7 +160,11 @@ def _band_of(key: Column, bands: Mapping[str, Band]) -> Column:
 class _Meter:
     """Takes the measures of a chunk of texts."""
 
-    def __init__(self, encoders: Mapping[str, PieceCodec | ByteBpeEncoder]):
+    def __init__(self, sentencepiece: bytes, byte_ranks: bytes):
+        encoders = {
+            "sentencepiece": LibraryPieceCodec(sentencepiece),
+            "byte_bpe": RankedBytesEncoder(byte_ranks),
+        }
         self._names = pa.array(list(encoders))
         self._encoders = [(encoder, encoder.fallback_ids()) for encoder in encoders.values()]
         self._script_of = np.full(0x110000, len(SCRIPT_RANGES), np.uint8)

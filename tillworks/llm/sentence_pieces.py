@@ -5,7 +5,7 @@ piece, which are the edges of a lattice; these are sorted by position and relaxe
 `sentencepiece` library only reads the model file and normalizes the text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
 _EDGES_AT_ONCE = 1 << 16
+# A model file is a protocol buffer, in which later fields win. These set `add_dummy_prefix` and
+# `remove_extra_whitespaces` of its `normalizer_spec` to false.
+_KEEP_SPACES_AS_THEY_ARE = b"\x1a\x04\x18\x00\x20\x00"
 
 
 def encode_documents(
@@ -125,12 +128,7 @@ class PieceCodec:
         added = b" " * self._adds_space
         return pa.array([t.removeprefix(added).decode(errors="replace") for t in texts], pa.string())
 
-    def fallback_ids(self) -> np.ndarray:
-        """Marks the ids that spell out a character in bytes, white space aside."""
-        spelling = [p for byte, p in self._byte_ids.items() if not bytes([byte]).isspace()]
-        return np.isin(np.arange(len(self._surfaces)), [self._unknown, *spelling])
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[list[int]]:
+    def _encode_words(self, words: list[bytes]) -> Iterable[list[int]]:
         text = SEPARATOR.join(words) + SEPARATOR
         last, start = self._path.relax(self._edges(text), len(text)), 0
         for word in words:
@@ -173,3 +171,19 @@ class PieceCodec:
         unknown = ids.values == self._unknown
         same_text = np.diff(ids.owners(), prepend=-1) == 0
         return ids.where(~(unknown & np.roll(unknown, 1) & same_text))
+
+
+class LibraryPieceCodec(PieceCodec):
+    """Leaves new words to the library, which gives the same ids sooner; for counting tokens."""
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        self._bare = SentencePieceProcessor(model_proto=model + _KEEP_SPACES_AS_THEY_ARE)
+
+    def fallback_ids(self) -> np.ndarray:
+        """Marks the ids that spell out a character in bytes, white space aside."""
+        spelling = [p for byte, p in self._byte_ids.items() if not bytes([byte]).isspace()]
+        return np.isin(np.arange(len(self._surfaces)), [self._unknown, *spelling])
+
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+        return self._bare.encode(words, num_threads=1)

@@ -1,5 +1,6 @@
 """Public vocabularies, and encoding that works out each distinct word only once."""
 
+import base64
 import json
 import os
 from array import array
@@ -8,13 +9,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tillworks.llm.ragged import Ragged
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
+# How the byte-level vocabularies split a text before they merge.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 WORD_ENDERS = b" \n.,"
 CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 64
@@ -79,15 +85,29 @@ class ByteBpeEncoder:
         cuts = _ends_of_words(utf8) if self._splits_words else utf8.bounds
         return self._cache.encode(utf8, cuts)
 
-    def fallback_ids(self) -> np.ndarray:
-        """Marks the ids that hold only a part of some character."""
-        alone = [[token] for token in range(self._tokenizer.get_vocab_size())]
-        return np.array(["�" in self._tokenizer.decode(ids) for ids in alone])
-
     def _encode_words(self, words: list[bytes]) -> Iterable[list[int]]:
         return (self._tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in words)
 
 
+class RankedBytesEncoder:
+    """The ids that a byte-level `tiktoken` rank file gives whole texts."""
+
+    def __init__(self, ranks: bytes):
+        entries = (line.split() for line in ranks.splitlines())
+        self._ids = {base64.b64decode(token): int(rank) for token, rank in entries}
+        encoding = Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ids, special_tokens={})
+        self._cache = WordCache(lambda words: map(encoding.encode_ordinary, map(bytes.decode, words)))
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        utf8 = Ragged.from_binary(texts)
+        return self._cache.encode(utf8, _ends_of_words(utf8))
+
+    def fallback_ids(self) -> np.ndarray:
+        """Marks the ids that hold only a part of some character."""
+        partial = [n for token, n in self._ids.items() if token.decode(errors="ignore").encode() != token]
+        return np.isin(np.arange(max(self._ids.values()) + 1), partial)
+
+
 def _splits_words(definition: dict) -> bool:
     """Whether the tokenizer itself always cuts between words, punctuation and white space."""
     splitter = definition["pre_tokenizer"] or {}
