@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -11,7 +12,14 @@ from tokenizers import Tokenizer
 from tests.llm.samples import frame, in_any_order, odd_rows, scrambled
 from tillworks.llm import queries
 from tillworks.llm.fertility import Band, QualityRules, drop_low_quality, judge_quality
-from tillworks.llm.vocabularies import BYTE_BPE_FILE, SENTENCEPIECE_FILE, read_vocabulary
+from tillworks.llm.sentence_pieces import LibraryPieceCodec
+from tillworks.llm.vocabularies import (
+    BYTE_BPE_FILE,
+    BYTE_RANKS_FILE,
+    SENTENCEPIECE_FILE,
+    RankedBytesEncoder,
+    read_vocabulary,
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 WITH_LANGUAGE = "doc_id long, text string, lang string"
@@ -47,6 +55,20 @@ def test_counts_of_odd_rows_match_a_plain_count(spark):
     assert in_any_order(judged.select("doc_id", *COUNTS).collect()) == in_any_order(expected)
 
 
+def test_cached_encoders_equal_the_libraries_even_on_a_huge_run_of_spaces():
+    model = read_vocabulary(None, SENTENCEPIECE_FILE)
+    byte_bpe = Tokenizer.from_buffer(read_vocabulary(None, BYTE_BPE_FILE))
+    texts = [*scrambled(1000), " " * 1_200_000 + "x"]
+    expected = {
+        LibraryPieceCodec(model): SentencePieceProcessor(model_proto=model).encode(texts),
+        RankedBytesEncoder(read_vocabulary(None, BYTE_RANKS_FILE)): [
+            byte_bpe.encode(text).ids for text in texts
+        ],
+    }
+    for encoder, ids in expected.items():
+        assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == ids
+
+
 def test_measures_are_those_of_the_vocabulary_with_fewest_tokens(spark):
     pieces = SentencePieceProcessor(model_proto=read_vocabulary(None, SENTENCEPIECE_FILE))
     byte_bpe = Tokenizer.from_buffer(read_vocabulary(None, BYTE_BPE_FILE))

@@ -1,8 +1,8 @@
 """Quality rules from how public vocabularies tokenize a text.
 
 Prose in a language takes a steady number of characters per token, seldom needs raw bytes, and
-spreads over many tokens. Encoded data and mojibake fail the first two tests; menus, tables and spam,
-where a few tokens make up much of the text, fail the third.
+spreads over many tokens. Encoded data and mojibake fail the first two tests; menus, tables and
+spam, where a few tokens make up much of the text, fail the third.
 """
 
 from collections.abc import Mapping, Sequence

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
@@ -40,8 +41,8 @@ def likely_cuts(texts: Ragged) -> np.ndarray:
 class WordCache:
     """Encodes texts word by word and remembers a bounded number of words.
 
-    The result does not depend on what is remembered. A full cache keeps only the words in use, so it
-    follows a corpus whose language changes.
+    The result does not depend on what is remembered. A full cache keeps only the words in use, so
+    it follows a corpus whose language changes.
     """
 
     def __init__(self, encode_words: Callable[[list[bytes]], Iterable[Sequence[int]]]):
@@ -95,8 +96,11 @@ class RankedBytesEncoder:
     def __init__(self, ranks: bytes):
         entries = (line.split() for line in ranks.splitlines())
         self._ids = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encoding = Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ids, special_tokens={})
-        self._cache = WordCache(lambda words: map(encoding.encode_ordinary, map(bytes.decode, words)))
+        self._splitting, self._whole = (
+            Encoding("ranks", pat_str=pattern, mergeable_ranks=self._ids, special_tokens={})
+            for pattern in (SPLIT_PATTERN, "(?s).+")
+        )
+        self._cache = WordCache(lambda words: map(self._encode_word, words))
 
     def encode(self, texts: pa.Array) -> Ragged:
         utf8 = Ragged.from_binary(texts)
@@ -104,9 +108,18 @@ class RankedBytesEncoder:
 
     def fallback_ids(self) -> np.ndarray:
         """Marks the ids that hold only a part of some character."""
-        partial = [n for token, n in self._ids.items() if token.decode(errors="ignore").encode() != token]
+        partial = [
+            n for token, n in self._ids.items() if token.decode(errors="ignore").encode() != token
+        ]
         return np.isin(np.arange(max(self._ids.values()) + 1), partial)
 
+    def _encode_word(self, word: bytes) -> list[int]:
+        if len(word) <= LONGEST_CACHED_WORD:
+            return self._splitting.encode_ordinary(word.decode())
+        # The library's own splitter runs out of stack on a very long run of white space.
+        parts = regex.findall(SPLIT_PATTERN, word.decode())
+        return [token for part in parts for token in self._whole.encode_ordinary(part)]
+
 
 def _splits_words(definition: dict) -> bool:
     """Whether the tokenizer itself always cuts between words, punctuation and white space."""
