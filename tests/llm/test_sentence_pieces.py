@@ -6,7 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.samples import FRAGMENTS, frame, in_any_order, odd_rows, scrambled
-from tillworks.llm import queries
+from tillworks.llm import queries, sentence_pieces
 from tillworks.llm.sentence_pieces import PieceCodec, decode_documents, encode_documents
 from tillworks.llm.suffix_array import Patterns, suffix_array
 from tillworks.llm.vocabularies import SENTENCEPIECE_FILE, read_vocabulary
@@ -34,7 +34,7 @@ def unigram_model(pieces: list[str]) -> bytes:
 
 @pytest.mark.parametrize("text", [b"a", b"banana", b"a" * 70, b"ab\x00" * 30 + b"\xfe"])
 def test_suffixes_are_sorted(text):
-    assert [text[at:] for at in suffix_array(text, 99)] == sorted(text[n:] for n in range(len(text)))
+    assert suffix_array(text, 99).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
 
 
 def test_every_occurrence_is_found():
@@ -45,7 +45,9 @@ def test_every_occurrence_is_found():
     assert sorted(zip(*Patterns(patterns).occurrences(text))) == sorted(expected)
 
 
-def test_a_merge_model_gives_the_ids_of_the_library(library):
+@pytest.mark.parametrize("window", [701, sentence_pieces.WINDOW_BYTES])
+def test_a_merge_model_gives_the_ids_of_the_library(library, monkeypatch, window):
+    monkeypatch.setattr(sentence_pieces, "WINDOW_BYTES", window)
     runs = [character * length + "x" for character in " =-.a" for length in range(40)]
     texts = scrambled(2000, [*FRAGMENTS, "▁", "<s>", "<0x0A>"]) + runs
     codec = PieceCodec(library.serialized_model_proto())

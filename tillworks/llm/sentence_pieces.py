@@ -25,7 +25,9 @@ SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
-_EDGES_AT_ONCE = 1 << 16
+# A text may have a dozen edges per byte, so a long one is indexed in overlapping windows.
+WINDOW_BYTES = 1 << 17
+
 # A model file is a protocol buffer, in which later fields win. These set `add_dummy_prefix` and
 # `remove_extra_whitespaces` of its `normalizer_spec` to false.
 _KEEP_SPACES_AS_THEY_ARE = b"\x1a\x04\x18\x00\x20\x00"
@@ -93,7 +95,9 @@ class PieceCodec:
             if not any(test(piece) for test in special)
         }
         self._unknown = reader.unk_id()
-        self._byte_ids = {int(reader.id_to_piece(p)[1:-1], 16): p for p in every if reader.is_byte(p)}
+        self._byte_ids = {
+            int(reader.id_to_piece(p)[1:-1], 16): p for p in every if reader.is_byte(p)
+        }
         self._adds_space = reader.normalize("a").startswith(SPACE_MARK)
 
         surfaces = [pieces.get(piece, "").encode() for piece in every]
@@ -126,7 +130,9 @@ class PieceCodec:
         parts = Ragged.from_binary(self._surfaces.take(np.where(known, ids.values, self._unknown)))
         texts = Ragged(parts.values, parts.bounds[ids.bounds]).to_binary().to_pylist()
         added = b" " * self._adds_space
-        return pa.array([t.removeprefix(added).decode(errors="replace") for t in texts], pa.string())
+        return pa.array(
+            [t.removeprefix(added).decode(errors="replace") for t in texts], pa.string()
+        )
 
     def _encode_words(self, words: list[bytes]) -> Iterable[list[int]]:
         text = SEPARATOR.join(words) + SEPARATOR
@@ -136,7 +142,17 @@ class PieceCodec:
             start += len(word) + 1
 
     def _edges(self, text: bytes) -> Edges:
-        """The pieces in the text by end and then start, and an edge over each character without."""
+        """The edges of the text's lattice, by end and then by start."""
+        overlap = max(self._lengths) + 4
+        for done in range(0, len(text), WINDOW_BYTES):
+            origin = max(done - overlap, 0)
+            edges = self._lattice(text[origin : done + WINDOW_BYTES + overlap])
+            edges[:2] += origin
+            first, last = np.searchsorted(edges[1], [done, done + WINDOW_BYTES], "right")
+            yield from zip(*edges[:, first:last].tolist())
+
+    def _lattice(self, text: bytes) -> np.ndarray:
+        """Sorted edges: each piece that occurs, and a filler over each character that is none."""
         starts, found = self._patterns.occurrences(text)
         pieces = self._searched[found]
         ends = starts + np.array(self._lengths)[pieces]
@@ -150,9 +166,7 @@ class PieceCodec:
         fillers = np.where(data[bare] == SEPARATOR[0], BREAK, self._unknown)
 
         edges = np.hstack([[starts, ends, pieces], [bare, bare_until[bare], fillers]])
-        order = np.argsort(edges[1] * len(data) + edges[0])
-        for at in range(0, len(order), _EDGES_AT_ONCE):
-            yield from zip(*edges[:, order[at : at + _EDGES_AT_ONCE]].tolist())
+        return edges[:, np.argsort(edges[1] * len(data) + edges[0])]
 
     def _trace_back(self, text: bytes, last: list[int | None], start: int, end: int) -> list[int]:
         backwards = []
