@@ -1,7 +1,7 @@
 """Sketches stay close to exact answers, and models beat their baselines on held-out periods."""
 
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -85,6 +85,26 @@ def test_demand_forecast_beats_naive_ones_without_seeing_the_future(spark, folde
     assert tuples(blind.drop("actual_units")) == tuples(result.drop("actual_units"))
 
 
+@pytest.mark.parametrize("has_turned", [True, False])
+def test_the_forecast_learns_whether_recent_sales_matter(warehouse_of, has_turned):
+    """Sales either moved from one product to the other half a year ago, or go to them in turns."""
+
+    def sold_in(period):
+        return 1 if (period <= 7 if has_turned else period % 2) else 2
+
+    periods = range(1, 30)
+    warehouse = warehouse_of(
+        stock_levels=[{"product_id": 1}, {"product_id": 2}],
+        order_headers=[{"order_date": datetime(2021, 6, 30) - timedelta(28 * n)} for n in periods],
+        order_lines=[{"order_id": n, "product_id": sold_in(n), "qty": 100} for n in periods],
+    )
+    tables = warehouse.read_all("stock_levels", "order_headers", "order_lines")
+    forecast = forecasting.demand_forecast(*tables, date(2021, 6, 30))
+    expected = {1: 100, 2: 0} if has_turned else {1: 50, 2: 50}
+    found = dict(tuples(forecast, "product_id", "forecast_units"))
+    assert found == pytest.approx(expected, abs=0.01)
+
+
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 def test_models_give_usable_numbers_on_little_or_no_history(spark, folders, tables):
     risks = reports.lapse_risk_model(spark, folders[tables]).collect()

@@ -6,10 +6,11 @@ finish, and the same history should always give the same scores.
 
 import math
 from datetime import date, timedelta
+from itertools import product
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -127,35 +128,38 @@ def _at_past_shares(totals: Row, target: int, level: float) -> list[Column]:
 
 
 def fit_demand_model(history: DataFrame, totals: Row) -> list[float]:
-    """How far to trust the short and the long lookback; without usable history, the long one.
+    """How far to trust the short and the long lookback, by least squares without negative weights.
 
     Demand varies about as much as its mean, so rows are weighted to keep a few best-sellers from
-    deciding the fit.
+    deciding the fit. Only when there is no history to learn from is the long lookback taken as it
+    is.
     """
-    long_run = [0.0] * (len(LOOKBACK_PERIODS) - 1) + [1.0]
 
     def example(target: int) -> Column:
         features = _at_past_shares(totals, target, totals[f"in_{target}"])
-        return F.struct(
-            F.array(features).alias("features"),
-            F.col(f"in_{target}").cast("double").alias("label"),
-            features[-1].alias("expected"),
-        )
-
-    training = (
-        history.select(F.inline(F.array(*map(example, TRAINING_PERIODS))))
-        .where("expected > 0")
-        .select(
-            array_to_vector(F.col("features")).alias("features"),
-            "label",
-            (1 / (1 + F.col("expected"))).alias("weight"),
-        )
+        return F.array(*features, F.col(f"in_{target}").cast("double"))
+
+    size = len(LOOKBACK_PERIODS)
+    x = F.col("example")
+    expected = x[size - 1]
+    sums = (F.sum(x[i] * x[j] / (1 + expected)) for i in range(size) for j in range(size + 1))
+    moments = (
+        history.select(F.explode(F.array(*map(example, TRAINING_PERIODS))).alias("example"))
+        .where(expected > 0)
+        .agg(*sums)
+        .first()
     )
-    if not training.agg(F.stddev("label")).collect()[0][0]:
-        return long_run
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-6)
-    weights = list(regression.fit(training).coefficients)
-    return weights if all(weight >= 0 for weight in weights) else long_run
+    if moments[0] is None:
+        return [0.0] * (size - 1) + [1.0]
+    moments = np.reshape(list(moments), (size, size + 1))
+    return _non_negative_fit(moments[:, :size], moments[:, size]).tolist()
+
+
+def _non_negative_fit(gram: np.ndarray, with_label: np.ndarray) -> np.ndarray:
+    """The best of the fits to each subset of the features that have no negative weight."""
+    subsets = map(np.array, product((0.0, 1.0), repeat=len(gram)))
+    fits = (used * (np.linalg.pinv(gram * np.outer(used, used)) @ with_label) for used in subsets)
+    return min((w for w in fits if (w >= 0).all()), key=lambda w: w @ gram @ w - 2 * w @ with_label)
 
 
 def demand_forecast(
