@@ -64,7 +64,10 @@ def daily_sales_as_billed(orders: DataFrame, lines: DataFrame, products: DataFra
 def daily_sales_summary(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per day, warehouse and category, with header discounts spread over the lines."""
     known = _with_product(lines, products)
-    headers = _dispatched(orders).join(order_gross(known), "order_id")
+    discounted = known.join(
+        _dispatched(orders).where("discount_total <> 0"), "order_id", "left_semi"
+    )
+    headers = _dispatched(orders).join(order_gross(discounted), "order_id", "left")
     share = or_zero(discount_share(F.col("order_gross")))
     return _daily(join_summary(known, headers, "order_id", "inner"), F.col("line_discount") + share)
 
