@@ -27,6 +27,7 @@ from tillworks.plans import (
     reports,
 )
 from tillworks.session import build_session
+from tillworks.sources.csv import CsvFormat
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import balances, order_intake
 from tillworks.streaming import masters as master_streams
@@ -48,6 +49,7 @@ JOBS: Sequence[Callable] = (
     masters.load_products,
     masters.audit_customer_load_parity,
     masters.fix_duplicate_customers,
+    masters.merge_customers,
     orders.import_orders,
     orders.create_orders,
     orders.add_order_lines,
@@ -59,6 +61,7 @@ JOBS: Sequence[Callable] = (
     orders.process_returns,
     orders.recalc_order_totals,
     orders.reprocess_orders,
+    orders.repair_chosen_orders,
     loyalty.build_loyalty_accruals,
     loyalty.post_loyalty,
     loyalty.enroll_and_retier_loyalty,
@@ -107,7 +110,9 @@ _OPTIONS = {
     bool: {"action": argparse.BooleanOptionalAction},
     str: {},
     FeedFolder: {"type": FeedFolder, "help": "folder that the feed's Parquet files arrive in"},
+    DataFrame: {"metavar": "PATH", "help": "a Parquet file or folder"},
 }
+_LINE_ENDS = {"detect": None, "lf": "\n", "crlf": "\r\n"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
             if name == "settings":
                 about = "use the warehouse's key and value settings instead of the defaults"
                 command.add_argument("--stored-settings", action="store_true", help=about)
+            elif parameter.annotation is CsvFormat:
+                about = "fields may hold line breaks; without, large files are split among tasks"
+                command.add_argument("--multiline", default=True, help=about, **_OPTIONS[bool])
+                command.add_argument("--line-end", choices=_LINE_ENDS, default="detect")
             elif parameter.annotation in _OPTIONS:
                 command.add_argument(
                     f"--{name.replace('_', '-')}",
@@ -145,6 +154,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(), options.pop("warehouse"), options.pop("source"))
     if options.pop("stored_settings", False):
         options["settings"] = loading.read_settings(warehouse)
+    if "line_end" in options:
+        options["layout"] = CsvFormat(options.pop("multiline"), _LINE_ENDS[options.pop("line_end")])
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.annotation is DataFrame:
+            options[name] = warehouse.spark.read.parquet(options[name])
     result = job(warehouse, **options)
     if isinstance(result, DataFrame):
         result.show()

@@ -1,6 +1,6 @@
 """Countries, their currencies and their sales tax."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import chain
 
@@ -8,18 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import TAX_RATE, or_zero
+from tillworks.settings import COUNTRIES, Country
 
 BASE_CURRENCY = "USD"
 
-# The countries traded in, and other names that customers give them.
-COUNTRY_NAMES = {
-    "US": "United States",
-    "GB": "United Kingdom",
-    "IE": "Ireland",
-    "DE": "Germany",
-    "FR": "France",
-    "CA": "Canada",
-}
+# Other names that customers give their countries.
 COUNTRY_ALIASES = {
     "US": ("USA", "America"),
     "GB": ("UK", "Britain", "England"),
@@ -27,9 +20,6 @@ COUNTRY_ALIASES = {
     "DE": ("Deutschland",),
 }
 
-# Countries whose currency is not the base currency.
-HOME_CURRENCIES = {"GB": "GBP", "IE": "EUR", "DE": "EUR", "FR": "EUR", "CA": "CAD"}
-
 # Sales tax by the customer's country, and the product categories that some countries exempt.
 TAX_RATES = {
     "GB": Decimal("0.20"),
@@ -49,26 +39,33 @@ def lookup(key: Column, values: Mapping[str, object]) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain(*values.items()))), key)
 
 
-def country_by_name(text: Column) -> Column:
+def country_by_name(text: Column, countries: Sequence[Country] = COUNTRIES) -> Column:
     """The code of a country given by official name or code, in any case; other text is kept."""
-    codes = {word.upper(): code for code, name in COUNTRY_NAMES.items() for word in (code, name)}
-    return F.coalesce(lookup(F.upper(text), codes), text)
+    words = ((word, c.code) for c in reversed(countries) for word in (c.code, c.name) if word)
+    return F.coalesce(lookup(F.lower(text), {word.lower(): code for word, code in words}), text)
 
 
 def normalize_country(text: Column) -> Column:
     """The code for a name or alias; any other two characters count as a code, the rest is null."""
     codes = {
         word.upper(): code
-        for code, name in COUNTRY_NAMES.items()
+        for code, name, *_ in COUNTRIES
         for word in (name, *COUNTRY_ALIASES.get(code, ()))
     }
     upper = F.upper(text)
     return F.coalesce(lookup(upper, codes), F.when(F.length(text) == 2, upper))
 
 
-def home_currency(country: Column) -> Column:
+def home_currency(country: Column, countries: Sequence[Country] = COUNTRIES) -> Column:
     """The currency that a country's customers and suppliers trade in."""
-    return F.coalesce(lookup(country, HOME_CURRENCIES), F.lit(BASE_CURRENCY))
+    currencies = {known.code: known.currency for known in reversed(countries)}
+    return F.coalesce(lookup(country, currencies), F.lit(BASE_CURRENCY))
+
+
+def region_of(country: Column, countries: Sequence[Country]) -> Column:
+    """The region that a country is listed under, if any."""
+    regions = {known.code: known.region for known in reversed(countries)}
+    return lookup(country, regions).cast("string")
 
 
 def base_tax_rate(country: Column) -> Column:

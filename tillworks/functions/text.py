@@ -58,3 +58,19 @@ def parse_date(text: Column | str) -> Column:
 def parse_time(text: Column | str) -> Column:
     """A day, optionally followed by a space or 'T' and HH:mm:ss."""
     return _parsed(text, _TIME, "timestamp_ntz")
+
+
+def parse_flag(text: Column | str) -> Column:
+    """1 or 0."""
+    return _parsed(text, r"\A[01]\z", "boolean")
+
+
+def parse_as(text: str, data_type: str) -> Column:
+    """The text parsed as a type is in files. Text stays as it is, and times may have fractions."""
+    if data_type in ("int", "bigint"):
+        return parse_integer(text, data_type)
+    if data_type.startswith("decimal"):
+        return parse_decimal(text, data_type)
+    if data_type == "timestamp_ntz":
+        return _parsed(text, _DAY, data_type)
+    return {"string": F.col, "date": parse_date, "boolean": parse_flag}[data_type](text)

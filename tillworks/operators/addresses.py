@@ -1,49 +1,26 @@
-"""Customer addresses.
-
-A customer's addresses are a list on its row. When merges would pile more onto one customer than a
-row should hold, those addresses are kept as rows of `overflow_addresses` instead.
-"""
+"""Customer addresses, which are a list on the customer's row however many there are."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.verdicts import is_true
-from tillworks.operators.joins import join_summary
-
-MAX_LISTED_ADDRESSES = 1000
 
 
-def list_addresses(
-    addresses: DataFrame, limit: int = MAX_LISTED_ADDRESSES
-) -> tuple[DataFrame, DataFrame]:
-    """Split address rows into one list per customer and the rows of customers over the limit."""
-    crowded = addresses.groupBy("customer_id").count().where(F.col("count") > limit)
+def list_addresses(addresses: DataFrame) -> DataFrame:
+    """Turn address rows into one sorted list of `addresses` per customer."""
     fields = F.struct(*addresses.drop("customer_id").columns)
-    lists = (
-        join_summary(addresses, crowded, "customer_id", "left_anti")
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list(fields)).alias("addresses"))
-    )
-    return lists, join_summary(addresses, crowded, "customer_id", "left_semi")
-
-
-def _shipping_rank(address: Column) -> Column:
-    """Sorts default shipping addresses first and then by id; null for any other address."""
-    ships = (address["address_type"] == "SHIP") & address["address_id"].isNotNull()
-    rank = F.struct(
-        (~is_true(address["is_default"])).alias("is_spare"), address["address_id"].alias("id")
-    )
-    return F.when(ships, rank)
-
-
-def with_ship_address(customers: DataFrame, overflow: DataFrame) -> DataFrame:
-    """Add `default_address_id`: where the customer's orders go unless they name an address."""
-    spilled = overflow.groupBy("customer_id").agg(
-        F.min(_shipping_rank(F.struct("address_id", "address_type", "is_default"))).alias("spilled")
-    )
-    listed = F.array_min(F.transform("addresses", _shipping_rank))
-    return (
-        customers.join(spilled, "customer_id", "left")
-        .withColumn("default_address_id", F.least(listed, "spilled")["id"])
-        .drop("spilled")
-    )
+    listed = F.sort_array(F.collect_list(fields)).alias("addresses")
+    return addresses.groupBy("customer_id").agg(listed)
+
+
+def default_ship_address() -> Column:
+    """The id of the customer's first shipping address, defaults first and then by id."""
+
+    def rank(address: Column) -> Column:
+        ships = (address["address_type"] == "SHIP") & address["address_id"].isNotNull()
+        is_spare = ~is_true(address["is_default"])
+        return F.when(
+            ships, F.struct(is_spare.alias("is_spare"), address["address_id"].alias("id"))
+        )
+
+    return F.array_min(F.transform("addresses", rank))["id"]

@@ -1,28 +1,46 @@
-"""Assembling the nested master tables from one table per entity."""
+"""Checking the keys of one table per entity, and assembling the nested master tables from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from tillworks.functions.money import or_zero
+from tillworks.functions.verdicts import first_reason, is_missing
 from tillworks.operators.addresses import list_addresses
-from tillworks.operators.joins import greatest_per_key
+from tillworks.operators.joins import join_summary
 from tillworks.sources.schemas import ADDRESS, LOYALTY, PRICE
 
+_MEASURE = "decimal(30,8)"
+
 
 def _names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names
 
 
+def judge_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Add a `reject_reason` to every row whose key is missing, even partly, or is not unique."""
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_holders")).where("_holders > 1")
+    reason = first_reason(
+        (is_missing(*key), "Missing key"), (F.isnotnull("_holders"), "Repeated key")
+    )
+    return join_summary(rows, repeated, key).select(*rows.columns, reason.alias("reject_reason"))
+
+
 def assemble_customers(
     customers: DataFrame, addresses: DataFrame, accounts: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Customers with their addresses and loyalty account, and the addresses that overflow."""
-    lists, overflow = list_addresses(addresses.select("customer_id", *_names(ADDRESS)))
-    loyalty = greatest_per_key(accounts, ["customer_id"], "loyalty_account_id").select(
-        "customer_id", F.struct(_names(LOYALTY)).alias("loyalty")
+) -> DataFrame:
+    """Customers with their addresses and the loyalty account that has the lowest id."""
+    lists = list_addresses(
+        addresses.select("customer_id", *_names(ADDRESS)).dropna(subset="customer_id")
     )
-    whole = customers.join(lists, "customer_id", "left").join(loyalty, "customer_id", "left")
-    return whole, overflow
+    loyalty = accounts.groupBy("customer_id").agg(F.min(F.struct(_names(LOYALTY))).alias("loyalty"))
+    return customers.join(lists, "customer_id", "left").join(loyalty, "customer_id", "left")
+
+
+def as_product_suppliers(suppliers: DataFrame) -> DataFrame:
+    """Suppliers under the names that their columns have on a product."""
+    names = {"country_code": "supplier_country", "is_active": "supplier_active"}
+    return suppliers.withColumnsRenamed(names)
 
 
 def assemble_products(
@@ -32,22 +50,57 @@ def assemble_products(
     price_lists: DataFrame,
     price_list_items: DataFrame,
 ) -> DataFrame:
-    """Products with their category, supplier and one entry, the cheapest, per price list."""
+    """Products with their category, their supplier and their items on known price lists."""
     prices = (
-        price_list_items.groupBy("product_id", "price_list_id")
-        .agg(F.min("unit_price").alias("unit_price"))
-        .join(price_lists, "price_list_id")
+        price_list_items.join(price_lists, "price_list_id")
         .groupBy("product_id")
         .agg(F.sort_array(F.collect_list(F.struct(_names(PRICE)))).alias("prices"))
     )
     return (
         products.join(categories, "category_id", "left")
-        .join(suppliers, "supplier_id", "left")
+        .join(as_product_suppliers(suppliers), "supplier_id", "left")
         .join(prices, "product_id", "left")
     )
 
 
 def assemble_stock(stock: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Stock rows that say whether their warehouse is active; an unlisted warehouse is not."""
+    """Stock rows that say whether their warehouse is active; null for an unknown one."""
     sites = warehouses.selectExpr("warehouse_id", "is_active AS warehouse_active")
-    return stock.join(sites, "warehouse_id", "left").fillna({"warehouse_active": False})
+    return stock.join(sites, "warehouse_id", "left")
+
+
+def column_totals(rows: DataFrame) -> DataFrame:
+    """For each column and nested field: `row_count`, `value_count` and a `control_total`.
+
+    The total takes text as its length, flags as 1 or 0 and dates as days since 1970.
+    """
+
+    def totals(name: str, kind: DataType, listed: bool = False) -> list[Column]:
+        if isinstance(kind, ArrayType):
+            return totals(name, kind.elementType, listed=True)
+        if isinstance(kind, StructType):
+            return [t for f in kind for t in totals(f"{name}.{f.name}", f.dataType, listed)]
+        values, amount = F.isnotnull(name).cast("int"), _measure(F.col(name), kind)
+        if listed:
+            values = F.array_size(F.array_compact(name))
+            amount = F.aggregate(
+                F.array_compact(name),
+                F.lit(0).cast(_MEASURE),
+                lambda so_far, value: (so_far + _measure(value, kind)).cast(_MEASURE),
+            )
+        return [
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                or_zero(F.sum(values)).alias("value_count"),
+                or_zero(F.sum(amount)).cast("decimal(38,8)").alias("control_total"),
+            )
+        ]
+
+    every = F.array(*(t for field in rows.schema for t in totals(field.name, field.dataType)))
+    return rows.agg(every.alias("totals")).select(F.inline("totals"))
+
+
+def _measure(value: Column, kind: DataType) -> Column:
+    as_number = {"string": F.length, "date": F.unix_date}.get(kind.simpleString(), F.lit)
+    return as_number(value).cast(_MEASURE)

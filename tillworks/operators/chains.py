@@ -27,6 +27,22 @@ def follow_links(links: DataFrame) -> DataFrame:
     return walks
 
 
+def totals_upstream(nodes: DataFrame) -> DataFrame:
+    """For (node, next, amount) rows without cycles, each `node`'s `total` with all that lead to it.
+
+    After k passes a node has the amounts of those fewer than 2^k links away, and `next` is 2^k on.
+    """
+    nodes = nodes.selectExpr("node", "next", "amount AS total")
+    while not nodes.where(F.isnotnull("next")).isEmpty():
+        inflows = nodes.groupBy(F.col("next").alias("node")).agg(F.sum("total").alias("inflow"))
+        nodes = stage(
+            nodes.join(inflows, "node", "left")
+            .join(nodes.selectExpr("node AS next", "next AS onward"), "next", "left")
+            .selectExpr("node", "onward AS next", "total + coalesce(inflow, 0) AS total")
+        )
+    return nodes.drop("next")
+
+
 def _doubled(walks: DataFrame) -> DataFrame:
     """Extend each unfinished walk by the walk of the node that it has reached."""
     onward = walks.selectExpr("node AS end", "struct(end, hops, has_end) AS onward")

@@ -7,11 +7,17 @@ their details. The analytical one only inserts, so that history is reported as i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.geography import country_by_name, normalize_country
+from tillworks.functions.geography import (
+    country_by_name,
+    home_currency,
+    normalize_country,
+    region_of,
+)
 from tillworks.functions.verdicts import first_reason
 from tillworks.operators.joins import union_all
 from tillworks.operators.masters import identify_inserts, unseen_members
 from tillworks.operators.sequencing import highest
+from tillworks.settings import DEFAULTS, Settings
 
 DETAILS = ["first_name", "last_name", "email", "phone", "country_code"]
 PROFILE = ["customer_no", "customer_id", *DETAILS, "status"]
@@ -80,10 +86,13 @@ def upsert_customers(customers: DataFrame, latest: DataFrame) -> DataFrame:
     return identify_inserts(merged, "customer_id", "first_row_id", last_id).drop("first_row_id")
 
 
-def customer_master(customers: DataFrame, feed: DataFrame) -> DataFrame:
+def customer_master(
+    customers: DataFrame, feed: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored customers, untouched, plus one for each unseen number in a cleaned feed."""
+    country = country_by_name(F.col("country"), settings.countries)
     added = unseen_members(customers, feed, "customer_no", "customer_id").withColumns(
-        {"country_code": country_by_name(F.col("country")), "status": F.lit("ACTIVE")}
+        {"country_code": country, "status": F.lit("ACTIVE")}
     )
     return union_all(
         customers.select(*PROFILE, F.lit(False).alias("is_new")),
@@ -91,6 +100,17 @@ def customer_master(customers: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def order_defaults(master: DataFrame, settings: Settings) -> DataFrame:
+    """The region of each customer of a master, and the currency and warehouse of their orders."""
+    country = F.col("country_code")
+    return master.select(
+        *("customer_id", "is_new", "country_code"),
+        region_of(country, settings.countries).alias("region"),
+        home_currency(country, settings.countries).alias("currency_code"),
+        F.lit(settings.default_warehouse_id).cast("bigint").alias("warehouse_id"),
+    )
+
+
 def audit_load_parity(customers: DataFrame, feed: DataFrame) -> DataFrame:
     """Per customer number, how the upserting load (old) and the inserting one (new) differ."""
     compared = [*DETAILS, "status"]

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import or_zero
 from tillworks.functions.retail import has_status
 from tillworks.functions.text import folded
-from tillworks.functions.verdicts import first_reason
-from tillworks.operators.addresses import MAX_LISTED_ADDRESSES, list_addresses
-from tillworks.operators.chains import follow_links
+from tillworks.functions.verdicts import first_reason, is_accepted, outcome
+from tillworks.operators.addresses import list_addresses
+from tillworks.operators.chains import follow_links, totals_upstream
 from tillworks.operators.joins import join_summary, matching, union_all
 from tillworks.operators.loyalty import credit_accounts
-from tillworks.session import materialize
+from tillworks.session import in_parallel, materialize, stage
+
+_MERGE = ["request_id", "source_id", "target_id"]
 
 
 def find_duplicates(customers: DataFrame, require_phone: bool = False) -> DataFrame:
@@ -72,112 +74,167 @@ def resolve_merges(pairs: DataFrame) -> DataFrame:
     return usable.groupBy("source_id").agg(F.min("target_id").alias("target_id"))
 
 
-def judge_merges(merges: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add a `reject_reason` to hand-picked (source_id, target_id) merges that cannot be applied."""
-    merges = merges.select("source_id", "target_id").distinct()
-    sources = merges.groupBy("source_id").agg(F.count("*").alias("targets"))
-    statuses = customers.select("customer_id", "status")
-    judged = (
-        merges.transform(join_summary, sources, "source_id")
-        .transform(join_summary, sources.toDF("target_id", "onward_targets"), "target_id")
-        .join(statuses.toDF("source_id", "was"), "source_id", "left")
-        .join(statuses.toDF("target_id", "status"), "target_id", "left")
-    )
+def judge_merges(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add a `reject_reason` to hand-picked merges, as if they were applied in `request_id` order.
+
+    A target must be active, and stops being so with the first accepted request that merges it away.
+    """
+    inactive = "Target customer missing or not active"
     reason = first_reason(
         (F.expr("source_id = target_id"), "Cannot merge a customer into itself"),
-        (F.expr("NOT status <=> 'ACTIVE'"), "Target customer missing or not active"),
-        (F.expr("was IS NULL OR was = 'MERGED'"), "Source customer missing or already merged"),
-        (F.expr("targets > 1"), "Source has more than one target"),
-        (F.isnotnull("onward_targets"), "Target is itself being merged"),
+        (F.expr("NOT status <=> 'ACTIVE'"), inactive),
+    )
+    statuses = customers.selectExpr("customer_id AS target_id", "status")
+    alone = stage(
+        requests.join(statuses, "target_id", "left").select(*_MERGE, reason.alias("reject_reason"))
+    )
+    departures = _departures(alone.where(is_accepted() & F.isnotnull("source_id")))
+    too_late = F.when(F.expr("request_id > gone_at"), inactive)
+    return join_summary(alone, departures, "target_id").select(
+        *_MERGE, F.coalesce("reject_reason", too_late).alias("reject_reason")
+    )
+
+
+def _earliest(requests: DataFrame, name: str) -> DataFrame:
+    """The first of the requests to merge each customer away, keyed for joining to targets."""
+    by_source = requests.groupBy(F.col("source_id").alias("target_id"))
+    return by_source.agg(F.min("request_id").alias(name))
+
+
+def _departures(valid: DataFrame) -> DataFrame:
+    """The request, `gone_at`, by which each customer is merged away.
+
+    A request stands unless an earlier one that stands takes its target away. Where it has just one
+    such rival, the rivals form chains in which every other request stands, and these are decided
+    whole. Only requests with several rivals wait for a further pass.
+    """
+    pending = stage(
+        valid.groupBy("source_id", "target_id").agg(F.min("request_id").alias("request_id"))
     )
-    return judged.select("source_id", "target_id", reason.alias("reject_reason"))
+    standing = [pending.limit(0)]
+    while not pending.isEmpty():
+        firsts = stage(_earliest(pending, "rival"))
+        others = pending.join(firsts.selectExpr("rival AS request_id"), "request_id", "left_anti")
+        links = (
+            join_summary(
+                pending.join(firsts, "target_id", "left"), _earliest(others, "second"), "target_id"
+            )
+            .where("second IS NULL OR second > request_id")
+            .selectExpr("request_id AS node", "IF(rival < request_id, rival, NULL) AS next")
+        )
+        decided = follow_links(links).where("end IS NULL").selectExpr("node AS request_id", "hops")
+        standing.append(
+            stage(pending.join(decided.where("hops % 2 = 1"), "request_id", "left_semi"))
+        )
+        pending = stage(
+            pending.join(decided, "request_id", "left_anti")
+            .transform(join_summary, _earliest(standing[-1], "gone_at"), "target_id")
+            .where("gone_at IS NULL OR gone_at > request_id")
+            .drop("gone_at")
+        )
+    return _earliest(union_all(*standing), "gone_at")
 
 
-def reassigned(rows: DataFrame, merges: DataFrame, how: str = "left") -> DataFrame:
-    """The rows with merged customers replaced by their survivors; with 'inner', only those rows."""
-    moves = merges.selectExpr("source_id AS customer_id", "target_id")
-    moved = rows.join(moves, "customer_id", how)
-    return moved.withColumn("customer_id", F.coalesce("target_id", "customer_id")).drop("target_id")
+def reassigned(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The rows of merged customers, now belonging to their survivors."""
+    moved = rows.join(survivors, "customer_id")
+    return moved.withColumn("customer_id", F.col("survivor_id")).drop("survivor_id")
 
 
 class Merger(NamedTuple):
-    """The source and target customers after a merge, and the whole overflow address table."""
+    """The source and target customers afterwards, and the `survivor_id` of each source."""
 
     customers: DataFrame
-    overflow_addresses: DataFrame
+    survivors: DataFrame
 
 
-def merge_customers(
-    customers: DataFrame,
-    overflow_addresses: DataFrame,
-    merges: DataFrame,
-    address_limit: int = MAX_LISTED_ADDRESSES,
-) -> Merger:
-    """Move addresses and loyalty points from each source to its target.
+def merge_customers(customers: DataFrame, merges: DataFrame) -> Merger:
+    """Apply accepted merges, moving addresses and loyalty points along any chain of them.
 
-    Moved addresses stop being defaults. The target is enrolled if need be and re-tiered; the source
-    keeps its emptied account and its tier.
+    All that a source holds moves with its first merge; later ones only re-point it, and an unknown
+    source moves nothing. Moved addresses stop being defaults. Every target is enrolled if need be
+    and re-tiered. A source keeps its emptied account and the tier that it had when it left.
     """
-    moves = merges.selectExpr("source_id AS customer_id", "target_id")
-    sources = materialize(customers.join(moves, "customer_id"))
-
-    moving = union_all(
-        sources.select("target_id", F.inline("addresses")),
-        overflow_addresses.join(moves, "customer_id").drop("customer_id"),
+    fates = merges.groupBy(F.col("source_id").alias("customer_id")).agg(
+        F.min_by("target_id", "request_id").alias("next"),
+        F.max_by("target_id", "request_id").alias("last_target"),
     )
-    moving = moving.withColumnRenamed("target_id", "customer_id")
-    lists, overflow = list_addresses(moving.withColumn("is_default", F.lit(False)), address_limit)
-
-    gains = sources.groupBy(F.col("target_id").alias("customer_id")).agg(
-        or_zero(F.sum("loyalty.points_balance")).alias("balance_change"),
-        or_zero(F.sum("loyalty.lifetime_points")).alias("lifetime_change"),
+    targets = merges.selectExpr("target_id AS customer_id", "true AS is_target").distinct()
+    involved = stage(
+        customers.join(stage(fates.join(targets, "customer_id", "full")), "customer_id")
     )
-    targets = (
-        customers.join(gains, "customer_id")
-        .join(lists.withColumnRenamed("addresses", "gained"), "customer_id", "left")
-        .withColumn("addresses", F.coalesce(F.concat("addresses", "gained"), "addresses", "gained"))
+    lifetime = or_zero("loyalty.lifetime_points")
+    nodes = involved.select(F.col("customer_id").alias("node"), "next", lifetime.alias("amount"))
+    walks, gathered = in_parallel(
+        customers.sparkSession, lambda: follow_links(nodes.dropna()), lambda: totals_upstream(nodes)
+    )
+    survivors = walks.selectExpr("node AS customer_id", "end AS survivor_id")
+
+    moving = reassigned(involved, survivors)
+    addresses = moving.select("customer_id", F.inline("addresses"))
+    gained = list_addresses(addresses.withColumn("is_default", F.lit(False)))
+    balances = moving.groupBy("customer_id").agg(F.sum("loyalty.points_balance").alias("points"))
+    credited = credit_accounts(
+        involved.where("is_target")
+        .join(gathered.toDF("customer_id", "total"), "customer_id")
+        .join(balances, "customer_id", "left")
+        .withColumns(
+            {"balance_change": or_zero("points"), "lifetime_change": F.col("total") - lifetime}
+        ),
+        customers,
     )
+    everyone = union_all(credited.select(involved.columns), involved.where(F.isnull("is_target")))
+
     emptied = F.col("loyalty")
     for points in ("points_balance", "lifetime_points"):
         emptied = emptied.withField(points, F.lit(0).cast("bigint"))
-    retired = sources.withColumns(
+    retired = everyone.where(F.isnotnull("next")).withColumns(
         {
             "status": F.lit("MERGED"),
-            "merged_into_id": F.col("target_id"),
+            "merged_into_id": F.col("last_target"),
             "addresses": F.slice("addresses", 1, 0),
             "loyalty": emptied,
         }
     )
-    survivors = credit_accounts(targets.drop("gained"), customers)
-    return Merger(
-        union_all(survivors.select(customers.columns), retired.select(customers.columns)),
-        union_all(overflow_addresses.join(moves, "customer_id", "left_anti"), overflow),
+    surviving = (
+        everyone.where(F.isnull("next"))
+        .join(gained.toDF("customer_id", "gained"), "customer_id", "left")
+        .withColumn("addresses", F.coalesce(F.concat("addresses", "gained"), "addresses", "gained"))
     )
+    return Merger(union_all(surviving, retired).select(customers.columns), survivors)
 
 
-def describe_customers(
-    customers: DataFrame, overflow_addresses: DataFrame, orders: DataFrame
-) -> DataFrame:
+def describe_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """What each customer holds: orders, addresses and points. Used to review a merge."""
     order_counts = orders.groupBy("customer_id").agg(F.count("*").alias("orders"))
-    spilled = overflow_addresses.groupBy("customer_id").agg(
-        F.count("*").alias("spilled"), F.count_if("is_default").alias("spilled_defaults")
-    )
     defaults = F.array_size(F.filter("addresses", lambda address: address["is_default"]))
+    return customers.join(order_counts, "customer_id", "left").select(
+        "customer_id",
+        "status",
+        "merged_into_id",
+        or_zero("orders").alias("order_count"),
+        or_zero(F.array_size("addresses")).cast("bigint").alias("address_count"),
+        or_zero(defaults).cast("bigint").alias("default_address_count"),
+        "loyalty.points_balance",
+        "loyalty.lifetime_points",
+        "loyalty.tier",
+    )
+
+
+def merge_outcomes(judged: DataFrame, survivors: DataFrame, described: DataFrame) -> DataFrame:
+    """Each request with where its source now points, and with its survivor's holdings."""
+    holdings = described.drop("status", "merged_into_id").withColumnRenamed(
+        "customer_id", "survivor_id"
+    )
+    links = described.selectExpr(
+        "customer_id AS source_id", "merged_into_id AS source_merged_into_id"
+    )
     return (
-        customers.join(order_counts, "customer_id", "left")
-        .join(spilled, "customer_id", "left")
-        .select(
-            "customer_id",
-            "status",
-            "merged_into_id",
-            or_zero("orders").alias("order_count"),
-            (or_zero(F.array_size("addresses")) + or_zero("spilled")).alias("address_count"),
-            (or_zero(defaults) + or_zero("spilled_defaults")).alias("default_address_count"),
-            "loyalty.points_balance",
-            "loyalty.lifetime_points",
-            "loyalty.tier",
-        )
+        judged.join(links, "source_id", "left")
+        .join(survivors.withColumnRenamed("customer_id", "target_id"), "target_id", "left")
+        .withColumn("survivor_id", F.coalesce("survivor_id", "target_id"))
+        .transform(join_summary, holdings, "survivor_id")
+        .select(outcome("source_merged_into_id", *holdings.columns))
     )
 
 

@@ -1,35 +1,32 @@
 """Applying requests one after another, for rules that a running total cannot express.
 
 When a request is granted wholly or not at all, whether it fits depends on which earlier ones were
-granted, so the requests that compete for the same balances have to be taken in turn. Unrelated
-groups still run in parallel. A group too long for one task is cut into chunks that are folded in
-successive passes, each starting from the balances that the previous chunk left.
+granted. Mostly everything fits, so running totals first settle each group up to the first request
+that may not. Only the rest is taken in turn, in Python. Unrelated groups still run in parallel, and
+one too long for a task is cut into chunks, each starting from the balances that the last one left.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillworks.operators.joins import greatest_per_key
+from tillworks.operators.joins import greatest_per_key, union_all
 from tillworks.operators.sequencing import highest, totals_before
-from tillworks.session import materialize, scratch_path, stage
+from tillworks.session import scratch_path, stage
 
 # About as many steps of one group as a task folds in a few seconds.
-CHUNK_ROWS = 500_000
+CHUNK_ROWS = 2_000_000
 
-_BATCH_ROWS = 10_000
-
-# Takes the steps of one request, as dicts that hold the current balances, and either changes those
-# balances and returns True, or leaves them alone and returns False.
-Rule = Callable[[list[dict]], bool]
+# Takes the steps of one request: each account's balances, as a list to change, and each step's
+# inputs. Returns whether the request is granted; if not, it must leave the balances alone.
+Rule = Callable[[list[list[int]], list[tuple]], bool]
 
 
 @dataclass(frozen=True)
@@ -38,52 +35,83 @@ class Fold:
 
     A step is one row: what a request does to one `account`. All steps of a request lie in one
     `group`, and no two of them name the same account. Each step carries the account's opening
-    `balances`. The `rule` is shipped to executors by value, so they need not have this package.
+    balances.
+
+    `changes` gives, for each balance, what a step adds to it when nothing stands in the way. `fits`
+    tells from the balances just before a step that this is so. Otherwise the `rule` decides, from
+    the columns named in `inputs`; it is shipped by value, so executors need not have this package.
     """
 
     group: str
     account: str
-    balances: Sequence[str]
+    changes: Mapping[str, Column]
+    fits: Column
     rule: Rule
+    inputs: Sequence[str]
 
     def apply(self, steps: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-        """The steps with the balances just after their request, and whether it was `granted`."""
-        steps = materialize(steps)
-        if highest(steps.groupBy(self.group).count(), "count") <= chunk_rows:
-            return materialize(self._fold(steps))
-        return self._fold_in_chunks(steps, chunk_rows)
+        """The steps with whether their request was `granted`, and the balances just after it.
+
+        Each balance as it was just before is `<balance>_before`.
+        """
+        # Requests that will be refused may ask for absurd amounts, which must not overflow the
+        # sums.
+        sums = {f"{name}_before": c.cast("decimal(28,0)") for name, c in self.changes.items()}
+        hopeful = totals_before(
+            steps, [self.group, self.account], ["request_id"], **sums
+        ).withColumns(
+            {n: F.expr(f"coalesce(try_cast({n} + {n}_before AS bigint), 0)") for n in self.changes}
+        )
+        hopeful = stage(hopeful.select(*steps.columns, self.fits.alias("_fits")))
+        obstacles = (
+            hopeful.where("NOT _fits").groupBy(self.group).agg(F.min("request_id").alias("_from"))
+        )
+        marked = hopeful.join(stage(obstacles), self.group, "left")
+        contested = marked.where("request_id >= _from").select(steps.columns)
+        settled = marked.where("_from IS NULL OR request_id < _from").select(steps.columns)
+        settled = settled.withColumns(
+            self._results() | {name: F.col(name) + change for name, change in self.changes.items()}
+        )
+
+        longest = highest(contested.groupBy(self.group).count(), "count")
+        if longest == 0:
+            return settled
+        folded = self._fold(contested) if longest <= chunk_rows else self._chunked(
+            contested, chunk_rows
+        )
+        return stage(union_all(settled, folded))
+
+    def _results(self) -> dict[str, Column]:
+        return {"granted": F.lit(True)} | {f"{name}_before": F.col(name) for name in self.changes}
 
     def _fold(self, steps: DataFrame) -> DataFrame:
+        """Take steps in turn. An account opens with the balances on the first of its steps."""
         in_turn = (
-            steps.withColumn("granted", F.lit(False))
+            steps.withColumns(self._results())
             .repartition(self.group)
             .sortWithinPartitions(self.group, "request_id")
         )
         for module in {__name__, self.rule.__module__}:
             cloudpickle.register_pickle_by_value(sys.modules[module])
-        arguments = (self.group, self.account, tuple(self.balances), self.rule)
-        schema = to_arrow_schema(in_turn.schema)
-
-        def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for folded in batched(_take_in_turn(_rows(batches), *arguments), _BATCH_ROWS):
-                yield pa.RecordBatch.from_pylist(list(folded), schema)
-
-        return in_turn.mapInArrow(fold_partition, in_turn.schema)
+        arguments = (self.group, self.account, tuple(self.changes), tuple(self.inputs), self.rule)
+        return in_turn.mapInArrow(
+            lambda batches: _take_in_turn(batches, *arguments), in_turn.schema
+        )
 
-    def _fold_in_chunks(self, steps: DataFrame, chunk_rows: int) -> DataFrame:
+    def _chunked(self, steps: DataFrame, chunk_rows: int) -> DataFrame:
         spark, key = steps.sparkSession, [self.group, self.account]
         folder = scratch_path(spark, "fold")
 
         sizes = steps.groupBy(self.group, "request_id").count()
         placed = totals_before(sizes, [self.group], ["request_id"], position=F.col("count"))
         chunks = stage(placed.withColumn("chunk", F.expr(f"position div {chunk_rows}")))
-        chunked = steps.join(chunks.select("request_id", "chunk"), "request_id")
+        chunked = steps.join(chunks.drop("count", "position"), [self.group, "request_id"])
         chunked.hint("rebalance", "chunk").write.parquet(f"{folder}/steps", partitionBy="chunk")
         chunked = spark.read.parquet(f"{folder}/steps")
         long_groups = stage(chunks.where("chunk > 0").select(self.group).distinct())
 
-        closing = ["request_id", *key, F.struct(*self.balances).alias("carried")]
-        opening = {name: F.coalesce(f"carried.{name}", name) for name in self.balances}
+        closing = ["request_id", *key, F.struct(*self.changes).alias("carried")]
+        opening = {name: F.coalesce(f"carried.{name}", name) for name in self.changes}
         carried = steps.limit(0).select(closing)
         for chunk in range(highest(chunks, "chunk") + 1):
             waiting = chunked.where(F.col("chunk") == chunk)
@@ -95,36 +123,62 @@ class Fold:
         return spark.read.parquet(f"{folder}/folded", recursiveFileLookup=True)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows as dicts. Going through NumPy is many times faster, but cannot keep nulls."""
+def _whole_requests(
+    batches: Iterable[pa.RecordBatch], group: str
+) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """The batches recut so that none ends inside a request, each with its requests' bounds."""
+    rest = []
     for batch in batches:
-        columns = (
-            column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
-            for column in batch.columns
-        )
-        names = batch.schema.names
-        yield from (dict(zip(names, values)) for values in zip(*columns))
+        batch = pa.concat_batches([*rest, batch])
+        groups, requests = batch[group].to_numpy(), batch["request_id"].to_numpy()
+        turns = (groups[1:] != groups[:-1]) | (requests[1:] != requests[:-1])
+        bounds = [0, *(np.flatnonzero(turns) + 1).tolist()]
+        rest = [batch.slice(bounds[-1])]
+        if bounds[-1]:
+            yield batch.slice(0, bounds[-1]), bounds
+    for batch in rest:
+        yield batch, [0, len(batch)]
 
 
 def _take_in_turn(
-    rows: Iterator[dict], group: str, account: str, balances: Sequence[str], rule: Rule
-) -> Iterator[dict]:
-    for _, group_rows in groupby(rows, itemgetter(group)):
-        current = {}
-        for _, request_rows in groupby(group_rows, itemgetter("request_id")):
-            steps = [step | current.get(step[account], {}) for step in request_rows]
-            granted = rule(steps)
-            for step in steps:
-                step["granted"] = granted
-                current[step[account]] = {name: step[name] for name in balances}
-            yield from steps
-
-
-def _draw_if_covered(steps: list[dict]) -> bool:
-    if any(step["change"] < 0 and step["balance"] + step["change"] < 0 for step in steps):
-        return False
-    for step in steps:
-        step["balance"] += step["change"]
+    batches: Iterable[pa.RecordBatch],
+    group: str,
+    account: str,
+    balances: Sequence[str],
+    inputs: Sequence[str],
+    rule: Rule,
+) -> Iterator[pa.RecordBatch]:
+    def tuples(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+        return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+
+    current: dict[tuple, list[int]] = {}
+    for batch, bounds in _whole_requests(batches, group):
+        openings = zip(tuples(batch, group, account), tuples(batch, *balances))
+        accounts = [current.get(key) or current.setdefault(key, [*own]) for key, own in openings]
+        steps, granted, before, after = list(tuples(batch, *inputs)), [], [], []
+        for start, end in pairwise(bounds):
+            for held in (involved := accounts[start:end]):
+                before += held
+            granted.append(rule(involved, steps[start:end]))
+            for held in involved:
+                after += held
+
+        columns = dict(zip(batch.schema.names, batch.columns))
+        columns["granted"] = np.repeat(granted, np.diff(bounds))
+        for at, name in enumerate(balances):
+            columns[f"{name}_before"] = before[at :: len(balances)]
+            columns[name] = after[at :: len(balances)]
+        yield pa.record_batch(columns, schema=batch.schema)
+        unfinished = batch[group][-1].as_py()
+        current = {key: held for key, held in current.items() if key[0] == unfinished}
+
+
+def _draw_if_covered(accounts: list[list[int]], steps: list[tuple]) -> bool:
+    for (balance,), (change,) in zip(accounts, steps):
+        if change < 0 and balance + change < 0:
+            return False
+    for held, (change,) in zip(accounts, steps):
+        held[0] += change
     return True
 
 
@@ -136,4 +190,6 @@ def draw_in_sequence(
     `steps` has `request_id`, the group and account columns, the account's opening `balance` and
     the `change` that the request makes to it.
     """
-    return Fold(group, account, ["balance"], _draw_if_covered).apply(steps, chunk_rows)
+    covered = F.expr("change >= 0 OR balance >= -change")
+    fold = Fold(group, account, {"balance": F.col("change")}, covered, _draw_if_covered, ["change"])
+    return fold.apply(steps, chunk_rows)

@@ -18,6 +18,7 @@ from tillworks.operators.loyalty import earnings, points_earned
 from tillworks.operators.stock import (
     apply_movements,
     change_allocations,
+    less_allocated,
     movements_from,
     reserve,
     share_out,
@@ -93,8 +94,8 @@ def _with_status(accepted: DataFrame, status: Column | str) -> DataFrame:
     return accepted.withColumns({"status": F.lit(status), "modified_utc": F.col("requested_utc")})
 
 
-def _demand(accepted: DataFrame, lines: DataFrame) -> DataFrame:
-    return lines.join(accepted, "order_id").select(*STOCK_KEY, *_LINE_ORDER, "qty")
+def _demand(accepted: DataFrame, lines: DataFrame, *more: str) -> DataFrame:
+    return lines.join(accepted, "order_id").select(*STOCK_KEY, *_LINE_ORDER, "qty", *more)
 
 
 class Confirmation(NamedTuple):
@@ -106,22 +107,27 @@ class Confirmation(NamedTuple):
 
 
 def confirm_orders(
-    requests: DataFrame, orders: DataFrame, lines: DataFrame, stock: DataFrame
+    requests: DataFrame,
+    orders: DataFrame,
+    lines: DataFrame,
+    stock: DataFrame,
+    allocations: DataFrame,
 ) -> Confirmation:
     """Reserve stock for new orders in request order.
 
     An order that falls short goes on hold unless its request allows a backorder. It keeps what it
-    did get either way.
+    did get either way. What its lines hold in `allocations` is not reserved a second time.
     """
     firsts = materialize(
         _first_requests(requests, orders, "allow_backorder")
         .join(_flag_orders(lines, "has_lines"), "order_id", "left")
         .withColumn("reject_reason", confirm_reject_reason())
     )
-    reserved = materialize(reserve(_demand(firsts.where(is_accepted()), lines), stock, _LINE_ORDER))
+    demand = _demand(firsts.where(is_accepted()), less_allocated(lines, allocations), "held")
+    reserved = materialize(reserve(demand, stock, _LINE_ORDER))
     filled = reserved.groupBy("request_id").agg(
-        F.sum("qty").alias("qty_requested"),
-        F.sum("served").alias("qty_allocated"),
+        F.expr("sum(held + qty) AS qty_requested"),
+        F.expr("sum(held + served) AS qty_allocated"),
         F.expr("bool_or(served < qty) AS is_short"),
     )
     is_held = F.col("is_short") & ~is_true("allow_backorder")
@@ -160,7 +166,7 @@ def shipment_documents(shipped: DataFrame, parcels: DataFrame) -> tuple[DataFram
 
 def shipping_movements(parcels: DataFrame) -> DataFrame:
     """The movements that take the shipped `units` of order lines out of stock."""
-    return movements_from(parcels, "SHIP", "units", "ORDER", "order_id")
+    return movements_from(parcels, "SHIP", "units", "ORDER", "order_id", "order_line_id")
 
 
 def ship_orders(
@@ -207,7 +213,7 @@ def ship_orders(
         parcels.withColumn("qty_shipped", F.col("qty")),
         movements,
         apply_movements(stock, movements).withColumn("qty_allocated", still_allocated),
-        earnings(shipped, settings),
+        earnings(shipped, settings, "requested_utc"),
     )
 
 

@@ -46,8 +46,8 @@ def schedule_releases(
     """Hold the intakes from `first_day` up to `open_day`, on which more lines may still arrive.
 
     `waiting` are cleaned lines with the day they `arrived_on`, and `customers` and `skus` come from
-    `known_from`. Each line gets `released_on` and a `release_no` that continues from the lines
-    already `released`, or else the `reject_reason` for which it is held.
+    `known_from`. Each line gets `released_on` and a `release_no` that continues from those of
+    the orders already `released`, or else the `reject_reason` for which it is held.
     """
     horizon = day_literal(open_day)
     passes = "customer_no_from IS NOT NULL AND sku_from IS NOT NULL AND qty > 0"

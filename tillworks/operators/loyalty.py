@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import FACTOR, divide, money, or_zero
 from tillworks.functions.retail import has_status, is_reportable, is_return_refund, order_day
 from tillworks.functions.verdicts import first_reason
-from tillworks.operators.sequencing import highest, number_rows
+from tillworks.operators.sequencing import highest, number_rows, totals_before
 from tillworks.settings import DEFAULTS, Settings
 
 # Lifetime points needed for each tier, highest first.
@@ -31,10 +31,12 @@ def points_earned(settings: Settings) -> Column:
     return F.floor(_rewarded_amount() * settings.points_rate).cast("bigint")
 
 
-def earnings(orders: DataFrame, settings: Settings) -> DataFrame:
+def earnings(orders: DataFrame, settings: Settings, when: str = "modified_utc") -> DataFrame:
     """A posting of the points that each order earns, even if they are 0."""
-    points = points_earned(settings).alias("points")
-    return orders.select("customer_id", "order_id", F.lit("EARN").alias("txn_type"), points)
+    return orders.withColumn("points", points_earned(settings)).selectExpr(
+        "customer_id", "order_id", "'EARN' AS txn_type", "points",
+        "bigint(NULL) AS payment_id", f"{when} AS created_utc",
+    )
 
 
 def _net_factor() -> Column:
@@ -68,7 +70,7 @@ def loyalty_clawbacks(
 ) -> DataFrame:
     """The points to take back for each refund of returned goods."""
     refunds = payments.where(is_return_refund()).select(
-        "payment_id", "order_id", money(-F.col("amount")).alias("refund_amount")
+        "payment_id", "order_id", "processed_utc", money(-F.col("amount")).alias("refund_amount")
     )
     return refunds.join(orders, "order_id").select(
         "payment_id",
@@ -78,6 +80,7 @@ def loyalty_clawbacks(
         _net_factor().alias("net_factor"),
         points_clawed_back(F.col("refund_amount"), settings).alias("points"),
         F.lit("REDEEM").alias("txn_type"),
+        F.col("processed_utc").alias("created_utc"),
     )
 
 
@@ -107,20 +110,31 @@ class PointsPosting(NamedTuple):
     transactions: DataFrame
 
 
-def post_points(customers: DataFrame, postings: DataFrame) -> PointsPosting:
+def post_points(customers: DataFrame, postings: DataFrame, last_txn_id: int) -> PointsPosting:
     """Post points to accounts, enrolling customers as needed, even when no points move.
 
     The balance moves by all points and may turn negative; lifetime points only ever rise.
-    Postings for unknown customers are ignored.
+    Postings for unknown customers are ignored. Transactions are numbered on from `last_txn_id` by
+    time, order and payment, and each has the `balance_after` it.
     """
     changes = postings.groupBy("customer_id").agg(
         F.sum("points").alias("balance_change"),
         F.sum(F.greatest("points", F.lit(0))).alias("lifetime_change"),
         F.count_if(F.col("points") != 0).alias("txn_count"),
     )
-    holders = credit_accounts(customers.join(changes, "customer_id"), customers)
-    transactions = postings.where("points <> 0").join(holders, "customer_id", "left_semi")
-    return PointsPosting(holders, transactions)
+    holders = customers.join(changes, "customer_id")
+    holders = credit_accounts(
+        holders.withColumn("opening", or_zero("loyalty.points_balance")), customers
+    )
+    accounts = holders.selectExpr("customer_id", "loyalty.loyalty_account_id", "opening")
+    in_turn = ["created_utc", "order_id", "payment_id"]
+    moved = postings.where("points <> 0").select("customer_id", "txn_type", "points", *in_turn)
+    numbered = number_rows(
+        moved.join(accounts, "customer_id"), in_turn, "loyalty_txn_id", last_txn_id
+    )
+    running = totals_before(numbered, ["customer_id"], ["loyalty_txn_id"], earlier=F.col("points"))
+    balance = F.expr("opening + earlier + points")
+    return PointsPosting(holders, running.withColumn("balance_after", balance))
 
 
 def enroll_and_retier(customers: DataFrame) -> DataFrame:

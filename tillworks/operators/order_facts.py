@@ -1,10 +1,12 @@
 """From the cleaned order feed to the analytical order facts.
 
 Lines are validated one by one, and an order is accepted only if none of its lines is rejected.
+Only the lines of accepted orders are priced, so nothing on a rejected order can fail a job.
 Order ids are ranks, so they can shift between rebuilds; `external_order_ref` is the stable key.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from tillworks.operators.promotions import (
     with_promotion,
 )
 from tillworks.operators.sequencing import number_rows
-from tillworks.session import materialize
+from tillworks.session import in_parallel, stage
 from tillworks.settings import DEFAULTS, Settings
 
 ORDER_REF = "external_order_ref"
@@ -56,9 +58,7 @@ def validate_order_lines(feed: DataFrame, customers: DataFrame, products: DataFr
     """Every cleaned line with its active customer and product, and its `reject_reason`."""
     active = has_status("ACTIVE")
     buyers = customers.where(active).select("customer_no", "customer_id", "country_code")
-    goods = products.where(active).select(
-        "sku", "product_id", "category_id", "list_price", "prices"
-    )
+    goods = products.where(active).select("sku", "product_id")
     reason = line_reject_reason(F.isnotnull("customer_id"), F.isnotnull("product_id"))
     resolved = feed.join(buyers, "customer_no", "left").join(goods, "sku", "left")
     return resolved.withColumn("reject_reason", reason)
@@ -81,26 +81,29 @@ def accepted_orders(validated: DataFrame, default_date: date) -> DataFrame:
     )
 
 
-def quote_lines(validated: DataFrame, rates: DataFrame) -> DataFrame:
-    """Validated lines with a price and tax rate, each by its own customer, date and currency.
+def unspoiled_lines(validated: DataFrame) -> DataFrame:
+    """The validated lines of accepted orders."""
+    referenced = validated.where(F.isnotnull(ORDER_REF))
+    spoiled = referenced.where(~is_accepted()).select(ORDER_REF).distinct()
+    return join_summary(referenced, spoiled, ORDER_REF, "left_anti")
 
-    Headers, lines and promotions are all derived from these, so checkpoint them before going on.
-    """
+
+def quote_lines(lines: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
+    """Validated lines with a price and tax rate, each by its own customer, date and currency."""
+    goods = products.select("product_id", "category_id", "list_price", "prices")
     country = F.col("country_code")
-    quoted = resolve_prices(validated, RateBook(rates, ANALYSIS_PLACES)).withColumns(
+    priced = resolve_prices(lines.join(goods, "product_id"), RateBook(rates, ANALYSIS_PLACES))
+    return priced.withColumns(
         {
             "base_tax_rate": base_tax_rate(country),
             "tax_rate": tax_rate(country, F.col("category_id")),
         }
     )
-    return quoted.drop("customer_no", "sku", "country_code", "loaded_utc")
 
 
-def price_order_lines(quoted: DataFrame) -> DataFrame:
+def price_order_lines(validated: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
     """The quoted lines of accepted orders."""
-    referenced = quoted.where(F.isnotnull(ORDER_REF))
-    spoiled = referenced.where(~is_accepted()).select(ORDER_REF).distinct()
-    return join_summary(referenced, spoiled, ORDER_REF, "left_anti").select(
+    return quote_lines(unspoiled_lines(validated), products, rates).select(
         "row_id",
         ORDER_REF,
         "customer_id",
@@ -119,31 +122,52 @@ def number_orders(accepted: DataFrame) -> DataFrame:
     return number_rows(accepted, [ORDER_REF], "order_id", DERIVED_ID_FLOOR)
 
 
-def _merged_lines(quoted: DataFrame) -> DataFrame:
-    """One line per order and product, at the price and tax rate of the first in content order."""
-    merged = (
-        quoted.where(is_accepted())
-        .groupBy(ORDER_REF, "product_id", "category_id")
-        .agg(
-            F.sum("qty").alias("qty"),
-            F.sum(line_gross()).alias("quoted_gross"),
-            F.min(F.struct("content_order", "unit_price", "tax_rate")).alias("first"),
+class Sales(NamedTuple):
+    """The numbered accepted orders and their merged lines, from which both facts are read off."""
+
+    orders: DataFrame
+    lines: DataFrame
+
+
+def accept_and_merge(
+    validated: DataFrame, products: DataFrame, rates: DataFrame, default_date: date
+) -> Sales:
+    """Number the accepted orders, and price and merge their lines; `validated` should be staged.
+
+    There is one line per order and product, at the price and tax rate of the first in content
+    order.
+    """
+
+    def merge() -> DataFrame:
+        return stage(
+            quote_lines(unspoiled_lines(validated), products, rates)
+            .groupBy(ORDER_REF, "product_id", "category_id")
+            .agg(
+                F.sum("qty").alias("qty"),
+                F.sum(line_gross()).alias("quoted_gross"),
+                F.min(F.struct("content_order", "unit_price", "tax_rate")).alias("first"),
+            )
+            .select("*", "first.*")
+            .drop("first")
+            .withColumn("line_tax", money(line_gross() * F.col("tax_rate")))
         )
-        .select("*", "first.*")
-    )
-    return merged.withColumn("line_tax", money(line_gross() * F.col("tax_rate")))
+
+    def number() -> DataFrame:
+        return number_orders(accepted_orders(validated, default_date))
+
+    return Sales(*in_parallel(validated.sparkSession, number, merge))
 
 
-def order_lines_fact(quoted: DataFrame, orders: DataFrame) -> DataFrame:
+def order_lines_fact(sales: Sales) -> DataFrame:
     """The merged lines of the numbered orders.
 
     An order with more than `MAX_FACT_LINES` products fails the job rather than repeat an id. Feed
     lines are merged first, so that limit also bounds the window that numbers an order's lines.
     """
-    position = F.row_number().over(Window.partitionBy("order_id").orderBy("content_order"))
+    position = F.row_number().over(Window.partitionBy(ORDER_REF).orderBy("content_order"))
     too_long = F.concat(F.lit(f"More than {MAX_FACT_LINES} products on order "), ORDER_REF)
     line_no = F.when(position <= MAX_FACT_LINES, position).otherwise(F.raise_error(too_long))
-    lines = _merged_lines(quoted).join(orders.select(ORDER_REF, "order_id"), ORDER_REF)
+    lines = sales.lines.join(sales.orders.select(ORDER_REF, "order_id"), ORDER_REF)
     return lines.withColumn("line_no", line_no).select(
         (F.col("order_id") * MAX_FACT_LINES + F.col("line_no")).alias("order_line_id"),
         "order_id",
@@ -194,16 +218,21 @@ def _discounted(
 
 
 def order_promotions(
-    quoted: DataFrame, orders: DataFrame, promotions: DataFrame, category_fallback: bool = True
+    validated: DataFrame,
+    products: DataFrame,
+    rates: DataFrame,
+    promotions: DataFrame,
+    default_date: date,
+    category_fallback: bool = True,
 ) -> DataFrame:
     """For each accepted order with a code: whether it is valid, and the discount it gives.
 
     This is a valuation, not a redemption, so no cap is used up. With `category_fallback`, a
     percentage for a category that the order has nothing in applies to the whole order.
     """
-    coded = materialize(
-        orders.where(F.isnotnull("promo_code")).select(ORDER_REF, "order_date", "promo_code")
-    )
+    orders = accepted_orders(validated, default_date).where(F.isnotnull("promo_code"))
+    coded = stage(orders.select(ORDER_REF, "order_date", "promo_code"))
+    quoted = quote_lines(validated.join(coded, ORDER_REF, "left_semi"), products, rates)
     lines = quoted.groupBy(ORDER_REF, "category_id").agg(F.sum(line_gross()).alias("quoted_gross"))
     return _discounted(coded, lines, promotions, category_fallback).select(
         ORDER_REF, "promotion_id", "invalid_reason", "subtotal", "discount_total"
@@ -211,15 +240,14 @@ def order_promotions(
 
 
 def orders_fact(
-    quoted: DataFrame,
-    orders: DataFrame,
+    sales: Sales,
     promotions: DataFrame,
     settings: Settings = DEFAULTS,
     category_fallback: bool = True,
 ) -> DataFrame:
     """The numbered orders as confirmed headers, with totals and the outcome of their code."""
     billed = total(line_gross()).alias("billed"), total("line_tax").alias("tax_total")
-    valued = _discounted(orders, _merged_lines(quoted), promotions, category_fallback, *billed)
+    valued = _discounted(*sales, promotions, category_fallback, *billed)
     return valued.select(
         "order_id",
         F.format_string("ORD-%08d", "order_id").alias("order_no"),

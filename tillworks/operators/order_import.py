@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import moment
 from tillworks.functions.geography import home_currency, tax_rate
 from tillworks.functions.money import money, or_zero, total
-from tillworks.functions.retail import has_status, line_gross
+from tillworks.functions.retail import has_status, line_gross, qty_available
 from tillworks.functions.verdicts import is_accepted
 from tillworks.operators.documents import doc_number
 from tillworks.operators.fx import RateBook
@@ -22,8 +22,7 @@ from tillworks.operators.promotions import (
     refusal_reason,
     with_promotion,
 )
-from tillworks.operators.sequencing import number_rows
-from tillworks.operators.stock import change_allocations, reserve
+from tillworks.operators.sequencing import number_rows, totals_before
 from tillworks.operators.totals import line_amounts
 from tillworks.session import in_parallel, materialize, stage
 from tillworks.settings import DEFAULTS, Settings
@@ -32,9 +31,9 @@ _HEADER = [ORDER_REF, "customer_id", "order_date", "currency_code", "promo_code"
 
 
 class OrderImport(NamedTuple):
-    """What an import adds and changes. `feed_lines` is every line with its reject reason."""
+    """What an import adds and changes, and the feed lines that it leaves, with their reasons."""
 
-    feed_lines: DataFrame
+    rejected_lines: DataFrame
     orders: DataFrame
     lines: DataFrame
     redemptions: DataFrame
@@ -63,28 +62,28 @@ def import_orders(
     their references. A refused code costs an order its discount, nothing more. With
     `auto_confirm` orders are confirmed and reserve what stock there is; otherwise they stay NEW.
     """
-    validated = materialize(
+    validated = stage(
         validate_order_lines(feed, customers, products).select(
             "row_id",
             ORDER_REF, "customer_no", "order_date", "currency_code", "promo_code",
             "product_id", "qty", "unit_price", "reject_reason",
         )
     )
-    headers = _headers(validated, customers, promotions, business_date)
-    priced = materialize(_priced_lines(validated, headers, products, rates))
-    candidates = number_rows(_totals(priced), ["is_unpriced", ORDER_REF], "order_id", last_order_id)
+    headers = stage(_headers(validated, customers, promotions, business_date, settings))
+    priced = _priced_lines(validated, headers, products, rates)
+    priced = number_rows(priced, [ORDER_REF, "first_row_id"], "position")
+    candidates = stage(
+        _numbered(_totals(priced), last_order_id, last_line_id).join(headers, ORDER_REF)
+    )
     orders = candidates.where("NOT is_unpriced")
-    unpriced = stage(candidates.where("is_unpriced").select(ORDER_REF))
-    wanted = priced.join(unpriced, ORDER_REF, "left_anti")
+    unpriced = candidates.where("is_unpriced").select(ORDER_REF)
 
     warehouse = F.lit(settings.default_warehouse_id).cast("bigint")
-    demand = wanted.select(warehouse.alias("warehouse_id"), "product_id", ORDER_REF, "qty")
-    lines, reserved, codes, feed_lines = in_parallel(
+    demand = priced.join(unpriced, ORDER_REF, "left_anti").where(F.lit(auto_confirm))
+    (reserved, changed_stock), codes = in_parallel(
         feed.sparkSession,
-        lambda: _order_lines(wanted, orders, last_line_id),
-        lambda: _reservations(demand.where(F.lit(auto_confirm)), stock),
+        lambda: _reservations(demand, stock.where(F.col("warehouse_id") == warehouse)),
         lambda: _redeemed_codes(orders, promotions),
-        lambda: _explain_rejects(validated, unpriced),
     )
     granted = codes.where(is_accepted())
     redemptions = granted.select(
@@ -111,22 +110,26 @@ def import_orders(
         )
     )
     return OrderImport(
-        feed_lines,
+        _explain_rejects(validated, unpriced),
         new_orders,
-        lines,
+        _order_lines(priced, orders),
         redemptions,
         codes.where(~is_accepted()).select("order_id", "promo_code", "reject_reason"),
         advance_counters(promotions, redemptions),
-        change_allocations(stock, reserved, "served"),
+        changed_stock,
     )
 
 
 def _headers(
-    validated: DataFrame, customers: DataFrame, promotions: DataFrame, business_date: date
+    validated: DataFrame,
+    customers: DataFrame,
+    promotions: DataFrame,
+    business_date: date,
+    settings: Settings,
 ) -> DataFrame:
     buyers = customers.where(has_status("ACTIVE"))
     promoted = promotions.selectExpr("promo_code", "category_id AS promoted_category")
-    currency = F.coalesce("currency_code", home_currency(F.col("country_code")))
+    currency = F.coalesce("currency_code", home_currency(F.col("country_code"), settings.countries))
     return (
         accepted_orders(validated, business_date)
         .join(buyers, "customer_no")
@@ -155,10 +158,9 @@ def _priced_lines(
         .withColumn("agreed_price", F.expr("IF(all_priced, first_price, NULL)"))
     )
     goods = products.select("product_id", "category_id", "list_price", "prices")
-    lines = join_summary(merged, headers, ORDER_REF, "inner").join(goods, "product_id")
+    lines = merged.join(headers, ORDER_REF).join(goods, "product_id")
     return resolve_prices(lines, RateBook(rates), "agreed_price").select(
-        *_HEADER,
-        "product_id", "first_row_id", "qty",
+        ORDER_REF, "product_id", "first_row_id", "qty",
         F.isnull("unit_price").alias("is_unpriced"),
         F.coalesce("first_price", "unit_price").alias("unit_price"),
         tax_rate(F.col("country_code"), F.col("category_id")).alias("tax_rate"),
@@ -167,7 +169,8 @@ def _priced_lines(
 
 
 def _totals(priced: DataFrame) -> DataFrame:
-    return priced.groupBy(_HEADER).agg(
+    return priced.groupBy(ORDER_REF).agg(
+        F.min("position").alias("first_position"),
         F.count("*").alias("line_count"),
         total(line_gross()).alias("subtotal"),
         total(money(line_gross() * F.col("tax_rate"))).alias("tax_total"),
@@ -176,29 +179,50 @@ def _totals(priced: DataFrame) -> DataFrame:
     )
 
 
-def _order_lines(wanted: DataFrame, orders: DataFrame, last_line_id: int) -> DataFrame:
-    """An order's line ids are consecutive, so its line numbers follow from its first id."""
-    lines = number_rows(
-        wanted.select(ORDER_REF, "first_row_id", "product_id", "qty", "unit_price", "tax_rate"),
-        [ORDER_REF, "first_row_id"],
-        "order_line_id",
-        last_line_id,
+def _numbered(orders: DataFrame, last_order_id: int, last_line_id: int) -> DataFrame:
+    """Give priced orders their id and the id that their lines follow, from running totals."""
+    counts = (~F.col("is_unpriced")).cast("bigint")
+    earlier = totals_before(
+        orders, [], ["first_position"], order_id=counts, lines_after=counts * F.col("line_count")
     )
-    firsts = (
-        lines.groupBy(ORDER_REF)
-        .agg(F.min("order_line_id").alias("first_line_id"))
-        .join(orders.select(ORDER_REF, "order_id"), ORDER_REF)
+    return earlier.withColumns(
+        {
+            "order_id": F.col("order_id") + (last_order_id + 1),
+            "lines_after": F.col("lines_after") + last_line_id,
+        }
     )
+
+
+def _order_lines(priced: DataFrame, orders: DataFrame) -> DataFrame:
+    places = orders.select(ORDER_REF, "order_id", "first_position", "lines_after")
     return (
-        join_summary(lines, firsts, ORDER_REF, "inner")
-        .withColumn("line_no", F.expr("order_line_id - first_line_id + 1"))
+        priced.join(places, ORDER_REF)
+        .withColumn("line_no", F.expr("position - first_position + 1"))
+        .withColumn("order_line_id", F.expr("lines_after + line_no"))
         .withColumns(dict.fromkeys(("line_discount", "qty_shipped", "qty_returned"), F.lit(0)))
         .withColumns(line_amounts())
     )
 
 
-def _reservations(demand: DataFrame, stock: DataFrame) -> DataFrame:
-    return materialize(reserve(demand, stock, [ORDER_REF]).where("served > 0"))
+def _reservations(demand: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each line is `served` from one warehouse, and the stock rows that this changes.
+
+    Only the lines of products that have some stock, but not enough, need to be put in order.
+    """
+    demand = demand.select(ORDER_REF, "position", "product_id", "qty")
+    wanted = demand.groupBy("product_id").agg(F.sum("qty").alias("wanted"))
+    drawn = stage(
+        stock.withColumn("supply", qty_available()).where("supply > 0").join(wanted, "product_id")
+    )
+    stocked = demand.join(drawn.select("product_id", "wanted", "supply"), "product_id")
+    scarce = stocked.where("wanted > supply")
+    served = union_all(
+        stocked.where("wanted <= supply").withColumn("ahead", F.lit(0)),
+        totals_before(scarce, ["product_id"], ["position"], ahead=F.col("qty")),
+    ).withColumn("served", F.expr("least(qty, greatest(supply - ahead, 0))"))
+    return served, drawn.withColumn(
+        "qty_allocated", F.expr("qty_allocated + least(wanted, supply)")
+    )
 
 
 def _redeemed_codes(orders: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -209,7 +233,7 @@ def _redeemed_codes(orders: DataFrame, promotions: DataFrame) -> DataFrame:
 
 
 def _explain_rejects(validated: DataFrame, unpriced: DataFrame) -> DataFrame:
-    """Each line's own reject reason, or else the reason why its order was not imported."""
+    """The lines left out, each with its own reject reason or else that of its order."""
     faulty = validated.where(~is_accepted()).select(ORDER_REF).distinct()
     spoiled = union_all(
         faulty.withColumn("order_fault", F.lit("another line of the order was rejected")),
@@ -217,4 +241,5 @@ def _explain_rejects(validated: DataFrame, unpriced: DataFrame) -> DataFrame:
     )
     no_order = F.when(F.isnull(ORDER_REF), "missing order reference")
     reason = F.coalesce("reject_reason", no_order, "order_fault").alias("reject_reason")
-    return validated.join(stage(spoiled), ORDER_REF, "left").select("row_id", ORDER_REF, reason)
+    explained = join_summary(validated, spoiled, ORDER_REF).select("row_id", ORDER_REF, reason)
+    return explained.where(~is_accepted())

@@ -10,8 +10,8 @@ from tillworks.functions.retail import line_gross, order_day
 from tillworks.functions.verdicts import first_reason, is_accepted, outcome
 from tillworks.operators.joins import join_summary, matching
 from tillworks.operators.sequencing import totals_before
-from tillworks.operators.totals import recalc_totals
-from tillworks.session import materialize
+from tillworks.operators.totals import order_gross, recalc_totals
+from tillworks.session import stage
 
 DISCOUNTING_TYPES = ("PCT", "AMOUNT")
 
@@ -104,9 +104,15 @@ def redeem_promotions(
 ) -> Redemption:
     """Apply codes to orders in request order; an order keeps its last accepted code.
 
-    Every code is judged and valued on the stored subtotal, and orders are re-totalled at the end.
+    A code is judged and valued on the stored subtotal, or, once an earlier code has been accepted
+    and has re-totalled the order, on the gross of its lines.
     """
-    headers = orders.select("order_id", order_day().alias("order_date"), "subtotal")
+    headers = orders.join(order_gross(lines), "order_id", "left").select(
+        "order_id",
+        order_day().alias("order_date"),
+        F.col("subtotal").alias("stored_subtotal"),
+        or_zero("order_gross").alias("order_gross"),
+    )
     claims = requests.select(
         "request_id", "requested_utc", "order_id", F.trim("promo_code").alias("promo_code")
     )
@@ -118,10 +124,9 @@ def redeem_promotions(
         .agg(F.sum(line_gross()).alias("category_gross"))
     )
     claims = join_summary(claims, by_category, ["order_id", "category_id"])
-    claims = claims.join(headers, "order_id", "left")
-    claims = claims.withColumn("reject_reason", claim_reject_reason())
+    claims = stage(join_summary(claims, headers, "order_id"))
     shown = outcome("order_id", "promotion_id", "discount_applied", "times_redeemed")
-    judged = materialize(redeem_in_sequence(claims, "request_id").select(*shown, "requested_utc"))
+    judged = _redeem_with_restated_subtotals(claims).select(*shown, "requested_utc")
 
     redemptions = redemptions_of(judged)
     last_codes = redemptions.groupBy("order_id").agg(
@@ -143,3 +148,25 @@ def redeem_promotions(
         totals.orders,
         totals.lines,
     )
+
+
+def _redeem_with_restated_subtotals(claims: DataFrame) -> DataFrame:
+    """Redeem until every claim has been judged on the subtotal that the verdicts before it imply.
+
+    Which claim first re-totals an order depends on caps, and caps on the other orders' subtotals. A
+    claim depends only on earlier ones, so each pass settles a longer prefix of them.
+    """
+    subtotal = F.expr("IF(request_id > retotalled_by, order_gross, stored_subtotal)")
+    guess = claims.withColumn("retotalled_by", F.lit(None).cast("bigint"))
+    while True:
+        valued = guess.withColumn("subtotal", subtotal).drop("retotalled_by")
+        valued = valued.withColumn("reject_reason", claim_reject_reason())
+        judged = stage(redeem_in_sequence(valued, "request_id"))
+        firsts = stage(
+            judged.where(is_accepted() & F.expr("stored_subtotal <> order_gross"))
+            .groupBy("order_id")
+            .agg(F.min("request_id").alias("retotalled_by"))
+        )
+        if judged.join(firsts, "order_id", "left").where(F.col("subtotal") != subtotal).isEmpty():
+            return judged
+        guess = claims.join(firsts, "order_id", "left")

@@ -16,13 +16,14 @@ from tillworks.session import materialize
 
 _PO = "purchase_order_id"
 _LINE = [_PO, "line_no"]
+_TURN = ["request_id", "turn"]
 _CLOSED = "PO already closed"
 
 
 class Receipts(NamedTuple):
     """The outcome of each request, and the rows that the accepted ones add or change.
 
-    `deliveries` has the `units` that each request received on each line.
+    `deliveries` has the `units` that each item of a request received on its line.
     """
 
     outcomes: DataFrame
@@ -54,7 +55,7 @@ def receive_purchase_orders(
     )
     items = materialize(
         spec_items(requests, "RECEIVE_PO", _PO)
-        .withColumnRenamed("ref_id", "line_no")
+        .withColumnsRenamed({"ref_id": "line_no", "item_no": "turn"})
         .join(lines, _LINE, "left")
     )
     judged = materialize(_judge_alone(requests, purchase_orders, items))
@@ -62,8 +63,7 @@ def receive_purchase_orders(
     listed = (
         items.where("qty > 0")
         .join(valid, "request_id", "left_semi")
-        .groupBy("request_id", *lines.columns)
-        .agg(F.sum("qty").alias("units"))
+        .select(*_TURN, *lines.columns, F.col("qty").alias("units"))
     )
     closings = materialize(_closings(valid, listed, lines))
     deliveries = materialize(
@@ -109,12 +109,12 @@ def receive_purchase_orders(
 
 def receipt_movements(deliveries: DataFrame) -> DataFrame:
     """The movements that bring deliveries into stock, at the cost of their lines."""
-    return movements_from(deliveries, "RECEIPT", "units", "PO", _PO)
+    return movements_from(deliveries, "RECEIPT", "units", "PO", _PO, "turn")
 
 
 def at_last_cost(products: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The delivered products, each costed as its last delivery was."""
-    last = F.max_by("unit_cost", F.struct("request_id", "line_no")).alias("unit_cost")
+    last = F.max_by("unit_cost", F.struct(_TURN)).alias("unit_cost")
     return products.drop("unit_cost").join(deliveries.groupBy("product_id").agg(last), "product_id")
 
 
@@ -146,7 +146,7 @@ def _closings(valid: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFram
     request for everything outstanding (`swept_by`) comes first.
     """
     fills = (
-        totals_before(listed, _LINE, ["request_id"], earlier=F.col("units"))
+        totals_before(listed, _LINE, _TURN, earlier=F.col("units"))
         .where("earlier < outstanding AND earlier + units >= outstanding")
         .select(_PO, F.col("request_id").alias("filled_by"))
     )
@@ -182,6 +182,7 @@ def _deliveries(listed: DataFrame, lines: DataFrame, closings: DataFrame) -> Dat
             {"request_id": F.col("swept_by"), "units": F.col("outstanding") - or_zero("earlier")}
         )
         .where("units > 0")
+        .withColumn("turn", F.col("line_no"))
     )
-    columns = ["request_id", *_LINE, "product_id", "unit_cost", "units"]
+    columns = [*_TURN, *_LINE, "product_id", "unit_cost", "units"]
     return counted.select(columns).unionByName(swept.select(columns))

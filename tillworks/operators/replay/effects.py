@@ -67,7 +67,9 @@ def order_effects(
         *fulfilment.shipment_documents(shipped, settled.parcels),
         taken_back,
         overlay(booked, given_back, "payment_id"),
-        union_all(earnings(shipped, settings), booked.where("txn_type = 'REDEEM'")),
+        union_all(
+            earnings(shipped, settings, "requested_utc"), booked.where("txn_type = 'REDEEM'")
+        ),
     )
 
 

@@ -19,7 +19,7 @@ from tillworks.session import stage
 
 _PO = "purchase_order_id"
 _LINE = [_PO, "line_no"]
-_TURN = ["request_id", "line_no"]
+_TURN = ["request_id", "turn"]
 
 
 class Buying(NamedTuple):
@@ -81,9 +81,10 @@ def _inherited_costs(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     It is that of the delivered line, which may have inherited its own cost in the same way.
     """
+    defaulted = lines.where("has_default_cost").withColumn("turn", F.col("line_no"))
     events = union_all(
         deliveries.select("product_id", *_TURN, _line().alias("delivered")),
-        lines.where("has_default_cost").select("product_id", *_TURN, _line().alias("node")),
+        defaulted.select("product_id", *_TURN, _line().alias("node")),
     )
     links = value_before(events, ["product_id"], _TURN, "delivered", "next").select("node", "next")
     origins = lines.select(_line().alias("end"), F.col("unit_cost").alias("inherited"))
@@ -101,4 +102,4 @@ def at_cost_of_the_time(
     """Movements costed as their product's last earlier delivery was, else as the product is."""
     events = union_all(movements, deliveries.selectExpr("product_id", *_TURN, "unit_cost AS paid"))
     dated = value_before(events, ["product_id"], _TURN, "paid", "unit_cost")
-    return with_costs(dated.where(F.isnull("paid")).drop("paid", "line_no"), products)
+    return with_costs(dated.where(F.isnull("paid")).drop("paid"), products)

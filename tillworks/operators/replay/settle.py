@@ -14,7 +14,13 @@ from tillworks.operators.fulfilment import RESERVING_STATUSES
 from tillworks.operators.joins import union_all
 from tillworks.operators.line_specs import requests_for
 from tillworks.operators.replay.orders import History, OrderQueue
-from tillworks.operators.replay.stock import fold_stock, short_confirmations, stock_events
+from tillworks.operators.replay.stock import (
+    FoldedStock,
+    fold_stock,
+    short_confirmations,
+    stock_events,
+)
+from tillworks.operators.stock import less_allocated
 from tillworks.session import in_parallel, stage
 
 log = logging.getLogger(__name__)
@@ -42,22 +48,26 @@ class Settled(NamedTuple):
 
 
 def settle(
-    queue: OrderQueue, stock: DataFrame, other_events: DataFrame, chunk_rows: int = CHUNK_ROWS
+    queue: OrderQueue,
+    stock: DataFrame,
+    allocations: DataFrame,
+    other_events: DataFrame,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> Settled:
     """Alternate between orders and stock until the orders' milestones stop changing.
 
     `other_events` are the stock events of the requests that concern no order.
     """
     confirmed = queue.confirmations()
-    reservations = _whole_orders(
-        confirmed, queue.lines_before(confirmed, "confirmed_at"), "CONFIRM"
-    )
-    certain = stage(union_all(other_events, reservations))
+    unreserved = less_allocated(queue.lines_before(confirmed, "confirmed_at"), allocations)
+    certain = stage(union_all(other_events, _whole_orders(confirmed, unreserved, "CONFIRM")))
 
-    short = stage(short_confirmations(fold_stock(stock, certain, chunk_rows=chunk_rows)))
-    history = queue.history(queue.first_guess(), short)
+    folded = FoldedStock(certain, fold_stock(stock, certain, chunk_rows=chunk_rows))
+    history = queue.history(queue.first_guess(), stage(short_confirmations(folded.steps)))
     for passes in count(1):
-        settled = _consequences(queue, history, stock, certain, chunk_rows)
+        consequences, events = _consequences(queue, history, chunk_rows)
+        folded = folded.revised(stock, union_all(certain, events), chunk_rows)
+        settled = Settled(history, *consequences, folded.steps)
         history = queue.history(history.milestones, stage(short_confirmations(settled.steps)))
         if history.milestones.exceptAll(settled.history.milestones).isEmpty():
             log.info("Orders and stock agree after %d passes", passes)
@@ -70,11 +80,11 @@ def _whole_orders(orders: DataFrame, lines: DataFrame, action: str) -> DataFrame
 
 
 def _consequences(
-    queue: OrderQueue, history: History, stock: DataFrame, certain: DataFrame, chunk_rows: int
-) -> Settled:
-    """What the orders, if they went as `history` has it, would do to returns and stock."""
+    queue: OrderQueue, history: History, chunk_rows: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """If orders went as `history` has it: the middle fields of `Settled`, and the stock events."""
     verdicts, lines = in_parallel(
-        stock.sparkSession,
+        queue.requests.sparkSession,
         lambda: stage(queue.verdicts(history)),
         lambda: stage(queue.lines_before(history.milestones, "frozen_at")),
     )
@@ -93,12 +103,9 @@ def _consequences(
     asked = asked.select("request_id", "restock", "note").join(accepted, "request_id")
     judged = returns.judge_returns(asked, items, parcels, chunk_rows)
     restocked = returns.restocking(judged, items).withColumnRenamed("created_utc", "requested_utc")
-    steps = fold_stock(
-        stock,
-        certain,
+    events = union_all(
         _whole_orders(releasing, lines, "CANCEL"),
         stock_events(parcels, "SHIP", "units"),
         stock_events(restocked, "RETURN", "qty"),
-        chunk_rows=chunk_rows,
     )
-    return Settled(history, verdicts, lines, parcels, judged, items, steps)
+    return [verdicts, lines, parcels, judged, items], events

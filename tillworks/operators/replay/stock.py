@@ -1,5 +1,7 @@
 """Everything that a queue of requests does to stock, taken in turn for each product."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tillworks.operators.stock import (
     transfer_legs,
     transfer_reject_reason,
 )
+from tillworks.session import stage
 
 
 def stock_events(rows: DataFrame, action: str, qty: str) -> DataFrame:
@@ -43,45 +46,95 @@ def manual_events(requests: DataFrame) -> DataFrame:
     )
 
 
-def _take_effect(steps: list[dict]) -> bool:
-    """Apply one request. A step's `effect` is what it reserved, or what a count corrected."""
-    for step in sorted(steps, key=lambda step: step["qty"]):
-        qty, allocated = step["qty"], step["qty_allocated"]
-        available = step["qty_on_hand"] - allocated
-        match step["action"]:
-            case "TRANSFER" if qty < 0 and available + qty < 0:
-                return False
+# What a step adds to each quantity, unless stock is short or a quantity would fall below 0.
+_USUAL_CHANGES = {
+    "qty_on_hand": "WHEN action IN ('TRANSFER', 'RETURN', 'RECEIVE_PO') THEN qty "
+    "WHEN action = 'SHIP' THEN -qty",
+    "qty_allocated": "WHEN action = 'CONFIRM' THEN qty WHEN action IN ('CANCEL', 'SHIP') THEN -qty",
+    "qty_on_order": "WHEN action = 'CREATE_PO' THEN qty WHEN action = 'RECEIVE_PO' THEN -qty",
+}
+_IS_USUAL = """CASE action
+    WHEN 'TRANSFER' THEN qty >= 0 OR qty_on_hand - qty_allocated >= -qty
+    WHEN 'CONFIRM' THEN qty BETWEEN 0 AND qty_on_hand - qty_allocated
+    WHEN 'CANCEL' THEN qty BETWEEN 0 AND qty_allocated
+    WHEN 'SHIP' THEN qty <= qty_allocated
+    WHEN 'RECEIVE_PO' THEN qty <= qty_on_order
+    WHEN 'COUNT' THEN qty = qty_on_hand
+    ELSE true END"""
+
+
+def _take_effect(accounts: list[list[int]], steps: list[tuple]) -> bool:
+    """Apply one request to the `QUANTITIES` of its stock rows."""
+    for (on_hand, allocated, _), (action, qty) in zip(accounts, steps):
+        if action == "TRANSFER" and qty < 0 and on_hand - allocated + qty < 0:
+            return False
+    for held, (action, qty) in zip(accounts, steps):
+        on_hand, allocated, on_order = held
+        match action:
             case "TRANSFER" | "RETURN":
-                step["qty_on_hand"] += qty
+                on_hand += qty
             case "CONFIRM":
-                step["effect"] = max(min(qty, available), 0)
-                step["qty_allocated"] += step["effect"]
+                allocated += max(min(qty, on_hand - allocated), 0)
             case "CANCEL":
-                step["qty_allocated"] -= max(min(qty, allocated), 0)
+                allocated -= max(min(qty, allocated), 0)
             case "SHIP":
-                step["qty_on_hand"] -= qty
-                step["qty_allocated"] = max(allocated - qty, 0)
+                on_hand, allocated = on_hand - qty, max(allocated - qty, 0)
             case "COUNT":
-                step["effect"] = qty - step["qty_on_hand"]
-                step["qty_on_hand"] = qty
+                on_hand = qty
             case "CREATE_PO":
-                step["qty_on_order"] += qty
+                on_order += qty
             case "RECEIVE_PO":
-                step["qty_on_hand"] += qty
-                step["qty_on_order"] = max(step["qty_on_order"] - qty, 0)
+                on_hand, on_order = on_hand + qty, max(on_order - qty, 0)
+        held[:] = on_hand, allocated, on_order
     return True
 
 
 def fold_stock(stock: DataFrame, *events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """One step per request, warehouse and product, with the quantities just after it."""
+    """One step per request, warehouse and product, with the quantities just after it.
+
+    A step's `effect` is what a confirmation reserved, or else the change in stock on hand.
+    """
     steps = (
         union_all(*events)
         .groupBy("request_id", "requested_utc", "action", *STOCK_KEY)
-        .agg(F.sum("qty").alias("qty"), F.lit(0).cast("bigint").alias("effect"))
+        .agg(F.sum("qty").alias("qty"))
         .join(stock.select(*STOCK_KEY, *QUANTITIES), STOCK_KEY, "left")
         .fillna(0, QUANTITIES)
     )
-    return Fold("product_id", "warehouse_id", QUANTITIES, _take_effect).apply(steps, chunk_rows)
+    changes = {name: F.expr(f"CASE {_USUAL_CHANGES[name]} ELSE 0 END") for name in QUANTITIES}
+    fold = Fold(
+        "product_id", "warehouse_id", changes, F.expr(_IS_USUAL), _take_effect, ["action", "qty"]
+    )
+    reserved, moved = "qty_allocated - qty_allocated_before", "qty_on_hand - qty_on_hand_before"
+    return fold.apply(steps, chunk_rows).selectExpr(
+        *steps.columns, "granted", f"IF(action = 'CONFIRM', {reserved}, {moved}) AS effect"
+    )
+
+
+class FoldedStock(NamedTuple):
+    """Stock events, and the steps that folding them gives."""
+
+    events: DataFrame
+    steps: DataFrame
+
+    def revised(self, stock: DataFrame, events: DataFrame, chunk_rows: int) -> "FoldedStock":
+        """The same for other events; only products whose events differ are folded again."""
+        events = stage(events)
+        changed = stage(
+            union_all(
+                events.withColumn("times", F.lit(1)), self.events.withColumn("times", F.lit(-1))
+            )
+            .groupBy(events.columns)
+            .agg(F.sum("times").alias("times"))
+            .where("times <> 0")
+            .select("product_id")
+            .distinct()
+        )
+        redone = fold_stock(
+            stock, events.join(changed, "product_id", "left_semi"), chunk_rows=chunk_rows
+        )
+        standing = self.steps.join(changed, "product_id", "left_anti")
+        return FoldedStock(events, stage(union_all(standing, redone)))
 
 
 def short_confirmations(steps: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ def _taken_back(judged: DataFrame, items: DataFrame) -> DataFrame:
 def restocking(judged: DataFrame, items: DataFrame) -> DataFrame:
     """The movements that put the goods of accepted returns back on the shelf."""
     restocked = _taken_back(judged, items).where("restock")
-    return movements_from(restocked, "RETURN", "units", "RETURN", "order_id")
+    return movements_from(restocked, "RETURN", "units", "RETURN", "request_id", "order_line_id")
 
 
 def book_returns(
@@ -186,7 +186,7 @@ def book_returns(
         refunds=accepted.selectExpr(
             "request_id", "requested_utc", "order_id", "'STORECREDIT' AS payment_method",
             "-refund_amount AS amount", "currency_code", "'REFUNDED' AS status",
-            "customer_id", "'REDEEM' AS txn_type", "points",
+            "customer_id", "'REDEEM' AS txn_type", "points", "requested_utc AS created_utc",
         ),
         counters=final_counters(numbered, "RMA"),
     )

@@ -11,7 +11,7 @@ from tillworks.functions.retail import STOCK_KEY, at_cost, has_status, qty_avail
 from tillworks.functions.verdicts import first_reason, is_accepted, is_missing, outcome
 from tillworks.operators.folding import CHUNK_ROWS, draw_in_sequence
 from tillworks.operators.joins import join_summary, missing_from, union_all
-from tillworks.operators.sequencing import totals_before, value_before
+from tillworks.operators.sequencing import number_rows, totals_before, value_before
 from tillworks.session import materialize
 from tillworks.settings import DEFAULTS, Settings
 
@@ -45,9 +45,17 @@ def with_costs(movements: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def movements_from(
-    rows: DataFrame, movement_type: Column | str, qty: str, ref_type: str, ref_id: str | None = None
+    rows: DataFrame,
+    movement_type: Column | str,
+    qty: str,
+    ref_type: str,
+    ref_id: str | None = None,
+    turn: str | None = None,
 ) -> DataFrame:
-    """Signed ledger rows for what accepted requests move; any `unit_cost` is kept."""
+    """Signed ledger rows for what accepted requests move; any `unit_cost` is kept.
+
+    `turn` orders the movements of one request. By default what goes out comes first.
+    """
     movements = rows.select(
         "request_id",
         *STOCK_KEY,
@@ -56,11 +64,26 @@ def movements_from(
         F.lit(ref_type).alias("ref_type"),
         (F.col(ref_id) if ref_id else F.lit(None).cast("bigint")).alias("ref_id"),
         F.col("requested_utc").alias("created_utc"),
+        F.col(turn or qty).cast("bigint").alias("turn"),
         *({"unit_cost"} & set(rows.columns)),
     )
     return movements.withColumn("qty", signed_qty())
 
 
+def number_movements(movements: DataFrame, last_id: int) -> DataFrame:
+    """Give the movements of requests consecutive ids in the order in which they happened."""
+    return number_rows(movements, ["request_id", "turn"], "movement_id", last_id)
+
+
+def with_running_stock(ledger: DataFrame, opening: DataFrame) -> DataFrame:
+    """Add `on_hand_after`: the opening stock plus all movements up to and including each."""
+    moved = totals_before(ledger, STOCK_KEY, ["movement_id"], earlier=F.col("qty"))
+    after = or_zero("qty_on_hand") + F.col("earlier") + F.col("qty")
+    return moved.join(opening, STOCK_KEY, "left").select(
+        *ledger.columns, after.alias("on_hand_after")
+    )
+
+
 def sign_and_cost(submitted: DataFrame, products: DataFrame) -> DataFrame:
     """Submitted movements as the ledger keeps them."""
     return with_costs(submitted.withColumn("qty", signed_qty()), products)
@@ -133,6 +156,14 @@ def allocate_stock(orders: DataFrame, lines: DataFrame, stock: DataFrame) -> Dat
     )
 
 
+def less_allocated(lines: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Order lines whose `qty` is lowered by what `allocate_stock` already `held` for them."""
+    held = allocations.selectExpr("order_line_id", "qty_allocated AS held")
+    return lines.join(held, "order_line_id", "left").withColumns(
+        {"held": or_zero("held"), "qty": F.col("qty") - or_zero("held")}
+    )
+
+
 def missing_stock_rows(
     stock: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame
 ) -> DataFrame:

@@ -134,9 +134,18 @@ def apportion_header_discounts(orders: DataFrame, lines: DataFrame) -> DataFrame
 
 
 def reprocess_orders(
-    orders: DataFrame, lines: DataFrame, changeover: date = METHOD_CHANGEOVER
+    orders: DataFrame,
+    lines: DataFrame,
+    changeover: date = METHOD_CHANGEOVER,
+    spread_discounts: bool = True,
 ) -> Totals:
-    """Re-total every order by the `method` that was in force when it was created."""
+    """Re-total every order by the `method` that was in force when it was created.
+
+    Without `spread_discounts`, the former method leaves line discounts as they are and ignores the
+    header discount.
+    """
     is_old = F.col("created_utc") < moment(changeover)
     orders = orders.withColumn("method", F.when(is_old, "APPORTIONED").otherwise("CURRENT"))
-    return apportion_totals(orders, lines, is_old)
+    if spread_discounts:
+        return apportion_totals(orders, lines, is_old)
+    return _totalled(orders, lines, is_old | is_true("discount_apportioned"))

@@ -1,7 +1,8 @@
 """What every job needs in order to do its work exactly once.
 
-Feeds and requests are never rewritten. A job records the ids that it has consumed in the same
-commit as their effects, and next time reads only the rest.
+Feeds and requests are only ever appended to. A job commits, together with their effects, a mark of
+how far it has read and the few rows that it wants to retry. Its next run opens only those rows and
+the folders that have been added since, however long the history.
 """
 
 from collections.abc import Mapping
@@ -14,10 +15,9 @@ from tillworks.functions.verdicts import is_accepted
 from tillworks.operators.feeds import staged_feed
 from tillworks.operators.joins import union_all
 from tillworks.operators.line_specs import requests_for
+from tillworks.operators.stock import number_movements
 from tillworks.session import spread
-from tillworks.sources.warehouse import Change, Warehouse, append, replace, upsert
-
-Changes = dict[str, Change]
+from tillworks.sources.warehouse import Changes, Mark, Warehouse, append, replace, upsert
 
 TABLE_KEYS = {
     "calendar": ("calendar_date",),
@@ -25,6 +25,7 @@ TABLE_KEYS = {
     "doc_counters": ("prefix",),
     "fx_rates": ("from_currency", "to_currency", "rate_date"),
     "journals": ("journal_id",),
+    "loyalty_transactions": ("loyalty_txn_id",),
     "order_headers": ("order_id",),
     "order_lines": ("order_line_id",),
     "payments": ("payment_id",),
@@ -43,6 +44,8 @@ ACTIONS = (
 # Stands in for the action where requests of all kinds were settled together.
 REPLAY = "REPLAY"
 
+MOVEMENT_POSTING = "movement posting"
+
 
 def upserts(**tables: DataFrame) -> Changes:
     """Upsert each table on its key."""
@@ -64,34 +67,63 @@ def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return warehouse.commit({name: replace(rows)})[name]
 
 
-def _without(warehouse: Warehouse, rows: DataFrame, log: str, key: str) -> DataFrame:
-    return rows.join(warehouse.read(log), key, "left_anti") if warehouse.has(log) else rows
+def unread(warehouse: Warehouse, table: str, reader: str) -> DataFrame:
+    """The rows appended to a table since `reader` last committed `mark_read`."""
+    return warehouse.read(table, after=_read_up_to(warehouse, reader))
+
+
+def mark_read(warehouse: Warehouse, reader: str) -> Changes:
+    """Record that `reader` has seen all that is in the warehouse now."""
+    return {f"read by {reader}": Mark(warehouse.commits)}
 
 
-def feed_rows(warehouse: Warehouse, feed: str) -> DataFrame:
-    """All raw rows of a feed: those of the input tables and those landed from files since."""
+def _read_up_to(warehouse: Warehouse, *readers: str) -> int | None:
+    marks = (warehouse.mark(f"read by {reader}") for reader in readers)
+    return max((mark for mark in marks if mark is not None), default=None)
+
+
+def feed_rows(warehouse: Warehouse, feed: str, after: int | None = None) -> DataFrame:
+    """The raw rows of a feed, given or landed from files; all, or those `after` a commit."""
     if feed == "order":
-        rows = spread(warehouse.read("order_feed"), "row_id")
+        rows = spread(warehouse.read("order_feed", after=after), "row_id")
     else:
-        rows = staged_feed(warehouse.read("staged_rows"), feed)
+        rows = staged_feed(warehouse.read("staged_rows", after=after), feed)
     if warehouse.has(f"landed_{feed}"):
-        return rows.unionByName(warehouse.read(f"landed_{feed}").select(rows.columns))
+        return rows.unionByName(warehouse.read(f"landed_{feed}", after=after).select(rows.columns))
     return rows
 
 
 def pending_feed(warehouse: Warehouse, feed: str) -> DataFrame:
-    """The raw rows of a feed that no load has marked processed."""
-    return _without(warehouse, feed_rows(warehouse, feed), f"processed_{feed}", "row_id")
+    """The raw rows of a feed that are unprocessed: new ones, and those that a load has left."""
+    new = feed_rows(warehouse, feed, _read_up_to(warehouse, f"{feed} load"))
+    left = f"unprocessed_{feed}"
+    return new.unionByName(warehouse.read(left)) if warehouse.has(left) else new
+
+
+def mark_processed(warehouse: Warehouse, feed: str, but: DataFrame | None = None) -> Changes:
+    """Record that the pending rows of a feed, `but` for some, need not be read again."""
+    left = {} if but is None else {f"unprocessed_{feed}": replace(but)}
+    return mark_read(warehouse, f"{feed} load") | left
 
 
-def mark_processed(feed: str, rows: DataFrame) -> Changes:
-    """Record that these feed rows need not be read again."""
-    return {f"processed_{feed}": append(rows.select("row_id"))}
+class LastId:
+    """The highest id in the first column of some tables, or 0 without any.
+
+    Once `marks` are committed, the next look reads only the folders written since.
+    """
+
+    def __init__(self, warehouse: Warehouse, *tables: str):
+        name = f"last id of {', '.join(tables)}"
+        newer = (unread(warehouse, table, name) for table in tables if warehouse.has(table))
+        found = [warehouse.mark(name), *(rows.agg(F.max(rows[0])).first()[0] for rows in newer)]
+        found = [value for value in found if value is not None]
+        self.value = max(found, default=0)
+        self.marks = {name: Mark(self.value)} | mark_read(warehouse, name) if found else {}
 
 
 def pending_movements(warehouse: Warehouse) -> DataFrame:
     """The submitted stock movements that are not in the ledger yet."""
-    return _without(warehouse, warehouse.read("stock_movements"), "stock_ledger", "movement_id")
+    return unread(warehouse, "stock_movements", MOVEMENT_POSTING)
 
 
 def all_movements(warehouse: Warehouse) -> DataFrame:
@@ -103,18 +135,20 @@ def _outcome_log(action: str) -> str:
     return f"{action.lower()}_outcomes"
 
 
-def _outcome_logs(warehouse: Warehouse, action: str | None) -> list[DataFrame]:
-    names = map(_outcome_log, (*([action] if action else ACTIONS), REPLAY))
-    logs = (warehouse.read(name) for name in names if warehouse.has(name))
-    return [log.select("request_id", "reject_reason") for log in logs]
-
-
 def pending_requests(warehouse: Warehouse, action: str | None = None) -> DataFrame:
     """The requests, for one action or for all, that have been neither accepted nor rejected."""
-    requests = warehouse.read("work_requests")
-    if logs := _outcome_logs(warehouse, action):
-        requests = requests.join(union_all(*logs), "request_id", "left_anti")
-    return requests_for(requests, action) if action else requests
+    if action:
+        new = warehouse.read("work_requests", after=_read_up_to(warehouse, action, REPLAY))
+        return requests_for(new, action)
+    ahead = [name for name in ACTIONS if _read_up_to(warehouse, name) is not None]
+    others = unread(warehouse, "work_requests", REPLAY).where(~F.col("action").isin(ahead))
+    return union_all(others, *(pending_requests(warehouse, name) for name in ahead))
+
+
+def ledger_entries(warehouse: Warehouse, movements: DataFrame) -> Changes:
+    """Add the movements that requests caused to the stock ledger, under the next free ids."""
+    last = LastId(warehouse, "stock_movements", "stock_ledger")
+    return appends(stock_ledger=number_movements(movements, last.value)) | last.marks
 
 
 def settle_requests(
@@ -122,14 +156,15 @@ def settle_requests(
 ) -> DataFrame:
     """Commit the effects of requests with their outcomes, which keep every reject's reason."""
     log = _outcome_log(action)
-    return warehouse.commit({log: append(outcomes), **changes})[log]
+    return warehouse.commit({log: append(outcomes)} | changes | mark_read(warehouse, action))[log]
 
 
 def rejected_requests(warehouse: Warehouse) -> DataFrame:
     """The requests that have been rejected so far, in full, with their reasons."""
     requests = warehouse.read("work_requests")
     nothing = requests.limit(0).selectExpr("request_id", "string(NULL) AS reject_reason")
-    outcomes = union_all(nothing, *_outcome_logs(warehouse, None))
+    logs = filter(warehouse.has, map(_outcome_log, (*ACTIONS, REPLAY)))
+    outcomes = union_all(nothing, *(warehouse.read(log).select(nothing.columns) for log in logs))
     return requests.join(outcomes.where(~is_accepted()), "request_id")
 
 

@@ -8,7 +8,6 @@ from tillworks.operators import daily_journals, journals, settlements
 from tillworks.operators.documents import final_counters
 from tillworks.operators.joins import union_all
 from tillworks.plans.bookkeeping import (
-    Changes,
     all_movements,
     appends,
     last_counter,
@@ -19,7 +18,7 @@ from tillworks.plans.bookkeeping import (
 )
 from tillworks.session import in_parallel, materialize
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.warehouse import Warehouse, append, replace_dates
+from tillworks.sources.warehouse import Changes, Warehouse, replace_dates
 
 
 class UnbalancedJournalError(ValueError):
@@ -92,11 +91,9 @@ def daily_entry_changes(warehouse: Warehouse, lines: DataFrame) -> Changes:
             f"The {entry.source} entry for {entry.entry_date} is off by {entry.variance_amount}"
         )
     key = ["entry_date", "source"]
-    return {
-        "journals": append(entries, by_date="entry_date"),
-        "journal_lines": append(lines.join(entries.select(*key, "journal_id"), key), "entry_date"),
-        **upserts(doc_counters=final_counters(entries, "JNL")),
-    }
+    numbered = lines.join(entries.select(*key, "journal_id"), key)
+    counters = final_counters(entries, "JNL")
+    return appends(journals=entries, journal_lines=numbered) | upserts(doc_counters=counters)
 
 
 def post_sales_journal(warehouse: Warehouse, dates: Dates = None) -> DataFrame:
@@ -120,7 +117,7 @@ def build_settlements(
     warehouse: Warehouse, dates: Dates = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the dates' open settlements, leaving reconciled and disputed ones as they are."""
-    change = replace_dates(_settlements(warehouse, dates, settings), "settlement_date", dates)
+    change = replace_dates(_settlements(warehouse, dates, settings), dates)
     return warehouse.commit({"settlements": change})["settlements"]
 
 
@@ -130,9 +127,9 @@ def _reconciliation_changes(
     result = settlements.reconcile_settlements(_payments(warehouse, dates), settled, settings)
     alerts = result.comparisons.where("status = 'UNMATCHED'")
     return {
-        "settlements": replace_dates(result.settlements, "settlement_date", dates),
-        "reconciliations": replace_dates(result.comparisons, "recon_date", dates),
-        "settlement_alerts": replace_dates(alerts, "recon_date", dates),
+        "settlements": replace_dates(result.settlements, dates),
+        "reconciliations": replace_dates(result.comparisons, dates),
+        "settlement_alerts": replace_dates(alerts, dates),
     }
 
 
@@ -158,13 +155,13 @@ def finance_close(
         return daily_entry_changes(warehouse, lines)
 
     def settle() -> Changes:
-        settled = _settlements(warehouse, dates, settings)
+        settled = materialize(_settlements(warehouse, dates, settings))
         return _reconciliation_changes(warehouse, settled, dates, settings)
 
     postings, settlings = in_parallel(warehouse.spark, post, settle)
     warehouse.commit(postings | settlings)
     return daily_journals.close_summary(
-        warehouse.read("journal_lines", dates).where(on_dates("entry_date", dates)),
+        warehouse.read("journal_lines", dates),
         warehouse.read("settlements", dates),
         warehouse.read("reconciliations", dates),
     )

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from tillworks.functions.verdicts import is_accepted
 from tillworks.operators import purchasing, receiving, stock
 from tillworks.plans.bookkeeping import (
-    Changes,
+    MOVEMENT_POSTING,
     appends,
     last_counter,
+    ledger_entries,
+    mark_read,
     pending_movements,
     pending_requests,
     replacements,
@@ -19,7 +21,7 @@ from tillworks.plans.bookkeeping import (
 )
 from tillworks.session import materialize
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +30,9 @@ def post_stock_movements(warehouse: Warehouse) -> DataFrame:
     """Post waiting movements to the ledger and the stock; return their effect per stock row."""
     opening = warehouse.read("stock_levels")
     signed = stock.sign_and_cost(pending_movements(warehouse), warehouse.read("products"))
-    with warehouse.transaction():
-        posted = warehouse.commit(appends(stock_ledger=signed))["stock_ledger"]
+    with warehouse.together():
+        entries = appends(stock_ledger=signed) | mark_read(warehouse, MOVEMENT_POSTING)
+        posted = warehouse.commit(entries)["stock_ledger"]
         warehouse.commit(upserts(stock_levels=stock.apply_movements(opening, posted)))
     return stock.summarize_movements(opening, posted)
 
@@ -37,12 +40,11 @@ def post_stock_movements(warehouse: Warehouse) -> DataFrame:
 def allocate_stock(warehouse: Warehouse) -> DataFrame:
     """Reserve stock for the lines of all new orders, each line once, and return what they got.
 
-    This is for businesses that allocate ahead of confirmation. `confirm_orders` makes reservations
-    of its own, so an order should go through only one of the two.
+    This is for businesses that allocate ahead of confirmation, which then reserves only what is
+    still missing.
     """
     orders, lines, levels = warehouse.read_all("order_headers", "order_lines", "stock_levels")
-    if warehouse.has("allocations"):
-        lines = lines.join(warehouse.read("allocations"), "order_line_id", "left_anti")
+    lines = lines.join(warehouse.read("allocations"), "order_line_id", "left_anti")
     allocations = materialize(stock.allocate_stock(orders, lines, levels))
     reserved = stock.change_allocations(levels, allocations, "qty_allocated")
     warehouse.commit(appends(allocations=allocations) | upserts(stock_levels=reserved))
@@ -57,8 +59,8 @@ def insert_missing_stock_rows(warehouse: Warehouse) -> DataFrame:
     return warehouse.commit(appends(stock_levels=missing))["stock_levels"]
 
 
-def _stock_changes(result: stock.StockChange) -> Changes:
-    return appends(stock_ledger=result.movements) | upserts(stock_levels=result.stock)
+def _stock_changes(warehouse: Warehouse, result: stock.StockChange) -> Changes:
+    return ledger_entries(warehouse, result.movements) | upserts(stock_levels=result.stock)
 
 
 def transfer_stock(warehouse: Warehouse) -> DataFrame:
@@ -66,7 +68,8 @@ def transfer_stock(warehouse: Warehouse) -> DataFrame:
     result = stock.transfer_stock(
         pending_requests(warehouse, "TRANSFER"), *warehouse.read_all("stock_levels", "products")
     )
-    return settle_requests(warehouse, "TRANSFER", result.outcomes, _stock_changes(result))
+    changes = _stock_changes(warehouse, result)
+    return settle_requests(warehouse, "TRANSFER", result.outcomes, changes)
 
 
 def apply_stock_counts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,7 +80,7 @@ def apply_stock_counts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> D
         settings,
     )
     alerts = result.outcomes.where("is_alert").drop("reject_reason", "is_alert")
-    changes = _stock_changes(result) | appends(stock_count_alerts=alerts)
+    changes = _stock_changes(warehouse, result) | appends(stock_count_alerts=alerts)
     return settle_requests(warehouse, "COUNT", result.outcomes, changes)
 
 
@@ -102,7 +105,7 @@ def receive_purchase_orders(warehouse: Warehouse) -> DataFrame:
         pending_requests(warehouse, "RECEIVE_PO"),
         *warehouse.read_all("purchase_orders", "purchase_order_lines", "products", "stock_levels"),
     )
-    changes = appends(stock_ledger=result.movements) | upserts(
+    changes = ledger_entries(warehouse, result.movements) | upserts(
         purchase_orders=result.orders,
         purchase_order_lines=result.lines,
         stock_levels=result.stock,

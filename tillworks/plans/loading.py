@@ -7,28 +7,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import moment, utc_now
+from tillworks.functions.verdicts import is_accepted
 from tillworks.operators import assembly, calendar, documents
 from tillworks.operators.config import config_values
-from tillworks.operators.joins import missing_from, union_all
-from tillworks.operators.sequencing import highest
+from tillworks.operators.joins import missing_from, overlay, union_all
 from tillworks.plans.bookkeeping import (
     TABLE_KEYS,
-    Changes,
+    LastId,
     appends,
     counters,
     feed_rows,
+    mark_read,
     replacements,
+    unread,
     upserts,
 )
-from tillworks.session import in_parallel, materialize
-from tillworks.settings import Settings
-from tillworks.sources.csv import CsvFormat, files_not_landed, land_feed, read_typed
+from tillworks.session import in_parallel, materialize, stage
+from tillworks.settings import Country, Settings
+from tillworks.sources.csv import CsvFormat, Landing, land_feed, read_text, read_typed, typed
 from tillworks.sources.files import Folder
-from tillworks.sources.master_files import ENTITY_FILES, TABLE_EXPORTS
+from tillworks.sources.master_files import COMPOSITE_KEYS, ENTITY_FILES, TABLE_EXPORTS
 from tillworks.sources.schemas import INPUT_TABLES, ORDER_FEED_FIELDS, STAGED_FEED_FIELDS
-from tillworks.sources.warehouse import Warehouse, replace
+from tillworks.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,15 +45,6 @@ def _report_counts(warehouse: Warehouse, written: Mapping[str, DataFrame]) -> di
     return dict(zip(written, counts))
 
 
-def _read_files(
-    warehouse: Warehouse, folder: str, schemas: Mapping[str, str], layout: CsvFormat
-) -> dict[str, DataFrame]:
-    return {
-        name: read_typed(warehouse.spark, f"{folder}/{name}.csv", schema, layout)
-        for name, schema in schemas.items()
-    }
-
-
 def load_master_files(
     warehouse: Warehouse, folder: str, layout: CsvFormat = CsvFormat()
 ) -> dict[str, int]:
@@ -58,7 +52,10 @@ def load_master_files(
 
     Exports hold no addresses, loyalty accounts or price lists; `load_entity_files` loads those too.
     """
-    tables = _read_files(warehouse, folder, TABLE_EXPORTS, layout)
+    tables = {
+        name: read_typed(warehouse.spark, f"{folder}/{name}.csv", schema, layout)
+        for name, schema in TABLE_EXPORTS.items()
+    }
     return _report_counts(warehouse, warehouse.commit(replacements(**tables)))
 
 
@@ -67,31 +64,57 @@ def load_entity_files(
 ) -> dict[str, int]:
     """Replace the master tables from one file per entity, `<entity>.csv`; return the row counts.
 
-    Each file is also kept, typed, as `staged_<entity>`.
+    Each file becomes a typed table of its name, from which customers, products and stock levels are
+    assembled. Rows whose key is missing or repeated go to `quarantined_rows`, as they were written.
     """
-    files = _read_files(warehouse, folder, ENTITY_FILES, layout)
-    with warehouse.transaction():
-        staged = warehouse.commit({f"staged_{name}": replace(rows) for name, rows in files.items()})
-        warehouse.commit(_master_tables({name: staged[f"staged_{name}"] for name in files}))
-    return _report_counts(warehouse, staged)
+
+    def judge(entity: str) -> DataFrame:
+        columns = StructType.fromDDL(ENTITY_FILES[entity]).names
+        text = stage(read_text(warehouse.spark, f"{folder}/{entity}.csv", columns, layout))
+        rows = text.select(*typed(ENTITY_FILES[entity]), F.struct(columns).alias("written"))
+        return assembly.judge_keys(rows, COMPOSITE_KEYS.get(entity, columns[:1]))
+
+    files = in_parallel(warehouse.spark, *(partial(judge, entity) for entity in ENTITY_FILES))
+    tables, quarantined = {}, []
+    for entity, rows in zip(ENTITY_FILES, files):
+        tables[entity] = rows.where(is_accepted()).drop("written", "reject_reason")
+        shown = f"'{entity}' AS entity", "reject_reason", "to_json(written) AS written"
+        quarantined.append(rows.where(~is_accepted()).selectExpr(*shown))
+    tables["promotion"] = tables["promotion"].withColumn("times_redeemed", F.lit(0))
+    with warehouse.together():
+        loaded = warehouse.commit(replacements(**tables, quarantined_rows=union_all(*quarantined)))
+        warehouse.commit(_master_tables(loaded))
+    return _report_counts(warehouse, loaded)
+
+
+def entity_totals(warehouse: Warehouse) -> DataFrame:
+    """Counts and a control total of every column that `load_entity_files` fills, as stored."""
+    not_from_files = ("times_redeemed", "merged_into_id", "created_utc", "last_counted_utc")
+
+    def totals(table: str) -> DataFrame:
+        columns = assembly.column_totals(warehouse.read(table).drop(*not_from_files))
+        return columns.select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(*map(totals, [*ENTITY_FILES, "customers", "products", "stock_levels"]))
 
 
 def _master_tables(entities: Mapping[str, DataFrame]) -> Changes:
     def of(*names: str) -> list[DataFrame]:
         return [entities[name] for name in names]
 
-    customers, overflow = assembly.assemble_customers(
-        *of("customers", "addresses", "loyalty_accounts")
-    )
+    customers = assembly.assemble_customers(*of("customer", "customer_address", "loyalty_account"))
     return replacements(
         customers=customers.withColumn("created_utc", moment(utc_now())),
-        overflow_addresses=overflow,
         products=assembly.assemble_products(
-            *of("products", "categories", "suppliers", "price_lists", "price_list_items")
+            *of("product", "product_category", "supplier", "price_list", "price_list_item")
         ),
-        stock_levels=assembly.assemble_stock(*of("stock_levels", "warehouses")),
-        promotions=entities["promotions"].withColumn("times_redeemed", F.lit(0)),
-        **{name: entities[name] for name in ("fx_rates", "warehouses", "categories", "suppliers")},
+        stock_levels=assembly.assemble_stock(*of("stock_level", "warehouse")),
+        suppliers=assembly.as_product_suppliers(entities["supplier"]),
+        categories=entities["product_category"],
+        countries=entities["country"],
+        fx_rates=entities["fx_rate"],
+        promotions=entities["promotion"],
+        warehouses=entities["warehouse"],
     )
 
 
@@ -100,48 +123,61 @@ def land_raw_feeds(
 ) -> dict[str, int]:
     """Land new files under `<folder>/<feed>/` as text in `landed_<feed>`; return the row counts.
 
-    Rows land unprocessed and are numbered on from the feed's highest row. A file is landed once.
+    A file is landed once. Its rows are numbered on from the highest so far, and are unprocessed
+    until a load takes them; `pending_feed` lists those.
     """
 
-    def land(feed: str) -> DataFrame:
-        table, files = f"landed_{feed}", f"{folder}/{feed}"
-        if warehouse.has(table):
-            files = files_not_landed(warehouse.spark, files, warehouse.read(table))
-        last_row_id = highest(feed_rows(warehouse, feed), "row_id")
-        rows = land_feed(warehouse.spark, files, FEED_FIELDS[feed], last_row_id, layout)
+    def land(feed: str) -> tuple[Landing, Changes]:
+        given = "order_feed" if feed == "order" else "staged_rows"
+        last = LastId(warehouse, given, f"landed_{feed}")
+        known = warehouse.read("landed_files")
+        landing = land_feed(
+            warehouse.spark, f"{folder}/{feed}", FEED_FIELDS[feed], last.value, layout, known
+        )
         arrival = F.coalesce(F.col("file_date").cast("timestamp_ntz"), moment(utc_now()))
-        return rows.withColumns({"loaded_utc": arrival, "is_processed": F.lit(False)})
+        rows = landing.rows.withColumn("loaded_utc", arrival)
+        return landing, appends(**{f"landed_{feed}": rows}) | last.marks
 
     feeds = [name for name in Folder(warehouse.spark, folder).names("*") if name in FEED_FIELDS]
-    landed = in_parallel(warehouse.spark, *(partial(land, feed) for feed in feeds))
-    changes = appends(**{f"landed_{feed}": rows for feed, rows in zip(feeds, landed)})
-    return _report_counts(warehouse, warehouse.commit(changes))
+    changes, files = {}, [warehouse.read("landed_files").limit(0)]
+    for landing, own in in_parallel(warehouse.spark, *(partial(land, feed) for feed in feeds)):
+        changes |= own
+        files.append(landing.files)
+    written = warehouse.commit(changes | appends(landed_files=union_all(*files)))
+    return _report_counts(warehouse, {name: written[name] for name in written if name in changes})
 
 
 def append_new_rows(warehouse: Warehouse, table: str, path: str) -> int:
     """Add Parquet rows, such as new requests, to an input table, and return how many were new.
 
-    A row whose key is already stored is skipped, so the same files can be offered again.
+    A row whose key is already stored is skipped, so the same files can be offered again. Stock
+    movements are refused if one of them has an id that the ledger has given to a request.
     """
     offered = warehouse.spark.read.schema(INPUT_TABLES[table]).parquet(path)
     key = list(TABLE_KEYS.get(table, offered.columns[:1]))
     new = missing_from(warehouse.read(table), offered, key)
+    if table == "stock_movements":
+        if taken := new.join(warehouse.read("stock_ledger"), key, "left_semi").first():
+            raise ValueError(f"The stock ledger already has a movement {taken.movement_id}")
     return _report_counts(warehouse, warehouse.commit(appends(**{table: new})))[table]
 
 
 def read_settings(warehouse: Warehouse) -> Settings:
-    """The settings that the warehouse's own key and value rows and chart of accounts give."""
+    """The settings that the warehouse's own key and value rows and lookup tables give."""
     params = feed_rows(warehouse, "setting")
-    if warehouse.has("staged_config_params"):
-        params = union_all(params, warehouse.read("staged_config_params"))
+    if warehouse.has("config_param"):
+        params = union_all(params, warehouse.read("config_param"))
     values = config_values(params).collect()[0].asDict()
     code = values.pop("default_warehouse_code")
     fees = {name: values.pop(name) for name in list(values) if name.startswith("fee_")}
     if warehouse.has("warehouses"):
-        site = warehouse.read("warehouses").where(F.col("warehouse_code") == code).first()
-        values["default_warehouse_id"] = site["warehouse_id"] if site else None
-    if warehouse.has("staged_gl_accounts"):
-        chart = warehouse.read("staged_gl_accounts").select("account_code").distinct()
+        sites = warehouse.read("warehouses").where(F.col("warehouse_code") == code)
+        values["default_warehouse_id"] = sites.agg(F.min("warehouse_id")).first()[0]
+    if warehouse.has("countries"):
+        listed = warehouse.read("countries").orderBy("country_id", "country_code")
+        values["countries"] = tuple(Country(*row) for row in listed.drop("country_id").collect())
+    if warehouse.has("gl_account"):
+        chart = warehouse.read("gl_account").select("account_code").distinct()
         values["accounts"] = tuple(sorted(code for (code,) in chart.dropna().collect()))
     by_method = {name.removeprefix("fee_").upper(): fee for name, fee in fees.items()}
     return Settings(settlement_fees=by_method, **values)
@@ -163,11 +199,14 @@ def assign_doc_numbers(
 
     Numbering continues from the stored counters, or from `starting_counters` where given.
     """
-    requests = warehouse.read("work_requests")
-    if warehouse.has("doc_numbers"):
-        requests = requests.join(warehouse.read("doc_numbers"), "request_id", "left_anti")
+    requests = unread(warehouse, "work_requests", "document numbering")
     start = {**counters(warehouse), **(starting_counters or {})}
     numbers = materialize(documents.assign_doc_numbers(requests, start))
-    final = documents.final_counters(numbers, F.col("prefix"))
-    warehouse.commit(appends(doc_numbers=numbers) | upserts(doc_counters=final))
+    starting = warehouse.spark.createDataFrame(start.items(), "prefix string, counter bigint")
+    final = overlay(starting, documents.final_counters(numbers, F.col("prefix")), "prefix")
+    warehouse.commit(
+        appends(doc_numbers=numbers)
+        | replacements(doc_counters=final)
+        | mark_read(warehouse, "document numbering")
+    )
     return numbers

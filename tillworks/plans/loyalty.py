@@ -6,15 +6,21 @@ from tillworks.functions.retail import has_status
 from tillworks.operators import loyalty
 from tillworks.operators.fulfilment import SHIPPED_STATUSES
 from tillworks.operators.joins import union_all
-from tillworks.plans.bookkeeping import Changes, appends, publish, upserts
+from tillworks.plans.bookkeeping import LastId, appends, publish, upserts
 from tillworks.session import materialize
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Changes, Warehouse
 
 
-def points_changes(posting: loyalty.PointsPosting) -> Changes:
-    """The table changes that put a posting of points into effect."""
-    return upserts(customers=posting.customers) | appends(loyalty_transactions=posting.transactions)
+def points_changes(warehouse: Warehouse, postings: DataFrame) -> Changes:
+    """The changes to accounts and to the ledger that put postings of points into effect."""
+    return _posted(warehouse, postings)[1]
+
+
+def _posted(warehouse: Warehouse, postings: DataFrame) -> tuple[DataFrame, Changes]:
+    last = LastId(warehouse, "loyalty_transactions")
+    holders, entries = loyalty.post_points(warehouse.read("customers"), postings, last.value)
+    return holders, upserts(customers=holders) | appends(loyalty_transactions=entries) | last.marks
 
 
 def build_loyalty_accruals(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,11 +42,9 @@ def post_loyalty(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFra
     earned = loyalty.earnings(unposted, settings)
     refunds = payments.join(ledger, "payment_id", "left_anti")
     postings = union_all(earned, loyalty.loyalty_clawbacks(refunds, orders, settings))
-    posting = loyalty.post_points(
-        warehouse.read("customers"), materialize(postings.select(ledger.columns))
-    )
-    warehouse.commit(points_changes(posting))
-    return posting.customers.select(
+    holders, changes = _posted(warehouse, materialize(postings.select(earned.columns)))
+    warehouse.commit(changes)
+    return holders.select(
         "customer_id", "newly_enrolled", "txn_count",
         "loyalty.points_balance", "loyalty.lifetime_points", "loyalty.tier",
     )

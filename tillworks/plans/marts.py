@@ -19,7 +19,7 @@ from tillworks.operators.products import product_master
 from tillworks.operators.quality import accepts, refers_to, required, unique
 from tillworks.plans.bookkeeping import control_totals, feed_rows, replacements
 from tillworks.plans.data_tests import ORDER_STATUSES, Findings, run_data_tests
-from tillworks.session import in_parallel, materialize
+from tillworks.session import in_parallel, stage
 from tillworks.settings import ACCOUNTS, DEFAULTS, Settings
 from tillworks.sources.warehouse import Warehouse
 
@@ -100,8 +100,8 @@ def build_marts(
 
     A failing test does not withdraw the marts; its rows are kept in `mart_test_failures`.
     """
-    with warehouse.transaction():
-        customers, products, rates = _build_masters(warehouse)
+    with warehouse.together():
+        customers, products, rates = _build_masters(warehouse, settings)
         orders, lines = _build_facts(warehouse, customers, products, rates, business_date, settings)
         stock = warehouse.read("stock_levels")
         journal, *_ = _store(
@@ -134,13 +134,13 @@ def _store(warehouse: Warehouse, **marts: DataFrame) -> list[DataFrame]:
     return list(warehouse.commit(changes).values())
 
 
-def _build_masters(warehouse: Warehouse) -> list[DataFrame]:
+def _build_masters(warehouse: Warehouse, settings: Settings) -> list[DataFrame]:
     customer_feed = feeds.clean_customer_feed(feed_rows(warehouse, "customer"))
     product_feed = feeds.clean_product_feed(feed_rows(warehouse, "product"))
     rate_feed = feeds.clean_fx_feed(feed_rows(warehouse, "fx"))
     customers, products = in_parallel(
         warehouse.spark,
-        lambda: customer_master(warehouse.read("customers"), customer_feed),
+        lambda: customer_master(warehouse.read("customers"), customer_feed, settings),
         lambda: product_master(warehouse.read("products"), product_feed),
     )
     rates = upsert_rates(warehouse.read("fx_rates"), rate_feed)
@@ -157,14 +157,14 @@ def _build_facts(
 ) -> list[DataFrame]:
     feed = feeds.clean_order_feed(feed_rows(warehouse, "order"))
     validated = order_facts.validate_order_lines(feed, customers, products)
-    quoted = materialize(order_facts.quote_lines(validated, rates))
-    accepted = order_facts.number_orders(order_facts.accepted_orders(quoted, business_date))
+    validated = stage(validated.drop("customer_no", "sku", "loaded_utc"))
+    sales = order_facts.accept_and_merge(validated, products, rates, business_date)
     promotions = warehouse.read("promotions")
-    verdicts = quoted.select("row_id", order_facts.ORDER_REF, "reject_reason")
+    verdicts = validated.select("row_id", order_facts.ORDER_REF, "reject_reason")
     orders, lines, _ = _store(
         warehouse,
-        orders_fact=order_facts.orders_fact(quoted, accepted, promotions, settings),
-        order_lines_fact=order_facts.order_lines_fact(quoted, accepted),
+        orders_fact=order_facts.orders_fact(sales, promotions, settings),
+        order_lines_fact=order_facts.order_lines_fact(sales),
         rejected_lines=verdicts.where(~is_accepted()),
     )
     return [orders, lines]

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.text import cleaned
 from tillworks.functions.verdicts import is_accepted
 from tillworks.operators import customers, duplicates, feeds, fx, products
 from tillworks.operators.masters import with_load_action
@@ -12,13 +13,15 @@ from tillworks.plans.bookkeeping import (
     appends,
     feed_rows,
     mark_processed,
+    mark_read,
     pending_feed,
     publish,
     replacements,
+    unread,
     upserts,
 )
 from tillworks.session import materialize, stage
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +33,7 @@ def load_fx_rates(warehouse: Warehouse) -> DataFrame:
     """
     raw, stored = pending_feed(warehouse, "fx"), warehouse.read("fx_rates")
     fed = fx.fed_rates(feeds.clean_fx_feed(raw))
-    loaded = warehouse.commit(upserts(fx_rates=fed) | mark_processed("fx", raw))["fx_rates"]
+    loaded = warehouse.commit(upserts(fx_rates=fed) | mark_processed(warehouse, "fx"))["fx_rates"]
     if loaded.isEmpty():
         log.warning("No exchange rates came; older rates stay in force")
     actions = loaded.join(stored.withColumnRenamed("rate", "old"), fx.RATE_KEY, "left").withColumn(
@@ -44,7 +47,7 @@ def load_customers(warehouse: Warehouse) -> DataFrame:
     raw = pending_feed(warehouse, "customer")
     latest = customers.latest_details(customers.fed_details(feeds.clean_customer_feed(raw)))
     changed = customers.upsert_customers(warehouse.read("customers"), latest)
-    warehouse.commit(upserts(customers=changed) | mark_processed("customer", raw))
+    warehouse.commit(upserts(customers=changed) | mark_processed(warehouse, "customer"))
     return with_load_action(warehouse.read("customers"), changed, ["customer_id"])
 
 
@@ -53,17 +56,18 @@ def load_products(warehouse: Warehouse) -> DataFrame:
 
     Rows that cannot be applied stay unprocessed and are listed in `rejected_products`.
     """
-    feed = materialize(
-        feeds.clean_product_feed(pending_feed(warehouse, "product")).drop("content_order")
-    )
+    raw = pending_feed(warehouse, "product")
+    feed = materialize(feeds.clean_product_feed(raw).drop("content_order"))
     load = products.upsert_products(
         warehouse.read("products"), feed, *warehouse.read_all("categories", "suppliers")
     )
+    loaded = load.products.select(F.col("sku").alias("loaded_sku"))
+    left = raw.join(loaded, cleaned("sku") == F.col("loaded_sku"), "left_anti")
     warehouse.commit(
         upserts(products=load.products)
         | appends(categories=load.categories, suppliers=load.suppliers)
         | replacements(rejected_products=load.rejects)
-        | mark_processed("product", feed.join(load.products, "sku", "left_semi"))
+        | mark_processed(warehouse, "product", but=left)
     )
     return with_load_action(warehouse.read("products"), load.products, ["product_id"])
 
@@ -81,19 +85,16 @@ def audit_customer_load_parity(warehouse: Warehouse) -> DataFrame:
     return audit
 
 
-def _apply_merges(warehouse: Warehouse, merges: DataFrame) -> DataFrame:
-    """Commit valid merges all together, and return their sources and targets."""
-    people, overflow, orders = warehouse.read_all(
-        "customers", "overflow_addresses", "order_headers"
-    )
-    merger = duplicates.merge_customers(people, overflow, merges)
-    changes = upserts(
-        customers=merger.customers, order_headers=duplicates.reassigned(orders, merges, "inner")
-    ) | replacements(overflow_addresses=merger.overflow_addresses)
+def _merger_changes(warehouse: Warehouse, merger: duplicates.Merger) -> Changes:
+    people = stage(merger.customers)
+    orders = duplicates.reassigned(warehouse.read("order_headers"), merger.survivors)
+    changes = upserts(customers=people, order_headers=orders)
     if warehouse.has("loyalty_transactions"):
-        ledger = duplicates.reassigned(warehouse.read("loyalty_transactions"), merges)
-        changes |= replacements(loyalty_transactions=ledger)
-    return warehouse.commit(changes)["customers"]
+        ledger = warehouse.read("loyalty_transactions").drop("loyalty_account_id")
+        accounts = people.select("customer_id", "loyalty.loyalty_account_id")
+        moved = duplicates.reassigned(ledger, merger.survivors).join(accounts, "customer_id")
+        changes |= upserts(loyalty_transactions=moved)
+    return changes
 
 
 def fix_duplicate_customers(
@@ -107,14 +108,22 @@ def fix_duplicate_customers(
     merges = stage(duplicates.resolve_merges(pairs))
     if what_if:
         return merges
-    merged = _apply_merges(warehouse, merges)
-    return duplicates.describe_customers(
-        merged, *warehouse.read_all("overflow_addresses", "order_headers")
+    merger = duplicates.merge_customers(
+        warehouse.read("customers"), merges.withColumn("request_id", F.col("source_id"))
     )
+    merged = warehouse.commit(_merger_changes(warehouse, merger))["customers"]
+    return duplicates.describe_customers(merged, warehouse.read("order_headers"))
 
 
-def merge_customers(warehouse: Warehouse, merges: DataFrame) -> DataFrame:
-    """Apply hand-picked (source_id, target_id) merges, and return each with its reject reason."""
-    judged = stage(duplicates.judge_merges(merges, warehouse.read("customers")))
-    _apply_merges(warehouse, judged.where(is_accepted()))
-    return judged
+def merge_customers(warehouse: Warehouse) -> DataFrame:
+    """Apply the waiting `merge_requests` in sequence, and return what became of each.
+
+    The requests are kept with their reject reasons in `merge_outcomes`.
+    """
+    people = warehouse.read("customers")
+    judged = stage(duplicates.judge_merges(unread(warehouse, "merge_requests", "merging"), people))
+    merger = duplicates.merge_customers(people, judged.where(is_accepted()))
+    record = appends(merge_outcomes=judged) | mark_read(warehouse, "merging")
+    merged = warehouse.commit(_merger_changes(warehouse, merger) | record)["customers"]
+    described = duplicates.describe_customers(merged, warehouse.read("order_headers"))
+    return duplicates.merge_outcomes(judged, merger.survivors, described)

@@ -11,7 +11,7 @@ from tillworks.functions.dates import moment, utc_now
 from tillworks.plans import finance, inventory, masters, orders, reports
 from tillworks.plans.bookkeeping import appends, control_totals
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Mark, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -66,9 +66,9 @@ def nightly_batch(
         return
 
     def complete(number: int, work: Callable[[], object]) -> None:
-        with warehouse.transaction():
+        with warehouse.together():
             work()
-            warehouse.set_mark(mark, number)
+            warehouse.commit({mark: Mark(number)})
 
     _record(warehouse, business_date, "RUNNING")
     for number, (name, step) in list(enumerate(steps.items(), 1))[done:]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import money
-from tillworks.functions.verdicts import is_accepted
+from tillworks.functions.text import cleaned
 from tillworks.operators import (
     fulfilment,
     order_entry,
@@ -21,12 +21,12 @@ from tillworks.operators import (
     totals,
 )
 from tillworks.operators.feeds import clean_order_feed
-from tillworks.operators.loyalty import post_points
-from tillworks.operators.sequencing import highest
 from tillworks.operators.stock import apply_movements, with_costs
 from tillworks.plans.bookkeeping import (
+    LastId,
     appends,
     last_counter,
+    ledger_entries,
     mark_processed,
     pending_feed,
     pending_requests,
@@ -65,16 +65,20 @@ def import_orders(
     in `rejected_lines`. Promo codes that were refused are logged in `refused_codes`. Without
     `feed_dates`, every order is dated, priced and promoted as of the business date.
     """
-    feed = clean_order_feed(pending_feed(warehouse, "order"), strict=True)
+    raw = pending_feed(warehouse, "order")
+    feed = clean_order_feed(raw, strict=True)
+    last_order, last_line = LastId(warehouse, "order_headers"), LastId(warehouse, "order_lines")
     result = order_import.import_orders(
         feed if feed_dates else feed.withColumn("order_date", F.lit(business_date)),
         *warehouse.read_all("customers", "products", "fx_rates", "promotions", "stock_levels"),
         business_date=business_date,
-        last_order_id=highest(warehouse.read("order_headers"), "order_id"),
-        last_line_id=highest(warehouse.read("order_lines"), "order_line_id"),
+        last_order_id=last_order.value,
+        last_line_id=last_line.value,
         auto_confirm=auto_confirm,
         settings=settings,
     )
+    imported = result.orders.select(F.col("external_order_ref").alias("imported"))
+    left = raw.join(imported, cleaned("external_order_ref") == F.col("imported"), "left_anti")
     warehouse.commit(
         appends(
             order_headers=result.orders,
@@ -83,8 +87,10 @@ def import_orders(
             refused_codes=result.refused_codes,
         )
         | upserts(promotions=result.promotions, stock_levels=result.stock)
-        | replacements(rejected_lines=result.feed_lines.where(~is_accepted()))
-        | mark_processed("order", result.feed_lines.where(is_accepted()))
+        | replacements(rejected_lines=result.rejected_lines)
+        | mark_processed(warehouse, "order", but=left)
+        | last_order.marks
+        | last_line.marks
     )
     return result.orders.select(
         "external_order_ref", "order_id", "customer_id", "order_date", "status",
@@ -95,13 +101,14 @@ def import_orders(
 
 def create_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Open a new, empty order for each CREATE_ORDER request."""
+    last = LastId(warehouse, "order_headers")
     result = order_entry.create_orders(
         pending_requests(warehouse, "CREATE_ORDER"),
-        *warehouse.read_all("customers", "overflow_addresses"),
-        highest(warehouse.read("order_headers"), "order_id"),
+        warehouse.read("customers"),
+        last.value,
         settings,
     )
-    changes = appends(order_headers=result.orders)
+    changes = appends(order_headers=result.orders) | last.marks
     return settle_requests(warehouse, "CREATE_ORDER", result.outcomes, changes)
 
 
@@ -110,7 +117,7 @@ def add_order_lines(warehouse: Warehouse) -> DataFrame:
     result = order_entry.add_order_lines(
         *_waiting(warehouse, "ADD_LINE", "order_headers", "order_lines"),
         *warehouse.read_all("customers", "products", "fx_rates"),
-        highest(warehouse.read("order_lines"), "order_line_id"),
+        LastId(warehouse, "order_lines").value,
     )
     changes = upserts(order_headers=result.orders, order_lines=result.lines)
     return settle_requests(warehouse, "ADD_LINE", result.outcomes, changes)
@@ -132,7 +139,7 @@ def confirm_orders(warehouse: Warehouse) -> DataFrame:
     """Reserve stock for the order of each CONFIRM request, and confirm or hold it."""
     result = fulfilment.confirm_orders(
         *_waiting(warehouse, "CONFIRM", "order_headers", "order_lines"),
-        warehouse.read("stock_levels"),
+        *warehouse.read_all("stock_levels", "allocations"),
     )
     changes = upserts(order_headers=result.orders, stock_levels=result.stock)
     return settle_requests(warehouse, "CONFIRM", result.outcomes, changes)
@@ -140,12 +147,13 @@ def confirm_orders(warehouse: Warehouse) -> DataFrame:
 
 def capture_payments(warehouse: Warehouse) -> DataFrame:
     """Book the payment of each PAY request, and mark the orders that are now paid."""
+    last = LastId(warehouse, "payments")
     result = payments.capture_payments(
         *_waiting(warehouse, "PAY", "order_headers"),
         warehouse.read("fx_rates"),
-        highest(warehouse.read("payments"), "payment_id"),
+        last.value,
     )
-    changes = appends(payments=result.payments) | upserts(order_headers=result.orders)
+    changes = appends(payments=result.payments) | upserts(order_headers=result.orders) | last.marks
     return settle_requests(warehouse, "PAY", result.outcomes, changes)
 
 
@@ -157,13 +165,10 @@ def ship_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFram
         settings,
     )
     changes = (
-        appends(
-            shipments=result.shipments,
-            shipment_lines=result.shipment_lines,
-            stock_ledger=result.movements,
-        )
+        appends(shipments=result.shipments, shipment_lines=result.shipment_lines)
+        | ledger_entries(warehouse, result.movements)
         | upserts(order_headers=result.orders, order_lines=result.lines, stock_levels=result.stock)
-        | points_changes(post_points(warehouse.read("customers"), result.points))
+        | points_changes(warehouse, result.points)
     )
     return settle_requests(warehouse, "SHIP", result.outcomes, changes)
 
@@ -187,21 +192,16 @@ def process_returns(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Data
         last_counter(warehouse, "RMA"),
         settings,
     )
-    last_payment_id = highest(warehouse.read("payments"), "payment_id")
-    refunds = payments.book_payments(result.refunds, last_payment_id)
+    refunds = payments.book_payments(result.refunds, LastId(warehouse, "payments").value)
     changes = (
-        appends(
-            returns=result.returns,
-            return_lines=result.return_lines,
-            stock_ledger=with_costs(result.movements, warehouse.read("products")),
-            payments=refunds,
-        )
+        appends(returns=result.returns, return_lines=result.return_lines, payments=refunds)
+        | ledger_entries(warehouse, with_costs(result.movements, warehouse.read("products")))
         | upserts(
             order_lines=result.lines,
             stock_levels=apply_movements(warehouse.read("stock_levels"), result.movements),
             doc_counters=result.counters,
         )
-        | points_changes(post_points(warehouse.read("customers"), refunds))
+        | points_changes(warehouse, refunds)
     )
     return settle_requests(warehouse, "RETURN", result.outcomes, changes)
 
@@ -235,3 +235,26 @@ def reprocess_orders(
         .where(totals.totals_changed())
         .select("order_id", "method", *totals.HEADER_TOTALS, change.alias("grand_change"))
     )
+
+
+def repair_chosen_orders(
+    warehouse: Warehouse,
+    order_ids: DataFrame,
+    spread_discounts: bool = True,
+    changeover: date = totals.METHOD_CHANGEOVER,
+) -> DataFrame:
+    """Re-total only the orders in a table of `order_id`s, each once, by the method of its day.
+
+    Returns each id with its `method`, or with a `reject_reason`; these are kept in
+    `repair_outcomes`. See `totals.reprocess_orders` for `spread_discounts`.
+    """
+    chosen = stage(order_ids.select(F.col("order_id").cast("bigint")).distinct())
+    headers, lines = warehouse.read_all("order_headers", "order_lines")
+    found = stage(headers.join(chosen, "order_id", "left_semi"))
+    own_lines = stage(lines.join(found, "order_id", "left_semi"))
+    result = totals.reprocess_orders(found, own_lines, changeover, spread_discounts)
+    outcomes = chosen.join(result.orders, "order_id", "left").select(
+        "order_id", "method", F.when(F.isnull("method"), "Order not found").alias("reject_reason")
+    )
+    changes = upserts(order_headers=result.orders, order_lines=result.lines)
+    return warehouse.commit(changes | appends(repair_outcomes=outcomes))["repair_outcomes"]

@@ -7,7 +7,6 @@ from tillworks.functions.verdicts import outcome
 from tillworks.operators.folding import CHUNK_ROWS
 from tillworks.operators.joins import overlay, union_all
 from tillworks.operators.line_specs import requests_for
-from tillworks.operators.loyalty import post_points
 from tillworks.operators.order_entry import NewOrders, create_orders
 from tillworks.operators.promotions import advance_counters, redemptions_of
 from tillworks.operators.receiving import at_last_cost
@@ -16,13 +15,14 @@ from tillworks.operators.replay.ledger import replay_journals
 from tillworks.operators.replay.orders import OrderQueue, requests_on_orders
 from tillworks.operators.replay.purchases import replay_purchases
 from tillworks.operators.replay.settle import settle
-from tillworks.operators.sequencing import highest
 from tillworks.operators.stock import is_large_variance
 from tillworks.plans.bookkeeping import (
     ACTIONS,
     REPLAY,
+    LastId,
     appends,
     last_counter,
+    ledger_entries,
     pending_requests,
     settle_requests,
     upserts,
@@ -57,9 +57,9 @@ def replay_work_requests(
         ),
     )
     other_events = union_all(stock.manual_events(requests), buying.stock_events)
-    settled = settle(queue, levels, other_events, chunk_rows)
+    settled = settle(queue, levels, warehouse.read("allocations"), other_events, chunk_rows)
 
-    last_ids = highest(payments, "payment_id"), last_counter(warehouse, "RMA")
+    last_ids = LastId(warehouse, "payments").value, last_counter(warehouse, "RMA")
     sales = effects.order_effects(queue, settled, payments, *last_ids, settings)
     redemptions = redemptions_of(settled.history.claims)
     movements = effects.stock_ledger(settled, sales.returns.movements, buying.deliveries, products)
@@ -81,11 +81,15 @@ def replay_work_requests(
         shipment_lines=sales.shipment_lines,
         returns=sales.returns.returns,
         return_lines=sales.returns.return_lines,
-        stock_ledger=movements,
         stock_count_alerts=stock.counts(settled.steps).where(is_large_variance(settings)),
         journal_lines=ledger.lines,
     )
-    changes |= points_changes(post_points(warehouse.read("customers"), sales.points))
+    for entries in in_parallel(
+        warehouse.spark,
+        lambda: ledger_entries(warehouse, movements),
+        lambda: points_changes(warehouse, sales.points),
+    ):
+        changes |= entries
 
     unknown = requests.where(~F.col("action").isin(*ACTIONS))
     decided = union_all(
@@ -106,8 +110,8 @@ def _open_orders(
     stored = warehouse.read("order_headers")
     opened = create_orders(
         requests_for(requests, "CREATE_ORDER"),
-        *warehouse.read_all("customers", "overflow_addresses"),
-        highest(stored, "order_id"),
+        warehouse.read("customers"),
+        LastId(warehouse, "order_headers").value,
         settings,
     )
     return opened, OrderQueue(

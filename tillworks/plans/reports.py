@@ -30,13 +30,13 @@ def _daily_sales(warehouse: Warehouse, orders: DataFrame, dates: Dates) -> Chang
     report = sales_reports.daily_sales_as_billed(
         orders.where(on_dates("order_date", dates)), *warehouse.read_all("order_lines", "products")
     )
-    return replace_dates(report, "summary_date", dates)
+    return replace_dates(report, dates)
 
 
 def _snapshot(warehouse: Warehouse, day: date, settings: Settings) -> Change:
     stock, products = warehouse.read_all("stock_levels", "products")
     snapshot = stock_reports.inventory_snapshot(stock, products, day, settings)
-    return replace_dates(snapshot, "snapshot_date", [day])
+    return replace_dates(snapshot, [day])
 
 
 def build_daily_sales(warehouse: Warehouse, dates: Dates = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
 from tillworks.operators.joins import union_all
+from tillworks.operators.stock import with_running_stock
 from tillworks.plans import marts, nightly, replay, reports
 from tillworks.queries import BUSINESS_DATE
 from tillworks.sources.warehouse import Warehouse
@@ -31,6 +32,18 @@ def replay_work_requests(spark: SparkSession, folder: str) -> DataFrame:
     return replay.replay_work_requests(Warehouse.scratch(spark, folder))
 
 
+def request_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The movements that the whole queue posts, with their ids, costs and the stock after each."""
+    warehouse = Warehouse.scratch(spark, folder)
+    opening = warehouse.read("stock_levels")
+    replay.replay_work_requests(warehouse)
+    ledger = warehouse.read("stock_ledger").select(
+        "movement_id", "request_id", "created_utc", "warehouse_id", "product_id",
+        "movement_type", "qty", "ref_type", "unit_cost",
+    )
+    return with_running_stock(ledger, opening)
+
+
 def refresh_reports(spark: SparkSession, folder: str, day: date = BUSINESS_DATE) -> DataFrame:
     """Rebuild daily sales, the stock snapshot and customer lifetime values."""
     warehouse = Warehouse.scratch(spark, folder)

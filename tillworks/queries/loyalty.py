@@ -15,7 +15,8 @@ def loyalty_accruals(spark: SparkSession, folder: str) -> DataFrame:
 
 def loyalty_clawbacks(spark: SparkSession, folder: str) -> DataFrame:
     """The points that each refund of returned goods takes back."""
-    return loyalty.loyalty_clawbacks(*read_tables(spark, folder, "payments", "order_headers"))
+    payments, orders = read_tables(spark, folder, "payments", "order_headers")
+    return loyalty.loyalty_clawbacks(payments, orders).drop("created_utc")
 
 
 def post_loyalty(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +24,13 @@ def post_loyalty(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.post_loyalty(Warehouse.scratch(spark, folder))
 
 
+def loyalty_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions that `post_loyalty` writes, with ids, times and running balances."""
+    warehouse = Warehouse.scratch(spark, folder)
+    jobs.post_loyalty(warehouse)
+    return warehouse.read("loyalty_transactions")
+
+
 def enroll_and_retier_loyalty(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts opened for active customers, and those moved to the tier they are due."""
     return jobs.enroll_and_retier_loyalty(Warehouse.scratch(spark, folder))

@@ -39,6 +39,30 @@ FROM customers JOIN (
     FROM postings GROUP BY 1) USING (customer_id)
 """
 
+LOYALTY_LEDGER = f"""
+WITH postings AS (
+    SELECT h.customer_id, 'EARN' AS txn_type, ifnull(points, 0) AS points, order_id,
+           NULL::BIGINT AS payment_id, modified_utc AS created_utc
+    FROM order_headers h LEFT JOIN ({LOYALTY_ACCRUALS}) USING (order_id)
+    WHERE status IN ('SHIPPED', 'COMPLETED')
+    UNION ALL
+    SELECT customer_id, txn_type, points, c.order_id, payment_id, processed_utc
+    FROM ({LOYALTY_CLAWBACKS}) c JOIN payments USING (payment_id)),
+accounts AS (
+    SELECT customer_id, ifnull(loyalty.points_balance, 0) AS opening,
+           IF(loyalty IS NULL,
+              (SELECT ifnull(max(loyalty.loyalty_account_id), 0) FROM customers)
+                  + rank() OVER (PARTITION BY loyalty IS NULL ORDER BY customer_id),
+              loyalty.loyalty_account_id) AS loyalty_account_id
+    FROM customers SEMI JOIN postings USING (customer_id))
+SELECT row_number() OVER in_turn AS loyalty_txn_id, loyalty_account_id, p.*,
+       (opening + sum(points) OVER (
+           PARTITION BY customer_id ORDER BY created_utc, order_id, payment_id NULLS FIRST))::BIGINT
+           AS balance_after
+FROM postings p JOIN accounts USING (customer_id) WHERE points <> 0
+WINDOW in_turn AS (ORDER BY created_utc, order_id, payment_id NULLS FIRST)
+"""
+
 ENROLL_AND_RETIER_LOYALTY = f"""
 SELECT customer_id, loyalty.loyalty_account_id, 'RETIERED' AS change,
        ifnull(loyalty.lifetime_points, 0) AS lifetime_points, loyalty.tier AS old_tier,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import customers, duplicates, feeds, fx, products
-from tillworks.plans import masters
+from tillworks.plans import loading, masters
 from tillworks.queries.feeds import raw_feed
 from tillworks.sources.tables import read_table, read_tables
 from tillworks.sources.warehouse import Warehouse
@@ -24,6 +24,14 @@ def customer_master(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_master(read_table(spark, folder, "customers"), feed)
 
 
+def customer_order_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's country, region, order currency and warehouse, going by the lookup tables."""
+    settings = loading.read_settings(Warehouse.scratch(spark, folder))
+    feed = feeds.clean_customer_feed(raw_feed(spark, folder, "customer"))
+    master = customers.customer_master(read_table(spark, folder, "customers"), feed, settings)
+    return customers.order_defaults(master, settings)
+
+
 def audit_customer_load_parity(spark: SparkSession, folder: str) -> DataFrame:
     """Where `load_customers` and `customer_master` disagree, to review before switching loads."""
     return masters.audit_customer_load_parity(Warehouse.scratch(spark, folder))
@@ -44,6 +52,11 @@ def fix_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     return masters.fix_duplicate_customers(Warehouse.scratch(spark, folder))
 
 
+def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The survivor of each hand-picked merge and what it holds, or why the merge is refused."""
+    return masters.merge_customers(Warehouse.scratch(spark, folder))
+
+
 def merge_chain_survivors(spark: SparkSession, folder: str) -> DataFrame:
     """The record that each merged customer lives on in, or why there is none."""
     return duplicates.merge_chain_survivors(read_table(spark, folder, "customers"))

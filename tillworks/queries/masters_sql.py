@@ -1,6 +1,11 @@
 """The customer, product and exchange rate queries in DuckDB's SQL."""
 
-from tillworks.queries.feeds_sql import CLEAN_CUSTOMER_FEED, CLEAN_FX_FEED, CLEAN_PRODUCT_FEED
+from tillworks.queries.feeds_sql import (
+    CLEAN_CUSTOMER_FEED,
+    CLEAN_FX_FEED,
+    CLEAN_PRODUCT_FEED,
+    CONFIG_VALUES,
+)
 from tillworks.queries.sql_terms import (
     REPORTABLE,
     convert,
@@ -57,6 +62,23 @@ WHERE customer_no IS NOT NULL
 QUALIFY line_seq = min(line_seq) OVER (PARTITION BY customer_no)
 """
 
+CUSTOMER_ORDER_DEFAULTS = f"""
+WITH placed AS (
+    SELECT customer_id, is_new, IF(is_new, coalesce(
+               (SELECT arg_min(c.country_code, country_id) FROM countries c
+                WHERE lower(country) IN (lower(c.country_code), lower(country_name))),
+               country), m.country_code) AS country_code
+    FROM ({CUSTOMER_MASTER}) m
+    LEFT JOIN (SELECT customer_no, arg_min_null(country, line_seq) AS country
+               FROM ({CLEAN_CUSTOMER_FEED}) GROUP BY 1) USING (customer_no))
+SELECT placed.*, region, ifnull(default_currency, 'USD') AS currency_code,
+       (SELECT min(warehouse_id) FROM warehouses, ({CONFIG_VALUES})
+        WHERE warehouse_code = default_warehouse_code) AS warehouse_id
+FROM placed
+LEFT JOIN (SELECT DISTINCT ON (country_code) * FROM countries ORDER BY country_id)
+    USING (country_code)
+"""
+
 _UNEQUAL = ", ".join(
     f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END"
     for name in (*_DETAILS, "status")

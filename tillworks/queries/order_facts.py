@@ -8,13 +8,10 @@ from tillworks.operators import order_facts
 from tillworks.operators.feeds import clean_order_feed
 from tillworks.plans.bookkeeping import publish
 from tillworks.queries import BUSINESS_DATE
-from tillworks.session import materialize, spread
+from tillworks.session import spread, stage
 from tillworks.sources.tables import read_table, read_tables
 from tillworks.sources.warehouse import Warehouse
 
-_HEADER_TEXT = ("currency_code", "promo_code", "source_system")
-_PRICE_DETAILS = ("price_source", "base_tax_rate")
-
 
 def _validated(spark: SparkSession, folder: str) -> DataFrame:
     feed, customers, products = read_tables(spark, folder, "order_feed", "customers", "products")
@@ -22,9 +19,10 @@ def _validated(spark: SparkSession, folder: str) -> DataFrame:
     return order_facts.validate_order_lines(lines, customers, products)
 
 
-def _quoted(spark: SparkSession, folder: str, *unused: str) -> DataFrame:
-    rates = read_table(spark, folder, "fx_rates")
-    return materialize(order_facts.quote_lines(_validated(spark, folder), rates).drop(*unused))
+def _staged(spark: SparkSession, folder: str, *unused: str) -> list[DataFrame]:
+    """The validated lines, parsed once, and the products and rates that price them."""
+    lines = stage(_validated(spark, folder).drop("customer_no", "sku", "loaded_utc", *unused))
+    return [lines, *read_tables(spark, folder, "products", "fx_rates")]
 
 
 def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,27 +39,24 @@ def accepted_orders(spark: SparkSession, folder: str, day: date = BUSINESS_DATE)
 
 def price_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The price, where it came from, and the tax rate of each line of an accepted order."""
-    return order_facts.price_order_lines(_quoted(spark, folder, "content_order", *_HEADER_TEXT))
+    return order_facts.price_order_lines(*_staged(spark, folder, "content_order"))
 
 
 def order_promotions(spark: SparkSession, folder: str, day: date = BUSINESS_DATE) -> DataFrame:
     """Whether each accepted order's promo code is valid, and what it takes off."""
-    quoted = _quoted(spark, folder, "content_order", *_PRICE_DETAILS)
-    accepted = order_facts.accepted_orders(quoted, day)
-    return order_facts.order_promotions(quoted, accepted, read_table(spark, folder, "promotions"))
+    promotions = read_table(spark, folder, "promotions")
+    return order_facts.order_promotions(*_staged(spark, folder, "content_order"), promotions, day)
 
 
 def order_lines_fact(spark: SparkSession, folder: str, day: date = BUSINESS_DATE) -> DataFrame:
     """One taxed line per accepted order and product."""
-    quoted = _quoted(spark, folder, *_HEADER_TEXT, *_PRICE_DETAILS)
-    accepted = order_facts.accepted_orders(quoted, day).select(order_facts.ORDER_REF)
-    fact = order_facts.order_lines_fact(quoted, order_facts.number_orders(accepted))
+    inputs = _staged(spark, folder, "row_id", "customer_id", "promo_code", "source_system")
+    fact = order_facts.order_lines_fact(order_facts.accept_and_merge(*inputs, day))
     return publish(Warehouse.scratch(spark), "order_lines_fact", fact)
 
 
 def orders_fact(spark: SparkSession, folder: str, day: date = BUSINESS_DATE) -> DataFrame:
     """One header per accepted order, with its totals and the outcome of its promo code."""
-    quoted = _quoted(spark, folder, *_PRICE_DETAILS)
-    orders = order_facts.number_orders(order_facts.accepted_orders(quoted, day))
-    fact = order_facts.orders_fact(quoted, orders, read_table(spark, folder, "promotions"))
+    sales = order_facts.accept_and_merge(*_staged(spark, folder, "row_id"), day)
+    fact = order_facts.orders_fact(sales, read_table(spark, folder, "promotions"))
     return publish(Warehouse.scratch(spark), "orders_fact", fact)

@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.operators import totals
+from tillworks.functions.money import or_zero, total
+from tillworks.operators import quality, totals
 from tillworks.plans import orders
 from tillworks.queries import BUSINESS_DATE
 from tillworks.sources.tables import read_tables
@@ -66,6 +68,37 @@ def reprocess_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders.reprocess_orders(Warehouse.scratch(spark, folder))
 
 
+def repair_chosen_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """All orders after repairing those whose totals disagree with their lines.
+
+    `unspread_grand_total` is what the former method would have given without spreading discounts.
+    """
+    warehouse = Warehouse.scratch(spark, folder)
+    stored, stored_lines = warehouse.read_all("order_headers", "order_lines")
+    repairs = orders.repair_chosen_orders(
+        warehouse, quality.mismatched_order_totals(stored, stored_lines)
+    )
+    old = repairs.where("method = 'APPORTIONED'")
+    narrowed = (rows.join(old, "order_id", "left_semi") for rows in (stored, stored_lines))
+    unspread = totals.reprocess_orders(*narrowed, spread_discounts=False).orders.select(
+        "order_id", F.col("grand_total").alias("unspread_grand_total")
+    )
+    headers, lines = warehouse.read_all("order_headers", "order_lines")
+    summed = ("line_discount", "line_total")
+    return (
+        headers.join(
+            lines.groupBy("order_id").agg(*(total(n).alias(n) for n in summed)), "order_id", "left"
+        )
+        .join(repairs, "order_id", "left")
+        .join(unspread, "order_id", "left")
+        .select(
+            *("order_id", "method", *totals.HEADER_TOTALS),
+            *(or_zero(name).alias(f"{name}_sum") for name in summed),
+            "unspread_grand_total",
+        )
+    )
+
+
 def apportion_header_discounts(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of discounted orders, taxed after taking their share of the discount."""
     headers, lines = read_tables(spark, folder, "order_headers", "order_lines")

@@ -1,6 +1,7 @@
 """The order import, the order requests and the re-totalling jobs in DuckDB's SQL."""
 
 from tillworks.queries.order_facts_sql import PROMO_REFUSAL, VALIDATED_LINES
+from tillworks.queries.quality_sql import CHECK_ORDER_TOTALS
 from tillworks.queries.sql_terms import (
     AS_OF,
     GROSS,
@@ -148,28 +149,6 @@ SELECT request_id, reject_reason, a.order_id,
 FROM judged LEFT JOIN applied a USING (request_id)
 """
 
-REDEEM_PROMOTIONS = f"""
-WITH claims AS (
-    SELECT request_id, r.order_id, p.promotion_id, times_redeemed, max_redemptions,
-           IF(subtotal IS NULL, 'Order not found', {PROMO_REFUSAL}) AS refusal,
-           {_DISCOUNT} AS discount
-    FROM work_requests r
-    LEFT JOIN order_headers USING (order_id)
-    LEFT JOIN promotions p ON p.promo_code = trim(r.promo_code, ' ')
-    LEFT JOIN (SELECT order_id, category_id, sum({GROSS}) AS in_category
-               FROM order_lines JOIN products USING (product_id) GROUP BY ALL) c
-        ON c.order_id = r.order_id AND c.category_id = p.category_id
-    WHERE action = 'APPLY_PROMO'),
-granted AS (
-    SELECT request_id, order_id, promotion_id, discount,
-           times_redeemed + rank() OVER (PARTITION BY promotion_id ORDER BY request_id) AS used
-    FROM claims WHERE refusal IS NULL QUALIFY (used > max_redemptions) IS NOT TRUE)
-SELECT request_id,
-       IF(used IS NULL, ifnull(refusal, 'Promotion fully redeemed'), NULL) AS reject_reason,
-       g.order_id, g.promotion_id, g.discount AS discount_applied, used AS times_redeemed
-FROM claims LEFT JOIN granted g USING (request_id)
-"""
-
 
 def _once_per_order(action: str, checks: str, repeated: str) -> str:
     """Requests `judged`, and those `accepted`, of an action that an order can undergo once."""
@@ -308,6 +287,24 @@ SELECT order_id, IF(year(created_utc) < 2020, 'APPORTIONED', 'CURRENT') AS metho
 FROM new_orders o WHERE {_CHANGED}
 """
 
+REPAIR_CHOSEN_ORDERS = f"""{_retotalled("year(created_utc) < 2020")},
+sums AS (
+    SELECT order_id, sum(line_discount) AS discounts, sum(part) AS parts, sum(line_total) AS stored,
+           sum(billed) AS billed,
+           sum(net + part + {money(times("net + part", "tax_rate"))}) AS unspread
+    FROM new_lines GROUP BY 1)
+SELECT order_id,
+       CASE WHEN chosen THEN IF(year(created_utc) < 2020, 'APPORTIONED', 'CURRENT') END AS method,
+       IF(chosen, new_subtotal, subtotal) AS subtotal, IF(chosen, new_tax, tax_total) AS tax_total,
+       IF(chosen, new_grand, grand_total) AS grand_total,
+       {money("ifnull(discounts + IF(chosen, parts, 0), 0)")} AS line_discount_sum,
+       {money("ifnull(IF(chosen, billed, stored), 0)")} AS line_total_sum,
+       {money("IF(method = 'APPORTIONED', ifnull(unspread, 0) + shipping_total, NULL)")}
+           AS unspread_grand_total
+FROM new_orders LEFT JOIN sums USING (order_id)
+LEFT JOIN (SELECT order_id, true AS chosen FROM ({CHECK_ORDER_TOTALS})) USING (order_id)
+"""
+
 APPORTION_HEADER_DISCOUNTS = f"""{_retotalled("true")}
 SELECT order_line_id, order_id, part AS discount_share,
        {money("l.line_discount + part")} AS line_discount, tax AS line_tax, billed AS line_total,

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
+from typing import NamedTuple
 
 # The accounts that the daily journal entries post to.
 RECEIVABLES = "1200"
@@ -14,6 +15,24 @@ SUSPENSE = "9999"
 ACCOUNTS = (RECEIVABLES, INVENTORY, TAX_PAYABLE, REVENUE, COST_OF_GOODS, SUSPENSE)
 
 
+class Country(NamedTuple):
+    code: str
+    name: str | None
+    region: str | None
+    currency: str | None
+
+
+# The countries traded in, unless a warehouse has a table of its own.
+COUNTRIES = (
+    Country("US", "United States", None, "USD"),
+    Country("GB", "United Kingdom", None, "GBP"),
+    Country("IE", "Ireland", None, "EUR"),
+    Country("DE", "Germany", None, "EUR"),
+    Country("FR", "France", None, "EUR"),
+    Country("CA", "Canada", None, "CAD"),
+)
+
+
 def _processor_fees() -> dict[str, Decimal]:
     return {"CARD": Decimal("0.029"), "PAYPAL": Decimal("0.034")}
 
@@ -22,7 +41,8 @@ def _processor_fees() -> dict[str, Decimal]:
 class Settings:
     """Defaults, thresholds, fees, and the accounts that submitted journal entries may use.
 
-    A payment method without a fee is settled free of charge.
+    A payment method without a fee is settled free of charge. Where several countries match, the
+    first counts.
     """
 
     default_warehouse_id: int | None = 1
@@ -33,6 +53,7 @@ class Settings:
     recon_tolerance: Decimal = Decimal("0.01")
     settlement_fees: Mapping[str, Decimal] = field(default_factory=_processor_fees)
     accounts: tuple[str, ...] = ACCOUNTS
+    countries: tuple[Country, ...] = COUNTRIES
 
 
 DEFAULTS = Settings()

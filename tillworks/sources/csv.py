@@ -6,14 +6,16 @@ breaks. Columns are taken by position, spaces are kept, and an empty field is nu
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.text import parse_date
+from tillworks.functions.text import parse_as, parse_date
 from tillworks.operators.sequencing import totals_before
-from tillworks.session import materialize, stage
+from tillworks.session import stage
 from tillworks.sources.schemas import all_text
 
 _LAST_DATE_IN_PATH = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -34,12 +36,13 @@ class CsvFormat:
 
 def read_text(
     spark: SparkSession,
-    path: str | list[str],
+    path: str,
     columns: Sequence[str],
     layout: CsvFormat = CsvFormat(),
+    **options: str,
 ) -> DataFrame:
     """All files under a path, with every column as text."""
-    return spark.read.csv(
+    return spark.read.options(**options).csv(
         path,
         schema=all_text(columns),
         header=True,
@@ -54,36 +57,49 @@ def read_typed(
     spark: SparkSession, path: str, schema: str, layout: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Files under the schema's names and types. A value that does not fit becomes null."""
+    return read_text(spark, path, StructType.fromDDL(schema).names, layout).select(typed(schema))
+
+
+def typed(schema: str) -> list[Column]:
+    """Each of the schema's columns, parsed from the text column of its name."""
     fields = StructType.fromDDL(schema)
-    return read_text(spark, path, fields.names, layout).selectExpr(
-        *(f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
-    )
+    return [parse_as(f.name, f.dataType.simpleString()).alias(f.name) for f in fields]
+
 
+class Landing(NamedTuple):
+    """The rows of the new files, and each of those files as a `source_file`."""
 
-def files_not_landed(spark: SparkSession, path: str, landed: DataFrame) -> list[str]:
-    """The files under a path that no landed row came from. No file is opened to find out."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    listed = files.selectExpr("path", "_metadata.file_path AS source_file")
-    new = listed.join(landed.select("source_file").distinct(), "source_file", "left_anti")
-    return [file.path for file in new.collect()]
+    rows: DataFrame
+    files: DataFrame
 
 
 def land_feed(
     spark: SparkSession,
-    path: str | list[str],
+    path: str,
     columns: Sequence[str],
     last_row_id: int = 0,
     layout: CsvFormat = CsvFormat(),
-) -> DataFrame:
-    """A feed's files as text, with `source_file`, `file_date` and a `row_id` in arrival order.
-
-    A file's date is the last yyyy-MM-dd in its path. Rows are numbered by that date, then by file
-    and position. A task reads each block of a file in order, so only the blocks' row counts are
-    sorted, not the rows.
+    landed_files: DataFrame | None = None,
+) -> Landing:
+    """A feed's new files as text, with `source_file`, `file_date` and a `row_id` in arrival order.
+
+    A file is new unless it is among `landed_files`; those older than every new one are not opened.
+    Its date is the last yyyy-MM-dd in its path. Rows are numbered by that date, then by file and
+    position. A task reads each block of a file in order, so only the blocks' row counts are sorted,
+    not the rows.
     """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS source_file", "unix_seconds(modificationTime) AS modified"
+    )
+    if landed_files is not None:
+        files = files.join(landed_files, "source_file", "left_anti")
+    files = stage(files.hint("rebalance"))
+    oldest = files.agg(F.coalesce(F.min("modified"), F.unix_timestamp())).first()[0]
+    since = f"{datetime.fromtimestamp(oldest - 1, UTC):%Y-%m-%dT%H:%M:%S}"
+
     block = ["source_file", "block_start"]
-    rows = materialize(
-        read_text(spark, path, columns, layout).selectExpr(
+    rows = stage(
+        read_text(spark, path, columns, layout, modifiedAfter=since, timeZone="UTC").selectExpr(
             "_metadata.file_path AS source_file",
             "_metadata.file_block_start AS block_start",
             "monotonically_increasing_id() AS position",
@@ -93,10 +109,12 @@ def land_feed(
     blocks = (
         rows.groupBy(block)
         .agg(F.min("position").alias("first_position"), F.count("*").alias("size"))
+        .join(files, "source_file", "left_semi")
         .withColumn("file_date", parse_date(F.regexp_extract("source_file", _LAST_DATE_IN_PATH, 1)))
     )
     placed = stage(totals_before(blocks, [], ["file_date", *block], earlier=F.col("size")))
     row_id = F.expr("position - first_position + earlier") + (last_row_id + 1)
-    return rows.join(placed, block).select(
+    numbered = rows.join(placed, block).select(
         row_id.alias("row_id"), "file_date", "source_file", *columns
     )
+    return Landing(numbered, files.select("source_file"))

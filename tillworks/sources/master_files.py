@@ -1,6 +1,6 @@
 """Column layouts of the master files, in file order."""
 
-from tillworks.sources.schemas import INPUT_TABLES, WORKING_TABLES
+from tillworks.sources.schemas import INPUT_TABLES
 
 # Exports of the five master tables, without their list and struct columns.
 TABLE_EXPORTS = {
@@ -20,42 +20,50 @@ TABLE_EXPORTS = {
 
 # One file per entity, as a relational database exports them.
 ENTITY_FILES = {
-    "config_params": "param_key string, param_value string, param_type string, description string",
-    "countries": "country_code string, country_name string, region string, default_currency string",
-    "currencies": "currency_code string, currency_name string, minor_units int",
-    "fx_rates": INPUT_TABLES["fx_rates"],
-    "gl_accounts": """
+    "config_param": "param_key string, param_value string, param_type string, description string",
+    "country": "country_code string, country_name string, region string, default_currency string",
+    "currency": "currency_code string, currency_name string, minor_units int",
+    "fx_rate": INPUT_TABLES["fx_rates"],
+    "gl_account": """
         gl_account_id bigint, account_code string, account_name string, account_type string,
         is_active boolean""",
-    "warehouses": WORKING_TABLES["warehouses"],
-    "customers": """
+    "warehouse": INPUT_TABLES["warehouses"],
+    "customer": """
         customer_id bigint, customer_no string, first_name string, last_name string, email string,
         phone string, country_code string, status string""",
-    "addresses": """
+    "customer_address": """
         address_id bigint, customer_id bigint, address_type string, line1 string, line2 string,
         city string, post_code string, country_code string, is_default boolean""",
-    "loyalty_accounts": """
+    "loyalty_account": """
         loyalty_account_id bigint, customer_id bigint, tier string, points_balance bigint,
         lifetime_points bigint""",
-    "categories": """
+    "product_category": """
         category_id bigint, category_name string, parent_category_id bigint,
         default_margin_pct decimal(6,3)""",
-    "suppliers": WORKING_TABLES["suppliers"],
-    "products": """
+    "supplier": """
+        supplier_id bigint, supplier_name string, country_code string, lead_time_days int,
+        is_active boolean""",
+    "product": """
         product_id bigint, sku string, product_name string, category_id bigint, supplier_id bigint,
         unit_cost decimal(18,4), list_price decimal(18,4), weight_g int, status string""",
-    "price_lists": """
+    "price_list": """
         price_list_id bigint, price_list_name string, currency_code string, effective_from date,
         effective_to date, is_active boolean""",
-    "price_list_items": """
+    "price_list_item": """
         price_list_item_id bigint, price_list_id bigint, product_id bigint,
         unit_price decimal(18,4)""",
-    "promotions": """
+    "promotion": """
         promotion_id bigint, promo_code string, description string, promo_type string,
         discount_pct decimal(6,3), discount_amt decimal(18,4), min_spend decimal(18,4),
         category_id bigint, effective_from date, effective_to date, max_redemptions bigint,
         is_active boolean""",
-    "stock_levels": """
+    "stock_level": """
         warehouse_id bigint, product_id bigint, qty_on_hand bigint, qty_allocated bigint,
         qty_on_order bigint, reorder_point int, reorder_qty int""",
 }
+
+# An entity's key is its first column, except for these.
+COMPOSITE_KEYS = {
+    "fx_rate": ["from_currency", "to_currency", "rate_date"],
+    "stock_level": ["warehouse_id", "product_id"],
+}

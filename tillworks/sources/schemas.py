@@ -66,7 +66,7 @@ def all_text(fields: Iterable[str]) -> str:
 
 ADDRESS = """
     address_id bigint, address_type string, line1 string, city string, country_code string,
-    is_default boolean"""
+    is_default boolean, line2 string, post_code string"""
 
 LOYALTY = "loyalty_account_id bigint, tier string, points_balance bigint, lifetime_points bigint"
 
@@ -126,6 +126,14 @@ INPUT_TABLES = {
         promo_code string, allow_backorder boolean, restock boolean, entry_date date,
         source string, line_spec string, note string, ship_address_id bigint,
         bill_address_id bigint, auth_code string, carrier string, tracking_no string""",
+    "merge_requests": """
+        request_id bigint, source_id bigint, target_id bigint, requested_utc timestamp_ntz""",
+    "warehouses": """
+        warehouse_id bigint, warehouse_code string, warehouse_name string, country_code string,
+        is_active boolean""",
+    "countries": """
+        country_id bigint, country_code string, country_name string, region string,
+        default_currency string""",
 }
 
 # Tables that jobs both read and write. They are empty until first written.
@@ -135,16 +143,18 @@ WORKING_TABLES = {
         calendar_date date, day_of_week int, day_name string, is_weekend boolean, month_num int,
         month_name string, quarter_num int, year_num int, fiscal_year int, fiscal_period int,
         is_holiday boolean""",
-    "warehouses": """
-        warehouse_id bigint, warehouse_code string, warehouse_name string, country_code string,
-        is_active boolean""",
     "categories": "category_id bigint, category_name string",
     "suppliers": """
         supplier_id bigint, supplier_name string, supplier_country string, lead_time_days int,
         supplier_active boolean""",
-    "overflow_addresses": f"customer_id bigint, {ADDRESS}",
+    "landed_files": "source_file string",
     "loyalty_transactions": """
-        customer_id bigint, order_id bigint, payment_id bigint, txn_type string, points bigint""",
+        loyalty_txn_id bigint, loyalty_account_id bigint, customer_id bigint, txn_type string,
+        points bigint, order_id bigint, payment_id bigint, created_utc timestamp_ntz,
+        balance_after bigint""",
+    "allocations": """
+        order_line_id bigint, warehouse_id bigint, product_id bigint, qty_requested bigint,
+        qty_allocated bigint, qty_short bigint, available_after bigint""",
     "redemptions": """
         promotion_id bigint, order_id bigint, request_id bigint, discount_applied decimal(18,4),
         redeemed_utc timestamp_ntz""",
@@ -193,6 +203,7 @@ STREAM_TABLES = {
         below_reorder int""",
     "held_lines": f"{_INTAKE_LINE}, reject_reason string",
     "released_lines": f"{_INTAKE_LINE}, released_on date, release_no int",
+    "order_releases": "external_order_ref string, release_no int",
 }
 
 DECLARED_TABLES = INPUT_TABLES | WORKING_TABLES | STREAM_TABLES

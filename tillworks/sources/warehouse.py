@@ -1,39 +1,28 @@
-"""Parquet tables that a job changes all together or not at all.
+"""Plain Parquet tables, and a commit marker that lets a job change several of them at once.
 
-Parquet files cannot be updated, and overwriting a folder loses it if the job dies halfway. So each
-change is written to a new folder, and a small JSON manifest, published last, lists the folders
-that make up each table. A job that stops early has changed nothing, a change costs only the rows it
-touches, and nothing is ever deleted. One job writes to a warehouse at a time.
+A job writes new folders and then a small JSON marker that lists the current folders of each table,
+so a job that stops early has changed nothing. The listed folders hold exactly the table's rows, and
+any Parquet reader can open them. An update rewrites only the partitions that it touches. Nothing is
+ever deleted, and one job writes to a warehouse at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from copy import deepcopy
 from dataclasses import dataclass
-from datetime import date
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import Dates, on_dates
 from tillworks.session import in_parallel, prepare, scratch_path
 from tillworks.sources.files import Folder
+from tillworks.sources.partitions import DATE_COLUMNS, partition_of_date, partition_of_row
 from tillworks.sources.schemas import DECLARED_TABLES, INPUT_TABLES, conform
 from tillworks.sources.tables import table_path
 
-# Each upsert adds an anti-join to later reads and each other change a union, so a table is
-# rewritten in one piece once it has gathered this many.
-MAX_UPSERTS = 6
-MAX_PARTS = 64
-
-# Tables that are written by date hold a few rows per day, so a folder per day would fill them with
-# tiny files. They get a folder per year, sorted by date, and the manifest tracks the single dates.
-_YEAR = "partition_year"
-
 
 @dataclass(frozen=True)
 class Change:
@@ -42,8 +31,14 @@ class Change:
     rows: DataFrame
     replaces_all: bool = False
     keys: tuple[str, ...] = ()
-    date_column: str | None = None
-    dates: tuple[date, ...] = ()
+    dates: Dates = ()
+
+
+class Mark(int):
+    """How far a job has come. It is committed like a table, under a name of the job's choosing."""
+
+
+Changes = dict[str, Change | Mark]
 
 
 def replace(rows: DataFrame) -> Change:
@@ -51,9 +46,9 @@ def replace(rows: DataFrame) -> Change:
     return Change(rows, replaces_all=True)
 
 
-def append(rows: DataFrame, by_date: str | None = None) -> Change:
-    """The rows are added, optionally laid out by a date column."""
-    return Change(rows, date_column=by_date)
+def append(rows: DataFrame) -> Change:
+    """The rows are added."""
+    return Change(rows)
 
 
 def upsert(rows: DataFrame, *keys: str) -> Change:
@@ -61,14 +56,17 @@ def upsert(rows: DataFrame, *keys: str) -> Change:
     return Change(rows, keys=keys)
 
 
-def replace_dates(rows: DataFrame, column: str, dates: Dates) -> Change:
-    """The rows replace the given dates, so a date without rows ends up empty; others stay."""
-    return Change(
-        rows.where(on_dates(column, dates)),
-        replaces_all=dates is None,
-        date_column=column,
-        dates=tuple(dates or ()),
-    )
+def replace_dates(rows: DataFrame, dates: Dates) -> Change:
+    """The rows replace these dates of a dated table, so a date without rows ends up empty."""
+    return replace(rows) if dates is None else Change(rows if dates else rows.limit(0), dates=dates)
+
+
+class _Part(NamedTuple):
+    """A folder of a table. Without a partition, it may hold rows of any."""
+
+    path: str
+    partition: str | None
+    commit: int
 
 
 class Warehouse:
@@ -81,156 +79,147 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, source: str | None = None):
         self.spark = prepare(spark)
         self.root = root
-        self._manifests = Folder(spark, f"{root}/_manifests")
-        self._in_transaction = False
+        self._markers = Folder(spark, f"{root}/_commits")
+        self._holding_back = False
         # Written folders never change, so each needs to be listed only once.
         self._scan = lru_cache(maxsize=256)(partial(_scan, spark))
-        if latest := next(self._manifests.names("*.json"), None):
-            self._state = json.loads(self._manifests.read(latest))
+        if latest := next(self._markers.names("*.json"), None):
+            self._state = json.loads(self._markers.read(latest))
         else:
-            self._state = {"version": 0, "marks": {}, "tables": _input_tables(source)}
+            self._state = {"marker": 0, "commits": 0, "marks": {}, "tables": _given(spark, source)}
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: str | None = None) -> "Warehouse":
         """A new warehouse in the session's shared folder, for trial and one-off runs."""
         return cls(spark, scratch_path(spark, "warehouse"), source)
 
+    @property
+    def commits(self) -> int:
+        """The number of commits so far, which `read` takes as `after`."""
+        return self._state["commits"]
+
     def has(self, name: str) -> bool:
         """Whether the table was given or has been written."""
         return name in self._state["tables"]
 
-    def read(self, name: str, dates: Dates = None) -> DataFrame:
-        """The table as last committed. `dates` narrows a table that is written by date."""
+    def mark(self, name: str) -> int | None:
+        """The last `Mark` committed under a name, if any."""
+        return self._state["marks"].get(name)
+
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that together are the table, for other tools to read."""
+        return [part.path for part in self._parts(name)]
+
+    def read(self, name: str, dates: Dates = None, after: int | None = None) -> DataFrame:
+        """The table as last committed, or some `dates`, or what was written `after` a commit."""
         schema = self._schema(name)
         if schema is None:
             raise KeyError(f"Table {name} has not been written yet")
-        rows = None
-        for part in self._parts(name):
-            newer = self._read_part(part, schema, dates)
-            rows = newer if rows is None else _superseded(rows, newer, part).unionByName(newer)
-        return conform(self.spark.range(0).limit(0), schema) if rows is None else rows
+        parts = [part for part in self._parts(name) if after is None or part.commit > after]
+        if dates is None:
+            return self._scan(schema, *parts)
+        parts = _holding(parts, {partition_of_date(name, day) for day in dates})
+        return self._scan(schema, *parts).where(on_dates(DATE_COLUMNS[name], dates))
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order named."""
         return [self.read(name) for name in names]
 
-    def commit(self, changes: Mapping[str, Change]) -> dict[str, DataFrame]:
-        """Apply changes to several tables at once, and return the rows written to each."""
-        writes = [partial(self._write, name, change) for name, change in changes.items()]
-        written = {}
-        with self.transaction():
-            for name, (schema, part) in zip(changes, in_parallel(self.spark, *writes)):
-                older = [] if changes[name].replaces_all else self._parts(name)
-                self._state["tables"][name] = {"schema": schema, "parts": _extended(older, part)}
-                self._compact_if_fragmented(name)
-                written[name] = self._read_part(part, schema)
-        return written
+    def commit(self, changes: Mapping[str, Change | Mark]) -> dict[str, DataFrame]:
+        """Apply changes to several tables at once, and return the new rows of each."""
+        marks = {name: value for name, value in changes.items() if isinstance(value, Mark)}
+        names = [name for name in changes if name not in marks]
+        results = in_parallel(self.spark, *(partial(self._apply, n, changes[n]) for n in names))
+        state = self._state | {
+            "commits": self.commits + 1,
+            "marks": self._state["marks"] | marks,
+            "tables": self._state["tables"] | {n: table for n, (table, _) in zip(names, results)},
+        }
+        self._state = state if self._holding_back else self._published(state)
+        return {name: rows for name, (_, rows) in zip(names, results)}
 
     @contextmanager
-    def transaction(self) -> Iterator[None]:
-        """Publish every commit and mark inside the block together, or none if it raises."""
-        before, outermost = deepcopy(self._state), not self._in_transaction
-        self._in_transaction = True
+    def together(self) -> Iterator[None]:
+        """Write one marker for all commits inside the block, or none if it raises."""
+        if self._holding_back:
+            raise RuntimeError("Commits are already being held back")
+        before, self._holding_back = self._state, True
         try:
             yield
-            if outermost:
-                self._state["version"] += 1
-                name = f"{self._state['version']:012d}.json"
-                self._manifests.publish(name, json.dumps(self._state))
+            self._state = self._published(self._state)
         except BaseException:
             self._state = before
             raise
         finally:
-            self._in_transaction = not outermost
-
-    def mark(self, key: str) -> int | None:
-        """How far a restartable job has come, or None if it has not committed anything."""
-        return self._state["marks"].get(key)
+            self._holding_back = False
 
-    def set_mark(self, key: str, value: int) -> None:
-        """Record progress; inside a transaction it is published together with the work done."""
-        with self.transaction():
-            self._state["marks"][key] = value
+    def _published(self, state: dict) -> dict:
+        state = state | {"marker": state["marker"] + 1}
+        self._markers.publish(f"{state['marker']:012d}.json", json.dumps(state))
+        return state
 
     def _schema(self, name: str) -> str | None:
-        return self._state["tables"].get(name, {}).get("schema", DECLARED_TABLES.get(name))
+        return DECLARED_TABLES.get(name) or self._state["tables"].get(name, {}).get("schema")
 
-    def _parts(self, name: str) -> list[dict]:
-        return self._state["tables"].get(name, {}).get("parts", [])
+    def _parts(self, name: str) -> list[_Part]:
+        return [_Part(*part) for part in self._state["tables"].get(name, {}).get("parts", [])]
 
-    def _write(self, name: str, change: Change) -> tuple[str, dict]:
+    def _apply(self, name: str, change: Change) -> tuple[dict, DataFrame]:
+        """Write the new rows, and what stays of the partitions in which they supersede others."""
         schema = DECLARED_TABLES.get(name) if change.replaces_all else self._schema(name)
         rows = conform(change.rows, schema) if schema else change.rows
-        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        if change.date_column:
-            dated = rows.withColumn(_YEAR, F.year(change.date_column))
-            by_date = dated.sortWithinPartitions(_YEAR, change.date_column)
-            by_date.write.partitionBy(_YEAR).parquet(path)
-        else:
+        schema = schema or ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        if change.dates:
+            rows = rows.where(on_dates(DATE_COLUMNS[name], change.dates))
+        added = self._write(name, rows)
+        new_rows = self._scan(schema, *added)
+
+        stored, touched = [] if change.replaces_all else self._parts(name), []
+        if change.keys:
+            touched, keys = _holding(stored, {part.partition for part in added}), list(change.keys)
+            staying = self._scan(schema, *touched).join(new_rows.select(keys), keys, "left_anti")
+        elif change.dates:
+            touched = _holding(stored, {partition_of_date(name, day) for day in change.dates})
+            staying = self._scan(schema, *touched).where(
+                ~on_dates(DATE_COLUMNS[name], change.dates)
+            )
+        if touched:
+            added += self._write(name, staying.select(rows.columns))
+        return {"schema": schema, "parts": sorted({*stored, *added} - {*touched})}, new_rows
+
+    def _write(self, name: str, rows: DataFrame) -> list[_Part]:
+        commit = self.commits + 1
+        path = f"{self.root}/{name}/{commit:09d}-{uuid.uuid4().hex}"
+        partition = partition_of_row(name)
+        if partition is None:
             rows.write.parquet(path)
-        part = _part(path, change.keys, change.date_column, change.dates)
-        return schema or _ddl(rows.schema), part
-
-    def _read_part(self, part: dict, schema: str, dates: Dates = None) -> DataFrame:
-        if not part["date_column"]:
-            return self._scan(schema, *part["paths"])
-        rows = self._scan(f"{schema}, {_YEAR} int", *part["paths"])
-        if dates is not None:
-            in_years = F.col(_YEAR).isin({day.year for day in dates})
-            rows = rows.where(in_years & on_dates(part["date_column"], dates))
-        return rows.drop(_YEAR)
-
-    def _compact_if_fragmented(self, name: str) -> None:
-        parts = self._parts(name)
-        if len(parts) > MAX_PARTS or sum(bool(part["keys"]) for part in parts) > MAX_UPSERTS:
-            whole = Change(self.read(name), date_column=parts[-1]["date_column"])
-            self._state["tables"][name]["parts"] = [self._write(name, whole)[1]]
-
-
-def _scan(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def _part(
-    path: str,
-    keys: tuple[str, ...] = (),
-    date_column: str | None = None,
-    dates: tuple[date, ...] = (),
-) -> dict:
-    return {
-        "paths": [path],
-        "keys": list(keys),
-        "date_column": date_column,
-        "dates": [day.isoformat() for day in dates],
-    }
+            return [_Part(path, None, commit)]
+        rows.withColumn("partition", partition).write.parquet(path, partitionBy="partition")
+        written = Folder(self.spark, path).names("partition=*")
+        return [
+            _Part(f"{path}/{leaf}", leaf.removeprefix("partition="), commit) for leaf in written
+        ]
+
+
+def _scan(spark: SparkSession, schema: str, *parts: _Part) -> DataFrame:
+    if not parts:
+        return conform(spark.range(0).limit(0), schema)
+    return spark.read.schema(schema).parquet(*(part.path for part in parts))
+
+
+def _holding(parts: Iterable[_Part], partitions: set[str | None]) -> list[_Part]:
+    """The parts that may hold rows of any of the partitions."""
+    return [part for part in parts if partitions and part.partition in {None, *partitions}]
 
 
-def _input_tables(source: str | None) -> dict:
+def _given(spark: SparkSession, source: str | None) -> dict:
     if source is None:
         return {}
+    present = set(Folder(spark, source).names("*.parquet"))
+    if not present:
+        raise FileNotFoundError(f"{source} holds no input tables")
     return {
-        name: {"schema": schema, "parts": [_part(table_path(source, name))]}
+        name: {"schema": schema, "parts": [_Part(table_path(source, name), None, 0)]}
         for name, schema in INPUT_TABLES.items()
+        if f"{name}.parquet" in present
     }
-
-
-def _extended(parts: list[dict], new: dict) -> list[dict]:
-    """Consecutive plain appends share one part, so they are read in a single scan."""
-    if parts and not any(part["keys"] or part["date_column"] for part in (parts[-1], new)):
-        return [*parts[:-1], {**new, "paths": parts[-1]["paths"] + new["paths"]}]
-    return [*parts, new]
-
-
-def _superseded(older: DataFrame, newer: DataFrame, part: dict) -> DataFrame:
-    """The older rows without those that a newer part replaces."""
-    if part["keys"]:
-        keys = part["keys"]
-        return older.join(newer.select(keys), keys, "left_anti").select(newer.columns)
-    if part["dates"]:
-        dates = [date.fromisoformat(day) for day in part["dates"]]
-        return older.where(~on_dates(part["date_column"], dates))
-    return older
-
-
-def _ddl(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)

@@ -1,7 +1,8 @@
 """Taking in order lines day by day, holding orders back until all of their lines are valid.
 
 Released lines are appended to `released_lines`. The others wait in `held_lines`, with their
-reasons, and are tried again with every batch.
+reasons, and are tried again with every batch. `order_releases` counts each order's releases, so no
+batch reads the lines that have been released.
 """
 
 from datetime import date
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import feeds
 from tillworks.operators.intake import NEVER, known_from, schedule_releases
-from tillworks.operators.joins import union_all
+from tillworks.operators.joins import matching, union_all
+from tillworks.operators.order_facts import ORDER_REF
 from tillworks.plans.bookkeeping import appends, feed_rows, replacements
-from tillworks.session import in_parallel, materialize
+from tillworks.session import in_parallel, materialize, stage
 from tillworks.sources.schemas import INPUT_TABLES
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Mark, Warehouse
 from tillworks.streaming.runner import FeedFolder, ingest_new_files
 
 _OPEN_DAY = "order intake open day"
@@ -35,12 +37,14 @@ def stream_order_intake(
     def hold_intakes(open_day: date, *arrivals: DataFrame) -> None:
         first_day = date.fromordinal(warehouse.mark(_OPEN_DAY) or 1)
         waiting = union_all(warehouse.read("held_lines").drop("reject_reason"), *arrivals)
-        released = warehouse.read("released_lines")
-        lines = materialize(
-            schedule_releases(waiting, customers, skus, released, first_day, open_day)
-        )
+        earlier = _releases_of(waiting, warehouse.read("order_releases"))
+        lines = stage(schedule_releases(waiting, customers, skus, earlier, first_day, open_day))
+        released = lines.where(F.isnotnull("released_on"))
+        releases = released.groupBy(ORDER_REF).agg(F.max("release_no").alias("release_no"))
         warehouse.commit(
-            appends(released_lines=lines.where(F.isnotnull("released_on")))
+            appends(
+                released_lines=released, order_releases=releases.sortWithinPartitions(ORDER_REF)
+            )
             | replacements(held_lines=lines.where(F.isnull("released_on")))
         )
 
@@ -50,7 +54,8 @@ def stream_order_intake(
         latest = arrivals.agg(F.max("arrived_on")).collect()[0][0]
         if latest is not None:
             hold_intakes(latest, arrivals)
-            warehouse.set_mark(_OPEN_DAY, max(latest.toordinal(), warehouse.mark(_OPEN_DAY) or 1))
+            open_day = max(latest.toordinal(), warehouse.mark(_OPEN_DAY) or 1)
+            warehouse.commit({_OPEN_DAY: Mark(open_day)})
 
     ingest_new_files(warehouse, "order_intake", feed, INPUT_TABLES["order_feed"], merge)
     if exhausted:
@@ -58,6 +63,12 @@ def stream_order_intake(
     return union_all(*warehouse.read_all("released_lines", "held_lines"))
 
 
+def _releases_of(waiting: DataFrame, releases: DataFrame) -> DataFrame:
+    """The earlier releases of the waiting orders. Their range lets Parquet skip the rest."""
+    first, last = waiting.agg(F.min(ORDER_REF), F.max(ORDER_REF)).first()
+    return matching(releases.where(F.col(ORDER_REF).between(first, last)), waiting, ORDER_REF)
+
+
 def _known_keys(warehouse: Warehouse) -> list[DataFrame]:
     new_customers = feeds.clean_customer_feed(feed_rows(warehouse, "customer"))
     new_products = feeds.clean_product_feed(feed_rows(warehouse, "product"))

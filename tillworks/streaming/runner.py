@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Mark, Warehouse
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,9 @@ def ingest_new_files(
     def merge_once(batch: DataFrame, batch_id: int) -> None:
         merged_through = warehouse.mark(mark)
         if merged_through is None or batch_id > merged_through:
-            with warehouse.transaction():
+            with warehouse.together():
                 merge(batch)
-                warehouse.set_mark(mark, batch_id)
+                warehouse.commit({mark: Mark(batch_id)})
 
     rows = warehouse.spark.readStream.load(
         feed.path, feed.format, schema, maxFilesPerTrigger=feed.files_per_batch, **feed.options
