@@ -4,10 +4,12 @@ All names, addresses and corrupted values here are made up for the tests.
 """
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tests.support.tables import staged
+from tillworks.sources.master_files import ENTITY_FILES
 
 BIG = 2**40
 
@@ -383,6 +385,26 @@ class _Maker(random.Random):
             "note": self.one(None, "see\nme"),
         } | arguments[action]
 
+    def merge_request(self):
+        source, target = (self.mostly(self.choice(self.customer_ids), None, 404, 1) for _ in "st")
+        return {"source_id": source, "target_id": target}
+
+    def entity_row(self):
+        entity = self.choice(list(ENTITY_FILES))
+        texts = {
+            "bigint": lambda: self.number_text(self.randrange(25)),
+            "int": lambda: self.number_text(self.one(5, -1, 2.5, BIG)),
+            "decimal": lambda: self.number_text(self.one("1.00005", "-7", "1234.5")),
+            "date": self.day_text,
+            "boolean": lambda: self.one("1", " 0", "true", None),
+            "string": lambda: self.dirty(
+                self.one("007", 'a,"b"\\', "c\r\nd", f"É{self.randrange(99)}")
+            ),
+        }
+        fields = re.findall(r"(\w+) ([a-z]+)", ENTITY_FILES[entity])
+        row = self.mostly({name: texts[kind]() for name, kind in fields}, None)
+        return {"entity": self.mostly(entity, "other"), entity: row}
+
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all input tables."""
@@ -404,4 +426,20 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         make.shuffle(rows)
-    return tables
+    return tables | {
+        "merge_requests": [make.merge_request() for _ in range(60)],
+        "entity_rows": [make.entity_row() for _ in range(400)],
+        "warehouses": [
+            {"warehouse_id": number, "warehouse_code": code}
+            for number, code in [(5, "WH01"), (3, "WH01"), (2, "wh01")]
+        ],
+        "countries": [
+            dict(zip(["country_code", "country_name", "region", "default_currency"], row))
+            for row in [
+                ("NL", "France", "EU", "EUR"),
+                ("FR", "France", None, None),
+                ("GB", "uk", "EU", "GBP"),
+                ("GB", "Britain", "UK", "EUR"),
+            ]
+        ],
+    }

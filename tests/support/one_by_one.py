@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
+from itertools import count
 
 from tests.support.tables import read_rows
 
 TAX = {"GB": "0.20", "FR": "0.20", "IE": "0.23", "DE": "0.19", "CA": "0.05"}
 CURRENCY = {"GB": "GBP", "IE": "EUR", "DE": "EUR", "FR": "EUR", "CA": "CAD"}
 ACCOUNTS = {"1200", "1300", "2200", "4000", "5000", "9999"}
+REFERENCES = {"SHIP": "order_id", "RETURN": "request_id", "RECEIPT": "target_request_id"}
 
 KEYS = {
     "customers": ["customer_id"],
@@ -75,14 +77,13 @@ class Retailer:
         for line in sorted(self.tables["order_lines"], key=lambda line: line["order_line_id"]):
             self.lines[line["order_id"]].append(line)
         self.documents = {}
+        submitted = (row["movement_id"] for row in read_rows(folder, "stock_movements"))
+        self.movement_ids = count(max(submitted, default=0) + 1)
         self.counters = Counter()
 
     def apply(self, *actions):
         """Apply the requests for some actions, or all of them, and return their outcomes."""
         outcomes = []
-        # On their own, codes are valued on the subtotals that the run started with.
-        orders = self.tables["order_headers"] if actions == ("APPLY_PROMO",) else []
-        self.opening_subtotals = {order["order_id"]: order["subtotal"] for order in orders}
         for request in sorted(self.tables["work_requests"], key=lambda row: row["request_id"]):
             if actions and request["action"] not in actions:
                 continue
@@ -169,6 +170,9 @@ class Retailer:
         row["qty_on_hand"] += qty
         self.insert(
             "stock_ledger",
+            movement_id=next(self.movement_ids),
+            ref_id=self.request.get(REFERENCES.get(kind)),
+            on_hand_after=row["qty_on_hand"],
             request_id=self.request["request_id"],
             warehouse_id=warehouse_id,
             product_id=product_id,
@@ -286,7 +290,7 @@ class Retailer:
         refuse_if(offer is None, "Unknown promo code")
         refuse_if(not offer["is_active"], "Promotion inactive")
         day = order["order_date"].date()
-        subtotal = self.opening_subtotals.get(order["order_id"], order["subtotal"])
+        subtotal = order["subtotal"]
         running = offer["effective_from"] <= day <= (offer["effective_to"] or day)
         refuse_if(not running, "Promotion not in effective window")
         refuse_if(subtotal < first(offer["min_spend"], subtotal), "Subtotal below minimum spend")
@@ -404,7 +408,7 @@ class Retailer:
             refuse_if(units > returnable, "Return qty exceeds shipped quantity")
         restock = request["restock"] is not False and order["warehouse_id"] is not None
         document, refund = {"return_id": request["request_id"]}, 0
-        for line_id, units in asked.items():
+        for line_id, units in sorted(asked.items()):
             line = by_id[line_id]
             line["qty_returned"] += units
             part = line["qty"] and rounded(Fraction(line["line_total"]) * units / line["qty"])
@@ -515,8 +519,8 @@ class Retailer:
         if request["line_spec"] is None:
             arrived = [(line, line["qty_ordered"] - line["qty_received"]) for line in lines]
         sums = Counter(units_received=0, value_received=0)
-        for line in lines:
-            if units := sum(qty for named, qty in arrived if named is line and qty > 0):
+        for line, units in arrived:
+            if units > 0:
                 product_id, cost = line["product_id"], line["unit_cost"]
                 line["qty_received"] += units
                 row = self.move(order["warehouse_id"], product_id, "RECEIPT", units, cost)

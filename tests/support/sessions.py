@@ -11,6 +11,13 @@ from tillworks import build_session
 
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
 
+# Spark's defaults for what `start_session` turns off.
+AS_IN_PRODUCTION = {
+    "spark.sql.codegen.wholeStage": "true",
+    "spark.sql.codegen.factoryMode": "FALLBACK",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
 
 def start_session() -> SparkSession:
     """A session that splits even a handful of rows over partitions, as a cluster splits many.

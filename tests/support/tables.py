@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillworks.sources.master_files import ENTITY_FILES
 from tillworks.sources.schemas import INPUT_TABLES
 
 NOON = datetime(2021, 6, 30, 12)
@@ -40,12 +41,27 @@ _FILLERS = {
     | {"status": "CAPTURED", "processed_utc": NOON},
     "stock_movements": {"warehouse_id": 1, "product_id": 1, "created_utc": NOON},
     "work_requests": {"requested_utc": NOON},
+    "merge_requests": {"requested_utc": NOON},
+}
+
+# A warehouse that lacks these goes by its settings.
+_LOOKUPS = ("countries", "warehouses")
+
+_TABLES = INPUT_TABLES | {
+    "entity_rows": "row_id bigint, entity string, "
+    + ", ".join(f"{name} struct<{fields}>" for name, fields in ENTITY_FILES.items())
 }
 
 
 @cache
 def _schema(table: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(INPUT_TABLES[table]))
+    schema = to_arrow_schema(StructType.fromDDL(_TABLES[table]))
+    if table != "entity_rows":
+        return schema
+    as_text = (
+        f.with_type(pa.struct(dict.fromkeys(f.type.names, pa.string()))) for f in [*schema][2:]
+    )
+    return pa.schema([*[*schema][:2], *as_text])
 
 
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
@@ -61,7 +77,7 @@ def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a full set of input tables; those not given are empty."""
-    for name in INPUT_TABLES:
+    for name in {*INPUT_TABLES} - {*_LOOKUPS} | {*tables}:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -81,8 +97,9 @@ def staged(feed: str, **fields: object) -> dict:
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a query on the tables."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for name in _TABLES:
+            if (path := Path(folder, f"{name}.parquet")).exists():
+                database.execute(f"CREATE VIEW {name} AS FROM '{path}'")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -1,56 +1,85 @@
 """Merging duplicate customers. The people in these tests are made up."""
 
+import random
 from collections import Counter
 
 import pytest
 
 from tests.support.one_by_one import tier
-from tests.support.tables import assert_same_rows, read_rows, run_sql, tuples
+from tests.support.tables import assert_same_rows, read_rows, run_sql, tuples, write_tables
 from tillworks import Warehouse
 from tillworks.operators import duplicates
-from tillworks.operators.addresses import with_ship_address
 from tillworks.plans import masters
 from tillworks.queries.masters_sql import FIND_DUPLICATE_CUSTOMERS
 
 
-def merged_one_by_one(folder):
-    """What each source and target holds after applying the pairs in (target, source) order."""
-    people = {row["customer_id"]: row for row in read_rows(folder, "customers")}
-    orders = Counter(row["customer_id"] for row in read_rows(folder, "order_headers"))
-    pairs = sorted(
-        (target, source) for source, target, *_ in run_sql(folder, FIND_DUPLICATE_CUSTOMERS)[1]
-    )
-    involved = set()
-    for target_id, source_id in pairs:
-        source, target = people[source_id], people[target_id]
-        if "MERGED" in (source["status"], target["status"]):
-            continue
-        involved |= {source_id, target_id}
-        orders[target_id] += orders.pop(source_id, 0)
-        target["addresses"] = (target["addresses"] or []) + [{} for _ in source["addresses"] or []]
+class People:
+    """The customers and their order counts in memory, merged one pair at a time."""
+
+    def __init__(self, folder):
+        self.by_id = {row["customer_id"]: row for row in read_rows(folder, "customers")}
+        self.orders = Counter(row["customer_id"] for row in read_rows(folder, "order_headers"))
+
+    def merge(self, source_id, target_id):
+        source, target = self.by_id.get(source_id, {}), self.by_id[target_id]
+        if source:
+            self.orders[target_id] += self.orders.pop(source_id, 0)
+        moved = [{} for _ in source.get("addresses") or []]
+        target["addresses"] = (target["addresses"] or []) + moved
         source.update(status="MERGED", merged_into_id=target_id, addresses=[])
         account = target["loyalty"] = target["loyalty"] or {}
         for points in ("points_balance", "lifetime_points"):
-            account[points] = (account.get(points) or 0) + (
-                (source["loyalty"] or {}).get(points) or 0
-            )
-            if source["loyalty"]:
-                source["loyalty"][points] = 0
+            leaving = source.get("loyalty") or {}
+            account[points] = (account.get(points) or 0) + (leaving.get(points) or 0)
+            leaving[points] = 0
         account["tier"] = tier(account["lifetime_points"])
 
-    for customer_id in involved:
-        person = people[customer_id]
-        defaults = [address for address in person["addresses"] if (address or {}).get("is_default")]
-        yield (
-            customer_id,
-            person["status"],
-            person["merged_into_id"],
-            orders[customer_id],
-            len(person["addresses"]),
-            len(defaults),
+    def holdings(self, customer_id):
+        person = self.by_id[customer_id]
+        addresses = person["addresses"] or []
+        return (
+            self.orders[customer_id],
+            len(addresses),
+            sum(bool((address or {}).get("is_default")) for address in addresses),
             *map((person["loyalty"] or {}).get, ("points_balance", "lifetime_points", "tier")),
         )
 
+    def described(self, customer_id):
+        person = self.by_id[customer_id]
+        return customer_id, person["status"], person["merged_into_id"], *self.holdings(customer_id)
+
+
+def merged_one_by_one(folder):
+    """What each source and target holds after applying the pairs in (target, source) order."""
+    people, involved = People(folder), set()
+    pairs = run_sql(folder, FIND_DUPLICATE_CUSTOMERS)[1]
+    for target_id, source_id in sorted((target, source) for source, target, *_ in pairs):
+        if "MERGED" not in (people.by_id[source_id]["status"], people.by_id[target_id]["status"]):
+            involved |= {source_id, target_id}
+            people.merge(source_id, target_id)
+    return map(people.described, involved)
+
+
+def requested_one_by_one(folder):
+    """The outcome of each merge request, and every customer afterwards."""
+    people, went_to, accepted, outcomes = People(folder), {}, [], []
+    for request in sorted(read_rows(folder, "merge_requests"), key=lambda row: row["request_id"]):
+        number, source, target, _ = request.values()
+        if source == target is not None:
+            outcomes.append((number, "Cannot merge a customer into itself", *[None] * 8))
+        elif people.by_id.get(target, {}).get("status") != "ACTIVE":
+            outcomes.append((number, "Target customer missing or not active", *[None] * 8))
+        else:
+            people.merge(source, target)
+            went_to.setdefault(source, target)
+            accepted.append((number, source, target))
+    for number, source, survivor in accepted:
+        while survivor in went_to:
+            survivor = went_to[survivor]
+        link = people.by_id.get(source, {}).get("merged_into_id")
+        outcomes.append((number, None, link, survivor, *people.holdings(survivor)))
+    return outcomes, map(people.described, people.by_id)
+
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_merges_match_a_loop_and_conserve_what_customers_hold(spark, folders, tables):
@@ -81,42 +110,38 @@ def test_a_chain_of_duplicates_merges_in_twos_and_what_if_changes_nothing(wareho
     assert tuples(cautious) == [(n + 1, n, True, False) for n in range(1, 21, 2)]
 
 
-def test_addresses_too_many_for_one_row_overflow_and_are_still_found(spark, warehouse_of):
-    def customer(number, kind):
-        address = {"address_id": number, "address_type": kind, "is_default": True}
-        return {"customer_no": str(number), "addresses": [address]}
-
+@pytest.mark.parametrize("copies", [3, 1500])
+def test_the_survivor_lists_every_address_however_many_move(warehouse_of, copies):
     warehouse = warehouse_of(
-        customers=[customer(1, "BILL"), *(customer(n, "SHIP") for n in (2, 3, 4))]
+        customers=[
+            {"customer_no": str(n), "email": "none@x.invalid", "addresses": [{"address_id": n}]}
+            for n in range(copies)
+        ]
     )
-    merges = spark.sql("SELECT id AS source_id, 1L AS target_id FROM range(2, 5)")
-    tables = warehouse.read_all("customers", "overflow_addresses")
-    merger = duplicates.merge_customers(*tables, merges, address_limit=2)
-
-    survivor = with_ship_address(*merger).where("customer_id = 1")
-    assert tuples(survivor, "size(addresses)", "default_address_id") == [(1, 2)]
-    held = duplicates.describe_customers(
-        survivor, merger.overflow_addresses, warehouse.read("order_headers")
+    masters.fix_duplicate_customers(warehouse)
+    listed = warehouse.read("customers").where("size(addresses) > 0")
+    assert tuples(listed, "customer_id", "addresses.address_id") == [(1, list(range(copies)))]
+
+
+@pytest.fixture(scope="module")
+def tangled(spark, tmp_path_factory):
+    """Long chains in both directions, and then sources that are named again and again."""
+    draw = random.Random(0)
+    pairs = [(n, n + 1) for n in range(1, 20)] + [(n + 1, n) for n in range(21, 40)]
+    pairs += [(draw.randrange(41, 70), draw.randrange(15, 70)) for _ in range(150)]
+    account = {"points_balance": 7, "lifetime_points": 900, "tier": "GOLD"}
+    return write_tables(
+        tmp_path_factory.mktemp("tangled"),
+        customers=[{"customer_no": str(n), "loyalty": account} for n in range(70)],
+        merge_requests=[{"source_id": source, "target_id": target} for source, target in pairs],
     )
-    assert tuples(held, "address_count", "default_address_count") == [(4, 1)]
 
 
-def test_hand_picked_merges_are_checked(spark, warehouse_of):
-    people = [
-        {"customer_no": str(n), "status": "BLOCKED" if n == 9 else "ACTIVE"} for n in range(1, 10)
-    ]
-    warehouse = warehouse_of(
-        customers=people, order_headers=[{"customer_id": 2}, {"customer_id": 4}]
-    )
-    verdicts = [
-        (2, 1, None),
-        (3, 3, "Cannot merge a customer into itself"),
-        (4, 9, "Target customer missing or not active"),
-        (5, 2, "Target is itself being merged"),
-        (6, 7, "Source has more than one target"),
-        (6, 8, "Source has more than one target"),
-        (404, 1, "Source customer missing or already merged"),
-    ]
-    merges = spark.createDataFrame([row[:2] for row in verdicts], "source_id long, target_id long")
-    assert tuples(masters.merge_customers(warehouse, merges)) == verdicts
-    assert tuples(warehouse.read("order_headers"), "customer_id") == [(1,), (4,)]
+@pytest.mark.parametrize("tables", ["odd", "tangled", "sf0.01"])
+def test_hand_picked_merges_match_a_loop(spark, folders, tangled, tables):
+    folder = folders.get(tables, tangled)
+    warehouse = Warehouse.scratch(spark, folder)
+    outcomes, everyone = requested_one_by_one(folder)
+    assert_same_rows(masters.merge_customers(warehouse).collect(), outcomes)
+    stored = duplicates.describe_customers(*warehouse.read_all("customers", "order_headers"))
+    assert_same_rows(stored.collect(), everyone)

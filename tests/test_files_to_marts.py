@@ -15,35 +15,37 @@ from tillworks import Warehouse
 from tillworks.plans import loading, marts
 from tillworks.plans.bookkeeping import pending_feed
 from tillworks.sources.csv import CsvFormat, land_feed, read_typed
-from tillworks.sources.master_files import ENTITY_FILES
+from tillworks.sources.master_files import ENTITY_FILES, TABLE_EXPORTS
 
 COSTS = ["41.40", "52.56", "79.34", "346.99", "144.04", "292.46", "162.26", "160.07"]
 
 MASTERS = {
-    "config_params": ["default.warehouse.code,EAST,text,"],
-    "gl_accounts": ["1,1200,Owed to us,ASSET,1", "2,6100,Rent,EXPENSE,1"],
-    "warehouses": ["1,WEST,West,US,0", "2,EAST,East,US,1"],
-    "fx_rates": ["USD,EUR,2026-06-01,0.92", "USD,GBP,2026-06-01,0.79"],
-    "customers": [
+    "config_param": ["default.warehouse.code,EAST,text,"],
+    "gl_account": ["1,1200,Owed to us,ASSET,1", "2,6100,Rent,EXPENSE,1"],
+    "country": ["FR,France,EU,EUR", "IE,Ireland,EU,EUR"],
+    "currency": ["EUR,Euro,2", "EUR,Euro,two", ",Nothing,0", "GBP,Pound,2"],
+    "warehouse": ["1,WEST,West,US,0", "2,EAST,East,US,1"],
+    "fx_rate": ["USD,EUR,2026-06-01,0.92", "USD,GBP,2026-06-01,0.79"],
+    "customer": [
         f"{n},C{n},,,,,{code},ACTIVE" for n, code in enumerate(["IE", "FR", "FR", "IE"], 1)
     ],
-    "addresses": ["7,1,SHIP,1 Quay,,Cork,,IE,1", "8,1,BILL,2 Quay,,Cork,,IE,0"],
-    "loyalty_accounts": ["3,1,GOLD,5,10000"],
-    "categories": ["1,Pots,,", "2,Pans,,", "3,Lids,,"],
-    "suppliers": ["1,Kiln,GB,5,1"],
-    "products": [
+    "customer_address": ["7,1,SHIP,1 Quay,Loft,Cork,007,IE,1", "8,1,BILL,2 Quay,,Cork,,IE,0"],
+    "loyalty_account": ["3,1,GOLD,5,10000"],
+    "product_category": ["1,Pots,,", "2,Pans,,", "3,Lids,,"],
+    "supplier": ["1,Kiln,GB,5,1"],
+    "product": [
         f"{n},S{n},Item {n},{(n + 2) // 3},1,{cost},500,heavy,ACTIVE"
         for n, cost in enumerate(COSTS, 1)
     ],
-    "price_lists": ["1,Sterling,GBP,2026-01-01,,1"],
-    "price_list_items": ["1,1,3,120.00"],
-    "promotions": [
+    "price_list": ["1,Sterling,GBP,2026-01-01,,1"],
+    "price_list_item": ["1,1,3,120.00"],
+    "promotion": [
         "1,TEN,,PCT,10,,,,2026-01-01,,,1",
         "2,FIFTEEN,,PCT,15,,50,,2026-01-01,,,1",
         "3,TWENTY,,AMOUNT,,20,100,,2026-01-01,,,1",
         "4,QUARTER,,PCT,25,,200,,2026-01-01,,,1",
     ],
-    "stock_levels": ["2,1,5,0,0,,", "1,2,50,0,0,10,20"],
+    "stock_level": ["2,1,5,0,0,,", "1,2,50,0,0,10,20"],
 }
 
 FEEDS = {
@@ -90,9 +92,14 @@ def built(spark, tmp_path_factory):
 
 def test_entity_files_become_the_master_tables(built):
     warehouse, counts, _ = built
-    assert (counts["staged_products"], counts["landed_order"]) == (8, 11)
+    assert (counts["product"], counts["landed_order"]) == (8, 11)
     customer = warehouse.read("customers").where("customer_id = 1")
     assert tuples(customer, "addresses.address_id", "loyalty.tier") == [([7, 8], "GOLD")]
+    assert tuples(customer, "addresses[0].line2", "addresses[0].post_code") == [("Loft", "007")]
+    assert tuples(warehouse.read("currency"), "currency_code") == [("GBP",)]
+    assert tuples(warehouse.read("quarantined_rows"), "reject_reason", "written LIKE '%two%'") == [
+        ("Missing key", False), ("Repeated key", False), ("Repeated key", True)
+    ]
     product = warehouse.read("products").where("sku = 'S3'")
     assert tuples(product, "category_name", "supplier_name", "weight_g", "prices.unit_price") == [
         ("Pots", "Kiln", None, [120])
@@ -184,7 +191,7 @@ def test_awkward_text_lands_unchanged_and_each_file_once(spark, tmp_path):
 def test_a_file_split_over_many_tasks_keeps_its_order(spark, tmp_path):
     write_lines(tmp_path / "big.csv", map(str, range(1, 3001)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        landed = land_feed(spark, str(tmp_path), ["n"], layout=CsvFormat(multiline=False))
+        landed = land_feed(spark, str(tmp_path), ["n"], layout=CsvFormat(multiline=False)).rows
     assert tuples(landed, "count(*)", "count_if(row_id = n)") == [(3000, 3000)]
 
 
@@ -194,3 +201,18 @@ def test_values_that_do_not_fit_their_type_become_null(spark, tmp_path):
     assert tuples(rows) == [
         (1, None, True, None), (2, 7, None, date(2021, 2, 28)), (3, None, None, None)
     ]
+
+
+def test_table_exports_replace_the_masters(spark, tmp_path):
+    exports = {
+        "products": ['7,S7,"Jug, ""tall""",,,,,,3,1,1.5,2,9 g,ACTIVE'],
+        "customers": ["4,C4,,,,,GB,ACTIVE,,2021-06-30 12:00:00.25"],
+    }
+    for name in TABLE_EXPORTS:
+        write_lines(tmp_path / f"{name}.csv", exports.get(name, []))
+    warehouse = Warehouse.scratch(spark)
+    for _ in range(2):
+        assert sum(loading.load_master_files(warehouse, str(tmp_path)).values()) == 2
+    shown = "product_name", "supplier_active", "unit_cost", "weight_g"
+    assert tuples(warehouse.read("products"), *shown) == [('Jug, "tall"', True, 1.5, None)]
+    assert tuples(warehouse.read("customers"), "extract(SECONDS FROM created_utc)") == [(0.25,)]

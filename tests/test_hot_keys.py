@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.sessions import configured
 from tests.support.tables import tuples
 from tillworks.operators.chains import follow_links
-from tillworks.operators.folding import draw_in_sequence
+from tillworks.operators.folding import Fold, draw_in_sequence
 from tillworks.operators.joins import join_summary
 from tillworks.operators.replay.stock import fold_stock
 from tillworks.operators.sequencing import highest, number_rows, totals_before, value_before
@@ -104,10 +104,24 @@ def test_draws_are_granted_as_a_loop_grants_them(spark, chunk_rows):
     table = spark.createDataFrame(
         steps[::-1], "request_id bigint, item bigint, site bigint, balance bigint, change bigint"
     )
-    drawn = draw_in_sequence(table, "item", "site", chunk_rows)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        drawn = draw_in_sequence(table, "item", "site", chunk_rows)
     assert tuples(drawn, "request_id", "site", "granted", "balance") == expected
 
 
+def test_only_steps_from_a_groups_first_shortfall_on_reach_python(spark, monkeypatch):
+    steps = spark.range(200).selectExpr(
+        "id AS request_id", "id % 2 AS item", "1L AS site",
+        "97 + 9 * item AS balance", "-1L AS change",
+    )
+    folded, fold = [], Fold._fold
+    monkeypatch.setattr(Fold, "_fold", lambda self, rows: folded.append(rows) or fold(self, rows))
+    refused = draw_in_sequence(steps, "item", "site").where("NOT granted")
+    assert tuples(*folded, "request_id") == tuples(refused, "request_id") == [
+        (194,), (196,), (198,)
+    ]
+
+
 def test_all_stock_quantities_carry_over_from_chunk_to_chunk(spark):
     actions = ["CONFIRM", "CREATE_PO", "SHIP", "RECEIVE_PO", "CANCEL", "RETURN", "COUNT"]
     events = spark.range(70).select(

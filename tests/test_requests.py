@@ -6,11 +6,13 @@ import pytest
 
 from tests.support.one_by_one import Retailer
 from tests.support.sessions import run_ahead
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, tuples
 from tillworks import Warehouse
+from tillworks.operators.stock import with_running_stock
 from tillworks.plans import finance, inventory, orders
 from tillworks.plans.bookkeeping import pending_requests, rejected_requests
 from tillworks.plans.replay import replay_work_requests
+from tillworks.sources.tables import read_table
 
 # The jobs to run, each with the action that it settles; None stands for all actions.
 SCENARIOS = {
@@ -54,7 +56,7 @@ def _values(columns, row):
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 @pytest.mark.parametrize("scenario", SCENARIOS)
-def test_outcomes_and_tables_match_the_model(played, scenario, tables):
+def test_outcomes_and_tables_match_the_model(spark, folders, played, scenario, tables):
     warehouse, model, outcomes = played(scenario=scenario, tables=tables)
 
     for actual, expected in outcomes:
@@ -66,6 +68,12 @@ def test_outcomes_and_tables_match_the_model(played, scenario, tables):
     for name, rows in model.tables.items():
         if rows and name not in ("fx_rates", "work_requests"):
             stored = warehouse.read(name)
+            if name == "stock_ledger":
+                stored = with_running_stock(
+                    stored, read_table(spark, folders[tables], "stock_levels")
+                )
+            if name == "loyalty_transactions":
+                assert tuples(stored, "loyalty_txn_id") == [(n + 1,) for n in range(len(rows))]
             if name == "customers":
                 stored = stored.select("customer_id", *(f"loyalty.{field}" for field in _ACCOUNT))
                 rows = [dict.fromkeys(_ACCOUNT) | row | (row["loyalty"] or {}) for row in rows]

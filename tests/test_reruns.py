@@ -203,3 +203,63 @@ def test_only_requests_that_are_new_are_added_and_applied(warehouse_of, tmp_path
     write_rows(tmp_path / "new.parquet", "work_requests", counts)
     assert loading.append_new_rows(warehouse, "work_requests", str(tmp_path / "new.parquet")) == 1
     assert tuples(inventory.apply_stock_counts(warehouse), "request_id", "adjustment") == [(2, 2)]
+
+
+def test_a_row_that_shares_its_id_with_a_loaded_one_is_still_loaded(warehouse_of, tmp_path):
+    warehouse = warehouse_of(staged_rows=[staged("customer", customer_no="GIVEN")])
+    (tmp_path / "files/customer").mkdir(parents=True)
+    (tmp_path / "files/customer/new.csv").write_text("Header\nLANDED\n")
+    loading.land_raw_feeds(warehouse, str(tmp_path / "files"))
+    masters.load_customers(warehouse)
+    assert pending_feed(warehouse, "customer").inputFiles() == []
+
+    write_rows(
+        tmp_path / "new.parquet", "staged_rows", [staged("customer", row_id=2, customer_no="LATE")]
+    )
+    loading.append_new_rows(warehouse, "staged_rows", str(tmp_path / "new.parquet"))
+    assert all(
+        "/out/staged_rows/" in file for file in pending_feed(warehouse, "customer").inputFiles()
+    )
+    assert tuples(masters.load_customers(warehouse), "customer_no", "load_action") == [
+        ("GIVEN", "UNTOUCHED"), ("LANDED", "UNTOUCHED"), ("LATE", "INSERTED")
+    ]
+
+
+def test_confirming_an_allocated_order_reserves_nothing_twice(warehouse_of):
+    warehouse = warehouse_of(
+        order_headers=[{"status": "NEW"}],
+        order_lines=[{"qty": 4}],
+        stock_levels=[{"product_id": 1, "qty_on_hand": 5}],
+        work_requests=[{"action": "CONFIRM", "order_id": 1}],
+    )
+    inventory.allocate_stock(warehouse)
+    confirmed = orders.confirm_orders(warehouse)
+    assert tuples(confirmed, "new_status", "qty_allocated") == [("CONFIRMED", 4)]
+    assert tuples(warehouse.read("stock_levels"), "qty_allocated") == [(4,)]
+
+
+def test_both_ledgers_continue_their_ids_from_job_to_job(warehouse_of, tmp_path):
+    movement = {"movement_id": 40, "movement_type": "ADJUST", "qty": 1}
+    warehouse = warehouse_of(
+        customers=[{"customer_no": "C"}],
+        order_headers=[{"status": "PAID", "subtotal": Decimal(30)}, {"subtotal": Decimal(5)}],
+        order_lines=[{}, {}],
+        stock_movements=[movement],
+        work_requests=[
+            {"action": "SHIP", "order_id": 1},
+            {"action": "COUNT", "warehouse_id": 1, "product_id": 1, "qty": 9},
+        ],
+    )
+    orders.ship_orders(warehouse)
+    inventory.apply_stock_counts(warehouse)
+    inventory.post_stock_movements(warehouse)
+    loyalty.post_loyalty(warehouse)
+    assert tuples(warehouse.read("stock_ledger"), "movement_id", "request_id") == [
+        (40, None), (41, 1), (42, 1), (43, 2)
+    ]
+    shown = "loyalty_txn_id", "loyalty_account_id", "points", "balance_after"
+    assert tuples(warehouse.read("loyalty_transactions"), *shown) == [(1, 1, 30, 30), (2, 1, 5, 35)]
+
+    write_rows(tmp_path / "new.parquet", "stock_movements", [movement | {"movement_id": 41}])
+    with pytest.raises(ValueError, match="already has a movement 41"):
+        loading.append_new_rows(warehouse, "stock_movements", str(tmp_path / "new.parquet"))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tests.support.tables import staged, tuples
 from tillworks import Settings
 from tillworks.operators import feeds, fx, loyalty, order_facts, sales_reports
-from tillworks.plans import loading, reports
+from tillworks.plans import loading, orders, reports
 from tillworks.plans.bookkeeping import counters, feed_rows, upserts
 
+DAY = date(2021, 6, 30)
+
 
 def rate(source, target, day, value):
     return {
@@ -112,13 +114,10 @@ def test_points_follow_the_stored_rate(warehouse_of, setting, points):
     assert tuples(accruals, "order_id", "points") == points
 
 
-def quoted_feed(warehouse):
+def pricing_inputs(warehouse):
     lines = feeds.clean_order_feed(warehouse.read("order_feed"))
-    validated = order_facts.validate_order_lines(
-        lines, *warehouse.read_all("customers", "products")
-    )
-    quoted = order_facts.quote_lines(validated, warehouse.read("fx_rates"))
-    return quoted, order_facts.accepted_orders(quoted, date(2021, 6, 30))
+    customers, products, rates = warehouse.read_all("customers", "products", "fx_rates")
+    return order_facts.validate_order_lines(lines, customers, products), products, rates
 
 
 def feed_line(sku, **others):
@@ -136,7 +135,7 @@ def test_a_percentage_for_an_absent_category(warehouse_of, fallback, discount):
         order_feed=[feed_line("S", promo_code="HATS")],
     )
     offers = warehouse.read("promotions")
-    valued = order_facts.order_promotions(*quoted_feed(warehouse), offers, fallback)
+    valued = order_facts.order_promotions(*pricing_inputs(warehouse), offers, DAY, fallback)
     assert tuples(valued, "discount_total") == [(discount,)]
 
 
@@ -147,12 +146,71 @@ def test_an_order_too_long_for_its_line_ids_fails_the_fact(warehouse_of):
         products=[{"sku": sku} for sku in skus],
         order_feed=map(feed_line, skus),
     )
-    quoted, accepted = quoted_feed(warehouse)
-    orders = order_facts.number_orders(accepted)
-    at_the_limit = order_facts.order_lines_fact(quoted.where("product_id > 1"), orders)
+    sales = order_facts.accept_and_merge(*pricing_inputs(warehouse), DAY)
+    at_the_limit = order_facts.order_lines_fact(
+        sales._replace(lines=sales.lines.where("product_id > 1"))
+    )
     assert tuples(at_the_limit, "max(line_no)") == [(order_facts.MAX_FACT_LINES,)]
     with pytest.raises(Exception, match="More than 1000 products on order A"):
-        order_facts.order_lines_fact(quoted, orders).collect()
+        order_facts.order_lines_fact(sales).collect()
+
+
+def test_absurd_amounts_on_a_rejected_order_do_not_fail_the_facts(warehouse_of):
+    spoiled = {"external_order_ref": "B", "promo_code": "X"}
+    warehouse = warehouse_of(
+        customers=[{"customer_no": "C"}],
+        products=[{"sku": "S"}],
+        order_feed=[
+            feed_line("S", promo_code="X"),
+            feed_line("UNKNOWN", **spoiled),
+            feed_line("S", qty="999999999", unit_price_text="999999", **spoiled),
+        ],
+    )
+    inputs, offers = pricing_inputs(warehouse), warehouse.read("promotions")
+    fact = order_facts.orders_fact(order_facts.accept_and_merge(*inputs, DAY), offers)
+    for result in (fact, order_facts.order_promotions(*inputs, offers, DAY)):
+        assert tuples(result, "external_order_ref", "subtotal") == [("A", 80)]
+
+
+def test_a_second_code_is_judged_on_the_retotalled_order_and_can_take_the_last_use(warehouse_of):
+    offer = {"promo_type": "PCT", "discount_pct": Decimal(10)}
+    warehouse = warehouse_of(
+        promotions=[
+            offer | {"promo_code": "ANY"},
+            offer | {"promo_code": "BIG", "min_spend": Decimal(50), "max_redemptions": 1},
+        ],
+        order_headers=[{"subtotal": Decimal(20)}, {"subtotal": Decimal(60)}],
+        order_lines=[{"order_id": 1, "unit_price": Decimal(90)}],
+        work_requests=[
+            {"action": "APPLY_PROMO", "order_id": order_id, "promo_code": code}
+            for order_id, code in [(1, "BIG"), (1, "ANY"), (1, "BIG"), (2, "BIG"), (2, "ANY")]
+        ],
+    )
+    assert tuples(orders.redeem_promotions(warehouse), "request_id", "discount_applied") == [
+        (1, None), (2, 2), (3, 9), (4, None), (5, 6)
+    ]
+
+
+def test_a_listed_country_gives_new_orders_its_currency(warehouse_of):
+    warehouse = warehouse_of(
+        countries=[{"country_code": "SE", "country_name": "Sweden", "default_currency": "SEK"}],
+        customers=[{"customer_no": "C", "country_code": "SE"}],
+        work_requests=[{"action": "CREATE_ORDER", "customer_id": 1}],
+    )
+    opened = orders.create_orders(warehouse, loading.read_settings(warehouse))
+    assert tuples(opened, "currency_code") == [("SEK",)]
+
+
+@pytest.mark.parametrize(("spread", "grand_total"), [(True, 108), (False, 120)])
+def test_only_chosen_orders_are_repaired(spark, warehouse_of, spread, grand_total):
+    old = {"created_utc": datetime(2019, 5, 1), "discount_total": Decimal(10)}
+    line = {"unit_price": Decimal(100), "tax_rate": Decimal("0.2")}
+    warehouse = warehouse_of(order_headers=[old, old], order_lines=[line, line | {"order_id": 2}])
+    chosen = spark.sql("VALUES (1), (1), (404) AS chosen(order_id)")
+    outcomes = orders.repair_chosen_orders(warehouse, chosen, spread)
+    assert tuples(outcomes) == [(1, "APPORTIONED", None), (404, None, "Order not found")]
+    assert tuples(warehouse.read("order_headers"), "grand_total") == [(0,), (grand_total,)]
+    assert tuples(warehouse.read("order_lines"), "line_total") == [(0,), (grand_total,)]
 
 
 def test_top_products_take_a_period_a_count_and_a_category(warehouse_of):
@@ -201,11 +259,11 @@ def test_extending_the_calendar_keeps_holidays(warehouse_of):
 
 def test_document_numbers_continue_from_their_counters_and_are_never_cut(warehouse_of):
     warehouse = warehouse_of(work_requests=[{"action": "RETURN"}] * 2 + [{"action": "CREATE_PO"}])
-    numbers = loading.assign_doc_numbers(warehouse, {"RMA": 999_998})
+    numbers = loading.assign_doc_numbers(warehouse, {"RMA": 999_998, "JNL": 500})
     assert tuples(numbers, "request_id", "doc_number") == [
         (1, "RMA-2021-999999"),
         (2, "RMA-2021-1000000"),
         (3, "PO-2021-000001"),
     ]
     assert loading.assign_doc_numbers(warehouse).isEmpty()
-    assert counters(warehouse) == {"RMA": 1_000_000, "PO": 1}
+    assert counters(warehouse) == {"RMA": 1_000_000, "PO": 1, "JNL": 500}

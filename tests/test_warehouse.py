@@ -1,7 +1,6 @@
 """Commits are all or nothing, touch only what they change, and destroy nothing."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.support.tables import tuples
 from tillworks import Warehouse
 from tillworks.session import shared_folder
-from tillworks.sources import warehouse as storage
-from tillworks.sources.warehouse import append, replace, replace_dates, upsert
+from tillworks.sources.partitions import IDS_PER_BLOCK
+from tillworks.sources.warehouse import Mark, append, replace, replace_dates, upsert
 
 
 @pytest.fixture
@@ -37,27 +36,43 @@ def test_changes_build_on_each_other(spark, warehouse):
     assert tuples(reopened(warehouse).read("t")) == [(9, "z")]
 
 
-def test_a_table_of_many_upserts_is_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_UPSERTS", 2)
-    for number in range(3):
-        warehouse.commit({"t": upsert(pairs(spark, (0, number), (number + 1, 0)), "k")})
-    table = warehouse.read("t")
-    assert tuples(table) == [(0, 2), (1, 0), (2, 0), (3, 0)]
-    assert len({Path(file).parent for file in table.inputFiles()}) == 1
+def test_an_upsert_rewrites_only_its_partitions_and_leaves_plain_parquet(spark, warehouse):
+    def payments(*rows):
+        return upsert(pairs(spark, *rows).toDF("payment_id", "status"), "payment_id")
 
+    recent = IDS_PER_BLOCK
+    warehouse.commit({"payments": payments((1, "old"), (recent, "old"), (recent + 1, "old"))})
+    before = set(warehouse.folders("payments"))
+    warehouse.commit({"payments": payments((recent, "new"), (recent + 2, "new"))})
 
-def test_replacing_dates_clears_them_and_leaves_the_rest_in_place(spark, warehouse):
-    days = [date(2021, 5, 31), date(2021, 6, 1), date(2021, 6, 2)]
-    old = spark.createDataFrame([(day, "old") for day in days], "day date, v string")
-    warehouse.commit({"t": replace_dates(old, "day", None)})
-    files = set(warehouse.read("t").inputFiles())
+    (untouched,) = before & set(warehouse.folders("payments"))
+    assert tuples(spark.read.parquet(untouched), "payment_id") == [(1,)]
+    plain = spark.read.parquet(*reopened(warehouse).folders("payments"))
+    assert tuples(plain, "payment_id", "status") == [
+        (1, "old"), (recent, "new"), (recent + 1, "old"), (recent + 2, "new")
+    ]
 
-    new = old.where(F.col("day") != days[2]).withColumn("v", F.lit("new"))
-    written = warehouse.commit({"t": replace_dates(new, "day", days[1:])})["t"]
-    assert tuples(written) == [(days[1], "new")]
-    assert tuples(warehouse.read("t")) == [(days[0], "old"), (days[1], "new")]
-    assert tuples(warehouse.read("t", days[:1])) == [(days[0], "old")]
-    assert files < set(warehouse.read("t").inputFiles())
+
+def test_replacing_dates_clears_them_and_leaves_other_years_in_place(spark, warehouse):
+    days = [date(2020, 5, 31), date(2021, 5, 31), date(2021, 6, 1), date(2021, 6, 2)]
+    old = spark.createDataFrame([(day, "old") for day in days], "summary_date date, v string")
+    warehouse.commit({"daily_sales": replace(old)})
+    files = set(warehouse.read("daily_sales", days[:1]).inputFiles())
+
+    new = old.where(F.col("summary_date") != days[3]).withColumn("v", F.lit("new"))
+    written = warehouse.commit({"daily_sales": replace_dates(new, days[2:])})["daily_sales"]
+    assert tuples(written) == [(days[2], "new")]
+    assert tuples(warehouse.read("daily_sales")) == [*zip(days, ["old", "old", "new"])]
+    assert tuples(warehouse.read("daily_sales", days[1:2])) == [(days[1], "old")]
+    assert files < set(warehouse.read("daily_sales").inputFiles())
+
+
+def test_a_reader_can_ask_for_what_has_been_added_since_a_commit(spark, warehouse):
+    warehouse.commit({"t": append(pairs(spark, (1, "a")))})
+    seen = warehouse.commits
+    assert warehouse.read("t", after=seen).isEmpty()
+    warehouse.commit({"t": append(pairs(spark, (2, "b")))})
+    assert tuples(reopened(warehouse).read("t", after=seen)) == [(2, "b")]
 
 
 def test_a_commit_that_fails_changes_no_table(spark, warehouse):
@@ -67,24 +82,24 @@ def test_a_commit_that_fails_changes_no_table(spark, warehouse):
     assert not warehouse.has("good") and not reopened(warehouse).has("good")
 
 
-def test_a_transaction_is_seen_by_others_only_once_it_ends(spark, warehouse):
-    with pytest.raises(ZeroDivisionError), warehouse.transaction():
-        warehouse.set_mark("step", 1)
+def test_commits_held_together_are_seen_by_others_only_at_the_end(spark, warehouse):
+    with pytest.raises(ZeroDivisionError), warehouse.together():
+        warehouse.commit({"step": Mark(1)})
         raise ZeroDivisionError
     assert warehouse.mark("step") is None
 
-    with warehouse.transaction():
+    with warehouse.together():
         warehouse.commit({"t": append(pairs(spark, (1, "a")))})
-        warehouse.set_mark("step", 2)
+        warehouse.commit({"step": Mark(2)})
         assert warehouse.has("t") and not reopened(warehouse).has("t")
     assert reopened(warehouse).has("t") and reopened(warehouse).mark("step") == 2
 
 
 def test_a_writer_that_missed_a_commit_is_refused(warehouse):
     stale = reopened(warehouse)
-    warehouse.set_mark("step", 1)
+    warehouse.commit({"step": Mark(1)})
     with pytest.raises(FileExistsError):
-        stale.set_mark("step", 2)
+        stale.commit({"step": Mark(2)})
 
 
 def test_declared_tables_start_empty_and_others_are_unknown(warehouse):
