@@ -28,6 +28,7 @@ FEATURES = 1 << 22
 MAX_TRAINING_ROWS = 20_000
 
 _LENGTH_FEATURE = 0
+_WORDS_PER_PAGE = 300
 # A word counts as leaning toxic from so many standard errors on.
 _SIGNIFICANCE = 3.0
 
@@ -107,14 +108,17 @@ def drop_toxic(
 
 
 def word_features(texts: pa.Array) -> SparseRows:
-    """Log counts of hashed words, without case or outer punctuation, and the text's length."""
+    """Log counts of hashed words, without case or outer punctuation, and the text's length.
+
+    Suspect words turn up by chance in proportion to the length, and its weight offsets them.
+    """
     words = split_words(texts)
     bare = pc.utf8_trim(pc.utf8_lower(words.distinct), PUNCTUATION)
     slots = (stable_hashes(bare) % (FEATURES - 1) + 1).astype(np.int64)
     present, times = Ragged(slots[words.ids.values], words.ids.bounds).tally()
     firsts = present.bounds[:-1]
     features = np.insert(present.values, firsts, _LENGTH_FEATURE)
-    values = np.insert(np.log2(1 + times), firsts, np.sqrt(words.ids.lengths() / 100))
+    values = np.insert(np.log2(1 + times), firsts, words.ids.lengths() / _WORDS_PER_PAGE)
     return SparseRows(Ragged.from_lengths(features, present.lengths() + 1), values)
 
 
@@ -155,8 +159,8 @@ def fit_cumulative_link(
 def _leaning(rows: SparseRows, toxic: np.ndarray) -> np.ndarray:
     """How much each feature may count: the log ratio of its rates in toxic and in other texts.
 
-    Words that are not clearly more common in toxic texts get none, so no amount of harmless text
-    can make up for abuse. Clearly is by the likelihood ratio test, which holds for small counts.
+    Words that are not clearly more common in toxic texts get none, which keeps the model sparse.
+    Clearly is by the likelihood ratio test, which holds for small counts.
     """
     in_toxic = np.repeat(toxic, rows.features.lengths())
     share = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
