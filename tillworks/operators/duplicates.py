@@ -116,9 +116,8 @@ def _departures(valid: DataFrame) -> DataFrame:
         firsts = stage(_earliest(pending, "rival"))
         others = pending.join(firsts.selectExpr("rival AS request_id"), "request_id", "left_anti")
         links = (
-            join_summary(
-                pending.join(firsts, "target_id", "left"), _earliest(others, "second"), "target_id"
-            )
+            pending.join(firsts, "target_id", "left")
+            .transform(join_summary, _earliest(others, "second"), "target_id")
             .where("second IS NULL OR second > request_id")
             .selectExpr("request_id AS node", "IF(rival < request_id, rival, NULL) AS next")
         )

@@ -54,15 +54,7 @@ class Fold:
 
         Each balance as it was just before is `<balance>_before`.
         """
-        # Requests that will be refused may ask for absurd amounts, which must not overflow the
-        # sums.
-        sums = {f"{name}_before": c.cast("decimal(28,0)") for name, c in self.changes.items()}
-        hopeful = totals_before(
-            steps, [self.group, self.account], ["request_id"], **sums
-        ).withColumns(
-            {n: F.expr(f"coalesce(try_cast({n} + {n}_before AS bigint), 0)") for n in self.changes}
-        )
-        hopeful = stage(hopeful.select(*steps.columns, self.fits.alias("_fits")))
+        hopeful = stage(self._as_if_all_fit(steps))
         obstacles = (
             hopeful.where("NOT _fits").groupBy(self.group).agg(F.min("request_id").alias("_from"))
         )
@@ -76,10 +68,20 @@ class Fold:
         longest = highest(contested.groupBy(self.group).count(), "count")
         if longest == 0:
             return settled
-        folded = self._fold(contested) if longest <= chunk_rows else self._chunked(
-            contested, chunk_rows
-        )
-        return stage(union_all(settled, folded))
+        if longest > chunk_rows:
+            return union_all(settled, self._chunked(contested, chunk_rows))
+        return stage(union_all(settled, self._fold(contested)))
+
+    def _as_if_all_fit(self, steps: DataFrame) -> DataFrame:
+        """The balances before each step if all earlier ones fit, and whether it then `_fits`."""
+        # A request that will be refused may ask for any amount, which must not overflow a sum.
+        sums = {f"{name}_before": c.cast("decimal(28,0)") for name, c in self.changes.items()}
+        balances = {
+            name: F.expr(f"coalesce(try_cast({name} + {name}_before AS bigint), 0)")
+            for name in self.changes
+        }
+        summed = totals_before(steps, [self.group, self.account], ["request_id"], **sums)
+        return summed.withColumns(balances).select(*steps.columns, self.fits.alias("_fits"))
 
     def _results(self) -> dict[str, Column]:
         return {"granted": F.lit(True)} | {f"{name}_before": F.col(name) for name in self.changes}

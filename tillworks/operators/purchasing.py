@@ -48,7 +48,7 @@ def _line_sums() -> list[Column]:
     ]
 
 
-def _drafted(numbered: DataFrame, order_date: Column) -> DataFrame:
+def _drafted(numbered: DataFrame, order_date: Column, settings: Settings) -> DataFrame:
     """Complete the headers of accepted orders. Costs stay as given, whatever the currency."""
     lead_time = F.coalesce("lead_time_days", F.lit(DEFAULT_LEAD_TIME_DAYS))
     return numbered.withColumns(
@@ -57,7 +57,7 @@ def _drafted(numbered: DataFrame, order_date: Column) -> DataFrame:
             "status": F.lit("DRAFT"),
             "order_date": order_date,
             "expected_date": F.date_add(order_date, lead_time),
-            "currency_code": home_currency(F.col("supplier_country")),
+            "currency_code": home_currency(F.col("supplier_country"), settings.countries),
             "line_count": or_zero("line_count"),
             "total_cost": F.when(is_accepted(), money(F.col("total_cost"))),
         }
@@ -76,7 +76,11 @@ def _purchases(
 
 
 def create_purchase_orders(
-    requests: DataFrame, products: DataFrame, stock: DataFrame, last_counter: int
+    requests: DataFrame,
+    products: DataFrame,
+    stock: DataFrame,
+    last_counter: int,
+    settings: Settings = DEFAULTS,
 ) -> Purchases:
     """Raise a draft order per request. Unknown products are left off; cost defaults to ours."""
     costs = products.selectExpr("product_id AS ref_id", "product_id", "unit_cost AS product_cost")
@@ -103,7 +107,8 @@ def create_purchase_orders(
     judged = join_summary(
         asked.join(sums, "request_id", "left"), SUPPLIER.members(products), "supplier_id"
     ).withColumns({"reject_reason": reason, "purchase_order_id": F.col("request_id")})
-    drafts = _drafted(number_accepted(judged, "counter", last_counter), F.to_date("requested_utc"))
+    numbered = number_accepted(judged, "counter", last_counter)
+    drafts = _drafted(numbered, F.to_date("requested_utc"), settings)
     shown = outcome(
         "po_number", "supplier_id", "warehouse_id", "expected_date", "currency_code",
         "line_count", "total_qty", "total_cost",
@@ -143,7 +148,7 @@ def run_reorder(
         "reject_reason", F.when(~is_true("supplier_active"), _NO_SUPPLIER)
     )
     numbered = number_rows(judged, [~is_accepted(), *key], "counter", last_counter)
-    orders = _drafted(numbered.where(is_accepted()), F.lit(order_date)).withColumn(
+    orders = _drafted(numbered.where(is_accepted()), F.lit(order_date), settings).withColumn(
         "purchase_order_id", -F.col("counter")
     )
     lines = wanted.join(orders.select(*key, "purchase_order_id", "first_position"), key).withColumn(

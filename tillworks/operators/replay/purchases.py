@@ -16,6 +16,7 @@ from tillworks.operators.replay.stock import stock_events
 from tillworks.operators.sequencing import value_before
 from tillworks.operators.stock import with_costs
 from tillworks.session import stage
+from tillworks.settings import Settings
 
 _PO = "purchase_order_id"
 _LINE = [_PO, "line_no"]
@@ -40,10 +41,11 @@ def replay_purchases(
     products: DataFrame,
     stock: DataFrame,
     last_counter: int,
+    settings: Settings,
 ) -> Buying:
     """Raise all purchase orders, receive against them, and then correct the default costs."""
     raised = create_purchase_orders(
-        requests_for(requests, "CREATE_PO"), products, stock, last_counter
+        requests_for(requests, "CREATE_PO"), products, stock, last_counter, settings
     )
     new, new_lines = raised.orders.select(stored.columns), stage(raised.lines)
     all_lines = union_all(stored_lines, new_lines)

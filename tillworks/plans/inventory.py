@@ -89,12 +89,13 @@ def _purchase_changes(result: purchasing.Purchases) -> Changes:
     return documents | upserts(stock_levels=result.stock, doc_counters=result.counters)
 
 
-def create_purchase_orders(warehouse: Warehouse) -> DataFrame:
+def create_purchase_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Raise a draft purchase order for each CREATE_PO request."""
     result = purchasing.create_purchase_orders(
         pending_requests(warehouse, "CREATE_PO"),
         *warehouse.read_all("products", "stock_levels"),
         last_counter(warehouse, "PO"),
+        settings,
     )
     return settle_requests(warehouse, "CREATE_PO", result.outcomes, _purchase_changes(result))
 

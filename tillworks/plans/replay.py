@@ -53,7 +53,7 @@ def replay_work_requests(
         lambda: _open_orders(warehouse, requests, settings),
         lambda: replay_journals(requests, *journals, last_counter(warehouse, "JNL"), settings),
         lambda: replay_purchases(
-            requests, *purchases, products, levels, last_counter(warehouse, "PO")
+            requests, *purchases, products, levels, last_counter(warehouse, "PO"), settings
         ),
     )
     other_events = union_all(stock.manual_events(requests), buying.stock_events)

@@ -85,10 +85,9 @@ def repair_chosen_orders(spark: SparkSession, folder: str) -> DataFrame:
     )
     headers, lines = warehouse.read_all("order_headers", "order_lines")
     summed = ("line_discount", "line_total")
+    sums = lines.groupBy("order_id").agg(*(total(name).alias(name) for name in summed))
     return (
-        headers.join(
-            lines.groupBy("order_id").agg(*(total(n).alias(n) for n in summed)), "order_id", "left"
-        )
+        headers.join(sums, "order_id", "left")
         .join(repairs, "order_id", "left")
         .join(unspread, "order_id", "left")
         .select(
