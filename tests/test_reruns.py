@@ -210,7 +210,9 @@ def test_a_row_that_shares_its_id_with_a_loaded_one_is_still_loaded(warehouse_of
     (tmp_path / "files/customer").mkdir(parents=True)
     (tmp_path / "files/customer/new.csv").write_text("Header\nLANDED\n")
     loading.land_raw_feeds(warehouse, str(tmp_path / "files"))
+    assert tuples(loading.landed_rows(warehouse, "customer"), "is_processed") == [(False,)]
     masters.load_customers(warehouse)
+    assert tuples(loading.landed_rows(warehouse, "customer"), "is_processed") == [(True,)]
     assert pending_feed(warehouse, "customer").inputFiles() == []
 
     write_rows(

@@ -41,6 +41,7 @@ JOBS: Sequence[Callable] = (
     loading.load_master_files,
     loading.load_entity_files,
     loading.land_raw_feeds,
+    loading.landed_rows,
     loading.append_new_rows,
     loading.build_calendar,
     loading.assign_doc_numbers,

@@ -21,6 +21,7 @@ from tillworks.plans.bookkeeping import (
     counters,
     feed_rows,
     mark_read,
+    pending_feed,
     replacements,
     unread,
     upserts,
@@ -124,7 +125,7 @@ def land_raw_feeds(
     """Land new files under `<folder>/<feed>/` as text in `landed_<feed>`; return the row counts.
 
     A file is landed once. Its rows are numbered on from the highest so far, and are unprocessed
-    until a load takes them; `pending_feed` lists those.
+    until a load takes them; `landed_rows` shows which.
     """
 
     def land(feed: str) -> tuple[Landing, Changes]:
@@ -147,6 +148,14 @@ def land_raw_feeds(
     return _report_counts(warehouse, {name: written[name] for name in written if name in changes})
 
 
+def landed_rows(warehouse: Warehouse, feed: str) -> DataFrame:
+    """The rows landed from a feed's files, each with whether it `is_processed` by now."""
+    key = ["row_id", "loaded_utc"]
+    waiting = pending_feed(warehouse, feed).selectExpr(*key, "false AS is_processed").distinct()
+    landed = warehouse.read(f"landed_{feed}").join(waiting, key, "left")
+    return landed.fillna({"is_processed": True})
+
+
 def append_new_rows(warehouse: Warehouse, table: str, path: str) -> int:
     """Add Parquet rows, such as new requests, to an input table, and return how many were new.
 
