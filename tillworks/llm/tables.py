@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.session import prepare
+from tillworks.sources.schemas import conform
 from tillworks.sources.tables import table_path
 
 CORPUS_TABLES = {
@@ -13,5 +14,5 @@ CORPUS_TABLES = {
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One corpus table, with its declared schema."""
-    return prepare(spark).read.schema(CORPUS_TABLES[name]).parquet(table_path(folder, name))
+    """One corpus table with exactly its declared columns; those that it lacks are null."""
+    return conform(prepare(spark).read.parquet(table_path(folder, name)), CORPUS_TABLES[name])
