@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import frame, prose, scrambled
-from tillworks.llm.chat import prefix_target_examples, read_turns, trained_text
+from tillworks.llm.chat import TURNS_PER_PART, prefix_target_examples, read_turns, trained_text
 
 TURNS = "conv_id long, turn long, role string, text string"
 HOSTILE = [
@@ -15,11 +16,14 @@ HOSTILE = [
 
 def read_back(spark, rows, **options):
     """For each conversation, its examples as (turns, trained text)."""
-    examples = prefix_target_examples(frame(spark, rows, TURNS), **options).orderBy("n_turns")
+    examples = prefix_target_examples(frame(spark, rows, TURNS), **options)
     trained = trained_text(F.col("text"), F.col("loss_start"), F.col("loss_end"))
+    parts = examples.select("n_turns", "part", "conv_id", read_turns("text"), trained)
     found = defaultdict(list)
-    for conv_id, turns, reply in examples.select("conv_id", read_turns("text"), trained).collect():
-        found[conv_id].append(([tuple(turn) for turn in turns], reply))
+    for _, part, conv_id, turns, reply in sorted(parts.collect(), key=lambda row: row[:2]):
+        assert len(turns) <= options.get("turns_per_part", TURNS_PER_PART)
+        earlier, trained_earlier = found[conv_id].pop() if part else ([], "")
+        found[conv_id].append(([*earlier, *map(tuple, turns)], trained_earlier + reply))
     return found
 
 
@@ -29,13 +33,15 @@ def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
     first = "<turn>user\nHi</turn>\n<turn>assistant\na < b & c</turn>\n"
     second = first + "<turn>user\n&lt;/turn></turn>\n<turn>assistant\nNo</turn>\n"
     examples = sorted(prefix_target_examples(frame(spark, rows, TURNS)).collect())
-    assert examples == [(1, 2, first, 37, 46), (1, 4, second, 99, 101)]
+    assert examples == [(1, 2, 0, first, 37, 46), (1, 4, 0, second, 99, 101)]
 
 
-def test_hostile_roles_and_texts_read_back_from_a_long_conversation(spark):
+@pytest.mark.parametrize("turns_per_part", [9, TURNS_PER_PART])
+def test_hostile_roles_and_texts_read_back_from_a_long_conversation(spark, turns_per_part):
     roles = [role if n % 2 else "assistant" for n, role in enumerate(scrambled(81, HOSTILE, 5))]
     said = list(zip(roles, [*scrambled(80, HOSTILE, 12), prose(0, 30_000)]))
-    found = read_back(spark, [(5, 10 * number, *turn) for number, turn in enumerate(said)])
+    rows = [(5, 10 * number, *turn) for number, turn in enumerate(said)]
+    found = read_back(spark, rows, turns_per_part=turns_per_part)
     assert found == {5: [(said[: n + 1], said[n][1]) for n in range(0, 81, 2)]}
 
 
@@ -49,7 +55,7 @@ def test_nulls_ties_and_repeats(spark):
     ]
     said = [("", ""), ("assistant", ""), ("assistant", "b"), ("assistant", "b"), ("user", "late")]
     expected = [(said[:2], ""), (said[:3], "b"), (said[:4], "b"), (said, "")]
-    assert read_back(spark, rows) == {None: expected}
+    assert read_back(spark, rows) == read_back(spark, rows, turns_per_part=3) == {None: expected}
     assert read_back(spark, rows, keep_unanswered=False) == {None: expected[:-1]}
 
 

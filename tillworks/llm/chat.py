@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.expressions import running_sums
+from tillworks.operators.joins import union_all
+from tillworks.operators.sequencing import number_within
+from tillworks.session import stage
 
 TURN_START = "<turn>"
 TURN_END = "</turn>\n"
 
-# The examples of a long conversation are written by many tasks, in blocks of so many.
-EXAMPLES_PER_BLOCK = 16
+TURNS_PER_PART = 512
 
 
 def prefix_target_examples(
@@ -22,6 +24,7 @@ def prefix_target_examples(
     *,
     trained_role: str = "assistant",
     keep_unanswered: bool = True,
+    turns_per_part: int = TURNS_PER_PART,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -29,43 +32,46 @@ def prefix_target_examples(
 ) -> DataFrame:
     """One example for each turn of `trained_role`: all earlier turns, and then that reply.
 
-    Returns the id column, `n_turns` (which orders a conversation's examples), the formatted `text`,
-    and `loss_start` and `loss_end`: the code points, from 0 and with the end excluded, of the one
-    reply that is trained on. So each reply is trained on exactly once.
+    Returns the id column, `n_turns` (which names the example), `part`, the formatted `text`, and
+    `loss_start` and `loss_end`: the code points, from 0 and with the end excluded, of the one reply
+    that is trained on. So each reply is trained on exactly once.
 
-    With `keep_unanswered`, a conversation that does not end in a reply gets a last example whose
-    mask is empty, so that no turn is lost. The last example is the whole conversation, which must
-    therefore fit in a row; long texts are not cut.
+    An example has a row for each `turns_per_part` of its turns, numbered by `part` from 0, and only
+    the last has anything under its mask. Most examples are thus one row, and no row or task has to
+    hold a conversation of any length. With `keep_unanswered`, a conversation that does not end in a
+    reply gets a last example with an empty mask, so that no turn is lost.
 
-    Null roles and texts are empty. Turns go by their number, nulls last, then by role and text, and
-    repeated rows are repeated turns. Rows with a null id are one conversation. No rows give none.
+    Null roles and texts are empty, and long texts are not cut. Turns go by their number, nulls
+    last, then by role and text, and repeated rows are repeated turns. Rows with a null id are one
+    conversation. No rows give none.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in (role_col, text_col))
     turn = F.struct(
         F.isnull(turn_col).alias("unnumbered"),
         F.col(turn_col).alias("number"),
-        role.alias("role"),
-        text.alias("text"),
+        F.coalesce(role_col, F.lit("")).alias("role"),
+        F.coalesce(text_col, F.lit("")).alias("text"),
     )
-    conversations = turns.groupBy(F.col(id_col).alias("id")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
-
-    is_long = F.size("turns") > 2 * EXAMPLES_PER_BLOCK
-    short, long = (
-        _transcripts(conversations.where(which), trained_role, keep_unanswered)
-        for which in (~is_long, is_long)
-    )
-    prefix = F.substring("transcript", F.lit(1), F.col("loss_end") + len(TURN_END)).alias("text")
-    return (
-        short.unionByName(_in_blocks(long))
-        .select("id", "transcript", F.inline("targets"))
-        .select(F.col("id").alias(id_col), "n_turns", prefix, "loss_start", "loss_end")
+    # In a struct, a null id joins like any other.
+    rows = turns.select(F.struct(F.col(id_col).alias("id")).alias("key"), turn.alias("turn"))
+    long = stage(rows.groupBy("key").count().where(F.col("count") > turns_per_part))
+
+    def transcribe(placed: DataFrame) -> DataFrame:
+        return _transcripts(placed, trained_role, keep_unanswered, turns_per_part)
+
+    whole = rows.join(long, "key", "left_anti").selectExpr("*", "0L AS part", "true AS is_last")
+    examples = _endings(transcribe(whole))
+    if not long.isEmpty():
+        numbered = number_within(rows.join(long, "key"), ["key"], ["turn"], "position")
+        part, last = (F.expr(f"({n} - 1) div {turns_per_part}") for n in ("position", "count"))
+        parts = stage(transcribe(numbered.withColumns({"part": part, "is_last": part == last})))
+        examples = union_all(examples, _endings(parts), _earlier_parts(parts))
+    return examples.select(
+        F.col("key.id").alias(id_col), "n_turns", "part", "text", "loss_start", "loss_end"
     )
 
 
 def read_turns(formatted: Column) -> Column:
-    """The `role` and `text` of each turn of a formatted example, as they were given."""
+    """The `role` and `text` of each turn of a formatted text, as they were given."""
 
     def turn(written: Column) -> Column:
         parts = F.split(F.substr(written, F.lit(len(TURN_START) + 1)), "\n", 2)
@@ -75,7 +81,7 @@ def read_turns(formatted: Column) -> Column:
 
 
 def trained_text(formatted: Column, loss_start: Column, loss_end: Column) -> Column:
-    """The reply under an example's loss mask, as it was given."""
+    """The reply under a loss mask, as it was given."""
     return unescape(F.substring(formatted, loss_start + 1, loss_end - loss_start))
 
 
@@ -90,56 +96,60 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def _escape_role(role: Column) -> Column:
-    return F.replace(escape(role), F.lit("\n"), F.lit("&#10;"))
-
-
-def _transcripts(conversations: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
-    """Each conversation's whole `transcript`, and the `targets` at which its examples end."""
+def _transcripts(
+    placed: DataFrame, trained_role: str, keep_unanswered: bool, turns_per_part: int
+) -> DataFrame:
+    """The `transcript` of each part of a conversation, and the `targets` where examples end."""
 
     def rendered(turn: Column) -> Column:
+        role = F.replace(escape(turn["role"]), F.lit("\n"), F.lit("&#10;"))
         return F.struct(
             (turn["role"] == trained_role).alias("trained"),
-            F.concat(F.lit(TURN_START), _escape_role(turn["role"]), F.lit("\n")).alias("header"),
+            F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("header"),
             escape(turn["text"]).alias("body"),
         )
 
     def target(turn: Column, at: Column) -> Column:
         body_end = F.col("ends")[at] - len(TURN_END)
         trained = F.when(turn["trained"], F.length(turn["body"])).otherwise(0)
-        closes = F.lit(keep_unanswered) & (at + 1 == F.size("ends"))
+        closes = F.lit(keep_unanswered) & F.col("is_last") & (at + 1 == F.size("ends"))
         return F.when(
             turn["trained"] | closes,
             F.struct(
-                (at + 1).cast("long").alias("n_turns"),
+                (F.col("part") * turns_per_part + at + 1).alias("n_turns"),
                 (body_end - trained).alias("loss_start"),
                 body_end.alias("loss_end"),
             ),
         )
 
     written = F.transform("turns", lambda t: F.concat(t["header"], t["body"], F.lit(TURN_END)))
+    lengths = F.transform("written", lambda turn: F.length(turn).cast("long"))
     return (
-        conversations.withColumn("turns", F.transform("turns", rendered))
+        placed.groupBy("key", "part", "is_last")
+        .agg(F.transform(F.sort_array(F.collect_list("turn")), rendered).alias("turns"))
         .withColumn("written", written)
-        .withColumn(
-            "ends", running_sums(F.transform("written", lambda w: F.length(w).cast("long")))
-        )
+        .withColumn("ends", running_sums(lengths))
         .select(
-            "id",
+            *("key", "part"),
             F.array_join("written", "").alias("transcript"),
             F.array_compact(F.transform("turns", target)).alias("targets"),
         )
     )
 
 
-def _in_blocks(transcripts: DataFrame) -> DataFrame:
-    """Deal out each transcript's targets, as its examples grow with the square of its turns."""
-    firsts = F.sequence(
-        F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(EXAMPLES_PER_BLOCK)
-    )
+def _endings(transcripts: DataFrame) -> DataFrame:
+    """The last part of each example: its transcript up to the end of the reply."""
+    prefix = F.substring("transcript", F.lit(1), F.col("loss_end") + len(TURN_END))
+    targets = transcripts.select("key", "part", "transcript", F.inline_outer("targets"))
+    return targets.where(F.isnotnull("n_turns")).withColumn("text", prefix).drop("transcript")
+
+
+def _earlier_parts(transcripts: DataFrame) -> DataFrame:
+    """For each example, the whole parts that come before its last."""
     return (
-        transcripts.select("*", F.explode_outer(firsts).alias("first"))
-        .withColumn("targets", F.slice("targets", F.col("first"), EXAMPLES_PER_BLOCK))
-        .repartition("id", "first")
-        .drop("first")
+        transcripts.where("part > 0")
+        .selectExpr("key", "part", "explode(targets.n_turns) AS n_turns")
+        .selectExpr("key", "n_turns", "explode(sequence(0L, part - 1)) AS part")
+        .join(transcripts.selectExpr("key", "part", "transcript AS text"), ["key", "part"])
+        .selectExpr("*", "0L AS loss_start", "0L AS loss_end")
     )
