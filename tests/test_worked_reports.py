@@ -10,6 +10,7 @@ import pytest
 
 from tests.support.sessions import AS_IN_PRODUCTION, configured
 from tests.support.tables import NOON, staged, tuples, write_rows, write_tables
+from tillworks.operators import order_import
 from tillworks.queries import finance, inventory, orders, shop
 from tillworks.streaming import balances, masters
 from tillworks.streaming.runner import FeedFolder
@@ -101,7 +102,8 @@ def test_stock_balance_history(spark, tmp_path):
     ]
 
 
-def test_imported_orders_share_scarce_stock_in_reference_order(spark, tmp_path):
+def test_imported_orders_share_scarce_stock_in_reference_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_import, "_LINES_PER_BLOCK", 2)
     line = {"customer_no": "C", "sku": "S", "qty": "4", "unit_price_text": "2.5"}
     folder = write_tables(
         tmp_path,

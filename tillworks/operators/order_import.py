@@ -3,7 +3,7 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import moment
@@ -15,19 +15,21 @@ from tillworks.operators.documents import doc_number
 from tillworks.operators.fx import RateBook
 from tillworks.operators.joins import join_summary, union_all
 from tillworks.operators.order_facts import ORDER_REF, accepted_orders, validate_order_lines
-from tillworks.operators.pricing import resolve_prices
+from tillworks.operators.pricing import listed_price, resolve_prices
 from tillworks.operators.promotions import (
     advance_counters,
     redeem_in_sequence,
     refusal_reason,
     with_promotion,
 )
-from tillworks.operators.sequencing import number_rows, totals_before
+from tillworks.operators.sequencing import number_rows
+from tillworks.operators.stock import change_allocations
 from tillworks.operators.totals import line_amounts
 from tillworks.session import in_parallel, materialize, stage
 from tillworks.settings import DEFAULTS, Settings
 
 _HEADER = [ORDER_REF, "customer_id", "order_date", "currency_code", "promo_code"]
+_LINES_PER_BLOCK = 1_000_000
 
 
 class OrderImport(NamedTuple):
@@ -69,21 +71,26 @@ def import_orders(
             "product_id", "qty", "unit_price", "reject_reason",
         )
     )
-    headers = stage(_headers(validated, customers, promotions, business_date, settings))
-    priced = _priced_lines(validated, headers, products, rates)
-    priced = number_rows(priced, [ORDER_REF, "first_row_id"], "position")
     candidates = stage(
-        _numbered(_totals(priced), last_order_id, last_line_id).join(headers, ORDER_REF)
+        _flag_unpriced(
+            _headers(validated, customers, promotions, business_date, settings), validated, products
+        )
+    )
+    headers = candidates.where("NOT is_unpriced")
+    numbered, priced = in_parallel(
+        feed.sparkSession,
+        lambda: number_rows(headers, [ORDER_REF], "order_id", last_order_id),
+        lambda: _priced_lines(validated, headers, products, rates, last_line_id),
     )
-    orders = candidates.where("NOT is_unpriced")
-    unpriced = candidates.where("is_unpriced").select(ORDER_REF)
+
+    def total_and_redeem() -> tuple[DataFrame, DataFrame]:
+        totalled = stage(numbered.join(_totals(priced), ORDER_REF))
+        return totalled, _redeemed_codes(totalled, promotions)
 
     warehouse = F.lit(settings.default_warehouse_id).cast("bigint")
-    demand = priced.join(unpriced, ORDER_REF, "left_anti").where(F.lit(auto_confirm))
-    (reserved, changed_stock), codes = in_parallel(
-        feed.sparkSession,
-        lambda: _reservations(demand, stock.where(F.col("warehouse_id") == warehouse)),
-        lambda: _redeemed_codes(orders, promotions),
+    shelves = stock.where((F.col("warehouse_id") == warehouse) & F.lit(auto_confirm))
+    (orders, codes), (reserved, changed_stock) = in_parallel(
+        feed.sparkSession, total_and_redeem, lambda: _reservations(priced, shelves)
     )
     granted = codes.where(is_accepted())
     redemptions = granted.select(
@@ -110,7 +117,7 @@ def import_orders(
         )
     )
     return OrderImport(
-        _explain_rejects(validated, unpriced),
+        _explain_rejects(validated, candidates.where("is_unpriced").select(ORDER_REF)),
         new_orders,
         _order_lines(priced, orders),
         redemptions,
@@ -139,90 +146,91 @@ def _headers(
     )
 
 
-def _priced_lines(
-    validated: DataFrame, headers: DataFrame, products: DataFrame, rates: DataFrame
-) -> DataFrame:
-    """One line per order and product, at the price of the first feed line for that product.
+def _flag_unpriced(headers: DataFrame, validated: DataFrame, products: DataFrame) -> DataFrame:
+    """Add whether an order `is_unpriced`: some line has no price of its own and none can be found.
 
-    It `is_unpriced` if any of those feed lines has no price of its own and none can be found.
+    That can only happen to the few products without a list price.
     """
+    unlisted = products.where(F.isnull("list_price")).select("product_id", "prices")
+    listed = listed_price(F.col("prices"), F.col("currency_code"), F.col("order_date"))
+    unpriced = (
+        validated.where(F.isnull("unit_price"))
+        .select(ORDER_REF, "product_id")
+        .join(unlisted, "product_id")
+        .join(headers, ORDER_REF)
+        .where(listed.isNull())
+        .selectExpr(ORDER_REF, "true AS is_unpriced")
+        .distinct()
+    )
+    return headers.join(unpriced, ORDER_REF, "left").fillna({"is_unpriced": False})
+
+
+def _priced_lines(
+    validated: DataFrame, headers: DataFrame, products: DataFrame, rates: DataFrame, last_id: int
+) -> DataFrame:
+    """One numbered line per order and product, at the price of the first feed line for it."""
     merged = (
         validated.where(is_accepted())
         .groupBy(ORDER_REF, "product_id")
         .agg(
             F.sum("qty").alias("qty"),
             F.min("row_id").alias("first_row_id"),
-            F.min_by("unit_price", "row_id").alias("first_price"),
-            F.every(F.isnotnull("unit_price")).alias("all_priced"),
+            F.min_by("unit_price", "row_id").alias("unit_price"),
         )
-        .withColumn("agreed_price", F.expr("IF(all_priced, first_price, NULL)"))
     )
     goods = products.select("product_id", "category_id", "list_price", "prices")
     lines = merged.join(headers, ORDER_REF).join(goods, "product_id")
-    return resolve_prices(lines, RateBook(rates), "agreed_price").select(
-        ORDER_REF, "product_id", "first_row_id", "qty",
-        F.isnull("unit_price").alias("is_unpriced"),
-        F.coalesce("first_price", "unit_price").alias("unit_price"),
+    priced = resolve_prices(lines, RateBook(rates)).select(
+        ORDER_REF, "product_id", "first_row_id", "qty", "unit_price",
         tax_rate(F.col("country_code"), F.col("category_id")).alias("tax_rate"),
         (F.col("category_id") == F.col("promoted_category")).alias("is_promoted"),
     )
+    return number_rows(priced, [ORDER_REF, "first_row_id"], "order_line_id", last_id)
 
 
 def _totals(priced: DataFrame) -> DataFrame:
     return priced.groupBy(ORDER_REF).agg(
-        F.min("position").alias("first_position"),
+        F.min("order_line_id").alias("first_line_id"),
         F.count("*").alias("line_count"),
         total(line_gross()).alias("subtotal"),
         total(money(line_gross() * F.col("tax_rate"))).alias("tax_total"),
         total(F.when(F.col("is_promoted"), line_gross())).alias("category_gross"),
-        F.bool_or("is_unpriced").alias("is_unpriced"),
-    )
-
-
-def _numbered(orders: DataFrame, last_order_id: int, last_line_id: int) -> DataFrame:
-    """Give priced orders their id and the id that their lines follow, from running totals."""
-    counts = (~F.col("is_unpriced")).cast("bigint")
-    earlier = totals_before(
-        orders, [], ["first_position"], order_id=counts, lines_after=counts * F.col("line_count")
-    )
-    return earlier.withColumns(
-        {
-            "order_id": F.col("order_id") + (last_order_id + 1),
-            "lines_after": F.col("lines_after") + last_line_id,
-        }
     )
 
 
 def _order_lines(priced: DataFrame, orders: DataFrame) -> DataFrame:
-    places = orders.select(ORDER_REF, "order_id", "first_position", "lines_after")
+    """An order's line ids are consecutive, so its line numbers follow from its first id."""
     return (
-        priced.join(places, ORDER_REF)
-        .withColumn("line_no", F.expr("position - first_position + 1"))
-        .withColumn("order_line_id", F.expr("lines_after + line_no"))
+        priced.join(orders.select(ORDER_REF, "order_id", "first_line_id"), ORDER_REF)
+        .withColumn("line_no", F.expr("order_line_id - first_line_id + 1"))
         .withColumns(dict.fromkeys(("line_discount", "qty_shipped", "qty_returned"), F.lit(0)))
         .withColumns(line_amounts())
     )
 
 
-def _reservations(demand: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What each line is `served` from one warehouse, and the stock rows that this changes.
+def _reservations(lines: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What lines are `served` from one warehouse, in id order, and the stock rows this changes.
 
-    Only the lines of products that have some stock, but not enough, need to be put in order.
+    Demand is totalled per product and block of line ids. Only the lines of blocks that a product's
+    stock reaches are put in order, a block at a time.
     """
-    demand = demand.select(ORDER_REF, "position", "product_id", "qty")
-    wanted = demand.groupBy("product_id").agg(F.sum("qty").alias("wanted"))
-    drawn = stage(
-        stock.withColumn("supply", qty_available()).where("supply > 0").join(wanted, "product_id")
-    )
-    stocked = demand.join(drawn.select("product_id", "wanted", "supply"), "product_id")
-    scarce = stocked.where("wanted > supply")
-    served = union_all(
-        stocked.where("wanted <= supply").withColumn("ahead", F.lit(0)),
-        totals_before(scarce, ["product_id"], ["position"], ahead=F.col("qty")),
-    ).withColumn("served", F.expr("least(qty, greatest(supply - ahead, 0))"))
-    return served, drawn.withColumn(
-        "qty_allocated", F.expr("qty_allocated + least(wanted, supply)")
-    )
+    key = ["product_id", "block"]
+
+    def before(amount: str, by: list[str], order: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy(by).orderBy(order)) - F.col(amount)
+
+    demand = lines.withColumn("block", F.expr(f"order_line_id div {_LINES_PER_BLOCK}"))
+    supplied = stage(
+        demand.groupBy(key)
+        .agg(F.sum("qty").alias("wanted"))
+        .join(stock.where(qty_available() > 0), "product_id")
+        .withColumn("supply", qty_available() - before("wanted", ["product_id"], "block"))
+        .where("supply > 0")
+        .select(*key, "warehouse_id", "wanted", "supply")
+    )
+    left = F.greatest(F.col("supply") - before("qty", key, "order_line_id"), F.lit(0))
+    served = demand.join(supplied, key).withColumn("served", F.least("qty", left))
+    return served, change_allocations(stock, supplied, F.least("wanted", "supply"))
 
 
 def _redeemed_codes(orders: DataFrame, promotions: DataFrame) -> DataFrame:
