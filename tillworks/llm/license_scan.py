@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.license_templates import ALL_RIGHTS_RESERVED, DEFAULT_TEMPLATES, Template
-from tillworks.operators.joins import join_summary
+from tillworks.operators.joins import join_summary, matching
 from tillworks.session import stage
 
 MIN_SIMILARITY = 0.8
 UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE_NAME = r"(?i)^(un)?(licen[cs]e|copying)([-._].*)?$"
 
+_ROUNDING = 1e-6
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 _LINE_WITHOUT_TERMS = r"\n[^\p{L}0-9\n]*\n"
 
@@ -137,7 +138,7 @@ def _anchor_terms(vectors: DataFrame, min_similarity: float) -> list[str]:
     set_aside, anchors = defaultdict(float), set()
     for entry in sorted(vectors.collect(), key=lambda entry: (entry.idf, entry.term)):
         set_aside[entry.template] += entry.share**2
-        if set_aside[entry.template] >= min_similarity**2 - 1e-6:
+        if set_aside[entry.template] >= min_similarity**2 - _ROUNDING:
             anchors.add(entry.term)
     return sorted(anchors)
 
@@ -150,14 +151,13 @@ def _with_passages(rows: DataFrame, anchors: list[str]) -> DataFrame:
 
     text, parts = F.col("text"), F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     is_license_file = F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE_NAME).eqNullSafe(True)
+    folders = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
     whole = F.array(F.when(is_license_file, text).otherwise(""))
     every = F.concat(F.split(text, "\n"), F.split(text, _LINE_WITHOUT_TERMS), whole)
     return rows.select(
         F.monotonically_increasing_id().alias("row"),
         *("id", "path"),
-        F.array_join(
-            F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/"
-        ).alias("directory"),
+        F.array_join(folders, "/").alias("directory"),
         is_license_file.alias("is_license_file"),
         F.when(anchored(text), F.array_distinct(F.filter(every, anchored))).alias("passages"),
     )
@@ -167,35 +167,51 @@ def _best_matches(
     passages: DataFrame, rarity: DataFrame, vectors: DataFrame, min_similarity: float
 ) -> DataFrame:
     """The `key` of each passage that is close enough to some template, and its best `match`."""
-    counts = (
-        passages.select(F.md5("passage").alias("key"), _terms("passage").alias("terms"))
-        .select("key", F.explode("terms").alias("term"))
+    passages = passages.withColumn("key", F.md5("passage"))
+    products = stage(_promising_products(passages, vectors, min_similarity))
+    lengths = (
+        matching(passages, products, "key")
+        .select("key", F.explode(_terms("passage")).alias("term"))
+        .join(rarity, "term")
         .groupBy("key", "term")
-        .count()
+        .agg(F.sum("idf").alias("weight"))
+        .groupBy("key")
+        .agg(F.expr("sqrt(sum(weight * weight)) AS length"))
     )
-    in_templates = vectors.select("term", F.lit(True).alias("shared")).distinct()
-    weight = F.col("count") * F.col("idf")
-    sparse = (
-        counts.hint("rebalance")
-        .join(rarity, "term")
-        .join(F.broadcast(in_templates), "term", "left")
+    cosine = F.round(F.col("product") / F.col("length"), 9)
+    return (
+        products.join(lengths, "key")
+        .where(cosine >= min_similarity)
         .groupBy("key")
+        .agg(F.min(_match(F.col("license"), cosine)).alias("match"))
+    )
+
+
+def _promising_products(passages: DataFrame, vectors: DataFrame, least_cosine: float) -> DataFrame:
+    """The dot `product` of each passage with each template that it may be close enough to.
+
+    This needs only the templates' own terms. Any other term weighs at least 1, which bounds the
+    passage's length from below, and so the cosine from above.
+    """
+    shared = (
+        passages.select("key", _terms("passage").alias("terms"))
+        .withColumn("size", F.size("terms"))
+        .select("key", "size", F.explode_outer("terms").alias("term"))
+        .join(F.broadcast(vectors.select("term", "idf").distinct()), "term")
+        .groupBy("key", "size", "term")
+        .agg(F.sum("idf").alias("weight"), F.count("*").alias("times"))
+        .groupBy("key", "size")
         .agg(
-            F.sqrt(F.sum(weight * weight)).alias("length"),
-            F.collect_list(
-                F.when(F.col("shared"), F.struct("term", weight.alias("weight")))
-            ).alias("of"),
+            F.expr("sqrt(sum(weight * weight) + size - sum(times)) AS least_length"),
+            F.collect_list(F.struct("term", "weight")).alias("weights"),
         )
     )
-    cosine = F.round(F.sum(F.col("share") * F.col("weight") / F.col("length")), 9)
     return (
-        sparse.select("key", "length", F.inline("of"))
+        shared.select("key", "least_length", F.inline("weights"))
         .join(F.broadcast(vectors), "term")
-        .groupBy("key", "template", "license")
-        .agg(cosine.alias("cosine"))
-        .where(F.col("cosine") >= min_similarity)
-        .groupBy("key")
-        .agg(F.min(_match(F.col("license"), F.col("cosine"))).alias("match"))
+        .groupBy("key", "least_length", "template", "license")
+        .agg(F.expr("sum(share * weight) AS product"))
+        .where(F.col("product") >= (least_cosine - _ROUNDING) * F.col("least_length"))
     )
 
 
