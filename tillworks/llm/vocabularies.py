@@ -22,6 +22,10 @@ SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 # How the byte-level vocabularies split a text before they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Byte-level models write each byte as its Latin-1 character, and unprintable ones from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+
 WORD_ENDERS = b" \n.,"
 CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 64
@@ -79,15 +83,20 @@ class ByteBpeEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splits_words = _splits_words(json.loads(definition))
-        self._cache = WordCache(self._encode_words)
+        self._merge = self._tokenizer.model.tokenize
+        self._cache = WordCache(lambda words: map(self._encode_word, words))
 
     def encode(self, texts: pa.Array) -> Ragged:
         utf8 = Ragged.from_binary(texts)
         cuts = _ends_of_words(utf8) if self._splits_words else utf8.bounds
         return self._cache.encode(utf8, cuts)
 
-    def _encode_words(self, words: list[bytes]) -> Iterable[list[int]]:
-        return (self._tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in words)
+    def _encode_word(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if self._splits_words and text.removeprefix(" ").isalpha():
+            # The splitter would leave this whole, so it can go straight to the model.
+            return [token.id for token in self._merge(word.decode("latin-1").translate(_STAND_INS))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class RankedBytesEncoder:
@@ -130,7 +139,9 @@ def _splits_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            token["rstrip"] or set(token["content"].encode()) & set(WORD_ENDERS)
+            token["rstrip"]
+            or token["content"].isalpha()
+            or set(token["content"].encode()) & set(WORD_ENDERS)
             for token in definition["added_tokens"]
         )
     )
