@@ -28,16 +28,12 @@ class SparseRows:
         weighted = self.values * np.repeat(row_weights, self.features.lengths())
         return np.bincount(self.features.values, weighted, width).astype(float)
 
-    def scaled(self, factors: np.ndarray) -> tuple[Self, np.ndarray]:
-        """Multiply the columns and keep, renumbered, those that are left with some value.
-
-        Also returns the former number of each kept column.
-        """
-        values = self.values * factors[self.features.values]
-        features = self.features.where(values != 0)
-        used = np.bincount(features.values, minlength=len(factors)) > 0
-        renumbered = Ragged((np.cumsum(used) - 1)[features.values], features.bounds)
-        return type(self)(renumbered, values[values != 0]), np.flatnonzero(used)
+    def select(self, columns: np.ndarray, factors: np.ndarray) -> Self:
+        """Only some columns, given in rising order, renumbered from 0 and times their factors."""
+        keep = np.isin(self.features.values, columns)
+        kept = self.features.where(keep)
+        renumbered = np.searchsorted(columns, kept.values)
+        return type(self)(Ragged(renumbered, kept.bounds), self.values[keep] * factors[renumbered])
 
 
 Featurizer = Callable[[pa.Array], SparseRows]
@@ -78,17 +74,22 @@ def training_sample(
     )
 
 
-def collect_examples(
-    sample: DataFrame, featurize: Featurizer, text: str, target: Column
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and targets of a bounded sample, in an order that partitioning cannot change."""
+def feature_lists(featurize: Featurizer, text: str) -> Column:
+    """A struct of the features that each text has, `at`, and their values, `x`."""
 
     def as_lists(texts: pa.Array) -> dict[str, pa.Array]:
         rows = featurize(texts)
         columns = {"at": rows.features.values.astype(np.int32), "x": rows.values.astype(np.float32)}
         return {name: Ragged(v, rows.features.bounds).to_lists() for name, v in columns.items()}
 
-    row = text_function(as_lists, "at array<int>, x array<float>")(text)
+    return text_function(as_lists, "at array<int>, x array<float>")(text)
+
+
+def collect_examples(
+    sample: DataFrame, featurize: Featurizer, text: str, target: Column
+) -> tuple[SparseRows, np.ndarray]:
+    """The features and targets of a bounded sample, in an order that partitioning cannot change."""
+    row = feature_lists(featurize, text)
     examples = sample.select(row.alias("row"), target.alias("y"), F.xxhash64(text).alias("order"))
     table = examples.select("row.*", "y", "order").toArrow()
     table = table.sort_by([("order", "ascending"), ("y", "ascending")])

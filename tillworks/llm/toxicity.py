@@ -16,6 +16,7 @@ from tillworks.llm.linear import (
     SparseRows,
     Weights,
     collect_examples,
+    feature_lists,
     logistic,
     minimize,
     sigmoid,
@@ -23,6 +24,7 @@ from tillworks.llm.linear import (
 )
 from tillworks.llm.ragged import Ragged
 from tillworks.llm.words import PUNCTUATION, split_words, stable_hashes
+from tillworks.session import stage
 
 FEATURES = 1 << 22
 MAX_TRAINING_ROWS = 20_000
@@ -66,20 +68,19 @@ def fit_severity_model(
         .groupBy(F.col(id_col).alias("id"))
         .agg(F.max(grade_col).cast("long").alias("grade"))
     )
-    sample = training_sample(docs, graded, max_training_rows, id_col, text_col)
-    rows, grades = collect_examples(sample, word_features, "text", F.col("grade"))
-    if not grades.any():
+    sample = stage(training_sample(docs, graded, max_training_rows, id_col, text_col))
+    if sample.where("grade > 0").isEmpty():
         return SeverityModel(Weights(FEATURES, np.zeros(1, int), np.zeros(1)), (float("inf"),))
 
-    leaning = _leaning(rows, grades > 0)
-    rows, features = rows.scaled(leaning)
+    features, leaning = _leaning_features(sample)
+    rows, grades = collect_examples(
+        sample, lambda texts: word_features(texts).select(features, leaning), "text", F.col("grade")
+    )
     if split_flagged_into:
         wording = rows.dot((features != _LENGTH_FEATURE).astype(float))
         grades = _split(grades > 0, wording, split_flagged_into)
     weights, thresholds = fit_cumulative_link(rows, len(features), grades, l2)
-    return SeverityModel(
-        Weights(FEATURES, features, weights * leaning[features]), tuple(thresholds.tolist())
-    )
+    return SeverityModel(Weights(FEATURES, features, weights * leaning), tuple(thresholds.tolist()))
 
 
 def score_toxicity(
@@ -156,23 +157,29 @@ def fit_cumulative_link(
     return best[:width], best[width:]
 
 
-def _leaning(rows: SparseRows, toxic: np.ndarray) -> np.ndarray:
-    """How much each feature may count: the log ratio of its rates in toxic and in other texts.
+def _leaning_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The length and the words that lean toxic, and how much each may count.
 
-    Words that are not clearly more common in toxic texts get none, which keeps the model sparse.
-    Clearly is by the likelihood ratio test, which holds for small counts.
+    For a word that is the log ratio of its rates in toxic and in other texts. It must pass the
+    likelihood ratio test, which holds for small counts.
     """
-    in_toxic = np.repeat(toxic, rows.features.lengths())
-    share = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
-    seen = np.flatnonzero(texts := np.bincount(rows.features.values))
-    hits, texts = np.bincount(rows.features.values, in_toxic)[seen], texts[seen]
-    observed, expected = np.array([hits, texts - hits]), np.outer([share, 1 - share], texts)
-    deviance = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    ratio = np.log((hits + share) / share) - np.log((texts - hits + 1 - share) / (1 - share))
-    leaning = np.zeros(FEATURES)
-    leaning[seen] = np.where(deviance >= _SIGNIFICANCE**2, np.maximum(ratio, 0), 0)
-    leaning[_LENGTH_FEATURE] = 1
-    return leaning
+    present = feature_lists(word_features, "text")["at"]
+    counts = stage(
+        sample.select("grade", F.explode_outer(present).alias("feature"))
+        .groupBy("feature")
+        .agg(F.expr("count_if(grade > 0) AS toxic"), F.expr("count_if(grade = 0) AS other"))
+    )
+    share = counts.selectExpr("(sum(toxic) + 1) / (sum(toxic + other) + 2)").first()[0]
+    sides = [(F.col("toxic"), share), (F.col("other"), 1 - share)]
+    texts = F.col("toxic") + F.col("other")
+    deviance = 2 * sum(n * F.log(F.greatest(n, F.lit(1)) / (texts * due)) for n, due in sides)
+    in_toxic, in_other = (F.log(1 + n / due) for n, due in sides)
+    words = counts.where(
+        (deviance >= _SIGNIFICANCE**2) & (in_toxic > in_other) & (counts.feature != _LENGTH_FEATURE)
+    )
+    chosen = words.select("feature", in_toxic - in_other).collect()
+    features, leaning = zip(*sorted([(_LENGTH_FEATURE, 1.0), *chosen]))
+    return np.array(features), np.array(leaning)
 
 
 def _split(flagged: np.ndarray, wording: np.ndarray, grades: int) -> np.ndarray:
