@@ -194,7 +194,9 @@ class Warehouse:
         if partition is None:
             rows.write.parquet(path)
             return [_Part(path, None, commit)]
-        rows.withColumn("partition", partition).write.parquet(path, partitionBy="partition")
+        # Without regrouping, every task would leave a small file in every partition.
+        grouped = rows.withColumn("partition", partition).hint("rebalance", "partition")
+        grouped.write.parquet(path, partitionBy="partition")
         written = Folder(self.spark, path).names("partition=*")
         return [
             _Part(f"{path}/{leaf}", leaf.removeprefix("partition="), commit) for leaf in written
