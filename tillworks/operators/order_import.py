@@ -71,12 +71,9 @@ def import_orders(
             "product_id", "qty", "unit_price", "reject_reason",
         )
     )
-    candidates = stage(
-        _flag_unpriced(
-            _headers(validated, customers, promotions, business_date, settings), validated, products
-        )
-    )
-    headers = candidates.where("NOT is_unpriced")
+    candidates = stage(_headers(validated, customers, promotions, business_date, settings))
+    unpriced = stage(_unpriced_orders(candidates, validated, products))
+    headers = candidates.join(unpriced, ORDER_REF, "left_anti")
     numbered, priced = in_parallel(
         feed.sparkSession,
         lambda: number_rows(headers, [ORDER_REF], "order_id", last_order_id),
@@ -117,7 +114,7 @@ def import_orders(
         )
     )
     return OrderImport(
-        _explain_rejects(validated, candidates.where("is_unpriced").select(ORDER_REF)),
+        _explain_rejects(validated, unpriced),
         new_orders,
         _order_lines(priced, orders),
         redemptions,
@@ -146,23 +143,22 @@ def _headers(
     )
 
 
-def _flag_unpriced(headers: DataFrame, validated: DataFrame, products: DataFrame) -> DataFrame:
-    """Add whether an order `is_unpriced`: some line has no price of its own and none can be found.
+def _unpriced_orders(headers: DataFrame, validated: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders on which some line has no price of its own and none can be found.
 
     That can only happen to the few products without a list price.
     """
     unlisted = products.where(F.isnull("list_price")).select("product_id", "prices")
     listed = listed_price(F.col("prices"), F.col("currency_code"), F.col("order_date"))
-    unpriced = (
+    return (
         validated.where(F.isnull("unit_price"))
         .select(ORDER_REF, "product_id")
         .join(unlisted, "product_id")
         .join(headers, ORDER_REF)
         .where(listed.isNull())
-        .selectExpr(ORDER_REF, "true AS is_unpriced")
+        .select(ORDER_REF)
         .distinct()
     )
-    return headers.join(unpriced, ORDER_REF, "left").fillna({"is_unpriced": False})
 
 
 def _priced_lines(
