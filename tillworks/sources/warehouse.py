@@ -15,6 +15,7 @@ from functools import lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.dates import Dates, on_dates
 from tillworks.session import in_parallel, prepare, scratch_path
@@ -23,6 +24,9 @@ from tillworks.sources.partitions import DATE_COLUMNS, partition_of_date, partit
 from tillworks.sources.schemas import DECLARED_TABLES, INPUT_TABLES, conform
 from tillworks.sources.tables import table_path
 
+# Adaptive execution merges these where they are small, and splits them where they are large.
+_WRITERS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class Change:
@@ -195,7 +199,9 @@ class Warehouse:
             rows.write.parquet(path)
             return [_Part(path, None, commit)]
         # Without regrouping, every task would leave a small file in every partition.
-        grouped = rows.withColumn("partition", partition).hint("rebalance", "partition")
+        writer = F.pmod(F.hash(*rows.columns[:3]), F.lit(_WRITERS_PER_PARTITION))
+        placed = rows.withColumns({"partition": partition, "_writer": writer})
+        grouped = placed.hint("rebalance", "partition", "_writer").drop("_writer")
         grouped.write.parquet(path, partitionBy="partition")
         written = Folder(self.spark, path).names("partition=*")
         return [
