@@ -86,6 +86,18 @@ def test_odd_rows_and_near_copies(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(expected)
 
 
+def test_one_row_of_a_group_stays_when_ids_are_null_or_repeated(spark):
+    a, b, c, d = (prose(seed, 3000) for seed in range(9, 13))
+    rows = [(None, a), (4, a), (None, b), (None, b), (None, b.upper())]
+    rows += [(7, c), (7, c.upper()), (7, a.upper()), (8, c), (8, d)]
+    kept = [
+        in_any_order(drop_near_duplicates(docs).select("doc_id", "text").collect())
+        for docs in (frame(spark, rows), frame(spark, rows[::-1], partitions=1))
+    ]
+    assert kept[0] == kept[1]
+    assert [(n, text.lower()) for n, text in kept[0]] == [(4, a), (7, c), (8, d), (None, b)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
 

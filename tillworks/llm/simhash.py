@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -39,20 +39,11 @@ def near_duplicate_groups(
     Null and wordless texts have the fingerprint 0 and link like any other. A long text counts
     whole. Every row gives one row; a null id never names a component that has another id.
     """
-    fingerprint = text_function(
-        lambda texts: {"bits": fingerprints(texts, shingle_words).view(np.int64)}, "bits long"
-    )(text_col)["bits"]
-    prints = stage(docs.select(F.col(id_col).alias("id"), fingerprint.alias("key")))
-    distinct = stage(prints.groupBy("key").agg(F.min("id").cast("long").alias("least_id")))
-
-    # Keys, unlike ids, are certain to be unique and present, so they name the nodes of the graph.
-    links = hamming_links(distinct.selectExpr("key", "key AS id"), max_distance, node_size)
-    members = distinct.join(connected_components(links).toDF("key", "root"), "key", "left")
-    members = stage(members.withColumn("root", F.coalesce("root", "key")))
-    names = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = members.join(names.hint("rebalance"), "root").select("key", "component_id")
-    return prints.join(named, "key").select(
-        F.col("id").alias(id_col), F.col("key").alias("fingerprint"), "component_id"
+    prints = _fingerprinted(docs, F.col(id_col), text_col, shingle_words)
+    return _with_least_of_group(prints, max_distance, node_size).select(
+        F.col("id").alias(id_col),
+        F.col("key").alias("fingerprint"),
+        F.col("least").cast("long").alias("component_id"),
     )
 
 
@@ -64,26 +55,25 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The unchanged rows whose id names a component of `near_duplicate_groups`.
+    """Exactly one row, unchanged, of each of the `near_duplicate_groups`: that with the least id.
 
-    Documents are told apart by their id. Of rows that repeat a kept id and text, one stays. Rows
-    without an id all stay.
+    A null id counts as the greatest. Rows of one id go by a hash of their text, and of rows that
+    repeat both, one stays. No rows give none.
     """
-    groups = near_duplicate_groups(
-        docs, shingle_words, max_distance, id_col=id_col, text_col=text_col
-    ).toDF("id", "fingerprint", "component_id")
-    is_copy = F.bool_and(F.col("id") != F.col("component_id"))
+    doc_id, digest = docs[id_col], F.xxhash64(docs[text_col])
+    rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), digest.alias("digest"))
+    prints = _fingerprinted(docs, rank, text_col, shingle_words)
     surplus = stage(
-        groups.groupBy("id")
-        .agg(is_copy.alias("is_copy"), F.count("id").alias("rows"))
+        _with_least_of_group(prints, max_distance, NODE_SIZE)
+        .groupBy("id")
+        .agg(F.expr("bool_and(id != least) AS is_copy"), F.count("*").alias("rows"))
         .where("is_copy OR rows > 1")
-        .withColumnRenamed("id", id_col)
     )
-    kept = docs.join(surplus, id_col, "left_anti").select(docs["*"])
+    kept = docs.join(surplus, rank == surplus["id"], "left_anti")
     repeated = surplus.where("NOT is_copy")
     if repeated.isEmpty():
         return kept
-    repeats = docs.join(repeated, id_col, "left_semi").select(docs["*"])
+    repeats = docs.join(repeated, rank == repeated["id"], "left_semi")
     return kept.union(repeats.dropDuplicates([id_col, text_col]))
 
 
@@ -114,3 +104,24 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
         set_in = shingles.total((by_byte[bit // 8] >> (bit % 8)) & 1)
         result |= (2 * set_in > per_text).astype(np.uint64) << np.uint64(bit)
     return result
+
+
+def _fingerprinted(docs: DataFrame, row_id: Column, text_col: str, shingle_words: int) -> DataFrame:
+    """Each row's `id`, and its fingerprint as the `key`."""
+    fingerprint = text_function(
+        lambda texts: {"bits": fingerprints(texts, shingle_words).view(np.int64)}, "bits long"
+    )(text_col)["bits"]
+    return stage(docs.select(row_id.alias("id"), fingerprint.alias("key")))
+
+
+def _with_least_of_group(prints: DataFrame, max_distance: int, node_size: int) -> DataFrame:
+    """Add to each row the `least` id among the rows that its key is connected to."""
+    distinct = stage(prints.groupBy("key").agg(F.min("id").alias("least_of_key")))
+
+    # Keys, unlike ids, are certain to be unique and present, so they name the nodes of the graph.
+    links = hamming_links(distinct.selectExpr("key", "key AS id"), max_distance, node_size)
+    members = distinct.join(connected_components(links).toDF("key", "root"), "key", "left")
+    members = stage(members.withColumn("root", F.coalesce("root", "key")))
+    names = members.groupBy("root").agg(F.min("least_of_key").alias("least"))
+    named = members.join(names.hint("rebalance"), "root").select("key", "least")
+    return prints.join(named, "key")
