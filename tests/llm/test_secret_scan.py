@@ -97,6 +97,15 @@ def test_redaction_replaces_values_and_leaves_all_else(spark):
     assert sorted(redact_secrets(docs, mark="*").collect()) == sorted(expected.collect())
 
 
+def test_a_long_log_full_of_secrets_is_redacted_whole(spark):
+    # Made-up digests, between gaps of many lengths and of characters of every width.
+    gaps = [("\n😀z中é" * 130)[: 1 + n * n % 641] for n in range(5000)]
+    log = "".join(f"{gap}{n:032x}" for n, gap in enumerate(gaps))
+    docs = frame(spark, [(1, log), (2, "z" * 224 + "0" * 32)])
+    redacted = redact_secrets(docs, mark="*").select("doc_id", "text")
+    assert dict(redacted.collect()) == {1: "*".join(gaps) + "*", 2: "z" * 224 + "*"}
+
+
 def test_a_pattern_that_can_match_nothing_is_refused():
     with pytest.raises(ValueError, match="empty"):
         SecretRule("loose", "[0-9]*")

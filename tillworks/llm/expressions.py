@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLOCK_CHARS = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it.
@@ -36,3 +38,19 @@ def running_sums(numbers: Column) -> Column:
         return F.aggregate(F.filter(powers, lambda reach: reach < F.size(values)), values, widen)
 
     return let(numbers, scan)
+
+
+def text_blocks(text: Column) -> Column:
+    """A text cut into blocks of equal length, for `stretch` to read from."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+
+
+def stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from `start` up to `end` of the text that `text_blocks` has cut.
+
+    `substring` counts from the first character each time, so taking many stretches of one text
+    with it costs the square of the text's length.
+    """
+    first, last = (F.floor(at / _BLOCK_CHARS).cast("int") for at in (start, end))
+    covering = F.transform(F.sequence(first, last), lambda block: F.get(blocks, block))
+    return F.substring(F.array_join(covering, ""), start % _BLOCK_CHARS + 1, end - start)

@@ -6,11 +6,12 @@ rule without a mandatory trigram is tried on every text.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.expressions import let, running_sums
+from tillworks.llm.expressions import let, running_sums, stretch, text_blocks
 from tillworks.llm.trigrams import (
     ANY_TEXT,
     matching_ids,
@@ -98,7 +99,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with `mark` for each value that `scan_secrets` finds.
 
-    Values that overlap or touch share one mark. A null text stays null.
+    Values that overlap or touch share one mark. A null text stays null, and a long one may hold
+    any number of secrets.
     """
     redacted = _redacted(F.col("row")[text_col], F.col("spans"), mark)
     return _scanned(docs, rules, None, id_col, text_col).select(
@@ -174,15 +176,16 @@ def _redacted(text: Column, spans: Column, mark: str) -> Column:
     def event(at: Column, closes: int) -> Column:
         return F.struct(at.alias("at"), F.lit(closes).cast("long").alias("closes"))
 
-    def clear_stretches(events: Column) -> Column:
+    def clear_stretches(blocks: Column, events: Column) -> Column:
         def after(balance: Column, index: Column) -> Column:
             begin = events[index]["at"]
             until = F.coalesce(F.get(events, index + 1)["at"], F.length(text))
-            return F.when(balance == 0, F.substring(text, begin + 1, until - begin))
+            return F.when(balance == 0, stretch(blocks, begin, until))
 
         first = F.substring(text, F.lit(1), events[0]["at"])
         return F.concat_ws(mark, first, F.transform(running_sums(events["closes"]), after))
 
     edges = F.transform(spans, lambda s: F.array(event(s["value_start"], -1), event(s["end"], 1)))
-    cleaned = let(F.sort_array(F.flatten(edges)), clear_stretches)
+    in_order = F.sort_array(F.flatten(edges))
+    cleaned = let(text_blocks(text), lambda blocks: let(in_order, partial(clear_stretches, blocks)))
     return F.when(F.size(spans) > 0, cleaned).otherwise(text)
