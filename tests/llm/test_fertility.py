@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.samples import frame, in_any_order, odd_rows, scrambled
 from tillworks.llm import queries
-from tillworks.llm.fertility import Band, QualityRules, drop_low_quality, judge_quality
+from tillworks.llm.fertility import Band, QualityRules, drop_low_quality, fit_bands, judge_quality
 from tillworks.llm.sentence_pieces import LibraryPieceCodec
 from tillworks.llm.vocabularies import (
     BYTE_BPE_FILE,
@@ -122,3 +122,24 @@ def test_bands_keep_the_good_documents_and_catch_most_junk(spark, folders, corpu
         labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect()
     )
     assert kept[1] > 0.99 and kept[0] < 0.2
+
+
+def test_fitted_bands_hold_for_documents_that_they_have_not_seen(corpus):
+    labelled = corpus(size="sf0.1").join(corpus("labels", "sf0.1"), "doc_id").repartition(3)
+    rules = fit_bands(labelled.where("quality = 1 AND doc_id % 2 = 0"))
+    assert "en" in rules.language_bands and set(rules.script_bands) == {"latin"}
+
+    judged = judge_quality(labelled.where("doc_id % 2 = 1"), rules, id_col="quality")
+    verdicts = judged.where("NOT base_failed").selectExpr("quality", "int(kept)")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.99 and kept[0] < 0.05
+
+
+def test_too_few_usable_texts_leave_the_bands_as_they_were(spark):
+    rows = [(1, ENGLISH, "EN"), (1, ENGLISH, "en"), (2, RUSSIAN, "ru"), (3, None, "ru")]
+    docs = frame(spark, [*rows, (None, "", None)], WITH_LANGUAGE)
+    given = QualityRules(language_bands={"ru": Band(min_entropy=1)}, script_bands={})
+    rules = fit_bands(docs, ["en", "ru"], given, min_texts=2)
+    assert set(rules.language_bands) == {"en", "ru"} and set(rules.script_bands) == {"latin"}
+    assert rules.language_bands["ru"] == Band(min_entropy=1)
+    assert fit_bands(docs.limit(0), rules=given) == given

@@ -5,8 +5,9 @@ spreads over many tokens. Encoded data and mojibake fail the first two tests; me
 spam, where a few tokens make up much of the text, fail the third.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tillworks.llm.vocabularies import (
     read_vocabulary,
 )
 from tillworks.llm.words import COUNT_FIELDS, basic_counts, split_words
+from tillworks.session import stage
 
 
 @dataclass(frozen=True)
@@ -121,6 +123,65 @@ def drop_low_quality(
     return docs.where(_verdict(docs, rules, text_col, lang_col)["kept"])
 
 
+def fit_bands(
+    trusted: DataFrame,
+    languages: Collection[str] = tuple(LANGUAGE_BANDS),
+    rules: QualityRules = QualityRules(),
+    *,
+    tail: float = 0.005,
+    margin: float = 0.05,
+    min_texts: int = 100,
+    text_col: str = "text",
+    lang_col: str | None = "lang",
+) -> QualityRules:
+    """The rules, with bands for these `languages` and all scripts set on texts known to be good.
+
+    A band leaves out the `tail` share of the texts at either end of a measure, and is then widened
+    by `margin`. That is a share of the characters per token, of the number of equally likely tokens
+    that an entropy stands for, and, for byte fallback, of all tokens. The quantiles are sketched
+    over all the texts, so one language may hold most of them.
+
+    Texts that are `base_failed`, as null and empty ones are, do not count; repeated ones count each
+    time. A language or script with fewer than `min_texts` keeps the band that it had.
+    """
+    verdict = _verdict(trusted, rules, text_col, lang_col).alias("verdict")
+    measured = stage(
+        trusted.select(_language(lang_col).alias("language"), verdict)
+        .select("language", "verdict.*")
+    )
+
+    def quantile(measure: str, share: float) -> Column:
+        return F.approx_percentile(measure, share)
+
+    limits = {
+        "min_chars_per_token": quantile("chars_per_token", tail) * (1 - margin),
+        "max_chars_per_token": quantile("chars_per_token", 1 - tail) * (1 + margin),
+        "max_fallback_share": quantile("fallback_share", 1 - tail) + margin,
+        "min_entropy": quantile("token_entropy", tail) + log2(1 - margin),
+        "max_entropy": quantile("token_entropy", 1 - tail) + log2(1 + margin),
+    }
+
+    def fitted(key: str, names: Collection[str]) -> dict[str, Band]:
+        band = F.struct(*(limit.alias(name) for name, limit in limits.items()))
+        found = (
+            measured.where(~F.col("base_failed") & F.col(key).isin([n.lower() for n in names]))
+            .groupBy(key)
+            .agg(band.alias("band"), F.count("*").alias("texts"))
+            .where(F.col("texts") >= min_texts)
+        )
+        return {row[key]: Band(**row.band.asDict()) for row in found.collect()}
+
+    return replace(
+        rules,
+        language_bands=dict(rules.language_bands or {}) | fitted("language", languages),
+        script_bands=dict(rules.script_bands or {}) | fitted("script", SCRIPT_BANDS),
+    )
+
+
+def _language(lang_col: str | None) -> Column:
+    return F.lower(lang_col) if lang_col else F.lit("")
+
+
 def _verdict(docs: DataFrame, rules: QualityRules, text_col: str, lang_col: str | None) -> Column:
     pieces = read_vocabulary(rules.sentencepiece_path, SENTENCEPIECE_FILE)
     byte_bpe = read_vocabulary(rules.byte_ranks_path, BYTE_RANKS_FILE)
@@ -129,8 +190,7 @@ def _verdict(docs: DataFrame, rules: QualityRules, text_col: str, lang_col: str
 
     scripts = SCRIPT_BANDS | dict(rules.script_bands or {})
     languages = LANGUAGE_BANDS | dict(rules.language_bands or {})
-    language = F.lower(lang_col) if lang_col else F.lit("")
-    band = F.coalesce(_band_of(language, languages), _band_of(seen["script"], scripts))
+    band = F.coalesce(_band_of(_language(lang_col), languages), _band_of(seen["script"], scripts))
     slack = F.try_divide(F.lit(2), F.sqrt(seen["n_tokens"]))
     too_short = seen["n_words"] < rules.min_words
     repetitive = 100 * seen["n_repeat_words"] > rules.max_repeat_percent * seen["n_words"]
