@@ -7,7 +7,14 @@ import pytest
 
 from tests.llm.samples import frame, in_any_order, odd_rows, prose
 from tillworks.llm.license_scan import UNRECOGNISED, scan_licenses
-from tillworks.llm.license_templates import ALL_RIGHTS_RESERVED, PASSAGES, Template
+from tillworks.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    BSD_CONDITIONS,
+    BSD_DISCLAIMER,
+    BSD_THIRD_CLAUSE,
+    PASSAGES,
+    Template,
+)
 
 FILES = "doc_id long, path string, text string"
 
@@ -47,6 +54,16 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark):
     assert {row[0]: row[1:] for row in found} == {path: tree[path][1:] for path in tree}
 
 
+def test_bsd_licences_are_told_apart_and_outrank_their_reservation_of_rights(spark):
+    notice = "Copyright Nobody.\nAll rights reserved."
+    third = BSD_THIRD_CLAUSE.replace("the copyright holder", "Nobody")
+    two = "\n\n".join([notice, BSD_CONDITIONS, BSD_DISCLAIMER])
+    three = "\n\n".join([notice, BSD_CONDITIONS, third, BSD_DISCLAIMER])
+    rows = [(1, "a/LICENSE", two), (2, "b/LICENSE", three), (3, "a/x.c", f"/* {three} */")]
+    found = scan_licenses(frame(spark, rows, FILES)).select("doc_id", "license").collect()
+    assert dict(found) == {1: "BSD-2-Clause", 2: "BSD-3-Clause", 3: "BSD-3-Clause"}
+
+
 def test_pruned_matching_equals_the_cosine_of_every_line_with_every_template(spark):
     rng, words = random.Random(0), "aa bb cc dd ee ff gg hh ii jj kk ll".split()
 

@@ -38,6 +38,26 @@ GNU_HEADER = """This program is free software: you can redistribute it and/or mo
 terms of the GNU {kind} Public License as published by the Free Software Foundation, either
 version {version} of the License, or (at your option) any later version."""
 
+# The BSD licences have no title and differ in one clause, so each is also compared whole.
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met: Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may
+be used to endorse or promote products derived from this software without specific prior written
+permission."""
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 # Standard headers, and the title or grant that opens a licence's own text.
 PASSAGES = {
     "AGPL-3.0": [
@@ -49,6 +69,8 @@ PASSAGES = {
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ],
+    "BSD-2-Clause": [f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"],
+    "BSD-3-Clause": [f"{BSD_CONDITIONS} {BSD_THIRD_CLAUSE} {BSD_DISCLAIMER}", BSD_THIRD_CLAUSE],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "GPL-2.0": [
         "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
