@@ -34,6 +34,18 @@ def overlay(rows: DataFrame, newer: DataFrame, keys: str | list[str]) -> DataFra
     return union_all(rows.join(newer.select(keys), keys, "left_anti"), newer)
 
 
+def patched(rows: DataFrame, keys: DataFrame, newer: DataFrame) -> DataFrame:
+    """The rows, with `newer` in place of all those of the `keys`, even of keys that it lacks."""
+    return union_all(rows.join(keys, keys.columns, "left_anti"), newer)
+
+
+def differing_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The distinct keys whose rows are not the same in both, going by the columns of `rows`."""
+    signed = rows.selectExpr("*", "1 AS _sign"), others.selectExpr(*rows.columns, "-1 AS _sign")
+    balances = union_all(*signed).groupBy(rows.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.where("_balance <> 0").select(key).distinct()
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column | str) -> DataFrame:
     """The highest-ranking row of each key, found by an aggregate that combines map-side."""
     others = [name for name in rows.columns if name not in keys]

@@ -9,8 +9,8 @@ Taking the queue one request at a time would not scale, and is not needed:
 - Journal entries depend on nothing else (`ledger`).
 
 Orders and stock depend on each other: a shortfall puts an order on hold, and an order on hold does
-not ship. Orders also compete for capped promotions. The two sides are therefore recomputed in turn
-until nothing changes (`settle`). A request depends only on earlier ones, so each pass settles a
-longer prefix of the queue, and the fixed point is exactly the result of applying the requests one
-by one. The new rows are then read off it (`effects`).
+not ship. Orders also compete for capped promotions. The two sides are therefore revised in turn,
+each where the other has changed, until nothing does (`settle`). A request depends only on earlier
+ones, so each pass settles a longer prefix of the queue, and the fixed point is exactly the result
+of applying the requests one by one. The new rows are then read off it (`effects`).
 """

@@ -4,7 +4,8 @@ An order's milestones are the ids of the requests at which it is confirmed, paid
 cancelled, at which it stops being editable (`frozen_at`), and at which it first redeems a code.
 """
 
-from typing import NamedTuple
+from copy import copy
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillworks.functions.money import or_zero
 from tillworks.functions.retail import has_status, line_gross, order_day
 from tillworks.functions.verdicts import first_reason, is_accepted, is_true
 from tillworks.operators import fulfilment, order_entry, payments, promotions, totals
-from tillworks.operators.joins import join_summary, matching, union_all
+from tillworks.operators.joins import differing_keys, join_summary, matching, patched, union_all
 from tillworks.operators.line_specs import requests_for
 from tillworks.operators.sequencing import highest, totals_before, value_before
 from tillworks.session import in_parallel, stage
@@ -35,6 +36,10 @@ def _asks(action: str) -> Column:
     return F.col("action") == action
 
 
+def _of(orders: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(orders, "order_id", "left_semi")
+
+
 def requests_on_orders(requests: DataFrame, opened: DataFrame) -> DataFrame:
     """The requests that act on an order. One that comes before its order is `opened` names none."""
     return (
@@ -57,13 +62,24 @@ def status_after(request: Column) -> Column:
 class History(NamedTuple):
     """One pass's account of the orders.
 
-    `events` has each request with the totals that its order had just before it, `claims` the
-    verdict on each promo code, and `milestones` one row per order.
+    `amounts` has each request with its order's line sums and paid amount just before it, and
+    `events` adds the totals that follow from the codes granted. `asked` has the verdict on each
+    promo code before caps are counted, and `claims` that after. `milestones` has one row per order.
+    `short` names the orders that stock did not cover, and `moved` those whose milestones turned out
+    other than the pass assumed.
     """
 
-    events: DataFrame
+    amounts: DataFrame
+    asked: DataFrame
     claims: DataFrame
+    events: DataFrame
+    short: DataFrame
     milestones: DataFrame
+    moved: DataFrame
+
+    def of(self, orders: DataFrame) -> Self:
+        """The account of only some orders."""
+        return self._make(_of(orders, rows) for rows in self)
 
 
 class OrderQueue:
@@ -154,14 +170,58 @@ class OrderQueue:
         )
         return facts.join(confirmations, "order_id", "left")
 
-    def first_guess(self) -> DataFrame:
-        """Milestones to start from: no order is held, paid or shipped."""
-        return self.facts.selectExpr(
+    def of(self, orders: DataFrame) -> Self:
+        """The queue of only some orders."""
+        part = copy(self)
+        for name, rows in vars(self).items():
+            if "order_id" in rows.columns:
+                setattr(part, name, _of(orders, rows))
+        return part
+
+    def history(self, shortfalls: DataFrame) -> History:
+        """Work through all orders, given the confirmations that stock does not cover.
+
+        Requests are valued on the guess that no order is held or paid, or has redeemed a code.
+        """
+        guess = self.facts.selectExpr(
             "order_id", "first_cancel AS frozen_at", "bigint(NULL) AS first_redemption"
         )
+        amounts, asked = self._valued(guess)
+        claims = stage(promotions.redeem_in_sequence(asked, "request_id"))
+        events, short = stage(_discounted(amounts, claims)), self._orders_of(shortfalls)
+        milestones = stage(self._milestones(events, short))
+        moved = stage(differing_keys(guess, milestones, "order_id"))
+        return History(amounts, asked, claims, events, short, milestones, moved)
 
-    def history(self, guess: DataFrame, short: DataFrame) -> History:
-        """Work through the orders, given the last pass's milestones and `short` confirmations."""
+    def revised(self, last: History, shortfalls: DataFrame) -> History:
+        """Work through the orders again that have moved, or whose codes or stock now differ.
+
+        Promo codes are all ranked again, because one order's claim can use up the cap for another.
+        """
+        amounts, asked = self.of(last.moved)._valued(_of(last.moved, last.milestones))
+        amounts = patched(last.amounts, last.moved, amounts)
+        asked = patched(last.asked, last.moved, asked)
+        claims = stage(promotions.redeem_in_sequence(asked, "request_id"))
+        short = self._orders_of(shortfalls)
+        affected = stage(
+            union_all(
+                last.moved,
+                differing_keys(_granted(claims), _granted(last.claims), "order_id"),
+                differing_keys(short, last.short, "order_id"),
+            ).distinct()
+        )
+        events = stage(_discounted(_of(affected, amounts), _of(affected, claims)))
+        milestones = stage(self.of(affected)._milestones(events, short))
+        moved = stage(differing_keys(milestones, _of(affected, last.milestones), "order_id"))
+        events = patched(last.events, affected, events)
+        milestones = patched(last.milestones, affected, milestones)
+        return History(amounts, asked, claims, events, short, milestones, moved)
+
+    def _orders_of(self, requests: DataFrame) -> DataFrame:
+        return stage(self.requests.join(requests, "request_id", "left_semi").select("order_id"))
+
+    def _valued(self, guess: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The `amounts` and `asked` of a history, if the orders' milestones are as guessed."""
         guess = guess.select("order_id", "frozen_at", "first_redemption")
         contents = self._contents.join(guess, "order_id").where(~_after("frozen_at"))
         claims = promotions.with_promotion(
@@ -170,19 +230,12 @@ class OrderQueue:
             ),
             self._offers,
         )
-        events, bases = in_parallel(
+        amounts, bases = in_parallel(
             guess.sparkSession,
             lambda: stage(self._running_amounts(contents, guess)),
             lambda: _category_bases(claims, contents),
         )
-        claims = stage(_redeemed(claims.join(bases, "request_id", "left"), events))
-        codes = claims.where(is_accepted()).select("request_id", "discount_applied")
-        events = events.join(codes, "request_id", "left")
-        events = value_before(events, ["order_id"], _TURN, "discount_applied", "code")
-        events = stage(
-            _with_totals(events.withColumn("discount_total", F.coalesce("code", "discount_total")))
-        )
-        return History(events, claims, stage(self._milestones(events, short)))
+        return amounts, stage(_judged(claims.join(bases, "request_id", "left"), amounts))
 
     def _running_amounts(self, contents: DataFrame, guess: DataFrame) -> DataFrame:
         """Each request with its order's line sums and paid amount just before it."""
@@ -218,10 +271,9 @@ class OrderQueue:
             _first(is_confirmed & covers & ~_after("first_cancel")).alias("covered_at"),
             _first(F.isnotnull("discount_applied")).alias("first_redemption"),
         )
-        shortfalls = short.selectExpr("request_id AS confirmed_at", "true AS is_short")
         paid = (
             self.facts.join(firsts, "order_id")
-            .join(shortfalls, "confirmed_at", "left")
+            .join(short.withColumn("is_short", F.lit(True)), "order_id", "left")
             .withColumn("is_held", is_true(F.col("is_short") & ~F.col("may_backorder")))
             .withColumn("paid_at", F.when(~F.col("is_held"), F.col("covered_at")))
             .withColumn(
@@ -333,10 +385,20 @@ def _category_bases(claims: DataFrame, contents: DataFrame) -> DataFrame:
     return summed.where(F.isnull("gross")).select("request_id", "category_gross")
 
 
-def _redeemed(claims: DataFrame, events: DataFrame) -> DataFrame:
-    orders = _with_totals(events).select(
+def _judged(claims: DataFrame, amounts: DataFrame) -> DataFrame:
+    orders = _with_totals(amounts).select(
         "request_id", "requested_utc", order_day().alias("order_date"), "subtotal"
     )
     reason = promotions.claim_reject_reason()
-    judged = claims.join(orders, "request_id").withColumn("reject_reason", reason)
-    return promotions.redeem_in_sequence(judged, "request_id")
+    return claims.join(orders, "request_id").withColumn("reject_reason", reason)
+
+
+def _granted(claims: DataFrame) -> DataFrame:
+    return claims.where(is_accepted()).select("request_id", "order_id", "discount_applied")
+
+
+def _discounted(amounts: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each request with its order's totals under the last code granted before it."""
+    events = amounts.join(_granted(claims).drop("order_id"), "request_id", "left")
+    events = value_before(events, ["order_id"], _TURN, "discount_applied", "code")
+    return _with_totals(events.withColumn("discount_total", F.coalesce("code", "discount_total")))

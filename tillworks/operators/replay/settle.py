@@ -11,7 +11,7 @@ from tillworks.functions.verdicts import is_accepted
 from tillworks.operators import returns
 from tillworks.operators.folding import CHUNK_ROWS
 from tillworks.operators.fulfilment import RESERVING_STATUSES
-from tillworks.operators.joins import union_all
+from tillworks.operators.joins import patched, union_all
 from tillworks.operators.line_specs import requests_for
 from tillworks.operators.replay.orders import History, OrderQueue
 from tillworks.operators.replay.stock import (
@@ -56,22 +56,27 @@ def settle(
 ) -> Settled:
     """Alternate between orders and stock until the orders' milestones stop changing.
 
-    `other_events` are the stock events of the requests that concern no order.
+    `other_events` are the stock events of the requests that concern no order. After the first pass,
+    only the orders whose milestones moved and the products that this touches are worked on again.
     """
     confirmed = queue.confirmations()
     unreserved = less_allocated(queue.lines_before(confirmed, "confirmed_at"), allocations)
     certain = stage(union_all(other_events, _whole_orders(confirmed, unreserved, "CONFIRM")))
 
     folded = FoldedStock(certain, fold_stock(stock, certain, chunk_rows=chunk_rows))
-    history = queue.history(queue.first_guess(), stage(short_confirmations(folded.steps)))
+    history = queue.history(short_confirmations(folded.steps))
+    unsettled = queue
+    consequences, events = _consequences(unsettled, history, chunk_rows)
     for passes in count(1):
-        consequences, events = _consequences(queue, history, chunk_rows)
-        folded = folded.revised(stock, union_all(certain, events), chunk_rows)
-        settled = Settled(history, *consequences, folded.steps)
-        history = queue.history(history.milestones, stage(short_confirmations(settled.steps)))
-        if history.milestones.exceptAll(settled.history.milestones).isEmpty():
+        uncertain = unsettled.requests.where(F.col("action").isin("CANCEL", "SHIP", "RETURN"))
+        folded = folded.revised(stock, uncertain, events, chunk_rows)
+        history = queue.revised(history, short_confirmations(folded.steps))
+        if history.moved.isEmpty():
             log.info("Orders and stock agree after %d passes", passes)
-            return settled._replace(history=history, verdicts=stage(queue.verdicts(history)))
+            return Settled(history, stage(queue.verdicts(history)), *consequences, folded.steps)
+        unsettled = queue.of(history.moved)
+        redone, events = _consequences(unsettled, history.of(history.moved), chunk_rows)
+        consequences = [patched(old, history.moved, new) for old, new in zip(consequences, redone)]
 
 
 def _whole_orders(orders: DataFrame, lines: DataFrame, action: str) -> DataFrame:
@@ -82,7 +87,7 @@ def _whole_orders(orders: DataFrame, lines: DataFrame, action: str) -> DataFrame
 def _consequences(
     queue: OrderQueue, history: History, chunk_rows: int
 ) -> tuple[list[DataFrame], DataFrame]:
-    """If orders went as `history` has it: the middle fields of `Settled`, and the stock events."""
+    """If orders went as `history` has it: lines, parcels, returns and items, and stock events."""
     verdicts, lines = in_parallel(
         queue.requests.sparkSession,
         lambda: stage(queue.verdicts(history)),
@@ -108,4 +113,4 @@ def _consequences(
         stock_events(parcels, "SHIP", "units"),
         stock_events(restocked, "RETURN", "qty"),
     )
-    return [verdicts, lines, parcels, judged, items], events
+    return [lines, parcels, judged, items], events

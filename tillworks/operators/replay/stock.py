@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.retail import STOCK_KEY
 from tillworks.functions.verdicts import is_accepted
 from tillworks.operators.folding import CHUNK_ROWS, Fold
-from tillworks.operators.joins import union_all
+from tillworks.operators.joins import differing_keys, patched, union_all
 from tillworks.operators.line_specs import requests_for
 from tillworks.operators.stock import (
     NOT_COVERED,
@@ -117,24 +117,21 @@ class FoldedStock(NamedTuple):
     events: DataFrame
     steps: DataFrame
 
-    def revised(self, stock: DataFrame, events: DataFrame, chunk_rows: int) -> "FoldedStock":
-        """The same for other events; only products whose events differ are folded again."""
-        events = stage(events)
-        changed = stage(
-            union_all(
-                events.withColumn("times", F.lit(1)), self.events.withColumn("times", F.lit(-1))
-            )
-            .groupBy(events.columns)
-            .agg(F.sum("times").alias("times"))
-            .where("times <> 0")
-            .select("product_id")
-            .distinct()
+    def revised(
+        self, stock: DataFrame, requests: DataFrame, newer: DataFrame, chunk_rows: int
+    ) -> "FoldedStock":
+        """With `newer` events for some requests; only products that differ are folded again."""
+        requests = requests.select("request_id")
+        events = stage(patched(self.events, requests, newer))
+        before, after = (
+            rows.join(requests, "request_id", "left_semi").select(newer.columns)
+            for rows in (self.events, events)
         )
+        changed = stage(differing_keys(before, after, "product_id"))
         redone = fold_stock(
             stock, events.join(changed, "product_id", "left_semi"), chunk_rows=chunk_rows
         )
-        standing = self.steps.join(changed, "product_id", "left_anti")
-        return FoldedStock(events, stage(union_all(standing, redone)))
+        return FoldedStock(events, stage(patched(self.steps, changed, redone)))
 
 
 def short_confirmations(steps: DataFrame) -> DataFrame:
