@@ -86,14 +86,13 @@ def import_orders(
 
     warehouse = F.lit(settings.default_warehouse_id).cast("bigint")
     shelves = stock.where((F.col("warehouse_id") == warehouse) & F.lit(auto_confirm))
-    (orders, codes), (reserved, changed_stock) = in_parallel(
+    (orders, codes), (allocated, changed_stock) = in_parallel(
         feed.sparkSession, total_and_redeem, lambda: _reservations(priced, shelves)
     )
     granted = codes.where(is_accepted())
     redemptions = granted.select(
         "promotion_id", "order_id", "discount_applied", moment(business_date).alias("redeemed_utc")
     )
-    allocated = reserved.groupBy(ORDER_REF).agg(F.sum("served").alias("served"))
     discount = money(or_zero("discount_applied"))
     new_orders = (
         orders.join(granted.drop("order_id", "promo_code"), ORDER_REF, "left")
@@ -205,7 +204,7 @@ def _order_lines(priced: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _reservations(lines: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What lines are `served` from one warehouse, in id order, and the stock rows this changes.
+    """What each order is `served` from one warehouse, line by line, and the changed stock rows.
 
     Demand is totalled per product and block of line ids. Only the lines of blocks that a product's
     stock reaches are put in order, a block at a time.
@@ -225,7 +224,12 @@ def _reservations(lines: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFr
         .select(*key, "warehouse_id", "wanted", "supply")
     )
     left = F.greatest(F.col("supply") - before("qty", key, "order_line_id"), F.lit(0))
-    served = demand.join(supplied, key).withColumn("served", F.least("qty", left))
+    served = stage(
+        demand.join(supplied, key)
+        .withColumn("served", F.least("qty", left))
+        .groupBy(ORDER_REF)
+        .agg(F.sum("served").alias("served"))
+    )
     return served, change_allocations(stock, supplied, F.least("wanted", "supply"))
 
 
