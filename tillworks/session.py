@@ -24,6 +24,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Every sort, aggregate and hash join of a task clears a whole page, by default up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
