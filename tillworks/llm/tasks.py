@@ -1,27 +1,33 @@
 """Running NumPy code over text columns in bounded memory."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillworks.session import stage
 
 # Working arrays take some tens of bytes per byte of text, so batches are handled in chunks.
 CHUNK_BYTES = 2 << 20
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_text(column: str | Column) -> Column:
     """A text column with null as the empty text and malformed bytes as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of about `CHUNK_BYTES` that cover the texts; no text is cut."""
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive runs of about `chunk_bytes` that cover the texts; no text is cut."""
     sizes = pc.binary_length(texts).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_bytes, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
@@ -38,6 +44,41 @@ def text_function(
     return lambda column: in_chunks(whole_text(column))
 
 
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Mapping]],
+    fields: str,
+    carried: Sequence[str],
+) -> DataFrame:
+    """Map each partition's batches to named arrays: input columns `carried`, and new `fields`."""
+    schema = StructType([*(rows.schema[name] for name in carried), *StructType.fromDDL(fields)])
+    schema = schema.toNullable()
+    layout = to_arrow_schema(schema)
+
+    def typed(values: Sequence, kind: pa.DataType) -> pa.Array:
+        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in compute(batches):
+            yield pa.record_batch([typed(result[f.name], f.type) for f in layout], schema=layout)
+
+    return rows.mapInArrow(run, schema)
+
+
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """Like `stage`, and Spark drops the shuffle files behind the rows as soon as they are written.
+
+    It would otherwise keep them until the next garbage collection, beside those of later steps.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_RELEASE_SHUFFLES)
+    conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stage(rows)
+    finally:
+        conf.set(_RELEASE_SHUFFLES, before)
+
+
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for tasks that builds its value once in each Python worker.
 
