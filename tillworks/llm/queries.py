@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import (
+    alignment,
     fertility,
+    manifest,
     packing,
+    repeated_passages,
     secret_scan,
     sentence_pieces,
     simhash,
@@ -13,6 +16,7 @@ from tillworks.llm import (
     weak_labels,
 )
 from tillworks.llm.tables import read_corpus_table
+from tillworks.session import stage
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +85,39 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
+    cut = repeated_passages.remove_repeated_passages(read_corpus_table(spark, folder, "documents"))
+    return cut.select(
+        *("doc_id", "n_bytes"),
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def manifest_audit(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """Each document's place in the manifest, and whether its received copy proves to belong."""
+    checked = manifest.verify_rows(stage(manifest.build_manifest(docs)), received)
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return checked.select(
+        *("doc_id", "leaf", "subroot", "root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        *("folded_root", "verified"),
+    )
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two vocabularies group, and how usual their links are."""
+    aligned = alignment.align_tokens(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        *("n_groups", "links"),
+        F.expr("IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"),
+    )
+    return alignment.score_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -134,6 +134,10 @@ class PieceCodec:
             [t.removeprefix(added).decode(errors="replace") for t in texts], pa.string()
         )
 
+    def surfaces(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        return self._surfaces
+
     def _encode_words(self, words: list[bytes]) -> Iterable[list[int]]:
         text = SEPARATOR.join(words) + SEPARATOR
         last, start = self._path.relax(self._edges(text), len(text)), 0

@@ -91,6 +91,13 @@ class ByteBpeEncoder:
         cuts = _ends_of_words(utf8) if self._splits_words else utf8.bounds
         return self._cache.encode(utf8, cuts)
 
+    def surfaces(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        as_latin_1 = {stand_in: byte for byte, stand_in in enumerate(_STAND_INS)}
+        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size(False)))
+        decoded = [entry.translate(as_latin_1).encode("latin-1", "replace") for entry in entries]
+        return pa.array(decoded, pa.large_binary())
+
     def _encode_word(self, word: bytes) -> list[int]:
         text = word.decode()
         if self._splits_words and text.removeprefix(" ").isalpha():
