@@ -37,34 +37,72 @@ def test_changes_build_on_each_other(spark, warehouse):
 
 
 def test_an_upsert_rewrites_only_its_partitions_and_leaves_plain_parquet(spark, warehouse):
-    def payments(*rows):
-        return upsert(pairs(spark, *rows).toDF("payment_id", "status"), "payment_id")
+    def orders(*rows):
+        return {"order_headers": upsert(pairs(spark, *rows).toDF("order_id", "status"), "order_id")}
 
     recent = IDS_PER_BLOCK
-    warehouse.commit({"payments": payments((1, "old"), (recent, "old"), (recent + 1, "old"))})
-    before = set(warehouse.folders("payments"))
-    warehouse.commit({"payments": payments((recent, "new"), (recent + 2, "new"))})
-
-    (untouched,) = before & set(warehouse.folders("payments"))
-    assert tuples(spark.read.parquet(untouched), "payment_id") == [(1,)]
-    plain = spark.read.parquet(*reopened(warehouse).folders("payments"))
-    assert tuples(plain, "payment_id", "status") == [
+    warehouse.commit(orders((1, "old"), (recent, "old"), (recent + 1, "old")))
+    before = set(warehouse.folders("order_headers"))
+    warehouse.commit(orders((recent, "new"), (recent + 2, "new")))
+
+    after = reopened(warehouse).folders("order_headers")
+    (untouched,), (_,) = before & set(after), set(after) - before
+    assert tuples(spark.read.parquet(untouched), "order_id") == [(1,)]
+    assert tuples(spark.read.parquet(*after), "order_id", "status") == [
         (1, "old"), (recent, "new"), (recent + 1, "old"), (recent + 2, "new")
     ]
 
 
-def test_replacing_dates_clears_them_and_leaves_other_years_in_place(spark, warehouse):
-    days = [date(2020, 5, 31), date(2021, 5, 31), date(2021, 6, 1), date(2021, 6, 2)]
-    old = spark.createDataFrame([(day, "old") for day in days], "summary_date date, v string")
-    warehouse.commit({"daily_sales": replace(old)})
-    files = set(warehouse.read("daily_sales", days[:1]).inputFiles())
+def test_the_lines_of_one_huge_order_are_rewritten_by_several_tasks(spark, warehouse):
+    lines = spark.range(40).selectExpr(f"id * {IDS_PER_BLOCK} AS order_line_id", "1 AS order_id")
+    for _ in range(2):
+        warehouse.commit({"order_lines": upsert(lines, "order_line_id")})
+    stored = warehouse.read("order_lines")
+    assert stored.count() == 40 and len(stored.inputFiles()) > 1
 
-    new = old.where(F.col("summary_date") != days[3]).withColumn("v", F.lit("new"))
-    written = warehouse.commit({"daily_sales": replace_dates(new, days[2:])})["daily_sales"]
-    assert tuples(written) == [(days[2], "new")]
-    assert tuples(warehouse.read("daily_sales")) == [*zip(days, ["old", "old", "new"])]
-    assert tuples(warehouse.read("daily_sales", days[1:2])) == [(days[1], "old")]
-    assert files < set(warehouse.read("daily_sales").inputFiles())
+
+def test_counts_and_highest_ids_are_noted_while_writing(spark, warehouse, monkeypatch):
+    rows = pairs(spark, (-7, "a"), (-3, "b")).selectExpr("bigint(k) AS k", "v")
+    assert warehouse.last_id("t") == 0
+    assert warehouse.commit({"t": append(rows), "u": append(rows.limit(0))}).counts == {
+        "t": 2, "u": 0
+    }
+    warehouse.commit({"t": lambda: append(rows.where("k < -5"))})
+    monkeypatch.delattr(Warehouse, "read")
+    assert reopened(warehouse).last_id("t", "u") == -3
+    warehouse.commit({"t": replace(rows.where("k < -5"))})
+    assert warehouse.last_id("t") == -7
+
+
+DAYS = [date(2020, 5, 31), date(2021, 6, 1), date(2021, 6, 2), date(2021, 6, 3)]
+
+
+def restate_last_two_days(spark, warehouse, table, column):
+    """Leave the last day without rows; return the files of each day before and after."""
+
+    def files():
+        return [set(warehouse.read(table, [day]).inputFiles()) for day in DAYS]
+
+    old = spark.createDataFrame([(day, "old") for day in DAYS * 5], f"{column} date, v string")
+    warehouse.commit({table: replace(old)})
+    before = files()
+    new = old.where(F.col(column) != DAYS[3]).withColumn("v", F.lit("new"))
+    written = warehouse.commit({table: replace_dates(new, DAYS[2:])})[table]
+    assert tuples(written) == [(DAYS[2], "new")] * 5
+    assert tuples(warehouse.read(table)) == sorted([*zip(DAYS, ["old", "old", "new"])] * 5)
+    assert tuples(warehouse.read(table, DAYS[1:2])) == [(DAYS[1], "old")] * 5
+    return before, files()
+
+
+def test_replacing_days_of_sales_leaves_every_other_day_its_one_file(spark, warehouse):
+    before, after = restate_last_two_days(spark, warehouse, "daily_sales", "summary_date")
+    assert list(map(len, before)) == [1, 1, 1, 1] and list(map(len, after)) == [1, 1, 1, 0]
+    assert after[:2] == before[:2] and after[2] != before[2]
+
+
+def test_replacing_days_of_a_small_table_leaves_other_years_in_place(spark, warehouse):
+    before, after = restate_last_two_days(spark, warehouse, "reconciliations", "recon_date")
+    assert after[0] == before[0]
 
 
 def test_a_reader_can_ask_for_what_has_been_added_since_a_commit(spark, warehouse):

@@ -106,21 +106,6 @@ def mark_processed(warehouse: Warehouse, feed: str, but: DataFrame | None = None
     return mark_read(warehouse, f"{feed} load") | left
 
 
-class LastId:
-    """The highest id in the first column of some tables, or 0 without any.
-
-    Once `marks` are committed, the next look reads only the folders written since.
-    """
-
-    def __init__(self, warehouse: Warehouse, *tables: str):
-        name = f"last id of {', '.join(tables)}"
-        newer = (unread(warehouse, table, name) for table in tables if warehouse.has(table))
-        found = [warehouse.mark(name), *(rows.agg(F.max(rows[0])).first()[0] for rows in newer)]
-        found = [value for value in found if value is not None]
-        self.value = max(found, default=0)
-        self.marks = {name: Mark(self.value)} | mark_read(warehouse, name) if found else {}
-
-
 def pending_movements(warehouse: Warehouse) -> DataFrame:
     """The submitted stock movements that are not in the ledger yet."""
     return unread(warehouse, "stock_movements", MOVEMENT_POSTING)
@@ -147,8 +132,8 @@ def pending_requests(warehouse: Warehouse, action: str | None = None) -> DataFra
 
 def ledger_entries(warehouse: Warehouse, movements: DataFrame) -> Changes:
     """Add the movements that requests caused to the stock ledger, under the next free ids."""
-    last = LastId(warehouse, "stock_movements", "stock_ledger")
-    return appends(stock_ledger=number_movements(movements, last.value)) | last.marks
+    last_id = warehouse.last_id("stock_movements", "stock_ledger")
+    return appends(stock_ledger=number_movements(movements, last_id))
 
 
 def settle_requests(

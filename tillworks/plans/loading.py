@@ -16,7 +16,6 @@ from tillworks.operators.config import config_values
 from tillworks.operators.joins import missing_from, overlay, union_all
 from tillworks.plans.bookkeeping import (
     TABLE_KEYS,
-    LastId,
     appends,
     counters,
     feed_rows,
@@ -32,18 +31,17 @@ from tillworks.sources.csv import CsvFormat, Landing, land_feed, read_text, read
 from tillworks.sources.files import Folder
 from tillworks.sources.master_files import COMPOSITE_KEYS, ENTITY_FILES, TABLE_EXPORTS
 from tillworks.sources.schemas import INPUT_TABLES, ORDER_FEED_FIELDS, STAGED_FEED_FIELDS
-from tillworks.sources.warehouse import Changes, Warehouse
+from tillworks.sources.warehouse import Changes, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
 FEED_FIELDS = {"order": ORDER_FEED_FIELDS, **STAGED_FEED_FIELDS}
 
 
-def _report_counts(warehouse: Warehouse, written: Mapping[str, DataFrame]) -> dict[str, int]:
-    counts = in_parallel(warehouse.spark, *(rows.count for rows in written.values()))
-    for name, count in zip(written, counts):
+def _reported(counts: dict[str, int]) -> dict[str, int]:
+    for name, count in counts.items():
         log.info("Loaded %d rows into %s", count, name)
-    return dict(zip(written, counts))
+    return counts
 
 
 def load_master_files(
@@ -57,7 +55,7 @@ def load_master_files(
         name: read_typed(warehouse.spark, f"{folder}/{name}.csv", schema, layout)
         for name, schema in TABLE_EXPORTS.items()
     }
-    return _report_counts(warehouse, warehouse.commit(replacements(**tables)))
+    return _reported(warehouse.commit(replacements(**tables)).counts)
 
 
 def load_entity_files(
@@ -85,7 +83,7 @@ def load_entity_files(
     with warehouse.together():
         loaded = warehouse.commit(replacements(**tables, quarantined_rows=union_all(*quarantined)))
         warehouse.commit(_master_tables(loaded))
-    return _report_counts(warehouse, loaded)
+    return _reported(loaded.counts)
 
 
 def entity_totals(warehouse: Warehouse) -> DataFrame:
@@ -99,7 +97,7 @@ def entity_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(*map(totals, [*ENTITY_FILES, "customers", "products", "stock_levels"]))
 
 
-def _master_tables(entities: Mapping[str, DataFrame]) -> Changes:
+def _master_tables(entities: Written) -> Changes:
     def of(*names: str) -> list[DataFrame]:
         return [entities[name] for name in names]
 
@@ -128,24 +126,22 @@ def land_raw_feeds(
     until a load takes them; `landed_rows` shows which.
     """
 
-    def land(feed: str) -> tuple[Landing, Changes]:
+    def land(feed: str) -> Landing:
         given = "order_feed" if feed == "order" else "staged_rows"
-        last = LastId(warehouse, given, f"landed_{feed}")
-        known = warehouse.read("landed_files")
-        landing = land_feed(
-            warehouse.spark, f"{folder}/{feed}", FEED_FIELDS[feed], last.value, layout, known
-        )
-        arrival = F.coalesce(F.col("file_date").cast("timestamp_ntz"), moment(utc_now()))
-        rows = landing.rows.withColumn("loaded_utc", arrival)
-        return landing, appends(**{f"landed_{feed}": rows}) | last.marks
+        last_id, known = warehouse.last_id(given, f"landed_{feed}"), warehouse.read("landed_files")
+        path = f"{folder}/{feed}"
+        return land_feed(warehouse.spark, path, FEED_FIELDS[feed], last_id, layout, known)
 
     feeds = [name for name in Folder(warehouse.spark, folder).names("*") if name in FEED_FIELDS]
-    changes, files = {}, [warehouse.read("landed_files").limit(0)]
-    for landing, own in in_parallel(warehouse.spark, *(partial(land, feed) for feed in feeds)):
-        changes |= own
-        files.append(landing.files)
-    written = warehouse.commit(changes | appends(landed_files=union_all(*files)))
-    return _report_counts(warehouse, {name: written[name] for name in written if name in changes})
+    landings = in_parallel(warehouse.spark, *(partial(land, feed) for feed in feeds))
+    arrival = F.coalesce(F.col("file_date").cast("timestamp_ntz"), moment(utc_now()))
+    landed = {
+        f"landed_{feed}": landing.rows.withColumn("loaded_utc", arrival)
+        for feed, landing in zip(feeds, landings)
+    }
+    files = union_all(warehouse.read("landed_files").limit(0), *(new.files for new in landings))
+    counts = warehouse.commit(appends(**landed, landed_files=files)).counts
+    return _reported({name: counts[name] for name in landed})
 
 
 def landed_rows(warehouse: Warehouse, feed: str) -> DataFrame:
@@ -168,7 +164,7 @@ def append_new_rows(warehouse: Warehouse, table: str, path: str) -> int:
     if table == "stock_movements":
         if taken := new.join(warehouse.read("stock_ledger"), key, "left_semi").first():
             raise ValueError(f"The stock ledger already has a movement {taken.movement_id}")
-    return _report_counts(warehouse, warehouse.commit(appends(**{table: new})))[table]
+    return _reported(warehouse.commit(appends(**{table: new})).counts)[table]
 
 
 def read_settings(warehouse: Warehouse) -> Settings:

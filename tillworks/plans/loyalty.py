@@ -6,7 +6,7 @@ from tillworks.functions.retail import has_status
 from tillworks.operators import loyalty
 from tillworks.operators.fulfilment import SHIPPED_STATUSES
 from tillworks.operators.joins import union_all
-from tillworks.plans.bookkeeping import LastId, appends, publish, upserts
+from tillworks.plans.bookkeeping import appends, publish, upserts
 from tillworks.session import materialize
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.warehouse import Changes, Warehouse
@@ -18,9 +18,9 @@ def points_changes(warehouse: Warehouse, postings: DataFrame) -> Changes:
 
 
 def _posted(warehouse: Warehouse, postings: DataFrame) -> tuple[DataFrame, Changes]:
-    last = LastId(warehouse, "loyalty_transactions")
-    holders, entries = loyalty.post_points(warehouse.read("customers"), postings, last.value)
-    return holders, upserts(customers=holders) | appends(loyalty_transactions=entries) | last.marks
+    last_id = warehouse.last_id("loyalty_transactions")
+    holders, entries = loyalty.post_points(warehouse.read("customers"), postings, last_id)
+    return holders, upserts(customers=holders) | appends(loyalty_transactions=entries)
 
 
 def build_loyalty_accruals(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:

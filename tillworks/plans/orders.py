@@ -23,7 +23,6 @@ from tillworks.operators import (
 from tillworks.operators.feeds import clean_order_feed
 from tillworks.operators.stock import apply_movements, with_costs
 from tillworks.plans.bookkeeping import (
-    LastId,
     appends,
     last_counter,
     ledger_entries,
@@ -67,13 +66,12 @@ def import_orders(
     """
     raw = pending_feed(warehouse, "order")
     feed = clean_order_feed(raw, strict=True)
-    last_order, last_line = LastId(warehouse, "order_headers"), LastId(warehouse, "order_lines")
     result = order_import.import_orders(
         feed if feed_dates else feed.withColumn("order_date", F.lit(business_date)),
         *warehouse.read_all("customers", "products", "fx_rates", "promotions", "stock_levels"),
         business_date=business_date,
-        last_order_id=last_order.value,
-        last_line_id=last_line.value,
+        last_order_id=warehouse.last_id("order_headers"),
+        last_line_id=warehouse.last_id("order_lines"),
         auto_confirm=auto_confirm,
         settings=settings,
     )
@@ -89,8 +87,6 @@ def import_orders(
         | upserts(promotions=result.promotions, stock_levels=result.stock)
         | replacements(rejected_lines=result.rejected_lines)
         | mark_processed(warehouse, "order", but=left)
-        | last_order.marks
-        | last_line.marks
     )
     return result.orders.select(
         "external_order_ref", "order_id", "customer_id", "order_date", "status",
@@ -101,14 +97,13 @@ def import_orders(
 
 def create_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Open a new, empty order for each CREATE_ORDER request."""
-    last = LastId(warehouse, "order_headers")
     result = order_entry.create_orders(
         pending_requests(warehouse, "CREATE_ORDER"),
         warehouse.read("customers"),
-        last.value,
+        warehouse.last_id("order_headers"),
         settings,
     )
-    changes = appends(order_headers=result.orders) | last.marks
+    changes = appends(order_headers=result.orders)
     return settle_requests(warehouse, "CREATE_ORDER", result.outcomes, changes)
 
 
@@ -117,7 +112,7 @@ def add_order_lines(warehouse: Warehouse) -> DataFrame:
     result = order_entry.add_order_lines(
         *_waiting(warehouse, "ADD_LINE", "order_headers", "order_lines"),
         *warehouse.read_all("customers", "products", "fx_rates"),
-        LastId(warehouse, "order_lines").value,
+        warehouse.last_id("order_lines"),
     )
     changes = upserts(order_headers=result.orders, order_lines=result.lines)
     return settle_requests(warehouse, "ADD_LINE", result.outcomes, changes)
@@ -147,13 +142,12 @@ def confirm_orders(warehouse: Warehouse) -> DataFrame:
 
 def capture_payments(warehouse: Warehouse) -> DataFrame:
     """Book the payment of each PAY request, and mark the orders that are now paid."""
-    last = LastId(warehouse, "payments")
     result = payments.capture_payments(
         *_waiting(warehouse, "PAY", "order_headers"),
         warehouse.read("fx_rates"),
-        last.value,
+        warehouse.last_id("payments"),
     )
-    changes = appends(payments=result.payments) | upserts(order_headers=result.orders) | last.marks
+    changes = appends(payments=result.payments) | upserts(order_headers=result.orders)
     return settle_requests(warehouse, "PAY", result.outcomes, changes)
 
 
@@ -192,7 +186,7 @@ def process_returns(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Data
         last_counter(warehouse, "RMA"),
         settings,
     )
-    refunds = payments.book_payments(result.refunds, LastId(warehouse, "payments").value)
+    refunds = payments.book_payments(result.refunds, warehouse.last_id("payments"))
     changes = (
         appends(returns=result.returns, return_lines=result.return_lines, payments=refunds)
         | ledger_entries(warehouse, with_costs(result.movements, warehouse.read("products")))

@@ -19,7 +19,6 @@ from tillworks.operators.stock import is_large_variance
 from tillworks.plans.bookkeeping import (
     ACTIONS,
     REPLAY,
-    LastId,
     appends,
     last_counter,
     ledger_entries,
@@ -59,7 +58,7 @@ def replay_work_requests(
     other_events = union_all(stock.manual_events(requests), buying.stock_events)
     settled = settle(queue, levels, warehouse.read("allocations"), other_events, chunk_rows)
 
-    last_ids = LastId(warehouse, "payments").value, last_counter(warehouse, "RMA")
+    last_ids = warehouse.last_id("payments"), last_counter(warehouse, "RMA")
     sales = effects.order_effects(queue, settled, payments, *last_ids, settings)
     redemptions = redemptions_of(settled.history.claims)
     movements = effects.stock_ledger(settled, sales.returns.movements, buying.deliveries, products)
@@ -111,7 +110,7 @@ def _open_orders(
     opened = create_orders(
         requests_for(requests, "CREATE_ORDER"),
         warehouse.read("customers"),
-        LastId(warehouse, "order_headers").value,
+        warehouse.last_id("order_headers"),
         settings,
     )
     return opened, OrderQueue(

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 RUNTIME_DEFAULTS = {
     # Spark's default decimal rules, under which money that overflows is an error.
@@ -18,6 +18,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join is hashed instead of sorted once all partitions of one side are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A table with a folder per day would otherwise be listed by a task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 STARTUP_DEFAULTS = {
@@ -87,6 +89,19 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates that the first action on them works out on the way."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.observe(observation, *named), observation
+
+
+def stage_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like `stage`, and an aggregate of bounded size comes out of the same pass."""
+    rows, observation = observed(rows, value=aggregate)
+    return stage(rows), observation.get["value"]
+
+
 def partition_count(rows: DataFrame) -> int:
     """The number of tasks that read a table or a checkpoint."""
     return rows.rdd.getNumPartitions()

@@ -1,30 +1,34 @@
-"""How the tables that are updated in place are partitioned, so that a change rewrites little."""
+"""How tables are partitioned, so that a change rewrites little and a day's work reads little."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # These hold a few rows a day, so a folder per day would fill them with tiny files.
 BY_YEAR = {
-    "daily_sales": "summary_date",
     "journal_lines": "entry_date",
     "live_settlements": "settlement_date",
     "reconciliations": "recon_date",
     "settlement_alerts": "recon_date",
     "settlements": "settlement_date",
 }
-BY_DAY = {"inventory_snapshot": "snapshot_date"}
+BY_DAY = {"daily_sales": "summary_date", "inventory_snapshot": "snapshot_date"}
 DATE_COLUMNS = BY_YEAR | BY_DAY
 
-# Recent rows are the ones that change, and they have neighbouring ids.
+# A day of these has a row per warehouse and category, however much was sold.
+ONE_FILE_A_DAY = {"daily_sales"}
+
+# Recent rows are the ones that change, and they have neighbouring ids. All that belongs to an order
+# lies in the partition of the same name.
 BY_ID = {
     "customers": "customer_id",
     "journals": "journal_id",
-    "order_headers": "order_id",
-    "order_lines": "order_line_id",
     "loyalty_transactions": "loyalty_txn_id",
-    "payments": "payment_id",
+    "order_headers": "order_id",
+    "order_lines": "order_id",
+    "payments": "order_id",
     "products": "product_id",
     "purchase_order_lines": "purchase_order_id",
     "purchase_orders": "purchase_order_id",
@@ -34,16 +38,62 @@ BY_ID = {
 IDS_PER_BLOCK = 1_000_000
 ID_PARTITIONS = 4096
 
+_WRITERS_PER_BLOCK = 8
+
 
 def partition_of_row(table: str) -> Column | None:
-    """Each row's partition, or None for a table that is small or never updated."""
+    """The name of each row's partition, or None for a table that is small or never updated."""
     if table in BY_ID:
-        return F.expr(f"pmod({BY_ID[table]} div {IDS_PER_BLOCK}, {ID_PARTITIONS})")
-    if table in BY_YEAR:
-        return F.year(BY_YEAR[table])
-    return F.col(BY_DAY[table]) if table in BY_DAY else None
+        value = _block(BY_ID[table])
+    elif table in DATE_COLUMNS:
+        value = F.year(BY_YEAR[table]) if table in BY_YEAR else F.col(BY_DAY[table])
+    else:
+        return None
+    return F.coalesce(value.cast("string"), F.lit("none"))
 
 
 def partition_of_date(table: str, day: date) -> str:
     """The partition of a dated table that holds a day."""
     return str(day.year if table in BY_YEAR else day)
+
+
+def regrouped(table: str, rows: DataFrame, in_one_partition: bool = False) -> DataFrame:
+    """The rows with their `partition`, dealt out so that no task leaves a small file in each."""
+    partition = partition_of_row(table)
+    if partition is None:
+        return rows
+    placed = rows.withColumn("partition", partition)
+    if table in ONE_FILE_A_DAY:
+        return placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, "partition")
+    if in_one_partition:
+        return placed
+    # Adaptive execution merges these groups where they are small and splits them where large.
+    dealt = placed.withColumn("_writer", _writer(rows.columns[:3]))
+    return dealt.hint("rebalance", "partition", "_writer").drop("_writer")
+
+
+def merged(table: str, stored: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newer rows and the stored ones of other keys, dealt out as by `regrouped`.
+
+    One shuffle and sort serves both to match the keys and to group the files, which end up in key
+    order. Keys are unique, so their blocks bound a group even if one order has most of all lines.
+    """
+    partition, groups = partition_of_row(table), {}
+    if partition is not None:
+        groups = {"partition": partition, "_writer": _writer(keys)}
+    if table in BY_ID and BY_ID[table] not in keys:
+        groups["_block"] = _block(keys[0])
+    both = stored.selectExpr("*", "false AS _new").union(newer.selectExpr("*", "true"))
+    if groups:
+        both = both.withColumns(groups).repartition(*groups)
+    is_current = F.col("_new") == F.max("_new").over(Window.partitionBy(*groups, *keys))
+    current = both.withColumn("_current", is_current).where("_current")
+    return current.drop("_new", "_current", "_writer", "_block")
+
+
+def _block(id_column: str) -> Column:
+    return F.expr(f"pmod({id_column} div {IDS_PER_BLOCK}, {ID_PARTITIONS})")
+
+
+def _writer(columns: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*columns), F.lit(_WRITERS_PER_BLOCK))

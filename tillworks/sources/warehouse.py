@@ -8,7 +8,7 @@ ever deleted, and one job writes to a warehouse at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -18,14 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import Dates, on_dates
-from tillworks.session import in_parallel, prepare, scratch_path
+from tillworks.session import in_parallel, observed, prepare, scratch_path, stage_and_measure
 from tillworks.sources.files import Folder
-from tillworks.sources.partitions import DATE_COLUMNS, partition_of_date, partition_of_row
+from tillworks.sources.partitions import (
+    BY_YEAR,
+    DATE_COLUMNS,
+    merged,
+    partition_of_date,
+    partition_of_row,
+    regrouped,
+)
 from tillworks.sources.schemas import DECLARED_TABLES, INPUT_TABLES, conform
 from tillworks.sources.tables import table_path
 
-# Adaptive execution merges these where they are small, and splits them where they are large.
-_WRITERS_PER_PARTITION = 8
+# Some partitions of a table by name; None means all of them.
+Partitions = Collection[str | None] | None
 
 
 @dataclass(frozen=True)
@@ -42,7 +49,8 @@ class Mark(int):
     """How far a job has come. It is committed like a table, under a name of the job's choosing."""
 
 
-Changes = dict[str, Change | Mark]
+# A function that returns a change is called while the other tables are already being written.
+Changes = dict[str, Change | Callable[[], Change] | Mark]
 
 
 def replace(rows: DataFrame) -> Change:
@@ -73,6 +81,31 @@ class _Part(NamedTuple):
     commit: int
 
 
+class _Applied(NamedTuple):
+    """A table's entry for the next marker, the rows written, and a way to get the change's own."""
+
+    table: dict
+    count: int
+    rows: Callable[[], DataFrame]
+
+
+class Written(Mapping[str, DataFrame]):
+    """The rows of each change in a commit, by table, and the `counts` of the rows written."""
+
+    def __init__(self, applied: Mapping[str, _Applied]):
+        self._applied = applied
+        self.counts = {name: outcome.count for name, outcome in applied.items()}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._applied[name].rows()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._applied)
+
+    def __len__(self) -> int:
+        return len(self._applied)
+
+
 class Warehouse:
     """The tables under `root`.
 
@@ -114,12 +147,37 @@ class Warehouse:
         """The Parquet folders that together are the table, for other tools to read."""
         return [part.path for part in self._parts(name)]
 
-    def read(self, name: str, dates: Dates = None, after: int | None = None) -> DataFrame:
-        """The table as last committed, or some `dates`, or what was written `after` a commit."""
+    def partitions(self, name: str, after: int | None = None) -> set[str | None]:
+        """A table's partitions, or those written `after` a commit; None stands for any at all."""
+        return {part.partition for part in self._parts(name, after)}
+
+    def last_id(self, *names: str) -> int:
+        """The highest id in the first column of some tables, or 0 without any.
+
+        Writes note it on the way, so only a table that was given has to be searched, once.
+        """
+        tables = {name: self._state["tables"][name] for name in names if self.has(name)}
+        for name, table in tables.items():
+            if "last_id" not in table:
+                rows = self.read(name)
+                table["last_id"] = rows.agg(F.max(rows[0])).first()[0]
+        return _greatest(*(table["last_id"] for table in tables.values())) or 0
+
+    def read(
+        self,
+        name: str,
+        dates: Dates = None,
+        after: int | None = None,
+        partitions: Partitions = None,
+    ) -> DataFrame:
+        """The table as last committed, or some `dates`, or what was written `after` a commit.
+
+        With `partitions`, the folders that cannot hold rows of these are not opened.
+        """
         schema = self._schema(name)
         if schema is None:
             raise KeyError(f"Table {name} has not been written yet")
-        parts = [part for part in self._parts(name) if after is None or part.commit > after]
+        parts = _holding(self._parts(name, after), partitions)
         if dates is None:
             return self._scan(schema, *parts)
         parts = _holding(parts, {partition_of_date(name, day) for day in dates})
@@ -129,18 +187,18 @@ class Warehouse:
         """Several tables, in the order named."""
         return [self.read(name) for name in names]
 
-    def commit(self, changes: Mapping[str, Change | Mark]) -> dict[str, DataFrame]:
-        """Apply changes to several tables at once, and return the new rows of each."""
+    def commit(self, changes: Changes) -> Written:
+        """Apply changes to several tables at once."""
         marks = {name: value for name, value in changes.items() if isinstance(value, Mark)}
-        names = [name for name in changes if name not in marks]
-        results = in_parallel(self.spark, *(partial(self._apply, n, changes[n]) for n in names))
+        work = {n: partial(self._apply, n, changes[n]) for n in changes if n not in marks}
+        applied = dict(zip(work, in_parallel(self.spark, *work.values())))
         state = self._state | {
             "commits": self.commits + 1,
             "marks": self._state["marks"] | marks,
-            "tables": self._state["tables"] | {n: table for n, (table, _) in zip(names, results)},
+            "tables": self._state["tables"] | {name: applied[name].table for name in applied},
         }
         self._state = state if self._holding_back else self._published(state)
-        return {name: rows for name, (_, rows) in zip(names, results)}
+        return Written(applied)
 
     @contextmanager
     def together(self) -> Iterator[None]:
@@ -165,48 +223,57 @@ class Warehouse:
     def _schema(self, name: str) -> str | None:
         return DECLARED_TABLES.get(name) or self._state["tables"].get(name, {}).get("schema")
 
-    def _parts(self, name: str) -> list[_Part]:
-        return [_Part(*part) for part in self._state["tables"].get(name, {}).get("parts", [])]
+    def _parts(self, name: str, after: int | None = None) -> list[_Part]:
+        parts = (_Part(*part) for part in self._state["tables"].get(name, {}).get("parts", []))
+        return [part for part in parts if after is None or part.commit > after]
 
-    def _apply(self, name: str, change: Change) -> tuple[dict, DataFrame]:
-        """Write the new rows, and what stays of the partitions in which they supersede others."""
+    def _apply(self, name: str, change: Change | Callable[[], Change]) -> _Applied:
+        """Write, in one job, the new rows and what stays of the partitions that they supersede."""
+        change = change() if callable(change) else change
         schema = DECLARED_TABLES.get(name) if change.replaces_all else self._schema(name)
         rows = conform(change.rows, schema) if schema else change.rows
         schema = schema or ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        if change.dates:
-            rows = rows.where(on_dates(DATE_COLUMNS[name], change.dates))
-        added = self._write(name, rows)
-        new_rows = self._scan(schema, *added)
-
-        stored, touched = [] if change.replaces_all else self._parts(name), []
-        if change.keys:
-            touched, keys = _holding(stored, {part.partition for part in added}), list(change.keys)
-            staying = self._scan(schema, *touched).join(new_rows.select(keys), keys, "left_anti")
+        scan = partial(self._scan, schema)
+
+        stored, touched, is_new = [] if change.replaces_all else self._parts(name), [], F.lit(True)
+        if change.keys and stored:
+            touched = stored
+            if len({part.partition for part in stored} - {None}) > 1:
+                rows, partitions = stage_and_measure(rows, F.collect_set(partition_of_row(name)))
+                touched = _holding(stored, partitions)
+            output = merged(name, scan(*touched), rows, change.keys)
         elif change.dates:
-            touched = _holding(stored, {partition_of_date(name, day) for day in change.dates})
-            staying = self._scan(schema, *touched).where(
-                ~on_dates(DATE_COLUMNS[name], change.dates)
-            )
-        if touched:
-            added += self._write(name, staying.select(rows.columns))
-        return {"schema": schema, "parts": sorted({*stored, *added} - {*touched})}, new_rows
-
-    def _write(self, name: str, rows: DataFrame) -> list[_Part]:
+            partitions = {partition_of_date(name, day) for day in change.dates}
+            touched = _holding(stored, partitions)
+            is_new = on_dates(DATE_COLUMNS[name], change.dates)
+            rows = rows.where(is_new)
+            if name in BY_YEAR:
+                rows = rows.union(scan(*touched).where(~is_new))
+            output = regrouped(name, rows, in_one_partition=len(partitions) == 1)
+        else:
+            output = regrouped(name, rows)
+
+        added, count, last_id = self._write(name, output)
+        kept, before = {*stored} - {*touched}, self._state["tables"].get(name)
+        table = {"schema": schema, "parts": sorted({*kept, *added})}
+        if not kept or "last_id" in before:
+            table["last_id"] = _greatest(last_id, before["last_id"]) if kept else last_id
+        return _Applied(table, count, lambda: rows if change.keys else scan(*added).where(is_new))
+
+    def _write(self, name: str, rows: DataFrame) -> tuple[list[_Part], int, int | None]:
+        """The new folders, their number of rows and their highest id."""
         commit = self.commits + 1
         path = f"{self.root}/{name}/{commit:09d}-{uuid.uuid4().hex}"
-        partition = partition_of_row(name)
-        if partition is None:
-            rows.write.parquet(path)
-            return [_Part(path, None, commit)]
-        # Without regrouping, every task would leave a small file in every partition.
-        writer = F.pmod(F.hash(*rows.columns[:3]), F.lit(_WRITERS_PER_PARTITION))
-        placed = rows.withColumns({"partition": partition, "_writer": writer})
-        grouped = placed.hint("rebalance", "partition", "_writer").drop("_writer")
-        grouped.write.parquet(path, partitionBy="partition")
-        written = Folder(self.spark, path).names("partition=*")
-        return [
-            _Part(f"{path}/{leaf}", leaf.removeprefix("partition="), commit) for leaf in written
-        ]
+        measures, by = {"count": F.count("*")}, None
+        if rows.dtypes[0][1] == "bigint":
+            measures["last_id"] = F.max(rows[0])
+        if partition_of_row(name) is not None:
+            measures["partitions"], by = F.collect_set("partition"), "partition"
+        rows, observation = observed(rows, **measures)
+        rows.write.parquet(path, partitionBy=by)
+        seen = observation.get
+        parts = [_Part(f"{path}/partition={p}", p, commit) for p in seen.get("partitions", ())]
+        return parts if by else [_Part(path, None, commit)], seen["count"], seen.get("last_id")
 
 
 def _scan(spark: SparkSession, schema: str, *parts: _Part) -> DataFrame:
@@ -215,9 +282,16 @@ def _scan(spark: SparkSession, schema: str, *parts: _Part) -> DataFrame:
     return spark.read.schema(schema).parquet(*(part.path for part in parts))
 
 
-def _holding(parts: Iterable[_Part], partitions: set[str | None]) -> list[_Part]:
+def _holding(parts: Iterable[_Part], partitions: Partitions) -> list[_Part]:
     """The parts that may hold rows of any of the partitions."""
-    return [part for part in parts if partitions and part.partition in {None, *partitions}]
+    if partitions is None:
+        return list(parts)
+    wanted = {None, *partitions} if partitions else set()
+    return [part for part in parts if part.partition in wanted]
+
+
+def _greatest(*ids: int | None) -> int | None:
+    return max((value for value in ids if value is not None), default=None)
 
 
 def _given(spark: SparkSession, source: str | None) -> dict:
