@@ -227,6 +227,31 @@ def test_a_row_that_shares_its_id_with_a_loaded_one_is_still_loaded(warehouse_of
     ]
 
 
+def test_landed_and_appended_rows_take_their_ids_from_one_sequence(warehouse_of, tmp_path):
+    # The people are made up. None has a number, so each is given one from their row id.
+    warehouse = warehouse_of()
+    (tmp_path / "files/customer").mkdir(parents=True)
+
+    def land(name):
+        (tmp_path / f"files/customer/{name}.csv").write_text(f"Header\n,{name}\n")
+        loading.land_raw_feeds(warehouse, str(tmp_path / "files"))
+        masters.load_customers(warehouse)
+
+    def append(**row_ids):
+        rows = [staged("customer", row_id=row_ids[name], first_name=name) for name in row_ids]
+        write_rows(path := tmp_path / f"{'-'.join(row_ids)}.parquet", "staged_rows", rows)
+        return loading.append_new_rows(warehouse, "staged_rows", str(path))
+
+    land("Ann")
+    assert append(Bob=1) == 1
+    land("Cy")
+    assert append(Fay=None, Eve=3, Bob=1, Dee=2) == 3
+    assert append(Gus=6, Eve=3) == 1
+    assert tuples(masters.load_customers(warehouse), "customer_no", "first_name") == [
+        (f"CUST-{n}", name) for n, name in enumerate("Ann Bob Cy Dee Eve Fay Gus".split(), 1)
+    ]
+
+
 def test_confirming_an_allocated_order_reserves_nothing_twice(warehouse_of):
     warehouse = warehouse_of(
         order_headers=[{"status": "NEW"}],

@@ -17,6 +17,7 @@ from tillworks.functions.text import (
     parse_integer,
     parse_rounded,
 )
+from tillworks.operators.joins import missing_from
 from tillworks.operators.sequencing import number_rows
 
 # The raw columns that make up each feed's content order.
@@ -27,12 +28,29 @@ CONTENT_ORDER = {
     "fx": ("from_currency", "to_currency", "rate_date"),
 }
 
+# The `submitted_id` of a row that came without an id; null would mean that it kept its own.
+_NO_ID = 2**63 - 1
+
 
 def staged_feed(staged_rows: DataFrame, feed: str) -> DataFrame:
     """The raw rows of one feed, with its text fields as columns."""
     return staged_rows.where(F.col("feed") == feed).select("row_id", "loaded_utc", f"{feed}.*")
 
 
+def admit_rows(stored: DataFrame, offered: DataFrame, last_row_id: int) -> DataFrame:
+    """The offered feed rows that are not stored yet, numbered on from `last_row_id`.
+
+    A row's own id becomes its `submitted_id`, which sets its turn and shows when it is offered
+    again. Rows without an id come last, and are all taken.
+    """
+    known = stored.selectExpr("coalesce(submitted_id, row_id) AS submitted_id")
+    sent = offered.withColumn("submitted_id", F.col("row_id")).drop("row_id")
+    new = missing_from(known, sent.dropna(subset="submitted_id"), ["submitted_id"])
+    unnumbered = sent.where(F.isnull("submitted_id")).withColumn("submitted_id", F.lit(_NO_ID))
+    turn = ["submitted_id", "loaded_utc", F.xxhash64(*sent.columns)]
+    return number_rows(new.unionByName(unnumbered), turn, "row_id", last_row_id)
+
+
 def sequence_feed(raw: DataFrame, feed: str) -> DataFrame:
     """The raw rows with `line_seq`, which counts them from 1 in content order."""
     order = [*map(F.asc_nulls_last, CONTENT_ORDER[feed]), "row_id"]

@@ -13,6 +13,7 @@ from tillworks.functions.dates import moment, utc_now
 from tillworks.functions.verdicts import is_accepted
 from tillworks.operators import assembly, calendar, documents
 from tillworks.operators.config import config_values
+from tillworks.operators.feeds import admit_rows
 from tillworks.operators.joins import missing_from, overlay, union_all
 from tillworks.plans.bookkeeping import (
     TABLE_KEYS,
@@ -37,6 +38,18 @@ log = logging.getLogger(__name__)
 
 FEED_FIELDS = {"order": ORDER_FEED_FIELDS, **STAGED_FEED_FIELDS}
 
+# The feeds whose rows can be appended to each table.
+_FEEDS_IN = {"order_feed": ("order",), "staged_rows": tuple(STAGED_FEED_FIELDS)}
+
+
+def _last_row_id(warehouse: Warehouse, *feeds: str) -> int:
+    """Where the feeds' one sequence of row ids stands, over given, appended and landed rows.
+
+    Loads rely on it: the highest id is the latest word, and a blank customer number is made of it.
+    """
+    tables = [table for table, held in _FEEDS_IN.items() if {*held} & {*feeds}]
+    return warehouse.last_id(*tables, *(f"landed_{feed}" for feed in feeds))
+
 
 def _reported(counts: dict[str, int]) -> dict[str, int]:
     for name, count in counts.items():
@@ -127,9 +140,8 @@ def land_raw_feeds(
     """
 
     def land(feed: str) -> Landing:
-        given = "order_feed" if feed == "order" else "staged_rows"
-        last_id, known = warehouse.last_id(given, f"landed_{feed}"), warehouse.read("landed_files")
-        path = f"{folder}/{feed}"
+        path, known = f"{folder}/{feed}", warehouse.read("landed_files")
+        last_id = _last_row_id(warehouse, feed)
         return land_feed(warehouse.spark, path, FEED_FIELDS[feed], last_id, layout, known)
 
     feeds = [name for name in Folder(warehouse.spark, folder).names("*") if name in FEED_FIELDS]
@@ -155,12 +167,15 @@ def landed_rows(warehouse: Warehouse, feed: str) -> DataFrame:
 def append_new_rows(warehouse: Warehouse, table: str, path: str) -> int:
     """Add Parquet rows, such as new requests, to an input table, and return how many were new.
 
-    A row whose key is already stored is skipped, so the same files can be offered again. Stock
-    movements are refused if one of them has an id that the ledger has given to a request.
+    A row whose key is already stored is skipped, so the same files can be offered again. Feed rows
+    take their `row_id` from the same sequence as landed ones, and keep theirs as `submitted_id`.
     """
     offered = warehouse.spark.read.schema(INPUT_TABLES[table]).parquet(path)
     key = list(TABLE_KEYS.get(table, offered.columns[:1]))
-    new = missing_from(warehouse.read(table), offered, key)
+    if table in _FEEDS_IN:
+        new = admit_rows(warehouse.read(table), offered, _last_row_id(warehouse, *_FEEDS_IN[table]))
+    else:
+        new = missing_from(warehouse.read(table), offered, key)
     if table == "stock_movements":
         if taken := new.join(warehouse.read("stock_ledger"), key, "left_semi").first():
             raise ValueError(f"The stock ledger already has a movement {taken.movement_id}")

@@ -74,11 +74,19 @@ PRICE = """
     price_list_id bigint, currency_code string, effective_from date, effective_to date,
     is_active boolean, unit_price decimal(18,4)"""
 
-# The tables that a warehouse starts from.
+_STAGED_FEEDS = ", ".join(
+    f"{feed} struct<{all_text(names)}>" for feed, names in STAGED_FEED_FIELDS.items()
+)
+
+# The tables that a warehouse starts from. A feed row that was appended later has a `row_id` from
+# the warehouse, and keeps its sender's as `submitted_id`.
 INPUT_TABLES = {
-    "order_feed": f"row_id bigint, {all_text(ORDER_FEED_FIELDS)}, loaded_utc timestamp_ntz",
-    "staged_rows": "row_id bigint, feed string, source_file string, loaded_utc timestamp_ntz, "
-    + ", ".join(f"{feed} struct<{all_text(names)}>" for feed, names in STAGED_FEED_FIELDS.items()),
+    "order_feed": f"""
+        row_id bigint, {all_text(ORDER_FEED_FIELDS)}, loaded_utc timestamp_ntz,
+        submitted_id bigint""",
+    "staged_rows": f"""
+        row_id bigint, feed string, source_file string, loaded_utc timestamp_ntz, {_STAGED_FEEDS},
+        submitted_id bigint""",
     "customers": f"""
         customer_id bigint, customer_no string, first_name string, last_name string, email string,
         phone string, country_code string, status string, merged_into_id bigint,
