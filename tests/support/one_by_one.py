@@ -77,14 +77,18 @@ class Retailer:
         for line in sorted(self.tables["order_lines"], key=lambda line: line["order_line_id"]):
             self.lines[line["order_id"]].append(line)
         self.documents = {}
-        submitted = (row["movement_id"] for row in read_rows(folder, "stock_movements"))
-        self.movement_ids = count(max(submitted, default=0) + 1)
+        self.submitted = read_rows(folder, "stock_movements")
+        self.ledger_ids = count(1)
         self.counters = Counter()
 
-    def apply(self, *actions):
+    def apply(self, *actions, post_movements=False):
         """Apply the requests for some actions, or all of them, and return their outcomes."""
         outcomes = []
+        waiting = self.submitted if post_movements else []
+        waiting.sort(key=lambda row: (row["created_utc"], row["movement_id"]), reverse=True)
         for request in sorted(self.tables["work_requests"], key=lambda row: row["request_id"]):
+            while waiting and waiting[-1]["created_utc"] < request["requested_utc"]:
+                self.post_submitted(waiting.pop())
             if actions and request["action"] not in actions:
                 continue
             self.request = request
@@ -100,6 +104,8 @@ class Retailer:
             except Refused as refusal:
                 outcome["reject_reason"] = str(refusal)
             outcomes.append(outcome)
+        for movement in reversed(waiting):
+            self.post_submitted(movement)
         self.tables["doc_counters"] = [
             {"prefix": p, "counter": n} for p, n in self.counters.items()
         ]
@@ -165,23 +171,35 @@ class Retailer:
         row = self.find("stock_levels", warehouse_id, product_id)
         return row["qty_on_hand"] - row["qty_allocated"] if row else 0
 
-    def move(self, warehouse_id, product_id, kind, qty, unit_cost=None):
+    def post_submitted(self, movement):
+        kind, qty = movement["movement_type"], movement["qty"]
+        if kind in ("RECEIPT", "RETURN", "TRANSFER_IN", "SHIP", "TRANSFER_OUT"):
+            qty = -abs(qty) if kind in ("SHIP", "TRANSFER_OUT") else abs(qty)
+        origin = {name: movement[name] for name in ("created_utc", "ref_id")}
+        origin |= {"submitted_id": movement["movement_id"], "request_id": None}
+        pair = movement["warehouse_id"], movement["product_id"]
+        self.move(*pair, kind, qty, movement["unit_cost"], origin)
+
+    def move(self, warehouse_id, product_id, kind, qty, unit_cost=None, origin=None):
+        origin = origin or {
+            "submitted_id": None,
+            "request_id": self.request["request_id"],
+            "created_utc": self.request["requested_utc"],
+            "ref_id": self.request.get(REFERENCES.get(kind)),
+        }
         row = self.stock(warehouse_id, product_id)
         row["qty_on_hand"] += qty
         self.insert(
             "stock_ledger",
-            movement_id=next(self.movement_ids),
-            ref_id=self.request.get(REFERENCES.get(kind)),
+            ledger_id=next(self.ledger_ids),
             on_hand_after=row["qty_on_hand"],
-            request_id=self.request["request_id"],
             warehouse_id=warehouse_id,
             product_id=product_id,
             movement_type=kind,
             qty=qty,
             unit_cost=first(unit_cost, self.of_product(product_id, "unit_cost")),
-            created_utc=self.request["requested_utc"],
+            **origin,
         )
-        return row
 
     def pay(self, order, method, value, currency, status):
         self.insert(

@@ -17,6 +17,7 @@ from tillworks.sources.tables import read_table
 # The jobs to run, each with the action that it settles; None stands for all actions.
 SCENARIOS = {
     "replay": {None: replay_work_requests},
+    "replay_with_movements": {None: partial(replay_work_requests, post_movements=True)},
     "create": {"CREATE_ORDER": orders.create_orders},
     "add_lines": {"ADD_LINE": orders.add_order_lines},
     "promote": {"APPLY_PROMO": orders.redeem_promotions},
@@ -41,8 +42,9 @@ _ACCOUNT = ["points_balance", "lifetime_points", "tier"]
 def played(request, spark, folders):
     def play(scenario, tables):
         warehouse, model = Warehouse.scratch(spark, folders[tables]), Retailer(folders[tables])
+        apply = partial(model.apply, post_movements=scenario == "replay_with_movements")
         outcomes = [
-            (job(warehouse), model.apply(*filter(None, [action])))
+            (job(warehouse), apply(*filter(None, [action])))
             for action, job in SCENARIOS[scenario].items()
         ]
         return warehouse, model, outcomes

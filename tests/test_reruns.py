@@ -266,7 +266,7 @@ def test_confirming_an_allocated_order_reserves_nothing_twice(warehouse_of):
 
 
 def test_both_ledgers_continue_their_ids_from_job_to_job(warehouse_of, tmp_path):
-    movement = {"movement_id": 40, "movement_type": "ADJUST", "qty": 1}
+    movement = {"movement_id": 2, "movement_type": "ADJUST", "qty": 1}
     warehouse = warehouse_of(
         customers=[{"customer_no": "C"}],
         order_headers=[{"status": "PAID", "subtotal": Decimal(30)}, {"subtotal": Decimal(5)}],
@@ -281,12 +281,15 @@ def test_both_ledgers_continue_their_ids_from_job_to_job(warehouse_of, tmp_path)
     inventory.apply_stock_counts(warehouse)
     inventory.post_stock_movements(warehouse)
     loyalty.post_loyalty(warehouse)
-    assert tuples(warehouse.read("stock_ledger"), "movement_id", "request_id") == [
-        (40, None), (41, 1), (42, 1), (43, 2)
+    assert tuples(warehouse.read("stock_ledger"), "ledger_id", "submitted_id", "request_id") == [
+        (1, None, 1), (2, None, 1), (3, None, 2), (4, 2, None)
     ]
     shown = "loyalty_txn_id", "loyalty_account_id", "points", "balance_after"
     assert tuples(warehouse.read("loyalty_transactions"), *shown) == [(1, 1, 30, 30), (2, 1, 5, 35)]
 
-    write_rows(tmp_path / "new.parquet", "stock_movements", [movement | {"movement_id": 41}])
-    with pytest.raises(ValueError, match="already has a movement 41"):
-        loading.append_new_rows(warehouse, "stock_movements", str(tmp_path / "new.parquet"))
+    # The sender's next id is one that the ledger has already given to a request.
+    write_rows(tmp_path / "new.parquet", "stock_movements", [movement | {"movement_id": 3}])
+    assert loading.append_new_rows(warehouse, "stock_movements", str(tmp_path / "new.parquet")) == 1
+    inventory.post_stock_movements(warehouse)
+    assert tuples(warehouse.read("stock_ledger"), "ledger_id", "submitted_id")[-1] == (5, 3)
+    assert tuples(warehouse.read("stock_levels"), "qty_on_hand") == [(11,)]

@@ -40,6 +40,7 @@ class Fold:
     `changes` gives, for each balance, what a step adds to it when nothing stands in the way. `fits`
     tells from the balances just before a step that this is so. Otherwise the `rule` decides, from
     the columns named in `inputs`; it is shipped by value, so executors need not have this package.
+    The column `request` tells requests apart and puts them in order.
     """
 
     group: str
@@ -48,6 +49,7 @@ class Fold:
     fits: Column
     rule: Rule
     inputs: Sequence[str]
+    request: str = "request_id"
 
     def apply(self, steps: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         """The steps with whether their request was `granted`, and the balances just after it.
@@ -56,11 +58,11 @@ class Fold:
         """
         hopeful = stage(self._as_if_all_fit(steps))
         obstacles = (
-            hopeful.where("NOT _fits").groupBy(self.group).agg(F.min("request_id").alias("_from"))
+            hopeful.where("NOT _fits").groupBy(self.group).agg(F.min(self.request).alias("_from"))
         )
         marked = hopeful.join(stage(obstacles), self.group, "left")
-        contested = marked.where("request_id >= _from").select(steps.columns)
-        settled = marked.where("_from IS NULL OR request_id < _from").select(steps.columns)
+        contested = marked.where(f"{self.request} >= _from").select(steps.columns)
+        settled = marked.where(f"_from IS NULL OR {self.request} < _from").select(steps.columns)
         settled = settled.withColumns(
             self._results() | {name: F.col(name) + change for name, change in self.changes.items()}
         )
@@ -80,7 +82,7 @@ class Fold:
             name: F.expr(f"coalesce(try_cast({name} + {name}_before AS bigint), 0)")
             for name in self.changes
         }
-        summed = totals_before(steps, [self.group, self.account], ["request_id"], **sums)
+        summed = totals_before(steps, [self.group, self.account], [self.request], **sums)
         return summed.withColumns(balances).select(*steps.columns, self.fits.alias("_fits"))
 
     def _results(self) -> dict[str, Column]:
@@ -91,11 +93,12 @@ class Fold:
         in_turn = (
             steps.withColumns(self._results())
             .repartition(self.group)
-            .sortWithinPartitions(self.group, "request_id")
+            .sortWithinPartitions(self.group, self.request)
         )
         for module in {__name__, self.rule.__module__}:
             cloudpickle.register_pickle_by_value(sys.modules[module])
-        arguments = (self.group, self.account, tuple(self.changes), tuple(self.inputs), self.rule)
+        names = self.group, self.request, self.account, tuple(self.changes), tuple(self.inputs)
+        arguments = *names, self.rule
         return in_turn.mapInArrow(
             lambda batches: _take_in_turn(batches, *arguments), in_turn.schema
         )
@@ -104,35 +107,35 @@ class Fold:
         spark, key = steps.sparkSession, [self.group, self.account]
         folder = scratch_path(spark, "fold")
 
-        sizes = steps.groupBy(self.group, "request_id").count()
-        placed = totals_before(sizes, [self.group], ["request_id"], position=F.col("count"))
+        sizes = steps.groupBy(self.group, self.request).count()
+        placed = totals_before(sizes, [self.group], [self.request], position=F.col("count"))
         chunks = stage(placed.withColumn("chunk", F.expr(f"position div {chunk_rows}")))
-        chunked = steps.join(chunks.drop("count", "position"), [self.group, "request_id"])
+        chunked = steps.join(chunks.drop("count", "position"), [self.group, self.request])
         chunked.hint("rebalance", "chunk").write.parquet(f"{folder}/steps", partitionBy="chunk")
         chunked = spark.read.parquet(f"{folder}/steps")
         long_groups = stage(chunks.where("chunk > 0").select(self.group).distinct())
 
-        closing = ["request_id", *key, F.struct(*self.changes).alias("carried")]
+        closing = [self.request, *key, F.struct(*self.changes).alias("carried")]
         opening = {name: F.coalesce(f"carried.{name}", name) for name in self.changes}
         carried = steps.limit(0).select(closing)
         for chunk in range(highest(chunks, "chunk") + 1):
             waiting = chunked.where(F.col("chunk") == chunk)
-            opened = waiting.join(carried.drop("request_id"), key, "left").withColumns(opening)
+            opened = waiting.join(carried.drop(self.request), key, "left").withColumns(opening)
             self._fold(opened.select(steps.columns)).write.parquet(f"{folder}/folded/{chunk}")
             folded = spark.read.parquet(f"{folder}/folded/{chunk}").select(closing)
             unfinished = carried.unionByName(folded.join(long_groups, self.group, "left_semi"))
-            carried = stage(greatest_per_key(unfinished, key, "request_id"))
+            carried = stage(greatest_per_key(unfinished, key, self.request))
         return spark.read.parquet(f"{folder}/folded", recursiveFileLookup=True)
 
 
 def _whole_requests(
-    batches: Iterable[pa.RecordBatch], group: str
+    batches: Iterable[pa.RecordBatch], group: str, request: str
 ) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
     """The batches recut so that none ends inside a request, each with its requests' bounds."""
     rest = []
     for batch in batches:
         batch = pa.concat_batches([*rest, batch])
-        groups, requests = batch[group].to_numpy(), batch["request_id"].to_numpy()
+        groups, requests = batch[group].to_numpy(), batch[request].to_numpy()
         turns = (groups[1:] != groups[:-1]) | (requests[1:] != requests[:-1])
         bounds = [0, *(np.flatnonzero(turns) + 1).tolist()]
         rest = [batch.slice(bounds[-1])]
@@ -145,6 +148,7 @@ def _whole_requests(
 def _take_in_turn(
     batches: Iterable[pa.RecordBatch],
     group: str,
+    request: str,
     account: str,
     balances: Sequence[str],
     inputs: Sequence[str],
@@ -154,7 +158,7 @@ def _take_in_turn(
         return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
 
     current: dict[tuple, list[int]] = {}
-    for batch, bounds in _whole_requests(batches, group):
+    for batch, bounds in _whole_requests(batches, group, request):
         openings = zip(tuples(batch, group, account), tuples(batch, *balances))
         accounts = [current.get(key) or current.setdefault(key, [*own]) for key, own in openings]
         steps, granted, before, after = list(tuples(batch, *inputs)), [], [], []

@@ -6,6 +6,7 @@ Taking the queue one request at a time would not scale, and is not needed:
   confirm, pay, ship or cancel it. Running totals per order find them (`orders`).
 - Stock is contested only within a product, so products are folded side by side (`stock`).
 - A product's cost is that of its latest delivery, which decides no request (`purchases`).
+- Submitted stock movements are never refused, and only need a place in the queue (`submitted`).
 - Journal entries depend on nothing else (`ledger`).
 
 Orders and stock depend on each other: a shortfall puts an order on hold, and an order on hold does

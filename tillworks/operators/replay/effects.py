@@ -74,11 +74,11 @@ def order_effects(
 
 
 def stock_ledger(
-    settled: Settled, restocked: DataFrame, deliveries: DataFrame, products: DataFrame
+    settled: Settled, deliveries: DataFrame, products: DataFrame, *others: DataFrame
 ) -> DataFrame:
-    """All movements that the queue makes."""
+    """All movements of a queue, with their costs; `others` are restocked and submitted ones."""
     uncosted = union_all(
-        fulfilment.shipping_movements(settled.parcels), restocked, manual_movements(settled.steps)
+        fulfilment.shipping_movements(settled.parcels), manual_movements(settled.steps), *others
     )
     costed = at_cost_of_the_time(uncosted, deliveries, products)
     return union_all(costed, receiving.receipt_movements(deliveries))

@@ -101,7 +101,14 @@ def _recosted(rows: DataFrame, inherited: DataFrame) -> DataFrame:
 def at_cost_of_the_time(
     movements: DataFrame, deliveries: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Movements costed as their product's last earlier delivery was, else as the product is."""
-    events = union_all(movements, deliveries.selectExpr("product_id", *_TURN, "unit_cost AS paid"))
-    dated = value_before(events, ["product_id"], _TURN, "paid", "unit_cost")
-    return with_costs(dated.where(F.isnull("paid")).drop("paid"), products)
+    """Movements costed as their product's last earlier delivery was, else as the product is.
+
+    A submitted movement keeps a cost of its own, and comes before the request it is `ahead_of`.
+    """
+    paid = "unit_cost AS paid", "NULL AS unit_cost", "NULL AS ahead_of"
+    events = union_all(movements, deliveries.selectExpr("product_id", *_TURN, *paid))
+    placed = events.withColumn("place", F.coalesce("request_id", "ahead_of"))
+    dated = value_before(placed, ["product_id"], ["place", "turn"], "paid", "last_paid")
+    cost = F.coalesce("unit_cost", "last_paid").alias("unit_cost")
+    costed = dated.where(F.isnull("paid")).select(*movements.drop("unit_cost").columns, cost)
+    return with_costs(costed, products)

@@ -25,10 +25,16 @@ from tillworks.session import stage
 def stock_events(rows: DataFrame, action: str, qty: str) -> DataFrame:
     """Rows of requests as what their action asks of a warehouse and product."""
     return rows.selectExpr(
-        "request_id", "requested_utc", *STOCK_KEY, f"'{action}' AS action", f"{qty} AS qty"
+        "request_id", "requested_utc", *STOCK_KEY, f"'{action}' AS action", f"{qty} AS qty",
+        "bigint(NULL) AS ahead_of",
     )
 
 
+def submitted_events(placed: DataFrame) -> DataFrame:
+    """Submitted movements as events that belong to no request, but go just `ahead_of` one."""
+    return placed.selectExpr(*STOCK_KEY, "'SUBMITTED' AS action", "qty", "ahead_of")
+
+
 def _manual_requests(requests: DataFrame) -> DataFrame:
     """Transfers and counts, with the `reject_reason` of those that are malformed."""
     return union_all(
@@ -48,7 +54,7 @@ def manual_events(requests: DataFrame) -> DataFrame:
 
 # What a step adds to each quantity, unless stock is short or a quantity would fall below 0.
 _USUAL_CHANGES = {
-    "qty_on_hand": "WHEN action IN ('TRANSFER', 'RETURN', 'RECEIVE_PO') THEN qty "
+    "qty_on_hand": "WHEN action IN ('TRANSFER', 'RETURN', 'RECEIVE_PO', 'SUBMITTED') THEN qty "
     "WHEN action = 'SHIP' THEN -qty",
     "qty_allocated": "WHEN action = 'CONFIRM' THEN qty WHEN action IN ('CANCEL', 'SHIP') THEN -qty",
     "qty_on_order": "WHEN action = 'CREATE_PO' THEN qty WHEN action = 'RECEIVE_PO' THEN -qty",
@@ -71,7 +77,7 @@ def _take_effect(accounts: list[list[int]], steps: list[tuple]) -> bool:
     for held, (action, qty) in zip(accounts, steps):
         on_hand, allocated, on_order = held
         match action:
-            case "TRANSFER" | "RETURN":
+            case "TRANSFER" | "RETURN" | "SUBMITTED":
                 on_hand += qty
             case "CONFIRM":
                 allocated += max(min(qty, on_hand - allocated), 0)
@@ -92,18 +98,22 @@ def _take_effect(accounts: list[list[int]], steps: list[tuple]) -> bool:
 def fold_stock(stock: DataFrame, *events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One step per request, warehouse and product, with the quantities just after it.
 
-    A step's `effect` is what a confirmation reserved, or else the change in stock on hand.
+    A step's `effect` is what a confirmation reserved, or else the change in stock on hand. Steps
+    happen by `moment`: the even ones are requests, and each odd one is all that was submitted just
+    ahead of the next.
     """
+    moment = F.expr("coalesce(2 * request_id, 2 * ahead_of - 1) AS moment")
     steps = (
         union_all(*events)
-        .groupBy("request_id", "requested_utc", "action", *STOCK_KEY)
+        .groupBy(moment, "request_id", "requested_utc", "action", *STOCK_KEY)
         .agg(F.sum("qty").alias("qty"))
         .join(stock.select(*STOCK_KEY, *QUANTITIES), STOCK_KEY, "left")
         .fillna(0, QUANTITIES)
     )
     changes = {name: F.expr(f"CASE {_USUAL_CHANGES[name]} ELSE 0 END") for name in QUANTITIES}
     fold = Fold(
-        "product_id", "warehouse_id", changes, F.expr(_IS_USUAL), _take_effect, ["action", "qty"]
+        "product_id", "warehouse_id", changes, F.expr(_IS_USUAL), _take_effect, ["action", "qty"],
+        request="moment",
     )
     reserved, moved = "qty_allocated - qty_allocated_before", "qty_on_hand - qty_on_hand_before"
     return fold.apply(steps, chunk_rows).selectExpr(
@@ -173,7 +183,7 @@ def closing_stock(stock: DataFrame, steps: DataFrame) -> DataFrame:
         steps.where("granted")
         .groupBy(STOCK_KEY)
         .agg(
-            F.max_by(F.struct(QUANTITIES), "request_id").alias("closing"),
+            F.max_by(F.struct(QUANTITIES), "moment").alias("closing"),
             F.expr("max_by(requested_utc, IF(action = 'COUNT', request_id, NULL)) AS counted_utc"),
             F.expr("bool_or(action NOT IN ('CONFIRM', 'CANCEL')) AS needs_row"),
         )

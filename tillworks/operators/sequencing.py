@@ -72,6 +72,13 @@ def value_before(
     return latest.withColumn(name, F.col(f"{name}.value"))
 
 
+def least_before(
+    rows: DataFrame, by: Sequence[str], order: SortOrder, value: str, name: str
+) -> DataFrame:
+    """Add the least `value` among the earlier rows of the same group, if there is one."""
+    return _scan(rows, by, order, {name: F.col(value)}, F.min, F.least)
+
+
 def number_within(rows: DataFrame, by: Sequence[str], order: SortOrder, name: str) -> DataFrame:
     """Add a column that counts each group's rows from 1 in the given order."""
     return totals_before(rows, by, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + 1)

@@ -71,22 +71,33 @@ def movements_from(
 
 
 def number_movements(movements: DataFrame, last_id: int) -> DataFrame:
-    """Give the movements of requests consecutive ids in the order in which they happened."""
-    return number_rows(movements, ["request_id", "turn"], "movement_id", last_id)
+    """Give movements of either origin the next `ledger_id`s, in the order of their posting.
+
+    Those of requests go by request and `turn`. Submitted ones go by time and then by their own id,
+    just before any request that they are placed `ahead_of`.
+    """
+    order = []
+    if "request_id" in movements.columns:
+        place = F.coalesce(*(c for c in ("request_id", "ahead_of") if c in movements.columns))
+        order += [place, F.asc_nulls_first("turn")]
+    if "submitted_id" in movements.columns:
+        order += ["created_utc", "submitted_id"]
+    return number_rows(movements, order, "ledger_id", last_id)
 
 
 def with_running_stock(ledger: DataFrame, opening: DataFrame) -> DataFrame:
     """Add `on_hand_after`: the opening stock plus all movements up to and including each."""
-    moved = totals_before(ledger, STOCK_KEY, ["movement_id"], earlier=F.col("qty"))
+    moved = totals_before(ledger, STOCK_KEY, ["ledger_id"], earlier=F.col("qty"))
     after = or_zero("qty_on_hand") + F.col("earlier") + F.col("qty")
     return moved.join(opening, STOCK_KEY, "left").select(
         *ledger.columns, after.alias("on_hand_after")
     )
 
 
-def sign_and_cost(submitted: DataFrame, products: DataFrame) -> DataFrame:
-    """Submitted movements as the ledger keeps them."""
-    return with_costs(submitted.withColumn("qty", signed_qty()), products)
+def as_ledger_rows(submitted: DataFrame) -> DataFrame:
+    """Submitted movements with their proper signs, and their senders' ids as `submitted_id`."""
+    signed = submitted.withColumn("qty", signed_qty())
+    return signed.withColumnRenamed("movement_id", "submitted_id")
 
 
 def apply_movements(stock: DataFrame, movements: DataFrame) -> DataFrame:

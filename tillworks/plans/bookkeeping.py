@@ -131,9 +131,9 @@ def pending_requests(warehouse: Warehouse, action: str | None = None) -> DataFra
 
 
 def ledger_entries(warehouse: Warehouse, movements: DataFrame) -> Changes:
-    """Add the movements that requests caused to the stock ledger, under the next free ids."""
-    last_id = warehouse.last_id("stock_movements", "stock_ledger")
-    return appends(stock_ledger=number_movements(movements, last_id))
+    """Add movements to the stock ledger, whose ids are its own whatever their origin."""
+    last_id = warehouse.last_id("stock_ledger")
+    return {"stock_ledger": lambda: append(number_movements(movements, last_id))}
 
 
 def settle_requests(

@@ -28,13 +28,14 @@ log = logging.getLogger(__name__)
 
 def post_stock_movements(warehouse: Warehouse) -> DataFrame:
     """Post waiting movements to the ledger and the stock; return their effect per stock row."""
-    opening = warehouse.read("stock_levels")
-    signed = stock.sign_and_cost(pending_movements(warehouse), warehouse.read("products"))
-    with warehouse.together():
-        entries = appends(stock_ledger=signed) | mark_read(warehouse, MOVEMENT_POSTING)
-        posted = warehouse.commit(entries)["stock_ledger"]
-        warehouse.commit(upserts(stock_levels=stock.apply_movements(opening, posted)))
-    return stock.summarize_movements(opening, posted)
+    opening, products = warehouse.read_all("stock_levels", "products")
+    movements = stock.as_ledger_rows(pending_movements(warehouse))
+    written = warehouse.commit(
+        ledger_entries(warehouse, stock.with_costs(movements, products))
+        | upserts(stock_levels=stock.apply_movements(opening, movements))
+        | mark_read(warehouse, MOVEMENT_POSTING)
+    )
+    return stock.summarize_movements(opening, written["stock_ledger"])
 
 
 def allocate_stock(warehouse: Warehouse) -> DataFrame:

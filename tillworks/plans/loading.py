@@ -176,9 +176,6 @@ def append_new_rows(warehouse: Warehouse, table: str, path: str) -> int:
         new = admit_rows(warehouse.read(table), offered, _last_row_id(warehouse, *_FEEDS_IN[table]))
     else:
         new = missing_from(warehouse.read(table), offered, key)
-    if table == "stock_movements":
-        if taken := new.join(warehouse.read("stock_ledger"), key, "left_semi").first():
-            raise ValueError(f"The stock ledger already has a movement {taken.movement_id}")
     return _reported(warehouse.commit(appends(**{table: new})).counts)[table]
 
 

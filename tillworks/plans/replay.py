@@ -15,13 +15,17 @@ from tillworks.operators.replay.ledger import replay_journals
 from tillworks.operators.replay.orders import OrderQueue, requests_on_orders
 from tillworks.operators.replay.purchases import replay_purchases
 from tillworks.operators.replay.settle import settle
+from tillworks.operators.replay.submitted import place_movements
 from tillworks.operators.stock import is_large_variance
 from tillworks.plans.bookkeeping import (
     ACTIONS,
+    MOVEMENT_POSTING,
     REPLAY,
     appends,
     last_counter,
     ledger_entries,
+    mark_read,
+    pending_movements,
     pending_requests,
     settle_requests,
     upserts,
@@ -34,7 +38,10 @@ from tillworks.sources.warehouse import Warehouse
 
 
 def replay_work_requests(
-    warehouse: Warehouse, settings: Settings = DEFAULTS, chunk_rows: int = CHUNK_ROWS
+    warehouse: Warehouse,
+    settings: Settings = DEFAULTS,
+    chunk_rows: int = CHUNK_ROWS,
+    post_movements: bool = False,
 ) -> DataFrame:
     """Apply all waiting requests as if one at a time, in `request_id` order, in a single commit.
 
@@ -42,26 +49,34 @@ def replay_work_requests(
     them, so one queue can open, fill, confirm, pay and ship an order. Returns each request's
     `reject_reason`, or else the order it acted on, that order's status afterwards, and the number
     of any document it raised.
+
+    With `post_movements`, each waiting stock movement is posted just before the first request that
+    was made after it, so that confirmations, transfers and counts see both.
     """
     requests = stage(pending_requests(warehouse))
     levels, products, payments = warehouse.read_all("stock_levels", "products", "payments")
     journals = warehouse.read_all("journals", "journal_lines")
     purchases = warehouse.read_all("purchase_orders", "purchase_order_lines")
-    (opened, queue), ledger, buying = in_parallel(
+    (opened, queue), ledger, buying, submitted = in_parallel(
         warehouse.spark,
         lambda: _open_orders(warehouse, requests, settings),
         lambda: replay_journals(requests, *journals, last_counter(warehouse, "JNL"), settings),
         lambda: replay_purchases(
             requests, *purchases, products, levels, last_counter(warehouse, "PO"), settings
         ),
+        lambda: [place_movements(pending_movements(warehouse), requests)] if post_movements else [],
+    )
+    other_events = union_all(
+        stock.manual_events(requests), buying.stock_events, *map(stock.submitted_events, submitted)
     )
-    other_events = union_all(stock.manual_events(requests), buying.stock_events)
     settled = settle(queue, levels, warehouse.read("allocations"), other_events, chunk_rows)
 
     last_ids = warehouse.last_id("payments"), last_counter(warehouse, "RMA")
     sales = effects.order_effects(queue, settled, payments, *last_ids, settings)
     redemptions = redemptions_of(settled.history.claims)
-    movements = effects.stock_ledger(settled, sales.returns.movements, buying.deliveries, products)
+    movements = effects.stock_ledger(
+        settled, buying.deliveries, products, sales.returns.movements, *submitted
+    )
     changes = upserts(
         order_headers=overlay(opened.orders, sales.orders, "order_id"),
         order_lines=sales.lines,
@@ -83,12 +98,9 @@ def replay_work_requests(
         stock_count_alerts=stock.counts(settled.steps).where(is_large_variance(settings)),
         journal_lines=ledger.lines,
     )
-    for entries in in_parallel(
-        warehouse.spark,
-        lambda: ledger_entries(warehouse, movements),
-        lambda: points_changes(warehouse, sales.points),
-    ):
-        changes |= entries
+    changes |= ledger_entries(warehouse, movements) | points_changes(warehouse, sales.points)
+    if post_movements:
+        changes |= mark_read(warehouse, MOVEMENT_POSTING)
 
     unknown = requests.where(~F.col("action").isin(*ACTIONS))
     decided = union_all(

@@ -32,16 +32,23 @@ def replay_work_requests(spark: SparkSession, folder: str) -> DataFrame:
     return replay.replay_work_requests(Warehouse.scratch(spark, folder))
 
 
+def _replayed_ledger(warehouse: Warehouse, post_movements: bool) -> DataFrame:
+    opening = warehouse.read("stock_levels")
+    replay.replay_work_requests(warehouse, post_movements=post_movements)
+    return with_running_stock(warehouse.read("stock_ledger").drop("ref_id"), opening)
+
+
 def request_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The movements that the whole queue posts, with their ids, costs and the stock after each."""
+    """The movements that the queue alone posts, numbered to follow on from the submitted ones."""
     warehouse = Warehouse.scratch(spark, folder)
-    opening = warehouse.read("stock_levels")
-    replay.replay_work_requests(warehouse)
-    ledger = warehouse.read("stock_ledger").select(
-        "movement_id", "request_id", "created_utc", "warehouse_id", "product_id",
-        "movement_type", "qty", "ref_type", "unit_cost",
-    )
-    return with_running_stock(ledger, opening)
+    movement_id = F.col("ledger_id") + warehouse.last_id("stock_movements")
+    ledger = _replayed_ledger(warehouse, post_movements=False)
+    return ledger.select(movement_id.alias("movement_id"), "*").drop("ledger_id", "submitted_id")
+
+
+def unified_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Submitted movements and those of the queue in one sequence, with the stock after each."""
+    return _replayed_ledger(Warehouse.scratch(spark, folder), post_movements=True)
 
 
 def refresh_reports(spark: SparkSession, folder: str, day: date = BUSINESS_DATE) -> DataFrame:

@@ -33,6 +33,7 @@ BY_ID = {
     "purchase_order_lines": "purchase_order_id",
     "purchase_orders": "purchase_order_id",
     "stock_balances": "product_id",
+    "stock_ledger": "ledger_id",
     "stock_levels": "product_id",
 }
 IDS_PER_BLOCK = 1_000_000

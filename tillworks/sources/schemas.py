@@ -166,7 +166,10 @@ WORKING_TABLES = {
     "redemptions": """
         promotion_id bigint, order_id bigint, request_id bigint, discount_applied decimal(18,4),
         redeemed_utc timestamp_ntz""",
-    "stock_ledger": INPUT_TABLES["stock_movements"] + ", request_id bigint",
+    "stock_ledger": """
+        ledger_id bigint, submitted_id bigint, request_id bigint, created_utc timestamp_ntz,
+        warehouse_id bigint, product_id bigint, movement_type string, qty bigint, ref_type string,
+        ref_id bigint, unit_cost decimal(18,4)""",
     "purchase_orders": """
         purchase_order_id bigint, po_number string, supplier_id bigint, warehouse_id bigint,
         status string, order_date date, expected_date date, currency_code string,
