@@ -2,15 +2,28 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.one_by_one import tier
+from tests.support.sessions import configured
 from tests.support.tables import assert_same_rows, read_rows, run_sql, tuples, write_tables
 from tillworks import Warehouse
 from tillworks.operators import duplicates
-from tillworks.plans import masters
-from tillworks.queries.masters_sql import FIND_DUPLICATE_CUSTOMERS
+from tillworks.plans import merging, orders
+from tillworks.plans.bookkeeping import all_addresses, appends
+from tillworks.queries.feeds_sql import CLEAN_CUSTOMER_FEED
+from tillworks.queries.loyalty_sql import POST_LOYALTY
+from tillworks.queries.masters_sql import FIND_DUPLICATE_CUSTOMERS, LOAD_CUSTOMERS
+
+RUN_TIME = datetime(2021, 7, 1, 2)
+
+LAST_FED = f"""
+SELECT coalesce(f.customer_no, 'CUST-' || row_id), max(s.loaded_utc)
+FROM ({CLEAN_CUSTOMER_FEED}) f JOIN staged_rows s USING (row_id) GROUP BY 1
+"""
 
 
 class People:
@@ -19,11 +32,21 @@ class People:
     def __init__(self, folder):
         self.by_id = {row["customer_id"]: row for row in read_rows(folder, "customers")}
         self.orders = Counter(row["customer_id"] for row in read_rows(folder, "order_headers"))
+        self.postings = Counter()
+
+    def written(self, folder, **others):
+        return write_tables(folder, customers=self.by_id.values(), **others)
+
+    def touch(self, person, when):
+        times = when, person["created_utc"], person["modified_utc"]
+        person["modified_utc"] = max(filter(None, times))
 
-    def merge(self, source_id, target_id):
+    def merge(self, source_id, target_id, when):
         source, target = self.by_id.get(source_id, {}), self.by_id[target_id]
         if source:
             self.orders[target_id] += self.orders.pop(source_id, 0)
+            self.postings[target_id] += self.postings.pop(source_id, 0)
+            self.touch(source, when)
         moved = [{} for _ in source.get("addresses") or []]
         target["addresses"] = (target["addresses"] or []) + moved
         source.update(status="MERGED", merged_into_id=target_id, addresses=[])
@@ -49,28 +72,28 @@ class People:
         return customer_id, person["status"], person["merged_into_id"], *self.holdings(customer_id)
 
 
-def merged_one_by_one(folder):
+def merged_one_by_one(folder, people):
     """What each source and target holds after applying the pairs in (target, source) order."""
-    people, involved = People(folder), set()
+    involved = set()
     pairs = run_sql(folder, FIND_DUPLICATE_CUSTOMERS)[1]
     for target_id, source_id in sorted((target, source) for source, target, *_ in pairs):
         if "MERGED" not in (people.by_id[source_id]["status"], people.by_id[target_id]["status"]):
             involved |= {source_id, target_id}
-            people.merge(source_id, target_id)
+            people.merge(source_id, target_id, RUN_TIME)
     return map(people.described, involved)
 
 
-def requested_one_by_one(folder):
+def requested_one_by_one(folder, people):
     """The outcome of each merge request, and every customer afterwards."""
-    people, went_to, accepted, outcomes = People(folder), {}, [], []
+    went_to, accepted, outcomes = {}, [], []
     for request in sorted(read_rows(folder, "merge_requests"), key=lambda row: row["request_id"]):
-        number, source, target, _ = request.values()
+        number, source, target, when = request.values()
         if source == target is not None:
             outcomes.append((number, "Cannot merge a customer into itself", *[None] * 8))
         elif people.by_id.get(target, {}).get("status") != "ACTIVE":
             outcomes.append((number, "Target customer missing or not active", *[None] * 8))
         else:
-            people.merge(source, target)
+            people.merge(source, target, when)
             went_to.setdefault(source, target)
             accepted.append((number, source, target))
     for number, source, survivor in accepted:
@@ -86,12 +109,12 @@ def test_merges_match_a_loop_and_conserve_what_customers_hold(spark, folders, ta
     warehouse = Warehouse.scratch(spark, folders[tables])
 
     def holdings():
-        sums = ("count(*)", "sum(array_size(addresses))", "sum(loyalty.points_balance)")
-        return tuples(warehouse.read("customers"), *sums), warehouse.read("order_headers").count()
+        people = tuples(warehouse.read("customers"), "count(*)", "sum(loyalty.points_balance)")
+        return people, all_addresses(warehouse).count(), warehouse.read("order_headers").count()
 
     before = holdings()
-    result = masters.fix_duplicate_customers(warehouse)
-    assert_same_rows(result.collect(), merged_one_by_one(folders[tables]))
+    result = merging.fix_duplicate_customers(warehouse)
+    assert_same_rows(result.collect(), merged_one_by_one(folders[tables], People(folders[tables])))
     assert holdings() == before
 
 
@@ -102,7 +125,7 @@ def test_a_chain_of_duplicates_merges_in_twos_and_what_if_changes_nothing(wareho
             for n in range(1, 21)
         ]
     )
-    pairs = masters.fix_duplicate_customers(warehouse, what_if=True)
+    pairs = merging.fix_duplicate_customers(warehouse, what_if=True)
     assert tuples(pairs) == [(n + 1, n) for n in range(1, 21, 2)]
     assert not (tmp_path / "out").exists()
 
@@ -110,17 +133,39 @@ def test_a_chain_of_duplicates_merges_in_twos_and_what_if_changes_nothing(wareho
     assert tuples(cautious) == [(n + 1, n, True, False) for n in range(1, 21, 2)]
 
 
-@pytest.mark.parametrize("copies", [3, 1500])
-def test_the_survivor_lists_every_address_however_many_move(warehouse_of, copies):
+def test_addresses_become_rows_and_later_orders_ship_to_the_survivors_default(warehouse_of):
+    def person(number, email, address_id):
+        address = {"address_id": address_id, "address_type": "SHIP", "is_default": True}
+        return {"customer_no": number, "email": f"{email}@x.invalid", "addresses": [address]}
+
     warehouse = warehouse_of(
-        customers=[
-            {"customer_no": str(n), "email": "none@x.invalid", "addresses": [{"address_id": n}]}
-            for n in range(copies)
-        ]
+        customers=[person("A", "same", 9), person("B", "same", 4), person("C", "other", 7)],
+        work_requests=[{"action": "CREATE_ORDER", "customer_id": n} for n in (1, 3)],
+    )
+    merging.fix_duplicate_customers(warehouse)
+    assert tuples(warehouse.read("addresses"), "customer_id", "address_id", "is_default") == [
+        (1, 4, False), (1, 9, True), (3, 7, True)
+    ]
+    assert tuples(warehouse.read("customers"), "count(addresses)") == [(0,)]
+    assert tuples(orders.create_orders(warehouse), "ship_address_id") == [(7,), (9,)]
+
+
+def test_a_million_addresses_move_to_one_survivor_through_many_tasks(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    kind = warehouse.read("customers").schema["addresses"].dataType.elementType
+    crowd = spark.range(1_000).select(
+        F.expr("id * 5000 AS customer_id"),
+        F.lit("none@x.invalid").alias("email"),
+        F.lit("ACTIVE").alias("status"),
+        F.array_repeat(F.from_json(F.lit('{"is_default": true}'), kind), 1_000).alias("addresses"),
     )
-    masters.fix_duplicate_customers(warehouse)
-    listed = warehouse.read("customers").where("size(addresses) > 0")
-    assert tuples(listed, "customer_id", "addresses.address_id") == [(1, list(range(copies)))]
+    warehouse.commit(appends(customers=crowd))
+    with configured(spark, {"spark.sql.codegen.wholeStage": "true"}):
+        merging.fix_duplicate_customers(warehouse)
+
+    stored = warehouse.read("addresses")
+    assert tuples(stored, "count_if(customer_id = 0)", "count_if(is_default)") == [(10**6, 1_000)]
+    assert tuples(stored.groupBy("_metadata.file_name").count(), "max(count) < 500000") == [(True,)]
 
 
 @pytest.fixture(scope="module")
@@ -141,7 +186,52 @@ def tangled(spark, tmp_path_factory):
 def test_hand_picked_merges_match_a_loop(spark, folders, tangled, tables):
     folder = folders.get(tables, tangled)
     warehouse = Warehouse.scratch(spark, folder)
-    outcomes, everyone = requested_one_by_one(folder)
-    assert_same_rows(masters.merge_customers(warehouse).collect(), outcomes)
-    stored = duplicates.describe_customers(*warehouse.read_all("customers", "order_headers"))
+    outcomes, everyone = requested_one_by_one(folder, People(folder))
+    assert_same_rows(merging.merge_customers(warehouse).collect(), outcomes)
+    stored = merging.describe_customers(warehouse, warehouse.read("customers"))
     assert_same_rows(stored.collect(), everyone)
+
+
+def maintained_step_by_step(folder, scratch):
+    """Every customer's standing, with the load and the points from SQL and merges one by one."""
+    people, last_fed = People(folder), dict(run_sql(folder, LAST_FED)[1])
+    blank = dict.fromkeys(next(iter(people.by_id.values())))
+    columns, loaded = run_sql(folder, LOAD_CUSTOMERS)
+    for row in (dict(zip(columns, row)) for row in loaded):
+        person = people.by_id.setdefault(row["customer_id"], dict(blank))
+        person.update(row)
+        people.touch(person, last_fed.get(row["customer_no"]))
+
+    sales = {name: read_rows(folder, name) for name in ("order_headers", "payments")}
+    posted = run_sql(people.written(scratch / "loaded", **sales), POST_LOYALTY)[1]
+    for customer_id, _, count, *account in posted:
+        people.postings[customer_id] = count
+        fields = "points_balance", "lifetime_points", "tier"
+        people.by_id[customer_id]["loyalty"] = dict(zip(fields, account))
+
+    requested_one_by_one(folder, people)
+    merged_one_by_one(people.written(scratch / "merged"), people)
+    for customer_id, person in people.by_id.items():
+        *counts, balance, _, own_tier = people.holdings(customer_id)
+        balance, count = person["loyalty"] and (balance or 0), people.postings[customer_id]
+        facts = map(person.get, ("customer_no", "status", "merged_into_id", "modified_utc"))
+        yield customer_id, *facts, *counts, count, balance, own_tier, balance if count else None
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_maintenance_matches_its_steps_and_keeps_the_ledger_running(
+    spark, folders, tables, tmp_path
+):
+    warehouse = Warehouse.scratch(spark, folders[tables])
+    standing = merging.maintain_customers(warehouse, RUN_TIME).collect()
+    assert_same_rows(standing, maintained_step_by_step(folders[tables], tmp_path))
+
+    people = warehouse.read("customers")
+    accounts = dict(tuples(people, "customer_id", "loyalty.loyalty_account_id"))
+    ledger, balances = sorted(warehouse.read("loyalty_transactions").collect()), {}
+    assert [row.loyalty_txn_id for row in ledger] == list(range(1, len(ledger) + 1))
+    for row in ledger:
+        before = row.balance_after - row.points
+        assert balances.get(row.customer_id, before) == before
+        assert row.loyalty_account_id == accounts[row.customer_id]
+        balances[row.customer_id] = row.balance_after

@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +21,7 @@ from tillworks.plans import (
     loyalty,
     marts,
     masters,
+    merging,
     nightly,
     orders,
     replay,
@@ -49,8 +50,9 @@ JOBS: Sequence[Callable] = (
     masters.load_customers,
     masters.load_products,
     masters.audit_customer_load_parity,
-    masters.fix_duplicate_customers,
-    masters.merge_customers,
+    merging.fix_duplicate_customers,
+    merging.merge_customers,
+    merging.maintain_customers,
     orders.import_orders,
     orders.create_orders,
     orders.add_order_lines,
@@ -106,6 +108,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     date: _DAY,
     date | None: _DAY,
+    datetime | None: {"type": datetime.fromisoformat, "help": "a time in UTC; default: now"},
     Dates: _DAY | {"nargs": "+", "help": "default: every date in the data"},
     int | None: {"type": int},
     bool: {"action": argparse.BooleanOptionalAction},

@@ -1,26 +1,38 @@
-"""Customer addresses, which are a list on the customer's row however many there are."""
+"""Customer addresses as rows of their own, so that no customer's row has to hold all of theirs.
 
-from pyspark.sql import Column, DataFrame
+Input tables list addresses on the customer. An address row is keyed by where it was first listed,
+which a merge does not change. So the addresses that one survivor gathers stay spread out, in the
+partitions of the customers that they came from.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.verdicts import is_true
 
+ADDRESS_KEY = ("first_customer_id", "list_position")
+
 
-def list_addresses(addresses: DataFrame) -> DataFrame:
-    """Turn address rows into one sorted list of `addresses` per customer."""
-    fields = F.struct(*addresses.drop("customer_id").columns)
-    listed = F.sort_array(F.collect_list(fields)).alias("addresses")
-    return addresses.groupBy("customer_id").agg(listed)
+def listed_addresses(customers: DataFrame) -> DataFrame:
+    """A row for each entry of the customers' `addresses` lists, null entries included."""
+    entries = customers.select("customer_id", F.posexplode("addresses"))
+    return entries.selectExpr(
+        "customer_id AS first_customer_id", "pos AS list_position", "customer_id", "col.*"
+    )
 
 
-def default_ship_address() -> Column:
-    """The id of the customer's first shipping address, defaults first and then by id."""
+def default_ship_addresses(addresses: DataFrame) -> DataFrame:
+    """Each customer's `default_address_id`: a shipping address, defaults first and then by id."""
+    usable = addresses.where("address_type = 'SHIP' AND address_id IS NOT NULL")
+    preferred = F.min(F.when(is_true("is_default"), F.col("address_id")))
+    return usable.groupBy("customer_id").agg(
+        F.coalesce(preferred, F.min("address_id")).alias("default_address_id")
+    )
 
-    def rank(address: Column) -> Column:
-        ships = (address["address_type"] == "SHIP") & address["address_id"].isNotNull()
-        is_spare = ~is_true(address["is_default"])
-        return F.when(
-            ships, F.struct(is_spare.alias("is_spare"), address["address_id"].alias("id"))
-        )
 
-    return F.array_min(F.transform("addresses", rank))["id"]
+def address_counts(addresses: DataFrame) -> DataFrame:
+    """How many addresses each customer has, and how many of them are defaults."""
+    return addresses.groupBy("customer_id").agg(
+        F.count("*").alias("address_count"),
+        F.count_if("is_default").alias("default_address_count"),
+    )

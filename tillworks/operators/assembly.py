@@ -6,7 +6,6 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillworks.functions.money import or_zero
 from tillworks.functions.verdicts import first_reason, is_missing
-from tillworks.operators.addresses import list_addresses
 from tillworks.operators.joins import join_summary
 from tillworks.sources.schemas import ADDRESS, LOYALTY, PRICE
 
@@ -30,9 +29,8 @@ def assemble_customers(
     customers: DataFrame, addresses: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """Customers with their addresses and the loyalty account that has the lowest id."""
-    lists = list_addresses(
-        addresses.select("customer_id", *_names(ADDRESS)).dropna(subset="customer_id")
-    )
+    listed = F.sort_array(F.collect_list(F.struct(_names(ADDRESS)))).alias("addresses")
+    lists = addresses.dropna(subset="customer_id").groupBy("customer_id").agg(listed)
     loyalty = accounts.groupBy("customer_id").agg(F.min(F.struct(_names(LOYALTY))).alias("loyalty"))
     return customers.join(lists, "customer_id", "left").join(loyalty, "customer_id", "left")
 

@@ -4,7 +4,7 @@ There are two loads. The operational one upserts: it corrects stored customers a
 their details. The analytical one only inserts, so that history is reported as it was stored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.geography import (
@@ -16,13 +16,17 @@ from tillworks.functions.geography import (
 from tillworks.functions.verdicts import first_reason
 from tillworks.operators.joins import union_all
 from tillworks.operators.masters import identify_inserts, unseen_members
-from tillworks.operators.sequencing import highest
 from tillworks.settings import DEFAULTS, Settings
 
 DETAILS = ["first_name", "last_name", "email", "phone", "country_code"]
 PROFILE = ["customer_no", "customer_id", *DETAILS, "status"]
 
 
+def modified_at(*times: str) -> Column:
+    """A customer's `modified_utc` after changes at these times. It never goes back."""
+    return F.greatest("created_utc", "modified_utc", *times)
+
+
 def fed_details(feed: DataFrame) -> DataFrame:
     """Normalized details from a cleaned feed, in the form that `latest_details` combines.
 
@@ -42,6 +46,7 @@ def fed_details(feed: DataFrame) -> DataFrame:
         "row_id AS first_row_id",
         "row_id AS last_row_id",
         "loaded_utc AS first_loaded_utc",
+        "loaded_utc AS last_loaded_utc",
         "1L AS feed_rows",
     )
 
@@ -57,32 +62,32 @@ def latest_details(details: DataFrame) -> DataFrame:
         F.min("first_row_id").alias("first_row_id"),
         F.max("last_row_id").alias("last_row_id"),
         F.min("first_loaded_utc").alias("first_loaded_utc"),
+        F.max("last_loaded_utc").alias("last_loaded_utc"),
         F.sum("feed_rows").alias("feed_rows"),
     )
 
 
 def _overlaid(customers: DataFrame, latest: DataFrame, how: str) -> DataFrame:
-    fed = latest.select(
-        "customer_no", F.struct(*DETAILS).alias("fed"), "first_row_id", "first_loaded_utc"
-    )
+    details = F.struct(*DETAILS, "first_loaded_utc", "last_loaded_utc")
+    fed = latest.select("customer_no", details.alias("fed"), "first_row_id")
     merged = fed.join(customers, "customer_no", how).withColumns(
         {
             **{name: F.coalesce(f"fed.{name}", name) for name in DETAILS},
             "status": F.coalesce("status", F.lit("ACTIVE")),
-            "created_utc": F.coalesce("created_utc", "first_loaded_utc"),
+            "created_utc": F.coalesce("created_utc", "fed.first_loaded_utc"),
+            "modified_utc": modified_at("fed.last_loaded_utc"),
         }
     )
-    return merged.drop("fed", "first_loaded_utc")
+    return merged.drop("fed")
 
 
-def upsert_customers(customers: DataFrame, latest: DataFrame) -> DataFrame:
+def upsert_customers(customers: DataFrame, latest: DataFrame, last_id: int) -> DataFrame:
     """The customers that `latest_details` changes or adds, each with its `load_action`.
 
     Stored customers keep their id, status, addresses, loyalty account and merge link. New ones
-    are numbered in the order in which they first appeared.
+    are numbered on from `last_id` in the order in which they first appeared.
     """
     merged = _overlaid(customers, latest, "left")
-    last_id = highest(customers, "customer_id")
     return identify_inserts(merged, "customer_id", "first_row_id", last_id).drop("first_row_id")
 
 

@@ -9,13 +9,15 @@ from tillworks.functions.money import or_zero
 from tillworks.functions.retail import has_status
 from tillworks.functions.text import folded
 from tillworks.functions.verdicts import first_reason, is_accepted, outcome
-from tillworks.operators.addresses import list_addresses
+from tillworks.operators.addresses import address_counts
 from tillworks.operators.chains import follow_links, totals_upstream
+from tillworks.operators.customers import modified_at
 from tillworks.operators.joins import join_summary, matching, union_all
 from tillworks.operators.loyalty import credit_accounts
 from tillworks.session import in_parallel, materialize, stage
 
-_MERGE = ["request_id", "source_id", "target_id"]
+_MERGE = ["request_id", "source_id", "target_id", "requested_utc"]
+_HOLDINGS = ["order_count", "address_count", "default_address_count"]
 
 
 def find_duplicates(customers: DataFrame, require_phone: bool = False) -> DataFrame:
@@ -140,6 +142,18 @@ def reassigned(rows: DataFrame, survivors: DataFrame) -> DataFrame:
     return moved.withColumn("customer_id", F.col("survivor_id")).drop("survivor_id")
 
 
+def under_survivors(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    """All the rows, with those of merged customers now belonging to their survivors."""
+    owner = F.coalesce("survivor_id", "customer_id")
+    marked = rows.join(survivors, "customer_id", "left")
+    return marked.withColumn("customer_id", owner).drop("survivor_id")
+
+
+def moved_addresses(addresses: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The addresses of merged customers under their survivors, whose defaults stay the defaults."""
+    return reassigned(addresses, survivors).withColumn("is_default", F.lit(False))
+
+
 class Merger(NamedTuple):
     """The source and target customers afterwards, and the `survivor_id` of each source."""
 
@@ -148,15 +162,16 @@ class Merger(NamedTuple):
 
 
 def merge_customers(customers: DataFrame, merges: DataFrame) -> Merger:
-    """Apply accepted merges, moving addresses and loyalty points along any chain of them.
+    """Apply accepted merges to the customers, moving loyalty points along any chain of them.
 
     All that a source holds moves with its first merge; later ones only re-point it, and an unknown
-    source moves nothing. Moved addresses stop being defaults. Every target is enrolled if need be
-    and re-tiered. A source keeps its emptied account and the tier that it had when it left.
+    source moves nothing. Every target is enrolled if need be and re-tiered. A source keeps its
+    emptied account and the tier that it had when it left, and counts as modified by each merge.
     """
     fates = merges.groupBy(F.col("source_id").alias("customer_id")).agg(
         F.min_by("target_id", "request_id").alias("next"),
         F.max_by("target_id", "request_id").alias("last_target"),
+        F.max("requested_utc").alias("merged_utc"),
     )
     targets = merges.selectExpr("target_id AS customer_id", "true AS is_target").distinct()
     involved = stage(
@@ -170,8 +185,6 @@ def merge_customers(customers: DataFrame, merges: DataFrame) -> Merger:
     survivors = walks.selectExpr("node AS customer_id", "end AS survivor_id")
 
     moving = reassigned(involved, survivors)
-    addresses = moving.select("customer_id", F.inline("addresses"))
-    gained = list_addresses(addresses.withColumn("is_default", F.lit(False)))
     balances = moving.groupBy("customer_id").agg(F.sum("loyalty.points_balance").alias("points"))
     credited = credit_accounts(
         involved.where("is_target")
@@ -191,32 +204,45 @@ def merge_customers(customers: DataFrame, merges: DataFrame) -> Merger:
         {
             "status": F.lit("MERGED"),
             "merged_into_id": F.col("last_target"),
-            "addresses": F.slice("addresses", 1, 0),
+            "modified_utc": modified_at("merged_utc"),
             "loyalty": emptied,
         }
     )
-    surviving = (
-        everyone.where(F.isnull("next"))
-        .join(gained.toDF("customer_id", "gained"), "customer_id", "left")
-        .withColumn("addresses", F.coalesce(F.concat("addresses", "gained"), "addresses", "gained"))
-    )
+    surviving = everyone.where(F.isnull("next"))
     return Merger(union_all(surviving, retired).select(customers.columns), survivors)
 
 
-def describe_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def _with_holdings(customers: DataFrame, orders: DataFrame, addresses: DataFrame) -> DataFrame:
+    order_counts = orders.groupBy("customer_id").agg(F.count("*").alias("order_count"))
+    counted = customers.join(order_counts, "customer_id", "left")
+    return counted.join(address_counts(addresses), "customer_id", "left").fillna(0, _HOLDINGS)
+
+
+def describe_customers(customers: DataFrame, orders: DataFrame, addresses: DataFrame) -> DataFrame:
     """What each customer holds: orders, addresses and points. Used to review a merge."""
-    order_counts = orders.groupBy("customer_id").agg(F.count("*").alias("orders"))
-    defaults = F.array_size(F.filter("addresses", lambda address: address["is_default"]))
-    return customers.join(order_counts, "customer_id", "left").select(
-        "customer_id",
-        "status",
-        "merged_into_id",
-        or_zero("orders").alias("order_count"),
-        or_zero(F.array_size("addresses")).cast("bigint").alias("address_count"),
-        or_zero(defaults).cast("bigint").alias("default_address_count"),
-        "loyalty.points_balance",
-        "loyalty.lifetime_points",
-        "loyalty.tier",
+    return _with_holdings(customers, orders, addresses).select(
+        "customer_id", "status", "merged_into_id", *_HOLDINGS,
+        "loyalty.points_balance", "loyalty.lifetime_points", "loyalty.tier",
+    )
+
+
+def customer_standing(
+    customers: DataFrame, orders: DataFrame, ledger: DataFrame, addresses: DataFrame
+) -> DataFrame:
+    """Each customer's last change and holdings, with the account's and the ledger's balance."""
+    postings = ledger.groupBy("customer_id").agg(
+        F.count("*").alias("txn_count"),
+        F.max_by("balance_after", "loyalty_txn_id").alias("last_balance_after"),
+    )
+    balance = F.when(F.isnotnull("loyalty"), or_zero("loyalty.points_balance"))
+    standing = _with_holdings(customers, orders, addresses).join(postings, "customer_id", "left")
+    return standing.select(
+        *("customer_id", "customer_no", "status", "merged_into_id"),
+        modified_at().alias("modified_utc"),
+        *_HOLDINGS,
+        or_zero("txn_count").alias("txn_count"),
+        balance.alias("points_balance"),
+        *("loyalty.tier", "last_balance_after"),
     )
 
 

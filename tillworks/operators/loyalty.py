@@ -137,6 +137,17 @@ def post_points(customers: DataFrame, postings: DataFrame, last_txn_id: int) ->
     return PointsPosting(holders, running.withColumn("balance_after", balance))
 
 
+def restate_ledger(ledger: DataFrame, holders: DataFrame) -> DataFrame:
+    """The holders' transactions under their accounts, with balances that run up to the accounts'.
+
+    Points that came without a transaction, as with a merged account, count as the opening balance.
+    """
+    accounts = holders.select("customer_id", "loyalty.loyalty_account_id", "loyalty.points_balance")
+    own = ledger.drop("loyalty_account_id").join(accounts, "customer_id")
+    backwards = totals_before(own, ["customer_id"], [F.desc("loyalty_txn_id")], later=own["points"])
+    return backwards.withColumn("balance_after", F.expr("points_balance - later"))
+
+
 def enroll_and_retier(customers: DataFrame) -> DataFrame:
     """The customers given an account or a new tier, with their `change` and `old_tier`."""
     due = tier_for(or_zero("loyalty.lifetime_points"))

@@ -9,7 +9,7 @@ from tillworks.functions.geography import home_currency, tax_rate
 from tillworks.functions.money import money, or_zero
 from tillworks.functions.retail import has_status, order_day
 from tillworks.functions.verdicts import first_reason, is_accepted, outcome
-from tillworks.operators.addresses import default_ship_address
+from tillworks.operators.addresses import default_ship_addresses
 from tillworks.operators.documents import doc_number, number_accepted
 from tillworks.operators.fx import RateBook
 from tillworks.operators.joins import greatest_per_key, join_summary, matching, overlay, union_all
@@ -35,6 +35,7 @@ class NewOrders(NamedTuple):
 def create_orders(
     requests: DataFrame,
     customers: DataFrame,
+    addresses: DataFrame,
     last_order_id: int,
     settings: Settings = DEFAULTS,
 ) -> NewOrders:
@@ -43,14 +44,15 @@ def create_orders(
     What a request leaves out defaults to the customer's home currency and shipping address; the
     bill goes where the goods go.
     """
-    buyers = customers.where(has_status("ACTIVE")).select(
+    active = customers.where(has_status("ACTIVE"))
+    buyers = active.join(default_ship_addresses(addresses), "customer_id", "left").select(
         "customer_id",
         "status",
         home_currency(F.col("country_code"), settings.countries).alias("home_currency"),
-        default_ship_address().alias("default_address_id"),
+        "default_address_id",
     )
     ship_to = F.coalesce("ship_address_id", "default_address_id")
-    judged = requests.join(buyers, "customer_id", "left").select(
+    judged = join_summary(requests, buyers, "customer_id").select(
         "request_id",
         "requested_utc",
         F.when(F.isnull("status"), "Customer not found or not active").alias("reject_reason"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import MONEY, total
 from tillworks.functions.verdicts import is_accepted
+from tillworks.operators.addresses import ADDRESS_KEY, listed_addresses
 from tillworks.operators.feeds import staged_feed
 from tillworks.operators.joins import union_all
 from tillworks.operators.line_specs import requests_for
@@ -20,6 +21,7 @@ from tillworks.session import spread
 from tillworks.sources.warehouse import Changes, Mark, Warehouse, append, replace, upsert
 
 TABLE_KEYS = {
+    "addresses": ADDRESS_KEY,
     "calendar": ("calendar_date",),
     "customers": ("customer_id",),
     "doc_counters": ("prefix",),
@@ -106,6 +108,11 @@ def mark_processed(warehouse: Warehouse, feed: str, but: DataFrame | None = None
     return mark_read(warehouse, f"{feed} load") | left
 
 
+def all_addresses(warehouse: Warehouse) -> DataFrame:
+    """Every address as a row: those in `addresses`, and any that a customer's row still lists."""
+    return warehouse.read("addresses").unionByName(listed_addresses(warehouse.read("customers")))
+
+
 def pending_movements(warehouse: Warehouse) -> DataFrame:
     """The submitted stock movements that are not in the ledger yet."""
     return unread(warehouse, "stock_movements", MOVEMENT_POSTING)

@@ -57,6 +57,12 @@ def _reported(counts: dict[str, int]) -> dict[str, int]:
     return counts
 
 
+def _without_old_addresses(warehouse: Warehouse) -> Changes:
+    """When all customers are replaced, their addresses go with them."""
+    emptied = replacements(addresses=warehouse.read("addresses").limit(0))
+    return emptied if warehouse.has("addresses") else {}
+
+
 def load_master_files(
     warehouse: Warehouse, folder: str, layout: CsvFormat = CsvFormat()
 ) -> dict[str, int]:
@@ -68,7 +74,8 @@ def load_master_files(
         name: read_typed(warehouse.spark, f"{folder}/{name}.csv", schema, layout)
         for name, schema in TABLE_EXPORTS.items()
     }
-    return _reported(warehouse.commit(replacements(**tables)).counts)
+    counts = warehouse.commit(replacements(**tables) | _without_old_addresses(warehouse)).counts
+    return _reported({name: counts[name] for name in tables})
 
 
 def load_entity_files(
@@ -95,7 +102,7 @@ def load_entity_files(
     tables["promotion"] = tables["promotion"].withColumn("times_redeemed", F.lit(0))
     with warehouse.together():
         loaded = warehouse.commit(replacements(**tables, quarantined_rows=union_all(*quarantined)))
-        warehouse.commit(_master_tables(loaded))
+        warehouse.commit(_master_tables(loaded) | _without_old_addresses(warehouse))
     return _reported(loaded.counts)
 
 

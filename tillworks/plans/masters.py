@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import cleaned
-from tillworks.functions.verdicts import is_accepted
-from tillworks.operators import customers, duplicates, feeds, fx, products
+from tillworks.operators import customers, feeds, fx, products
 from tillworks.operators.masters import with_load_action
 from tillworks.plans.bookkeeping import (
     appends,
     feed_rows,
     mark_processed,
-    mark_read,
     pending_feed,
     publish,
     replacements,
-    unread,
     upserts,
 )
-from tillworks.session import materialize, stage
-from tillworks.sources.warehouse import Changes, Warehouse
+from tillworks.session import materialize
+from tillworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +43,8 @@ def load_customers(warehouse: Warehouse) -> DataFrame:
     """Merge waiting feed rows into the customers; return all of them with their `load_action`."""
     raw = pending_feed(warehouse, "customer")
     latest = customers.latest_details(customers.fed_details(feeds.clean_customer_feed(raw)))
-    changed = customers.upsert_customers(warehouse.read("customers"), latest)
+    stored, last_id = warehouse.read("customers"), warehouse.last_id("customers")
+    changed = customers.upsert_customers(stored, latest, last_id)
     warehouse.commit(upserts(customers=changed) | mark_processed(warehouse, "customer"))
     return with_load_action(warehouse.read("customers"), changed, ["customer_id"])
 
@@ -83,47 +81,3 @@ def audit_customer_load_parity(warehouse: Warehouse) -> DataFrame:
     for verdict, count in sorted(audit.groupBy("verdict").count().collect()):
         log.info("Customer load parity: %d %s", count, verdict)
     return audit
-
-
-def _merger_changes(warehouse: Warehouse, merger: duplicates.Merger) -> Changes:
-    people = stage(merger.customers)
-    orders = duplicates.reassigned(warehouse.read("order_headers"), merger.survivors)
-    changes = upserts(customers=people, order_headers=orders)
-    if warehouse.has("loyalty_transactions"):
-        ledger = warehouse.read("loyalty_transactions").drop("loyalty_account_id")
-        accounts = people.select("customer_id", "loyalty.loyalty_account_id")
-        moved = duplicates.reassigned(ledger, merger.survivors).join(accounts, "customer_id")
-        changes |= upserts(loyalty_transactions=moved)
-    return changes
-
-
-def fix_duplicate_customers(
-    warehouse: Warehouse, what_if: bool = False, require_phone: bool = False
-) -> DataFrame:
-    """Merge duplicate customers, and return what each source and target holds afterwards.
-
-    With `what_if`, change nothing and return the (source_id, target_id) pairs that would merge.
-    """
-    pairs = duplicates.find_duplicates(warehouse.read("customers"), require_phone)
-    merges = stage(duplicates.resolve_merges(pairs))
-    if what_if:
-        return merges
-    merger = duplicates.merge_customers(
-        warehouse.read("customers"), merges.withColumn("request_id", F.col("source_id"))
-    )
-    merged = warehouse.commit(_merger_changes(warehouse, merger))["customers"]
-    return duplicates.describe_customers(merged, warehouse.read("order_headers"))
-
-
-def merge_customers(warehouse: Warehouse) -> DataFrame:
-    """Apply the waiting `merge_requests` in sequence, and return what became of each.
-
-    The requests are kept with their reject reasons in `merge_outcomes`.
-    """
-    people = warehouse.read("customers")
-    judged = stage(duplicates.judge_merges(unread(warehouse, "merge_requests", "merging"), people))
-    merger = duplicates.merge_customers(people, judged.where(is_accepted()))
-    record = appends(merge_outcomes=judged) | mark_read(warehouse, "merging")
-    merged = warehouse.commit(_merger_changes(warehouse, merger) | record)["customers"]
-    described = duplicates.describe_customers(merged, warehouse.read("order_headers"))
-    return duplicates.merge_outcomes(judged, merger.survivors, described)

@@ -23,6 +23,7 @@ from tillworks.operators import (
 from tillworks.operators.feeds import clean_order_feed
 from tillworks.operators.stock import apply_movements, with_costs
 from tillworks.plans.bookkeeping import (
+    all_addresses,
     appends,
     last_counter,
     ledger_entries,
@@ -100,6 +101,7 @@ def create_orders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFr
     result = order_entry.create_orders(
         pending_requests(warehouse, "CREATE_ORDER"),
         warehouse.read("customers"),
+        all_addresses(warehouse),
         warehouse.last_id("order_headers"),
         settings,
     )

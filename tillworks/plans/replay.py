@@ -21,6 +21,7 @@ from tillworks.plans.bookkeeping import (
     ACTIONS,
     MOVEMENT_POSTING,
     REPLAY,
+    all_addresses,
     appends,
     last_counter,
     ledger_entries,
@@ -122,6 +123,7 @@ def _open_orders(
     opened = create_orders(
         requests_for(requests, "CREATE_ORDER"),
         warehouse.read("customers"),
+        all_addresses(warehouse),
         warehouse.last_id("order_headers"),
         settings,
     )

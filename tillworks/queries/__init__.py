@@ -8,7 +8,9 @@ Beside each module, `<module>_sql.py` states the same results independently in D
 tests compare the two.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 # The business date that the queries report on unless they are given another.
 BUSINESS_DATE = date(2021, 6, 30)
+# The time, in the night after it, at which they run.
+RUN_TIME = datetime(2021, 7, 1, 2)

@@ -1,9 +1,12 @@
 """Customers, products and exchange rates."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import customers, duplicates, feeds, fx, products
-from tillworks.plans import loading, masters
+from tillworks.plans import loading, masters, merging
+from tillworks.queries import RUN_TIME
 from tillworks.queries.feeds import raw_feed
 from tillworks.sources.tables import read_table, read_tables
 from tillworks.sources.warehouse import Warehouse
@@ -44,17 +47,24 @@ def find_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def planned_customer_merges(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs that `fix_duplicate_customers` would merge; a merge cannot be undone."""
-    return masters.fix_duplicate_customers(Warehouse.scratch(spark, folder), what_if=True)
+    return merging.fix_duplicate_customers(Warehouse.scratch(spark, folder), what_if=True)
 
 
 def fix_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The orders, addresses and points of duplicate customers once they have been merged."""
-    return masters.fix_duplicate_customers(Warehouse.scratch(spark, folder))
+    return merging.fix_duplicate_customers(Warehouse.scratch(spark, folder))
 
 
 def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The survivor of each hand-picked merge and what it holds, or why the merge is refused."""
-    return masters.merge_customers(Warehouse.scratch(spark, folder))
+    return merging.merge_customers(Warehouse.scratch(spark, folder))
+
+
+def maintain_customers(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Every customer once the feed is loaded, points are posted and all merges are applied."""
+    return merging.maintain_customers(Warehouse.scratch(spark, folder), run_time)
 
 
 def merge_chain_survivors(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ ONE_FILE_A_DAY = {"daily_sales"}
 # Recent rows are the ones that change, and they have neighbouring ids. All that belongs to an order
 # lies in the partition of the same name.
 BY_ID = {
+    "addresses": "first_customer_id",
     "customers": "customer_id",
     "journals": "journal_id",
     "loyalty_transactions": "loyalty_txn_id",

@@ -90,7 +90,8 @@ INPUT_TABLES = {
     "customers": f"""
         customer_id bigint, customer_no string, first_name string, last_name string, email string,
         phone string, country_code string, status string, merged_into_id bigint,
-        created_utc timestamp_ntz, addresses array<struct<{ADDRESS}>>, loyalty struct<{LOYALTY}>""",
+        created_utc timestamp_ntz, addresses array<struct<{ADDRESS}>>, loyalty struct<{LOYALTY}>,
+        modified_utc timestamp_ntz""",
     "products": f"""
         product_id bigint, sku string, product_name string, category_id bigint,
         category_name string, supplier_id bigint, supplier_name string, supplier_country string,
@@ -146,6 +147,7 @@ INPUT_TABLES = {
 
 # Tables that jobs both read and write. They are empty until first written.
 WORKING_TABLES = {
+    "addresses": f"first_customer_id bigint, list_position int, customer_id bigint, {ADDRESS}",
     "doc_counters": "prefix string, counter bigint",
     "calendar": """
         calendar_date date, day_of_week int, day_name string, is_weekend boolean, month_num int,
@@ -203,7 +205,8 @@ STREAM_TABLES = {
         customer_no string, first_name string, last_name string, email string, phone string,
         country_code string, first_name_row_id bigint, last_name_row_id bigint,
         email_row_id bigint, phone_row_id bigint, country_code_row_id bigint, first_row_id bigint,
-        last_row_id bigint, first_loaded_utc timestamp_ntz, feed_rows bigint""",
+        last_row_id bigint, first_loaded_utc timestamp_ntz, last_loaded_utc timestamp_ntz,
+        feed_rows bigint""",
     "fx_feed_state": INPUT_TABLES["fx_rates"] + ", loaded_on date, feed_rows bigint",
     "live_settlements": """
         settlement_date date, payment_method string, payment_count bigint, late_count bigint,

@@ -28,7 +28,9 @@ def stream_customer_upserts(warehouse: Warehouse, feed: FeedFolder) -> DataFrame
         fed = customers.fed_details(feeds.clean_customer_feed(feeds.staged_feed(batch, "customer")))
         earlier = matching(warehouse.read("customer_feed_state"), fed, "customer_no")
         latest = materialize(customers.latest_details(earlier.unionByName(fed)))
-        changed = customers.upsert_customers(warehouse.read("customers"), latest)
+        changed = customers.upsert_customers(
+            warehouse.read("customers"), latest, warehouse.last_id("customers")
+        )
         warehouse.commit(
             upserts(customers=changed) | {"customer_feed_state": upsert(latest, "customer_no")}
         )
