@@ -16,6 +16,7 @@ from tillworks.plans import (
     bookkeeping,
     data_tests,
     finance,
+    history,
     inventory,
     loading,
     loyalty,
@@ -39,6 +40,7 @@ JOBS: Sequence[Callable] = (
     marts.build_marts,
     replay.replay_work_requests,
     data_tests.run_data_tests,
+    history.index_history,
     loading.load_master_files,
     loading.load_entity_files,
     loading.land_raw_feeds,

@@ -16,7 +16,7 @@ from tillworks.functions.verdicts import first_reason, is_accepted, is_true
 from tillworks.operators import fulfilment, order_entry, payments, promotions, totals
 from tillworks.operators.joins import differing_keys, join_summary, matching, patched, union_all
 from tillworks.operators.line_specs import requests_for
-from tillworks.operators.sequencing import highest, totals_before, value_before
+from tillworks.operators.sequencing import totals_before, value_before
 from tillworks.session import in_parallel, stage
 
 ORDER_ACTIONS = ("ADD_LINE", "APPLY_PROMO", "CONFIRM", "PAY", "SHIP", "CANCEL", "RETURN")
@@ -98,10 +98,11 @@ class OrderQueue:
         products: DataFrame,
         offers: DataFrame,
         rates: DataFrame,
+        last_line_id: int,
     ):
         spark = requests.sparkSession
         self.requests, self._offers = requests, offers
-        self.orders, self.lines, self._additions, self.payments, last_line_id = in_parallel(
+        self.orders, self.lines, self._additions, self.payments = in_parallel(
             spark,
             lambda: stage(matching(orders, requests, "order_id")),
             lambda: stage(matching(lines, requests, "order_id")),
@@ -111,7 +112,6 @@ class OrderQueue:
                 )
             ),
             lambda: stage(payments.quote_payments(requests_for(requests, "PAY"), orders, rates)),
-            lambda: highest(lines, "order_line_id"),
         )
         possible = self._additions.where(order_entry.addition_reject_reason().isNull())
         self._targets = stage(order_entry.target_lines(possible, self.lines, last_line_id))

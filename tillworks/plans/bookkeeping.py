@@ -71,7 +71,7 @@ def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 def unread(warehouse: Warehouse, table: str, reader: str) -> DataFrame:
     """The rows appended to a table since `reader` last committed `mark_read`."""
-    return warehouse.read(table, after=_read_up_to(warehouse, reader))
+    return warehouse.read(table, after=read_up_to(warehouse, reader))
 
 
 def mark_read(warehouse: Warehouse, reader: str) -> Changes:
@@ -79,7 +79,8 @@ def mark_read(warehouse: Warehouse, reader: str) -> Changes:
     return {f"read by {reader}": Mark(warehouse.commits)}
 
 
-def _read_up_to(warehouse: Warehouse, *readers: str) -> int | None:
+def read_up_to(warehouse: Warehouse, *readers: str) -> int | None:
+    """The last commit that any of the readers has seen, if they have read at all."""
     marks = (warehouse.mark(f"read by {reader}") for reader in readers)
     return max((mark for mark in marks if mark is not None), default=None)
 
@@ -97,7 +98,7 @@ def feed_rows(warehouse: Warehouse, feed: str, after: int | None = None) -> Data
 
 def pending_feed(warehouse: Warehouse, feed: str) -> DataFrame:
     """The raw rows of a feed that are unprocessed: new ones, and those that a load has left."""
-    new = feed_rows(warehouse, feed, _read_up_to(warehouse, f"{feed} load"))
+    new = feed_rows(warehouse, feed, read_up_to(warehouse, f"{feed} load"))
     left = f"unprocessed_{feed}"
     return new.unionByName(warehouse.read(left)) if warehouse.has(left) else new
 
@@ -118,11 +119,6 @@ def pending_movements(warehouse: Warehouse) -> DataFrame:
     return unread(warehouse, "stock_movements", MOVEMENT_POSTING)
 
 
-def all_movements(warehouse: Warehouse) -> DataFrame:
-    """Every stock movement, whether posted or only submitted."""
-    return union_all(pending_movements(warehouse), warehouse.read("stock_ledger"))
-
-
 def _outcome_log(action: str) -> str:
     return f"{action.lower()}_outcomes"
 
@@ -130,9 +126,9 @@ def _outcome_log(action: str) -> str:
 def pending_requests(warehouse: Warehouse, action: str | None = None) -> DataFrame:
     """The requests, for one action or for all, that have been neither accepted nor rejected."""
     if action:
-        new = warehouse.read("work_requests", after=_read_up_to(warehouse, action, REPLAY))
+        new = warehouse.read("work_requests", after=read_up_to(warehouse, action, REPLAY))
         return requests_for(new, action)
-    ahead = [name for name in ACTIONS if _read_up_to(warehouse, name) is not None]
+    ahead = [name for name in ACTIONS if read_up_to(warehouse, name) is not None]
     others = unread(warehouse, "work_requests", REPLAY).where(~F.col("action").isin(ahead))
     return union_all(others, *(pending_requests(warehouse, name) for name in ahead))
 

@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 
 from tillworks.functions.dates import Dates, on_dates
+from tillworks.functions.retail import is_return_refund
 from tillworks.functions.verdicts import is_accepted
 from tillworks.operators import daily_journals, journals, settlements
 from tillworks.operators.documents import final_counters
 from tillworks.operators.joins import union_all
 from tillworks.plans.bookkeeping import (
-    all_movements,
     appends,
     last_counter,
+    pending_movements,
     pending_requests,
     publish,
     settle_requests,
     upserts,
 )
+from tillworks.plans.history import partitions_of_orders, read_days
 from tillworks.session import in_parallel, materialize
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.warehouse import Changes, Warehouse, replace_dates
@@ -60,24 +62,31 @@ def reverse_journals(warehouse: Warehouse) -> DataFrame:
 def sales_journal(warehouse: Warehouse, dates: Dates = None) -> DataFrame:
     """The lines of the dates' sales entries, without posting them."""
     return daily_journals.sales_journal_from_activity(
-        warehouse.read("order_headers").where(on_dates("modified_utc", dates)),
-        all_movements(warehouse).where(on_dates("created_utc", dates)),
+        read_days(warehouse, "order_headers", "modified_utc", dates),
+        _movements(warehouse, dates),
         *warehouse.read_all("products", "fx_rates"),
     )
 
 
 def returns_journal(warehouse: Warehouse, dates: Dates = None) -> DataFrame:
     """The lines of the dates' returns entries, without posting them."""
+    refunds = _payments(warehouse, dates).where(is_return_refund())
     return daily_journals.returns_journal(
-        _payments(warehouse, dates),
-        warehouse.read("order_headers"),
-        all_movements(warehouse).where(on_dates("created_utc", dates)),
+        refunds,
+        warehouse.read("order_headers", partitions=partitions_of_orders(warehouse, refunds)),
+        _movements(warehouse, dates),
         *warehouse.read_all("products", "fx_rates"),
     )
 
 
 def _payments(warehouse: Warehouse, dates: Dates) -> DataFrame:
-    return warehouse.read("payments").where(on_dates("processed_utc", dates))
+    return read_days(warehouse, "payments", "processed_utc", dates)
+
+
+def _movements(warehouse: Warehouse, dates: Dates) -> DataFrame:
+    """The dates' stock movements, whether posted or only submitted."""
+    waiting = pending_movements(warehouse).where(on_dates("created_utc", dates))
+    return union_all(waiting, read_days(warehouse, "stock_ledger", "created_utc", dates))
 
 
 def daily_entry_changes(warehouse: Warehouse, lines: DataFrame) -> Changes:

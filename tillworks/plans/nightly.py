@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import moment, utc_now
-from tillworks.plans import finance, inventory, masters, orders, reports
+from tillworks.plans import finance, history, inventory, masters, orders, reports
 from tillworks.plans.bookkeeping import appends, control_totals
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.warehouse import Mark, Warehouse
@@ -41,8 +41,8 @@ def nightly_batch(
 
     Each step is committed together with the note that it is done. A batch that stopped therefore
     resumes at the step that failed, and a finished one is not run again. The loads, the import and
-    the close must succeed. Reports and reordering can be repeated by hand, so their failure is only
-    logged. Progress is recorded in `batch_log`.
+    the close must succeed. Reports, reordering and the indexing that spares later nights most of the
+    history can be repeated by hand, so their failure is only logged. Progress is in `batch_log`.
     """
     dates = None if catch_up else [business_date]
     essential = {
@@ -57,6 +57,7 @@ def nightly_batch(
             warehouse, business_date, catch_up, settings
         ),
         "run_reorder": lambda: inventory.run_reorder(warehouse, business_date, settings=settings),
+        "index_history": lambda: history.index_history(warehouse),
     }
     steps = essential | optional
     mark = f"nightly_batch {business_date}"

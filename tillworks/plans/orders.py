@@ -34,6 +34,7 @@ from tillworks.plans.bookkeeping import (
     settle_requests,
     upserts,
 )
+from tillworks.plans.history import rows_of_orders
 from tillworks.plans.loyalty import points_changes
 from tillworks.session import materialize, stage
 from tillworks.settings import DEFAULTS, Settings
@@ -41,15 +42,9 @@ from tillworks.sources.warehouse import Warehouse
 
 
 def _waiting(warehouse: Warehouse, action: str, *tables: str) -> list[DataFrame]:
-    """The waiting requests for an action, then each table's rows for the orders that they name.
-
-    A run usually concerns a small part of all orders. Once their ids are staged, Spark can see
-    that, and picks their rows out of the tables without shuffling the rest.
-    """
+    """The waiting requests for an action, then each table's rows for the orders that they name."""
     requests = pending_requests(warehouse, action)
-    named = stage(requests.select("order_id").distinct())
-    narrowed = (rows.join(named, "order_id", "left_semi") for rows in warehouse.read_all(*tables))
-    return [requests, *narrowed]
+    return [requests, *rows_of_orders(warehouse, requests, *tables)]
 
 
 def import_orders(
@@ -245,8 +240,8 @@ def repair_chosen_orders(
     `repair_outcomes`. See `totals.reprocess_orders` for `spread_discounts`.
     """
     chosen = stage(order_ids.select(F.col("order_id").cast("bigint")).distinct())
-    headers, lines = warehouse.read_all("order_headers", "order_lines")
-    found = stage(headers.join(chosen, "order_id", "left_semi"))
+    headers, lines = rows_of_orders(warehouse, chosen, "order_headers", "order_lines")
+    found = stage(headers)
     own_lines = stage(lines.join(found, "order_id", "left_semi"))
     result = totals.reprocess_orders(found, own_lines, changeover, spread_discounts)
     outcomes = chosen.join(result.orders, "order_id", "left").select(

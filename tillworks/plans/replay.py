@@ -31,6 +31,7 @@ from tillworks.plans.bookkeeping import (
     settle_requests,
     upserts,
 )
+from tillworks.plans.history import ORDER_TABLES, partitions_of_orders
 from tillworks.plans.loyalty import points_changes
 from tillworks.session import in_parallel, stage
 from tillworks.settings import DEFAULTS, Settings
@@ -55,12 +56,14 @@ def replay_work_requests(
     was made after it, so that confirmations, transfers and counts see both.
     """
     requests = stage(pending_requests(warehouse))
-    levels, products, payments = warehouse.read_all("stock_levels", "products", "payments")
+    partitions = partitions_of_orders(warehouse, requests)
+    headers, lines, payments = (warehouse.read(t, partitions=partitions) for t in ORDER_TABLES)
+    levels, products = warehouse.read_all("stock_levels", "products")
     journals = warehouse.read_all("journals", "journal_lines")
     purchases = warehouse.read_all("purchase_orders", "purchase_order_lines")
     (opened, queue), ledger, buying, submitted = in_parallel(
         warehouse.spark,
-        lambda: _open_orders(warehouse, requests, settings),
+        lambda: _open_orders(warehouse, requests, headers, lines, settings),
         lambda: replay_journals(requests, *journals, last_counter(warehouse, "JNL"), settings),
         lambda: replay_purchases(
             requests, *purchases, products, levels, last_counter(warehouse, "PO"), settings
@@ -117,9 +120,12 @@ def replay_work_requests(
 
 
 def _open_orders(
-    warehouse: Warehouse, requests: DataFrame, settings: Settings
+    warehouse: Warehouse,
+    requests: DataFrame,
+    stored: DataFrame,
+    lines: DataFrame,
+    settings: Settings,
 ) -> tuple[NewOrders, OrderQueue]:
-    stored = warehouse.read("order_headers")
     opened = create_orders(
         requests_for(requests, "CREATE_ORDER"),
         warehouse.read("customers"),
@@ -130,5 +136,7 @@ def _open_orders(
     return opened, OrderQueue(
         stage(requests_on_orders(requests, opened.orders)),
         stored.unionByName(conform(opened.orders, stored.schema)),
-        *warehouse.read_all("order_lines", "customers", "products", "promotions", "fx_rates"),
+        lines,
+        *warehouse.read_all("customers", "products", "promotions", "fx_rates"),
+        warehouse.last_id("order_lines"),
     )

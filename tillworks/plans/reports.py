@@ -11,6 +11,7 @@ from tillworks.operators import sales_reports, shop, stock_reports
 from tillworks.operators.fulfilment import cancellable
 from tillworks.operators.line_specs import requests_for
 from tillworks.plans.bookkeeping import feed_rows, publish
+from tillworks.plans.history import partitions_on, read_days, rows_of_orders
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.warehouse import Change, Warehouse, replace_dates
 
@@ -26,9 +27,14 @@ def _order_days(orders: DataFrame) -> set[date]:
     return {day for (day,) in orders.select(order_day()).distinct().collect()}
 
 
-def _daily_sales(warehouse: Warehouse, orders: DataFrame, dates: Dates) -> Change:
+def _daily_sales(warehouse: Warehouse, dates: Dates, without: DataFrame | None = None) -> Change:
+    """The dates' report. Lines lie in the same partitions as their orders."""
+    partitions = partitions_on(warehouse, "order_headers", "order_date", dates)
+    orders, lines = (warehouse.read(table, partitions=partitions) for table in _SALES_TABLES[:2])
+    if without is not None:
+        orders = orders.join(without, "order_id", "left_anti")
     report = sales_reports.daily_sales_as_billed(
-        orders.where(on_dates("order_date", dates)), *warehouse.read_all("order_lines", "products")
+        orders.where(on_dates("order_date", dates)), lines, warehouse.read("products")
     )
     return replace_dates(report, dates)
 
@@ -41,18 +47,16 @@ def _snapshot(warehouse: Warehouse, day: date, settings: Settings) -> Change:
 
 def build_daily_sales(warehouse: Warehouse, dates: Dates = None) -> DataFrame:
     """Rebuild the dates in `daily_sales`, as billed, and return their rows."""
-    change = _daily_sales(warehouse, warehouse.read("order_headers"), dates)
-    return warehouse.commit({"daily_sales": change})["daily_sales"]
+    return warehouse.commit({"daily_sales": _daily_sales(warehouse, dates)})["daily_sales"]
 
 
 def restate_daily_sales(warehouse: Warehouse) -> set[date]:
     """Take orders that are due to be cancelled out of `daily_sales`; return the dates rebuilt."""
-    orders = warehouse.read("order_headers")
-    cancelled = cancellable(orders, requests_for(warehouse.read("work_requests"), "CANCEL"))
+    requests = requests_for(warehouse.read("work_requests"), "CANCEL")
+    cancelled = cancellable(*rows_of_orders(warehouse, requests, "order_headers"), requests)
     dates = _order_days(cancelled)
     if dates:
-        standing = orders.join(cancelled, "order_id", "left_anti")
-        warehouse.commit({"daily_sales": _daily_sales(warehouse, standing, dates)})
+        warehouse.commit({"daily_sales": _daily_sales(warehouse, dates, without=cancelled)})
     return dates
 
 
@@ -80,13 +84,13 @@ def refresh_reports(
     Daily sales are also rebuilt for the day of any older order that changed on the business date,
     or with `catch_up` for every day.
     """
-    orders, dates = warehouse.read("order_headers"), None
+    dates = None
     if not catch_up:
-        changed = orders.where(on_dates("modified_utc", [business_date]))
+        changed = read_days(warehouse, "order_headers", "modified_utc", [business_date])
         dates = {business_date} | _order_days(changed)
     warehouse.commit(
         {
-            "daily_sales": _daily_sales(warehouse, orders, dates),
+            "daily_sales": _daily_sales(warehouse, dates),
             "inventory_snapshot": _snapshot(warehouse, business_date, settings),
         }
     )

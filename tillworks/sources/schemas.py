@@ -157,6 +157,7 @@ WORKING_TABLES = {
     "suppliers": """
         supplier_id bigint, supplier_name string, supplier_country string, lead_time_days int,
         supplier_active boolean""",
+    "history_days": "time_column string, day date, partition_name string",
     "landed_files": "source_file string",
     "loyalty_transactions": """
         loyalty_txn_id bigint, loyalty_account_id bigint, customer_id bigint, txn_type string,
