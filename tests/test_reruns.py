@@ -9,7 +9,7 @@ from tests.support.sessions import run_ahead
 from tests.support.tables import assert_same_rows, run_sql, staged, tuples, write_rows
 from tillworks import Warehouse
 from tillworks.plans import finance, inventory, loading, loyalty, masters, nightly, orders, reports
-from tillworks.plans.bookkeeping import appends, pending_feed
+from tillworks.plans.bookkeeping import appends, pending_feed, upserts
 from tillworks.queries.batches_sql import NIGHTLY_BATCH
 
 DAY = date(2021, 6, 30)
@@ -149,6 +149,31 @@ def test_a_late_payment_does_not_reopen_a_settlement_but_raises_an_alert(warehou
     assert tuples(warehouse.read("settlement_alerts"), "recon_date", "variance") == [(DAY, -100)]
 
 
+def test_stale_entries_are_reposted_once_for_each_late_change(spark, warehouse_of):
+    sale = {"currency_code": "GBP", "subtotal": Decimal(10), "grand_total": Decimal(10)}
+    warehouse = warehouse_of(order_headers=[sale, sale | {"modified_utc": datetime(2021, 6, 1)}])
+    finance.finance_close(warehouse)
+
+    def receivables_at(rate):
+        quote = "'GBP' from_currency, 'USD' to_currency, DATE'2021-06-15' rate_date"
+        warehouse.commit(upserts(fx_rates=spark.sql(f"SELECT {quote}, {rate} rate")))
+        ledger = finance.repost_journals(warehouse).where("account_code = '1200'")
+        shown = "right(journal_no, 1)", "entry_kind", "status", "debit_amount - credit_amount"
+        return tuples(ledger, *shown)
+
+    assert receivables_at(2) == receivables_at(2) == [
+        ("1", "ORIGINAL", "POSTED", 10),
+        ("2", "ORIGINAL", "REVERSED", 10),
+        ("3", "REVERSAL", "POSTED", -10),
+        ("4", "REPOST", "POSTED", 20),
+    ]
+    assert tuples(finance.finance_close(warehouse, [DAY]), "total_debit") == [(20,)]
+    assert receivables_at(0)[3:] == [
+        ("4", "REPOST", "REVERSED", 20), ("5", "REVERSAL", "POSTED", -20)
+    ]
+    assert receivables_at(3)[5:] == [("6", "REPOST", "POSTED", 30)]
+
+
 def test_an_unbalanced_daily_entry_is_refused(spark, warehouse_of):
     lines = spark.sql(
         """SELECT DATE'2021-06-30' AS entry_date, 'SALES' AS source,

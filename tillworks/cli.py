@@ -82,6 +82,8 @@ JOBS: Sequence[Callable] = (
     finance.reverse_journals,
     finance.post_sales_journal,
     finance.post_returns_journal,
+    finance.post_daily_journals,
+    finance.repost_journals,
     finance.build_settlements,
     finance.reconcile_settlements,
     finance.finance_close,

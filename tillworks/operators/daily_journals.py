@@ -1,5 +1,7 @@
 """The journal entries that summarize each day's sales and returns, in USD."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from tillworks.functions.money import converted, divide, money, or_zero, times_r
 from tillworks.functions.retail import at_cost, has_status, is_return_refund, order_day
 from tillworks.operators.documents import doc_number
 from tillworks.operators.fx import ANALYSIS_PLACES, RateBook
-from tillworks.operators.joins import union_all
-from tillworks.operators.journals import SIDES, journal_balance
+from tillworks.operators.joins import differing_keys, union_all
+from tillworks.operators.journals import LINE_COLUMNS, SIDES, journal_balance, mirrored
 from tillworks.operators.sequencing import number_rows
 from tillworks.operators.stock import with_costs
+from tillworks.session import stage
 from tillworks.settings import (
     ACCOUNTS,
     COST_OF_GOODS,
@@ -23,6 +26,9 @@ from tillworks.settings import (
 
 PAID_STATUSES = ("PAID", "SHIPPED", "COMPLETED")
 
+# At most one daily entry stands for each of these.
+ENTRY_KEY = ["entry_date", "source"]
+
 # Account: (debit, credit), in terms of a day's totals. Whatever is billed beyond net and tax, such
 # as shipping, line discounts and rounding, is parked in suspense so that the entry balances.
 _SALES_LEGS = {
@@ -148,16 +154,18 @@ def sales_journal_lines(
     )
 
 
-def unposted_entries(lines: DataFrame, journals: DataFrame, last_counter: int) -> DataFrame:
-    """A numbered header for each date and source of `lines` that has no daily entry standing.
+def standing_entries(journals: DataFrame) -> DataFrame:
+    """The daily entries that have not been backed out."""
+    return journals.where("journal_id < 0 AND status = 'POSTED' AND reverses IS NULL")
 
-    A daily entry's id is the negative of its counter, which keeps it apart from the ids of
-    submitted entries and lets a request name it for reversal.
+
+def _numbered(entries: DataFrame, order: list[str], last_counter: int) -> DataFrame:
+    """Posted headers for entries that a job raises by itself.
+
+    Their id is the negative of their counter, which keeps it apart from the ids of submitted
+    entries and lets a request name it for reversal.
     """
-    key = ["entry_date", "source"]
-    standing = journals.where("journal_id < 0 AND status = 'POSTED'")
-    waiting = journal_balance(lines).join(standing, key, "left_anti")
-    return number_rows(waiting, key, "counter", last_counter).withColumns(
+    return number_rows(entries, order, "counter", last_counter).withColumns(
         {
             "journal_id": -F.col("counter"),
             "journal_no": doc_number("JNL", "entry_date"),
@@ -167,16 +175,76 @@ def unposted_entries(lines: DataFrame, journals: DataFrame, last_counter: int) -
     )
 
 
+def unposted_entries(lines: DataFrame, journals: DataFrame, last_counter: int) -> DataFrame:
+    """A numbered header for each date and source of `lines` that has no daily entry standing."""
+    waiting = journal_balance(lines).join(standing_entries(journals), ENTRY_KEY, "left_anti")
+    return _numbered(waiting, ENTRY_KEY, last_counter)
+
+
+class Corrections(NamedTuple):
+    """Numbered reversals and reposts with their lines, and the stale entries marked REVERSED."""
+
+    entries: DataFrame
+    lines: DataFrame
+    reversed: DataFrame
+
+
+def correct_entries(
+    due: DataFrame, journals: DataFrame, posted_lines: DataFrame, last_counter: int
+) -> Corrections:
+    """What brings the standing daily entries into line with the lines that are `due` now.
+
+    An entry that differs in any amount, or is no longer due, is backed out by a mirror entry on its
+    own date. One that differs or is newly due is posted anew. Nothing posted is ever edited.
+    """
+    standing = standing_entries(journals)
+    posted = posted_lines.join(standing, "journal_id", "left_semi")
+    compared = F.struct(ENTRY_KEY).alias("entry"), "account_code", *SIDES
+    differing = differing_keys(posted.select(*compared), due.select(*compared), "entry")
+    differing = stage(differing.select("entry.*"))
+    stale = standing.join(differing, ENTRY_KEY, "left_semi")
+    fresh = due.join(differing, ENTRY_KEY, "left_semi")
+
+    raised = union_all(
+        stale.selectExpr(*ENTRY_KEY, "journal_id AS reverses", "false AS is_repost"),
+        journal_balance(fresh).withColumn("is_repost", F.lit(True)),
+    )
+    entries = _numbered(raised, [*ENTRY_KEY, "is_repost"], last_counter)
+    reposts = entries.where("is_repost")
+    note = F.expr("concat('REVERSAL of ', reverses, ': ', description)")
+    reversals = entries.where("NOT is_repost").withColumns(
+        {"source": F.lit("MANUAL"), "description": note}
+    )
+    reposted = fresh.join(reposts.select(*ENTRY_KEY, "journal_id"), ENTRY_KEY)
+    return Corrections(
+        reposts.unionByName(reversals),
+        union_all(reposted, mirrored(posted, reversals)).select(LINE_COLUMNS),
+        stale.withColumn("status", F.lit("REVERSED")),
+    )
+
+
+def daily_ledger(journals: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of all daily entries and their corrections, each under its `journal` and kind."""
+    daily = journals.where("journal_id < 0")
+    originals = daily.selectExpr("journal_id AS reverses", "source AS journal")
+    kind = "CASE WHEN reverses < 0 THEN 'REVERSAL' WHEN is_repost THEN 'REPOST' ELSE 'ORIGINAL' END"
+    entries = daily.drop(*ENTRY_KEY).join(originals, "reverses", "left")
+    return lines.join(entries, "journal_id").selectExpr(
+        "entry_date", "coalesce(journal, source) AS journal", f"{kind} AS entry_kind",
+        "account_code", "journal_no", "source", "status", *SIDES,
+    )
+
+
 def close_summary(
-    journal_lines: DataFrame, settlements: DataFrame, reconciliations: DataFrame
+    journals: DataFrame, lines: DataFrame, settlements: DataFrame, reconciliations: DataFrame
 ) -> DataFrame:
-    """The key figures of each closed date, from its daily entries and its settlements."""
+    """The key figures of each closed date, from its standing daily entries and its settlements."""
 
     def on_account(account: str, amount: str, name: str) -> str:
         return f"IF(account_code = '{account}', {amount}, 0) AS {name}"
 
     figures = union_all(
-        journal_lines.where("journal_id < 0").selectExpr(
+        lines.join(standing_entries(journals), "journal_id", "left_semi").selectExpr(
             "entry_date AS business_date",
             on_account(RECEIVABLES, "debit_amount", "sales_receivable"),
             on_account(RECEIVABLES, "credit_amount", "refunds"),

@@ -93,14 +93,18 @@ def judge_reversals(requests: DataFrame, journals: DataFrame) -> DataFrame:
     )
 
 
-def reversal_lines(reversals: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of the accepted reversals: the original's, with the sides swapped."""
-    mirrored = lines.selectExpr(
+def mirrored(lines: DataFrame, reversals: DataFrame) -> DataFrame:
+    """The lines of each entry that `reverses` another: the original's, with the sides swapped."""
+    swapped = lines.selectExpr(
         "journal_id AS reverses", "line_no", "account_code",
         "credit_amount AS debit_amount", "debit_amount AS credit_amount",
     )
-    accepted = reversals.where(is_accepted()).drop(*SIDES)
-    return mirrored.join(accepted, "reverses").select(*LINE_COLUMNS, "description")
+    return swapped.join(reversals.drop(*SIDES), "reverses").select(*LINE_COLUMNS, "description")
+
+
+def reversal_lines(reversals: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the accepted reversals."""
+    return mirrored(lines, reversals.where(is_accepted()))
 
 
 def reversed_by(journals: DataFrame, reversals: DataFrame) -> DataFrame:

@@ -95,14 +95,50 @@ def daily_entry_changes(warehouse: Warehouse, lines: DataFrame) -> Changes:
     entries = daily_journals.unposted_entries(
         lines, warehouse.read("journals"), last_counter(warehouse, "JNL")
     )
+    key = daily_journals.ENTRY_KEY
+    numbered = lines.join(entries.select(*key, "journal_id"), key)
+    return appends(journals=entries, journal_lines=numbered) | _counted_if_balanced(entries)
+
+
+def _counted_if_balanced(entries: DataFrame) -> Changes:
+    """The counter after generated entries, which are all refused if one does not balance."""
     if entry := entries.where("NOT is_balanced").first():
         raise UnbalancedJournalError(
             f"The {entry.source} entry for {entry.entry_date} is off by {entry.variance_amount}"
         )
-    key = ["entry_date", "source"]
-    numbered = lines.join(entries.select(*key, "journal_id"), key)
-    counters = final_counters(entries, "JNL")
-    return appends(journals=entries, journal_lines=numbered) | upserts(doc_counters=counters)
+    return upserts(doc_counters=final_counters(entries, "JNL"))
+
+
+def _daily_lines(warehouse: Warehouse, dates: Dates) -> DataFrame:
+    return sales_journal(warehouse, dates).unionByName(returns_journal(warehouse, dates))
+
+
+def post_daily_journals(warehouse: Warehouse, dates: Dates = None) -> DataFrame:
+    """Post each date's sales and returns entries together, and return the lines posted."""
+    changes = daily_entry_changes(warehouse, _daily_lines(warehouse, dates))
+    return warehouse.commit(changes)["journal_lines"]
+
+
+def repost_journals(warehouse: Warehouse, dates: Dates = None) -> DataFrame:
+    """Back out and post anew the daily entries that late rates or other late data made stale.
+
+    All corrections are one commit, and correcting again adds nothing. Returns the dates' daily
+    entries line by line, with the originals that were reversed.
+    """
+
+    def books() -> tuple[DataFrame, DataFrame]:
+        entries = warehouse.read("journals").where(on_dates("entry_date", dates))
+        return entries, warehouse.read("journal_lines", dates)
+
+    due = materialize(_daily_lines(warehouse, dates))
+    result = daily_journals.correct_entries(due, *books(), last_counter(warehouse, "JNL"))
+    if not result.entries.isEmpty():
+        warehouse.commit(
+            upserts(journals=union_all(result.entries, result.reversed))
+            | appends(journal_lines=result.lines)
+            | _counted_if_balanced(result.entries)
+        )
+    return daily_journals.daily_ledger(*books())
 
 
 def post_sales_journal(warehouse: Warehouse, dates: Dates = None) -> DataFrame:
@@ -160,8 +196,7 @@ def finance_close(
     """
 
     def post() -> Changes:
-        lines = sales_journal(warehouse, dates).unionByName(returns_journal(warehouse, dates))
-        return daily_entry_changes(warehouse, lines)
+        return daily_entry_changes(warehouse, _daily_lines(warehouse, dates))
 
     def settle() -> Changes:
         settled = materialize(_settlements(warehouse, dates, settings))
@@ -170,6 +205,7 @@ def finance_close(
     postings, settlings = in_parallel(warehouse.spark, post, settle)
     warehouse.commit(postings | settlings)
     return daily_journals.close_summary(
+        warehouse.read("journals").where(on_dates("entry_date", dates)),
         warehouse.read("journal_lines", dates),
         warehouse.read("settlements", dates),
         warehouse.read("reconciliations", dates),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.verdicts import is_accepted
 from tillworks.operators import journals, payments
 from tillworks.operators.joins import union_all
-from tillworks.plans import finance
+from tillworks.plans import finance, masters
 from tillworks.plans.bookkeeping import pending_requests
 from tillworks.queries import BUSINESS_DATE
 from tillworks.sources.tables import read_tables
@@ -38,6 +38,14 @@ def returns_journal(spark: SparkSession, folder: str) -> DataFrame:
     return finance.post_returns_journal(Warehouse.scratch(spark, folder)).select(_DAILY_LINE)
 
 
+def repost_journals(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily entries as posted at the stored rates, and as corrected after the rate feed."""
+    warehouse = Warehouse.scratch(spark, folder)
+    finance.post_daily_journals(warehouse)
+    masters.load_fx_rates(warehouse)
+    return finance.repost_journals(warehouse)
+
+
 def sales_journal_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced sales journal lines in USD for every order day, for analysis."""
     return finance.build_sales_journal_lines(Warehouse.scratch(spark, folder))

@@ -1,7 +1,7 @@
 """The journal, settlement and receivables queries in DuckDB's SQL."""
 
 from tillworks.queries.loyalty_sql import RETURN_REFUNDS
-from tillworks.queries.masters_sql import ORDER_USD_RATES
+from tillworks.queries.masters_sql import LOAD_FX_RATES, ORDER_USD_RATES
 from tillworks.queries.sql_terms import (
     AS_OF,
     REPORTABLE,
@@ -15,6 +15,7 @@ from tillworks.queries.sql_terms import (
     quotient,
     times,
     total,
+    using,
 )
 
 _ACCOUNTS = "['1200', '1300', '2200', '4000', '5000', '9999']"
@@ -112,6 +113,31 @@ FROM (SELECT *, {convert("refund", "currency_code", "'USD'", "refunded_on")} AS
 
 RETURNS_JOURNAL = _daily_entries("RETURNS", _RETURNS_LEGS, _REFUNDS, _moved("RETURN"))
 
+_DAILY_LINES = f"FROM ({SALES_JOURNAL_FROM_ACTIVITY}) UNION ALL FROM ({RETURNS_JOURNAL})"
+
+_CORRECTED_COUNTER = """dense_rank() OVER (
+    ORDER BY entry_kind <> 'ORIGINAL', entry_date, journal, entry_kind = 'REPOST')"""
+
+REPOST_JOURNALS = f"""
+WITH posted AS MATERIALIZED ({_DAILY_LINES}),
+due AS MATERIALIZED ({using(_DAILY_LINES, fx_rates=LOAD_FX_RATES)}),
+stale AS (
+    SELECT DISTINCT entry_date, source, true AS is_stale
+    FROM ((FROM posted EXCEPT FROM due) UNION ALL (FROM due EXCEPT FROM posted))),
+ledger(entry_date, account_code, journal, debit_amount, credit_amount, is_stale, entry_kind) AS (
+    SELECT *, 'ORIGINAL' FROM posted LEFT JOIN stale USING (entry_date, source)
+    UNION ALL
+    SELECT entry_date, account_code, source, credit_amount, debit_amount, false, 'REVERSAL'
+    FROM posted JOIN stale USING (entry_date, source)
+    UNION ALL
+    SELECT due.*, false, 'REPOST' FROM due JOIN stale USING (entry_date, source))
+SELECT entry_date, journal, entry_kind, account_code,
+       {doc_number("'JNL'", "entry_date", _CORRECTED_COUNTER)} AS journal_no,
+       IF(entry_kind = 'REVERSAL', 'MANUAL', journal) AS source,
+       IF(is_stale, 'REVERSED', 'POSTED') AS status, debit_amount, credit_amount
+FROM ledger
+"""
+
 _BOOKED = "(FROM order_headers WHERE status IN ('CONFIRMED', 'PAID', 'SHIPPED', 'COMPLETED'))"
 
 _BOOKED_IN_USD = f"""

@@ -182,7 +182,7 @@ WORKING_TABLES = {
         qty_received bigint, unit_cost decimal(18,4)""",
     "journals": """
         journal_id bigint, journal_no string, entry_date date, source string, description string,
-        status string, reverses bigint""",
+        status string, reverses bigint, is_repost boolean""",
     "journal_lines": """
         journal_id bigint, line_no int, entry_date date, source string, account_code string,
         debit_amount decimal(18,4), credit_amount decimal(18,4)""",
