@@ -176,7 +176,7 @@ def test_awkward_text_lands_unchanged_and_each_file_once(spark, tmp_path):
         with open(tmp_path / "fx" / name, "w", newline="") as file:
             csv.writer(file, lineterminator="\n").writerows([list("ABCD"), *part])
 
-    warehouse, layout = Warehouse.scratch(spark), CsvFormat(line_end="\n")
+    warehouse, layout = Warehouse.scratch(spark), CsvFormat()
     drop("z_2021-01-01.csv", rows[:2])
     drop("a_2021-01-02.csv", rows[2:3])
     assert loading.land_raw_feeds(warehouse, str(tmp_path), layout) == {"landed_fx": 3}

@@ -120,7 +120,7 @@ _OPTIONS = {
     FeedFolder: {"type": FeedFolder, "help": "folder that the feed's Parquet files arrive in"},
     DataFrame: {"metavar": "PATH", "help": "a Parquet file or folder"},
 }
-_LINE_ENDS = {"detect": None, "lf": "\n", "crlf": "\r\n"}
+_LINE_ENDS = {"detect": None, "lf": "\n", "crlf": "\r\n", "cr": "\r"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
                 about = "use the warehouse's key and value settings instead of the defaults"
                 command.add_argument("--stored-settings", action="store_true", help=about)
             elif parameter.annotation is CsvFormat:
-                about = "fields may hold line breaks; without, large files are split among tasks"
+                about = "fields may hold line breaks; files without any are read faster if you say so"
                 command.add_argument("--multiline", default=True, help=about, **_OPTIONS[bool])
                 command.add_argument("--line-end", choices=_LINE_ENDS, default="detect")
             elif parameter.annotation in _OPTIONS:

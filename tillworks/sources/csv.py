@@ -16,8 +16,10 @@ from pyspark.sql.types import StructType
 from tillworks.functions.text import parse_as, parse_date
 from tillworks.operators.sequencing import totals_before
 from tillworks.session import stage
+from tillworks.sources.csv_records import BLOCK, find_records, with_origin
 from tillworks.sources.schemas import all_text
 
+_QUOTING = {"escape": '"'}
 _LAST_DATE_IN_PATH = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
@@ -25,32 +27,46 @@ _LAST_DATE_IN_PATH = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 class CsvFormat:
     """How the files end their lines.
 
-    A file whose fields may hold line breaks has to be read by one task. Turn `multiline` off for
-    feeds that have none, and large files are split. Set `line_end` to keep carriage returns inside
-    fields exactly; by default the line ending is detected and they are normalized.
+    By default lines end in LF or CRLF, and line breaks inside fields are kept exactly. Large files
+    are split among tasks either way, but turning `multiline` off for feeds that have no such fields
+    saves a shuffle. `line_end` is for files that end their lines otherwise.
     """
 
     multiline: bool = True
     line_end: str | None = None
 
 
+def _read_rows(
+    spark: SparkSession, path: str, columns: Sequence[str], layout: CsvFormat, **options: str
+) -> DataFrame:
+    """The rows under a path as text, with the columns of `with_origin`; safe to use repeatedly."""
+    schema, options = all_text(columns), options | {"recursiveFileLookup": "true"}
+
+    def parsed_by_spark() -> DataFrame:
+        dialect = {"multiLine": layout.multiline, "lineSep": layout.line_end, **_QUOTING}
+        return with_origin(spark.read.options(**options).csv(path, schema, header=True, **dialect))
+
+    if not layout.multiline:
+        return stage(parsed_by_spark())
+    line_end = layout.line_end or "\n"
+    found = find_records(spark.read.options(**options).text(path, lineSep=line_end), line_end)
+    rows = (
+        found.rows.where("record_no > 1")
+        .withColumn("fields", F.from_csv("record", schema, _QUOTING))
+        .selectExpr("source_file", "0L AS block_start", "record_no AS position", "fields.*")
+    )
+    if found.irregular_files is None:
+        return rows
+    # Only a reader that starts at the top of a file can make sense of stray quotes.
+    irregular = parsed_by_spark().join(found.irregular_files, "source_file", "left_semi")
+    return rows.union(stage(irregular))
+
+
 def read_text(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    layout: CsvFormat = CsvFormat(),
-    **options: str,
+    spark: SparkSession, path: str, columns: Sequence[str], layout: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """All files under a path, with every column as text."""
-    return spark.read.options(**options).csv(
-        path,
-        schema=all_text(columns),
-        header=True,
-        escape='"',
-        multiLine=layout.multiline,
-        lineSep=layout.line_end,
-        recursiveFileLookup=True,
-    )
+    return _read_rows(spark, path, columns, layout).select(*columns)
 
 
 def read_typed(
@@ -85,8 +101,7 @@ def land_feed(
 
     A file is new unless it is among `landed_files`; those older than every new one are not opened.
     Its date is the last yyyy-MM-dd in its path. Rows are numbered by that date, then by file and
-    position. A task reads each block of a file in order, so only the blocks' row counts are sorted,
-    not the rows.
+    position. Positions count up within a block, so only the blocks' row counts are sorted.
     """
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS source_file", "unix_seconds(modificationTime) AS modified"
@@ -97,24 +112,16 @@ def land_feed(
     oldest = files.agg(F.coalesce(F.min("modified"), F.unix_timestamp())).first()[0]
     since = f"{datetime.fromtimestamp(oldest - 1, UTC):%Y-%m-%dT%H:%M:%S}"
 
-    block = ["source_file", "block_start"]
-    rows = stage(
-        read_text(spark, path, columns, layout, modifiedAfter=since, timeZone="UTC").selectExpr(
-            "_metadata.file_path AS source_file",
-            "_metadata.file_block_start AS block_start",
-            "monotonically_increasing_id() AS position",
-            *columns,
-        )
-    )
+    rows = _read_rows(spark, path, columns, layout, modifiedAfter=since, timeZone="UTC")
     blocks = (
-        rows.groupBy(block)
+        rows.groupBy(BLOCK)
         .agg(F.min("position").alias("first_position"), F.count("*").alias("size"))
         .join(files, "source_file", "left_semi")
         .withColumn("file_date", parse_date(F.regexp_extract("source_file", _LAST_DATE_IN_PATH, 1)))
     )
-    placed = stage(totals_before(blocks, [], ["file_date", *block], earlier=F.col("size")))
+    placed = stage(totals_before(blocks, [], ["file_date", *BLOCK], earlier=F.col("size")))
     row_id = F.expr("position - first_position + earlier") + (last_row_id + 1)
-    numbered = rows.join(placed, block).select(
+    numbered = rows.join(placed, BLOCK).select(
         row_id.alias("row_id"), "file_date", "source_file", *columns
     )
     return Landing(numbered, files.select("source_file"))
