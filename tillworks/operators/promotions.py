@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import money, or_zero
 from tillworks.functions.retail import line_gross, order_day
 from tillworks.functions.verdicts import first_reason, is_accepted, outcome
-from tillworks.operators.joins import join_summary, matching
+from tillworks.operators.claims import settle_doubts
+from tillworks.operators.folding import CHUNK_ROWS
+from tillworks.operators.joins import join_summary, matching, patched
 from tillworks.operators.sequencing import totals_before
 from tillworks.operators.totals import order_gross, recalc_totals
-from tillworks.session import stage
+from tillworks.session import stage, stage_and_measure
 
 DISCOUNTING_TYPES = ("PCT", "AMOUNT")
 
@@ -23,8 +25,8 @@ def with_promotion(claims: DataFrame, promotions: DataFrame) -> DataFrame:
     return claims.join(promotions.drop("description"), "promo_code", "left")
 
 
-def refusal_reason() -> Column:
-    """Why the promotion on the row does not apply to its `order_date` and `subtotal`, or null."""
+def refusal_reason(subtotal: str = "subtotal") -> Column:
+    """Why the promotion on the row does not apply to its `order_date` and subtotal, or null."""
     day = F.col("order_date")
     return first_reason(
         (F.isnull("promotion_id"), "Unknown promo code"),
@@ -33,14 +35,14 @@ def refusal_reason() -> Column:
             (day < F.col("effective_from")) | (day > F.col("effective_to")),
             "Promotion not in effective window",
         ),
-        (F.col("subtotal") < F.col("min_spend"), "Subtotal below minimum spend"),
+        (F.col(subtotal) < F.col("min_spend"), "Subtotal below minimum spend"),
         (F.col("times_redeemed") >= F.col("max_redemptions"), _USED_UP),
     )
 
 
-def claim_reject_reason() -> Column:
+def claim_reject_reason(subtotal: str = "subtotal") -> Column:
     """Why a request to apply a code is refused, leaving aside the requests before it; or null."""
-    return F.when(F.isnull("subtotal"), "Order not found").otherwise(refusal_reason())
+    return F.when(F.isnull(subtotal), "Order not found").otherwise(refusal_reason(subtotal))
 
 
 def discount_on(base: Column) -> Column:
@@ -60,13 +62,21 @@ def redeem_in_sequence(claims: DataFrame, order: str) -> DataFrame:
     `category_gross` of its lines in the promotion's category. The result adds `discount_applied`,
     and `times_redeemed` becomes the count just after the claim.
     """
+    ranked = totals_before(claims, ["promotion_id"], [order], earlier=is_accepted().cast("int"))
+    return _within_caps(ranked)
+
+
+def _within_caps(ranked: DataFrame) -> DataFrame:
+    """Value claims, and refuse those that the number of `earlier` valid ones leaves no room for."""
     base = F.expr("IF(category_id IS NULL, subtotal, category_gross)")
-    offers = claims.withColumn("discount_applied", discount_on(base))
-    ranked = totals_before(offers, ["promotion_id"], [order], earlier=is_accepted().cast("int"))
     count = F.col("times_redeemed") + F.col("earlier") + 1
     over_cap = F.when(count > F.col("max_redemptions"), _USED_UP)
     return ranked.withColumns(
-        {"reject_reason": F.coalesce("reject_reason", over_cap), "times_redeemed": count}
+        {
+            "discount_applied": discount_on(base),
+            "reject_reason": F.coalesce("reject_reason", over_cap),
+            "times_redeemed": count,
+        }
     ).drop("earlier")
 
 
@@ -101,6 +111,7 @@ def redeem_promotions(
     lines: DataFrame,
     products: DataFrame,
     promotions: DataFrame,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> Redemption:
     """Apply codes to orders in request order; an order keeps its last accepted code.
 
@@ -124,9 +135,10 @@ def redeem_promotions(
         .agg(F.sum(line_gross()).alias("category_gross"))
     )
     claims = join_summary(claims, by_category, ["order_id", "category_id"])
-    claims = stage(join_summary(claims, headers, "order_id"))
+    firsts = requests.groupBy("order_id").agg(F.min("request_id").alias("first_request"))
+    claims = stage(join_summary(claims, headers.join(firsts, "order_id"), "order_id"))
     shown = outcome("order_id", "promotion_id", "discount_applied", "times_redeemed")
-    judged = _redeem_with_restated_subtotals(claims).select(*shown, "requested_utc")
+    judged = _redeem_with_restated_subtotals(claims, chunk_rows).select(*shown, "requested_utc")
 
     redemptions = redemptions_of(judged)
     last_codes = redemptions.groupBy("order_id").agg(
@@ -150,23 +162,37 @@ def redeem_promotions(
     )
 
 
-def _redeem_with_restated_subtotals(claims: DataFrame) -> DataFrame:
-    """Redeem until every claim has been judged on the subtotal that the verdicts before it imply.
+def _redeem_with_restated_subtotals(claims: DataFrame, chunk_rows: int) -> DataFrame:
+    """Judge every claim on the subtotal that the verdicts before it imply.
 
-    Which claim first re-totals an order depends on caps, and caps on the other orders' subtotals. A
-    claim depends only on earlier ones, so each pass settles a longer prefix of them.
+    Most claims are their order's first, or fare alike on both subtotals. The few others are left to
+    `settle_doubts`, and only the promotions that gain a claim there are ranked a second time.
     """
-    subtotal = F.expr("IF(request_id > retotalled_by, order_gross, stored_subtotal)")
-    guess = claims.withColumn("retotalled_by", F.lit(None).cast("bigint"))
-    while True:
-        valued = guess.withColumn("subtotal", subtotal).drop("retotalled_by")
-        valued = valued.withColumn("reject_reason", claim_reject_reason())
-        judged = stage(redeem_in_sequence(valued, "request_id"))
-        firsts = stage(
-            judged.where(is_accepted() & F.expr("stored_subtotal <> order_gross"))
-            .groupBy("order_id")
-            .agg(F.min("request_id").alias("retotalled_by"))
+
+    def in_turn(rows: DataFrame) -> DataFrame:
+        earlier = F.col("eligible").cast("int")
+        return totals_before(rows, ["promotion_id"], ["request_id"], earlier=earlier)
+
+    as_stored, as_retotalled = (
+        claim_reject_reason(subtotal).isNull() for subtotal in ("stored_subtotal", "order_gross")
+    )
+    is_certain = (as_stored == as_retotalled) | F.expr("request_id = first_request")
+    chances = {"eligible": F.when(is_certain, as_stored), "if_retotalled": as_retotalled}
+    ranked, doubts = stage_and_measure(
+        in_turn(claims.withColumns(chances)), F.count_if(F.isnull("eligible"))
+    )
+    if doubts:
+        room = F.expr("max_redemptions - times_redeemed - earlier")
+        admitted = settle_doubts(ranked.withColumn("room", room), chunk_rows).where("eligible")
+        settled = ranked.join(admitted.toDF("request_id", "admitted"), "request_id", "left")
+        gaining = stage(settled.where("admitted").select("promotion_id").distinct())
+        again = settled.join(gaining, "promotion_id", "left_semi").withColumn(
+            "eligible", F.coalesce("eligible", "admitted")
         )
-        if judged.join(firsts, "order_id", "left").where(F.col("subtotal") != subtotal).isEmpty():
-            return judged
-        guess = claims.join(firsts, "order_id", "left")
+        ranked = stage(patched(ranked, gaining, in_turn(again.drop("admitted"))))
+
+    accepted = ranked.where("eligible AND ifnull(times_redeemed + earlier < max_redemptions, true)")
+    firsts = accepted.groupBy("order_id").agg(F.min("request_id").alias("retotalled_by"))
+    subtotal = F.expr("IF(request_id > retotalled_by, order_gross, stored_subtotal)")
+    valued = join_summary(ranked, firsts, "order_id").withColumn("subtotal", subtotal)
+    return stage(_within_caps(valued.withColumn("reject_reason", claim_reject_reason())))
