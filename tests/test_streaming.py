@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.sessions import run_ahead
-from tests.support.tables import assert_same_rows, read_rows, run_sql, write_rows
+from tests.support.tables import assert_same_rows, read_rows, run_sql, staged, tuples, write_rows
 from tillworks import Warehouse
 from tillworks.queries.feeds_sql import CLEAN_ORDER_FEED
 from tillworks.streaming import balances, masters, order_intake
@@ -69,6 +69,22 @@ def test_shuffled_empty_and_replayed_batches_equal_one_batch(streamed, job):
         assert cut.select("customer_id").distinct().count() == whole.count()
 
 
+def test_a_batch_logs_only_its_customers_and_a_late_row_overwrites_nothing(warehouse_of, tmp_path):
+    # The people are made up.
+    warehouse, feed = warehouse_of(), FeedFolder(str(tmp_path / "feed"))
+    first = [staged("customer", row_id=10 + n, customer_no=f"C{n}", phone="new") for n in range(9)]
+    late = [staged("customer", row_id=1, customer_no="C0", phone="old", first_name="Ada")]
+    for number, rows in enumerate([first, late]):
+        write_rows(Path(feed.path, f"{number}.parquet"), "staged_rows", rows)
+        seen = warehouse.commits
+        current = masters.stream_customer_upserts(warehouse, feed)
+
+    assert tuples(warehouse.read("customer_feed_log", after=seen)) == [("C0", 2, 10)]
+    assert tuples(current, "customer_id", "first_name", "phone")[0] == (1, "Ada", "new")
+    state = warehouse.spark.read.load(f"{warehouse.root}/_streams/customers", "statestore")
+    assert state.count() == 9
+
+
 def intake_day_by_day(folder):
     """Each line's arrival, release day and release number, from holding every day's intake."""
     known = {}

@@ -120,7 +120,8 @@ _CORRECTED_COUNTER = """dense_rank() OVER (
 
 REPOST_JOURNALS = f"""
 WITH posted AS MATERIALIZED ({_DAILY_LINES}),
-due AS MATERIALIZED ({using(_DAILY_LINES, fx_rates=LOAD_FX_RATES)}),
+loaded_rates AS MATERIALIZED ({LOAD_FX_RATES}),
+due AS MATERIALIZED ({using(_DAILY_LINES, fx_rates="loaded_rates")}),
 stale AS (
     SELECT DISTINCT entry_date, source, true AS is_stale
     FROM ((FROM posted EXCEPT FROM due) UNION ALL (FROM due EXCEPT FROM posted))),

@@ -202,12 +202,7 @@ _INTAKE_LINE = """
 
 # Tables that streams carry from one batch to the next.
 STREAM_TABLES = {
-    "customer_feed_state": """
-        customer_no string, first_name string, last_name string, email string, phone string,
-        country_code string, first_name_row_id bigint, last_name_row_id bigint,
-        email_row_id bigint, phone_row_id bigint, country_code_row_id bigint, first_row_id bigint,
-        last_row_id bigint, first_loaded_utc timestamp_ntz, last_loaded_utc timestamp_ntz,
-        feed_rows bigint""",
+    "customer_feed_log": "customer_no string, feed_rows bigint, last_row_id bigint",
     "fx_feed_state": INPUT_TABLES["fx_rates"] + ", loaded_on date, feed_rows bigint",
     "live_settlements": """
         settlement_date date, payment_method string, payment_count bigint, late_count bigint,

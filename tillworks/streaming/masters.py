@@ -1,7 +1,8 @@
 """Keeping customers and exchange rates current.
 
-Beside each master lies a table that remembers which feed rows its values came from. A batch is
-weighed against that table, so rows may arrive in any order without older data replacing newer.
+Each stream remembers which feed rows its values came from, so rows may arrive in any order without
+older data replacing newer. For customers, who are many, that is Spark's keyed state. For rates,
+which the calendar bounds, it is a small table.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from tillworks.functions.money import or_zero
 from tillworks.operators import customers, feeds
 from tillworks.operators.fx import RATE_KEY, usable_rates
 from tillworks.operators.joins import matching
-from tillworks.plans.bookkeeping import upserts
+from tillworks.plans.bookkeeping import appends, upserts
 from tillworks.session import materialize
 from tillworks.sources.schemas import INPUT_TABLES
 from tillworks.sources.warehouse import Warehouse, upsert
@@ -24,19 +25,19 @@ def stream_customer_upserts(warehouse: Warehouse, feed: FeedFolder) -> DataFrame
     Returns every customer, with the number of its feed rows so far and the highest of their ids.
     """
 
-    def merge(batch: DataFrame) -> None:
-        fed = customers.fed_details(feeds.clean_customer_feed(feeds.staged_feed(batch, "customer")))
-        earlier = matching(warehouse.read("customer_feed_state"), fed, "customer_no")
-        latest = materialize(customers.latest_details(earlier.unionByName(fed)))
-        changed = customers.upsert_customers(
-            warehouse.read("customers"), latest, warehouse.last_id("customers")
-        )
-        warehouse.commit(
-            upserts(customers=changed) | {"customer_feed_state": upsert(latest, "customer_no")}
-        )
+    def latest_so_far(rows: DataFrame) -> DataFrame:
+        cleaned = feeds.clean_customer_feed(feeds.staged_feed(rows, "customer"))
+        return customers.latest_details(customers.fed_details(cleaned))
+
+    def merge(latest: DataFrame) -> None:
+        stored, last_id = warehouse.read("customers"), warehouse.last_id("customers")
+        changed = customers.upsert_customers(stored, latest, last_id)
+        warehouse.commit(upserts(customers=changed) | appends(customer_feed_log=latest))
 
-    ingest_new_files(warehouse, "customers", feed, INPUT_TABLES["staged_rows"], merge)
-    state = warehouse.read("customer_feed_state").select("customer_no", "feed_rows", "last_row_id")
+    schema = INPUT_TABLES["staged_rows"]
+    ingest_new_files(warehouse, "customers", feed, schema, merge, latest_so_far)
+    progress = (F.max(name).alias(name) for name in ("feed_rows", "last_row_id"))
+    state = warehouse.read("customer_feed_log").groupBy("customer_no").agg(*progress)
     current = warehouse.read("customers").select(customers.PROFILE)
     return current.join(state, "customer_no", "left").withColumn("feed_rows", or_zero("feed_rows"))
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from tillworks.session import scratch_path
 from tillworks.sources.warehouse import Mark, Warehouse
 
 
@@ -24,27 +25,36 @@ def ingest_new_files(
     feed: FeedFolder,
     schema: str,
     merge: Callable[[DataFrame], None],
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Pass every file that the stream `name` has not seen to `merge`, in batches, and then stop.
 
+    `summarize` may group the whole stream by a key. Spark then keeps the groups in its state store,
+    and `merge` gets only those that a batch has changed, as they stand over all batches so far.
+
     Spark repeats a batch if the job stopped before recording it. The batch's number is published
     together with whatever `merge` commits, so a repeated batch is recognized and skipped.
     """
-    mark = f"stream {name}"
+    spark, mark = warehouse.spark, f"stream {name}"
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
+        if summarize:
+            # The state moves on only as the batch is computed, so a repeated one is computed too.
+            batch.write.parquet(changed := scratch_path(spark, "batch"))
+            batch = spark.read.schema(batch.schema).parquet(changed)
         merged_through = warehouse.mark(mark)
         if merged_through is None or batch_id > merged_through:
             with warehouse.together():
                 merge(batch)
                 warehouse.commit({mark: Mark(batch_id)})
 
-    rows = warehouse.spark.readStream.load(
+    rows = spark.readStream.load(
         feed.path, feed.format, schema, maxFilesPerTrigger=feed.files_per_batch, **feed.options
     )
     query = (
-        rows.writeStream.foreachBatch(merge_once)
+        (summarize(rows) if summarize else rows)
+        .writeStream.foreachBatch(merge_once)
         .trigger(availableNow=True)
-        .start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+        .start(outputMode="update", checkpointLocation=f"{warehouse.root}/_streams/{name}")
     )
     query.awaitTermination()
