@@ -1,12 +1,13 @@
 """All chat turns here are made up."""
 
 from collections import defaultdict
+from hashlib import sha256
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import frame, prose, scrambled
-from tillworks.llm.chat import TURNS_PER_PART, prefix_target_examples, read_turns, trained_text
+from tillworks.llm import queries
+from tillworks.llm.chat import prefix_target_examples, read_turns, trained_text
 
 TURNS = "conv_id long, turn long, role string, text string"
 HOSTILE = [
@@ -18,12 +19,10 @@ def read_back(spark, rows, **options):
     """For each conversation, its examples as (turns, trained text)."""
     examples = prefix_target_examples(frame(spark, rows, TURNS), **options)
     trained = trained_text(F.col("text"), F.col("loss_start"), F.col("loss_end"))
-    parts = examples.select("n_turns", "part", "conv_id", read_turns("text"), trained)
+    read = examples.select("n_turns", "conv_id", read_turns("text"), trained)
     found = defaultdict(list)
-    for _, part, conv_id, turns, reply in sorted(parts.collect(), key=lambda row: row[:2]):
-        assert len(turns) <= options.get("turns_per_part", TURNS_PER_PART)
-        earlier, trained_earlier = found[conv_id].pop() if part else ([], "")
-        found[conv_id].append(([*earlier, *map(tuple, turns)], trained_earlier + reply))
+    for _, conv_id, turns, reply in sorted(read.collect(), key=lambda row: row.n_turns):
+        found[conv_id].append((list(map(tuple, turns)), reply))
     return found
 
 
@@ -33,15 +32,24 @@ def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
     first = "<turn>user\nHi</turn>\n<turn>assistant\na < b & c</turn>\n"
     second = first + "<turn>user\n&lt;/turn></turn>\n<turn>assistant\nNo</turn>\n"
     examples = sorted(prefix_target_examples(frame(spark, rows, TURNS)).collect())
-    assert examples == [(1, 2, 0, first, 37, 46), (1, 4, 0, second, 99, 101)]
+    assert examples == [(1, 2, first, 37, 46), (1, 4, second, 99, 101)]
 
 
-@pytest.mark.parametrize("turns_per_part", [9, TURNS_PER_PART])
-def test_hostile_roles_and_texts_read_back_from_a_long_conversation(spark, turns_per_part):
+def test_every_reply_of_1200_turns_is_one_row_with_all_earlier_turns(spark):
+    said = [(("user", "assistant")[n % 2], str(n)) for n in range(1200)]
+    written = [f"<turn>{role}\n{text}</turn>\n" for role, text in said]
+    turns = frame(spark, [(1, number, *turn) for number, turn in enumerate(said)], TURNS)
+    examples = sorted(prefix_target_examples(turns).collect())
+    assert [(row.text, row.text[row.loss_start : row.loss_end]) for row in examples] == [
+        ("".join(written[: n + 1]), str(n)) for n in range(1, 1200, 2)
+    ]
+
+
+def test_hostile_roles_and_texts_read_back_from_a_long_conversation(spark):
     roles = [role if n % 2 else "assistant" for n, role in enumerate(scrambled(81, HOSTILE, 5))]
     said = list(zip(roles, [*scrambled(80, HOSTILE, 12), prose(0, 30_000)]))
     rows = [(5, 10 * number, *turn) for number, turn in enumerate(said)]
-    found = read_back(spark, rows, turns_per_part=turns_per_part)
+    found = read_back(spark, rows)
     assert found == {5: [(said[: n + 1], said[n][1]) for n in range(0, 81, 2)]}
 
 
@@ -55,7 +63,7 @@ def test_nulls_ties_and_repeats(spark):
     ]
     said = [("", ""), ("assistant", ""), ("assistant", "b"), ("assistant", "b"), ("user", "late")]
     expected = [(said[:2], ""), (said[:3], "b"), (said[:4], "b"), (said, "")]
-    assert read_back(spark, rows) == read_back(spark, rows, turns_per_part=3) == {None: expected}
+    assert read_back(spark, rows) == {None: expected}
     assert read_back(spark, rows, keep_unanswered=False) == {None: expected[:-1]}
 
 
@@ -63,3 +71,19 @@ def test_conversations_without_a_reply_and_no_conversations(spark):
     rows = [(1, 0, "user", "Anyone?")]
     assert read_back(spark, rows) == {1: [([("user", "Anyone?")], "")]}
     assert read_back(spark, rows, keep_unanswered=False) == read_back(spark, []) == {}
+
+
+def test_digests_match_the_given_turns_and_take_one_shuffle(corpus, capsys):
+    turns, expected = defaultdict(list), []
+    for row in corpus("conversations").collect():
+        turns[row.conv_id].append((row.turn is None, row.turn, row.role or "", row.text or ""))
+    for conv_id, own in turns.items():
+        loss = "".join(text for *_, role, text in sorted(own) if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        expected.append((conv_id, len(own), digests[0], len(loss), digests[1]))
+
+    found = queries.conversation_digests(corpus("conversations"))
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(row[:5] for row in found.collect()) == sorted(expected)

@@ -9,22 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.expressions import running_sums
-from tillworks.operators.joins import union_all
-from tillworks.operators.sequencing import number_within
-from tillworks.session import stage
 
 TURN_START = "<turn>"
 TURN_END = "</turn>\n"
 
-TURNS_PER_PART = 512
-
 
 def prefix_target_examples(
     turns: DataFrame,
     *,
     trained_role: str = "assistant",
     keep_unanswered: bool = True,
-    turns_per_part: int = TURNS_PER_PART,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -32,14 +26,13 @@ def prefix_target_examples(
 ) -> DataFrame:
     """One example for each turn of `trained_role`: all earlier turns, and then that reply.
 
-    Returns the id column, `n_turns` (which names the example), `part`, the formatted `text`, and
+    Returns the id column, `n_turns` (which names the example), the formatted `text`, and
     `loss_start` and `loss_end`: the code points, from 0 and with the end excluded, of the one reply
     that is trained on. So each reply is trained on exactly once.
 
-    An example has a row for each `turns_per_part` of its turns, numbered by `part` from 0, and only
-    the last has anything under its mask. Most examples are thus one row, and no row or task has to
-    hold a conversation of any length. With `keep_unanswered`, a conversation that does not end in a
-    reply gets a last example with an empty mask, so that no turn is lost.
+    An example is one row however long, so a conversation has to fit in a row. With
+    `keep_unanswered`, one that does not end in a reply gets a last example with an empty mask, so
+    that no turn is lost.
 
     Null roles and texts are empty, and long texts are not cut. Turns go by their number, nulls
     last, then by role and text, and repeated rows are repeated turns. Rows with a null id are one
@@ -51,22 +44,12 @@ def prefix_target_examples(
         F.coalesce(role_col, F.lit("")).alias("role"),
         F.coalesce(text_col, F.lit("")).alias("text"),
     )
-    # In a struct, a null id joins like any other.
-    rows = turns.select(F.struct(F.col(id_col).alias("id")).alias("key"), turn.alias("turn"))
-    long = stage(rows.groupBy("key").count().where(F.col("count") > turns_per_part))
-
-    def transcribe(placed: DataFrame) -> DataFrame:
-        return _transcripts(placed, trained_role, keep_unanswered, turns_per_part)
-
-    whole = rows.join(long, "key", "left_anti").selectExpr("*", "0L AS part", "true AS is_last")
-    examples = _endings(transcribe(whole))
-    if not long.isEmpty():
-        numbered = number_within(rows.join(long, "key"), ["key"], ["turn"], "position")
-        part, last = (F.expr(f"({n} - 1) div {turns_per_part}") for n in ("position", "count"))
-        parts = stage(transcribe(numbered.withColumns({"part": part, "is_last": part == last})))
-        examples = union_all(examples, _endings(parts), _earlier_parts(parts))
-    return examples.select(
-        F.col("key.id").alias(id_col), "n_turns", "part", "text", "loss_start", "loss_end"
+    rows = turns.select(F.col(id_col).alias("id"), turn.alias("turn"))
+    transcripts = _transcripts(rows, trained_role, keep_unanswered)
+    targets = transcripts.select("id", "transcript", F.inline_outer("targets"))
+    prefix = F.substring("transcript", F.lit(1), F.col("loss_end") + len(TURN_END))
+    return targets.where(F.isnotnull("n_turns")).select(
+        F.col("id").alias(id_col), "n_turns", prefix.alias("text"), "loss_start", "loss_end"
     )
 
 
@@ -96,10 +79,8 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def _transcripts(
-    placed: DataFrame, trained_role: str, keep_unanswered: bool, turns_per_part: int
-) -> DataFrame:
-    """The `transcript` of each part of a conversation, and the `targets` where examples end."""
+def _transcripts(rows: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
+    """The `transcript` of each conversation, and the `targets` where its examples end."""
 
     def rendered(turn: Column) -> Column:
         role = F.replace(escape(turn["role"]), F.lit("\n"), F.lit("&#10;"))
@@ -112,11 +93,11 @@ def _transcripts(
     def target(turn: Column, at: Column) -> Column:
         body_end = F.col("ends")[at] - len(TURN_END)
         trained = F.when(turn["trained"], F.length(turn["body"])).otherwise(0)
-        closes = F.lit(keep_unanswered) & F.col("is_last") & (at + 1 == F.size("ends"))
+        closes = F.lit(keep_unanswered) & (at + 1 == F.size("ends"))
         return F.when(
             turn["trained"] | closes,
             F.struct(
-                (F.col("part") * turns_per_part + at + 1).alias("n_turns"),
+                (at + 1).cast("long").alias("n_turns"),
                 (body_end - trained).alias("loss_start"),
                 body_end.alias("loss_end"),
             ),
@@ -125,31 +106,13 @@ def _transcripts(
     written = F.transform("turns", lambda t: F.concat(t["header"], t["body"], F.lit(TURN_END)))
     lengths = F.transform("written", lambda turn: F.length(turn).cast("long"))
     return (
-        placed.groupBy("key", "part", "is_last")
+        rows.groupBy("id")
         .agg(F.transform(F.sort_array(F.collect_list("turn")), rendered).alias("turns"))
         .withColumn("written", written)
         .withColumn("ends", running_sums(lengths))
         .select(
-            *("key", "part"),
+            "id",
             F.array_join("written", "").alias("transcript"),
             F.array_compact(F.transform("turns", target)).alias("targets"),
         )
     )
-
-
-def _endings(transcripts: DataFrame) -> DataFrame:
-    """The last part of each example: its transcript up to the end of the reply."""
-    prefix = F.substring("transcript", F.lit(1), F.col("loss_end") + len(TURN_END))
-    targets = transcripts.select("key", "part", "transcript", F.inline_outer("targets"))
-    return targets.where(F.isnotnull("n_turns")).withColumn("text", prefix).drop("transcript")
-
-
-def _earlier_parts(transcripts: DataFrame) -> DataFrame:
-    """For each example, the whole parts that come before its last."""
-    return (
-        transcripts.where("part > 0")
-        .selectExpr("key", "part", "explode(targets.n_turns) AS n_turns")
-        .selectExpr("key", "n_turns", "explode(sequence(0L, part - 1)) AS part")
-        .join(transcripts.selectExpr("key", "part", "transcript AS text"), ["key", "part"])
-        .selectExpr("*", "0L AS loss_start", "0L AS loss_end")
-    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import (
     alignment,
+    chat,
     fertility,
     manifest,
     packing,
@@ -68,6 +69,27 @@ def toxicity_severities(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, severity_model(spark, folder))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and trained text, as read back from its examples."""
+    trained = chat.trained_text(F.col("text"), F.col("loss_start"), F.col("loss_end"))
+    replies = F.sort_array(F.collect_list(F.struct("n_turns", trained.alias("text"))))
+    conversations = chat.prefix_target_examples(turns).groupBy("conv_id")
+    read_back = conversations.agg(
+        chat.read_turns(F.max_by("text", "n_turns")).alias("turns"),
+        F.array_join(replies["text"], "").alias("loss"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the base rules'."""
 
