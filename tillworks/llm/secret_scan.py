@@ -52,9 +52,22 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 
+# An armoured private key runs to its END line. If it has been cut off before that, it takes the
+# header fields and lines of base64 that follow, however they are indented, quoted or escaped. No
+# scan passes a run of five hyphens or goes back, so the time is linear.
+_KEY_LABEL = r"[A-Z0-9 ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
+_UP_TO_END = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+_WRAPPING = r"""(?:[\s"',>#*]|\\++(?!/)[nrt]?|(?:\+|//)(?=\s))*+"""
+_HEADER_FIELD = r"(?:Proc-Type|DEK-Info|Version|Comment):(?:[^\r\n\\-]|-(?!----))*+"
+_CUT_OFF = (
+    rf"(?:{_WRAPPING}(?:{_HEADER_FIELD}|{_BASE64}{{16,}}+))*+"
+    rf"""(?:{_WRAPPING}{_BASE64}++(?![^\r\n\\"']))?"""
+)
+
 # The published shapes of some widely used credentials.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"),
+    SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_UP_TO_END}|{_CUT_OFF})"),
     SecretRule("github_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"xox[abp]-[A-Za-z0-9-]{10,}"),
     SecretRule("google_api_key", r"AIza[A-Za-z0-9_-]{35}"),
@@ -83,7 +96,7 @@ def scan_secrets(
     different rules may. `postings` may be a stored `trigram_postings` index of the same rows.
 
     A null or empty text has no spans, and a long one is scanned whole. Every row gives one row, and
-    is verified on its own text even if its id is null or repeated.
+    is verified on its own text even if its id is null or repeated. No rows give none.
     """
     scanned = _scanned(docs.select(id_col, text_col), rules, postings, id_col, text_col)
     return scanned.select(F.col("row")[id_col].alias(id_col), "spans")
