@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -64,8 +65,47 @@ def test_bsd_licences_are_told_apart_and_outrank_their_reservation_of_rights(spa
     assert dict(found) == {1: "BSD-2-Clause", 2: "BSD-3-Clause", 3: "BSD-3-Clause"}
 
 
+def beside_the_documents(spark, corpus, files: dict[str, str]) -> dict[str, str]:
+    """The licence of each file, with terms weighed as in a corpus of prose."""
+    own = frame(spark, [(None, *file) for file in files.items()], FILES)
+    docs = corpus(size="sf0.01").selectExpr("doc_id", "source AS path", "text")
+    found = scan_licenses(docs.union(own.select(docs.columns))).where("doc_id IS NULL")
+    return dict(found.select("path", "license").collect())
+
+
+def test_near_misses_get_their_own_name_or_none(spark, corpus):
+    # Made-up headers in a folder whose licence is ISC.
+    headers = {
+        "// SPDX-License-Identifier: CC-BY-ND-4.0": "CC-BY-ND-4.0",
+        "# SPDX-License-Identifier: EPL-2.0": "EPL-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+        "SPDX-License-Identifier: CC-BY-3.0": UNRECOGNISED,
+        "SPDX-License-Identifier: BSD-3-Clause-Clear": UNRECOGNISED,
+        "SPDX-License-Identifier: Zlib": UNRECOGNISED,
+        "Copyright 2020 Nobody and Sons Ltd. Licensed under the MIT License.": "MIT",
+        "This work is not licensed under the MIT License.": "ISC",
+        "Licensed under the Apache License, Version 1.1.": "ISC",
+    }
+    files = {f"x/{n}.c": f"{text}\nint x;" for n, text in enumerate(headers)}
+    found = beside_the_documents(spark, corpus, files | {"x/LICENSE": PASSAGES["ISC"][0]})
+    assert dict(zip(headers, map(found.get, files))) == headers
+
+
+def test_the_systems_own_licence_texts_are_named_rightly_or_not_at_all(spark, corpus):
+    known = {"BSD": "BSD-3-Clause", "Artistic": UNRECOGNISED}
+    known |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    exact = "Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0"
+    known |= dict(zip(exact, exact))
+    present = [path for path in Path("/usr/share/common-licenses").glob("*") if path.name in known]
+    if not present:
+        pytest.skip("this system keeps no licence texts")
+    files = {f"{path.name}/LICENSE": path.read_text() for path in present}
+    expected = {f"{path.name}/LICENSE": known[path.name] for path in present}
+    assert beside_the_documents(spark, corpus, files) == expected
+
+
 def test_pruned_matching_equals_the_cosine_of_every_line_with_every_template(spark):
-    rng, words = random.Random(0), "aa bb cc dd ee ff gg hh ii jj kk ll".split()
+    rng, words = random.Random(0), "aa bb mm dd ee ff gg hh ii jj kk ll".split()
 
     def line(known=words):
         return " ".join(rng.choices(known, range(len(known), 0, -1), k=rng.randint(1, 6)))

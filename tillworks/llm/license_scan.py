@@ -1,16 +1,24 @@
 """The licence of each file of a tree, with DataFrame functions only.
 
-Headers and licence files are matched to templates by the cosine of sparse TF-IDF vectors. A file
-that states no licence takes that of the nearest directory above it that has a licence file.
+Headers and licence files are matched to templates by the cosine of sparse TF-IDF vectors. One word
+can make another licence and hardly move the cosine, so a match must also agree on names, versions
+and negations. A file that states no licence takes that of the nearest directory above it that has a
+licence file.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.license_templates import ALL_RIGHTS_RESERVED, DEFAULT_TEMPLATES, Template
+from tillworks.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    DEFAULT_TEMPLATES,
+    NAME_WORDS,
+    NEGATIONS,
+    Template,
+)
 from tillworks.operators.joins import join_summary, matching
 from tillworks.session import stage
 
@@ -20,6 +28,8 @@ LICENSE_FILE_NAME = r"(?i)^(un)?(licen[cs]e|copying)([-._].*)?$"
 
 _ROUNDING = 1e-6
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
+_SENTENCE_END = r"[.!?]\s++(?=\p{Lu})"
+_TAG = r"SPDX-License-Identifier:(.*)"
 _LINE_WITHOUT_TERMS = r"\n[^\p{L}0-9\n]*\n"
 
 
@@ -35,29 +45,31 @@ def scan_licenses(
     """The id and path columns, `license`, `similarity`, `basis` and `stated_in` (a path).
 
     `basis` is "header", "license file" or "inherited"; all four are null for a file without a
-    licence. Every line and paragraph of a text is tried as a header, wherever it stands, and a
-    licence file is also tried whole. One that matches nothing gives `UNRECOGNISED`, which is
-    inherited too. Term weights go by how many of all the files use a term.
+    licence. Every line, sentence and paragraph of a text is tried as a header, wherever it stands,
+    and a licence file is also tried whole. A licence file or an SPDX tag that matches nothing gives
+    `UNRECOGNISED`, and inherits nothing. Term weights go by how many of all the files use a term.
 
     Of several matches, or licence files in one directory, the closest wins, then the first by name.
     A null or empty text states nothing, a long one is read whole, and a null path inherits nothing.
-    Every row, repeated or without an id, gives one row.
+    Every row, repeated or without an id, gives one row; no rows give none.
     """
     if not templates or not 0 < min_similarity <= 1:
         raise ValueError("There must be a template, and min_similarity must be above 0 and up to 1")
     rows = files.select(id_col, path_col, text_col).toDF("id", "path", "text").fillna({"text": ""})
     rarity, unseen = _inverse_frequencies(rows)
-    vectors = stage(_template_vectors(rows, templates, rarity, unseen))
+    listed = stage(_listed(files.sparkSession, templates))
+    vectors = stage(_template_vectors(listed, rarity, unseen))
     located = stage(_with_passages(rows, _anchor_terms(vectors, min_similarity)))
 
     passages = located.select("row", F.explode("passages").alias("passage"))
-    matches = _best_matches(passages.select("passage").distinct(), rarity, vectors, min_similarity)
+    distinct = passages.select("passage").distinct()
+    matches = _best_matches(distinct, rarity, listed, vectors, min_similarity)
     own = (
         join_summary(passages.select("row", F.md5("passage").alias("key")), matches, "key", "inner")
         .groupBy("row")
         .agg(F.min("match").alias("match"))
     )
-    unmatched = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNISED), F.lit(0.0)))
+    unmatched = F.when(F.expr("is_license_file OR has_tag"), _match(F.lit(UNRECOGNISED), F.lit(0.0)))
     stated = stage(
         located.drop("passages")
         .join(own, "row", "left")
@@ -84,6 +96,25 @@ def _terms(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 
 
+def _telling_terms(text: str | Column) -> Column:
+    """The terms on which a match must agree. In an SPDX tag these are all but a version's range."""
+    tag = F.regexp_replace(F.regexp_extract(text, _TAG, 1), "-only|-or-later", "")
+    # The Lesser General Public License was first called the Library one.
+    terms = _terms(F.regexp_replace(text, r"(?i)library(?=\W++general\W++public)", "lesser"))
+    telling = F.filter(terms, lambda t: t.isin(NAME_WORDS + NEGATIONS) | t.rlike(r"^\d(\.\d+)?$"))
+    chosen = F.when(tag != "", _terms(tag)).otherwise(telling)
+    return F.array_distinct(F.transform(chosen, lambda term: F.regexp_replace(term, r"\.0$", "")))
+
+
+def _agrees() -> Column:
+    """Whether a passage has a template's `telling` terms, and no others if that `is_named`.
+
+    A template that is only a grant leaves the passage free to number its clauses or add a title.
+    """
+    has_all = F.size(F.array_except("telling", "stated")) == 0
+    return has_all & (~F.col("is_named") | (F.size("stated") == F.size("telling")))
+
+
 def _match(name: Column, similarity: Column) -> Column:
     """A struct of which the least is the best."""
     return F.struct(
@@ -105,18 +136,24 @@ def _inverse_frequencies(rows: DataFrame) -> tuple[DataFrame, Column]:
     return stage(terms.groupBy("term").agg(idf(F.count("*")).alias("idf"))), idf(F.lit(0))
 
 
-def _template_vectors(
-    rows: DataFrame, templates: Sequence[Template], rarity: DataFrame, unseen: Column
-) -> DataFrame:
+def _listed(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """Each `template`, with its `license`, `text` and `telling` terms, and if it `is_named`."""
+    entries = F.array(*(F.array(F.lit(name), F.lit(text)) for name, text in templates))
+    is_named = F.arrays_overlap("telling", F.lit(NAME_WORDS)) | F.col("text").rlike(_TAG)
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.posexplode(entries).alias("template", "entry"))
+        .selectExpr("template", "entry[0] AS license", "entry[1] AS text")
+        .withColumn("telling", _telling_terms("text"))
+        .withColumn("is_named", is_named)
+    )
+
+
+def _template_vectors(listed: DataFrame, rarity: DataFrame, unseen: Column) -> DataFrame:
     """Each `template`, its `license`, and each `term` with its `idf` and unit-length `share`."""
-    listed = F.array(*(F.array(F.lit(name), F.lit(text)) for name, text in templates))
     counts = (
-        rows.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(listed).alias("template", "entry"))
-        .select(
-            "template", F.col("entry")[0].alias("license"), F.explode(_terms(F.col("entry")[1]))
-        )
-        .groupBy("template", "license", F.col("col").alias("term"))
+        listed.select("template", "license", F.explode(_terms("text")).alias("term"))
+        .groupBy("template", "license", "term")
         .count()
     )
     known = rarity.join(F.broadcast(counts), "term", "left_semi")
@@ -153,35 +190,43 @@ def _with_passages(rows: DataFrame, anchors: list[str]) -> DataFrame:
     is_license_file = F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE_NAME).eqNullSafe(True)
     folders = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
     whole = F.array(F.when(is_license_file, text).otherwise(""))
-    every = F.concat(F.split(text, "\n"), F.split(text, _LINE_WITHOUT_TERMS), whole)
+    cuts = "\n", f"\n|{_SENTENCE_END}", _SENTENCE_END, _LINE_WITHOUT_TERMS
+    every = F.array_distinct(F.concat(*(F.split(text, cut) for cut in cuts), whole))
     return rows.select(
         F.monotonically_increasing_id().alias("row"),
         *("id", "path"),
         F.array_join(folders, "/").alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.when(anchored(text), F.array_distinct(F.filter(every, anchored))).alias("passages"),
+        text.rlike(_TAG).alias("has_tag"),
+        F.when(anchored(text), F.filter(every, anchored)).alias("passages"),
     )
 
 
 def _best_matches(
-    passages: DataFrame, rarity: DataFrame, vectors: DataFrame, min_similarity: float
+    passages: DataFrame,
+    rarity: DataFrame,
+    listed: DataFrame,
+    vectors: DataFrame,
+    min_similarity: float,
 ) -> DataFrame:
     """The `key` of each passage that is close enough to some template, and its best `match`."""
     passages = passages.withColumn("key", F.md5("passage"))
     products = stage(_promising_products(passages, vectors, min_similarity))
     lengths = (
         matching(passages, products, "key")
-        .select("key", F.explode(_terms("passage")).alias("term"))
+        .withColumn("stated", _telling_terms("passage"))
+        .select("key", "stated", F.explode(_terms("passage")).alias("term"))
         .join(rarity, "term")
-        .groupBy("key", "term")
+        .groupBy("key", "stated", "term")
         .agg(F.sum("idf").alias("weight"))
-        .groupBy("key")
+        .groupBy("key", "stated")
         .agg(F.expr("sqrt(sum(weight * weight)) AS length"))
     )
     cosine = F.round(F.col("product") / F.col("length"), 9)
     return (
         products.join(lengths, "key")
-        .where(cosine >= min_similarity)
+        .join(F.broadcast(listed.select("template", "telling", "is_named")), "template")
+        .where((cosine >= min_similarity) & _agrees())
         .groupBy("key")
         .agg(F.min(_match(F.col("license"), cosine)).alias("match"))
     )

@@ -16,8 +16,18 @@ NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0",
+    ],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-2.0": ["the Eclipse Public License 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
     "ISC": ["the ISC License"],
@@ -27,6 +37,13 @@ NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
 
+# The words that name a licence or a variant of it, and those that turn a statement round. A passage
+# has to agree with a template on these and on version numbers, however close they are otherwise.
+NAME_WORDS = """
+    affero apache artistic attribution bsd cc eclipse gnu isc lesser mit
+    mozilla nc nd noderivatives noderivs noncommercial sa sharealike""".split()
+NEGATIONS = "neither never no nor not isn aren".split()
+
 NOTICES = [
     "Licensed under {name}.",
     "Released under {name}.",
@@ -69,9 +86,14 @@ PASSAGES = {
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ],
+    "Artistic-2.0": ["The Artistic License 2.0"],
     "BSD-2-Clause": [f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"],
     "BSD-3-Clause": [f"{BSD_CONDITIONS} {BSD_THIRD_CLAUSE} {BSD_DISCLAIMER}", BSD_THIRD_CLAUSE],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002"],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
+    "GPL-1.0": ["GNU GENERAL PUBLIC LICENSE Version 1, February 1989"],
     "GPL-2.0": [
         "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
         GNU_HEADER.format(kind="General", version="2"),
@@ -85,6 +107,10 @@ PASSAGES = {
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies."""
     ],
+    "LGPL-2.0": [
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+        GNU_HEADER.format(kind="Library General", version="2"),
+    ],
     "LGPL-2.1": [
         "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
         GNU_HEADER.format(kind="Lesser General", version="2.1"),
@@ -100,6 +126,7 @@ PASSAGES = {
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:"""
     ],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": [
         "Mozilla Public License Version 2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
@@ -117,7 +144,7 @@ DEFAULT_TEMPLATES = (
         for name in NAMES[spdx]
         for n in NOTICES
     ),
-    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
+    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES | PASSAGES),
     *(Template(spdx, text) for spdx in PASSAGES for text in PASSAGES[spdx]),
     Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
 )
