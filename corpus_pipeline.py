@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, what the stage before it kept, and the folder of corpus tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names. Every stage reads long texts
+whole, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,47 @@ from tillworks.session import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what a severity model of the folder's labels finds toxic; without labels, nothing."""
+    """Remove what a severity model of the folder's labels finds toxic; without labels, nothing.
+
+    Null and empty texts stay. Each row is judged on its text alone, so repeated rows and equal
+    scores fare alike, and ids may be null.
+    """
     return toxicity.drop_toxic(docs, severity_model(spark, sf_dir))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove null, short and repetitive texts, and those that tokenize unlike their language."""
+    """Remove null, empty, short and repetitive texts, and those unlike their language in tokens.
+
+    A null or unknown language goes by the text's script. Each row is judged alone, so repeated rows
+    fare alike, there are no ties, and ids may be null.
+    """
     return fertility.drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of SimHash near duplicates."""
+    """Keep the document with the least id of each group of SimHash near duplicates.
+
+    Exactly one row of a group stays, even if ids are null or tied or rows are repeated. Null and
+    empty texts have the fingerprint zero, and so fall in one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in place of each secret, and bring `n_chars` up to date. Every row stays."""
+    """Put a mark in place of each secret, and bring `n_chars` up to date.
+
+    Every row stays, even if repeated or without an id. Null and empty texts stay as they are, and
+    secrets that overlap share one mark.
+    """
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack into sequences of 1024 tokens; a row per piece, with its place, ids and checksum."""
+    """Pack into sequences of 1024 tokens; a row per piece, with its place, ids and checksum.
+
+    A null or empty text is its end token alone, and repeated rows are packed once each. Ids may be
+    null, and ties go by id.
+    """
     pieces = packing.pieces_of(packing.pack_documents(docs))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
