@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64
 
-from tests.llm.samples import frame, in_any_order, odd_rows
+from tests.llm.samples import frame, in_any_order, odd_rows, prose
+from tillworks.llm import queries
 from tillworks.llm.fingerprints import (
     SECTIONS,
     WIDTH,
@@ -73,3 +74,14 @@ def test_comparing_needs_no_shuffle_and_no_python(corpus):
 def test_no_rows_give_no_rows(spark):
     assert compare_versions(frame(spark, [], VERSIONS)).collect() == []
     assert fingerprint_documents(frame(spark, [])).collect() == []
+
+
+def test_texts_of_megabytes_are_compared_exactly(spark):
+    text, other = prose(1, 460_000), prose(2, 460_000)
+    edited = text[: len(text) // 2] + other[: len(text) // 2]
+    columns = "doc_id long, text string, edited_text string, next_text string"
+    found = queries.edit_likenesses(frame(spark, [(1, text, edited, other)], columns)).collect()[0]
+
+    own, *others = (set(version.split("\n")) - {""} for version in (text, edited, other))
+    assert found.n_chars > 2_500_000
+    assert [found.near_edited, found.near_next] == [len(own & o) / len(own | o) for o in others]

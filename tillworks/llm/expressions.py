@@ -19,12 +19,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def repeat_while(
     state: Column, going: Callable[[Column], Column], step: Callable[[Column], Column], most: Column
 ) -> Column:
-    """Apply `step` to the state for as long as `going` holds, at most `most` times."""
-    return F.aggregate(
-        F.array_repeat(F.lit(0), most),
-        state,
-        lambda now, _: F.when(going(now), step(now)).otherwise(now),
-    )
+    """Apply `step` to the state for as long as `going` holds, giving up after `most` or more steps.
+
+    `aggregate` cannot stop early, and copies its state at every step. The steps therefore come in
+    blocks of doubling size, and a finished state skips each later block whole.
+    """
+
+    def if_going(advance: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
+        return lambda now, item: F.when(going(now), advance(now, item)).otherwise(now)
+
+    def block(now: Column, size: Column) -> Column:
+        return F.aggregate(F.array_repeat(F.lit(0), size), now, if_going(lambda at, _: step(at)))
+
+    return F.aggregate(let(most + 1, _powers_of_two_below), state, if_going(block))
+
+
+def _powers_of_two_below(limit: Column) -> Column:
+    return F.filter(F.lit([1 << bit for bit in range(31)]), lambda power: power < limit)
 
 
 def running_sums(numbers: Column) -> Column:
@@ -33,11 +44,7 @@ def running_sums(numbers: Column) -> Column:
     def widen(sums: Column, reach: Column) -> Column:
         return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
 
-    def scan(values: Column) -> Column:
-        powers = F.lit([1 << bit for bit in range(31)])
-        return F.aggregate(F.filter(powers, lambda reach: reach < F.size(values)), values, widen)
-
-    return let(numbers, scan)
+    return let(numbers, lambda own: F.aggregate(_powers_of_two_below(F.size(own)), own, widen))
 
 
 def text_blocks(text: Column) -> Column:

@@ -30,7 +30,7 @@ def fingerprint_documents(
     """The id column and the `fingerprint` of each text: its sketch, as text of bounded length.
 
     A paragraph is a non-empty line; order and repeats do not matter. Null and empty texts have the
-    empty sketch, a long text is sketched whole, and every row gives one row.
+    empty sketch, a long text is sketched whole, and every row gives one row; no rows give none.
     """
     cells = _sketch(paragraph_digests(F.col(text_col)), width)
     return docs.select(id_col, _written(cells, width).alias("fingerprint"))
@@ -44,7 +44,12 @@ def compare_versions(
     old_col: str = "old_text",
     new_col: str = "new_text",
 ) -> DataFrame:
-    """The id column and the fields of `comparison` for each row's two versions of a text."""
+    """The id column and the fields of `comparison` for each row's two versions of a text.
+
+    A null text is empty, and long texts are compared whole, in about linear time. Digests are
+    sorted, so there are no ties. Every row, repeated or without an id, gives one row; no rows give
+    none, and other columns are ignored.
+    """
     return (
         pairs.select(id_col, *(version(F.col(side), width) for side in (old_col, new_col)))
         .toDF("id", "old", "new")

@@ -7,6 +7,7 @@ from tillworks.llm import (
     alignment,
     chat,
     fertility,
+    fingerprints,
     manifest,
     packing,
     repeated_passages,
@@ -45,6 +46,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(*first, *judged.drop(*first).columns)
 
 
+def edit_likenesses(docs: DataFrame) -> DataFrame:
+    """The fingerprint of each `text`, and its likeness to an `edited_text` and to a `next_text`."""
+    texts = {"own": "text", "edited": "edited_text", "next": "next_text"}
+    versions = docs.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        *(fingerprints.version(F.col(text)).alias(name) for name, text in texts.items()),
+    )
+    return versions.select(
+        *("doc_id", "n_chars", "edited_sha256"),
+        F.col("own.fingerprint").alias("fingerprint"),
+        F.col("edited.fingerprint").alias("edited_fingerprint"),
+        *(
+            fingerprints.comparison(F.col("own"), F.col(other))["likeness"].alias(f"near_{other}")
+            for other in ("edited", "next")
+        ),
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's score from a classifier that learns from heuristics alone."""
     docs = read_corpus_table(spark, folder, "documents")
