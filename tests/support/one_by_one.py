@@ -200,6 +200,7 @@ class Retailer:
             unit_cost=first(unit_cost, self.of_product(product_id, "unit_cost")),
             **origin,
         )
+        return row
 
     def pay(self, order, method, value, currency, status):
         self.insert(
