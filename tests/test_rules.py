@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.tables import staged, tuples
 from tillworks import Settings
 from tillworks.operators import feeds, fx, loyalty, order_facts, sales_reports
+from tillworks.operators.order_buckets import OrderBuckets
 from tillworks.plans import loading, orders, reports
 from tillworks.plans.bookkeeping import counters, feed_rows, upserts
 
@@ -120,6 +121,11 @@ def pricing_inputs(warehouse):
     return order_facts.validate_order_lines(lines, customers, products), products, rates
 
 
+def merged_lines(warehouse):
+    feed, offers = warehouse.read_all("order_feed", "promotions")
+    return order_facts.merge_quoted_lines(*pricing_inputs(warehouse), offers, OrderBuckets(feed))
+
+
 def feed_line(sku, **others):
     line = {"external_order_ref": "A", "customer_no": "C", "qty": "1", "unit_price_text": "80"}
     return line | {"sku": sku, **others}
@@ -146,13 +152,11 @@ def test_an_order_too_long_for_its_line_ids_fails_the_fact(warehouse_of):
         products=[{"sku": sku} for sku in skus],
         order_feed=map(feed_line, skus),
     )
-    sales = order_facts.accept_and_merge(*pricing_inputs(warehouse), DAY)
-    at_the_limit = order_facts.order_lines_fact(
-        sales._replace(lines=sales.lines.where("product_id > 1"))
-    )
+    merged = merged_lines(warehouse)
+    at_the_limit = order_facts.order_lines_fact(merged.where("product_id > 1"))
     assert tuples(at_the_limit, "max(line_no)") == [(order_facts.MAX_FACT_LINES,)]
     with pytest.raises(Exception, match="More than 1000 products on order A"):
-        order_facts.order_lines_fact(sales).collect()
+        order_facts.order_lines_fact(merged).collect()
 
 
 def test_absurd_amounts_on_a_rejected_order_do_not_fail_the_facts(warehouse_of):
@@ -167,7 +171,7 @@ def test_absurd_amounts_on_a_rejected_order_do_not_fail_the_facts(warehouse_of):
         ],
     )
     inputs, offers = pricing_inputs(warehouse), warehouse.read("promotions")
-    fact = order_facts.orders_fact(order_facts.accept_and_merge(*inputs, DAY), offers)
+    fact = order_facts.orders_fact(merged_lines(warehouse), offers, DAY)
     for result in (fact, order_facts.order_promotions(*inputs, offers, DAY)):
         assert tuples(result, "external_order_ref", "subtotal") == [("A", 80)]
 

@@ -139,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
                 about = "use the warehouse's key and value settings instead of the defaults"
                 command.add_argument("--stored-settings", action="store_true", help=about)
             elif parameter.annotation is CsvFormat:
-                about = "fields may hold line breaks; files without any are read faster if you say so"
+                about = "fields may hold line breaks; without, files are read with no shuffle"
                 command.add_argument("--multiline", default=True, help=about, **_OPTIONS[bool])
                 command.add_argument("--line-end", choices=_LINE_ENDS, default="detect")
             elif parameter.annotation in _OPTIONS:

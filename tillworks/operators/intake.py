@@ -16,7 +16,8 @@ from tillworks.functions.dates import day_literal
 from tillworks.functions.money import or_zero
 from tillworks.functions.verdicts import is_true
 from tillworks.operators.joins import join_summary, union_all
-from tillworks.operators.order_facts import ORDER_REF, line_reject_reason
+from tillworks.operators.order_buckets import ORDER_REF
+from tillworks.operators.order_facts import line_reject_reason
 
 NEVER = date.max
 

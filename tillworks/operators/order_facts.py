@@ -1,23 +1,32 @@
 """From the cleaned order feed to the analytical order facts.
 
 Lines are validated one by one, and an order is accepted only if none of its lines is rejected.
-Only the lines of accepted orders are priced, so nothing on a rejected order can fail a job.
+Amounts are checked only on accepted orders, so nothing on a rejected order can fail a job.
 Order ids are ranks, so they can shift between rebuilds; `external_order_ref` is the stable key.
 """
 
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.geography import base_tax_rate, tax_rate
-from tillworks.functions.money import money, or_zero, total
+from tillworks.functions.money import money, or_zero
 from tillworks.functions.retail import has_status, line_gross
 from tillworks.functions.verdicts import first_reason, is_accepted
 from tillworks.operators.fx import ANALYSIS_PLACES, RateBook
 from tillworks.operators.joins import join_summary
 from tillworks.operators.masters import DERIVED_ID_FLOOR
+from tillworks.operators.order_buckets import (
+    BUCKET,
+    ORDER_REF,
+    OrderBuckets,
+    count_up,
+    line_no,
+    of_clean_orders,
+    per_order,
+    price_too_large,
+)
 from tillworks.operators.pricing import resolve_prices
 from tillworks.operators.promotions import (
     DISCOUNTING_TYPES,
@@ -25,12 +34,9 @@ from tillworks.operators.promotions import (
     refusal_reason,
     with_promotion,
 )
-from tillworks.operators.sequencing import number_rows
-from tillworks.session import in_parallel, stage
+from tillworks.session import stage
 from tillworks.settings import DEFAULTS, Settings
 
-ORDER_REF = "external_order_ref"
-
 HEADER_FIELDS = (
     "customer_no",
     "customer_id",
@@ -39,6 +45,7 @@ HEADER_FIELDS = (
     "promo_code",
     "source_system",
 )
+_FACT_HEADER = ("customer_id", "order_date", "currency_code", "source_system")
 
 # A line's id is its order's id followed by three digits, which is room for this many lines.
 MAX_FACT_LINES = 1000
@@ -88,11 +95,13 @@ def unspoiled_lines(validated: DataFrame) -> DataFrame:
     return join_summary(referenced, spoiled, ORDER_REF, "left_anti")
 
 
-def quote_lines(lines: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
+def quote_lines(
+    lines: DataFrame, products: DataFrame, rates: DataFrame, lenient: bool = False
+) -> DataFrame:
     """Validated lines with a price and tax rate, each by its own customer, date and currency."""
     goods = products.select("product_id", "category_id", "list_price", "prices")
-    country = F.col("country_code")
-    priced = resolve_prices(lines.join(goods, "product_id"), RateBook(rates, ANALYSIS_PLACES))
+    country, book = F.col("country_code"), RateBook(rates, ANALYSIS_PLACES)
+    priced = resolve_prices(lines.join(goods, "product_id", "left"), book, lenient=lenient)
     return priced.withColumns(
         {
             "base_tax_rate": base_tax_rate(country),
@@ -117,58 +126,61 @@ def price_order_lines(validated: DataFrame, products: DataFrame, rates: DataFram
     )
 
 
-def number_orders(accepted: DataFrame) -> DataFrame:
-    """Accepted orders with an `order_id` that follows the order of their references."""
-    return number_rows(accepted, [ORDER_REF], "order_id", DERIVED_ID_FLOOR)
-
-
-class Sales(NamedTuple):
-    """The numbered accepted orders and their merged lines, from which both facts are read off."""
-
-    orders: DataFrame
-    lines: DataFrame
+def with_promoted_category(rows: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Add the `promoted_category` of the row's promo code, if it names one."""
+    promoted = promotions.selectExpr("promo_code", "category_id AS promoted_category")
+    return rows.join(promoted, "promo_code", "left")
 
 
-def accept_and_merge(
-    validated: DataFrame, products: DataFrame, rates: DataFrame, default_date: date
-) -> Sales:
-    """Number the accepted orders, and price and merge their lines; `validated` should be staged.
+def merge_quoted_lines(
+    validated: DataFrame,
+    products: DataFrame,
+    rates: DataFrame,
+    promotions: DataFrame,
+    buckets: OrderBuckets,
+) -> DataFrame:
+    """One line per order and product, from which either fact is made; `validated` is read once.
 
-    There is one line per order and product, at the price and tax rate of the first in content
-    order.
+    A line has the price and tax rate of its first feed line in content order, and the gross that
+    all of them were `quoted` at.
     """
-
-    def merge() -> DataFrame:
-        return stage(
-            quote_lines(unspoiled_lines(validated), products, rates)
-            .groupBy(ORDER_REF, "product_id", "category_id")
-            .agg(
-                F.sum("qty").alias("qty"),
-                F.sum(line_gross()).alias("quoted_gross"),
-                F.min(F.struct("content_order", "unit_price", "tax_rate")).alias("first"),
-            )
-            .select("*", "first.*")
-            .drop("first")
-            .withColumn("line_tax", money(line_gross() * F.col("tax_rate")))
-        )
-
-    def number() -> DataFrame:
-        return number_orders(accepted_orders(validated, default_date))
-
-    return Sales(*in_parallel(validated.sparkSession, number, merge))
+    turn = F.col("content_order").dropFields(ORDER_REF, f"no_{ORDER_REF}").alias("turn")
+    quoted = quote_lines(validated, products, rates, lenient=True)
+    lines = with_promoted_category(quoted, promotions).withColumns(
+        {
+            "first": F.struct(turn, "unit_price", "tax_rate"),
+            "quoted": line_gross(),
+            "code": F.struct("promo_code", "promoted_category"),
+            "overflows": F.expr("unit_price IS NULL AND price_source <> 'NONE'"),
+        }
+    )
+    greatest = dict.fromkeys((*_FACT_HEADER, "code", "category_id", "overflows"), F.max)
+    merged = buckets.merge_lines(lines, greatest | {"first": F.min, "quoted": F.sum})
+    return merged.select("*", "first.*").drop("first")
 
 
-def order_lines_fact(sales: Sales) -> DataFrame:
-    """The merged lines of the numbered orders.
+def order_lines_fact(merged: DataFrame) -> DataFrame:
+    """The merged lines of the accepted orders, numbered and taxed.
 
-    An order with more than `MAX_FACT_LINES` products fails the job rather than repeat an id. Feed
-    lines are merged first, so that limit also bounds the window that numbers an order's lines.
+    An order with more than `MAX_FACT_LINES` products fails the job rather than repeat an id.
     """
-    position = F.row_number().over(Window.partitionBy(ORDER_REF).orderBy("content_order"))
     too_long = F.concat(F.lit(f"More than {MAX_FACT_LINES} products on order "), ORDER_REF)
-    line_no = F.when(position <= MAX_FACT_LINES, position).otherwise(F.raise_error(too_long))
-    lines = sales.lines.join(sales.orders.select(ORDER_REF, "order_id"), ORDER_REF)
-    return lines.withColumn("line_no", line_no).select(
+    checked = first_reason(
+        (F.col("line_no") > MAX_FACT_LINES, F.raise_error(too_long)),
+        (F.col("overflows"), price_too_large()),
+    )
+    accepted = of_clean_orders(merged).select(
+        BUCKET, ORDER_REF, "turn", "product_id", "qty", "unit_price", "tax_rate", "overflows",
+        line_no("turn").alias("line_no"),
+    )
+    lines = count_up(accepted, "turn", order_id=F.col("line_no") == 1).withColumns(
+        {
+            "order_id": F.col("order_id") + DERIVED_ID_FLOOR,
+            "line_no": checked.otherwise(F.col("line_no")),
+            "line_tax": money(line_gross() * F.col("tax_rate")),
+        }
+    )
+    return lines.select(
         (F.col("order_id") * MAX_FACT_LINES + F.col("line_no")).alias("order_line_id"),
         "order_id",
         "line_no",
@@ -182,27 +194,8 @@ def order_lines_fact(sales: Sales) -> DataFrame:
     )
 
 
-def _discounted(
-    orders: DataFrame,
-    lines: DataFrame,
-    promotions: DataFrame,
-    category_fallback: bool,
-    *line_sums: Column,
-) -> DataFrame:
-    """The orders with the outcome of their code, going by the `quoted_gross` of their lines."""
-    claims = with_promotion(orders, promotions)
-    promoted = claims.where(F.isnotnull("category_id")).selectExpr(
-        ORDER_REF, "category_id AS promoted"
-    )
-    values = (
-        join_summary(lines, promoted, ORDER_REF)
-        .groupBy(ORDER_REF)
-        .agg(
-            money(F.sum("quoted_gross")).alias("subtotal"),
-            F.expr("sum(IF(category_id = promoted, quoted_gross, 0)) AS category_gross"),
-            *line_sums,
-        )
-    )
+def _discounted(orders: DataFrame, promotions: DataFrame, category_fallback: bool) -> DataFrame:
+    """The orders with the outcome of their code, going by `subtotal` and `category_gross`."""
     whole_order = F.isnull("category_id")
     if category_fallback:
         whole_order |= or_zero("category_gross") == 0
@@ -211,7 +204,7 @@ def _discounted(
     takes_off = F.col("promo_type").isin(*DISCOUNTING_TYPES) & F.isnotnull("subtotal")
     discount = F.when(F.isnull("invalid_reason") & takes_off, discount_on(base)).otherwise(0)
     return (
-        claims.join(values, ORDER_REF)
+        with_promotion(orders, promotions)
         .withColumn("invalid_reason", reason)
         .withColumn("discount_total", money(discount))
     )
@@ -231,23 +224,58 @@ def order_promotions(
     percentage for a category that the order has nothing in applies to the whole order.
     """
     orders = accepted_orders(validated, default_date).where(F.isnotnull("promo_code"))
-    coded = stage(orders.select(ORDER_REF, "order_date", "promo_code"))
-    quoted = quote_lines(validated.join(coded, ORDER_REF, "left_semi"), products, rates)
-    lines = quoted.groupBy(ORDER_REF, "category_id").agg(F.sum(line_gross()).alias("quoted_gross"))
-    return _discounted(coded, lines, promotions, category_fallback).select(
+    coded = orders.select(ORDER_REF, "order_date", "promo_code")
+    coded = stage(with_promoted_category(coded, promotions))
+    promoted = coded.select(ORDER_REF, "promoted_category")
+    values = (
+        quote_lines(validated.join(promoted, ORDER_REF), products, rates)
+        .withColumn("quoted", line_gross())
+        .groupBy(ORDER_REF)
+        .agg(
+            money(F.sum("quoted")).alias("subtotal"),
+            F.expr("sum(IF(category_id = promoted_category, quoted, 0)) AS category_gross"),
+        )
+    )
+    return _discounted(coded.join(values, ORDER_REF), promotions, category_fallback).select(
         ORDER_REF, "promotion_id", "invalid_reason", "subtotal", "discount_total"
     )
 
 
 def orders_fact(
-    sales: Sales,
+    merged: DataFrame,
     promotions: DataFrame,
+    default_date: date,
     settings: Settings = DEFAULTS,
     category_fallback: bool = True,
 ) -> DataFrame:
-    """The numbered orders as confirmed headers, with totals and the outcome of their code."""
-    billed = total(line_gross()).alias("billed"), total("line_tax").alias("tax_total")
-    valued = _discounted(*sales, promotions, category_fallback, *billed)
+    """The accepted orders as numbered, confirmed headers, with totals and their code's outcome."""
+    is_promoted = F.col("category_id") == F.col("code.promoted_category")
+    lines = merged.withColumn("code", per_order(F.max("code"))).select(
+        "*", "code.promo_code", F.when(is_promoted, F.col("quoted")).otherwise(0).alias("promoted")
+    )
+    totalled = (
+        lines.groupBy(BUCKET, ORDER_REF)
+        .agg(
+            *(F.max(name).alias(name) for name in (*_FACT_HEADER, "promo_code", "overflows")),
+            F.every("is_clean").alias("is_clean"),
+            F.sum("quoted").alias("subtotal"),
+            F.sum("promoted").alias("category_gross"),
+            or_zero(F.sum(line_gross())).alias("billed"),
+            or_zero(F.sum(F.round(line_gross() * F.col("tax_rate"), 4))).alias("tax_total"),
+        )
+        .where("is_clean")
+        .withColumns(
+            {
+                "order_date": F.coalesce("order_date", F.lit(default_date)),
+                "overflows": F.when(F.col("overflows"), price_too_large()).cast("boolean"),
+                **{name: money(F.col(name)) for name in ("subtotal", "billed", "tax_total")},
+            }
+        )
+    )
+    orders = count_up(totalled, rank=F.lit(True)).withColumn(
+        "order_id", F.col("rank") + DERIVED_ID_FLOOR
+    )
+    valued = _discounted(orders, promotions, category_fallback)
     return valued.select(
         "order_id",
         F.format_string("ORD-%08d", "order_id").alias("order_no"),

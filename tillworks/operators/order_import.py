@@ -8,34 +8,116 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import moment
 from tillworks.functions.geography import home_currency, tax_rate
-from tillworks.functions.money import money, or_zero, total
-from tillworks.functions.retail import has_status, line_gross, qty_available
-from tillworks.functions.verdicts import is_accepted
+from tillworks.functions.money import money, or_zero
+from tillworks.functions.retail import line_gross, qty_available
+from tillworks.functions.verdicts import first_reason, is_accepted
 from tillworks.operators.documents import doc_number
 from tillworks.operators.fx import RateBook
-from tillworks.operators.joins import join_summary, union_all
-from tillworks.operators.order_facts import ORDER_REF, accepted_orders, validate_order_lines
-from tillworks.operators.pricing import listed_price, resolve_prices
+from tillworks.operators.joins import join_summary
+from tillworks.operators.order_buckets import (
+    BUCKET,
+    ORDER_REF,
+    OrderBuckets,
+    count_up,
+    line_no,
+    of_clean_orders,
+    per_order,
+    price_too_large,
+)
+from tillworks.operators.order_facts import with_promoted_category
+from tillworks.operators.pricing import resolve_prices
 from tillworks.operators.promotions import (
     advance_counters,
     redeem_in_sequence,
     refusal_reason,
     with_promotion,
 )
-from tillworks.operators.sequencing import number_rows
 from tillworks.operators.stock import change_allocations
 from tillworks.operators.totals import line_amounts
-from tillworks.session import in_parallel, materialize, stage
+from tillworks.session import in_parallel, stage
 from tillworks.settings import DEFAULTS, Settings
 
-_HEADER = [ORDER_REF, "customer_id", "order_date", "currency_code", "promo_code"]
+_HEADER = ["buyer", "order_date", "currency_code", "code"]
 _LINES_PER_BLOCK = 1_000_000
 
 
+def importable_orders(
+    validated: DataFrame,
+    products: DataFrame,
+    rates: DataFrame,
+    promotions: DataFrame,
+    buckets: OrderBuckets,
+    business_date: date,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The lines of the orders that are wholly valid and priced, each with its order's totals.
+
+    There is one line per order and product, at the price of the first feed line for it. Orders and
+    lines are numbered from 1 in the order of the references.
+    """
+    # What follows from a field travels with it, so that no large join is needed in the buckets.
+    # If any feed line gives no price, one must be found, even where the first line's price holds.
+    bundles = {
+        "buyer": F.struct("customer_no", "customer_id", "country_code"),
+        "code": F.struct("promo_code", "promoted_category"),
+        "first": F.struct("row_id", "unit_price"),
+        "needs_price": F.isnull("unit_price"),
+        "prices": F.when(F.isnull("unit_price"), F.col("prices")),
+    }
+    goods = products.select("product_id", "category_id", "list_price", "prices")
+    described = with_promoted_category(validated, promotions).join(goods, "product_id", "left")
+    merges = dict.fromkeys((*_HEADER, "needs_price", "category_id", "list_price", "prices"), F.max)
+    merged = buckets.merge_lines(described.withColumns(bundles), merges | {"first": F.min})
+
+    country = F.col("buyer.country_code")
+    defaults = {
+        "order_date": F.coalesce("order_date", F.lit(business_date)),
+        "currency_code": F.coalesce("currency_code", home_currency(country, settings.countries)),
+        "unit_price": F.expr("IF(needs_price, NULL, first.unit_price)"),
+    }
+    lines = of_clean_orders(merged, _HEADER).withColumns(defaults)
+    taxed = resolve_prices(lines, RateBook(rates), lenient=True).select(
+        BUCKET, ORDER_REF, "buyer.customer_id", "order_date", "currency_code", "code.promo_code",
+        "product_id", "first.row_id", "qty",
+        F.coalesce("first.unit_price", "unit_price").alias("unit_price"),
+        F.expr("price_source <> 'NONE' AS has_price"),
+        tax_rate(country, F.col("category_id")).alias("tax_rate"),
+        F.expr("category_id = code.promoted_category AS is_promoted"),
+    )
+    counters = {"order_id": F.col("line_no") == 1, "order_line_id": F.lit(True)}
+    return count_up(_totalled(taxed), "row_id", **counters)
+
+
+def headers_of(sales: DataFrame) -> DataFrame:
+    """One row per order. Every line carries its order's header and totals, so the first will do."""
+    return sales.where("line_no = 1")
+
+
+def _totalled(lines: DataFrame) -> DataFrame:
+    """The lines of the fully priced orders, with the totals of their order."""
+
+    def order_total(amount: Column) -> Column:
+        return money(or_zero(per_order(F.sum(amount))))
+
+    totals = {
+        "line_no": line_no("row_id"),
+        "line_count": per_order(F.count("*")),
+        "subtotal": order_total(line_gross()),
+        "tax_total": order_total(money(line_gross() * F.col("tax_rate"))),
+        "category_gross": order_total(F.when(F.col("is_promoted"), line_gross())),
+    }
+    return (
+        lines.withColumn("has_price", per_order(F.every("has_price")))
+        .where("has_price")
+        .withColumn("unit_price", F.coalesce("unit_price", price_too_large()))
+        .withColumns(totals)
+        .drop("has_price", "is_promoted")
+    )
+
+
 class OrderImport(NamedTuple):
-    """What an import adds and changes, and the feed lines that it leaves, with their reasons."""
+    """What an import adds and changes."""
 
-    rejected_lines: DataFrame
     orders: DataFrame
     lines: DataFrame
     redemptions: DataFrame
@@ -44,50 +126,29 @@ class OrderImport(NamedTuple):
     stock: DataFrame
 
 
-def import_orders(
-    feed: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    rates: DataFrame,
+def book_orders(
+    sales: DataFrame,
     promotions: DataFrame,
     stock: DataFrame,
-    *,
     business_date: date,
-    last_order_id: int,
-    last_line_id: int,
     auto_confirm: bool = True,
     settings: Settings = DEFAULTS,
 ) -> OrderImport:
-    """Import each order of a strictly cleaned feed wholly or not at all.
+    """Give `importable_orders` their turn at capped promotions and at stock, by their ids.
 
-    Orders take their ids, their turn at capped promotions and their turn at stock in the order of
-    their references. A refused code costs an order its discount, nothing more. With
-    `auto_confirm` orders are confirmed and reserve what stock there is; otherwise they stay NEW.
+    A refused code costs an order its discount, nothing more. With `auto_confirm` orders are
+    confirmed and reserve what stock there is; otherwise they stay NEW.
     """
-    validated = stage(
-        validate_order_lines(feed, customers, products).select(
-            "row_id",
-            ORDER_REF, "customer_no", "order_date", "currency_code", "promo_code",
-            "product_id", "qty", "unit_price", "reject_reason",
-        )
+    orders = headers_of(sales).select(
+        ORDER_REF, "order_id", "customer_id", "order_date", "currency_code", "promo_code",
+        "line_count", "subtotal", "tax_total", "category_gross",
     )
-    candidates = stage(_headers(validated, customers, promotions, business_date, settings))
-    unpriced = stage(_unpriced_orders(candidates, validated, products))
-    headers = candidates.join(unpriced, ORDER_REF, "left_anti")
-    numbered, priced = in_parallel(
-        feed.sparkSession,
-        lambda: number_rows(headers, [ORDER_REF], "order_id", last_order_id),
-        lambda: _priced_lines(validated, headers, products, rates, last_line_id),
-    )
-
-    def total_and_redeem() -> tuple[DataFrame, DataFrame]:
-        totalled = stage(numbered.join(_totals(priced), ORDER_REF))
-        return totalled, _redeemed_codes(totalled, promotions)
-
     warehouse = F.lit(settings.default_warehouse_id).cast("bigint")
     shelves = stock.where((F.col("warehouse_id") == warehouse) & F.lit(auto_confirm))
-    (orders, codes), (allocated, changed_stock) = in_parallel(
-        feed.sparkSession, total_and_redeem, lambda: _reservations(priced, shelves)
+    codes, (allocated, changed_stock) = in_parallel(
+        orders.sparkSession,
+        lambda: _redeemed_codes(orders, promotions),
+        lambda: _reservations(sales, shelves),
     )
     granted = codes.where(is_accepted())
     redemptions = granted.select(
@@ -95,8 +156,8 @@ def import_orders(
     )
     discount = money(or_zero("discount_applied"))
     new_orders = (
-        orders.join(granted.drop("order_id", "promo_code"), ORDER_REF, "left")
-        .join(allocated, ORDER_REF, "left")
+        orders.join(granted.drop("promo_code"), "order_id", "left")
+        .join(allocated, "order_id", "left")
         .withColumns(
             {
                 "order_no": doc_number("ORD", "order_date", "order_id"),
@@ -112,10 +173,10 @@ def import_orders(
             }
         )
     )
+    untouched = dict.fromkeys(("line_discount", "qty_shipped", "qty_returned"), F.lit(0))
     return OrderImport(
-        _explain_rejects(validated, unpriced),
         new_orders,
-        _order_lines(priced, orders),
+        sales.withColumns(untouched).withColumns(line_amounts()),
         redemptions,
         codes.where(~is_accepted()).select("order_id", "promo_code", "reject_reason"),
         advance_counters(promotions, redemptions),
@@ -123,86 +184,6 @@ def import_orders(
     )
 
 
-def _headers(
-    validated: DataFrame,
-    customers: DataFrame,
-    promotions: DataFrame,
-    business_date: date,
-    settings: Settings,
-) -> DataFrame:
-    buyers = customers.where(has_status("ACTIVE"))
-    promoted = promotions.selectExpr("promo_code", "category_id AS promoted_category")
-    currency = F.coalesce("currency_code", home_currency(F.col("country_code"), settings.countries))
-    return (
-        accepted_orders(validated, business_date)
-        .join(buyers, "customer_no")
-        .join(promoted, "promo_code", "left")
-        .withColumn("currency_code", currency)
-        .select(*_HEADER, "country_code", "promoted_category")
-    )
-
-
-def _unpriced_orders(headers: DataFrame, validated: DataFrame, products: DataFrame) -> DataFrame:
-    """The orders on which some line has no price of its own and none can be found.
-
-    That can only happen to the few products without a list price.
-    """
-    unlisted = products.where(F.isnull("list_price")).select("product_id", "prices")
-    listed = listed_price(F.col("prices"), F.col("currency_code"), F.col("order_date"))
-    return (
-        validated.where(F.isnull("unit_price"))
-        .select(ORDER_REF, "product_id")
-        .join(unlisted, "product_id")
-        .join(headers, ORDER_REF)
-        .where(listed.isNull())
-        .select(ORDER_REF)
-        .distinct()
-    )
-
-
-def _priced_lines(
-    validated: DataFrame, headers: DataFrame, products: DataFrame, rates: DataFrame, last_id: int
-) -> DataFrame:
-    """One numbered line per order and product, at the price of the first feed line for it."""
-    merged = (
-        validated.where(is_accepted())
-        .groupBy(ORDER_REF, "product_id")
-        .agg(
-            F.sum("qty").alias("qty"),
-            F.min("row_id").alias("first_row_id"),
-            F.min_by("unit_price", "row_id").alias("unit_price"),
-        )
-    )
-    goods = products.select("product_id", "category_id", "list_price", "prices")
-    lines = merged.join(headers, ORDER_REF).join(goods, "product_id")
-    priced = resolve_prices(lines, RateBook(rates)).select(
-        ORDER_REF, "product_id", "first_row_id", "qty", "unit_price",
-        tax_rate(F.col("country_code"), F.col("category_id")).alias("tax_rate"),
-        (F.col("category_id") == F.col("promoted_category")).alias("is_promoted"),
-    )
-    return number_rows(priced, [ORDER_REF, "first_row_id"], "order_line_id", last_id)
-
-
-def _totals(priced: DataFrame) -> DataFrame:
-    return priced.groupBy(ORDER_REF).agg(
-        F.min("order_line_id").alias("first_line_id"),
-        F.count("*").alias("line_count"),
-        total(line_gross()).alias("subtotal"),
-        total(money(line_gross() * F.col("tax_rate"))).alias("tax_total"),
-        total(F.when(F.col("is_promoted"), line_gross())).alias("category_gross"),
-    )
-
-
-def _order_lines(priced: DataFrame, orders: DataFrame) -> DataFrame:
-    """An order's line ids are consecutive, so its line numbers follow from its first id."""
-    return (
-        priced.join(orders.select(ORDER_REF, "order_id", "first_line_id"), ORDER_REF)
-        .withColumn("line_no", F.expr("order_line_id - first_line_id + 1"))
-        .withColumns(dict.fromkeys(("line_discount", "qty_shipped", "qty_returned"), F.lit(0)))
-        .withColumns(line_amounts())
-    )
-
-
 def _reservations(lines: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What each order is `served` from one warehouse, line by line, and the changed stock rows.
 
@@ -215,7 +196,7 @@ def _reservations(lines: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFr
         return F.sum(amount).over(Window.partitionBy(by).orderBy(order)) - F.col(amount)
 
     demand = lines.withColumn("block", F.expr(f"order_line_id div {_LINES_PER_BLOCK}"))
-    supplied = stage(
+    supplied = (
         demand.groupBy(key)
         .agg(F.sum("qty").alias("wanted"))
         .join(stock.where(qty_available() > 0), "product_id")
@@ -227,7 +208,8 @@ def _reservations(lines: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFr
     served = stage(
         demand.join(supplied, key)
         .withColumn("served", F.least("qty", left))
-        .groupBy(ORDER_REF)
+        .where("served > 0")
+        .groupBy("order_id")
         .agg(F.sum("served").alias("served"))
     )
     return served, change_allocations(stock, supplied, F.least("wanted", "supply"))
@@ -237,17 +219,16 @@ def _redeemed_codes(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     claims = with_promotion(orders.where(F.isnotnull("promo_code")), promotions)
     judged = redeem_in_sequence(claims.withColumn("reject_reason", refusal_reason()), "order_id")
     verdict = ["promotion_id", "discount_applied", "reject_reason"]
-    return materialize(judged.select(ORDER_REF, "order_id", "promo_code", *verdict))
-
-
-def _explain_rejects(validated: DataFrame, unpriced: DataFrame) -> DataFrame:
-    """The lines left out, each with its own reject reason or else that of its order."""
-    faulty = validated.where(~is_accepted()).select(ORDER_REF).distinct()
-    spoiled = union_all(
-        faulty.withColumn("order_fault", F.lit("another line of the order was rejected")),
-        unpriced.withColumn("order_fault", F.lit("a line of the order has no price")),
-    )
-    no_order = F.when(F.isnull(ORDER_REF), "missing order reference")
-    reason = F.coalesce("reject_reason", no_order, "order_fault").alias("reject_reason")
-    explained = join_summary(validated, spoiled, ORDER_REF).select("row_id", ORDER_REF, reason)
-    return explained.where(~is_accepted())
+    return stage(judged.select("order_id", "promo_code", *verdict))
+
+
+def explain_rejects(left_out: DataFrame) -> DataFrame:
+    """The validated lines that were not imported, each with its own reason or else its order's."""
+    faulty = left_out.where(~is_accepted()).select(ORDER_REF, F.lit(True).alias("is_faulty"))
+    reason = first_reason(
+        (~is_accepted(), F.col("reject_reason")),
+        (F.isnull(ORDER_REF), "missing order reference"),
+        (F.col("is_faulty"), "another line of the order was rejected"),
+    ).otherwise("a line of the order has no price")
+    marked = join_summary(left_out, faulty.distinct(), ORDER_REF)
+    return marked.select("row_id", ORDER_REF, reason.alias("reject_reason"))

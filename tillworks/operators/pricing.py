@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.geography import BASE_CURRENCY
-from tillworks.functions.money import converted
+from tillworks.functions.money import MONEY, times_rate
 from tillworks.functions.verdicts import first_reason
 from tillworks.operators.fx import RateBook
 
@@ -22,11 +22,14 @@ def listed_price(prices: Column, currency: Column, day: Column) -> Column:
     return F.array_min(F.transform(prices, rank))["price"]
 
 
-def resolve_prices(lines: DataFrame, book: RateBook, agreed: str = "unit_price") -> DataFrame:
+def resolve_prices(
+    lines: DataFrame, book: RateBook, agreed: str = "unit_price", lenient: bool = False
+) -> DataFrame:
     """Set `unit_price` and `price_source` on lines that carry their product's prices.
 
     The price is the `agreed` one (FEED), else the listed one for `currency_code` and `order_date`
     (LISTED), else the product's `list_price` converted from USD (CONVERTED), else null (NONE).
+    A converted price that is too large fails the job, or if `lenient` is null.
     """
     # Most lines have an agreed price, and need not carry the bulky price lists any further.
     quoted = lines.withColumn("prices", F.when(F.isnull(agreed), F.col("prices")))
@@ -38,7 +41,8 @@ def resolve_prices(lines: DataFrame, book: RateBook, agreed: str = "unit_price")
         (F.isnotnull("listed"), "LISTED"),
         (F.isnotnull("list_price"), "CONVERTED"),
     )
-    from_base = converted(F.col("list_price"), F.col("fx.rate"))
+    exact = times_rate(F.col("list_price"), F.col("fx.rate"))
+    from_base = exact.try_cast(MONEY) if lenient else exact.cast(MONEY)
     priced = quoted.withColumns(
         {
             "unit_price": F.coalesce(agreed, "listed", from_base),

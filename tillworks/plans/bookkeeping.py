@@ -17,7 +17,6 @@ from tillworks.operators.feeds import staged_feed
 from tillworks.operators.joins import union_all
 from tillworks.operators.line_specs import requests_for
 from tillworks.operators.stock import number_movements
-from tillworks.session import spread
 from tillworks.sources.warehouse import Changes, Mark, Warehouse, append, replace, upsert
 
 TABLE_KEYS = {
@@ -88,7 +87,7 @@ def read_up_to(warehouse: Warehouse, *readers: str) -> int | None:
 def feed_rows(warehouse: Warehouse, feed: str, after: int | None = None) -> DataFrame:
     """The raw rows of a feed, given or landed from files; all, or those `after` a commit."""
     if feed == "order":
-        rows = spread(warehouse.read("order_feed", after=after), "row_id")
+        rows = warehouse.read("order_feed", after=after).drop("submitted_id")
     else:
         rows = staged_feed(warehouse.read("staged_rows", after=after), feed)
     if warehouse.has(f"landed_{feed}"):
@@ -136,7 +135,7 @@ def pending_requests(warehouse: Warehouse, action: str | None = None) -> DataFra
 def ledger_entries(warehouse: Warehouse, movements: DataFrame) -> Changes:
     """Add movements to the stock ledger, whose ids are its own whatever their origin."""
     last_id = warehouse.last_id("stock_ledger")
-    return {"stock_ledger": lambda: append(number_movements(movements, last_id))}
+    return {"stock_ledger": lambda: append(number_movements(movements, last_id), in_id_order=True)}
 
 
 def settle_requests(

@@ -15,11 +15,12 @@ from tillworks.operators.daily_journals import sales_journal_lines
 from tillworks.operators.fx import upsert_rates
 from tillworks.operators.journals import journal_balance
 from tillworks.operators.loyalty import loyalty_accruals
+from tillworks.operators.order_buckets import ORDER_REF, OrderBuckets
 from tillworks.operators.products import product_master
 from tillworks.operators.quality import accepts, refers_to, required, unique
 from tillworks.plans.bookkeeping import control_totals, feed_rows, replacements
 from tillworks.plans.data_tests import ORDER_STATUSES, Findings, run_data_tests
-from tillworks.session import in_parallel, stage
+from tillworks.session import in_parallel, spread, stage
 from tillworks.settings import ACCOUNTS, DEFAULTS, Settings
 from tillworks.sources.warehouse import Warehouse
 
@@ -155,16 +156,15 @@ def _build_facts(
     business_date: date,
     settings: Settings,
 ) -> list[DataFrame]:
-    feed = feeds.clean_order_feed(feed_rows(warehouse, "order"))
+    raw, promotions = feed_rows(warehouse, "order"), warehouse.read("promotions")
+    feed, buckets = feeds.clean_order_feed(spread(raw, "row_id")), OrderBuckets(raw)
     validated = order_facts.validate_order_lines(feed, customers, products)
-    validated = stage(validated.drop("customer_no", "sku", "loaded_utc"))
-    sales = order_facts.accept_and_merge(validated, products, rates, business_date)
-    promotions = warehouse.read("promotions")
-    verdicts = validated.select("row_id", order_facts.ORDER_REF, "reject_reason")
-    orders, lines, _ = _store(
-        warehouse,
-        orders_fact=order_facts.orders_fact(sales, promotions, settings),
-        order_lines_fact=order_facts.order_lines_fact(sales),
-        rejected_lines=verdicts.where(~is_accepted()),
+    merged = order_facts.merge_quoted_lines(validated, products, rates, promotions, buckets)
+    merged = buckets.deal(stage(merged))
+    orders, lines = in_parallel(
+        warehouse.spark,
+        lambda: order_facts.orders_fact(merged, promotions, business_date, settings),
+        lambda: order_facts.order_lines_fact(merged),
     )
-    return [orders, lines]
+    rejects = validated.where(~is_accepted()).select("row_id", ORDER_REF, "reject_reason")
+    return _store(warehouse, orders_fact=orders, order_lines_fact=lines, rejected_lines=rejects)[:2]

@@ -41,8 +41,8 @@ def nightly_batch(
 
     Each step is committed together with the note that it is done. A batch that stopped therefore
     resumes at the step that failed, and a finished one is not run again. The loads, the import and
-    the close must succeed. Reports, reordering and the indexing that spares later nights most of the
-    history can be repeated by hand, so their failure is only logged. Progress is in `batch_log`.
+    the close must succeed. Reports, reordering and the indexing that spares later nights most of
+    the history can be repeated by hand, so their failure is only logged. See `batch_log`.
     """
     dates = None if catch_up else [business_date]
     essential = {

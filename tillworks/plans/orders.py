@@ -21,6 +21,8 @@ from tillworks.operators import (
     totals,
 )
 from tillworks.operators.feeds import clean_order_feed
+from tillworks.operators.order_buckets import OrderBuckets
+from tillworks.operators.order_facts import validate_order_lines
 from tillworks.operators.stock import apply_movements, with_costs
 from tillworks.plans.bookkeeping import (
     all_addresses,
@@ -36,9 +38,9 @@ from tillworks.plans.bookkeeping import (
 )
 from tillworks.plans.history import rows_of_orders
 from tillworks.plans.loyalty import points_changes
-from tillworks.session import materialize, stage
+from tillworks.session import in_parallel, materialize, spread, stage
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Warehouse, append
 
 
 def _waiting(warehouse: Warehouse, action: str, *tables: str) -> list[DataFrame]:
@@ -61,27 +63,47 @@ def import_orders(
     `feed_dates`, every order is dated, priced and promoted as of the business date.
     """
     raw = pending_feed(warehouse, "order")
-    feed = clean_order_feed(raw, strict=True)
-    result = order_import.import_orders(
-        feed if feed_dates else feed.withColumn("order_date", F.lit(business_date)),
-        *warehouse.read_all("customers", "products", "fx_rates", "promotions", "stock_levels"),
-        business_date=business_date,
-        last_order_id=warehouse.last_id("order_headers"),
-        last_line_id=warehouse.last_id("order_lines"),
-        auto_confirm=auto_confirm,
-        settings=settings,
-    )
-    imported = result.orders.select(F.col("external_order_ref").alias("imported"))
-    left = raw.join(imported, cleaned("external_order_ref") == F.col("imported"), "left_anti")
+    customers, products, rates, offers, stock = warehouse.read_all(
+        "customers", "products", "fx_rates", "promotions", "stock_levels"
+    )
+
+    def validated(rows: DataFrame) -> DataFrame:
+        feed = clean_order_feed(rows, strict=True)
+        dated = feed if feed_dates else feed.withColumn("order_date", F.lit(business_date))
+        return validate_order_lines(dated, customers, products)
+
+    feed, buckets, last_order_id, last_line_id = in_parallel(
+        warehouse.spark,
+        lambda: validated(spread(raw, "row_id")),
+        lambda: OrderBuckets(raw),
+        lambda: warehouse.last_id("order_headers"),
+        lambda: warehouse.last_id("order_lines"),
+    )
+    sales = order_import.importable_orders(
+        feed, products, rates, offers, buckets, business_date, settings
+    ).withColumns(
+        {
+            "order_id": F.col("order_id") + last_order_id,
+            "order_line_id": F.col("order_line_id") + last_line_id,
+        }
+    )
+    imported = order_import.headers_of(sales).select(F.col("external_order_ref").alias("imported"))
+    is_imported = cleaned("external_order_ref") == F.col("imported")
+    booking = sales, offers, stock, business_date, auto_confirm, settings
+    result, left = in_parallel(
+        warehouse.spark,
+        lambda: order_import.book_orders(*booking),
+        lambda: stage(raw.join(imported, is_imported, "left_anti")),
+    )
     warehouse.commit(
         appends(
             order_headers=result.orders,
-            order_lines=result.lines,
             redemptions=result.redemptions,
             refused_codes=result.refused_codes,
         )
+        | {"order_lines": append(result.lines, in_id_order=True)}
         | upserts(promotions=result.promotions, stock_levels=result.stock)
-        | replacements(rejected_lines=result.rejected_lines)
+        | replacements(rejected_lines=order_import.explain_rejects(validated(left)))
         | mark_processed(warehouse, "order", but=left)
     )
     return result.orders.select(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import order_facts
 from tillworks.operators.feeds import clean_order_feed
+from tillworks.operators.order_buckets import OrderBuckets
 from tillworks.plans.bookkeeping import publish
 from tillworks.queries import BUSINESS_DATE
-from tillworks.session import spread, stage
+from tillworks.session import in_parallel, spread, stage
 from tillworks.sources.tables import read_table, read_tables
 from tillworks.sources.warehouse import Warehouse
 
@@ -19,10 +20,18 @@ def _validated(spark: SparkSession, folder: str) -> DataFrame:
     return order_facts.validate_order_lines(lines, customers, products)
 
 
-def _staged(spark: SparkSession, folder: str, *unused: str) -> list[DataFrame]:
+def _staged(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The validated lines, parsed once, and the products and rates that price them."""
-    lines = stage(_validated(spark, folder).drop("customer_no", "sku", "loaded_utc", *unused))
-    return [lines, *read_tables(spark, folder, "products", "fx_rates")]
+    lines = _validated(spark, folder).drop("customer_no", "sku", "loaded_utc", "content_order")
+    return [stage(lines), *read_tables(spark, folder, "products", "fx_rates")]
+
+
+def _merged(spark: SparkSession, folder: str) -> DataFrame:
+    feed, *terms = read_tables(spark, folder, "order_feed", "products", "fx_rates", "promotions")
+    validated, buckets = in_parallel(
+        spark, lambda: _validated(spark, folder), lambda: OrderBuckets(feed)
+    )
+    return order_facts.merge_quoted_lines(validated, *terms, buckets)
 
 
 def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,24 +48,23 @@ def accepted_orders(spark: SparkSession, folder: str, day: date = BUSINESS_DATE)
 
 def price_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The price, where it came from, and the tax rate of each line of an accepted order."""
-    return order_facts.price_order_lines(*_staged(spark, folder, "content_order"))
+    return order_facts.price_order_lines(*_staged(spark, folder))
 
 
 def order_promotions(spark: SparkSession, folder: str, day: date = BUSINESS_DATE) -> DataFrame:
     """Whether each accepted order's promo code is valid, and what it takes off."""
     promotions = read_table(spark, folder, "promotions")
-    return order_facts.order_promotions(*_staged(spark, folder, "content_order"), promotions, day)
+    return order_facts.order_promotions(*_staged(spark, folder), promotions, day)
 
 
-def order_lines_fact(spark: SparkSession, folder: str, day: date = BUSINESS_DATE) -> DataFrame:
+def order_lines_fact(spark: SparkSession, folder: str) -> DataFrame:
     """One taxed line per accepted order and product."""
-    inputs = _staged(spark, folder, "row_id", "customer_id", "promo_code", "source_system")
-    fact = order_facts.order_lines_fact(order_facts.accept_and_merge(*inputs, day))
+    fact = order_facts.order_lines_fact(_merged(spark, folder))
     return publish(Warehouse.scratch(spark), "order_lines_fact", fact)
 
 
 def orders_fact(spark: SparkSession, folder: str, day: date = BUSINESS_DATE) -> DataFrame:
     """One header per accepted order, with its totals and the outcome of its promo code."""
-    sales = order_facts.accept_and_merge(*_staged(spark, folder, "row_id"), day)
-    fact = order_facts.orders_fact(sales, read_table(spark, folder, "promotions"))
+    promotions = read_table(spark, folder, "promotions")
+    fact = order_facts.orders_fact(_merged(spark, folder), promotions, day)
     return publish(Warehouse.scratch(spark), "orders_fact", fact)

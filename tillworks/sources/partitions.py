@@ -59,7 +59,7 @@ def partition_of_date(table: str, day: date) -> str:
     return str(day.year if table in BY_YEAR else day)
 
 
-def regrouped(table: str, rows: DataFrame, in_one_partition: bool = False) -> DataFrame:
+def regrouped(table: str, rows: DataFrame, as_they_are: bool = False) -> DataFrame:
     """The rows with their `partition`, dealt out so that no task leaves a small file in each."""
     partition = partition_of_row(table)
     if partition is None:
@@ -67,7 +67,7 @@ def regrouped(table: str, rows: DataFrame, in_one_partition: bool = False) -> Da
     placed = rows.withColumn("partition", partition)
     if table in ONE_FILE_A_DAY:
         return placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, "partition")
-    if in_one_partition:
+    if as_they_are:
         return placed
     # Adaptive execution merges these groups where they are small and splits them where large.
     dealt = placed.withColumn("_writer", _writer(rows.columns[:3]))

@@ -43,6 +43,7 @@ class Change:
     replaces_all: bool = False
     keys: tuple[str, ...] = ()
     dates: Dates = ()
+    in_id_order: bool = False
 
 
 class Mark(int):
@@ -58,9 +59,9 @@ def replace(rows: DataFrame) -> Change:
     return Change(rows, replaces_all=True)
 
 
-def append(rows: DataFrame) -> Change:
-    """The rows are added."""
-    return Change(rows)
+def append(rows: DataFrame, in_id_order: bool = False) -> Change:
+    """The rows are added. Those that come `in_id_order` need no regrouping into partitions."""
+    return Change(rows, in_id_order=in_id_order)
 
 
 def upsert(rows: DataFrame, *keys: str) -> Change:
@@ -249,9 +250,9 @@ class Warehouse:
             rows = rows.where(is_new)
             if name in BY_YEAR:
                 rows = rows.union(scan(*touched).where(~is_new))
-            output = regrouped(name, rows, in_one_partition=len(partitions) == 1)
+            output = regrouped(name, rows, as_they_are=len(partitions) == 1)
         else:
-            output = regrouped(name, rows)
+            output = regrouped(name, rows, as_they_are=change.in_id_order)
 
         added, count, last_id = self._write(name, output)
         kept, before = {*stored} - {*touched}, self._state["tables"].get(name)

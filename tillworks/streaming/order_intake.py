@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.operators import feeds
 from tillworks.operators.intake import NEVER, known_from, schedule_releases
 from tillworks.operators.joins import matching, union_all
-from tillworks.operators.order_facts import ORDER_REF
+from tillworks.operators.order_buckets import ORDER_REF
 from tillworks.plans.bookkeeping import appends, feed_rows, replacements
 from tillworks.session import in_parallel, materialize, stage
 from tillworks.sources.schemas import INPUT_TABLES
