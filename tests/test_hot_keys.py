@@ -11,7 +11,8 @@ from tests.support.tables import tuples
 from tillworks.operators.chains import follow_links
 from tillworks.operators.folding import Fold, draw_in_sequence
 from tillworks.operators.joins import join_summary
-from tillworks.operators.replay.stock import fold_stock
+from tillworks.operators.joins import union_all
+from tillworks.operators.replay.stock import fold_stock, submitted_events
 from tillworks.operators.sequencing import highest, number_rows, totals_before, value_before
 
 
@@ -134,4 +135,8 @@ def test_all_stock_quantities_carry_over_from_chunk_to_chunk(spark):
         """VALUES (1L, 1L, 20L, 5L, 2L)
            AS stock(warehouse_id, product_id, qty_on_hand, qty_allocated, qty_on_order)"""
     )
+    submitted = spark.range(0, 100, 7).selectExpr(
+        "id % 2 AS warehouse_id", "1L AS product_id", "id % 9 - 4 AS qty", "id AS ahead_of"
+    )
+    events = union_all(events, submitted_events(submitted))
     assert tuples(fold_stock(stock, events, chunk_rows=25)) == tuples(fold_stock(stock, events))

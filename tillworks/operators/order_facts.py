@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.geography import base_tax_rate, tax_rate
-from tillworks.functions.money import money, or_zero
+from tillworks.functions.money import money, or_zero, total
 from tillworks.functions.retail import has_status, line_gross
 from tillworks.functions.verdicts import first_reason, is_accepted
 from tillworks.operators.fx import ANALYSIS_PLACES, RateBook
@@ -132,6 +132,11 @@ def with_promoted_category(rows: DataFrame, promotions: DataFrame) -> DataFrame:
     return rows.join(promoted, "promo_code", "left")
 
 
+def _unchecked_gross() -> Column:
+    """A line's gross in a type that cannot overflow, for as long as its order may be rejected."""
+    return F.expr("unit_price * qty")
+
+
 def merge_quoted_lines(
     validated: DataFrame,
     products: DataFrame,
@@ -144,12 +149,12 @@ def merge_quoted_lines(
     A line has the price and tax rate of its first feed line in content order, and the gross that
     all of them were `quoted` at.
     """
-    turn = F.col("content_order").dropFields(ORDER_REF, f"no_{ORDER_REF}").alias("turn")
+    turn = F.col("content_order").alias("turn")
     quoted = quote_lines(validated, products, rates, lenient=True)
     lines = with_promoted_category(quoted, promotions).withColumns(
         {
             "first": F.struct(turn, "unit_price", "tax_rate"),
-            "quoted": line_gross(),
+            "quoted": _unchecked_gross(),
             "code": F.struct("promo_code", "promoted_category"),
             "overflows": F.expr("unit_price IS NULL AND price_source <> 'NONE'"),
         }
@@ -250,27 +255,20 @@ def orders_fact(
 ) -> DataFrame:
     """The accepted orders as numbered, confirmed headers, with totals and their code's outcome."""
     is_promoted = F.col("category_id") == F.col("code.promoted_category")
-    lines = merged.withColumn("code", per_order(F.max("code"))).select(
+    lines = of_clean_orders(merged, ["code"]).select(
         "*", "code.promo_code", F.when(is_promoted, F.col("quoted")).otherwise(0).alias("promoted")
     )
+    too_large = F.when(F.col("overflows"), price_too_large())
     totalled = (
         lines.groupBy(BUCKET, ORDER_REF)
         .agg(
             *(F.max(name).alias(name) for name in (*_FACT_HEADER, "promo_code", "overflows")),
-            F.every("is_clean").alias("is_clean"),
-            F.sum("quoted").alias("subtotal"),
+            money(F.sum("quoted")).alias("subtotal"),
             F.sum("promoted").alias("category_gross"),
-            or_zero(F.sum(line_gross())).alias("billed"),
-            or_zero(F.sum(F.round(line_gross() * F.col("tax_rate"), 4))).alias("tax_total"),
-        )
-        .where("is_clean")
-        .withColumns(
-            {
-                "order_date": F.coalesce("order_date", F.lit(default_date)),
-                "overflows": F.when(F.col("overflows"), price_too_large()).cast("boolean"),
-                **{name: money(F.col(name)) for name in ("subtotal", "billed", "tax_total")},
-            }
+            total(line_gross()).alias("billed"),
+            total(money(line_gross() * F.col("tax_rate"))).alias("tax_total"),
         )
+        .withColumn("order_date", F.coalesce(too_large, "order_date", F.lit(default_date)))
     )
     orders = count_up(totalled, rank=F.lit(True)).withColumn(
         "order_id", F.col("rank") + DERIVED_ID_FLOOR

@@ -108,7 +108,9 @@ def load_entity_files(
 
 def entity_totals(warehouse: Warehouse) -> DataFrame:
     """Counts and a control total of every column that `load_entity_files` fills, as stored."""
-    not_from_files = ("times_redeemed", "merged_into_id", "created_utc", "last_counted_utc")
+    not_from_files = (
+        "times_redeemed", "merged_into_id", "created_utc", "modified_utc", "last_counted_utc"
+    )
 
     def totals(table: str) -> DataFrame:
         columns = assembly.column_totals(warehouse.read(table).drop(*not_from_files))
