@@ -69,7 +69,8 @@ def scan_licenses(
         .groupBy("row")
         .agg(F.min("match").alias("match"))
     )
-    unmatched = F.when(F.expr("is_license_file OR has_tag"), _match(F.lit(UNRECOGNISED), F.lit(0.0)))
+    claims_one = F.expr("is_license_file OR has_tag")
+    unmatched = F.when(claims_one, _match(F.lit(UNRECOGNISED), F.lit(0.0)))
     stated = stage(
         located.drop("passages")
         .join(own, "row", "left")
