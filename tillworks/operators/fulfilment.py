@@ -21,6 +21,7 @@ from tillworks.operators.stock import (
     less_allocated,
     movements_from,
     reserve,
+    reserved_stock,
     share_out,
     with_costs,
 )
@@ -124,21 +125,20 @@ def confirm_orders(
         .withColumn("reject_reason", confirm_reject_reason())
     )
     demand = _demand(firsts.where(is_accepted()), less_allocated(lines, allocations), "held")
-    reserved = materialize(reserve(demand, stock, _LINE_ORDER))
-    filled = reserved.groupBy("request_id").agg(
+    filled = reserve(demand, stock, _LINE_ORDER).groupBy("request_id").agg(
         F.expr("sum(held + qty) AS qty_requested"),
         F.expr("sum(held + served) AS qty_allocated"),
         F.expr("bool_or(served < qty) AS is_short"),
     )
     is_held = F.col("is_short") & ~is_true("allow_backorder")
-    firsts = firsts.join(filled, "request_id", "left").withColumn(
+    firsts = materialize(firsts.join(filled, "request_id", "left")).withColumn(
         "new_status", F.when(is_held, "ONHOLD").otherwise("CONFIRMED")
     )
     shown = ("new_status", "qty_requested", "qty_allocated")
     return Confirmation(
         _outcomes(requests, firsts, "Only NEW orders can be confirmed", *shown),
         _with_status(firsts.where(is_accepted()), F.col("new_status")),
-        change_allocations(stock, reserved, "served"),
+        reserved_stock(demand, stock),
     )
 
 

@@ -32,7 +32,7 @@ from tillworks.operators.promotions import (
     refusal_reason,
     with_promotion,
 )
-from tillworks.operators.stock import change_allocations
+from tillworks.operators.stock import reserved_stock
 from tillworks.operators.totals import line_amounts
 from tillworks.session import in_parallel, stage
 from tillworks.settings import DEFAULTS, Settings
@@ -145,7 +145,7 @@ def book_orders(
     )
     warehouse = F.lit(settings.default_warehouse_id).cast("bigint")
     shelves = stock.where((F.col("warehouse_id") == warehouse) & F.lit(auto_confirm))
-    codes, (allocated, changed_stock) = in_parallel(
+    codes, allocated = in_parallel(
         orders.sparkSession,
         lambda: _redeemed_codes(orders, promotions),
         lambda: _reservations(sales, shelves),
@@ -180,12 +180,12 @@ def book_orders(
         redemptions,
         codes.where(~is_accepted()).select("order_id", "promo_code", "reject_reason"),
         advance_counters(promotions, redemptions),
-        changed_stock,
+        reserved_stock(sales.withColumn("warehouse_id", warehouse), shelves),
     )
 
 
-def _reservations(lines: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What each order is `served` from one warehouse, line by line, and the changed stock rows.
+def _reservations(lines: DataFrame, stock: DataFrame) -> DataFrame:
+    """What each order is `served` from one warehouse, line by line.
 
     Demand is totalled per product and block of line ids. Only the lines of blocks that a product's
     stock reaches are put in order, a block at a time.
@@ -202,17 +202,16 @@ def _reservations(lines: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFr
         .join(stock.where(qty_available() > 0), "product_id")
         .withColumn("supply", qty_available() - before("wanted", ["product_id"], "block"))
         .where("supply > 0")
-        .select(*key, "warehouse_id", "wanted", "supply")
+        .select(*key, "supply")
     )
     left = F.greatest(F.col("supply") - before("qty", key, "order_line_id"), F.lit(0))
-    served = stage(
+    return stage(
         demand.join(supplied, key)
         .withColumn("served", F.least("qty", left))
         .where("served > 0")
         .groupBy("order_id")
         .agg(F.sum("served").alias("served"))
     )
-    return served, change_allocations(stock, supplied, F.least("wanted", "supply"))
 
 
 def _redeemed_codes(orders: DataFrame, promotions: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ QUANTITIES = ["qty_on_hand", "qty_allocated", "qty_on_order"]
 
 NOT_COVERED = "Insufficient available stock at source"
 
+_OLDEST_FIRST = ["order_date", "order_id", "order_line_id"]
+
 
 def stock_rows_for(pairs: DataFrame, stock: DataFrame) -> DataFrame:
     """Join each distinct warehouse and product to its stock row, or to a new, empty one.
@@ -152,12 +154,23 @@ def change_allocations(stock: DataFrame, rows: DataFrame, change: Column | str)
     return stock.join(changes, STOCK_KEY).withColumn("qty_allocated", allocated).drop("change")
 
 
-def allocate_stock(orders: DataFrame, lines: DataFrame, stock: DataFrame) -> DataFrame:
-    """What each line of a new order gets of the available stock, oldest order first."""
+def reserved_stock(demand: DataFrame, stock: DataFrame) -> DataFrame:
+    """The stock rows that `reserve` changes. Their totals do not depend on who is served first."""
+    wanted = demand.where("qty > 0").groupBy(STOCK_KEY).agg(F.sum("qty").alias("wanted"))
+    allocated = F.col("qty_allocated") + F.least("wanted", qty_available())
+    drawn_on = stock.where(qty_available() > 0).join(wanted, STOCK_KEY)
+    return drawn_on.withColumn("qty_allocated", allocated).drop("wanted")
+
+
+def demand_of_new_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """What the lines of new orders ask of their warehouses."""
     waiting = orders.where(has_status("NEW") & F.isnotnull("warehouse_id"))
-    order = ["order_date", "order_id", "order_line_id"]
-    demand = lines.join(waiting, "order_id").select(*STOCK_KEY, *order, "qty")
-    return reserve(demand, stock, order).selectExpr(
+    return lines.join(waiting, "order_id").select(*STOCK_KEY, *_OLDEST_FIRST, "qty")
+
+
+def allocate_stock(demand: DataFrame, stock: DataFrame) -> DataFrame:
+    """What each line in `demand_of_new_orders` gets of the available stock, oldest order first."""
+    return reserve(demand, stock, _OLDEST_FIRST).selectExpr(
         "order_line_id",
         *STOCK_KEY,
         "qty AS qty_requested",

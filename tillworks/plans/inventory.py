@@ -19,9 +19,8 @@ from tillworks.plans.bookkeeping import (
     settle_requests,
     upserts,
 )
-from tillworks.session import materialize
 from tillworks.settings import DEFAULTS, Settings
-from tillworks.sources.warehouse import Changes, Warehouse
+from tillworks.sources.warehouse import Changes, Warehouse, append
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +45,10 @@ def allocate_stock(warehouse: Warehouse) -> DataFrame:
     """
     orders, lines, levels = warehouse.read_all("order_headers", "order_lines", "stock_levels")
     lines = lines.join(warehouse.read("allocations"), "order_line_id", "left_anti")
-    allocations = materialize(stock.allocate_stock(orders, lines, levels))
-    reserved = stock.change_allocations(levels, allocations, "qty_allocated")
-    warehouse.commit(appends(allocations=allocations) | upserts(stock_levels=reserved))
-    return allocations
+    demand = stock.demand_of_new_orders(orders, lines)
+    shares = {"allocations": lambda: append(stock.allocate_stock(demand, levels))}
+    reserved = upserts(stock_levels=stock.reserved_stock(demand, levels))
+    return warehouse.commit(shares | reserved)["allocations"]
 
 
 def insert_missing_stock_rows(warehouse: Warehouse) -> DataFrame:

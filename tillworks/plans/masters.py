@@ -17,7 +17,7 @@ from tillworks.plans.bookkeeping import (
     replacements,
     upserts,
 )
-from tillworks.session import materialize
+from tillworks.session import in_parallel, materialize
 from tillworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,10 +41,13 @@ def load_fx_rates(warehouse: Warehouse) -> DataFrame:
 
 def load_customers(warehouse: Warehouse) -> DataFrame:
     """Merge waiting feed rows into the customers; return all of them with their `load_action`."""
-    raw = pending_feed(warehouse, "customer")
-    latest = customers.latest_details(customers.fed_details(feeds.clean_customer_feed(raw)))
-    stored, last_id = warehouse.read("customers"), warehouse.last_id("customers")
-    changed = customers.upsert_customers(stored, latest, last_id)
+    feed = feeds.clean_customer_feed(pending_feed(warehouse, "customer"))
+    latest, last_id = in_parallel(
+        warehouse.spark,
+        lambda: customers.latest_details(customers.fed_details(feed)),
+        lambda: warehouse.last_id("customers"),
+    )
+    changed = customers.upsert_customers(warehouse.read("customers"), latest, last_id)
     warehouse.commit(upserts(customers=changed) | mark_processed(warehouse, "customer"))
     return with_load_action(warehouse.read("customers"), changed, ["customer_id"])
 
