@@ -201,6 +201,22 @@ def test_a_refresh_rebuilds_the_days_of_changed_orders_and_keeps_old_snapshots(w
     assert tuples(warehouse.read("inventory_snapshot"), "snapshot_date") == [(earlier,), (DAY,)]
 
 
+def test_restating_keeps_the_file_of_every_day_without_a_cancellation(spark, folders):
+    warehouse = Warehouse.scratch(spark, folders["sf0.001"])
+
+    def files():
+        days = warehouse.read("daily_sales").select("summary_date", "_metadata.file_path")
+        return set(tuples(days))
+
+    reports.build_daily_sales(warehouse)
+    before = files()
+    restated = reports.restate_daily_sales(warehouse)
+    after = files()
+    assert len(before) == len(dict(before)) and len(after) == len(dict(after))
+    assert before & after == {(day, file) for day, file in before if day not in restated}
+    assert before & after and before - after
+
+
 def test_an_import_can_leave_orders_new_and_date_them_today(warehouse_of):
     line = {"customer_no": "C", "sku": "S", "qty": "2", "order_date_text": "2020-01-01"}
     warehouse = warehouse_of(

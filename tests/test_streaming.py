@@ -11,6 +11,8 @@ import pytest
 from tests.support.sessions import run_ahead
 from tests.support.tables import assert_same_rows, read_rows, run_sql, staged, tuples, write_rows
 from tillworks import Warehouse
+from tillworks.plans.loading import land_raw_feeds
+from tillworks.plans.masters import load_customers
 from tillworks.queries.feeds_sql import CLEAN_ORDER_FEED
 from tillworks.streaming import balances, masters, order_intake
 from tillworks.streaming.runner import FeedFolder
@@ -79,12 +81,31 @@ def test_a_batch_logs_only_its_customers_and_a_late_row_overwrites_nothing(wareh
         seen = warehouse.commits
         current = masters.stream_customer_upserts(warehouse, feed)
 
-    assert tuples(warehouse.read("customer_feed_log", after=seen)) == [("C0", 2, 10)]
+    assert tuples(warehouse.read("customer_feed_log", after=seen)) == [(10, "C0", 2)]
     assert tuples(current, "customer_id", "first_name", "phone")[0] == (1, "Ada", "new")
     state = warehouse.spark.read.load(f"{warehouse.root}/_streams/customers", "statestore")
     assert state.count() == 9
 
 
+def test_streamed_and_landed_customers_without_a_number_stay_apart(warehouse_of, tmp_path):
+    # The people are made up.
+    warehouse, feed = warehouse_of(), FeedFolder(str(tmp_path / "feed"))
+
+    def stream(row_id, name):
+        rows = [staged("customer", row_id=row_id, first_name=name)]
+        write_rows(Path(feed.path, f"{name}.parquet"), "staged_rows", rows)
+        return masters.stream_customer_upserts(warehouse, feed)
+
+    stream(1, "Ann")
+    (tmp_path / "files/customer").mkdir(parents=True)
+    (tmp_path / "files/customer/new.csv").write_text("Header\n,Bob\n")
+    land_raw_feeds(warehouse, str(tmp_path / "files"))
+    load_customers(warehouse)
+    assert tuples(stream(2, "Cy"), "customer_no", "first_name") == [
+        ("CUST-1", "Ann"), ("CUST-2", "Bob"), ("CUST-S2", "Cy")
+    ]
+
+
 def intake_day_by_day(folder):
     """Each line's arrival, release day and release number, from holding every day's intake."""
     known = {}

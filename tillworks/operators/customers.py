@@ -21,20 +21,23 @@ from tillworks.settings import DEFAULTS, Settings
 DETAILS = ["first_name", "last_name", "email", "phone", "country_code"]
 PROFILE = ["customer_no", "customer_id", *DETAILS, "status"]
 
+NUMBER_PREFIX = "CUST-"
+
 
 def modified_at(*times: str) -> Column:
     """A customer's `modified_utc` after changes at these times. It never goes back."""
     return F.greatest("created_utc", "modified_utc", *times)
 
 
-def fed_details(feed: DataFrame) -> DataFrame:
+def fed_details(feed: DataFrame, prefix: str = NUMBER_PREFIX) -> DataFrame:
     """Normalized details from a cleaned feed, in the form that `latest_details` combines.
 
-    Each detail comes with the id of the row that gave it, or null where that row gave none.
+    Each detail comes with the id of the row that gave it, or null where that row gave none. A
+    row without a customer number is given the `prefix` and its id.
     """
     normalized = feed.withColumns(
         {
-            "customer_no": F.expr("coalesce(customer_no, concat('CUST-', row_id))"),
+            "customer_no": F.coalesce("customer_no", F.concat(F.lit(prefix), "row_id")),
             "email": F.lower("email"),
             "country_code": normalize_country(F.col("country")),
         }

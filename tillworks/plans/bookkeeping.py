@@ -17,6 +17,7 @@ from tillworks.operators.feeds import staged_feed
 from tillworks.operators.joins import union_all
 from tillworks.operators.line_specs import requests_for
 from tillworks.operators.stock import number_movements
+from tillworks.sources.schemas import STAGED_FEED_FIELDS
 from tillworks.sources.warehouse import Changes, Mark, Warehouse, append, replace, upsert
 
 TABLE_KEYS = {
@@ -37,6 +38,9 @@ TABLE_KEYS = {
     "stock_levels": ("warehouse_id", "product_id"),
 }
 
+# The feeds whose rows can be appended to each table.
+FEEDS_IN = {"order_feed": ("order",), "staged_rows": tuple(STAGED_FEED_FIELDS)}
+
 ACTIONS = (
     "CREATE_ORDER", "ADD_LINE", "APPLY_PROMO", "CONFIRM", "PAY", "SHIP", "CANCEL", "RETURN",
     "TRANSFER", "COUNT", "CREATE_PO", "RECEIVE_PO", "POST_JOURNAL", "REVERSE_JOURNAL",
@@ -95,6 +99,16 @@ def feed_rows(warehouse: Warehouse, feed: str, after: int | None = None) -> Data
     return rows
 
 
+def last_row_id(warehouse: Warehouse, *feeds: str) -> int:
+    """Where the feeds' one sequence of row ids stands, over all the ways that rows come in.
+
+    Loads rely on it: the highest id is the latest word, and a blank customer number is made of it.
+    """
+    tables = [table for table, held in FEEDS_IN.items() if {*held} & {*feeds}]
+    others = (name for feed in feeds for name in (f"landed_{feed}", f"{feed}_feed_log"))
+    return warehouse.last_id(*tables, *others)
+
+
 def pending_feed(warehouse: Warehouse, feed: str) -> DataFrame:
     """The raw rows of a feed that are unprocessed: new ones, and those that a load has left."""
     new = feed_rows(warehouse, feed, read_up_to(warehouse, f"{feed} load"))

@@ -16,10 +16,12 @@ from tillworks.operators.config import config_values
 from tillworks.operators.feeds import admit_rows
 from tillworks.operators.joins import missing_from, overlay, union_all
 from tillworks.plans.bookkeeping import (
+    FEEDS_IN,
     TABLE_KEYS,
     appends,
     counters,
     feed_rows,
+    last_row_id,
     mark_read,
     pending_feed,
     replacements,
@@ -38,18 +40,6 @@ log = logging.getLogger(__name__)
 
 FEED_FIELDS = {"order": ORDER_FEED_FIELDS, **STAGED_FEED_FIELDS}
 
-# The feeds whose rows can be appended to each table.
-_FEEDS_IN = {"order_feed": ("order",), "staged_rows": tuple(STAGED_FEED_FIELDS)}
-
-
-def _last_row_id(warehouse: Warehouse, *feeds: str) -> int:
-    """Where the feeds' one sequence of row ids stands, over given, appended and landed rows.
-
-    Loads rely on it: the highest id is the latest word, and a blank customer number is made of it.
-    """
-    tables = [table for table, held in _FEEDS_IN.items() if {*held} & {*feeds}]
-    return warehouse.last_id(*tables, *(f"landed_{feed}" for feed in feeds))
-
 
 def _reported(counts: dict[str, int]) -> dict[str, int]:
     for name, count in counts.items():
@@ -150,7 +140,7 @@ def land_raw_feeds(
 
     def land(feed: str) -> Landing:
         path, known = f"{folder}/{feed}", warehouse.read("landed_files")
-        last_id = _last_row_id(warehouse, feed)
+        last_id = last_row_id(warehouse, feed)
         return land_feed(warehouse.spark, path, FEED_FIELDS[feed], last_id, layout, known)
 
     feeds = [name for name in Folder(warehouse.spark, folder).names("*") if name in FEED_FIELDS]
@@ -181,8 +171,8 @@ def append_new_rows(warehouse: Warehouse, table: str, path: str) -> int:
     """
     offered = warehouse.spark.read.schema(INPUT_TABLES[table]).parquet(path)
     key = list(TABLE_KEYS.get(table, offered.columns[:1]))
-    if table in _FEEDS_IN:
-        new = admit_rows(warehouse.read(table), offered, _last_row_id(warehouse, *_FEEDS_IN[table]))
+    if table in FEEDS_IN:
+        new = admit_rows(warehouse.read(table), offered, last_row_id(warehouse, *FEEDS_IN[table]))
     else:
         new = missing_from(warehouse.read(table), offered, key)
     return _reported(warehouse.commit(appends(**{table: new})).counts)[table]

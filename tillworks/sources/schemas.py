@@ -202,7 +202,7 @@ _INTAKE_LINE = """
 
 # Tables that streams carry from one batch to the next.
 STREAM_TABLES = {
-    "customer_feed_log": "customer_no string, feed_rows bigint, last_row_id bigint",
+    "customer_feed_log": "last_row_id bigint, customer_no string, feed_rows bigint",
     "fx_feed_state": INPUT_TABLES["fx_rates"] + ", loaded_on date, feed_rows bigint",
     "live_settlements": """
         settlement_date date, payment_method string, payment_count bigint, late_count bigint,

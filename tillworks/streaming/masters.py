@@ -23,11 +23,16 @@ def stream_customer_upserts(warehouse: Warehouse, feed: FeedFolder) -> DataFrame
     """Merge new files of staged rows into `customers`.
 
     Returns every customer, with the number of its feed rows so far and the highest of their ids.
+
+    Streamed rows keep their sender's ids. Once the warehouse has given out customer row ids of its
+    own, the numbers made for streamed rows without one have an S, so that the two cannot clash.
     """
+    has_own_ids = warehouse.has("landed_customer") or warehouse.partitions("staged_rows", after=0)
+    prefix = customers.NUMBER_PREFIX + ("S" if has_own_ids else "")
 
     def latest_so_far(rows: DataFrame) -> DataFrame:
         cleaned = feeds.clean_customer_feed(feeds.staged_feed(rows, "customer"))
-        return customers.latest_details(customers.fed_details(cleaned))
+        return customers.latest_details(customers.fed_details(cleaned, prefix))
 
     def merge(latest: DataFrame) -> None:
         stored, last_id = warehouse.read("customers"), warehouse.last_id("customers")
