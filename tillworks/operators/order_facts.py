@@ -24,7 +24,6 @@ from tillworks.operators.order_buckets import (
     count_up,
     line_no,
     of_clean_orders,
-    per_order,
     price_too_large,
 )
 from tillworks.operators.pricing import resolve_prices
