@@ -1,11 +1,11 @@
 """All texts here are made up, as are the copies and shared passages planted in them."""
 
-import os
 import random
 import re
 from collections import Counter
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -16,6 +16,7 @@ from tests.llm.samples import frame, in_any_order, odd_rows, prose
 from tillworks.llm import queries
 from tillworks.llm.anchors import segments_of
 from tillworks.llm.bucket_refinement import SuffixArray, repeated_windows
+from tillworks.llm.queries_sql import PASSAGE_REMOVALS
 from tillworks.llm.ragged import Ragged
 from tillworks.llm.repeated_passages import remove_repeated_passages
 
@@ -102,12 +103,15 @@ def test_copies_and_passages_in_a_third_of_all_rows(spark, crowd):
     assert_matches_brute_force(spark, list(enumerate(texts)), 32, crowd=crowd)
 
 
-def test_the_query_matches_brute_force(spark, corpus):
+def test_the_query_matches_brute_force_and_its_sql(spark, folders, corpus):
     rows = corpus().select("doc_id", "text").collect()
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows, 200)
     ]
-    found = queries.passage_removals(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001").collect()
+    found = queries.passage_removals(spark, folders["sf0.001"]).collect()
     assert in_any_order(found) == in_any_order(expected)
     assert 0 < sum(row.n_removed > 0 for row in found) < len(found) / 2
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folders['sf0.001']}/documents.parquet").create_view("documents")
+        assert in_any_order(found) == in_any_order(database.sql(PASSAGE_REMOVALS).fetchall())

@@ -63,7 +63,7 @@ def remove_repeated_passages(
 
     anchor_lengths = [max(window // 3, GRAM), max(window * 7 // 8, GRAM), window, window]
     repeated = _repeated(texts.selectExpr("*", "1L AS copies"), window, anchor_lengths, crowd)
-    cuts = repeated.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    cuts = repeated.groupBy("key").agg(_listed("start", "end").alias("cuts"))
     cut = map_batches(
         join_summary(texts, cuts, "key"),
         _cut_out,
@@ -96,7 +96,7 @@ def _repeated(
     wanted = (
         join_summary(placed, recurring, "anchor", "inner")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "length", "anchor", "is_crowded")).alias("wanted"))
+        .agg(_listed("start", "length", "anchor", "is_crowded").alias("wanted"))
     )
     segments = stage_and_release(
         map_batches(
@@ -123,6 +123,11 @@ def _repeated(
     )
 
 
+def _listed(*fields: str) -> Column:
+    """Aggregate: a text's distinct places, sorted so that a task that is run again agrees."""
+    return F.sort_array(F.collect_set(F.struct(*fields)))
+
+
 def _placed_segments(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """Where each segment lies, its anchor, and at least how many `occurrences` of that it holds."""
 
@@ -145,12 +150,13 @@ def _copy_out(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         texts, listed = Ragged.from_binary(rows["bytes"]), rows["wanted"]
         wanted, owners = listed.flatten(), listed.value_parent_indices().to_numpy()
         begins = texts.bounds[owners] + wanted.field("start").to_numpy()
-        for some in np.array_split(np.argsort(begins), len(begins) // _SEGMENTS_AT_A_TIME + 1):
+        for first in range(0, len(wanted), _SEGMENTS_AT_A_TIME):
+            some = slice(first, first + _SEGMENTS_AT_A_TIME)
             lengths = wanted.field("length").to_numpy()[some]
             content = Ragged.from_lengths(texts.values[ranges(begins[some], lengths)], lengths)
             yield {
                 **{name: rows[name].take(owners[some]) for name in ("key", "copies")},
-                **{n: wanted.field(n).take(some) for n in ("start", "anchor", "is_crowded")},
+                **{n: wanted.field(n)[some] for n in ("start", "anchor", "is_crowded")},
                 "bytes": content.to_binary(),
             }
 
