@@ -1,6 +1,5 @@
 """The odd texts here are made up."""
 
-import os
 import re
 from collections import Counter, defaultdict
 from functools import cache
@@ -106,9 +105,10 @@ def test_tied_pairs_are_all_best_and_no_rows_give_none(spark):
     counted = count_links(spark.createDataFrame(rows, schema)).collect()
     assert sorted(counted) == [(1, 7, 2, True), (1, 8, 2, True), (1, 9, 1, False)]
     assert score_links(align_tokens(frame(spark, []))).collect() == []
+    assert align_tokens(frame(spark, [(None, None)])).collect() == [(None, [], [], 0, "", [])]
 
 
-def test_the_query_matches_the_libraries(spark, corpus):
+def test_the_query_matches_the_libraries(spark, folders, corpus):
     rows, expected = corpus().select("doc_id", "text").collect(), []
     for (doc_id, text), scores in zip(rows, plain_scores(row.text for row in rows)):
         groups = plain_groups(text)
@@ -116,5 +116,5 @@ def test_the_query_matches_the_libraries(spark, corpus):
         sizes = (sum(len(group[side]) for group in groups) for side in (0, 1))
         digest = written and sha256(written.encode()).hexdigest()
         expected.append((doc_id, *sizes, len(groups), *scores, digest))
-    found = queries.token_alignments(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001").collect()
+    found = queries.token_alignments(spark, folders["sf0.001"]).collect()
     assert in_any_order(found) == in_any_order(expected)

@@ -4,7 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.samples import frame, odd_rows
+from tests.llm.samples import frame, odd_rows, wrapped_keys
 from tillworks.llm import fertility, secret_scan, simhash, toxicity
 from tillworks.llm.queries import severity_model
 from tillworks.llm.tables import CORPUS_TABLES
@@ -49,6 +49,18 @@ def test_each_stage_acts_on_the_decisions_of_its_operator(spark, folders, corpus
     assert texts == dict(redacted.select("doc_id", "text").collect())
 
 
+def test_no_private_key_reaches_the_packed_sequences(spark, folders):
+    body, texts = wrapped_keys()
+    docs = frame(spark, list(enumerate(texts)))
+    for _, apply in corpus_pipeline.STAGES[-2:]:
+        docs = apply(spark, docs, folders["sf0.001"])
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(None, BYTE_BPE_FILE))
+    pieces = (np.frombuffer(piece.token_ids, "<u4").tolist() for piece in docs.collect())
+    packed = "".join(map(tokenizer.decode, pieces))
+    assert packed.count("[REDACTED]") == len(texts)
+    assert not any(line[at : at + 6] in packed for line in body for at in range(len(line) - 5))
+
+
 def test_odd_rows_and_extra_columns_pass_through(spark, folders):
     rows = [(*row, None, None, None) for row in odd_rows()]
     docs = frame(spark, rows, CORPUS_TABLES["documents"])

@@ -1,15 +1,11 @@
 """Every credential here is made up for the test."""
 
-import base64
 import hashlib
-import json
-import random
 import re
-import textwrap
 
 import pytest
 
-from tests.llm.samples import frame, in_any_order, odd_rows, scrambled
+from tests.llm.samples import frame, in_any_order, odd_rows, scrambled, wrapped_keys
 from tillworks.llm import queries
 from tillworks.llm.secret_scan import DEFAULT_RULES, SecretRule, redact_secrets, scan_secrets
 from tillworks.llm.trigrams import ANY_TEXT, matching_ids, trigram_postings, trigram_query
@@ -132,23 +128,6 @@ def test_the_given_documents(spark, folders, corpus):
     assert sorted(found.collect()) == sorted(map(summary, corpus(size="sf0.01").collect()))
 
 
-def wrapped_keys() -> tuple[list[str], list[str]]:
-    """The lines of a key made up of random bytes, and texts that hold it in several forms."""
-    body = textwrap.wrap(base64.b64encode(random.Random(0).randbytes(299)).decode(), 64)
-    begin, end = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
-    encrypted = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
-    forms = [
-        "\r\n".join,
-        lambda lines: json.dumps({"key": "\n".join(lines)}).replace("/", "\\/"),
-        lambda lines: json.dumps(json.dumps({"key": "\n".join(lines)})),
-        lambda lines: "key: |\n" + textwrap.indent("\n".join(lines), "    "),
-        lambda lines: " +\n".join(f'  "{line}\\n"' for line in lines),
-        lambda lines: "\n".join([lines[0], *encrypted, *lines[1:]]),
-    ]
-    keys = [form([begin, *body, *ending]) for form in forms for ending in ([end], [])]
-    return body, [f"Before it.\n{key}\nAfter it comes prose." for key in keys]
-
-
 def test_no_part_of_a_wrapped_or_unterminated_key_survives(spark):
     body, texts = wrapped_keys()
     pieces = [line[at : at + 6] for line in body for at in range(len(line) - 5)]

@@ -1,17 +1,23 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.samples import frame, odd_rows, prose
 from tillworks.llm import queries
 from tillworks.llm.linear import SparseRows, training_sample
 from tillworks.llm.ragged import Ragged
 from tillworks.llm.toxicity import (
+    FEATURES,
     drop_toxic,
     fit_cumulative_link,
     fit_severity_model,
     score_toxicity,
 )
+from tillworks.llm.words import PUNCTUATION
 
 LABELS = "doc_id long, toxic long"
 # Made-up words that stand for abuse of rising severity.
@@ -85,6 +91,18 @@ def test_held_out_accuracy_on_the_given_labels(corpus):
     assert caught[1] > 0.85 and caught[0] < 0.01
 
 
-def test_every_given_document_is_scored(spark, folders, corpus):
-    scored = queries.toxicity_severities(spark, folders["sf0.001"])
-    assert scored.where("expected_severity BETWEEN 0 AND 3").count() == corpus().count()
+def test_the_query_scores_every_document_as_a_plain_loop_does(spark, folders, corpus):
+    model = queries.severity_model(spark, folders["sf0.001"])
+    weights = dict(zip(model.weights.features.tolist(), model.weights.values.tolist()))
+
+    def expected_severity(text: str) -> float:
+        words = [word.decode().lower().strip(PUNCTUATION) for word in text.encode().split()]
+        slots = Counter(xxh64_intdigest(word.encode()) % (FEATURES - 1) + 1 for word in words)
+        score = sum(weights.get(slot, 0) * math.log2(1 + times) for slot, times in slots.items())
+        score += weights[0] * len(words) / 300
+        return sum(1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds)
+
+    found = queries.toxicity_severities(spark, folders["sf0.001"])
+    expected = {doc.doc_id: expected_severity(doc.text) for doc in corpus().collect()}
+    scores = dict(found.select("doc_id", "expected_severity").collect())
+    assert scores == pytest.approx(expected) and len(set(scores.values())) > 20

@@ -1,10 +1,20 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.samples import frame, odd_rows
 from tillworks.llm import queries
 from tillworks.llm.labellers import ABSTAIN, BAD, DEFAULT_LABELLERS, GOOD, text_statistics
-from tillworks.llm.weak_labels import fit_label_model, fit_quality_scorer, score_quality
+from tillworks.llm.weak_labels import (
+    FEATURE_BITS,
+    fit_label_model,
+    fit_quality_scorer,
+    score_quality,
+)
 
 
 def test_accuracies_are_recovered_from_agreement_alone():
@@ -60,5 +70,27 @@ def test_without_documents_nothing_is_learnt(spark):
     assert score_quality(frame(spark, [(1, "a")]), scorer).collect() == [(1, 0.5, True)]
 
 
-def test_every_given_document_is_scored(spark, folders, corpus):
-    assert queries.quality_scores(spark, folders["sf0.001"]).dropna().count() == corpus().count()
+def plain_features(text: str) -> dict[int, float]:
+    """The root of each hashed feature's share, word by word."""
+    keys, last_word, last_shape = [], None, 0
+    for word in text.encode().split():
+        edges = bytes([word[0], word[max(len(word) - 2, 0)], word[-1]])
+        for alike, stand_in in [(rb"[a-z\x80-\xff]", b"a"), (rb"[A-Z]", b"A"), (rb"[0-9]", b"0")]:
+            edges = re.sub(alike, stand_in, edges)
+        shape = int.from_bytes(edges)
+        keys += [xxh64_intdigest(word), (1 if word == last_word else last_shape) << 32 | shape]
+        last_word, last_shape = word, shape
+    slots = Counter(key * 0x9E3779B97F4A7C15 % 2**64 >> 64 - FEATURE_BITS for key in keys)
+    return {slot: math.sqrt(times / len(keys)) for slot, times in slots.items()}
+
+
+def test_the_query_scores_every_document_as_a_plain_loop_does(spark, folders, corpus):
+    scorer = fit_quality_scorer(corpus())
+
+    def score(text: str) -> float:
+        terms = (scorer.weights.values[slot] * x for slot, x in plain_features(text).items())
+        return 1 / (1 + math.exp(-scorer.bias - sum(terms)))
+
+    found = queries.quality_scores(spark, folders["sf0.001"]).select("doc_id", "quality_score")
+    expected = {doc.doc_id: score(doc.text) for doc in corpus().collect()}
+    assert dict(found.collect()) == pytest.approx(expected)

@@ -106,7 +106,7 @@ def judge_quality(
 
     A null or empty text has zero counts and null measures. A null language goes by script. Every
     row, long, repeated or without an id, gives one row; a tie goes to the first script or
-    vocabulary.
+    vocabulary. No rows give none.
     """
     verdict = _verdict(docs, rules, text_col, lang_col)
     return docs.select(id_col, verdict.alias("verdict")).select(id_col, "verdict.*")

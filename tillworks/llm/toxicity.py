@@ -95,7 +95,7 @@ def score_toxicity(
 
     The probability is that of any grade above 0, and a text is toxic if it exceeds
     `max_probability`; a tie is not. A null or empty text is scored as one without words, a long one
-    on all its words, and every row, repeated or without an id, gives one row.
+    on all its words, and every row, repeated or without an id, gives one row; no rows give none.
     """
     verdict = _verdict(docs, model, max_probability, text_col)
     return docs.select(id_col, verdict.alias("verdict")).select(id_col, "verdict.*")
