@@ -19,6 +19,7 @@ from tillworks.llm.trigrams import (
     trigram_postings,
     trigram_query,
 )
+from tillworks.session import stage
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,8 @@ def _scanned(
         if postings is None:
             vocabulary = set().union(*(query.trigrams() for query in indexed.values()))
             postings = trigram_postings(docs, vocabulary, id_col=id_col, text_col=text_col)
-        candidates = matching_ids(postings, indexed).hint("rebalance")
+        # Once their size is known, few candidates go to the texts, and no text is shuffled.
+        candidates = stage(matching_ids(postings, indexed))
         rows = rows.join(candidates, F.col("row")[id_col].eqNullSafe(F.col("id")), "left")
 
     def verified(place: int, rule: SecretRule) -> Column:
