@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.llm import fertility, packing, secret_scan, simhash, toxicity
 from tillworks.llm.queries import severity_model
 from tillworks.llm.tables import read_corpus_table
-from tillworks.session import stage
+from tillworks.session import Scratch, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,9 +73,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents.
 
     Each result is written as Parquet under `spark.checkpoint.dir` and read back, so losing an
-    executor never repeats an earlier stage.
+    executor never repeats an earlier stage. It is removed once the next one has been written.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        with Scratch(spark) as scratch:
+            docs = stage(apply(spark, docs, sf_dir))
+        if earlier:
+            earlier.release()
+        earlier = scratch
     return docs

@@ -1,14 +1,16 @@
 """Commits are all or nothing, touch only what they change, and destroy nothing."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import tuples
 from tillworks import Warehouse
-from tillworks.session import shared_folder
+from tillworks.session import Scratch, in_parallel, shared_folder, stage
 from tillworks.sources.partitions import IDS_PER_BLOCK
 from tillworks.sources.warehouse import Mark, append, replace, replace_dates, upsert
 
@@ -146,6 +148,16 @@ def test_declared_tables_start_empty_and_others_are_unknown(warehouse):
         warehouse.read("customer_ltv")
 
 
+def test_releasing_scratch_removes_only_what_was_staged_inside_it(spark):
+    before = stage(spark.range(1))
+    with Scratch(spark) as scratch:
+        inside = in_parallel(spark, lambda: stage(before), lambda: stage(before))
+    staged = [before, *inside, stage(before)]
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in staged]
+    scratch.release()
+    assert [file.exists() for file in files] == [True, False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

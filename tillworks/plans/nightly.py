@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import moment, utc_now
 from tillworks.plans import finance, history, inventory, masters, orders, reports
 from tillworks.plans.bookkeeping import appends, control_totals
+from tillworks.session import Scratch
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.warehouse import Mark, Warehouse
 
@@ -67,9 +68,10 @@ def nightly_batch(
         return
 
     def complete(number: int, work: Callable[[], object]) -> None:
-        with warehouse.together():
+        with Scratch(warehouse.spark) as scratch, warehouse.together():
             work()
             warehouse.commit({mark: Mark(number)})
+        scratch.release()
 
     _record(warehouse, business_date, "RUNNING")
     for number, (name, step) in list(enumerate(steps.items(), 1))[done:]:

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, Self
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,6 +33,9 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A local property of Spark's, which the threads of `in_parallel` inherit.
+_CURRENT_SCRATCH = "tillworks.scratch"
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `conf` overrides them."""
@@ -73,7 +76,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_CURRENT_SCRATCH) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """A new folder that takes whatever is staged inside a `with` block, to be released as one."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._path = spark, scratch_path(spark, "step")
+
+    def __enter__(self) -> Self:
+        context = self._spark.sparkContext
+        self._outer = context.getLocalProperty(_CURRENT_SCRATCH)
+        context.setLocalProperty(_CURRENT_SCRATCH, self._path)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._spark.sparkContext.setLocalProperty(_CURRENT_SCRATCH, self._outer)
+
+    def release(self) -> None:
+        """Remove the folder. Nothing that was staged in it can be read afterwards."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tillworks.session import scratch_path
+from tillworks.session import Scratch, scratch_path
 from tillworks.sources.warehouse import Mark, Warehouse
 
 
@@ -48,12 +48,17 @@ def ingest_new_files(
                 merge(batch)
                 warehouse.commit({mark: Mark(batch_id)})
 
+    def merge_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            merge_once(batch, batch_id)
+        scratch.release()
+
     rows = spark.readStream.load(
         feed.path, feed.format, schema, maxFilesPerTrigger=feed.files_per_batch, **feed.options
     )
     query = (
         (summarize(rows) if summarize else rows)
-        .writeStream.foreachBatch(merge_once)
+        .writeStream.foreachBatch(merge_and_tidy)
         .trigger(availableNow=True)
         .start(outputMode="update", checkpointLocation=f"{warehouse.root}/_streams/{name}")
     )
