@@ -12,7 +12,7 @@ from tillworks.sources.csv import CsvFormat, land_feed
 from tillworks.sources.csv_records import find_records
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700"}
-PIECES = ["a", "b c", ",", '"', '""', "\n", "\n\n", "\r\n", "\r", "\\", " ", "青", "#", '","']
+PIECES = ["a", "b c", ",", '"', '""', "\n", "\n\n", "\r\n", "\r", "\\", " ", "青", "#", '","', "\0"]
 
 
 def write(path, rows, line_end="\n"):
@@ -52,10 +52,11 @@ def test_irregular_files_are_read_whole_and_leave_the_others_alone(spark, tmp_pa
     (tmp_path / "5 empty.csv").write_text("")
     (tmp_path / "6 packed.csv.gz").write_bytes(gzip.compress(b'H\n"u\nv",w,x\n'))
     (tmp_path / "7 never closed.csv").write_text('H\ny,"z\nz')
+    (tmp_path / "8 no character.csv").write_text('H\n"\uffff",1,2\n')
     assert landed(spark, tmp_path) == numbered(
         [
             *(['5" nail', "x", "y"], "bcd", ['6" bolt', "e\nf", "g"]),
             *(["h\r\n\r\ni", "j", ""], "klm", "opq", "rst"),
-            *(["u\nv", "w", "x"], ["y", "z\nz", ""]),
+            *(["u\nv", "w", "x"], ["y", "z\nz", ""], "\uffff12"),
         ]
     )

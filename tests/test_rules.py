@@ -1,5 +1,6 @@
 """Hand-worked cases for rates, lifetime value, points, promotions and limits."""
 
+from contextlib import nullcontext
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -176,6 +177,25 @@ def test_absurd_amounts_on_a_rejected_order_do_not_fail_the_facts(warehouse_of):
         assert tuples(result, "external_order_ref", "subtotal") == [("A", 80)]
 
 
+@pytest.mark.parametrize("is_spoiled", [True, False])
+def test_a_converted_price_that_is_too_large_fails_only_an_accepted_order(warehouse_of, is_spoiled):
+    line = {"unit_price_text": None, "currency_code": "JPY", "order_date_text": "2025-01-02"}
+    warehouse = warehouse_of(
+        customers=[{"customer_no": "C"}],
+        products=[{"sku": "S", "list_price": Decimal(10**13)}],
+        fx_rates=[rate("USD", "JPY", 1, "150")],
+        order_feed=[feed_line(sku, **line) for sku in ["S", "UNKNOWN"][: 1 + is_spoiled]],
+    )
+    merged, offers = merged_lines(warehouse), warehouse.read("promotions")
+    for job in (
+        lambda: order_facts.order_lines_fact(merged),
+        lambda: order_facts.orders_fact(merged, offers, DAY),
+        lambda: orders.import_orders(warehouse, DAY),
+    ):
+        with nullcontext() if is_spoiled else pytest.raises(Exception, match="large on order A"):
+            assert job().collect() == []
+
+
 def test_a_second_code_is_judged_on_the_retotalled_order_and_can_take_the_last_use(warehouse_of):
     offer = {"promo_type": "PCT", "discount_pct": Decimal(10)}
     warehouse = warehouse_of(

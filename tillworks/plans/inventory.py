@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillworks.functions.retail import has_status
 from tillworks.functions.verdicts import is_accepted
 from tillworks.operators import purchasing, receiving, stock
 from tillworks.plans.bookkeeping import (
@@ -19,6 +20,7 @@ from tillworks.plans.bookkeeping import (
     settle_requests,
     upserts,
 )
+from tillworks.plans.history import partitions_of_orders
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.warehouse import Changes, Warehouse, append
 
@@ -43,7 +45,9 @@ def allocate_stock(warehouse: Warehouse) -> DataFrame:
     This is for businesses that allocate ahead of confirmation, which then reserves only what is
     still missing.
     """
-    orders, lines, levels = warehouse.read_all("order_headers", "order_lines", "stock_levels")
+    orders, levels = warehouse.read_all("order_headers", "stock_levels")
+    partitions = partitions_of_orders(warehouse, orders.where(has_status("NEW")))
+    lines = warehouse.read("order_lines", partitions=partitions)
     lines = lines.join(warehouse.read("allocations"), "order_line_id", "left_anti")
     demand = stock.demand_of_new_orders(orders, lines)
     shares = {"allocations": lambda: append(stock.allocate_stock(demand, levels))}

@@ -16,10 +16,9 @@ from pyspark.sql.types import StructType
 from tillworks.functions.text import parse_as, parse_date
 from tillworks.operators.sequencing import totals_before
 from tillworks.session import stage
-from tillworks.sources.csv_records import BLOCK, find_records, with_origin
+from tillworks.sources.csv_records import BLOCK, find_records, parse_record, with_origin
 from tillworks.sources.schemas import all_text
 
-_QUOTING = {"escape": '"'}
 _LAST_DATE_IN_PATH = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
@@ -29,7 +28,8 @@ class CsvFormat:
 
     By default lines end in LF or CRLF, and line breaks inside fields are kept exactly. Large files
     are split among tasks either way, but turning `multiline` off for feeds that have no such fields
-    saves a shuffle. `line_end` is for files that end their lines otherwise.
+    saves a shuffle. `line_end` is for files that end their lines otherwise. Without it, a file
+    with stray quotes has its line ending detected, and the same inside fields becomes LF.
     """
 
     multiline: bool = True
@@ -43,7 +43,7 @@ def _read_rows(
     schema, options = all_text(columns), options | {"recursiveFileLookup": "true"}
 
     def parsed_by_spark() -> DataFrame:
-        dialect = {"multiLine": layout.multiline, "lineSep": layout.line_end, **_QUOTING}
+        dialect = {"multiLine": layout.multiline, "lineSep": layout.line_end, "escape": '"'}
         return with_origin(spark.read.options(**options).csv(path, schema, header=True, **dialect))
 
     if not layout.multiline:
@@ -52,7 +52,7 @@ def _read_rows(
     found = find_records(spark.read.options(**options).text(path, lineSep=line_end), line_end)
     rows = (
         found.rows.where("record_no > 1")
-        .withColumn("fields", F.from_csv("record", schema, _QUOTING))
+        .withColumn("fields", parse_record("record", schema))
         .selectExpr("source_file", "0L AS block_start", "record_no AS position", "fields.*")
     )
     if found.irregular_files is None:

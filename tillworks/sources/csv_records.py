@@ -19,6 +19,8 @@ from tillworks.session import stage, stage_and_measure
 BLOCK = ["source_file", "block_start"]
 
 _BLANK = ("", "\r")
+# `from_csv` would read this character as a line break, so it makes a file irregular.
+_RESERVED = "\uffff"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
@@ -30,6 +32,11 @@ class Records(NamedTuple):
     irregular_files: DataFrame | None
 
 
+def parse_record(record: str, schema: str) -> Column:
+    """A record's fields. Unless given an escape that never occurs, the parser takes NUL for one."""
+    return F.from_csv(record, schema, {"escape": '"', "charToEscapeQuoteEscaping": _RESERVED})
+
+
 def with_origin(rows: DataFrame) -> DataFrame:
     """Rows read from files, with their file and block and a `position` that counts up in it."""
     return rows.selectExpr(
@@ -81,9 +88,10 @@ def _counted_both_ways(lines: DataFrame) -> DataFrame:
     def counts(way: str, is_inside: Column) -> dict[str, Column]:
         opening, closing = (F.when(is_open, quote) for is_open in (is_inside, is_inside != flips))
         closed = F.concat_ws("", opening, value, closing)
+        is_regular = ~value.rlike(r'["\r\n]') | closed.rlike(_RECORD)
         return {
             f"begun_{way}": F.count_if(~is_inside & ~value.isin(*_BLANK)).over(so_far),
-            f"fits_{way}": ~value.rlike(r'["\r\n]') | closed.rlike(_RECORD),
+            f"fits_{way}": is_regular & ~value.contains(_RESERVED),
         }
 
     flipped = lines.withColumn("flips", quotes % 2 == 1).withColumn("is_flipped", is_flipped)
