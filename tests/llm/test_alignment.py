@@ -84,10 +84,10 @@ def test_odd_texts_group_as_the_libraries_tokens_do(spark):
 
 
 def test_the_links_of_a_huge_group_are_counted_without_being_listed(spark):
-    text = "x" + "=" * 400_001
+    text = "er" * 100_000
     (row,) = align_tokens(frame(spark, [(1, text)])).collect()
     total = sum(len(a) * len(b) for a, b in plain_groups(text))
-    assert sum(link.occurrences for link in row.links) == total and len(row.links) < 20
+    assert sum(link.occurrences for link in row.links) == total > 10**9 and len(row.links) < 20
 
 
 @pytest.mark.parametrize("broadcast_pairs", [0, 100, 1_000_000])

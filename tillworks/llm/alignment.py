@@ -20,6 +20,7 @@ from tillworks.llm.sentence_pieces import LibraryPieceCodec
 from tillworks.llm.tasks import chunks, map_batches, per_worker, whole_text
 from tillworks.llm.vocabularies import (
     BYTE_BPE_FILE,
+    CACHED_WORDS,
     SENTENCEPIECE_FILE,
     ByteBpeEncoder,
     read_vocabulary,
@@ -28,7 +29,7 @@ from tillworks.operators.joins import join_summary
 from tillworks.session import stage
 
 # The most id pairs whose counts are sent to every executor; rarer pairs are joined by a shuffle.
-BROADCAST_PAIRS = 500_000
+BROADCAST_PAIRS = 100_000
 
 PAIR = ["a_id", "b_id"]
 
@@ -137,12 +138,12 @@ def _least_common_count(counts: DataFrame, most_pairs: int) -> int:
 
 
 class Aligner:
-    """Two vocabularies, for one worker."""
+    """Two vocabularies, which share the room that one worker has for remembering words."""
 
     def __init__(self, byte_bpe: bytes, piece_model: bytes):
         without_special_tokens = json.loads(byte_bpe) | {"added_tokens": []}
-        self._a = ByteBpeEncoder(json.dumps(without_special_tokens).encode())
-        self._b = LibraryPieceCodec(piece_model)
+        self._a = ByteBpeEncoder(json.dumps(without_special_tokens).encode(), CACHED_WORDS // 2)
+        self._b = LibraryPieceCodec(piece_model, CACHED_WORDS // 2)
         self._surfaces = self._a.surfaces(), self._b.surfaces()
         self._lengths = [pc.binary_length(side).to_numpy() for side in self._surfaces]
         ids = range(max(map(len, self._surfaces)))

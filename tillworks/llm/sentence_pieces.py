@@ -46,7 +46,8 @@ def encode_documents(
     only where the model loses something, as when it reads U+2581 as a space.
 
     A null or empty text has no ids, and a long one is encoded whole. Every row, repeated or without
-    an id, gives one row. Of equally likely paths, the one with the longer last piece wins.
+    an id, gives one row. Of equally likely paths, the one with the longer last piece wins. No
+    rows give none.
     """
     model = read_vocabulary(model_path, SENTENCEPIECE_FILE)
     codec = per_worker(docs.sparkSession, lambda: PieceCodec(model))
@@ -85,7 +86,7 @@ def decode_documents(
 class PieceCodec:
     """One model's encoder and decoder for batches. Pieces are held as bytes, with plain spaces."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, cached_words: int | None = None):
         self._model = reader = SentencePieceProcessor(model_proto=model)
         every = range(reader.get_piece_size())
         special = (reader.is_control, reader.is_unknown, reader.is_byte, reader.is_unused)
@@ -116,7 +117,7 @@ class PieceCodec:
         are_merge_ranks = all(score.is_integer() for score in scores)
         scores[self._unknown] = min(scores) - UNKNOWN_PENALTY
         self._path = MergePath(pieces, scores) if are_merge_ranks else LikeliestPath(scores)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, cached_words)
 
     def encode(self, texts: pa.Array) -> Ragged:
         normalized = [self._model.normalize(t).replace(SPACE_MARK, " ") for t in texts.to_pylist()]
@@ -194,8 +195,8 @@ class PieceCodec:
 class LibraryPieceCodec(PieceCodec):
     """Leaves new words to the library, which gives the same ids sooner; for counting tokens."""
 
-    def __init__(self, model: bytes):
-        super().__init__(model)
+    def __init__(self, model: bytes, cached_words: int | None = None):
+        super().__init__(model, cached_words)
         self._bare = SentencePieceProcessor(model_proto=model + _KEEP_SPACES_AS_THEY_ARE)
 
     def fallback_ids(self) -> np.ndarray:

@@ -49,8 +49,12 @@ class WordCache:
     it follows a corpus whose language changes.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[Sequence[int]]]):
-        self._encode_words = encode_words
+    def __init__(
+        self,
+        encode_words: Callable[[list[bytes]], Iterable[Sequence[int]]],
+        capacity: int | None = None,
+    ):
+        self._encode_words, self._capacity = encode_words, capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Ragged, cuts: np.ndarray) -> Ragged:
@@ -64,7 +68,7 @@ class WordCache:
         return Ragged(ids.values, ids.bounds[np.searchsorted(edges, texts.bounds)])
 
     def _look_up(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) >= CACHED_WORDS:
+        if len(self._known) >= (self._capacity or CACHED_WORDS):
             self._known = {word: self._known[word] for word in words if word in self._known}
         found = list(map(self._known.get, words))
         if new := [at for at, ids in enumerate(found) if ids is None]:
@@ -78,13 +82,13 @@ class WordCache:
 class ByteBpeEncoder:
     """The ids that a byte-level `tokenizers` file gives whole texts, without added tokens."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, cached_words: int | None = None):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splits_words = _splits_words(json.loads(definition))
         self._merge = self._tokenizer.model.tokenize
-        self._cache = WordCache(lambda words: map(self._encode_word, words))
+        self._cache = WordCache(lambda words: map(self._encode_word, words), cached_words)
 
     def encode(self, texts: pa.Array) -> Ragged:
         utf8 = Ragged.from_binary(texts)
