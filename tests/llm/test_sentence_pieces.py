@@ -6,7 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.samples import FRAGMENTS, frame, in_any_order, odd_rows, scrambled
-from tillworks.llm import queries, sentence_pieces
+from tillworks.llm import lattice, queries, sentence_pieces
 from tillworks.llm.sentence_pieces import PieceCodec, decode_documents, encode_documents
 from tillworks.llm.suffix_array import Patterns, suffix_array
 from tillworks.llm.vocabularies import SENTENCEPIECE_FILE, read_vocabulary
@@ -61,6 +61,20 @@ def test_a_unigram_model_gives_the_likeliest_path_as_the_library_does():
     assert PieceCodec(model).encode(pa.array(texts)).to_lists().to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("fewest", [1, 5, 10**9], ids=["together", "mixed", "in turn"])
+@pytest.mark.parametrize("kind", ["merge", "unigram"])
+def test_long_words_get_the_same_ids_however_they_are_relaxed(library, monkeypatch, kind, fewest):
+    monkeypatch.setattr(lattice, "FEWEST_STRETCHES", fewest)
+    monkeypatch.setattr(lattice, "PAIR_SLOTS", 7)
+    monkeypatch.setattr(sentence_pieces, "WINDOW_BYTES", 997)
+    if kind == "unigram":
+        model = unigram_model("▁ a b c é ▁a ab bc ca éa abc cab bcé".split())
+        library = SentencePieceProcessor(model_proto=model)
+    texts = scrambled(60, ["a", "b", "c", "é", "abc", "cab", "𝄞"], 150) + ["a" * 2500, "abc" * 20]
+    codec = PieceCodec(library.serialized_model_proto())
+    assert codec.encode(pa.array(texts)).to_lists().to_pylist() == library.encode(texts)
+
+
 def test_odd_rows_encode_and_decode_exactly(spark, library):
     rows = odd_rows()
     encoded = encode_documents(frame(spark, rows))

@@ -1,41 +1,140 @@
 """Choosing a path through the lattice of all pieces that occur in a text.
 
-Both rules relax the edges in order of their end, and return for each position the piece that ends
-the chosen path there. An edge is (start, end, piece), and `BREAK` is the piece between two words.
+The positions that no edge reaches across cut a lattice into independent stretches. All stretches
+are relaxed together in NumPy, position by position. What is left of the last few, such as one long
+run of a letter, is too narrow to pay for that and is relaxed edge by edge, to the same effect.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache, lru_cache
 from itertools import pairwise
 from math import inf
+from typing import NamedTuple, Self
 
-Edges = Iterable[tuple[int, int, int]]
+import numpy as np
 
+# The piece between two words.
 BREAK = -1
-CACHED_PAIRS = 200_000
 
+FEWEST_STRETCHES = 12
+CACHED_PAIRS = 20_000
+PAIR_SLOTS = 2_097_143
 
-class LikeliestPath:
-    """The rule of unigram models: the path whose scores, log probabilities, add up highest."""
 
-    def __init__(self, scores: Sequence[float]):
-        self._scores = scores
+class Edges(NamedTuple):
+    """Occurrences of pieces, with how deep in its stretch each ends. The last one `closes` it."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+    depths: np.ndarray
+    closes: np.ndarray
+
+    @classmethod
+    def by_position(cls, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> Self:
+        """Edges that cover a text, sorted by end and then by start."""
+        order = np.argsort(ends * ends.max() + starts)
+        starts, ends, pieces = starts[order], ends[order], pieces[order]
+        earliest_to_come = np.minimum.accumulate(starts[::-1])[::-1]
+        closes = np.append(earliest_to_come[1:] >= ends[:-1], True)
+        origins = np.maximum.accumulate(np.append(0, (ends * closes)[:-1]))
+        return cls(starts, ends, pieces, ends - origins, closes)
+
+    def take(self, which: np.ndarray | slice) -> Self:
+        return type(self)(*(column[which] for column in self))
+
+    def shifted(self, offset: int) -> Self:
+        return self._replace(starts=self.starts + offset, ends=self.ends + offset)
+
+    def one_by_one(self) -> Iterator[tuple[int, int, int, int, bool]]:
+        return zip(*map(memoryview, self))
 
-    def relax(self, edges: Edges, size: int) -> list[int | None]:
-        best, last = [0.0] + [-inf] * size, [BREAK] + [None] * size
-        for start, end, piece in edges:
-            score = 0.0 if piece == BREAK else best[start] + self._scores[piece]
-            if score > best[end]:
-                best[end], last[end] = score, piece
-        return last
 
+class Paths:
+    """For each position, the `last` piece of the chosen path, its start, and the path's `score`.
 
-class MergePath:
+    A score counts from the beginning of the stretch.
+    """
+
+    def __init__(self, size: int):
+        self.last = np.full(size + 1, BREAK, np.int32)
+        self.last_start = np.zeros(size + 1, np.int32)
+        self.score = np.zeros(size + 1)
+
+    def extend(self, edges: Edges, chosen: np.ndarray) -> None:
+        ends = edges.ends[chosen]
+        self.last[ends], self.last_start[ends] = edges.pieces[chosen], edges.starts[chosen]
+
+    def leading_to(self, ends: np.ndarray) -> np.ndarray:
+        """Marks the positions on the paths to `ends`. Each pass doubles the length of a step."""
+        passed, earlier = np.zeros(len(self.last), bool), self.last_start
+        passed[ends] = True
+        while not passed[reached := earlier[passed]].all():
+            passed[reached] = True
+            earlier = earlier.take(earlier)
+        return passed
+
+
+class PathRule(ABC):
+    """How a kind of model picks one of the edges that end at a position."""
+
+    def relax(self, windows: Iterable[Edges], size: int) -> Paths:
+        """The paths through a text of `size` bytes, whose edges come window after window."""
+        paths = Paths(size)
+        for edges in windows:
+            lengths = np.sort(edges.depths[edges.closes])
+            shared = lengths[-FEWEST_STRETCHES] if len(lengths) >= FEWEST_STRETCHES else 0
+            levels = np.minimum(edges.depths, shared + 1).astype(np.min_scalar_type(shared + 1))
+            edges = edges.take(np.argsort(levels, kind="stable"))
+            bounds = np.cumsum(np.bincount(levels))[: shared + 1]
+            for first, last in pairwise(np.unique(bounds).tolist()):
+                self._relax_level(edges.take(slice(first, last)), paths)
+            self._relax_in_turn(edges.take(slice(bounds[-1], None)), paths)
+        return paths
+
+    @abstractmethod
+    def _relax_level(self, edges: Edges, paths: Paths) -> None:
+        """Relax edges of one depth, none of which depends on another."""
+
+    @abstractmethod
+    def _relax_in_turn(self, edges: Edges, paths: Paths) -> None:
+        """Relax edges in the order of their position."""
+
+
+class LikeliestPath(PathRule):
+    """The rule of unigram models: the path whose scores, log probabilities, add up highest."""
+
+    def __init__(self, scores: Sequence[float]):
+        self._scores = np.array([*scores, 0.0])  # The last one is that of `BREAK`.
+
+    def _relax_level(self, edges: Edges, paths: Paths) -> None:
+        scores = paths.score[edges.starts] + self._scores[edges.pieces]
+        firsts = np.flatnonzero(np.diff(edges.ends, prepend=0))
+        best = np.maximum.reduceat(scores, firsts)
+        tied = np.flatnonzero(scores == np.repeat(best, np.diff(firsts, append=len(scores))))
+        paths.extend(edges, tied[np.searchsorted(tied, firsts)])
+        paths.score[edges.ends[firsts]] = best
+        paths.score[edges.ends[edges.closes]] = 0.0
+
+    def _relax_in_turn(self, edges: Edges, paths: Paths) -> None:
+        last, last_start, totals = map(memoryview, (paths.last, paths.last_start, paths.score))
+        scores, position, best = memoryview(self._scores), 0, -inf
+        for start, end, piece, _, closes in edges.one_by_one():
+            score = totals[start] + scores[piece]
+            if end > position or score > best:
+                position, best = end, score
+                last[end], last_start[end], totals[end] = piece, start, score
+            if closes:
+                totals[end] = 0.0
+
+
+class MergePath(PathRule):
     """The rule of BPE models: the path that merging by score would leave.
 
     That is the one path on which any two neighbours, encoded on their own, come out as themselves
     (Berglund and van der Merwe, 2023). So an edge is free if its piece may follow the one that ends
-    at its start, and is barred otherwise.
+    at its start, and is barred otherwise. Exactly one of the edges to a position is free.
     """
 
     def __init__(self, pieces: Mapping[int, str], scores: Sequence[float]):
@@ -43,13 +142,27 @@ class MergePath:
         self._scores = {text: scores[piece] for piece, text in pieces.items()}
         self._history = cache(self._merges_within)
         self._may_follow = lru_cache(CACHED_PAIRS)(self._stay_apart)
-
-    def relax(self, edges: Edges, size: int) -> list[int | None]:
-        last, may_follow = [BREAK] + [None] * size, self._may_follow
-        for start, end, piece in edges:
-            if last[end] is None and may_follow(last[start], piece):
-                last[end] = piece
-        return last
+        # A slot holds twice the number of the last pair that fell into it, plus 1 if it was free.
+        self._slots, self._radix = np.zeros(PAIR_SLOTS, np.int64), len(scores) + 2
+
+    def _relax_level(self, edges: Edges, paths: Paths) -> None:
+        lefts = paths.last[edges.starts].astype(np.int64)
+        pairs = (lefts + 2) * self._radix + edges.pieces
+        free = self._slots[pairs % PAIR_SLOTS] ^ (pairs << 1)
+        if len(missed := np.flatnonzero(free > 1)):
+            new, at, copies = np.unique(pairs[missed], return_index=True, return_inverse=True)
+            sides = lefts[missed[at]].tolist(), edges.pieces[missed[at]].tolist()
+            verdicts = np.fromiter(map(self._stay_apart, *sides), bool, len(new))
+            self._slots[new % PAIR_SLOTS] = (new << 1) | verdicts
+            free[missed] = verdicts[copies]
+        paths.extend(edges, np.flatnonzero(free))
+
+    def _relax_in_turn(self, edges: Edges, paths: Paths) -> None:
+        last, last_start = memoryview(paths.last), memoryview(paths.last_start)
+        may_follow, position = self._may_follow, 0
+        for start, end, piece, _, _ in edges.one_by_one():
+            if end > position and may_follow(last[start], piece):
+                position, last[end], last_start[end] = end, piece, start
 
     def _merges_within(self, piece: int) -> list[tuple[float, str, str]]:
         """How a piece grows from its characters; empty if merging never arrives at it.

@@ -5,7 +5,8 @@ piece, which are the edges of a lattice; these are sorted by position and relaxe
 `sentencepiece` library only reads the model file and normalizes the text.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillworks.llm.lattice import BREAK, Edges, LikeliestPath, MergePath
-from tillworks.llm.ragged import Ragged
+from tillworks.llm.ragged import Ragged, ranges
 from tillworks.llm.suffix_array import SEPARATOR, Patterns
 from tillworks.llm.tasks import per_worker, text_function
 from tillworks.llm.vocabularies import SENTENCEPIECE_FILE, WordCache, likely_cuts, read_vocabulary
@@ -99,10 +100,11 @@ class PieceCodec:
         self._byte_ids = {
             int(reader.id_to_piece(p)[1:-1], 16): p for p in every if reader.is_byte(p)
         }
+        self._spelling = np.array([self._byte_ids.get(b, self._unknown) for b in range(256)])
         self._adds_space = reader.normalize("a").startswith(SPACE_MARK)
 
         surfaces = [pieces.get(piece, "").encode() for piece in every]
-        self._lengths = [len(surface) for surface in surfaces]
+        self._lengths = np.array([len(surface) for surface in surfaces])
         self._searched = np.array(list(pieces))
         self._patterns = Patterns([surfaces[piece] for piece in pieces])
         self._joined = np.zeros((256, 256), bool)
@@ -141,26 +143,31 @@ class PieceCodec:
 
     def _encode_words(self, words: list[bytes]) -> Iterable[list[int]]:
         text = SEPARATOR.join(words) + SEPARATOR
-        last, start = self._path.relax(self._edges(text), len(text)), 0
-        for word in words:
-            yield self._trace_back(text, last, start, start + len(word))
-            start += len(word) + 1
-
-    def _edges(self, text: bytes) -> Edges:
-        """The edges of the text's lattice, by end and then by start."""
-        overlap = max(self._lengths) + 4
+        paths = self._path.relax(self._windows(text), len(text))
+        by_byte = Ragged.from_lengths(paths.last[1:], [len(word) + 1 for word in words])
+        is_id = paths.leading_to(by_byte.bounds)[1:] & (by_byte.values != BREAK)
+        if self._byte_ids:
+            ends = np.flatnonzero(is_id & (by_byte.values == self._unknown)) + 1
+            spelled = ranges(paths.last_start[ends], ends - paths.last_start[ends])
+            by_byte.values[spelled] = self._spelling[np.frombuffer(text, np.uint8)[spelled]]
+            is_id[spelled] = True
+        ids = by_byte.where(is_id)
+        return (ids.values[start:end].tolist() for start, end in pairwise(ids.bounds.tolist()))
+
+    def _windows(self, text: bytes) -> Iterator[Edges]:
+        """The edges of the text's lattice, each in the window where it ends."""
+        overlap = self._lengths.max() + 4
         for done in range(0, len(text), WINDOW_BYTES):
             origin = max(done - overlap, 0)
-            edges = self._lattice(text[origin : done + WINDOW_BYTES + overlap])
-            edges[:2] += origin
-            first, last = np.searchsorted(edges[1], [done, done + WINDOW_BYTES], "right")
-            yield from zip(*edges[:, first:last].tolist())
+            edges = self._lattice(text[origin : done + WINDOW_BYTES + overlap]).shifted(origin)
+            first, last = np.searchsorted(edges.ends, [done, done + WINDOW_BYTES], "right")
+            yield edges.take(slice(first, last))
 
-    def _lattice(self, text: bytes) -> np.ndarray:
+    def _lattice(self, text: bytes) -> Edges:
         """Sorted edges: each piece that occurs, and a filler over each character that is none."""
         starts, found = self._patterns.occurrences(text)
         pieces = self._searched[found]
-        ends = starts + np.array(self._lengths)[pieces]
+        ends = starts + self._lengths[pieces]
 
         data = np.frombuffer(text, np.uint8)
         characters = np.flatnonzero((data & 0xC0) != 0x80)
@@ -169,22 +176,9 @@ class PieceCodec:
         bare_until[starts[ends == bare_until[starts]]] = 0
         bare = np.flatnonzero(bare_until)
         fillers = np.where(data[bare] == SEPARATOR[0], BREAK, self._unknown)
-
-        edges = np.hstack([[starts, ends, pieces], [bare, bare_until[bare], fillers]])
-        return edges[:, np.argsort(edges[1] * len(data) + edges[0])]
-
-    def _trace_back(self, text: bytes, last: list[int | None], start: int, end: int) -> list[int]:
-        backwards = []
-        while end > start:
-            if last[end] != self._unknown:
-                backwards.append(last[end])
-                end -= self._lengths[last[end]]
-                continue
-            begin = next(at for at in range(end - 1, -1, -1) if last[at] is not None)
-            spelled = [self._byte_ids[byte] for byte in text[begin:end] if self._byte_ids]
-            backwards += reversed(spelled or [self._unknown])
-            end = begin
-        return backwards[::-1]
+        return Edges.by_position(
+            np.append(starts, bare), np.append(ends, bare_until[bare]), np.append(pieces, fillers)
+        )
 
     def _one_id_per_unknown_run(self, ids: Ragged) -> Ragged:
         unknown = ids.values == self._unknown

@@ -14,8 +14,7 @@ def suffix_array(text: bytes, depth: int) -> np.ndarray:
 
     Suffixes are ranked by eight bytes, and each further pass doubles the bytes that a rank covers.
     """
-    size = len(text)
-    keys = np.ndarray(size, ">u8", text + bytes(8), strides=1).astype(np.uint64)
+    size, keys = len(text), _heads(text)
     order, covered = np.argsort(keys), 8
     while covered < min(depth, size):
         in_order = keys[order]
@@ -28,6 +27,11 @@ def suffix_array(text: bytes, depth: int) -> np.ndarray:
     return order
 
 
+def _heads(text: bytes) -> np.ndarray:
+    """The first eight bytes of each suffix, as a number that sorts as they do."""
+    return np.ndarray(len(text), ">u8", text + bytes(8), strides=1).astype(np.uint64)
+
+
 class Patterns:
     """A fixed set of non-empty UTF-8 strings to look for."""
 
@@ -36,6 +40,11 @@ class Patterns:
         self._lengths = np.array([len(pattern) for pattern in patterns])
         self._least = np.array(patterns, f"S{self._width}")
         self._beyond = np.array([pattern + _GREATEST for pattern in patterns], self._least.dtype)
+        self._rising = np.argsort(self._least)
+        self._least_heads, self._beyond_heads = (
+            keys[self._rising].astype("S8").view(">u8").astype(np.uint64)
+            for keys in (self._least, self._beyond)
+        )
 
     def occurrences(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The start and the pattern's index for every occurrence, overlapping ones included."""
@@ -51,11 +60,14 @@ class Patterns:
                 high[searching[~below]] = middle[~below]
             return low
 
-        initials = np.frombuffer(text, np.uint8)[order]
-        initial = self._least.view(np.uint8)[:: self._width]
-        low, high = (np.searchsorted(initials, initial, side) for side in ("left", "right"))
-        low = first_not_below(self._least, low, high)
-        counts = first_not_below(self._beyond, low, high) - low
+        # The first eight bytes are searched as one number, which settles most patterns.
+        heads = _heads(text)[order]
+        low, high = np.empty((2, len(self._lengths)), np.int64)
+        low[self._rising] = np.searchsorted(heads, self._least_heads, "left")
+        high[self._rising] = np.searchsorted(heads, self._beyond_heads, "right")
+        is_long = self._lengths > 8
+        low = first_not_below(self._least, low, np.where(is_long, high, low))
+        counts = first_not_below(self._beyond, np.where(is_long, low, high), high) - low
         starts, which = order[ranges(low, counts)], np.repeat(np.arange(len(counts)), counts)
         inside = starts + self._lengths[which] <= len(text)
         return starts[inside], which[inside]
