@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.llm.samples import frame, in_any_order, odd_rows, scrambled, wrapped_keys
-from tillworks.llm import queries
+from tillworks.llm import queries, secret_scan
 from tillworks.llm.secret_scan import DEFAULT_RULES, SecretRule, redact_secrets, scan_secrets
 from tillworks.llm.trigrams import ANY_TEXT, matching_ids, trigram_postings, trigram_query
 
@@ -106,6 +106,28 @@ def test_a_long_log_full_of_secrets_is_redacted_whole(spark):
     assert dict(redacted.collect()) == {1: "*".join(gaps) + "*", 2: "z" * 224 + "*"}
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"BITMAP_WORDS": 1}, {"MOST_CANDIDATES_IN_BITMAP": 0}],
+    ids=["sparse bitmap", "full bitmap", "join"],
+)
+def test_spans_do_not_depend_on_how_candidates_reach_the_texts(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(secret_scan, name, limit)
+    rows = list(enumerate([*SHAPES.values(), *scrambled(150, PARTS)]))
+    rows += [(None, "token=madeup"), (0, "secret: madeup")]
+    found = [(i, list(map(tuple, spans))) for i, spans in scan_secrets(frame(spark, rows)).collect()]
+    assert in_any_order(found) == in_any_order((i, by_every_rule(text)) for i, text in rows)
+
+
+def test_texts_stay_in_place_when_the_candidates_are_not_small(spark, folders):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = queries.secret_spans(session, folders["sf0.001"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_pattern_that_can_match_nothing_is_refused():
     with pytest.raises(ValueError, match="empty"):
         SecretRule("loose", "[0-9]*")

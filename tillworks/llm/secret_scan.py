@@ -4,7 +4,7 @@ A trigram index narrows each rule to the texts that can match it, and only those
 rule without a mandatory trigram is tried on every text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,7 @@ from tillworks.llm.trigrams import (
     trigram_postings,
     trigram_query,
 )
-from tillworks.session import stage
+from tillworks.session import stage_and_measure
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,10 @@ FORMAT_RULES = (
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 REDACTION_MARK = "[REDACTED]"
 
+# The bitmap of candidates has at most so many words of 64 bits, and is at most a quarter full.
+BITMAP_WORDS = 1 << 20
+MOST_CANDIDATES_IN_BITMAP = 16 * BITMAP_WORDS
+
 _SPANS = "array<struct<start: long, rule: int, kind: string, value_start: long, end: long>>"
 
 
@@ -140,20 +144,50 @@ def _scanned(
         if postings is None:
             vocabulary = set().union(*(query.trigrams() for query in indexed.values()))
             postings = trigram_postings(docs, vocabulary, id_col=id_col, text_col=text_col)
-        # Once their size is known, few candidates go to the texts, and no text is shuffled.
-        candidates = stage(matching_ids(postings, indexed))
-        rows = rows.join(candidates, F.col("row")[id_col].eqNullSafe(F.col("id")), "left")
+        rows, is_candidate = _beside_candidates(rows, matching_ids(postings, indexed), id_col)
 
     def verified(place: int, rule: SecretRule) -> Column:
         spans = _matches(F.coalesce(F.col("row")[text_col], F.lit("")), place, rule)
         if str(place) not in indexed:
             return spans
-        return F.when(F.array_contains("names", str(place)), spans).otherwise(_no_spans())
+        return F.when(is_candidate(str(place)), spans).otherwise(_no_spans())
 
     found = F.concat(_no_spans(), *(verified(place, rule) for place, rule in enumerate(rules)))
     return rows.select("row", F.sort_array(found).alias("spans"))
 
 
+def _beside_candidates(
+    rows: DataFrame, candidates: DataFrame, id_col: str
+) -> tuple[DataFrame, Callable[[str], Column]]:
+    """The rows, and a test of whether the index may have named a row for a rule.
+
+    The candidates go to the texts as a hashed bitmap of bounded size, so no text is shuffled. A bit
+    that is set by chance only costs a verification that finds nothing. Candidates too many for the
+    bitmap are joined by id.
+    """
+    candidates, count = stage_and_measure(candidates, F.sum(F.size("names")))
+    own_id, count = F.col("row")[id_col], count or 1
+    if count > MOST_CANDIDATES_IN_BITMAP:
+        joined = rows.join(candidates, own_id.eqNullSafe(F.col("id")), "left")
+        return joined, partial(F.array_contains, "names")
+
+    def word(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(min(count, BITMAP_WORDS)))
+
+    def bit(key: Column, name: Column) -> Column:
+        return F.pmod(F.hash(key, name), F.lit(64))
+
+    named_id = F.col("id").cast(rows.schema["row"].dataType[id_col].dataType)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit(named_id, F.col("name")))
+    bitmap = (
+        candidates.select("id", F.explode("names").alias("name"))
+        .groupBy(word(named_id).alias("word"))
+        .agg(F.bit_or(mask).alias("bits"))
+    )
+    joined = rows.join(F.broadcast(bitmap), word(own_id) == F.col("word"), "left")
+    return joined, lambda name: F.getbit("bits", bit(own_id, F.lit(name))) == 1
+
+
 def _no_spans() -> Column:
     return F.array().cast(_SPANS)
 
