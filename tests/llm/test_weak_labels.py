@@ -4,16 +4,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.samples import frame, odd_rows
+from tests.llm.samples import frame, odd_rows, prose
 from tillworks.llm import queries
 from tillworks.llm.labellers import ABSTAIN, BAD, DEFAULT_LABELLERS, GOOD, text_statistics
+from tillworks.llm.linear import BYTES_PER_FEATURE, collect_examples
 from tillworks.llm.weak_labels import (
     FEATURE_BITS,
     fit_label_model,
     fit_quality_scorer,
     score_quality,
+    surface_features,
 )
 
 
@@ -94,3 +97,15 @@ def test_the_query_scores_every_document_as_a_plain_loop_does(spark, folders, co
     found = queries.quality_scores(spark, folders["sf0.001"]).select("doc_id", "quality_score")
     expected = {doc.doc_id: score(doc.text) for doc in corpus().collect()}
     assert dict(found.collect()) == pytest.approx(expected)
+
+
+def test_a_sample_of_long_texts_is_bounded_in_bytes_and_keeps_texts_whole(spark):
+    def sizes(partitions, max_bytes):
+        docs = frame(spark, [(n, prose(n, 2000)) for n in range(12)], partitions=partitions)
+        rows, ids = collect_examples(docs, surface_features, "text", F.col("doc_id"), max_bytes)
+        return dict(zip(ids.tolist(), (rows.features.lengths() * BYTES_PER_FEATURE).tolist()))
+
+    whole, bounded = sizes(3, None), sizes(3, 60_000)
+    assert bounded.items() < whole.items()
+    assert 60_000 - max(whole.values()) < sum(bounded.values()) <= 60_000
+    assert sizes(1, 60_000) == bounded

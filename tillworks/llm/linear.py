@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.ragged import Ragged
 from tillworks.llm.tasks import per_worker, text_function
+from tillworks.session import stage_and_measure
+
+# A feature is collected as a 32-bit index and a 32-bit value.
+BYTES_PER_FEATURE = 8
 
 
 @dataclass(frozen=True)
@@ -86,17 +90,39 @@ def feature_lists(featurize: Featurizer, text: str) -> Column:
 
 
 def collect_examples(
-    sample: DataFrame, featurize: Featurizer, text: str, target: Column
+    sample: DataFrame,
+    featurize: Featurizer,
+    text: str,
+    target: Column,
+    max_bytes: int | None = None,
 ) -> tuple[SparseRows, np.ndarray]:
-    """The features and targets of a bounded sample, in an order that partitioning cannot change."""
+    """The features and targets of a bounded sample, in an order that partitioning cannot change.
+
+    If the features would take more than `max_bytes`, only as many whole texts as fit are taken.
+    """
     row = feature_lists(featurize, text)
     examples = sample.select(row.alias("row"), target.alias("y"), F.xxhash64(text).alias("order"))
-    table = examples.select("row.*", "y", "order").toArrow()
+    examples = examples.select("row.*", "y", "order")
+    table = (examples if max_bytes is None else _fitting(examples, max_bytes)).toArrow()
     table = table.sort_by([("order", "ascending"), ("y", "ascending")])
     at, x = (Ragged.from_lists(table[name].combine_chunks()) for name in ("at", "x"))
     return SparseRows(at, x.values), table["y"].to_numpy()
 
 
+def _fitting(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """The examples that fit, in hash order. Copies of a text stay or go together."""
+    size = F.sum(F.size("at")) * BYTES_PER_FEATURE
+    examples, total = stage_and_measure(examples, size)
+    if (total or 0) <= max_bytes:
+        return examples
+    taken, room = [], max_bytes
+    for order, needed in sorted(examples.groupBy("order").agg(size).collect()):
+        if needed <= room:
+            taken.append(order)
+            room -= needed
+    return examples.where(F.col("order").isin(taken))
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 

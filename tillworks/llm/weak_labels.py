@@ -28,6 +28,7 @@ from tillworks.llm.words import split_words, stable_hashes
 
 FEATURE_BITS = 18
 MAX_TRAINING_ROWS = 10_000
+MAX_TRAINING_BYTES = 64 << 20
 
 _VOTES = (BAD, ABSTAIN, GOOD)
 # The odd constant of Fibonacci hashing.
@@ -71,12 +72,14 @@ def fit_quality_scorer(
     labellers: Mapping[str, Labeller] = DEFAULT_LABELLERS,
     *,
     max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_bytes: int = MAX_TRAINING_BYTES,
     l2: float = 0.1,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> QualityScorer:
     """Fit the label model on all documents, and the scorer on at most `max_training_rows` of them.
 
+    Of long texts it takes fewer, each whole, so that their features fit `max_training_bytes`.
     Only a count for each pattern of votes is collected: at most 3 to the number of labellers.
     Null texts are empty. Repeated rows all vote, but an id is sampled once and a null id never.
     Without documents every score is 0.5.
@@ -92,7 +95,7 @@ def fit_quality_scorer(
         docs, docs.select(F.col(id_col).alias("id")), max_training_rows, id_col, text_col
     )
     posterior = label_model.posterior(_votes(text_statistics("text"), labellers))
-    rows, targets = collect_examples(sample, surface_features, "text", posterior)
+    rows, targets = collect_examples(sample, surface_features, "text", posterior, max_training_bytes)
     width = 1 << FEATURE_BITS
     weights, bias = fit_logistic(rows, width, targets, l2)
     accuracies = dict(zip(labellers, label_model.accuracies().tolist()))
