@@ -9,8 +9,10 @@ import pytest
 from tests.support.one_by_one import Retailer
 from tests.support.sessions import run_ahead
 from tests.support.tables import assert_same_rows, write_tables
+from tillworks import Warehouse
 from tillworks.operators.folding import CHUNK_ROWS
-from tillworks.operators.promotions import redeem_promotions
+from tillworks.operators.promotions import redeem_in_sequence, redeem_promotions
+from tillworks.plans.replay import replay_work_requests
 from tillworks.sources.tables import read_tables
 
 TABLES = ("work_requests", "order_headers", "order_lines", "products", "promotions")
@@ -79,3 +81,20 @@ def test_a_chain_of_fifty_steps(spark, tmp_path, caplog, chunk_rows, passes):
 
     sizes = [record.args[0] for record in caplog.records if record.name.endswith("claims")]
     assert len(sizes) == passes and sizes == sorted(set(sizes), reverse=True)
+
+
+def test_a_replay_ranks_again_only_promotions_whose_claims_changed(spark, tmp_path, monkeypatch):
+    ranked = []
+
+    def noting(claims, order):
+        ranked.append({claim.promotion_id for claim in claims.collect()})
+        return redeem_in_sequence(claims, order)
+
+    monkeypatch.setattr("tillworks.operators.promotions.redeem_in_sequence", noting)
+    # Code 1 re-totals order 1 past the minimum of code 2, which order 2 then finds used up.
+    claims = [(1, 1), (1, 2), (2, 2), (3, 3), (1, 9)]
+    folder = shop(tmp_path, [(1, 9), (9, 9), (9, 9)], [(0, 1), (5, 1), (0, None)], claims)
+    found = replay_work_requests(Warehouse.scratch(spark, folder))
+    expected = (map(outcome.get, found.columns) for outcome in Retailer(folder).apply())
+    assert_same_rows(found.collect(), expected)
+    assert ranked == [{1, 2, 3, None}, {2}]

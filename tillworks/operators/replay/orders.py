@@ -17,7 +17,7 @@ from tillworks.operators import fulfilment, order_entry, payments, promotions, t
 from tillworks.operators.joins import differing_keys, join_summary, matching, patched, union_all
 from tillworks.operators.line_specs import requests_for
 from tillworks.operators.sequencing import totals_before, value_before
-from tillworks.session import in_parallel, stage
+from tillworks.session import in_parallel, stage, stage_and_measure
 
 ORDER_ACTIONS = ("ADD_LINE", "APPLY_PROMO", "CONFIRM", "PAY", "SHIP", "CANCEL", "RETURN")
 
@@ -194,22 +194,13 @@ class OrderQueue:
         return History(amounts, asked, claims, events, short, milestones, moved)
 
     def revised(self, last: History, shortfalls: DataFrame) -> History:
-        """Work through the orders again that have moved, or whose codes or stock now differ.
-
-        Promo codes are all ranked again, because one order's claim can use up the cap for another.
-        """
-        amounts, asked = self.of(last.moved)._valued(_of(last.moved, last.milestones))
+        """Work through the orders again that have moved, or whose codes or stock now differ."""
+        amounts, asked_again = self.of(last.moved)._valued(_of(last.moved, last.milestones))
         amounts = patched(last.amounts, last.moved, amounts)
-        asked = patched(last.asked, last.moved, asked)
-        claims = stage(promotions.redeem_in_sequence(asked, "request_id"))
+        asked, claims, regranted = _ranked_again(last, asked_again)
         short = self._orders_of(shortfalls)
-        affected = stage(
-            union_all(
-                last.moved,
-                differing_keys(_granted(claims), _granted(last.claims), "order_id"),
-                differing_keys(short, last.short, "order_id"),
-            ).distinct()
-        )
+        restocked = differing_keys(short, last.short, "order_id")
+        affected = stage(union_all(last.moved, regranted, restocked).distinct())
         events = stage(_discounted(_of(affected, amounts), _of(affected, claims)))
         milestones = stage(self.of(affected)._milestones(events, short))
         moved = stage(differing_keys(milestones, _of(affected, last.milestones), "order_id"))
@@ -397,6 +388,27 @@ def _granted(claims: DataFrame) -> DataFrame:
     return claims.where(is_accepted()).select("request_id", "order_id", "discount_applied")
 
 
+def _ranked_again(last: History, asked_again: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The next `asked` and `claims`, and the orders whose granted codes differ from the last.
+
+    One order's claim can use up the cap for another, but only within its promotion. So only the
+    promotions are ranked on which a claim of a moved order has come out differently.
+    """
+    valued = asked_again.select(
+        "request_id", "promotion_id", "reject_reason", "subtotal", "category_gross"
+    )
+    changed, count = stage_and_measure(
+        differing_keys(valued, _of(last.moved, last.asked), "promotion_id"), F.count("promotion_id")
+    )
+    if not count:
+        return last.asked, last.claims, last.moved.limit(0)
+    asked = patched(last.asked, last.moved, asked_again)
+    rivals, before = (rows.join(changed, "promotion_id", "semi") for rows in (asked, last.claims))
+    ranked = stage(promotions.redeem_in_sequence(rivals, "request_id"))
+    regranted = differing_keys(_granted(ranked), _granted(before), "order_id")
+    return asked, patched(last.claims, changed, ranked), regranted
+
+
 def _discounted(amounts: DataFrame, claims: DataFrame) -> DataFrame:
     """Each request with its order's totals under the last code granted before it."""
     events = amounts.join(_granted(claims).drop("order_id"), "request_id", "left")
