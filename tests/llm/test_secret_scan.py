@@ -116,7 +116,7 @@ def test_spans_do_not_depend_on_how_candidates_reach_the_texts(spark, monkeypatc
         monkeypatch.setattr(secret_scan, name, limit)
     rows = list(enumerate([*SHAPES.values(), *scrambled(150, PARTS)]))
     rows += [(None, "token=madeup"), (0, "secret: madeup")]
-    found = [(i, list(map(tuple, spans))) for i, spans in scan_secrets(frame(spark, rows)).collect()]
+    found = [(i, [*map(tuple, spans)]) for i, spans in scan_secrets(frame(spark, rows)).collect()]
     assert in_any_order(found) == in_any_order((i, by_every_rule(text)) for i, text in rows)
 
 

@@ -7,7 +7,7 @@ run of a letter, is too narrow to pay for that and is relaxed edge by edge, to t
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 from math import inf
 from typing import NamedTuple, Self
@@ -142,8 +142,12 @@ class MergePath(PathRule):
         self._scores = {text: scores[piece] for piece, text in pieces.items()}
         self._history = cache(self._merges_within)
         self._may_follow = lru_cache(CACHED_PAIRS)(self._stay_apart)
-        # A slot holds twice the number of the last pair that fell into it, plus 1 if it was free.
-        self._slots, self._radix = np.zeros(PAIR_SLOTS, np.int64), len(scores) + 2
+        self._radix = len(scores) + 2
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """Each holds twice the number of the last pair that fell into it, plus 1 if it was free."""
+        return np.zeros(PAIR_SLOTS, np.int64)
 
     def _relax_level(self, edges: Edges, paths: Paths) -> None:
         lefts = paths.last[edges.starts].astype(np.int64)
