@@ -104,20 +104,22 @@ def _scan(
         return scanned.withColumns({n: combine(n, F.lit(None)) for n in values}).drop(_SLICE)
 
     across_slices = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(*earlier)
-    place = F.struct(_SLICE, *by).alias("_place")
+    place = F.struct(_SLICE, *by)
     carries = {name: f"_carried_{name}" for name in values}
 
     # A group has one row per slice here. Only a slice's first group can have begun in an earlier
-    # slice, so at most one row per slice is left to be broadcast.
+    # slice, so at most one row per slice is left to be broadcast. It is joined on the slice alone,
+    # because for any wider key the driver sets aside a whole page of memory, up to 64 MB.
+    sums = (aggregate(name).over(across_slices).alias(carries[name]) for name in values)
     carried = (
         sliced.groupBy(_SLICE, *by)
         .agg(*(aggregate(name).alias(name) for name in values))
-        .select(place, *(aggregate(n).over(across_slices).alias(carries[n]) for n in values))
+        .select(_SLICE, place.alias("_place"), *sums)
         .dropna(how="all", subset=list(carries.values()))
     )
+    continues = place == F.col("_place")
     return (
-        scanned.select("*", place)
-        .join(F.broadcast(carried), "_place", "left")
-        .withColumns({name: combine(name, F.col(carries[name])) for name in values})
+        scanned.join(F.broadcast(carried), _SLICE, "left")
+        .withColumns({n: combine(n, F.when(continues, F.col(carries[n]))) for n in values})
         .drop(_SLICE, "_place", *carries.values())
     )

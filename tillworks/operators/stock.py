@@ -91,7 +91,8 @@ def with_running_stock(ledger: DataFrame, opening: DataFrame) -> DataFrame:
     """Add `on_hand_after`: the opening stock plus all movements up to and including each."""
     moved = totals_before(ledger, STOCK_KEY, ["ledger_id"], earlier=F.col("qty"))
     after = or_zero("qty_on_hand") + F.col("earlier") + F.col("qty")
-    return moved.join(opening, STOCK_KEY, "left").select(
+    # Stock levels compress so well that Spark would broadcast millions of them.
+    return moved.join(opening.hint("shuffle_hash"), STOCK_KEY, "left").select(
         *ledger.columns, after.alias("on_hand_after")
     )
 

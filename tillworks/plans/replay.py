@@ -33,7 +33,7 @@ from tillworks.plans.bookkeeping import (
 )
 from tillworks.plans.history import ORDER_TABLES, partitions_of_orders
 from tillworks.plans.loyalty import points_changes
-from tillworks.session import in_parallel, stage
+from tillworks.session import in_parallel, small_broadcasts, stage
 from tillworks.settings import DEFAULTS, Settings
 from tillworks.sources.schemas import conform
 from tillworks.sources.warehouse import Warehouse
@@ -55,6 +55,13 @@ def replay_work_requests(
     With `post_movements`, each waiting stock movement is posted just before the first request that
     was made after it, so that confirmations, transfers and counts see both.
     """
+    with small_broadcasts(warehouse.spark):
+        return _replay(warehouse, settings, chunk_rows, post_movements)
+
+
+def _replay(
+    warehouse: Warehouse, settings: Settings, chunk_rows: int, post_movements: bool
+) -> DataFrame:
     requests = stage(pending_requests(warehouse))
     partitions = partitions_of_orders(warehouse, requests)
     headers, lines, payments = (warehouse.read(t, partitions=partitions) for t in ORDER_TABLES)

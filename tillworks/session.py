@@ -1,8 +1,10 @@
 """Session set-up, checkpointing and concurrent Spark actions."""
 
+import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark import SparkFiles, inheritable_thread_target
@@ -33,6 +35,12 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SMALL_BROADCAST_BYTES = 1 << 20
+_BROADCAST_LIMITS = (
+    "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold",
+)
+
 # A local property of Spark's, which the threads of `in_parallel` inherit.
 _CURRENT_SCRATCH = "tillworks.scratch"
 
@@ -53,6 +61,36 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Lower the session's limits for broadcast joins to `SMALL_BROADCAST_BYTES` inside the block.
+
+    Spark sizes up a table by its compressed files and the share of its columns that are read, so
+    millions of rows can pass the default limit. Each is then collected and hashed on the driver,
+    which a job with hundreds of joins, many of them running at once, cannot afford.
+    """
+    chosen = {
+        key: spark.conf.get(key, None)
+        for key in _BROADCAST_LIMITS
+        if _bytes(spark.conf.get(key) or "0") > SMALL_BROADCAST_BYTES
+    }
+    for key in chosen:
+        spark.conf.set(key, SMALL_BROADCAST_BYTES)
+    try:
+        yield
+    finally:
+        for key, value in chosen.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
