@@ -89,6 +89,32 @@ def clean_order_feed(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def _plain_content_order() -> Column:
+    """The content order of an order line whose raw text is just its values written out."""
+    price = "left(string(unit_price), length(string(unit_price)) - _unwritten_digits)"
+    texts = zip(CONTENT_ORDER["order"], ("external_order_ref", "sku", "string(qty)", price))
+    nulls_last = "".join(f"{text} IS NULL AS no_{name}, {text} AS {name}, " for name, text in texts)
+    return F.expr(f"struct({nulls_last}row_id)")
+
+
+def with_short_content_order(lines: DataFrame) -> DataFrame:
+    """Cleaned order lines that keep their `content_order` only if their values do not imply it.
+
+    The raw text would be a third of every shuffle. `full_content_order` gives it back.
+    """
+    if "_unwritten_digits" in lines.columns:
+        return lines
+    unwritten = F.expr("length(string(unit_price)) - length(content_order.unit_price_text)")
+    own = F.col("content_order")
+    measured = lines.withColumn("_unwritten_digits", unwritten)
+    return measured.withColumn("content_order", F.when(own != _plain_content_order(), own))
+
+
+def full_content_order() -> Column:
+    """The content order of a line `with_short_content_order`, even once a null price is filled."""
+    return F.coalesce("content_order", _plain_content_order())
+
+
 def clean_customer_feed(raw: DataFrame) -> DataFrame:
     """Customer rows with cleaned text; the country is still free text."""
     text = _cleaned("customer_no", "first_name", "last_name", "email", "phone", "country")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import cleaned
 from tillworks.functions.verdicts import is_accepted
+from tillworks.operators.joins import union_all
 from tillworks.session import materialize
 
 ORDER_REF = "external_order_ref"
@@ -49,25 +50,35 @@ class OrderBuckets:
             placed = placed.withColumn(BUCKET, F.when(is_reached, further).otherwise(F.col(BUCKET)))
         return placed.repartitionById(len(self.starts) + 1, BUCKET)
 
+    def is_oversized(self) -> Column:
+        """Whether a line's order would overfill a bucket."""
+        return F.col(ORDER_REF).isin(self.oversized)
+
     def merge_lines(
-        self, validated: DataFrame, merges: Mapping[str, Callable[[str], Column]]
+        self,
+        validated: DataFrame,
+        merges: Mapping[str, Callable[[str], Column]],
+        derived: Mapping[str, Column] | None = None,
+        apart: Sequence[str] = (),
     ) -> DataFrame:
         """One row per order and product, in its bucket, with its `qty` and whether it `is_clean`.
 
-        `merges` names further columns, each with an aggregate that can be applied in steps.
+        `merges` names further columns, each with an aggregate that can be applied in steps. Those
+        that are `derived` from a line are worked out after the shuffle, which keeps it narrow.
+        Lines that differ in a column of `apart` are not merged.
         """
-        merges = {"qty": F.sum, "is_clean": F.every, **merges}
+        merges, derived = {"qty": F.sum, "is_clean": F.every, **merges}, dict(derived or {})
 
         def merged(rows: DataFrame, *by: str) -> DataFrame:
             aggregates = (merge(name).alias(name) for name, merge in merges.items())
-            return rows.groupBy(*by, ORDER_REF, "product_id").agg(*aggregates)
+            return rows.groupBy(*by, ORDER_REF, "product_id", *apart).agg(*aggregates)
 
-        referenced = validated.where(F.isnotnull(ORDER_REF)).withColumn("is_clean", is_accepted())
-        lines = referenced.select(ORDER_REF, "product_id", *merges)
+        lines = validated.where(F.isnotnull(ORDER_REF)).withColumn("is_clean", is_accepted())
         if self.oversized:
-            is_oversized = F.col(ORDER_REF).isin(self.oversized)
-            lines = lines.where(~is_oversized).union(merged(lines.where(is_oversized)))
-        return merged(self.deal(lines), BUCKET)
+            early = self.is_oversized()
+            lines = union_all(lines.where(~early), merged(lines.where(early).withColumns(derived)))
+            derived = {n: F.when(early, F.col(n)).otherwise(late) for n, late in derived.items()}
+        return merged(self.deal(lines).withColumns(derived), BUCKET)
 
 
 def per_order(aggregate: Column) -> Column:

@@ -11,7 +11,7 @@ from tillworks.functions.money import converted, divide, money, or_zero, total
 from tillworks.functions.retail import LAPSE_DAYS, at_cost, is_reportable, line_gross, order_day
 from tillworks.functions.verdicts import first_reason
 from tillworks.operators.fx import ANALYSIS_PLACES, RateBook
-from tillworks.operators.joins import join_summary
+from tillworks.operators.joins import union_all
 from tillworks.operators.products import CATEGORY
 from tillworks.operators.totals import discount_share, order_gross
 
@@ -63,13 +63,13 @@ def daily_sales_as_billed(orders: DataFrame, lines: DataFrame, products: DataFra
 
 def daily_sales_summary(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per day, warehouse and category, with header discounts spread over the lines."""
-    known = _with_product(lines, products)
-    discounted = known.join(
-        _dispatched(orders).where("discount_total <> 0"), "order_id", "left_semi"
-    )
-    headers = _dispatched(orders).join(order_gross(discounted), "order_id", "left")
+    known, dispatched = _with_product(lines, products), _dispatched(orders)
+    has_discount = or_zero("discount_total") != 0
+    discounted = dispatched.where(has_discount)
+    gross = order_gross(known.join(discounted, "order_id", "left_semi"))
+    headers = union_all(dispatched.where(~has_discount), discounted.join(gross, "order_id", "left"))
     share = or_zero(discount_share(F.col("order_gross")))
-    return _daily(join_summary(known, headers, "order_id", "inner"), F.col("line_discount") + share)
+    return _daily(known.join(headers, "order_id"), F.col("line_discount") + share)
 
 
 def product_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import order_facts
-from tillworks.operators.feeds import clean_order_feed
+from tillworks.operators.feeds import clean_order_feed, with_short_content_order
 from tillworks.operators.order_buckets import OrderBuckets
 from tillworks.plans.bookkeeping import publish
 from tillworks.queries import BUSINESS_DATE
@@ -14,10 +14,12 @@ from tillworks.sources.tables import read_table, read_tables
 from tillworks.sources.warehouse import Warehouse
 
 
-def _validated(spark: SparkSession, folder: str) -> DataFrame:
+def _validated(spark: SparkSession, folder: str, for_pricing: bool = False) -> DataFrame:
     feed, customers, products = read_tables(spark, folder, "order_feed", "customers", "products")
     lines = clean_order_feed(spread(feed, "row_id"))
-    return order_facts.validate_order_lines(lines, customers, products)
+    if for_pricing:
+        lines = with_short_content_order(lines)
+    return order_facts.validate_order_lines(lines, customers, products, for_pricing)
 
 
 def _staged(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -29,7 +31,7 @@ def _staged(spark: SparkSession, folder: str) -> list[DataFrame]:
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
     feed, *terms = read_tables(spark, folder, "order_feed", "products", "fx_rates", "promotions")
     validated, buckets = in_parallel(
-        spark, lambda: _validated(spark, folder), lambda: OrderBuckets(feed)
+        spark, lambda: _validated(spark, folder, for_pricing=True), lambda: OrderBuckets(feed)
     )
     return order_facts.merge_quoted_lines(validated, *terms, buckets)
 

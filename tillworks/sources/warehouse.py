@@ -271,7 +271,7 @@ class Warehouse:
         if partition_of_row(name) is not None:
             measures["partitions"], by = F.collect_set("partition"), "partition"
         rows, observation = observed(rows, **measures)
-        rows.write.parquet(path, partitionBy=by)
+        rows.write.parquet(path, partitionBy=by, compression="zstd")
         seen = observation.get
         parts = [_Part(f"{path}/partition={p}", p, commit) for p in seen.get("partitions", ())]
         return parts if by else [_Part(path, None, commit)], seen["count"], seen.get("last_id")
