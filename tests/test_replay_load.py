@@ -9,6 +9,7 @@ from tests.support.plans import plan_of
 from tests.support.tables import tuples, write_tables
 from tillworks import Warehouse
 from tillworks.operators.replay import effects
+from tillworks.operators.replay.stock import closing_stock, fold_stock, submitted_events
 from tillworks.operators.stock import with_running_stock
 from tillworks.plans.replay import replay_work_requests
 from tillworks.session import small_broadcasts, stage
@@ -61,3 +62,23 @@ def test_opening_stock_is_not_broadcast_to_the_ledger(spark, warehouse_of):
     running = with_running_stock(ledger, opening)
     assert not re.search(r"BroadcastHashJoin \[warehouse_id", plan_of(running))
     assert tuples(running, "ledger_id", "on_hand_after") == [(1, 3), (2, 4), (3, -4)]
+
+
+def test_requests_see_submitted_movements_without_folding_them(spark, warehouse_of):
+    stock = warehouse_of(stock_levels=[{"product_id": 1, "qty_on_hand": 5}]).read("stock_levels")
+    asked = spark.sql(
+        """SELECT *, 1L AS warehouse_id, 1L AS product_id, localtimestamp() AS requested_utc
+           FROM VALUES (10L, 'CONFIRM', 99L), (11L, 'TRANSFER', -2L), (12L, 'TRANSFER', -2L),
+                       (500L, 'COUNT', 7L) AS asked(request_id, action, qty)"""
+    )
+    placed = spark.range(1, 1001).selectExpr(
+        "1L AS warehouse_id", "IF(id > 900, 2L, 1L) AS product_id", "1L AS qty", "id AS ahead_of"
+    )
+    steps = fold_stock(stock, asked, submitted_events(placed))
+    assert tuples(steps, "request_id", "granted", "effect") == [
+        (10, True, 15), (11, False, 0), (12, True, -2), (500, True, 7 - 503)
+    ]
+    closing = closing_stock(stock, steps, placed)
+    assert tuples(closing, "product_id", "qty_on_hand", "qty_allocated") == [
+        (1, 407, 15), (2, 100, 0)
+    ]

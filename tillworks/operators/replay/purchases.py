@@ -105,6 +105,13 @@ def at_cost_of_the_time(
 
     A submitted movement keeps a cost of its own, and comes before the request it is `ahead_of`.
     """
+    if "unit_cost" not in movements.columns:
+        return _at_last_paid(movements, deliveries, products)
+    uncosted = _at_last_paid(movements.where(F.isnull("unit_cost")), deliveries, products)
+    return union_all(uncosted, movements.where(F.isnotnull("unit_cost")))
+
+
+def _at_last_paid(movements: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
     paid = "unit_cost AS paid", "NULL AS unit_cost", "NULL AS ahead_of"
     events = union_all(movements, deliveries.selectExpr("product_id", *_TURN, *paid))
     placed = events.withColumn("place", F.coalesce("request_id", "ahead_of"))

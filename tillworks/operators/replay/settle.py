@@ -63,7 +63,8 @@ def settle(
     unreserved = less_allocated(queue.lines_before(confirmed, "confirmed_at"), allocations)
     certain = stage(union_all(other_events, _whole_orders(confirmed, unreserved, "CONFIRM")))
 
-    folded = FoldedStock(certain, fold_stock(stock, certain, chunk_rows=chunk_rows))
+    steps = fold_stock(stock, certain, chunk_rows=chunk_rows)
+    folded = FoldedStock(certain, certain.limit(0), steps)
     history = queue.history(short_confirmations(folded.steps))
     unsettled = queue
     consequences, events = _consequences(unsettled, history, chunk_rows)

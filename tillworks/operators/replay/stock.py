@@ -10,6 +10,7 @@ from tillworks.functions.verdicts import is_accepted
 from tillworks.operators.folding import CHUNK_ROWS, Fold
 from tillworks.operators.joins import differing_keys, patched, union_all
 from tillworks.operators.line_specs import requests_for
+from tillworks.operators.sequencing import totals_before
 from tillworks.operators.stock import (
     NOT_COVERED,
     QUANTITIES,
@@ -19,20 +20,20 @@ from tillworks.operators.stock import (
     transfer_legs,
     transfer_reject_reason,
 )
-from tillworks.session import stage
+from tillworks.session import stage, stage_and_measure
 
 
 def stock_events(rows: DataFrame, action: str, qty: str) -> DataFrame:
     """Rows of requests as what their action asks of a warehouse and product."""
     return rows.selectExpr(
-        "request_id", "requested_utc", *STOCK_KEY, f"'{action}' AS action", f"{qty} AS qty",
-        "bigint(NULL) AS ahead_of",
+        "request_id", "requested_utc", *STOCK_KEY, f"'{action}' AS action", f"{qty} AS qty"
     )
 
 
 def submitted_events(placed: DataFrame) -> DataFrame:
     """Submitted movements as events that belong to no request, but go just `ahead_of` one."""
-    return placed.selectExpr(*STOCK_KEY, "'SUBMITTED' AS action", "qty", "ahead_of")
+    places = placed.groupBy(*STOCK_KEY, "ahead_of")
+    return places.agg(F.lit("SUBMITTED").alias("action"), F.sum("qty").alias("qty"))
 
 
 def _manual_requests(requests: DataFrame) -> DataFrame:
@@ -54,39 +55,39 @@ def manual_events(requests: DataFrame) -> DataFrame:
 
 # What a step adds to each quantity, unless stock is short or a quantity would fall below 0.
 _USUAL_CHANGES = {
-    "qty_on_hand": "WHEN action IN ('TRANSFER', 'RETURN', 'RECEIVE_PO', 'SUBMITTED') THEN qty "
+    "qty_on_hand": "WHEN action IN ('TRANSFER', 'RETURN', 'RECEIVE_PO') THEN qty "
     "WHEN action = 'SHIP' THEN -qty",
     "qty_allocated": "WHEN action = 'CONFIRM' THEN qty WHEN action IN ('CANCEL', 'SHIP') THEN -qty",
     "qty_on_order": "WHEN action = 'CREATE_PO' THEN qty WHEN action = 'RECEIVE_PO' THEN -qty",
 }
 _IS_USUAL = """CASE action
-    WHEN 'TRANSFER' THEN qty >= 0 OR qty_on_hand - qty_allocated >= -qty
-    WHEN 'CONFIRM' THEN qty BETWEEN 0 AND qty_on_hand - qty_allocated
+    WHEN 'TRANSFER' THEN qty >= 0 OR qty_on_hand + submitted - qty_allocated >= -qty
+    WHEN 'CONFIRM' THEN qty BETWEEN 0 AND qty_on_hand + submitted - qty_allocated
     WHEN 'CANCEL' THEN qty BETWEEN 0 AND qty_allocated
     WHEN 'SHIP' THEN qty <= qty_allocated
     WHEN 'RECEIVE_PO' THEN qty <= qty_on_order
-    WHEN 'COUNT' THEN qty = qty_on_hand
+    WHEN 'COUNT' THEN qty = qty_on_hand + submitted
     ELSE true END"""
 
 
 def _take_effect(accounts: list[list[int]], steps: list[tuple]) -> bool:
     """Apply one request to the `QUANTITIES` of its stock rows."""
-    for (on_hand, allocated, _), (action, qty) in zip(accounts, steps):
-        if action == "TRANSFER" and qty < 0 and on_hand - allocated + qty < 0:
+    for (on_hand, allocated, _), (action, qty, submitted) in zip(accounts, steps):
+        if action == "TRANSFER" and qty < 0 and on_hand + submitted - allocated + qty < 0:
             return False
-    for held, (action, qty) in zip(accounts, steps):
+    for held, (action, qty, submitted) in zip(accounts, steps):
         on_hand, allocated, on_order = held
         match action:
-            case "TRANSFER" | "RETURN" | "SUBMITTED":
+            case "TRANSFER" | "RETURN":
                 on_hand += qty
             case "CONFIRM":
-                allocated += max(min(qty, on_hand - allocated), 0)
+                allocated += max(min(qty, on_hand + submitted - allocated), 0)
             case "CANCEL":
                 allocated -= max(min(qty, allocated), 0)
             case "SHIP":
                 on_hand, allocated = on_hand - qty, max(allocated - qty, 0)
             case "COUNT":
-                on_hand = qty
+                on_hand = qty - submitted
             case "CREATE_PO":
                 on_order += qty
             case "RECEIVE_PO":
@@ -95,25 +96,41 @@ def _take_effect(accounts: list[list[int]], steps: list[tuple]) -> bool:
     return True
 
 
+def _request_steps(events: DataFrame) -> DataFrame:
+    """What each request asks of a stock row, and the total `submitted` for that row before it."""
+    asked = (
+        events.where("action <> 'SUBMITTED'")
+        .groupBy("request_id", "requested_utc", "action", *STOCK_KEY)
+        .agg(F.sum("qty").alias("qty"))
+    )
+    if "ahead_of" not in events.columns:
+        return asked.selectExpr("*", "0L AS submitted")
+    posted = events.where("action = 'SUBMITTED'")
+    timeline = union_all(
+        asked.selectExpr("*", "2 * request_id AS moment"),
+        posted.selectExpr(*STOCK_KEY, "qty AS posted", "2 * ahead_of - 1 AS moment"),
+    )
+    summed = totals_before(timeline, STOCK_KEY, ["moment"], submitted=F.col("posted"))
+    return summed.where(F.isnotnull("request_id")).select(*asked.columns, "submitted")
+
+
 def fold_stock(stock: DataFrame, *events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One step per request, warehouse and product, with the quantities just after it.
 
-    A step's `effect` is what a confirmation reserved, or else the change in stock on hand. Steps
-    happen by `moment`: the even ones are requests, and each odd one is all that was submitted just
-    ahead of the next.
+    A step's `effect` is what a confirmation reserved, or else the change in stock on hand.
+
+    Submitted movements are never refused, so they are no steps. A step has what was `submitted`
+    for its stock row until then, and its `qty_on_hand` leaves that out.
     """
-    moment = F.expr("coalesce(2 * request_id, 2 * ahead_of - 1) AS moment")
     steps = (
-        union_all(*events)
-        .groupBy(moment, "request_id", "requested_utc", "action", *STOCK_KEY)
-        .agg(F.sum("qty").alias("qty"))
+        _request_steps(union_all(*events))
         .join(stock.select(*STOCK_KEY, *QUANTITIES), STOCK_KEY, "left")
         .fillna(0, QUANTITIES)
     )
     changes = {name: F.expr(f"CASE {_USUAL_CHANGES[name]} ELSE 0 END") for name in QUANTITIES}
     fold = Fold(
-        "product_id", "warehouse_id", changes, F.expr(_IS_USUAL), _take_effect, ["action", "qty"],
-        request="moment",
+        "product_id", "warehouse_id", changes, F.expr(_IS_USUAL), _take_effect,
+        ["action", "qty", "submitted"],
     )
     reserved, moved = "qty_allocated - qty_allocated_before", "qty_on_hand - qty_on_hand_before"
     return fold.apply(steps, chunk_rows).selectExpr(
@@ -122,8 +139,9 @@ def fold_stock(stock: DataFrame, *events: DataFrame, chunk_rows: int = CHUNK_ROW
 
 
 class FoldedStock(NamedTuple):
-    """Stock events, and the steps that folding them gives."""
+    """The `certain` stock events, the `events` that may yet change, and the steps of both."""
 
+    certain: DataFrame
     events: DataFrame
     steps: DataFrame
 
@@ -137,11 +155,17 @@ class FoldedStock(NamedTuple):
             rows.join(requests, "request_id", "left_semi").select(newer.columns)
             for rows in (self.events, events)
         )
-        changed = stage(differing_keys(before, after, "product_id"))
-        redone = fold_stock(
-            stock, events.join(changed, "product_id", "left_semi"), chunk_rows=chunk_rows
+        changed, count = stage_and_measure(
+            differing_keys(before, after, "product_id"), F.count("*")
+        )
+        if not count:
+            return self
+        levels, again = (
+            rows.join(changed, "product_id", "left_semi")
+            for rows in (stock, union_all(self.certain, events))
         )
-        return FoldedStock(events, stage(patched(self.steps, changed, redone)))
+        redone = fold_stock(levels, again, chunk_rows=chunk_rows)
+        return FoldedStock(self.certain, events, stage(patched(self.steps, changed, redone)))
 
 
 def short_confirmations(steps: DataFrame) -> DataFrame:
@@ -177,18 +201,24 @@ def manual_movements(steps: DataFrame) -> DataFrame:
     )
 
 
-def closing_stock(stock: DataFrame, steps: DataFrame) -> DataFrame:
-    """The stock rows that the steps change or create. Reserving and releasing create none."""
+def closing_stock(stock: DataFrame, steps: DataFrame, *submitted: DataFrame) -> DataFrame:
+    """The stock rows that the steps and any `submitted` movements change or create.
+
+    Reserving and releasing create none.
+    """
+    posted = (rows.selectExpr(*STOCK_KEY, "'SUBMITTED' AS action", "qty") for rows in submitted)
     last = (
-        steps.where("granted")
+        union_all(steps.where("granted"), *posted)
         .groupBy(STOCK_KEY)
         .agg(
-            F.max_by(F.struct(QUANTITIES), "moment").alias("closing"),
+            *(F.max_by(name, "request_id").alias(f"last_{name}") for name in QUANTITIES),
+            F.expr("sum(IF(action = 'SUBMITTED', qty, 0)) AS submitted"),
             F.expr("max_by(requested_utc, IF(action = 'COUNT', request_id, NULL)) AS counted_utc"),
             F.expr("bool_or(action NOT IN ('CONFIRM', 'CANCEL')) AS needs_row"),
         )
     )
-    closing = {name: F.col(f"closing.{name}") for name in QUANTITIES}
+    closing = {name: F.coalesce(f"last_{name}", name) for name in QUANTITIES}
+    closing["qty_on_hand"] += F.col("submitted")
     counted = {"last_counted_utc": F.coalesce("counted_utc", "last_counted_utc")}
     rows = stock_rows_for(last, stock).where("needs_row OR NOT is_new")
     return rows.withColumns(closing | counted)

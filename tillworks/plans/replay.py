@@ -93,7 +93,7 @@ def _replay(
         order_lines=sales.lines,
         payments=sales.payments,
         promotions=advance_counters(warehouse.read("promotions"), redemptions),
-        stock_levels=stock.closing_stock(levels, settled.steps),
+        stock_levels=stock.closing_stock(levels, settled.steps, *submitted),
         purchase_orders=buying.orders,
         purchase_order_lines=buying.lines,
         products=at_last_cost(products, buying.deliveries),
