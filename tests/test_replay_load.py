@@ -44,6 +44,13 @@ def test_a_million_well_compressed_rows_are_not_broadcast_during_a_replay(replay
     assert "Broadcast" in replaying.plan_large_join()
 
 
+def test_reading_a_settled_queue_repeats_no_join(replaying):
+    settled = replaying.settled
+    assert tuples(settled.parcels, "order_line_id", "units") == [(1, 1)]
+    tables = settled.history.claims, settled.lines, settled.parcels, settled.returns, settled.items
+    assert not [plan for plan in map(plan_of, tables) if "Join" in plan]
+
+
 @pytest.mark.parametrize("chosen, inside", [("64MB", "1048576"), ("256k", "256k"), ("-1", "-1")])
 def test_a_chosen_broadcast_limit_is_never_raised_and_comes_back(spark, chosen, inside):
     session = spark.newSession()

@@ -43,6 +43,7 @@ def order_effects(
 ) -> OrderEffects:
     """Everything that the settled requests do to orders, payments and points."""
     orders, lines = _closing_orders(queue, settled)
+    lines = stage(lines)
     all_lines = overlay(settled.lines, lines, "order_line_id")
     taken_back = returns.book_returns(
         *_returns_as_priced_then(settled), all_lines, last_return_counter, settings

@@ -1,6 +1,7 @@
 """Bringing orders and stock into agreement."""
 
 import logging
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -25,6 +26,9 @@ from tillworks.session import in_parallel, stage
 
 log = logging.getLogger(__name__)
 
+# Each pass patches the tables with one more join, whose keys every later read broadcasts again.
+_MOST_PATCHES = 3
+
 
 class Settled(NamedTuple):
     """A consistent account of a queue.
@@ -74,12 +78,19 @@ def settle(
         history = queue.revised(history, short_confirmations(folded.steps))
         if history.moved.isEmpty():
             log.info("Orders and stock agree after %d passes", passes)
-            return Settled(history, stage(queue.verdicts(history)), *consequences, folded.steps)
+            claims, *tables = _staged(history.claims, queue.verdicts(history), *consequences)
+            return Settled(history._replace(claims=claims), *tables, folded.steps)
+        if passes % _MOST_PATCHES == 0:
+            history, consequences = History(*_staged(*history)), _staged(*consequences)
         unsettled = queue.of(history.moved)
         redone, events = _consequences(unsettled, history.of(history.moved), chunk_rows)
         consequences = [patched(old, history.moved, new) for old, new in zip(consequences, redone)]
 
 
+def _staged(*tables: DataFrame) -> list[DataFrame]:
+    return in_parallel(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
+
+
 def _whole_orders(orders: DataFrame, lines: DataFrame, action: str) -> DataFrame:
     placed = orders.where(F.isnotnull("warehouse_id"))
     return stock_events(lines.where("qty > 0").join(placed, "order_id"), action, "qty")
@@ -97,7 +108,7 @@ def _consequences(
     accepted = verdicts.where(is_accepted()).select(
         "request_id", "requested_utc", "action", "order_id", "status", "warehouse_id"
     )
-    parcels = (
+    parcels = stage(
         lines.where("qty > qty_shipped")
         .join(requests_for(accepted, "SHIP"), "order_id")
         .withColumn("units", F.expr("qty - qty_shipped"))
