@@ -24,7 +24,7 @@ from tillworks.operators.order_buckets import (
     per_order,
     price_too_large,
 )
-from tillworks.operators.order_facts import with_promoted_category
+from tillworks.operators.order_facts import with_product_terms, with_promoted_category
 from tillworks.operators.pricing import resolve_prices
 from tillworks.operators.promotions import (
     advance_counters,
@@ -62,12 +62,13 @@ def importable_orders(
         "code": F.struct("promo_code", "promoted_category"),
         "first": F.struct("row_id", "unit_price"),
         "needs_price": F.isnull("unit_price"),
-        "prices": F.when(F.isnull("unit_price"), F.col("prices")),
     }
-    goods = products.select("product_id", "category_id", "list_price", "prices")
-    described = with_promoted_category(validated, promotions).join(goods, "product_id", "left")
+    if_needed = {n: F.when(F.isnull("unit_price"), F.col(n)) for n in ("list_price", "prices")}
+    listed = with_product_terms(validated, products).withColumns(if_needed)
     merges = dict.fromkeys((*_HEADER, "needs_price", "category_id", "list_price", "prices"), F.max)
-    merged = buckets.merge_lines(described.withColumns(bundles), merges | {"first": F.min})
+    merged = buckets.merge_lines(
+        with_promoted_category(listed, promotions), merges | {"first": F.min}, bundles
+    )
 
     country = F.col("buyer.country_code")
     defaults = {

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import Dates, on_dates
 from tillworks.operators.joins import union_all
-from tillworks.plans.bookkeeping import appends, mark_read, read_up_to, replacements, unread
+from tillworks.plans.bookkeeping import appends, mark_read, read_up_to, unread
 from tillworks.session import stage_and_measure
 from tillworks.sources.partitions import partition_of_row
-from tillworks.sources.warehouse import Partitions, Warehouse
+from tillworks.sources.warehouse import Partitions, Warehouse, replace_unpartitioned
 
 # The times by which jobs ask for the rows of a day.
 DAY_COLUMNS = {
@@ -42,9 +42,13 @@ def index_history(warehouse: Warehouse) -> None:
         partition = partition_of_row(table).alias("partition_name")
         return unread(warehouse, table, _INDEXING).select(days, partition)
 
-    given = {t: warehouse.read(t) for t in ORDER_TABLES if None in warehouse.partitions(t)}
+    given = {
+        table: replace_unpartitioned(warehouse.read(table, partitions=[None]))
+        for table in ORDER_TABLES
+        if None in warehouse.partitions(table)
+    }
     if given:
-        warehouse.commit(replacements(**given))
+        warehouse.commit(given)
     days = union_all(*map(days_of, DAY_COLUMNS)).distinct()
     new = days.join(warehouse.read("history_days"), days.columns, "left_anti")
     warehouse.commit(appends(history_days=new) | mark_read(warehouse, _INDEXING))

@@ -70,7 +70,7 @@ def import_orders(
     def validated(rows: DataFrame) -> DataFrame:
         feed = clean_order_feed(rows, strict=True)
         dated = feed if feed_dates else feed.withColumn("order_date", F.lit(business_date))
-        return validate_order_lines(dated, customers, products)
+        return validate_order_lines(dated, customers, products, for_pricing=True)
 
     feed, buckets, last_order_id, last_line_id = in_parallel(
         warehouse.spark,

@@ -44,6 +44,7 @@ class Change:
     keys: tuple[str, ...] = ()
     dates: Dates = ()
     in_id_order: bool = False
+    replaces_unpartitioned: bool = False
 
 
 class Mark(int):
@@ -74,6 +75,11 @@ def replace_dates(rows: DataFrame, dates: Dates) -> Change:
     return replace(rows) if dates is None else Change(rows if dates else rows.limit(0), dates=dates)
 
 
+def replace_unpartitioned(rows: DataFrame) -> Change:
+    """The rows replace the folders that belong to no partition, such as a table as it was given."""
+    return Change(rows, replaces_unpartitioned=True)
+
+
 class _Part(NamedTuple):
     """A folder of a table. Without a partition, it may hold rows of any."""
 
@@ -252,6 +258,8 @@ class Warehouse:
                 rows = rows.union(scan(*touched).where(~is_new))
             output = regrouped(name, rows, as_they_are=len(partitions) == 1)
         else:
+            if change.replaces_unpartitioned:
+                touched = _holding(stored, [None])
             output = regrouped(name, rows, as_they_are=change.in_id_order)
 
         added, count, last_id = self._write(name, output)
