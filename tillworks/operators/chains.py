@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero
-from tillworks.session import stage
+from tillworks.session import stage, stage_and_measure
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -61,5 +61,4 @@ def _doubled(walks: DataFrame) -> DataFrame:
 
 def _staged(walks: DataFrame) -> tuple[DataFrame, int]:
     """The walks, written out, and how many of them are unfinished."""
-    walks = stage(walks.hint("rebalance"))
-    return walks, walks.where("NOT has_end").count()
+    return stage_and_measure(walks.hint("rebalance"), F.count_if(~F.col("has_end")))
